@@ -1,0 +1,310 @@
+"""Comparing ways to seed and to train.
+
+An experiment caches its points once, and all its runs share their scans, so a grid of a hundred
+settings reads the data about as often as its slowest single run. With `group_col`, each group of
+points is a data set of its own.
+"""
+
+import time
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from clusterframe.errors import InvalidInput
+from clusterframe.functions.distances import NearestSearch, paired_dist2
+from clusterframe.functions.draws import DEFAULT_SEED, derive_seed
+from clusterframe.model import Centroids
+from clusterframe.operators.blocks import WHOLE_TABLE, PointBlocks
+from clusterframe.operators.seeding import Seeding, choose_seeds
+from clusterframe.operators.training import Fit, LloydRun, MiniBatchRun, model_costs, train
+from clusterframe.plans.clustering import AMPLE_UPDATES
+from clusterframe.sources.small import local_frame
+
+_MODELS = "seeds array<array<double>>, centroids array<array<double>>"
+
+
+class Method(NamedTuple):
+    """A seeding method; `parallel` oversamples by `lk_ratio` times k."""
+
+    name: str
+    lk_ratio: float = 0.0
+    rounds: int = 0
+
+    @classmethod
+    def parse(cls, text: str, rounds: int) -> Self:
+        """Read `random`, `plus_plus` or `parallel_<lk_ratio>`."""
+        if text in ("random", "plus_plus"):
+            return cls(text)
+        name, _, ratio = text.partition("_")
+        if name == "parallel" and ratio.replace(".", "", 1).isdecimal():
+            return cls(name, float(ratio), rounds)
+        raise InvalidInput(f"unknown method {text!r}; use random, plus_plus or parallel_<lk_ratio>")
+
+    def seeding(self, k: int, seed: int, group: int = WHOLE_TABLE) -> Seeding:
+        """This method's run on one group, with random draws of its own."""
+        own_seed = derive_seed(seed, *self, k, group)
+        return Seeding(self.name, k, self.lk_ratio * k, self.rounds, own_seed, group)
+
+
+def compare_inits(
+    points: DataFrame,
+    k: int,
+    methods: Sequence[str],
+    rounds: int = 5,
+    iterations: int = AMPLE_UPDATES,
+    truth: DataFrame | Centroids | None = None,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+    group_col: str | None = None,
+) -> DataFrame:
+    """Seed by each method and train by Lloyd updates; report costs and seconds of both phases.
+
+    `truth` holds known centres, with `group_col` if there is one, and gives `true_cost`. Each
+    method is seeded apart so that it can be timed; shared scans are split evenly among their runs.
+    """
+    parsed = {name: Method.parse(name, rounds) for name in methods}
+    with PointBlocks.pack(points, id_col=id_col, group_col=group_col) as blocks:
+        true_costs = model_costs(blocks, _models_by_group(truth, group_col))
+        rows, runs = [], []
+        for name, method in parsed.items():
+            began = time.perf_counter()
+            seeds = choose_seeds(blocks, [method.seeding(k, seed, group) for group in blocks.sizes])
+            seconds = (time.perf_counter() - began) / len(seeds)
+            for group, start in zip(blocks.sizes, seeds):
+                runs.append(LloydRun(start, iterations, group=group))
+                known = {"init_seconds": seconds, "true_cost": true_costs.get(group)}
+                rows.append({group_col: group, "method": name, **known})
+        rows = [row | _outcome(fit) for row, fit in zip(rows, train(blocks, runs))]
+    return _report(
+        points,
+        group_col,
+        rows,
+        f"method string, {_MODELS}, updates int, seed_cost double, final_cost double, "
+        "true_cost double, init_seconds double, update_seconds double",
+    )
+
+
+def sweep_oversampling(
+    points: DataFrame,
+    k: int,
+    lk_ratios: Sequence[float],
+    rounds: Sequence[int],
+    iterations: int = AMPLE_UPDATES,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+    group_col: str | None = None,
+) -> DataFrame:
+    """The final cost of k-means|| over a grid of settings, and of k-means++ as the baseline.
+
+    Here 0 `rounds` means no sampling at all: the model is one random point, left untrained.
+    """
+    grid = [Method("parallel", float(ratio), count) for ratio in lk_ratios for count in rounds]
+    with PointBlocks.pack(points, id_col=id_col, group_col=group_col) as blocks:
+        rows, seedings, budgets = [], [], []
+        for group in blocks.sizes:
+            for method in (*grid, Method("plus_plus")):
+                is_bare = method.name == "parallel" and method.rounds == 0
+                used, size = (method._replace(name="random"), 1) if is_bare else (method, k)
+                seedings.append(used.seeding(size, seed, group))
+                budgets.append(0 if is_bare else iterations)
+                rows.append({group_col: group, "method": method.name, **method._asdict()})
+        fits = _seed_and_train(blocks, seedings, budgets)
+    return _report(
+        points,
+        group_col,
+        [row | _outcome(fit) for row, fit in zip(rows, fits)],
+        f"method string, lk_ratio double, rounds int, {_MODELS}, final_cost double",
+    )
+
+
+def compare_updates(
+    points: DataFrame,
+    start: DataFrame | Centroids | Seeding,
+    fractions: Sequence[float],
+    iterations: int = 50,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+) -> DataFrame:
+    """The cost after every update of Lloyd and of mini-batch training, from the same start."""
+    with PointBlocks.pack(points, id_col=id_col) as blocks:
+        seeds = _starting_model(blocks, start)
+        runs = {("lloyd", 1.0): LloydRun(seeds, iterations, stop=None)}
+        for fraction in fractions:
+            runs["minibatch", fraction] = MiniBatchRun(
+                seeds, iterations, fraction, track_cost=True, stop=None, seed=derive_seed(seed, fraction)
+            )
+        fits = train(blocks, list(runs.values()))
+    rows = (
+        {
+            "trainer": trainer,
+            "batch_fraction": fraction,
+            "iteration": iteration,
+            "centroids": list(step.vectors),
+            **step._asdict(),
+        }
+        for (trainer, fraction), fit in zip(runs, fits)
+        for iteration, step in enumerate(fit.steps)
+    )
+    return local_frame(
+        points.sparkSession,
+        rows,
+        "trainer string, batch_fraction double, iteration int, centroids array<array<double>>, "
+        "batch_rows bigint, cost double",
+    )
+
+
+def cost_by_k(
+    points: DataFrame,
+    sizes: Sequence[int],
+    lk_ratio: float = 2.0,
+    rounds: int = 5,
+    iterations: int = AMPLE_UPDATES,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+) -> DataFrame:
+    """Seed by k-means|| and train one model of each size, to choose the number of clusters."""
+    seedings = [Method("parallel", lk_ratio, rounds).seeding(k, seed) for k in sizes]
+    with PointBlocks.pack(points, id_col=id_col) as blocks:
+        fits = _seed_and_train(blocks, seedings, [iterations] * len(seedings))
+    rows = ({"k": fit.centroids.k, "cost": fit.cost, **_outcome(fit)} for fit in fits)
+    return local_frame(points.sparkSession, rows, f"k int, {_MODELS}, updates int, cost double")
+
+
+def best_of_restarts(
+    points: DataFrame,
+    k: int,
+    restarts: int,
+    iterations: int = AMPLE_UPDATES,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+) -> tuple[Fit, DataFrame]:
+    """Train from several sets of random points. Returns the cheapest fit, and a row per run."""
+    numbers = range(1, restarts + 1)
+    seedings = [Seeding("random", k, seed=derive_seed(seed, "restart", number)) for number in numbers]
+    with PointBlocks.pack(points, id_col=id_col) as blocks:
+        fits = _seed_and_train(blocks, seedings, [iterations] * restarts)
+    best = min(fits, key=lambda fit: fit.cost)
+    rows = (
+        {"run_no": number, "cost": fit.cost, "is_best": fit is best, **_outcome(fit)}
+        for number, fit in zip(numbers, fits)
+    )
+    schema = f"run_no int, {_MODELS}, updates int, cost double, is_best boolean"
+    return best, local_frame(points.sparkSession, rows, schema)
+
+
+def centre_recovery(
+    points: DataFrame,
+    truth: DataFrame | Centroids,
+    k: int,
+    lk_ratio: float = 2.0,
+    rounds: int = 5,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+    group_col: str | None = None,
+) -> DataFrame:
+    """Cluster without the known centres in `truth`, then find the centroid closest to each.
+
+    A centre is `recovered` if that centroid is less than half as far as the next known centre;
+    `dist2` and `gap2` are those two distances, squared.
+    """
+    known, method = _models_by_group(truth, group_col), Method("parallel", lk_ratio, rounds)
+    with PointBlocks.pack(points, id_col=id_col, group_col=group_col) as blocks:
+        seedings = [method.seeding(k, seed, group) for group in blocks.sizes if group in known]
+        fits = _seed_and_train(blocks, seedings, [AMPLE_UPDATES] * len(seedings))
+    rows = [
+        {group_col: seeding.group, **row}
+        for seeding, fit in zip(seedings, fits)
+        for row in _match_centres(known[seeding.group], fit.centroids)
+    ]
+    columns = "centre_id long, gap2 double, centroid array<double>, dist2 double, recovered boolean"
+    return _report(points, group_col, rows, columns)
+
+
+def time_by_partitions(
+    points: DataFrame,
+    start: DataFrame | Centroids | Seeding,
+    partition_counts: Sequence[int],
+    iterations: int = 10,
+    fraction: float = 0.1,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "id",
+) -> DataFrame:
+    """Seconds to cache the points and to train on them, for each number of partitions.
+
+    The costs are reported too, as evidence that the partitioning changes only the time.
+    """
+    with PointBlocks.pack(points, id_col=id_col) as source:
+        seeds = _starting_model(source, start)
+        rows = []
+        for partitions in partition_counts:
+            began = time.perf_counter()
+            with source.repartition(partitions) as blocks:
+                row = {"partitions": partitions, "caching_seconds": time.perf_counter() - began}
+                runs = {
+                    "lloyd": LloydRun(seeds, iterations, stop=None),
+                    "minibatch": MiniBatchRun(seeds, iterations, fraction, stop=None, seed=seed),
+                }
+                for name, run in runs.items():
+                    [fit] = train(blocks, [run])
+                    row |= {f"{name}_seconds": fit.seconds, f"{name}_cost": fit.cost}
+            rows.append(row)
+    return local_frame(
+        points.sparkSession,
+        rows,
+        "partitions int, caching_seconds double, lloyd_seconds double, minibatch_seconds double, "
+        "lloyd_cost double, minibatch_cost double",
+    )
+
+
+def _seed_and_train(
+    blocks: PointBlocks, seedings: Sequence[Seeding], budgets: Sequence[int]
+) -> list[Fit]:
+    runs = [
+        LloydRun(start, budget, group=seeding.group)
+        for seeding, start, budget in zip(seedings, choose_seeds(blocks, seedings), budgets)
+    ]
+    return train(blocks, runs)
+
+
+def _starting_model(blocks: PointBlocks, start: DataFrame | Centroids | Seeding) -> Centroids:
+    return choose_seeds(blocks, [start])[0] if isinstance(start, Seeding) else Centroids.of(start)
+
+
+def _models_by_group(
+    models: DataFrame | Centroids | None, group_col: str | None
+) -> dict[int, Centroids]:
+    if models is None:
+        return {}
+    return Centroids.by_key(models, group_col) if group_col else {WHOLE_TABLE: Centroids.of(models)}
+
+
+def _match_centres(centres: Centroids, fitted: Centroids) -> Iterator[dict]:
+    closest, distances = NearestSearch(fitted.vectors)(centres.vectors)
+    for centre_id, centre, place, dist2 in zip(centres.ids, centres.vectors, closest, distances):
+        gap2 = np.partition(paired_dist2(centres.vectors, centre), 1)[1] if centres.k > 1 else None
+        yield {
+            "centre_id": centre_id,
+            "gap2": gap2,
+            "centroid": fitted.vectors[place],
+            "dist2": dist2,
+            "recovered": gap2 is not None and dist2 < gap2 / 4,
+        }
+
+
+def _outcome(fit: Fit) -> dict:
+    return {
+        "seeds": list(fit.seeds),
+        "centroids": list(fit.centroids.vectors),
+        "updates": fit.updates,
+        "seed_cost": fit.steps[0].cost,
+        "final_cost": fit.cost,
+        "update_seconds": fit.seconds,
+    }
+
+
+def _report(points: DataFrame, group_col: str | None, rows: list[dict], columns: str) -> DataFrame:
+    group = [points.schema[group_col]] if group_col else []
+    return local_frame(points.sparkSession, rows, StructType([*group, *StructType.fromDDL(columns)]))
