@@ -6,6 +6,7 @@ plans afresh from that cache, so lineage does not grow, and a lost partition is
 source. Any number of models can share one scan.
 """
 
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
@@ -239,6 +240,10 @@ def _column(batch: pa.RecordBatch, name: str, default: float) -> np.ndarray:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    # A Python worker collects garbage after every task, and walking the imported libraries takes
+    # longer than a short scan. Freezing them once exempts them for the life of the worker.
+    if not gc.get_freeze_count():
+        gc.freeze()
     for batch in batches:
         for position in range(batch.num_rows):
             yield batch.slice(position, 1).to_pylist()[0]

@@ -33,15 +33,14 @@ def minibatch_step(
     """
     batch = sample_rows(points, id_col, fraction, batch_seed(seed, iteration))
     stats = cluster_stats(batch, state, features_col).withColumn("batch_mean", _mean_vector())
-    n_seen = F.col("n")
     if isinstance(state, DataFrame) and "n_seen" in state.columns:
-        stats = stats.join(state.select("cluster_id", "n_seen"), "cluster_id")
-        n_seen += F.col("n_seen")
-    damping = F.sqrt(n_seen + 1)
+        earlier = state.select("cluster_id", "n_seen")
+        stats = stats.join(earlier, "cluster_id").withColumn("n", F.col("n") + F.col("n_seen"))
+    damping = F.sqrt(F.col("n") + 1)
     moved = F.zip_with("centroid", "batch_mean", lambda old, mean: old + (mean - old) / damping)
     return stats.select(
         "cluster_id",
-        n_seen.alias("n_seen"),
+        F.col("n").alias("n_seen"),
         "batch_mean",
         F.coalesce(moved, "centroid").alias("centroid"),
     )

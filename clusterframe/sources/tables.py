@@ -15,7 +15,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at `path`, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that arrives with a modification time a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
