@@ -62,6 +62,11 @@ class Encoder:
             .drop(*map(code_column, self.texts))
         )
 
+    def rejects(self, records: DataFrame) -> DataFrame:
+        """The records that cannot be encoded, whole, with their status as the `reason`."""
+        unusable = self.transform(records).where("status != 'ok'")
+        return unusable.drop("features").withColumnRenamed("status", "reason")
+
     def unscaled(self) -> Self:
         """The encoder that gives the same codes and leaves all numbers as they are."""
         return replace(self, scaler=Scaler.identity(self.scaler.n, len(self.features)))

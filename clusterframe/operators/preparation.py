@@ -8,12 +8,12 @@ otherwise take a scan each.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.errors import TooFewPoints, require
@@ -92,22 +92,27 @@ def prepare_dataset(
     if collected is None:
         dictionary, moments = _code_large_profile(profile)
     else:
-        dictionary, moments = _code_small_profile(profile, collected)
+        dictionary, moments = _code_small_profile(records.sparkSession, collected)
     if not moments.num_rows:
         raise TooFewPoints("no record has all its features")
-    encoder = Encoder(tuple(features), tuple(texts), dictionary, _scaler(moments))
-    dataset = Dataset(records, encoder, _classes(moments, len(features)))
+    scaler, classes = _summarize(moments, len(features))
+    dataset = Dataset(records, Encoder(tuple(features), tuple(texts), dictionary, scaler), classes)
     return dataset if standardize else dataset.unscaled()
 
 
 def _profile(
     records: DataFrame, features: Sequence[str], texts: Sequence[str], label_col: str | None
 ) -> DataFrame:
-    """Moments of each numeric feature, and counts of each text's categories, per label."""
+    """Per label, the count of each text's categories and the moments of each number.
+
+    Zeros, often the bulk of the values, are left out except in the first feature, whose count
+    then tells how many are missing from the others.
+    """
     text_dims = {dim: name for dim, name in enumerate(features) if name in texts}
-    values = vector_of("0" if name in texts else quoted(name) for name in features)
+    values = vector_of("1" if name in texts else quoted(name) for name in features)
     branches = " ".join(f"WHEN {dim} THEN text_{dim}" for dim in text_dims)
-    category = F.expr(f"CASE dim {branches} END" if texts else "string(null)")
+    # Spark's fast aggregation map takes no null keys, so numbers get an empty category at first.
+    category = F.expr(f"CASE dim {branches} ELSE '' END" if texts else "''")
     constant = F.min("value") == F.max("value")
     return (
         records.where(is_complete(records, features))
@@ -116,25 +121,30 @@ def _profile(
             *(F.expr(f"string({quoted(name)}) AS text_{dim}") for dim, name in text_dims.items()),
             F.posexplode(values).alias("dim", "value"),
         )
+        .where("value != 0 OR dim = 0")
         .groupBy("label", "dim", category.alias("category"))
         .agg(
             F.count("*").alias("n"),
             F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
             F.when(constant, 0.0).otherwise(F.var_pop("value")).alias("variance"),
         )
-        .withColumn("feature", string_array(features)[F.col("dim")])
+        .withColumns(
+            {
+                "category": F.when(F.col("dim").isin(list(text_dims)), F.col("category")),
+                "feature": string_array(features)[F.col("dim")],
+            }
+        )
     )
 
 
-def _code_small_profile(profile: DataFrame, collected: pa.Table) -> tuple[Dictionary, pa.Table]:
+def _code_small_profile(spark: SparkSession, profile: pa.Table) -> tuple[Dictionary, pa.Table]:
     """The dictionary, and moments in which each category stands for its code."""
-    is_text = pc.is_valid(collected["category"])
-    counts = collected.filter(is_text)
-    dictionary = Dictionary.from_collected_counts(profile.sparkSession, counts)
+    is_text = pc.is_valid(profile["category"])
+    counts = profile.filter(is_text)
+    dictionary = Dictionary.from_collected_counts(spark, counts)
     coded = counts.join(dictionary.commonest.drop_columns("n"), ["feature", "category"])
     coded = coded.drop_columns("mean").append_column("mean", coded["code"].cast(pa.float64()))
-    numbers = collected.filter(pc.invert(is_text))
-    tables = [numbers.select(_MOMENTS), coded.select(_MOMENTS)]
+    tables = [profile.filter(pc.invert(is_text)).select(_MOMENTS), coded.select(_MOMENTS)]
     return dictionary, pa.concat_tables(tables, promote_options="default")
 
 
@@ -165,27 +175,41 @@ def _code_large_profile(profile: DataFrame) -> tuple[Dictionary, pa.Table]:
     return dictionary, collect_model(moments, "pairs of label and feature")
 
 
-def _pooled(moments: pa.Table, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count, mean and variance of the union of the rows that share a key, for keys 0, 1, ..."""
-    columns = [moments[name].to_numpy() for name in ("n", "mean", "variance")]
-    order = np.lexsort((*columns, key))
-    key, n, mean, variance = (column[order] for column in (key, *columns))
-    # Measuring from one of the means keeps the result exact where all values are equal.
-    anchor = mean[np.unique(key, return_index=True)[1]]
-    count = np.bincount(key, n)
-    pooled_mean = anchor + np.bincount(key, n * (mean - anchor[key])) / count
-    spread = np.bincount(key, n * (variance + (mean - pooled_mean[key]) ** 2)) / count
-    return count.astype(np.int64), pooled_mean, spread
-
-
-def _scaler(moments: pa.Table) -> Scaler:
-    count, mean, variance = _pooled(moments, moments["dim"].to_numpy())
-    return Scaler(int(count[0]), mean, np.where(variance == 0, 1.0, np.sqrt(variance)))
-
-
-def _classes(moments: pa.Table, dim: int) -> Classes:
-    labelled = moments.filter(pc.is_valid(moments["label"]))
-    labels = pc.unique(labelled["label"]).sort()
-    position = pc.index_in(labelled["label"], labels).to_numpy()
-    count, mean, _ = _pooled(labelled, position * dim + labelled["dim"].to_numpy())
-    return Classes(labels, count[::dim], mean.reshape(-1, dim))
+class _Moments(NamedTuple):
+    """The count, mean and population variance of several sets of values."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+    def pooled(self, key: np.ndarray, keys: int) -> Self:
+        """The moments of the unions of the sets that share a key, for keys below `keys`."""
+        order = np.lexsort((*self, key))
+        key, n, mean, variance = (column[order] for column in (key, *self))
+        # Measuring from one of the means keeps the result exact where all values are equal.
+        anchor = np.zeros(keys)
+        anchor[key] = mean
+        count = np.bincount(key, n, keys).astype(np.int64)
+        share = n / count[key]
+        centre = anchor + np.bincount(key, share * (mean - anchor[key]), keys)
+        spread = np.bincount(key, share * (variance + (mean - centre[key]) ** 2), keys)
+        return type(self)(count, centre, spread)
+
+    def padded_with_zeros(self, n: np.ndarray) -> Self:
+        """The moments after adding zeros until the sets have `n` values."""
+        share, rest = self.n / n, (n - self.n) / n
+        return type(self)(n, share * self.mean, share * (self.variance + rest * self.mean * self.mean))
+
+
+def _summarize(table: pa.Table, dim: int) -> tuple[Scaler, Classes]:
+    """Pool the rows into one cell per label and feature, the unlabelled last, and then per feature."""
+    labels = pc.unique(table["label"]).sort()
+    cell = pc.index_in(table["label"], labels).to_numpy() * dim + table["dim"].to_numpy()
+    rows = _Moments(*(table[name].to_numpy() for name in _Moments._fields))
+    cells = rows.pooled(cell, len(labels) * dim)
+    cells = cells.padded_with_zeros(np.repeat(cells.n[::dim], dim))
+    whole = cells.pooled(np.tile(np.arange(dim), len(labels)), dim)
+    scale = np.where(whole.variance == 0, 1.0, np.sqrt(whole.variance))
+    k = len(labels) - labels.null_count
+    classes = Classes(labels[:k], cells.n[::dim][:k], cells.mean.reshape(-1, dim)[:k])
+    return Scaler(int(whole.n[0]), whole.mean, scale), classes

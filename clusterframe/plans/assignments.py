@@ -34,11 +34,10 @@ class AssignmentTable:
 
     def merge(self, messages: DataFrame) -> None:
         """Insert new connections and replace corrected ones; order and repeats do not matter."""
-        unscored = self._model.encoder.transform(messages).where("status != 'ok'").drop("features")
         scored = self._model.assign(messages).select(_COLUMNS)
         self._folder.publish(
             changes=latest_per_key(scored, "conn_id", MESSAGE_ORDER),
-            quarantine=unscored.withColumnRenamed("status", "reason"),
+            quarantine=self._model.encoder.rejects(messages),
         )
         if len(self._live_paths()[1]) > self._max_pending_merges:
             self.compact()

@@ -53,14 +53,15 @@ def prepare_records(
     records: DataFrame,
     features: Sequence[str],
     id_col: str,
-    label_col: str,
+    label_col: str | None,
     output: str,
     standardize: bool = True,
     seed: int = DEFAULT_SEED,
 ) -> VersionedFolder:
     """Publish shuffled, labelled `vectors`, with their `dictionary`, `scaler` and `quarantine`."""
     dataset = prepare_dataset(records, features, label_col, standardize)
-    vectors = shuffle_rows(dataset.points.select(id_col, label_col, "features"), seed, id_col)
+    columns = [name for name in (id_col, label_col, "features") if name]
+    vectors = shuffle_rows(dataset.points.select(columns), seed, id_col)
     folder = VersionedFolder(records.sparkSession, output)
     folder.publish(vectors=vectors, quarantine=dataset.rejects, **dataset.encoder.tables())
     return folder

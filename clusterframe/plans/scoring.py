@@ -1,4 +1,4 @@
-"""Scoring exported text lines with a saved model."""
+"""Scoring records and exported text lines with a saved model."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,16 @@ from clusterframe.sources.scratch import cached
 from clusterframe.sources.versioned import VersionedFolder
 
 
+def score_records(records: DataFrame, model: RecordModel, id_col: str, output: str) -> VersionedFolder:
+    """Publish each record's cluster and distance as `assignments`, the others as `quarantine`."""
+    folder = VersionedFolder(records.sparkSession, output)
+    folder.publish(
+        assignments=model.assign(records).select(id_col, "cluster_id", "dist2"),
+        quarantine=model.encoder.rejects(records),
+    )
+    return folder
+
+
 def score_lines(
     lines: DataFrame, layout: StructType, model_folder: str, output: str
 ) -> VersionedFolder:

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Saves each Python task the delay of a TCP acknowledgement, which adds up over many scans.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
