@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -33,6 +34,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         _assert_same_column(actual[name], expected[name], name)
 
 
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
+    with open_tables(data_dir) as connection:
+        assert_same_table(rows.toArrow(), connection.sql(sql).to_arrow_table())
+
+
 def _is_exact(kind: pa.DataType) -> bool:
     return not (pa.types.is_floating(kind) or pa.types.is_list(kind))
 

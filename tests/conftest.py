@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from clusterframe import Centroids
+from clusterframe.queries.inputs import archive, class_model
 from clusterframe.session import build_session
 from clusterframe.sources.small import MAX_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
@@ -72,3 +73,13 @@ def tiny(spark):
 @pytest.fixture(scope="session")
 def tiny_seeds():
     return Centroids.numbered([[0, 0], [10, 0], [100, 100]])
+
+
+@pytest.fixture(scope="session")
+def odd_archive(spark, odd_dir):
+    return archive(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_model(odd_archive):
+    return class_model(odd_archive)

@@ -18,7 +18,7 @@ from clusterframe.queries import (
     training,
     training_sql,
 )
-from tests.compare import assert_same_table, open_tables
+from tests.compare import assert_matches_sql
 
 SQL_OF_JOB = {
     preparation.ingest_connection_lines: preparation_sql.PARSED_LINES,
@@ -72,6 +72,4 @@ SQL_OF_JOB = {
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
-    with open_tables(folder) as connection:
-        expected = connection.sql(SQL_OF_JOB[job]).to_arrow_table()
-    assert_same_table(job(spark, folder).toArrow(), expected)
+    assert_matches_sql(job(spark, folder), SQL_OF_JOB[job], folder)
