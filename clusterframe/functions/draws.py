@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clusterframe.errors import require
-from clusterframe.functions.vectors import quoted
+from clusterframe.functions.vectors import compiled_apart, quoted, vector_of
 
 DEFAULT_SEED = 42
 
@@ -64,7 +64,7 @@ def normal_vector(id_col: str, dim: int, seed: int) -> Column:
         f" * cos(2 * pi() * {_uniform_sql(id_col, derive_seed(seed, 'angle', axis))})"
         for axis in range(dim)
     )
-    return F.expr(f"array({', '.join(coordinates)})")
+    return compiled_apart(vector_of(coordinates))
 
 
 def uniform_array(ids: np.ndarray, seed: int) -> np.ndarray:

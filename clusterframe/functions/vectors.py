@@ -1,8 +1,8 @@
 """Column expressions over dense vectors, stored as arrays of doubles.
 
 Wide expressions are written as one SQL string: that is a single call into the JVM, where the
-Column API needs several per coordinate. They are unrolled, because lambdas over arrays would take
-the operator out of whole-stage code generation.
+Column API needs several per coordinate. They are unrolled, because Spark generates code for plain
+expressions but interprets a lambda element by element.
 """
 
 from collections.abc import Iterable
@@ -33,10 +33,26 @@ def vector_of(terms: Iterable[str]) -> Column:
 
 def scaled_vector(terms: Iterable[str], means: Iterable[float], scales: Iterable[float]) -> Column:
     """The vector of (term - mean) / scale."""
-    return vector_of(
+    scaled = vector_of(
         f"(double({term}) - {float(mean)!r}D) / {float(scale)!r}D"
         for term, mean, scale in zip(terms, means, scales, strict=True)
     )
+    return compiled_apart(scaled)
+
+
+def compiled_apart(wide: Column) -> Column:
+    """The same value, from generated code of its own instead of that of the whole stage.
+
+    Whole-stage code puts a scan, its filters and a projection into one method. The JVM does not
+    compile methods of over 8,000 bytes, and then runs them ten times slower; 40 scaled columns
+    reach that. A trivial lambda makes Spark generate the projection separately, in small methods.
+    """
+    return F.when(F.expr("exists(array(true), always -> always)"), wide)
+
+
+def collect_vector(value_col: str, position_col: str = "dim") -> Column:
+    """The aggregate that undoes `posexplode`: a vector from one row per coordinate."""
+    return F.sort_array(F.collect_list(F.struct(position_col, value_col)))[value_col]
 
 
 def per_coordinate(aggregate: str, col: str, dim: int) -> Column:

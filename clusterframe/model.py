@@ -41,8 +41,9 @@ class Centroids:
     def by_key(cls, centroids: DataFrame, key_col: str) -> dict[int, Self]:
         """Collect a table that holds one model per value of `key_col`, in the order of the keys."""
         table = collect_model(centroids.select(key_col, "cluster_id", "centroid"), "centroids")
-        keys = table[key_col].to_numpy()
-        return {key: cls.from_arrow(table.filter(keys == key)) for key in np.unique(keys).tolist()}
+        table = table.sort_by(key_col)
+        runs = np.unique(table[key_col].to_numpy(), return_index=True, return_counts=True)
+        return {int(key): cls.from_arrow(table.slice(start, k)) for key, start, k in zip(*runs)}
 
     @classmethod
     def from_arrow(cls, table: pa.Table) -> Self:

@@ -9,61 +9,53 @@ source. Any number of models can share one scan.
 import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from clusterframe.errors import TooFewPoints, require
-from clusterframe.functions.arrays import to_matrix
+from clusterframe.functions import packing
+from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import require_ids
+from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block
+from clusterframe.functions.vectors import collect_vector
+from clusterframe.model import Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
+from clusterframe.operators.scoring import MATCH
 from clusterframe.operators.validation import usable_weight
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import collect_model
+from clusterframe.sources.small import collect_model, max_broadcast_rows
 
-# The group of all points when no group column is given.
-WHOLE_TABLE = 0
-
-# Up to this many tasks hand their partial results over directly; more merge them by a shuffle.
-MAX_UNMERGED_TASKS = 32
-
-_BLOCK_ROWS = 2048
 _BLOCKS_PER_PARTITION = 4
 _ANNOTATIONS_PER_CHECKPOINT = 4
-_CODEC = "lz4_raw"
-_SCHEMA = "group long, size long, dim long, ids binary, weights binary, vectors binary, notes binary"
-
-
-class Block(NamedTuple):
-    """Some points of one group. `notes` has one column per point; see `PointBlocks.annotate`."""
-
-    group: int
-    ids: np.ndarray
-    weights: np.ndarray
-    vectors: np.ndarray
-    notes: np.ndarray
 
 
 class Measure(NamedTuple):
-    """An array to compute from every block of one group, and to add up over them."""
+    """An array of `rows` rows to compute from every block of one group, and to add up."""
 
     group: int
+    rows: int
     compute: Callable[[Block], np.ndarray]
 
 
+@dataclass(frozen=True, eq=False)
 class PointBlocks:
-    """A cached table of blocks. Use it in a `with` statement to release the cache."""
+    """A cached table of blocks. Use it in a `with` statement to release the cache.
+
+    `sizes` is the number of points in each group, and `tasks` the number of partitions.
+    """
 
-    def __init__(self, frame: DataFrame, sizes: dict[int, int], dim: int, tasks: int, depth: int = 0):
-        self.spark = frame.sparkSession
-        self.sizes = sizes
-        self.dim = dim
-        self.tasks = tasks
-        self._frame = frame
-        self._depth = depth
+    frame: DataFrame
+    sizes: dict[int, int]
+    dim: int
+    tasks: int
+    kept: Sequence[StructField] = ()
+    annotations: int = 0
 
     @classmethod
     def pack(
@@ -73,30 +65,26 @@ class PointBlocks:
         id_col: str | None = None,
         weight_col: str | None = None,
         group_col: str | None = None,
+        keep: Sequence[str] = (),
     ) -> Self:
-        """Check, pack and cache `points`. `sizes` then tells the number of points per group.
+        """Check, pack and cache `points`.
 
         Random draws need `id_col`. The integers in `group_col` mark tables that are clustered
-        apart but scanned together; groups stay spread over the partitions as they are.
+        apart but scanned together; groups stay spread over the partitions as they are. The columns
+        in `keep` are stored on the side for `assign`.
         """
+        columns = [F.col(features_col).alias("vector")]
         if id_col:
             require_ids(points, id_col)
-        columns = {
-            "vector": F.col(features_col),
-            "id": F.col(id_col).cast("long") if id_col else None,
-            "weight": usable_weight(weight_col) if weight_col else None,
-            "group": F.col(group_col).cast("long") if group_col else None,
-        }
-        rows = points.select(*(col.alias(name) for name, col in columns.items() if col is not None))
-        return cls._cache(spread(rows.mapInArrow(_pack, _SCHEMA)))
-
-    @classmethod
-    def _cache(cls, frame: DataFrame) -> Self:
-        try:
-            return cls(frame, *_layout(frame.persist()))
-        except Exception:
-            frame.unpersist()
-            raise
+            columns.append(F.col(id_col).cast("long").alias("id"))
+        if weight_col:
+            columns.append(usable_weight(weight_col).alias("weight"))
+        if group_col:
+            columns.append(F.col(group_col).cast("long").alias("group"))
+        if keep:
+            columns.append(F.struct(*keep).alias("kept"))
+        packed = points.select(columns).mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary")
+        return replace(cls._cache(spread(packed)), kept=[points.schema[name] for name in keep])
 
     def __enter__(self) -> Self:
         return self
@@ -104,9 +92,13 @@ class PointBlocks:
     def __exit__(self, *_) -> None:
         self.release()
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.frame.sparkSession
+
     def release(self) -> None:
         """Drop the cache."""
-        self._frame.unpersist()
+        self.frame.unpersist()
 
     def scan(
         self,
@@ -115,14 +107,22 @@ class PointBlocks:
         schema: str,
     ) -> DataFrame:
         """The rows that `task` makes of each partition's blocks of the given groups."""
-        wanted, frame = set(groups), self._frame
-        require(wanted <= self.sizes.keys(), f"no points in groups {wanted - self.sizes.keys()}")
-        if len(wanted) < len(self.sizes):
-            frame = frame.where(f"group IN ({', '.join(map(str, wanted))})")
-        return frame.mapInArrow(lambda batches: task(map(_unpack, _rows(batches))), schema)
+
+        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A Python worker collects garbage after every task, and walking the imported libraries
+            # takes longer than a short scan. Freezing them once exempts them from then on.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return task(map(packing.unpack, packing.each_row(batches)))
+
+        return self._of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
 
     def totals(self, measures: Sequence[Measure]) -> list[np.ndarray]:
-        """Each measure's sum over the blocks of its group, flattened, all in one scan."""
+        """Each measure's sum over the blocks of its group, all in one scan.
+
+        The tasks' partial sums are collected as they are if that keeps to the broadcast bound,
+        and are merged by a shuffle first if not.
+        """
         by_group = slots_by_group(measures)
 
         def add_up(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
@@ -134,34 +134,80 @@ class PointBlocks:
                 yield pa.record_batch({"slot": list(sums), "sums": list(sums.values())})
 
         partial = self.scan(by_group, add_up, "slot long, sums array<double>")
-        table = (_merge_sums(partial) if self.tasks > MAX_UNMERGED_TASKS else partial).toArrow()
-        totals = [0.0] * len(measures)
+        if self.tasks * sum(measure.rows for measure in measures) > max_broadcast_rows(self.spark):
+            partial = _merge_sums(partial)
+        table, totals = partial.toArrow(), [0.0] * len(measures)
         for slot, sums in zip(table["slot"].to_numpy(), table["sums"].to_numpy()):
-            totals[slot] += sums
+            totals[slot] += sums.reshape(measures[slot].rows, -1)
         return totals
 
+    def assign(self, model: Centroids, group: int = WHOLE_TABLE) -> DataFrame:
+        """The kept columns with each point's `cluster_id` and `dist2`, read from the cache."""
+        require(bool(self.kept), "name the columns to assign in `keep` when packing")
+        require_same_dim(self.dim, model.dim)
+        search, ids = NearestSearch(model.vectors), model.ids
+
+        def nearest_centroids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in packing.each_row(batches):
+                position, dist2 = search(packing.unpack(row).vectors)
+                assigned = packing.unpack_kept(row).append_column("cluster_id", ids[position])
+                yield assigned.append_column("dist2", dist2)
+
+        schema = StructType([*self.kept, MATCH["cluster_id"], MATCH["dist2"]])
+        return self._of_groups([group]).mapInArrow(nearest_centroids, schema)
+
     def repartition(self, partitions: int) -> Self:
         """A new cache of the same points, spread evenly over `partitions`."""
-        max_rows = max(1, sum(self.sizes.values()) // (_BLOCKS_PER_PARTITION * partitions))
+        max_size = max(1, sum(self.sizes.values()) // (_BLOCKS_PER_PARTITION * partitions))
 
         def recut(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
-                yield from _compressed(block, np.arange(len(block.ids)), max_rows)
+                for rows in packing.even_parts(np.arange(len(block.ids)), max_size):
+                    yield packing.as_batch(packing.pack(block, rows))
 
-        return self._cache(self.scan(self.sizes, recut, _SCHEMA).repartition(partitions))
+        return self._cache(self.scan(self.sizes, recut, BLOCK_SCHEMA).repartition(partitions))
 
     def annotate(self, notes: Callable[[Block], np.ndarray]) -> Self:
         """A new cache of the same points that remembers `notes(block)` for later scans."""
 
         def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                yield _as_batch({**row, "notes": notes(_unpack(row)).astype(np.float64).tobytes()})
+            for row in packing.each_row(batches):
+                noted = notes(packing.unpack(row)).astype(np.float64)
+                yield packing.as_batch(row | {"notes": noted.tobytes()})
 
-        frame, depth = self._frame.mapInArrow(rewrite, _SCHEMA), self._depth + 1
-        if depth % _ANNOTATIONS_PER_CHECKPOINT == 0:
+        frame = self.frame.drop("kept").mapInArrow(rewrite, BLOCK_SCHEMA)
+        annotations = self.annotations + 1
+        if annotations % _ANNOTATIONS_PER_CHECKPOINT == 0:
             frame = checkpointed(frame)
-        frame.persist().select().write.format("noop").mode("append").save()
-        return type(self)(frame, self.sizes, self.dim, self.tasks, depth)
+        frame.persist().count()
+        return replace(self, frame=frame, kept=(), annotations=annotations)
+
+    @classmethod
+    def _cache(cls, frame: DataFrame) -> Self:
+        """Fill the cache, and learn its layout on the way."""
+        layout = (
+            frame.persist()
+            .withColumn("task", F.spark_partition_id())
+            .groupBy("group", "dim")
+            .agg(F.sum("size").alias("size"), F.max("task").alias("task"))
+        )
+        try:
+            found = collect_model(layout, "groups").sort_by("group").to_pydict()
+            dims = sorted(set(found["dim"]))
+            if not dims:
+                raise TooFewPoints("there are no valid points")
+            require(len(dims) == 1, f"the vectors have different lengths: {dims}")
+        except Exception:
+            frame.unpersist()
+            raise
+        return cls(frame, dict(zip(found["group"], found["size"])), dims[0], max(found["task"]) + 1)
+
+    def _of_groups(self, groups: Iterable[int]) -> DataFrame:
+        wanted = set(groups)
+        require(wanted <= self.sizes.keys(), f"no points in groups {wanted - self.sizes.keys()}")
+        if len(wanted) == len(self.sizes):
+            return self.frame
+        return self.frame.where(f"`group` IN ({', '.join(map(str, wanted))})")
 
 
 def slots_by_group(requests: Sequence) -> dict[int, list[int]]:
@@ -172,20 +218,6 @@ def slots_by_group(requests: Sequence) -> dict[int, list[int]]:
     return slots
 
 
-def _layout(frame: DataFrame) -> tuple[dict[int, int], int, int]:
-    """Fill the cache, and learn the points per group, the dimension and the number of tasks."""
-    summary = (
-        frame.withColumn("task", F.spark_partition_id())
-        .groupBy("group", "dim")
-        .agg(F.sum("size").alias("size"), F.max("task").alias("task"))
-    )
-    found = collect_model(summary, "groups").sort_by("group").to_pydict()
-    if not found["group"]:
-        raise TooFewPoints("there are no valid points")
-    require(len(set(found["dim"])) == 1, f"vectors of lengths {sorted(set(found['dim']))} are mixed")
-    return dict(zip(found["group"], found["size"])), found["dim"][0], max(found["task"]) + 1
-
-
 def _merge_sums(partial: DataFrame) -> DataFrame:
     """One row per slot. Cells are summed apart, so even one slot is spread over the cluster."""
     return (
@@ -193,61 +225,5 @@ def _merge_sums(partial: DataFrame) -> DataFrame:
         .groupBy("slot", "cell")
         .agg(F.sum("value").alias("value"))
         .groupBy("slot")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"].alias("sums"))
+        .agg(collect_vector("value", "cell").alias("sums"))
     )
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, weights = _column(batch, "id", 0), _column(batch, "weight", 1.0)
-        groups, vectors = _column(batch, "group", WHOLE_TABLE), to_matrix(batch["vector"])
-        for group in np.unique(groups):
-            points = Block(group, ids, weights, vectors, np.empty(0))
-            yield from _compressed(points, np.flatnonzero(groups == group), _BLOCK_ROWS)
-
-
-def _compressed(points: Block, members: np.ndarray, max_rows: int) -> Iterator[pa.RecordBatch]:
-    """The cache rows for some of the points, in equal blocks of at most `max_rows`."""
-    for rows in np.array_split(members, -(-len(members) // max_rows)):
-        shape = {"group": points.group, "size": len(rows), "dim": points.vectors.shape[1]}
-        arrays = {
-            name: pa.compress(getattr(points, name)[rows], _CODEC, asbytes=True)
-            for name in ("ids", "weights", "vectors")
-        }
-        yield _as_batch({**shape, **arrays, "notes": b""})
-
-
-def _unpack(row: dict) -> Block:
-    size = row["size"]
-
-    def restore(name: str, dtype: type, width: int = 1) -> np.ndarray:
-        return np.frombuffer(pa.decompress(row[name], 8 * size * width, _CODEC), dtype)
-
-    return Block(
-        row["group"],
-        restore("ids", np.int64),
-        restore("weights", np.float64),
-        restore("vectors", np.float64, row["dim"]).reshape(size, -1),
-        np.frombuffer(row["notes"]).reshape(-1, size),
-    )
-
-
-def _column(batch: pa.RecordBatch, name: str, default: float) -> np.ndarray:
-    if name not in batch.column_names:
-        return np.full(batch.num_rows, default)
-    require(batch[name].null_count == 0, f"found a point whose {name} is null")
-    return batch[name].to_numpy()
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    # A Python worker collects garbage after every task, and walking the imported libraries takes
-    # longer than a short scan. Freezing them once exempts them for the life of the worker.
-    if not gc.get_freeze_count():
-        gc.freeze()
-    for batch in batches:
-        for position in range(batch.num_rows):
-            yield batch.slice(position, 1).to_pylist()[0]
-
-
-def _as_batch(row: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([row])

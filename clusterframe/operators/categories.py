@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from clusterframe.functions.vectors import quoted
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import collect_if_small, max_broadcast_rows
+from clusterframe.sources.small import max_broadcast_rows
 
 DICTIONARY_SCHEMA = "feature string, category string, code int, n bigint"
 
+# What an entry counts towards the broadcast bound: one row, and more for a long text.
+_ROOM = "1 + coalesce(octet_length(category), 0) div 256"
+
 
 def code_column(feature: str) -> str:
     """The name under which `Dictionary.with_codes` adds a feature's code."""
@@ -33,6 +36,13 @@ def has_codes(features: Sequence[str]) -> Column:
     return F.expr(" AND ".join(found) or "true")
 
 
+def collect_categories(counts: DataFrame) -> pa.Table | None:
+    """All rows of a table with a `category` column, or None if they are too many or too long."""
+    bound = max_broadcast_rows(counts.sparkSession)
+    room = counts.selectExpr(f"{_ROOM} AS room").limit(bound + 1).toArrow()["room"]
+    return counts.toArrow() if room.to_numpy().sum() <= bound else None
+
+
 @dataclass(frozen=True, eq=False)
 class Dictionary:
     """A `table` of (feature, category, code, n), and its `commonest` entries in memory."""
@@ -44,12 +54,13 @@ class Dictionary:
     @classmethod
     def of(cls, table: DataFrame) -> Self:
         """Wrap a stored dictionary."""
-        entries = collect_if_small(table)
+        entries = collect_categories(table)
         if entries is not None:
             return cls(table, entries, has_tail=False)
-        by_frequency = table.orderBy(F.desc("n"), "feature", "code")
-        commonest = by_frequency.limit(max_broadcast_rows(table.sparkSession)).toArrow()
-        return cls(table, commonest, has_tail=True)
+        # Entries whose share of all values is at least their share of the bound fit it together.
+        total = table.agg(F.sum("n")).first()[0]
+        is_common = F.col("n") >= F.expr(_ROOM) * (total / max_broadcast_rows(table.sparkSession))
+        return cls(table, table.where(is_common).toArrow(), has_tail=True)
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Self:
@@ -101,7 +112,7 @@ class Dictionary:
 
 def fit_dictionary(records: DataFrame, features: Sequence[str]) -> Dictionary:
     """Count and rank the non-null values of the given text features in one scan."""
-    entries = [F.struct(F.lit(name).alias("feature"), _text(name).alias("category")) for name in features]
+    entries = (F.struct(F.lit(name), _text(name).alias("category")) for name in features)
     values = F.array(*entries).cast("array<struct<feature: string, category: string>>")
     counts = checkpointed(
         records.select(F.inline(values))
@@ -109,7 +120,7 @@ def fit_dictionary(records: DataFrame, features: Sequence[str]) -> Dictionary:
         .groupBy("feature", "category")
         .agg(F.count("*").alias("n"))
     )
-    collected = collect_if_small(counts)
+    collected = collect_categories(counts)
     if collected is None:
         return Dictionary.from_counts(counts)
     return Dictionary.from_collected_counts(records.sparkSession, collected)

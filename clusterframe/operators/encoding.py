@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.functions.vectors import quoted, scaled_vector, vector_of
+from clusterframe.functions.vectors import compiled_apart, quoted, scaled_vector, vector_of
 from clusterframe.operators.categories import (
     DICTIONARY_SCHEMA,
     Dictionary,
@@ -23,10 +23,13 @@ _SCALER_SCHEMA = "dim int, feature string, n bigint, mean double, scale double,
 
 
 def assemble_features(records: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Add `features`, the numeric columns `cols` as one vector of doubles."""
+    """Add `features`, the numeric columns `cols` as one vector. An unusable value fails the job."""
     texts = text_features(records, cols)
     require(not texts, f"pass {texts} through encode_categories first")
-    return records.withColumn("features", vector_of(map(quoted, cols)))
+    vector = F.when(is_complete(records, cols), vector_of(map(quoted, cols))).otherwise(
+        F.raise_error("a feature is null or not finite; filter the records by is_complete first")
+    )
+    return records.withColumn("features", compiled_apart(vector))
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,8 +67,14 @@ class Encoder:
 
     def rejects(self, records: DataFrame) -> DataFrame:
         """The records that cannot be encoded, whole, with their status as the `reason`."""
-        unusable = self.transform(records).where("status != 'ok'")
-        return unusable.drop("features").withColumnRenamed("status", "reason")
+        complete = is_complete(self._checked(records), self.features)
+        reason = F.when(complete, "unseen_category").otherwise("incomplete")
+        return (
+            self.dictionary.with_codes(records, self.texts)
+            .where(~(complete & has_codes(self.texts)))
+            .withColumn("reason", compiled_apart(reason))
+            .drop(*map(code_column, self.texts))
+        )
 
     def unscaled(self) -> Self:
         """The encoder that gives the same codes and leaves all numbers as they are."""

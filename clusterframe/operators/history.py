@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -90,14 +90,9 @@ def check_convergence(
     converged). A test that `rule` switches off, or that is not due, is false.
     """
     versions = _Versions(models, version_col)
-    old, new = "place", "place + 1"
-    costs = (
-        versions.distances(points, features_col)
-        .agg(F.avg("dist2").alias("cost"))
-        .selectExpr(f"stack(2, {old}, null, cost, {new}, cost, null) AS (place, prev_cost, cost)")
-        .groupBy("place")
-        .agg(F.max("prev_cost").alias("prev_cost"), F.max("cost").alias("cost"))
-    )
+    costs = versions.distances(points, features_col).agg(F.avg("dist2").alias("cost"))
+    # The window spans one row per version.
+    costs = costs.withColumn("prev_cost", F.lag("cost").over(Window.orderBy("place")))
     improvement = (F.col("prev_cost") - F.col("cost")) / F.greatest("prev_cost", F.lit(COST_FLOOR))
     due = [place for place in range(len(versions.numbers)) if rule.tests_cost(place)]
     return (
@@ -139,7 +134,7 @@ class _Versions:
         points = spread(points) if self._centroids >= COSTLY_MODEL else points
         return points.select(_match_all(list(models.values()))(features_col).alias("matches"))
 
-    def distances(self, points: DataFrame, features_col: str):
+    def distances(self, points: DataFrame, features_col: str) -> GroupedData:
         """Each point's `dist2` in every version, grouped by the version's `place`."""
         matches = self.matches(points, features_col)
         return matches.select(F.posexplode("matches.dist2").alias("place", "dist2")).groupBy("place")

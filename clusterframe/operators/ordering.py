@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, require_ids, uniform
 from clusterframe.functions.vectors import quoted
-from clusterframe.sources.files import file_size
+from clusterframe.sources.files import input_bytes
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import join_lookup
+from clusterframe.sources.small import broadcast_if_small
 
 # The usual size of a Parquet row group, which one task must read alone.
 _ROW_GROUP_BYTES = 128 << 20
@@ -39,7 +39,7 @@ def shuffle_with_positions(
     offsets = counts.select("_range", _rows_before(Window.orderBy("_range")).alias("_offset"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy("shuffle_key", id_col))
     placed = _shuffle(keyed, partitions).withColumn("_place", place)
-    return join_lookup(placed, offsets, ["_range"]).selectExpr(
+    return placed.join(broadcast_if_small(offsets), "_range").selectExpr(
         *map(quoted, rows.columns), "_offset + _place - 1 AS shuffle_pos"
     )
 
@@ -59,7 +59,7 @@ def rank_rows(rows: DataFrame, order_col: str, rank_col: str, by: Sequence[str]
     )
     offset = _rows_before(Window.partitionBy(*by).orderBy("_range")) - F.col("_first")
     offsets = counts.select(*by, "_range", offset.alias("_offset"))
-    return join_lookup(ordered, offsets, [*by, "_range"]).select(
+    return ordered.join(broadcast_if_small(offsets), [*by, "_range"]).select(
         *rows.columns, (F.col("_offset") + F.col("_place")).alias(rank_col)
     )
 
@@ -73,22 +73,14 @@ def latest_per_key(rows: DataFrame, key_col: str, version_cols: Sequence[str]) -
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def is_underspread(rows: DataFrame) -> bool:
-    """Whether `rows` come from so few row groups that a scan may leave cores idle."""
-    if rows.isStreaming:
-        return False
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    return 0 < len(files) < cores and (
-        sum(file_size(spark, file) for file in files) < cores * _ROW_GROUP_BYTES
-    )
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small table. Large tables are left as they are."""
-    if not is_underspread(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Give every core a share of a table whose few row groups would leave cores idle.
+
+    Larger tables are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = None if rows.isStreaming else input_bytes(rows, max_files=cores - 1)
+    return rows.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else rows
 
 
 def _partition_count(rows: DataFrame, partitions: int | None) -> int:
@@ -107,5 +99,6 @@ def _shuffle(keyed: DataFrame, partitions: int | None) -> DataFrame:
     return by_range.sortWithinPartitions("_range", "shuffle_key")
 
 
-def _rows_before(ranges):
+def _rows_before(ranges: WindowSpec) -> Column:
+    """A running total over one row per partition."""
     return F.sum("count").over(ranges) - F.col("count")

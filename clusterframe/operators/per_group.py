@@ -5,41 +5,36 @@ batch. A large group is never gathered: it stays spread over the cluster and is
 scans. Both ways make the same random picks, so the threshold affects only the speed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clusterframe.errors import require
 from clusterframe.functions.arrays import from_matrix, to_matrix
 from clusterframe.functions.draws import DEFAULT_SEED, require_ids
 from clusterframe.model import NEVER, ON_COST, Centroids, StopRule
 from clusterframe.operators.blocks import PointBlocks
+from clusterframe.operators.ordering import rank_rows
 from clusterframe.operators.seeding import Seeding
 from clusterframe.operators.seeding.plus_plus import pick_plus_plus
 from clusterframe.operators.segments import Segments
 from clusterframe.operators.training import LloydRun, train
-from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import join_lookup, local_frame
+from clusterframe.sources.scratch import checkpointed, new_folder
+from clusterframe.sources.small import broadcast_if_small, local_frame, max_broadcast_rows
 
-_MODEL_COLUMNS = "cluster_id long, seed_id long, centroid array<double>, n long, total_cost double"
-
-# Centroids of large groups that are trained in the same scans.
-_CENTROIDS_PER_WAVE = 30_000
+_MODEL_SCHEMA = "cluster_id long, seed_id long, centroid array<double>, n long, total_cost double"
 
 
 @dataclass(frozen=True)
 class _Settings:
-    k: int
+    seeding: Seeding
     iterations: int
     stop: StopRule
-    seed: int
     max_task_rows: int
 
 
@@ -59,75 +54,83 @@ def cluster_each_group(
     Returns (group, cluster_id, seed_id, centroid, n, total_cost). A group with fewer than `k`
     distinct vectors gets that many clusters. No task holds more than `max_task_rows` of a group.
     """
-    require(k >= 1, f"k must be at least 1, not {k}")
     require_ids(points, id_col)
-    settings = _Settings(k, iterations, stop or NEVER, seed, max_task_rows)
+    settings = _Settings(Seeding("plus_plus", k, seed=seed), iterations, stop or NEVER, max_task_rows)
     rows = points.where(F.col(group_col).isNotNull()).select(
         F.col(group_col).alias("key"),
         F.col(id_col).cast("long").alias("id"),
         F.col(features_col).alias("features"),
     )
-    schema = StructType([rows.schema["key"], *StructType.fromDDL(_MODEL_COLUMNS)])
     large = checkpointed(rows.groupBy("key").count().where(F.col("count") > max_task_rows))
-    small_rows = join_lookup(rows, large, ["key"], "left_anti")
-    models = _cluster_small_groups(small_rows, settings, schema)
-    for wave in batched(large.toLocalIterator(), max(1, _CENTROIDS_PER_WAVE // k)):
-        trained = _cluster_large_groups(rows, wave, settings, schema)
-        models = models.unionByName(checkpointed(trained))
+    if large.isEmpty():
+        models = _cluster_small_groups(rows, settings)
+    else:
+        small_rows = rows.join(broadcast_if_small(large), "key", "left_anti")
+        models = _cluster_small_groups(small_rows, settings)
+        models = models.unionByName(_cluster_large_groups(rows, large, settings))
     return models.withColumnRenamed("key", group_col)
 
 
-def _cluster_large_groups(
-    rows: DataFrame, wave: Sequence[Row], settings: _Settings, schema: StructType
-) -> DataFrame:
-    spark = rows.sparkSession
-    pieces = [-(-group["count"] // settings.max_task_rows) for group in wave]
-    slots = local_frame(
-        spark,
-        ({"key": group.key, "slot": slot, "pieces": pieces[slot]} for slot, group in enumerate(wave)),
-        StructType([schema["key"], *StructType.fromDDL("slot long, pieces long")]),
-    )
+def _cluster_large_groups(rows: DataFrame, large: DataFrame, settings: _Settings) -> DataFrame:
+    """Train the groups of `large` in waves, each of as many as the broadcast bound allows."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "large-groups")
+    per_wave = max(1, max_broadcast_rows(spark) // settings.seeding.rows_held)
+    waves = -(-large.count() // per_wave)
+    slots = broadcast_if_small(rank_rows(large, "key", "slot"))
+    members = rows.join(slots, "key").withColumn("wave", F.expr(f"slot div {per_wave}"))
+    if waves > 1:
+        members.write.partitionBy("wave").parquet(f"{folder}/members")
+        members = spark.read.parquet(f"{folder}/members")
+    for wave in range(waves):
+        trained = _train_wave(members.where(F.col("wave") == wave), settings)
+        trained.coalesce(1).write.mode("append").parquet(f"{folder}/models")
+    return spark.read.parquet(f"{folder}/models").join(slots, "slot").drop("slot", "count")
+
+
+def _train_wave(members: DataFrame, settings: _Settings) -> DataFrame:
     # Salting splits each group into bounded pieces, so that a task meets few groups.
-    salted = (
-        rows.join(F.broadcast(slots), "key")
-        .repartition(sum(pieces), "slot", F.pmod(F.xxhash64("id"), "pieces"))
-        .sortWithinPartitions("slot")
-    )
+    piece = F.expr(f"pmod(xxhash64(id), count div {settings.max_task_rows} + 1)")
+    salted = members.repartition("slot", piece).sortWithinPartitions("slot")
     with PointBlocks.pack(salted, id_col="id", group_col="slot") as blocks:
-        seedings = [
-            Seeding("plus_plus", settings.k, seed=settings.seed, group=slot) for slot in blocks.sizes
-        ]
-        picks = pick_plus_plus(blocks, seedings)
+        picks = pick_plus_plus(blocks, [settings.seeding.on_group(slot) for slot in blocks.sizes])
         runs = [
             LloydRun(Centroids.numbered(own.vectors), settings.iterations, settings.stop, slot)
             for slot, own in zip(blocks.sizes, picks)
         ]
         fits = train(blocks, runs)
-    models = (
-        dict(zip(schema.names, (wave[run.group].key, *cluster)))
+    clusters = (
+        {
+            "slot": run.group,
+            "cluster_id": cluster,
+            "seed_id": seed_id,
+            "centroid": fit.centroids.vectors[cluster],
+            "n": fit.totals.counts[cluster],
+            "total_cost": fit.totals.costs[cluster],
+        }
         for run, own, fit in zip(runs, picks, fits)
-        for cluster in zip(
-            fit.centroids.ids, own.ids, fit.centroids.vectors, fit.totals.counts, fit.totals.costs
-        )
+        for cluster, seed_id in enumerate(own.ids)
     )
-    return local_frame(spark, models, schema)
+    return local_frame(members.sparkSession, clusters, f"slot long, {_MODEL_SCHEMA}")
 
 
-def _cluster_small_groups(rows: DataFrame, settings: _Settings, schema: StructType) -> DataFrame:
-    names = schema.names
+def _cluster_small_groups(rows: DataFrame, settings: _Settings) -> DataFrame:
+    schema = StructType([rows.schema["key"], *StructType.fromDDL(_MODEL_SCHEMA)])
+    names, seeding = schema.names, settings.seeding
 
     def cluster_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
             starts, ids = _group_starts(batch["key"]), batch["id"].to_numpy()
             groups = Segments(to_matrix(batch["features"]), starts)
-            picks = groups.pick_plus_plus(settings.k, ids, np.ones(len(ids)), settings.seed)
+            picks = groups.pick_plus_plus(seeding.k, ids, np.ones(len(ids)), seeding.seed)
             centroids, sizes, costs = groups.refine(picks, settings.iterations, settings.stop)
-            used = group, cluster = np.nonzero(picks >= 0)
+            used = picks >= 0
+            group, cluster = np.nonzero(used)
             identity = [batch["key"].take(starts[group]), cluster, ids[picks[used]]]
             figures = [from_matrix(centroids[used]), sizes[used], costs[used]]
             yield pa.record_batch(identity + figures, names)
 
-    return rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(cluster_groups, schema)
+    by_group = rows.repartition("key").sortWithinPartitions("key", "id")
+    return by_group.mapInArrow(cluster_groups, schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions.vectors import quoted, string_array, vector_of
 from clusterframe.model import Centroids
-from clusterframe.operators.categories import Dictionary
+from clusterframe.operators.categories import Dictionary, collect_categories
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scaling import Scaler
 from clusterframe.operators.validation import incomplete_records, is_complete, text_features
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import collect_if_small, collect_model
+from clusterframe.sources.small import collect_model
 
 # Moments of one feature over some of one label's records. Several rows may share label and dim.
 _MOMENTS = ["label", "dim", "n", "mean", "variance"]
@@ -88,7 +88,7 @@ def prepare_dataset(
     """
     texts = text_features(records, features)
     profile = checkpointed(_profile(records, features, texts, label_col))
-    collected = collect_if_small(profile)
+    collected = collect_categories(profile)
     if collected is None:
         dictionary, moments = _code_large_profile(profile)
     else:

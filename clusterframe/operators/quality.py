@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.arrays import to_matrix
 from clusterframe.functions.distances import NearestSearch, paired_dist2
+from clusterframe.functions.vectors import collect_vector
 from clusterframe.model import Centroids
 from clusterframe.operators.ordering import spread
 from clusterframe.operators.scoring import assign_clusters
@@ -102,7 +103,7 @@ def _cluster_moments(points: DataFrame, model: Centroids, features_col: str) ->
         .groupBy("cluster_id")
         .agg(
             F.max("n").alias("n"),
-            F.sort_array(F.collect_list(F.struct("dim", "mean")))["mean"].alias("mean"),
+            collect_vector("mean").alias("mean"),
             F.sum("variance").alias("variance"),
         )
     )

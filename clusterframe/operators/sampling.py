@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterframe.errors import ModelTooLarge
 from clusterframe.functions.arrays import from_matrix, to_matrix
 from clusterframe.functions.draws import uniform_array
-from clusterframe.operators.blocks import MAX_UNMERGED_TASKS, Block, PointBlocks, slots_by_group
-from clusterframe.sources.small import MAX_ROWS_SETTING, max_broadcast_rows
+from clusterframe.functions.packing import Block
+from clusterframe.operators.blocks import PointBlocks, slots_by_group
+from clusterframe.sources.small import max_broadcast_rows, require_within_bound
 
 _SCHEMA = "slot long, key double, id long, weight double, vector array<double>, mass double"
 
@@ -62,9 +62,7 @@ class Sample(NamedTuple):
 
 def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     """Serve all draws in one scan. No task emits more points than were asked for."""
-    bound = max_broadcast_rows(blocks.spark)
-    if any(draw.size > bound for draw in draws):
-        raise ModelTooLarge(f"cannot draw more than {bound} points; see {MAX_ROWS_SETTING}")
+    require_within_bound(blocks.spark, max(draw.size for draw in draws), "points to draw")
     by_group = slots_by_group(draws)
 
     def keep_lowest(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +76,8 @@ def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     slots, masses = table["slot"].to_numpy(), table["mass"].to_numpy()
     columns = [table[name].to_numpy() for name in ("key", "id", "weight")]
     found = Sample(*columns, to_matrix(table["vector"]).reshape(-1, blocks.dim), 0.0)
-    members = (np.flatnonzero(slots == slot) for slot in range(len(draws)))
+    ends = np.bincount(slots, minlength=len(draws)).cumsum()
+    members = np.split(np.argsort(slots, kind="stable"), ends[:-1])
     return [
         found.take(rows).lowest(draw.size)._replace(mass=float(masses[rows].sum()))
         for draw, rows in zip(draws, members)
@@ -103,17 +102,19 @@ def _as_batch(slot: int, sample: Sample) -> pa.RecordBatch:
 
 def _merge(samples: DataFrame, tasks: int, draws: Sequence[Draw]) -> DataFrame:
     """Merge the tasks' samples as a tree, until few enough are left to collect."""
-    if tasks <= MAX_UNMERGED_TASKS:
+    few_enough = max(1, max_broadcast_rows(samples.sparkSession) // sum(d.size for d in draws))
+    if tasks <= few_enough:
         return samples
     size = F.expr(f"array({', '.join(str(draw.size) for draw in draws)})[slot]")
     samples = samples.withColumn("branch", F.spark_partition_id())
     branch = Window.partitionBy("slot", "branch")
-    while tasks > MAX_UNMERGED_TASKS:
+    mass = F.when(F.col("place") == 1, F.sum("mass").over(branch)).otherwise(0)
+    while tasks > few_enough:
         tasks = -(-tasks // _MERGE_FAN_IN)
         samples = (
             samples.withColumn("branch", F.expr(f"branch div {_MERGE_FAN_IN}"))
             .withColumn("place", F.row_number().over(branch.orderBy("key", "id")))
-            .withColumn("mass", F.when(F.col("place") == 1, F.sum("mass").over(branch)).otherwise(0))
+            .withColumn("mass", mass)
             .where(F.col("place") <= size)
         )
     return samples

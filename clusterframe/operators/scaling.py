@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import TooFewPoints, require
-from clusterframe.functions.vectors import coordinates, scaled_vector, vector_of
+from clusterframe.functions.vectors import collect_vector, coordinates, scaled_vector, vector_of
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import collect_model, join_lookup
+from clusterframe.sources.small import broadcast_if_small, collect_model
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,13 +88,12 @@ class GroupScaler:
     @classmethod
     def fit(cls, points: DataFrame, group_col: str, dim: int, features_col: str = "features") -> Self:
         """Learn all groups' scalers in one scan."""
-        in_order = F.sort_array(F.collect_list(F.struct("dim", "mean", "scale")))
         table = (
             fit_scaler(points, [group_col], features_col)
             .groupBy(group_col)
-            .agg(in_order["mean"].alias("_mean"), in_order["scale"].alias("_scale"))
+            .agg(collect_vector("mean").alias("_mean"), collect_vector("scale").alias("_scale"))
         )
-        return cls(checkpointed(table), group_col, dim)
+        return cls(broadcast_if_small(checkpointed(table)), group_col, dim)
 
     def standardize(self, rows: DataFrame, col: str = "features") -> DataFrame:
         """Scale each row by its group's scaler; rows of unknown groups are left out."""
@@ -102,5 +101,4 @@ class GroupScaler:
             f"({term} - _mean[{axis}]) / _scale[{axis}]"
             for axis, term in enumerate(coordinates(col, self.dim))
         )
-        joined = join_lookup(rows, self.table, [self.group_col])
-        return joined.withColumn(col, scaled).select(*rows.columns)
+        return rows.join(self.table, self.group_col).withColumn(col, scaled).select(*rows.columns)

@@ -1,6 +1,6 @@
 """The three seeding methods, for one table or for many runs that share their scans."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from clusterframe.operators.seeding.oversampling import Candidates, draw_candida
 from clusterframe.operators.seeding.plus_plus import pick_plus_plus
 from clusterframe.operators.seeding.settings import Seeding
 from clusterframe.operators.segments import Segments
-from clusterframe.sources.small import collect_model
+from clusterframe.sources.small import collect_model, max_broadcast_rows, require_within_bound
 
 # The most Lloyd updates that k-means|| spends on its candidates.
 _CANDIDATE_UPDATES = 10
@@ -99,14 +99,31 @@ def init_parallel(
 
 
 def choose_seeds(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Centroids]:
-    """The starting centroids of each seeding. Those of one method share all their scans."""
+    """The starting centroids of each seeding.
+
+    Seedings of one method share their scans, as many at a time as the broadcast bound allows.
+    """
+    require_within_bound(blocks.spark, sum(seeding.k for seeding in seedings), "centroids")
     chosen: dict[Seeding, np.ndarray] = {}
     for method, choose in (("random", _random), ("plus_plus", _plus_plus), ("parallel", _parallel)):
-        if alike := [seeding for seeding in seedings if seeding.method == method]:
-            chosen.update(zip(alike, choose(blocks, alike)))
+        alike = [seeding for seeding in seedings if seeding.method == method]
+        for wave in _waves(alike, max_broadcast_rows(blocks.spark)):
+            chosen.update(zip(wave, choose(blocks, wave)))
     return [Centroids.numbered(chosen[seeding]) for seeding in seedings]
 
 
+def _waves(seedings: Sequence[Seeding], max_rows: int) -> Iterator[list[Seeding]]:
+    wave, rows = [], 0
+    for seeding in seedings:
+        if wave and rows + seeding.rows_held > max_rows:
+            yield wave
+            wave, rows = [], 0
+        wave.append(seeding)
+        rows += seeding.rows_held
+    if wave:
+        yield wave
+
+
 def _random(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[np.ndarray]:
     draws = [Draw.uniform(seeding.group, seeding.k, _sample_seed(seeding)) for seeding in seedings]
     samples = draw_samples(blocks, draws)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterframe.errors import ModelTooLarge, require
+from clusterframe.errors import require
 from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import (
     DEFAULT_SEED,
@@ -24,13 +24,14 @@ from clusterframe.functions.draws import (
     uniform,
     uniform_array,
 )
+from clusterframe.functions.packing import Block
 from clusterframe.functions.race import first_pick_seed, time_left
 from clusterframe.model import Centroids
-from clusterframe.operators.blocks import Block, Measure, PointBlocks, slots_by_group
+from clusterframe.operators.blocks import Measure, PointBlocks, slots_by_group
 from clusterframe.operators.sampling import Draw, Sample, draw_samples
 from clusterframe.operators.scoring import nearest_distance
 from clusterframe.operators.seeding.settings import Seeding
-from clusterframe.sources.small import MAX_ROWS_SETTING, max_broadcast_rows
+from clusterframe.sources.small import require_within_bound
 
 _SCANS_BETWEEN_NOTES = 4
 _MAX_EMPTY_ATTEMPTS = 200
@@ -67,11 +68,7 @@ def oversample_round(
 def draw_candidates(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Candidates]:
     """Draw and weigh the candidates of all seedings in shared scans."""
     firsts = [Draw.uniform(seeding.group, 1, first_pick_seed(seeding.seed)) for seeding in seedings]
-    bound = max_broadcast_rows(blocks.spark)
-    runs = [
-        _Run(seeding, first.vectors, bound)
-        for seeding, first in zip(seedings, draw_samples(blocks, firsts))
-    ]
+    runs = list(map(_Run, seedings, draw_samples(blocks, firsts)))
     noted, scans = blocks, 0
     try:
         while running := [run for run in runs if not run.finished]:
@@ -81,11 +78,12 @@ def draw_candidates(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Ca
                     stale.release()
             for run, sample in zip(running, draw_samples(noted, [run.draw() for run in running])):
                 run.absorb(sample)
+                require_within_bound(blocks.spark, len(run.vectors), "candidates")
             scans += 1
         for run in runs:
             run.seeding.require_enough(len(run.vectors), "distinct vectors")
-        counts = noted.totals([Measure(run.group, run.locator().count) for run in runs])
-        return [run.candidates(weights) for run, weights in zip(runs, counts)]
+        counts = noted.totals([run.weighing() for run in runs])
+        return [run.candidates(weights.ravel()) for run, weights in zip(runs, counts)]
     finally:
         if noted is not blocks:
             noted.release()
@@ -126,15 +124,14 @@ class _Locator(NamedTuple):
 class _Run:
     """The candidates of one seeding so far."""
 
-    def __init__(self, seeding: Seeding, first: np.ndarray, max_candidates: int):
+    def __init__(self, seeding: Seeding, first: Sample):
         self.seeding = seeding
         self.group = seeding.group
-        self.vectors = first
+        self.vectors = first.vectors
         self._round_nos = np.zeros(1, np.int32)
         self._budget = seeding.rounds or None
         self._covered = False
         self._empty_attempts = 0
-        self._max_candidates = max_candidates
         self._sample_size = math.ceil(seeding.oversampling + 6 * seeding.oversampling**0.5) + 8
         self._notes_row: int | None = None
         self._noted = 0
@@ -179,6 +176,9 @@ class _Run:
         search = NearestSearch(self.vectors[newer]) if len(newer) else None
         return _Locator(self._notes_row, search, newer, np.argsort(order))
 
+    def weighing(self) -> Measure:
+        return Measure(self.group, len(self.vectors), self.locator().count)
+
     def mark_noted(self, notes_row: int) -> None:
         self._notes_row, self._noted = notes_row, len(self.vectors)
 
@@ -187,10 +187,8 @@ class _Run:
         return Candidates(self.vectors[order], self._round_nos[order], weights[order].astype(int))
 
     def _add(self, vectors: np.ndarray) -> None:
-        if len(self.vectors) + len(vectors) > self._max_candidates:
-            raise ModelTooLarge(f"over {self._max_candidates} candidates; see {MAX_ROWS_SETTING}")
         self.vectors = np.concatenate([self.vectors, vectors])
-        self._round_nos = np.append(self._round_nos, np.repeat(self._round_nos[-1] + 1, len(vectors)))
+        self._round_nos = np.append(self._round_nos, [self._round_nos[-1] + 1] * len(vectors))
         self._empty_attempts = 0
 
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from clusterframe.functions.distances import paired_dist2
+from clusterframe.functions.packing import Block
 from clusterframe.functions.race import (
     first_pick_seed,
     is_usable_mass,
@@ -22,13 +23,11 @@ from clusterframe.functions.race import (
     race_budgets,
     time_left,
 )
-from clusterframe.operators.blocks import Block, PointBlocks
+from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.sampling import Draw, Sample, draw_samples
 from clusterframe.operators.seeding.settings import Picks, Seeding
 from clusterframe.sources.small import max_broadcast_rows
 
-_CONTENDERS_PER_PICK = 64
-
 
 def pick_plus_plus(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Picks]:
     """Run k-means++ for all seedings in shared scans.
@@ -39,7 +38,7 @@ def pick_plus_plus(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Pic
     firsts = [Draw.uniform(seeding.group, 1, first_pick_seed(seeding.seed)) for seeding in seedings]
     bound = max_broadcast_rows(blocks.spark)
     races = [
-        _Race(seeding, first, min(_CONTENDERS_PER_PICK * seeding.k, bound))
+        _Race(seeding, first, min(seeding.rows_held, bound))
         for seeding, first in zip(seedings, draw_samples(blocks, firsts))
     ]
     while running := [race for race in races if not race.finished]:

@@ -1,16 +1,23 @@
 """What a seeding run is asked for, and what the point-picking methods return."""
 
-from dataclasses import dataclass
-from typing import NamedTuple
+import math
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions.draws import DEFAULT_SEED
-from clusterframe.operators.blocks import WHOLE_TABLE
+from clusterframe.functions.packing import WHOLE_TABLE
 
 METHODS = ("random", "plus_plus", "parallel")
 
+# Points that a k-means++ scan fetches per centroid; with this many, one scan is usually enough.
+_CONTENDERS_PER_PICK = 32
+
+# The automatic budget is a logarithm; it is about this for a trillion standardized points.
+_TYPICAL_AUTOMATIC_ROUNDS = 32
+
 
 @dataclass(frozen=True)
 class Seeding:
@@ -33,6 +40,18 @@ class Seeding:
         require(self.rounds >= 0, "rounds cannot be negative")
         require(self.method != "parallel" or self.oversampling > 0, "oversampling must be positive")
 
+    @property
+    def rows_held(self) -> int:
+        """About how many points the run keeps in memory."""
+        if self.method == "parallel":
+            rounds = self.rounds or _TYPICAL_AUTOMATIC_ROUNDS
+            return self.k + math.ceil(self.oversampling * rounds)
+        return self.k * (_CONTENDERS_PER_PICK if self.method == "plus_plus" else 1)
+
+    def on_group(self, group: int) -> Self:
+        """The same settings for another group."""
+        return replace(self, group=group)
+
     def require_enough(self, found: int, what: str) -> None:
         """Fail if the input could supply only `found` of the `k` centroids."""
         if found < self.k:

@@ -8,8 +8,8 @@ import numpy as np
 from clusterframe.errors import require
 from clusterframe.functions.distances import NearestSearch, sum_by_cluster
 from clusterframe.functions.draws import uniform_array
-from clusterframe.model import require_same_dim
-from clusterframe.operators.blocks import Block, Measure
+from clusterframe.functions.packing import Block
+from clusterframe.operators.blocks import Measure
 
 
 class ClusterTotals(NamedTuple):
@@ -31,12 +31,11 @@ class ClusterTotals(NamedTuple):
     ) -> Measure:
         """Ask a scan for the totals of a group's points, or of a random `fraction` of them."""
         search = NearestSearch(centroids)
-        return Measure(group, partial(_block_totals, search, with_sums, fraction, seed))
+        return Measure(group, search.k, partial(_block_totals, search, with_sums, fraction, seed))
 
     @classmethod
-    def read(cls, total: np.ndarray, k: int) -> Self:
+    def read(cls, columns: np.ndarray) -> Self:
         """Unpack the result of `measure`."""
-        columns = total.reshape(k, -1)
         return cls(columns[:, 0].astype(np.int64), columns[:, 1], columns[:, 2], columns[:, 3:])
 
     @property
@@ -54,7 +53,6 @@ class ClusterTotals(NamedTuple):
 def _block_totals(
     search: NearestSearch, with_sums: bool, fraction: float, seed: int, block: Block
 ) -> np.ndarray:
-    require_same_dim(block.vectors.shape[1], search.dim)
     vectors, weights = block.vectors, block.weights
     if fraction < 1:
         batch = uniform_array(block.ids, seed) < fraction

@@ -7,9 +7,10 @@ stop rule cost nothing extra. Any number of runs advance together in the same sc
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clusterframe.errors import require
 from clusterframe.functions.draws import DEFAULT_SEED
+from clusterframe.functions.packing import WHOLE_TABLE
 from clusterframe.model import NEVER, ON_COST, Centroids, StopRule, require_same_dim
-from clusterframe.operators.blocks import WHOLE_TABLE, Measure, PointBlocks
+from clusterframe.operators.blocks import Measure, PointBlocks
 from clusterframe.operators.totals import ClusterTotals
 from clusterframe.operators.updates import batch_seed
 from clusterframe.sources.small import local_frame
@@ -27,11 +29,11 @@ log = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
-    """The model after an update, the rows that the update used, and the cost if it was measured."""
+    """One update: the rows it used, the cost after it if measured, and the model if traced."""
 
-    vectors: np.ndarray
     batch_rows: int
     cost: float | None
+    vectors: np.ndarray | None
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +45,7 @@ class Fit:
     each centroid absorbed in mini-batch training. `seconds` is this run's share of the scans.
     """
 
+    seeds: np.ndarray
     centroids: Centroids
     totals: ClusterTotals
     steps: Sequence[Step]
@@ -50,10 +53,6 @@ class Fit:
     n_seen: np.ndarray
     seconds: float
 
-    @property
-    def seeds(self) -> np.ndarray:
-        return self.steps[0].vectors
-
     @property
     def updates(self) -> int:
         return len(self.steps) - 1
@@ -83,9 +82,20 @@ class Fit:
 
 
 class Run(ABC):
-    """A training in progress. It says what the next scan should measure and acts on the result."""
+    """A training in progress. It says what the next scan should measure and acts on the result.
+
+    With `trace`, every step keeps its model and has its cost measured.
+    """
 
-    def __init__(self, start: Centroids, iterations: int, stop: StopRule | None, group: int):
+    def __init__(
+        self,
+        start: Centroids,
+        iterations: int = 10,
+        stop: StopRule | None = ON_COST,
+        group: int = WHOLE_TABLE,
+        trace: bool = False,
+        models_remembered: int = 2,
+    ):
         require(iterations >= 0, "iterations cannot be negative")
         self.start = start
         self.group = group
@@ -93,8 +103,11 @@ class Run(ABC):
         self.fit: Fit | None = None
         self._iterations = iterations
         self._stop = stop or NEVER
-        self._steps = [Step(start.vectors, 0, None)]
+        self._trace = trace
         self._n_seen = np.zeros(start.k, np.int64)
+        self._steps: list[Step] = []
+        self._recent: deque[np.ndarray] = deque(maxlen=models_remembered)
+        self._move_to(start.vectors, batch_rows=0)
 
     @abstractmethod
     def measures(self) -> dict[str, Measure]:
@@ -105,105 +118,106 @@ class Run(ABC):
         """Either finish, by setting `fit`, or make the next update."""
 
     @property
-    def _vectors(self) -> np.ndarray:
-        return self._steps[-1].vectors
+    def _newest(self) -> np.ndarray:
+        return self._recent[-1]
 
     @property
     def _updates(self) -> int:
         return len(self._steps) - 1
 
+    def _move_to(self, vectors: np.ndarray, batch_rows: int) -> None:
+        self._recent.append(vectors)
+        self._steps.append(Step(int(batch_rows), None, vectors if self._trace else None))
+
     def _conclude(self, totals: ClusterTotals, reason: str | None) -> None:
         """Record the newest model's cost; finish if there is a reason or the budget is spent."""
         self._steps[-1] = self._steps[-1]._replace(cost=totals.cost)
         if reason or self._updates == self._iterations:
-            centroids, reason = self.start.moved_to(self._vectors), reason or "budget"
-            self.fit = Fit(centroids, totals, self._steps, reason, self._n_seen, self.seconds)
-            log.info("stopped on %s after %d updates at %g", reason, self._updates, totals.cost)
+            self.fit = Fit(
+                self.start.vectors,
+                self.start.moved_to(self._newest),
+                totals,
+                self._steps,
+                reason or "budget",
+                self._n_seen,
+                self.seconds,
+            )
+            log.info("%s: %d updates, cost %g", self.fit.stop_reason, self._updates, totals.cost)
 
 
 class LloydRun(Run):
     """Moves each centroid to the mean of its nearest points; one without points stays."""
 
-    def __init__(
-        self,
-        start: Centroids,
-        iterations: int = 10,
-        stop: StopRule | None = ON_COST,
-        group: int = WHOLE_TABLE,
-    ):
-        super().__init__(start, iterations, stop, group)
-
     def measures(self) -> dict[str, Measure]:
-        return {"all": ClusterTotals.measure(self.group, self._vectors)}
+        return {"all": ClusterTotals.measure(self.group, self._newest)}
 
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
         totals, reason = measured["all"], None
         if self._updates:
-            old = self._steps[-2]
-            reason = self._stop.reason(self._updates, old.vectors, self._vectors, old.cost, totals.cost)
+            old, old_cost = self._recent[-2], self._steps[-2].cost
+            reason = self._stop.reason(self._updates, old, self._newest, old_cost, totals.cost)
         self._conclude(totals, reason)
         if not self.fit:
-            self._steps.append(Step(totals.means(self._vectors), int(totals.counts.sum()), None))
+            self._move_to(totals.means(self._newest), totals.counts.sum())
 
 
 class MiniBatchRun(Run):
     """Moves each centroid 1 / sqrt(n_seen + 1) of the way to the mean of a fresh random batch.
 
     After more than `patience + 1` updates, the stop rule compares the newest model, on all points,
-    with the mean of the last `patience + 1` models. Other costs are measured only if `track_cost`.
+    with the mean of the last `patience + 1` models. Until then only the batches are scored.
     """
 
     def __init__(
         self,
         start: Centroids,
         iterations: int = 10,
+        stop: StopRule | None = ON_COST,
+        group: int = WHOLE_TABLE,
+        trace: bool = False,
         fraction: float = 0.1,
         patience: int = 3,
-        track_cost: bool = False,
-        stop: StopRule | None = ON_COST,
         seed: int = DEFAULT_SEED,
-        group: int = WHOLE_TABLE,
     ):
         require(0 < fraction <= 1, f"fraction must be in (0, 1], not {fraction}")
         require(patience >= 0, "patience cannot be negative")
-        super().__init__(start, iterations, stop, group)
+        super().__init__(start, iterations, stop, group, trace, models_remembered=patience + 1)
         self._fraction = fraction
-        self._window = patience + 1
-        self._track_cost = track_cost
         self._seed = seed
 
     def measures(self) -> dict[str, Measure]:
-        wanted, is_last = {}, self._updates == self._iterations
+        measure, wanted = partial(ClusterTotals.measure, self.group), {}
+        is_last = self._updates == self._iterations
         if not is_last:
             seed = batch_seed(self._seed, self._updates + 1)
-            wanted["batch"] = ClusterTotals.measure(self.group, self._vectors, True, self._fraction, seed)
+            wanted["batch"] = measure(self._newest, fraction=self._fraction, seed=seed)
         if self._is_tested:
-            wanted["trailing"] = ClusterTotals.measure(self.group, self._trailing, with_sums=False)
-        if self._is_tested or self._track_cost or is_last:
-            wanted["all"] = ClusterTotals.measure(self.group, self._vectors, with_sums=False)
+            wanted["trailing"] = measure(self._trailing, with_sums=False)
+        if self._is_tested or self._trace or is_last:
+            wanted["all"] = measure(self._newest, with_sums=False)
         return wanted
 
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
         reason = None
         if self._is_tested:
             costs = measured["trailing"].cost, measured["all"].cost
-            reason = self._stop.reason(self._updates, self._trailing, self._vectors, *costs)
+            reason = self._stop.reason(self._updates, self._trailing, self._newest, *costs)
         if "all" in measured:
             self._conclude(measured["all"], reason)
         if not self.fit:
-            batch, old = measured["batch"], self._vectors
+            batch, old = measured["batch"], self._newest
             self._n_seen = self._n_seen + batch.counts
-            moved = old + (batch.means(old) - old) / np.sqrt(self._n_seen + 1)[:, None]
-            self._steps.append(Step(moved, int(batch.counts.sum()), None))
+            damping = np.sqrt(self._n_seen + 1)[:, None]
+            self._move_to(old + (batch.means(old) - old) / damping, batch.counts.sum())
 
     @property
     def _is_tested(self) -> bool:
         is_due = self._stop.on_movement or self._stop.tests_cost(self._updates)
-        return is_due and self._updates > self._window
+        return is_due and self._updates > self._recent.maxlen
 
     @property
     def _trailing(self) -> np.ndarray:
-        return np.mean([step.vectors for step in self._steps[-self._window :]], axis=0)
+        return np.mean(self._recent, axis=0)
 
 
 def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
@@ -217,8 +231,7 @@ def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
         share = (time.perf_counter() - began) / len(running)
         for run, named in zip(running, wanted):
             run.seconds += share
-            own = (ClusterTotals.read(total, run.start.k) for total in islice(totals, len(named)))
-            run.advance(dict(zip(named, own)))
+            run.advance({name: ClusterTotals.read(next(totals)) for name in named})
     return [run.fit for run in runs]
 
 
@@ -253,7 +266,7 @@ def fit_minibatch(
 ) -> Fit:
     """Train from the given centroids on random batches; see `MiniBatchRun`."""
     start = Centroids.of(centroids)
-    run = MiniBatchRun(start, iterations, fraction, patience, track_cost, stop, seed)
+    run = MiniBatchRun(start, iterations, stop, WHOLE_TABLE, track_cost, fraction, patience, seed)
     with PointBlocks.pack(points, features_col, id_col if fraction < 1 else None) as blocks:
         return train(blocks, [run])[0]
 

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from clusterframe.functions.draws import DEFAULT_SEED
+from clusterframe.functions.packing import WHOLE_TABLE
 from clusterframe.model import Centroids, require_same_dim
-from clusterframe.operators.blocks import WHOLE_TABLE, PointBlocks
+from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.preparation import Dataset
 from clusterframe.operators.seeding import Seeding, choose_seeds
 from clusterframe.operators.totals import ClusterTotals
@@ -32,12 +33,11 @@ class Clustering(NamedTuple):
 
 
 def seed_and_train(
-    points: DataFrame, seeding: Seeding, id_col: str, trainer: Trainer = LLOYD_TO_CONVERGENCE
+    blocks: PointBlocks, seeding: Seeding, trainer: Trainer = LLOYD_TO_CONVERGENCE
 ) -> Fit:
-    """Choose starting centroids and train from them, on one cache of the points."""
-    with PointBlocks.pack(points, id_col=id_col) as blocks:
-        [seeds] = choose_seeds(blocks, [seeding])
-        return train(blocks, [trainer(seeds)])[0]
+    """Choose starting centroids and train from them."""
+    [seeds] = choose_seeds(blocks, [seeding])
+    return train(blocks, [trainer(seeds)])[0]
 
 
 def cluster_records(
@@ -57,14 +57,12 @@ def cluster_records(
     spark = dataset.records.sparkSession
     k = dataset.class_means.k if k is None else k
     seeding = Seeding("parallel", k, 10 * k if oversampling is None else oversampling, rounds, seed)
-    fit = seed_and_train(dataset.points, seeding, id_col, trainer)
-    model = RecordModel(dataset.encoder, fit.centroids, fit.to_frame(spark))
-    model.save(f"{output}/model")
     results = VersionedFolder(spark, f"{output}/results")
-    results.publish(
-        assignments=model.assign(dataset.records).select(id_col, "cluster_id", "dist2"),
-        quarantine=dataset.rejects,
-    )
+    with PointBlocks.pack(dataset.points, id_col=id_col, keep=[id_col]) as blocks:
+        fit = seed_and_train(blocks, seeding, trainer)
+        model = RecordModel(dataset.encoder, fit.centroids, fit.to_frame(spark))
+        model.save(f"{output}/model")
+        results.publish(assignments=blocks.assign(fit.centroids), quarantine=dataset.rejects)
     return Clustering(model, results)
 
 
@@ -98,7 +96,7 @@ def fit_resumable(
             require_same_dim(blocks.dim, model.dim)
             for iteration in range(done + 1, iterations + 1):
                 [total] = blocks.totals([ClusterTotals.measure(WHOLE_TABLE, model.vectors)])
-                totals = ClusterTotals.read(total, model.k)
+                totals = ClusterTotals.read(total)
                 model = model.moved_to(totals.means(model.vectors))
                 table = model.to_frame(blocks.spark, n=totals.counts, iteration=iteration)
                 saved.publish(iteration, centroids=table.coalesce(1))

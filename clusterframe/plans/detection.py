@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.inspection import distance_quantiles
 from clusterframe.operators.quality import majority_labels
-from clusterframe.operators.scoring import assign_clusters
 from clusterframe.operators.seeding import Seeding
 from clusterframe.plans.clustering import seed_and_train
 from clusterframe.plans.saved_model import RecordModel
-from clusterframe.sources.small import join_lookup
+from clusterframe.sources.small import broadcast_if_small
 
 
 def fit_classifier(
     records: DataFrame, encoder: Encoder, seeding: Seeding, id_col: str, label_col: str = "label"
 ) -> RecordModel:
     """Cluster without the labels, then name each cluster after its commonest one."""
-    points = encoder.vectors(records)
-    centroids = seed_and_train(points, seeding, id_col).centroids
-    names = majority_labels(assign_clusters(points, centroids), label_col)
-    clusters = join_lookup(centroids.to_frame(records.sparkSession), names, ["cluster_id"], "left")
+    with PointBlocks.pack(encoder.vectors(records), id_col=id_col, keep=[label_col]) as blocks:
+        centroids = seed_and_train(blocks, seeding).centroids
+        names = broadcast_if_small(majority_labels(blocks.assign(centroids), label_col))
+    clusters = centroids.to_frame(records.sparkSession).join(names, "cluster_id", "left")
     return RecordModel(encoder, centroids, clusters.withColumnRenamed(label_col, "predicted_label"))
 
 
 def classify(model: RecordModel, records: DataFrame) -> DataFrame:
     """The records that can be scored, with the `predicted_label` of their cluster."""
     names = model.clusters.select("cluster_id", "predicted_label")
-    return join_lookup(model.assign(records), names, ["cluster_id"], "left")
+    return model.assign(records).join(broadcast_if_small(names), "cluster_id", "left")
 
 
 def fit_outlier_model(
-    normal_records: DataFrame, encoder: Encoder, seeding: Seeding, id_col: str, quantile: float = 0.99
+    records: DataFrame, encoder: Encoder, seeding: Seeding, id_col: str, quantile: float = 0.99
 ) -> RecordModel:
     """Cluster normal records, and keep the distance that `quantile` of them stay within."""
-    points = encoder.vectors(normal_records)
-    centroids = seed_and_train(points, seeding, id_col).centroids
-    limits = distance_quantiles(assign_clusters(points, centroids), {"threshold": quantile}, by=())
-    clusters = centroids.to_frame(points.sparkSession, threshold=limits.first().threshold)
+    with PointBlocks.pack(encoder.vectors(records), id_col=id_col, keep=[id_col]) as blocks:
+        centroids = seed_and_train(blocks, seeding).centroids
+        limit = distance_quantiles(blocks.assign(centroids), {"threshold": quantile}, by=()).first()
+    clusters = centroids.to_frame(records.sparkSession, threshold=limit.threshold)
     return RecordModel(encoder, centroids, clusters)
 
 

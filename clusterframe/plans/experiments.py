@@ -11,13 +11,17 @@ from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clusterframe.errors import InvalidInput
 from clusterframe.functions.distances import NearestSearch, paired_dist2
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed
+from clusterframe.functions.packing import WHOLE_TABLE
 from clusterframe.model import Centroids
-from clusterframe.operators.blocks import WHOLE_TABLE, PointBlocks
+from clusterframe.operators.blocks import PointBlocks
+from clusterframe.operators.preparation import Dataset
+from clusterframe.operators.quality import label_agreement
 from clusterframe.operators.seeding import Seeding, choose_seeds
 from clusterframe.operators.training import Fit, LloydRun, MiniBatchRun, model_costs, train
 from clusterframe.plans.clustering import AMPLE_UPDATES
@@ -131,10 +135,11 @@ def compare_updates(
     """The cost after every update of Lloyd and of mini-batch training, from the same start."""
     with PointBlocks.pack(points, id_col=id_col) as blocks:
         seeds = _starting_model(blocks, start)
-        runs = {("lloyd", 1.0): LloydRun(seeds, iterations, stop=None)}
+        runs = {("lloyd", 1.0): LloydRun(seeds, iterations, stop=None, trace=True)}
         for fraction in fractions:
+            own_seed = derive_seed(seed, fraction)
             runs["minibatch", fraction] = MiniBatchRun(
-                seeds, iterations, fraction, track_cost=True, stop=None, seed=derive_seed(seed, fraction)
+                seeds, iterations, stop=None, trace=True, fraction=fraction, seed=own_seed
             )
         fits = train(blocks, list(runs.values()))
     rows = (
@@ -223,6 +228,27 @@ def centre_recovery(
     return _report(points, group_col, rows, columns)
 
 
+def compare_scaling(dataset: Dataset, label_col: str = "label") -> DataFrame:
+    """Train from the class means with and without standardization; report agreement with labels."""
+    variants = [dataset.unscaled(), dataset]
+    raw, scaled = (
+        variant.points.select("features", label_col, F.lit(group).alias("_variant"))
+        for group, variant in enumerate(variants)
+    )
+    runs = [
+        LloydRun(variant.class_means, AMPLE_UPDATES, group=group)
+        for group, variant in enumerate(variants)
+    ]
+    with PointBlocks.pack(raw.union(scaled), group_col="_variant", keep=[label_col]) as blocks:
+        rows = [
+            label_agreement(blocks.assign(fit.centroids, group), label_col).first().asDict()
+            | {"standardized": bool(group), "updates": fit.updates, "cost": fit.cost}
+            for group, fit in enumerate(train(blocks, runs))
+        ]
+    schema = "standardized boolean, updates int, cost double, purity double, nmi double"
+    return local_frame(dataset.records.sparkSession, rows, schema)
+
+
 def time_by_partitions(
     points: DataFrame,
     start: DataFrame | Centroids | Seeding,
@@ -245,7 +271,7 @@ def time_by_partitions(
                 row = {"partitions": partitions, "caching_seconds": time.perf_counter() - began}
                 runs = {
                     "lloyd": LloydRun(seeds, iterations, stop=None),
-                    "minibatch": MiniBatchRun(seeds, iterations, fraction, stop=None, seed=seed),
+                    "minibatch": MiniBatchRun(seeds, iterations, None, fraction=fraction, seed=seed),
                 }
                 for name, run in runs.items():
                     [fit] = train(blocks, [run])

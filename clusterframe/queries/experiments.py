@@ -1,15 +1,10 @@
 """Comparing seeding methods, trainers and their settings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clusterframe.operators.preparation import Dataset
-from clusterframe.operators.quality import label_agreement
-from clusterframe.operators.scoring import assign_clusters
 from clusterframe.operators.seeding import Seeding
-from clusterframe.operators.training import fit_lloyd
 from clusterframe.plans import experiments
-from clusterframe.plans.clustering import AMPLE_UPDATES
 from clusterframe.queries.inputs import MIXTURE_K, archive, mixture_points, scaled_mixtures
 from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.versioned import VersionedFolder
@@ -91,19 +86,7 @@ def centre_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether clusters of standardized features match the known classes better than of raw ones."""
-    dataset = archive(spark, data_dir)
-    return _class_agreement(dataset, True).union(_class_agreement(dataset.unscaled(), False))
-
-
-def _class_agreement(dataset: Dataset, standardized: bool) -> DataFrame:
-    fit = fit_lloyd(dataset.points, dataset.class_means, AMPLE_UPDATES)
-    return label_agreement(assign_clusters(dataset.points, fit.centroids)).select(
-        F.lit(standardized).alias("standardized"),
-        F.lit(fit.updates).alias("updates"),
-        F.lit(fit.cost).alias("cost"),
-        "purity",
-        "nmi",
-    )
+    return experiments.compare_scaling(archive(spark, data_dir))
 
 
 def _thorough_seeding(dataset: Dataset) -> Seeding:

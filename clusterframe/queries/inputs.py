@@ -15,6 +15,7 @@ from clusterframe.sources.tables import check_schema, read_table
 
 MIXTURE_DIM = 15
 MIXTURE_K = 50
+EMBEDDING_DIM = 64
 
 
 class ScaledMixtures(NamedTuple):
@@ -47,6 +48,11 @@ def start_model(spark: SparkSession, data_dir: str) -> Centroids:
     return model
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with a valid `embedding`."""
+    return valid_points(read_table(spark, data_dir, "embeddings"), EMBEDDING_DIM, "embedding")
+
+
 def connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of connection records, its schema checked."""
     return check_schema(read_table(spark, data_dir, "net_connections"), CONNECTION_RECORD)
@@ -57,6 +63,11 @@ def archive(spark: SparkSession, data_dir: str) -> Dataset:
     return prepare_dataset(connections(spark, data_dir), CONNECTION_FEATURES, "label")
 
 
+def unlabelled_archive(spark: SparkSession, data_dir: str) -> Dataset:
+    """`archive` without the class means, for jobs that need only codes and scales."""
+    return prepare_dataset(connections(spark, data_dir), CONNECTION_FEATURES)
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later messages on connections, repeats included, their schema checked."""
     return check_schema(read_table(spark, data_dir, "connection_feed"), CONNECTION_MESSAGE)

@@ -54,6 +54,18 @@ def unscaled(alias: str, features: Sequence[str], texts: Sequence[str]) -> str:
     return "[" + ", ".join(f"{term}::DOUBLE" for term in terms) + "]"
 
 
+def moments(column: str, dim: int) -> str:
+    """The aggregates `n`, `means` and `scales` of a vector column."""
+    value = column + "[{i}]"
+    scale = f"if(min({value}) = max({value}), 1, stddev_pop({value}))"
+    return f"count(*) AS n, {vector(f'avg({value})', dim)} AS means, {vector(scale, dim)} AS scales"
+
+
+def standardized(column: str, dim: int) -> str:
+    """A vector column on the scale of `moments`."""
+    return vector("(" + column + "[{i}] - means[{i}]) / scales[{i}]", dim)
+
+
 def class_means(points: str, label: str, dim: int) -> str:
     """The mean vector of each non-null label."""
     return f"""
@@ -77,14 +89,8 @@ def prepared(table: str, features: Sequence[str], texts: Sequence[str], label: s
         FROM ({categories}) GROUP BY feature, category
     ),
     coded AS MATERIALIZED (SELECT r.*, {unscaled("r", features, texts)} AS raw FROM complete r),
-    scaler AS MATERIALIZED (
-        SELECT count(*) AS n, {vector("avg(raw[{i}])", dim)} AS means,
-               {vector("if(min(raw[{i}]) = max(raw[{i}]), 1, stddev_pop(raw[{i}]))", dim)} AS scales
-        FROM coded
-    ),
-    vectors AS MATERIALIZED (
-        SELECT coded.*, {vector("(raw[{i}] - means[{i}]) / scales[{i}]", dim)} AS x FROM coded, scaler
-    ),
+    scaler AS MATERIALIZED (SELECT {moments("raw", dim)} FROM coded),
+    vectors AS MATERIALIZED (SELECT coded.*, {standardized("raw", dim)} AS x FROM coded, scaler),
     classes AS MATERIALIZED ({class_means("vectors", label, dim)})"""
 
 
@@ -126,14 +132,16 @@ POINTS = f"""
         FROM mixture_points WHERE {is_valid("features", 15)}
     )"""
 
+EMBEDDINGS = f"""
+    points AS MATERIALIZED (
+        SELECT vec_id, label, embedding::DOUBLE[] AS x
+        FROM embeddings WHERE {is_valid("embedding", 64)}
+    )"""
+
 SCALED_MIXTURES = f"""{POINTS},
-    scalers AS (
-        SELECT mixture, count(*) AS n, {vector("avg(x[{i}])", 15)} AS means,
-               {vector("if(min(x[{i}]) = max(x[{i}]), 1, stddev_pop(x[{i}]))", 15)} AS scales
-        FROM points GROUP BY mixture
-    ),
+    scalers AS (SELECT mixture, {moments("x", 15)} FROM points GROUP BY mixture),
     scaled AS (
-        SELECT kind, id, mixture, {vector("(x[{i}] - means[{i}]) / scales[{i}]", 15)} AS x
+        SELECT kind, id, mixture, {standardized("x", 15)} AS x
         FROM (
             SELECT 'point' AS kind, point_id AS id, mixture, x FROM points
             UNION ALL SELECT 'centre', centre_id, mixture, centre::DOUBLE[] FROM mixture_centres
@@ -142,7 +150,7 @@ SCALED_MIXTURES = f"""{POINTS},
 
 ARCHIVE = prepared("net_connections", CONNECTION_FEATURES, CONNECTION_TEXTS, "label")
 
-ON_ARCHIVE_SCALE = vector("(raw[{i}] - means[{i}]) / scales[{i}]", len(CONNECTION_FEATURES))
+ON_ARCHIVE_SCALE = standardized("raw", len(CONNECTION_FEATURES))
 
 FEED = f"""{ARCHIVE},
     feed AS MATERIALIZED (

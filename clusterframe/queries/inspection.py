@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterframe.operators import inspection, quality
+from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.scoring import assign_clusters
-from clusterframe.operators.training import fit_lloyd
+from clusterframe.operators.training import LloydRun, train
 from clusterframe.operators.validation import is_complete
 from clusterframe.plans.clustering import AMPLE_UPDATES
 from clusterframe.queries import inputs
 from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_NUMBERS
+from clusterframe.sources.scratch import checkpointed
 
 
 def cluster_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from the class means, and show which classes end up in which cluster."""
     archive = inputs.archive(spark, data_dir)
-    fit = fit_lloyd(archive.points, archive.class_means, AMPLE_UPDATES)
-    return quality.cluster_label_counts(assign_clusters(archive.points, fit.centroids))
+    with PointBlocks.pack(archive.points, keep=["label"]) as blocks:
+        [fit] = train(blocks, [LloydRun(archive.class_means, AMPLE_UPDATES)])
+        return checkpointed(quality.cluster_label_counts(blocks.assign(fit.centroids)))
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.functions.vectors import vector_of
-from clusterframe.operators.categories import fit_dictionary
+from clusterframe.operators import scaling
+from clusterframe.operators.categories import encode_categories, fit_dictionary
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.validation import is_complete
 from clusterframe.plans import loading
@@ -77,24 +78,37 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_dictionary(complete, CONNECTION_TEXTS).table
 
 
+def encode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the customers' texts by codes: the segment has a few values, the name one per row."""
+    customers = read_table(spark, data_dir, "customer")
+    return encode_categories(customers.select("c_custkey", "c_name", "c_mktsegment"))[0]
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unscaled vector per complete record, its texts replaced by their codes."""
-    return inputs.archive(spark, data_dir).unscaled().points.select("conn_id", "label", "features")
+    dataset = inputs.unlabelled_archive(spark, data_dir).unscaled()
+    return dataset.points.select("conn_id", "label", "features")
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the scale of every feature of the archive."""
-    return inputs.archive(spark, data_dir).encoder.tables()["scaler"].drop("is_text")
+    return inputs.unlabelled_archive(spark, data_dir).encoder.tables()["scaler"].drop("is_text")
 
 
 def standardize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive's dictionary and scaler, then put each later message on that scale."""
     saved = VersionedFolder(spark, new_folder(spark, "encoder"))
-    saved.publish(**inputs.archive(spark, data_dir).encoder.tables())
+    saved.publish(**inputs.unlabelled_archive(spark, data_dir).encoder.tables())
     messages = Encoder.read(spark, saved.path()).transform(inputs.feed(spark, data_dir))
     return messages.select("msg_id", "conn_id", "status", "features").dropDuplicates(["msg_id"])
 
 
+def standardize_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every dimension of the embeddings mean 0 and variance 1, so that none dominates."""
+    points = inputs.embeddings(spark, data_dir).selectExpr("vec_id", "embedding AS features")
+    return scaling.standardize(points, scaling.fit_scaler(points))
+
+
 def validate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the mixture table into valid points and rejects, and list the rejects."""
     rows = read_table(spark, data_dir, "mixture_points")

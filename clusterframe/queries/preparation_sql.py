@@ -1,6 +1,15 @@
 """What the preparation jobs return, in DuckDB's SQL."""
 
-from clusterframe.queries.inputs_sql import ARCHIVE, FEED, LINES, SCALED_MIXTURES, is_valid
+from clusterframe.queries.inputs_sql import (
+    ARCHIVE,
+    EMBEDDINGS,
+    FEED,
+    LINES,
+    SCALED_MIXTURES,
+    is_valid,
+    moments,
+    standardized,
+)
 from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_NUMBERS
 
 PARSED_LINES = rf"""
@@ -20,6 +29,19 @@ STANDARDIZED_MIXTURES = f"WITH {SCALED_MIXTURES} SELECT kind, id, mixture, x AS
 
 CATEGORY_DICTIONARY = f"WITH {ARCHIVE} SELECT * FROM dictionary"
 
+ENCODED_CUSTOMERS = """
+    SELECT c_custkey,
+           if(c_name IS NULL, NULL, dense_rank() OVER (ORDER BY c_name) - 1)::INT AS c_name,
+           if(c_mktsegment IS NULL, NULL, dense_rank() OVER (ORDER BY c_mktsegment) - 1)::INT
+               AS c_mktsegment
+    FROM customer
+"""
+
+STANDARDIZED_EMBEDDINGS = f"""
+    WITH {EMBEDDINGS}, scaler AS (SELECT {moments("x", 64)} FROM points)
+    SELECT vec_id, {standardized("x", 64)} AS features FROM points, scaler
+"""
+
 FEATURE_SCALER = f"""
     WITH {ARCHIVE}
     SELECT unnest(range(len(means)))::INT AS dim, unnest({list(CONNECTION_FEATURES)}) AS feature,

@@ -75,6 +75,12 @@ def baseline_cost_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(costs, "mixture")
 
 
+def baseline_cost_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of the labels' mean embeddings, the yardstick for clustering that table."""
+    points = inputs.embeddings(spark, data_dir)
+    return aggregates.baseline_cost(points, "label", features_col="embedding")
+
+
 def snapshot_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of every stored version of a model on all points."""
     return history.cost_history(*_points_and_snapshots(spark, data_dir), "snapshot_no")

@@ -1,6 +1,14 @@
 """What the scoring jobs return, in DuckDB's SQL."""
 
-from clusterframe.queries.inputs_sql import ARCHIVE, POINTS, SCALED_MIXTURES, nearest, vector
+from clusterframe.queries.inputs_sql import (
+    ARCHIVE,
+    EMBEDDINGS,
+    POINTS,
+    SCALED_MIXTURES,
+    class_means,
+    nearest,
+    vector,
+)
 
 _BY_START = nearest("points", "start_centroids")
 _BY_FINE = nearest("points", "fine_centroids")
@@ -50,6 +58,12 @@ CLASS_MEANS_COST = f"""
     FROM {nearest("vectors", "classes")}
 """
 
+MEAN_EMBEDDINGS_COST = f"""
+    WITH {EMBEDDINGS}, classes AS ({class_means("points", "label", 64)})
+    SELECT (SELECT count(*)::INT FROM classes) AS k, count(*) AS n, avg(dist2) AS true_cost
+    FROM {nearest("points", "classes")}
+"""
+
 KNOWN_CENTRES_COST = f"""
     WITH {SCALED_MIXTURES},
     members AS (SELECT * FROM scaled WHERE kind = 'point'),

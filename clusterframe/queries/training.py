@@ -12,13 +12,11 @@ from clusterframe.operators import training, updates
 from clusterframe.operators.aggregates import cluster_costs
 from clusterframe.operators.per_group import cluster_each_group
 from clusterframe.operators.preparation import prepare_dataset
-from clusterframe.operators.validation import valid_points
 from clusterframe.plans.clustering import AMPLE_UPDATES, cluster_records, fit_resumable
-from clusterframe.queries.inputs import archive, mixture_points, start_model
+from clusterframe.queries import inputs
 from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.tables import read_table
 
-_EMBEDDING_DIM = 64
 _LINE_ITEM_FEATURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_linestatus")
 
 
@@ -62,6 +60,13 @@ def fit_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.to_frame(spark).select("cluster_id", "centroid", "n_seen", "updates", "cost")
 
 
+def minibatch_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost on all points of the rough model and after each of ten mini-batch updates."""
+    points, start = _points_and_start(spark, data_dir)
+    fit = training.fit_minibatch(points, start, 10, track_cost=True, stop=None, id_col="point_id")
+    return fit.history(spark)
+
+
 def fit_minibatch_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damped updates over all points, free of sampling noise, until they gain 1% or less."""
     points, start = _points_and_start(spark, data_dir)
@@ -88,21 +93,22 @@ def resume_lloyd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_connections_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw records to a saved model and assignments, by k-means|| and Lloyd training."""
-    model, _ = cluster_records(archive(spark, data_dir), "conn_id", new_folder(spark, "lloyd"))
+    dataset = inputs.archive(spark, data_dir)
+    model, _ = cluster_records(dataset, "conn_id", new_folder(spark, "lloyd"))
     return model.clusters.select("cluster_id", "seed", "centroid", "n", "updates", "cost")
 
 
 def cluster_connections_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw records to a saved model and assignments, by k-means|| and ten mini-batches."""
     trainer = partial(training.MiniBatchRun, iterations=10, fraction=0.1, stop=None)
-    output = new_folder(spark, "minibatch")
-    model, _ = cluster_records(archive(spark, data_dir), "conn_id", output, trainer=trainer)
+    dataset = inputs.archive(spark, data_dir)
+    model, _ = cluster_records(dataset, "conn_id", new_folder(spark, "minibatch"), trainer=trainer)
     return model.clusters.select("cluster_id", "seed", "centroid", "n_seen", "n", "cost")
 
 
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the embeddings after three updates, and how tight each is."""
-    points = valid_points(read_table(spark, data_dir, "embeddings"), _EMBEDDING_DIM, "embedding")
+    points = inputs.embeddings(spark, data_dir)
     seeds = points.orderBy("vec_id").limit(10).toArrow()["embedding"]
     start = Centroids.numbered(to_matrix(seeds))
     fit = training.fit_lloyd(points, start, 3, stop=None, features_col="embedding")
@@ -120,9 +126,10 @@ def cluster_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_each_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of up to three clusters for the traffic of every host."""
-    models = cluster_each_group(archive(spark, data_dir).points, "host_id", 3, id_col="conn_id")
+    points = inputs.unlabelled_archive(spark, data_dir).points
+    models = cluster_each_group(points, "host_id", 3, id_col="conn_id")
     return models.withColumnRenamed("seed_id", "seed_conn_id")
 
 
 def _points_and_start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Centroids]:
-    return mixture_points(spark, data_dir), start_model(spark, data_dir)
+    return inputs.mixture_points(spark, data_dir), inputs.start_model(spark, data_dir)

@@ -3,8 +3,8 @@
 from clusterframe.queries.inputs_sql import (
     ARCHIVE,
     COST_STALLS,
+    EMBEDDINGS,
     POINTS,
-    is_valid,
     lloyd,
     nearest,
     prepared,
@@ -92,9 +92,7 @@ FULL_BATCH_FIT = f"""
 """
 
 EMBEDDING_CLUSTERS = f"""
-    WITH RECURSIVE points AS MATERIALIZED (
-        SELECT vec_id, embedding::DOUBLE[] AS x FROM embeddings WHERE {is_valid("embedding", 64)}
-    ),
+    WITH RECURSIVE {EMBEDDINGS},
     seeds AS (
         SELECT row_number() OVER (ORDER BY vec_id) - 1 AS cluster_id, x AS centroid
         FROM points QUALIFY cluster_id < 10

@@ -1,6 +1,6 @@
 """Folder operations on any file system that Spark can read. Nothing here deletes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -10,10 +10,14 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """Bytes in one of the files that `DataFrame.inputFiles` lists."""
-    file_system, file = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(file).getLen()
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files that `rows` are read from; None if there are more than `max_files`."""
+    # DataFrame.inputFiles would fetch a large table's million names from the JVM one by one.
+    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    if len(uris) > max_files:
+        return None
+    files = (_resolve(spark, getattr(spark._jvm, "java.net.URI")(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(file).getLen() for file_system, file in files)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

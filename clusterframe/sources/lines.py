@@ -1,10 +1,10 @@
 """Typed records from lines of comma-separated text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructType
 
-from clusterframe.functions.vectors import quoted
+from clusterframe.functions.vectors import compiled_apart
 
 # An optional minus, ASCII digits, then optionally a point and more digits.
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+"
@@ -22,38 +22,42 @@ def parse_lines(lines: DataFrame, layout: StructType, label_col: str = "label")
     quoted or trimmed. Numeric fields become doubles whatever their declared type, because text
     can hold any number. The label loses one closing full stop and is null if then empty.
     """
-    numeric = [isinstance(field.dataType, NumericType) for field in layout]
-    pattern = r"\A" + ",".join(_NUMBER if number else _TEXT for number in numeric) + r"\z"
-    positions = ", ".join(str(position) for position, number in enumerate(numeric) if number)
-    line = F.col("_line")
-    overflows = F.expr(
-        "array_contains(transform(split(_line, ','), (field, position) -> array_contains("
-        f"array(-1, {positions or -1}), position) AND abs(try_cast(field AS double)) = double('inf')"
-        "), true)"
+    fields = [_field(layout, position, label_col) for position in range(len(layout))]
+    fields[0] = compiled_apart(fields[0])
+    return (
+        lines.withColumn("status", _status(layout))
+        .withColumn("_fields", F.when(F.col("status") == "ok", F.split("raw_line", ",")))
+        .withColumns(dict(zip(layout.names, fields)))
+        .drop("_fields")
     )
-    status = (
-        F.when(line.isNull() | (line == ""), "empty")
-        .when(F.array_size(F.split(line, ",", len(layout) + 1)) != len(layout), "field_count")
-        .when(~line.rlike(pattern), "bad_number")
-        .when((F.octet_length(line) >= _OVERFLOW_DIGITS) & overflows, "bad_number")
-        .otherwise("ok")
+
+
+def _status(layout: StructType) -> Column:
+    """A good line costs one pattern match; only bad and very long ones are looked at again."""
+    line = F.col("raw_line")
+    is_number = [isinstance(field.dataType, NumericType) for field in layout]
+    pattern = ",".join(_NUMBER if number else _TEXT for number in is_number)
+    fields = F.split(line, ",", len(layout) + 1)
+    overflows = F.zip_with(
+        fields,
+        F.expr(f"array({', '.join(map(str, is_number))})"),
+        lambda field, number: number & (F.abs(field.try_cast("double")) == float("inf")),
     )
+    has_overflow = (F.octet_length(line) >= _OVERFLOW_DIGITS) & F.array_contains(overflows, True)
     return (
-        lines.withColumn("_line", F.regexp_replace("raw_line", r"\r\z", ""))
-        .withColumn("status", status)
-        .withColumn("_fields", F.when(F.col("status") == "ok", F.split(line, ",")))
-        .selectExpr(
-            *map(quoted, lines.columns),
-            "status",
-            *(_field_sql(field, position, label_col) for position, field in enumerate(layout)),
-        )
+        F.when(line.isNull() | line.isin("", "\r"), "empty")
+        .when(line.rlike(rf"\A{pattern}\r?\z"), F.when(has_overflow, "bad_number").otherwise("ok"))
+        .when(F.array_size(fields) != len(layout), "field_count")
+        .otherwise("bad_number")
     )
 
 
-def _field_sql(field: StructField, position: int, label_col: str) -> str:
-    value = f"_fields[{position}]"
+def _field(layout: StructType, position: int, label_col: str) -> Column:
+    field, value = layout[position], f"_fields[{position}]"
+    if position == len(layout) - 1:
+        value = rf"regexp_replace({value}, r'\r\z', '')"
     if isinstance(field.dataType, NumericType):
         value = f"try_cast({value} AS double)"
     elif field.name == label_col:
         value = rf"nullif(regexp_replace({value}, r'\.\z', ''), '')"
-    return f"{value} AS {quoted(field.name)}"
+    return F.expr(value)

@@ -10,7 +10,7 @@ from clusterframe.errors import require
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, normal_vector
 from clusterframe.functions.vectors import vector_of
 from clusterframe.operators import scaling
-from clusterframe.sources.small import join_lookup
+from clusterframe.sources.small import broadcast_if_small
 
 
 class Mixture(NamedTuple):
@@ -22,7 +22,7 @@ class Mixture(NamedTuple):
     def points_with_centres(self) -> DataFrame:
         """The points, each with the `centre` around which it was drawn."""
         centres = self.centres.selectExpr("int(cluster_id) AS label", "centroid AS centre")
-        return join_lookup(self.points, centres, ["label"])
+        return self.points.join(broadcast_if_small(centres), "label")
 
 
 def gaussian_mixture(

@@ -29,19 +29,24 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
 
 def collect_model(rows: DataFrame, what: str) -> pa.Table:
     """All of `rows`, which must be as small as a model; `what` names them in the error."""
-    table = collect_if_small(rows)
-    if table is None:
-        bound = max_broadcast_rows(rows.sparkSession)
-        raise ModelTooLarge(f"more than {bound} {what}; {MAX_ROWS_SETTING} sets this bound")
+    table = rows.limit(max_broadcast_rows(rows.sparkSession) + 1).toArrow()
+    require_within_bound(rows.sparkSession, table.num_rows, what)
     return table
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join by broadcast if `lookup` proves small, else by a shuffle that Spark can split on skew."""
+def require_within_bound(spark: SparkSession, rows: int, what: str) -> None:
+    """Fail if `rows` of `what` would be too many to hold in one process."""
+    bound = max_broadcast_rows(spark)
+    if rows > bound:
+        raise ModelTooLarge(f"more than {bound} {what}; {MAX_ROWS_SETTING} sets this bound")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """`lookup` for a broadcast join if it proves small, else as it is, for a shuffle join."""
     table = collect_if_small(lookup)
     if table is None:
-        return rows.join(lookup, on, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, lookup.schema)), on, how)
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(table, lookup.schema))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clusterframe.functions.arrays import to_matrix
+from clusterframe.functions.vectors import collect_vector
 from clusterframe.model import Centroids
 from clusterframe.plans.saved_model import RecordModel
 from clusterframe.streaming.sinks import publish_after_each_batch, state_on_disk
@@ -76,7 +77,7 @@ def _means(centroids: Centroids, sums: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.try_divide(total, F.sum("n")).alias("mean"))
         .where("n > 0")
         .groupBy("cluster_id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("dim", "mean")))["mean"].alias("mean_vector"))
+        .agg(collect_vector("mean").alias("mean_vector"))
     )
     clusters = centroids.to_frame(sums.sparkSession).select("cluster_id")
     return clusters.join(means, "cluster_id", "left").fillna(0, "n")

@@ -9,6 +9,9 @@ from clusterframe.session import build_session
 from clusterframe.sources.small import MAX_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
 
+# Tiny jobs end before the optimizing compiler or a growing heap would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the subfolder of TEST_DATA_DIR to use")
@@ -20,8 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)

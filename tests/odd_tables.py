@@ -74,6 +74,7 @@ def write_odd_tables(folder: Path) -> None:
         "mixture_points": (_points(), MIXTURE_POINT),
         "embeddings": (_embeddings(), None),
         "lineitem": (_line_items(), None),
+        "customer": (_customers(), None),
     }
     for name, (rows, schema) in growing.items():
         for part in range(2):
@@ -187,7 +188,17 @@ def _models() -> dict[str, list[dict]]:
 def _embeddings() -> list[dict]:
     vectors = np.random.default_rng(3).normal(size=(30, 64)).tolist()
     odd = [None, [1.0] * 63, [math.nan] * 64, vectors[0]]
-    return [{"vec_id": key - 2, "embedding": vector} for key, vector in enumerate(odd + vectors)]
+    return [
+        {"vec_id": key - 2, "embedding": vector, "label": [10, 2, -1, None, 2][key % 5]}
+        for key, vector in enumerate(odd + vectors)
+    ]
+
+
+def _customers() -> list[dict]:
+    return [
+        {"c_custkey": key, "c_name": name, "c_mktsegment": ["B", None, "A"][key % 3]}
+        for key, name in enumerate([*SERVICES, None, *SERVICES[:3]])
+    ]
 
 
 def _line_items() -> list[dict]:

@@ -91,7 +91,8 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(
         saved = VersionedFolder(spark, str(tmp_path))
         saved.publish(**large.encoder.tables())
         loaded = Encoder.read(spark, saved.path())
-    assert loaded.dictionary.has_tail and loaded.dictionary.commonest.num_rows == 20
+    assert loaded.dictionary.has_tail
+    assert sorted(loaded.dictionary.commonest["category"].to_pylist()) == ["usual", "web"]
     assert_same_table(large.points.toArrow(), small.points.toArrow())
     assert_same_table(loaded.transform(later).toArrow(), small.encoder.transform(later).toArrow())
     assert_close(large.class_means.vectors, small.class_means.vectors)

@@ -124,12 +124,14 @@ def test_unusable_settings_are_refused(settings):
         Seeding(*settings)
 
 
-def test_seeds_do_not_depend_on_the_partitioning(spark):
+def test_seeds_depend_neither_on_the_partitioning_nor_on_the_merging(spark, broadcast_bound):
     points = points_frame(spark, blobs(900))
     seedings = [Seeding("random", 6), Seeding("plus_plus", 6), Seeding("parallel", 6, 12, 2)]
+    seedings.append(Seeding("plus_plus", 3, seed=1))
     results = []
-    for partitions in (1, 4, 40):
-        with PointBlocks.pack(points.repartition(partitions), id_col="id") as blocks:
+    for partitions, bound in ((1, 10_000), (4, 10_000), (16, 60)):
+        split = points.repartition(partitions)
+        with broadcast_bound(bound), PointBlocks.pack(split, id_col="id") as blocks:
             results.append([seeds.vectors.tolist() for seeds in choose_seeds(blocks, seedings)])
     assert results[0] == results[1] == results[2]
     assert columns_of(init_random(points, 6), "cluster_id")["centroid"].tolist() == results[0][0]

@@ -1,9 +1,12 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 from clusterframe import (
     Centroids,
     InvalidInput,
+    Seeding,
     StopRule,
     TooFewPoints,
     fit_lloyd,
@@ -12,7 +15,8 @@ from clusterframe import (
     minibatch_step,
 )
 from clusterframe.operators.blocks import PointBlocks
-from clusterframe.operators.training import LloydRun, train
+from clusterframe.operators.training import LloydRun, MiniBatchRun, train
+from clusterframe.plans.clustering import seed_and_train
 from tests import brute_force
 from tests.compare import assert_close
 from tests.frames import blobs, columns_of, points_frame
@@ -101,15 +105,15 @@ def test_an_empty_batch_changes_nothing(tiny, tiny_seeds):
     assert (fit.centroids.vectors == tiny_seeds.vectors).all() and not fit.n_seen.any()
 
 
-@pytest.mark.parametrize("partitions", [1, 40])
-def test_runs_on_different_groups_share_scans_without_mixing(spark, partitions):
+@pytest.mark.parametrize("partitions", [1, 16], ids=["collected", "merged by a shuffle"])
+def test_runs_on_different_groups_share_scans_without_mixing(spark, broadcast_bound, partitions):
     vectors, groups = blobs(600, k=6), np.arange(600) % 3
     points = points_frame(spark, vectors, site=groups).repartition(partitions)
     runs = [
         LloydRun(Centroids.numbered(vectors[:k]), 100, group=group)
         for group, k in [(0, 2), (0, 5), (2, 3)]
     ]
-    with PointBlocks.pack(points, group_col="site") as blocks:
+    with broadcast_bound(20), PointBlocks.pack(points, group_col="site") as blocks:
         assert (blocks.sizes, blocks.tasks) == ({0: 200, 1: 200, 2: 200}, partitions)
         fits = train(blocks, runs)
     for run, fit in zip(runs, fits):
@@ -117,6 +121,23 @@ def test_runs_on_different_groups_share_scans_without_mixing(spark, partitions):
         brute_force.assert_trained(vectors[groups == run.group], fit.seeds, *outcome)
 
 
+def test_losing_the_cache_before_every_scan_changes_nothing(spark, monkeypatch):
+    def fit():
+        with PointBlocks.pack(points_frame(spark, blobs(300)), id_col="id") as blocks:
+            trainer = partial(MiniBatchRun, iterations=2)
+            return seed_and_train(blocks, Seeding("parallel", 4, 5, rounds=7), trainer)
+
+    def scan_after_loss(blocks, *arguments, scan=PointBlocks.scan):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return scan(blocks, *arguments)
+
+    undisturbed = fit()
+    monkeypatch.setattr(PointBlocks, "scan", scan_after_loss)
+    assert_close(fit().centroids.vectors, undisturbed.centroids.vectors)
+
+
 def test_each_update_is_one_spark_job(spark, tiny, tiny_seeds):
     context = spark.sparkContext
     with PointBlocks.pack(tiny) as blocks:

@@ -28,6 +28,8 @@ SQL_OF_JOB = {
     preparation.assemble_features: preparation_sql.UNSCALED_CONNECTIONS,
     preparation.fit_scaler: preparation_sql.FEATURE_SCALER,
     preparation.standardize_feed: preparation_sql.STANDARDIZED_FEED,
+    preparation.encode_customers: preparation_sql.ENCODED_CUSTOMERS,
+    preparation.standardize_embeddings: preparation_sql.STANDARDIZED_EMBEDDINGS,
     preparation.validate_vectors: preparation_sql.REJECTED_VECTORS,
     scoring.centroid_distances: scoring_sql.ALL_DISTANCES,
     scoring.nearest_distance: scoring_sql.NEAREST_DISTANCES,
@@ -38,6 +40,7 @@ SQL_OF_JOB = {
     scoring.label_centroids: scoring_sql.CLASS_MEANS,
     scoring.baseline_cost_connections: scoring_sql.CLASS_MEANS_COST,
     scoring.baseline_cost_mixtures: scoring_sql.KNOWN_CENTRES_COST,
+    scoring.baseline_cost_embeddings: scoring_sql.MEAN_EMBEDDINGS_COST,
     scoring.snapshot_cost_history: scoring_sql.SNAPSHOT_COSTS,
     scoring.check_convergence: scoring_sql.CONVERGENCE_VERDICTS,
     scoring.assignment_changes: scoring_sql.ASSIGNMENT_CHANGES,

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from clusterframe.functions.draws import uniform_array
+from clusterframe.operators.updates import batch_seed
 from clusterframe.queries import serving, training
 from tests import brute_force
 from tests.compare import assert_close
@@ -32,6 +34,19 @@ def test_minibatch_training_lowers_the_cost(spark, data_dir, points, start):
     assert got["cost"][0] < brute_force.cost(points["x"], start)
 
 
+def test_minibatch_history_follows_the_batches(spark, data_dir, points, start):
+    costs = columns_of(training.minibatch_cost_history(spark, data_dir), "iteration")["cost"]
+    model, seen, expected = start.copy(), np.zeros(50), [brute_force.cost(points["x"], start)]
+    for update in range(1, 11):
+        batch = points["x"][uniform_array(points["point_id"], batch_seed(42, update)) < 0.1]
+        cluster, _ = brute_force.nearest(batch, model)
+        for own, count in zip(*np.unique(cluster, return_counts=True)):
+            seen[own] += count
+            model[own] += (batch[cluster == own].mean(axis=0) - model[own]) / (seen[own] + 1) ** 0.5
+        expected.append(brute_force.cost(points["x"], model))
+    assert_close(costs, expected)
+
+
 def test_model_of_a_tenth_is_scored_on_all_points(spark, data_dir, points, start):
     got, n = columns_of(training.fit_on_tenth(spark, data_dir), "cluster_id"), len(points["x"])
     cluster, dist2 = brute_force.nearest(points["x"], got["centroid"])
