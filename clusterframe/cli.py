@@ -80,7 +80,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write records as shuffled vectors, with their dictionary and scaler."""
-    records, columns = spark.read.parquet(args.records), (args.features, args.id_col, args.label_col)
+    records = spark.read.parquet(args.records)
+    columns = args.features, args.id_col, args.label_col
     prepare_records(records, *columns, args.output, args.standardize, args.seed)
 
 

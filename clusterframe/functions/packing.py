@@ -27,28 +27,23 @@ class Block(NamedTuple):
     ids: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
-    notes: np.ndarray | None = None
+    notes: np.ndarray
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of `BLOCK_SCHEMA` and `kept`, from a `vector` and optional id, weight, group and kept."""
+    """Pack the column `vector`, and any of `id`, `weight`, `group` and `kept` that are present.
+
+    The resulting rows have the columns of `BLOCK_SCHEMA`, and `kept`.
+    """
     for batch in batches:
-        ids, weights = _column(batch, "id", 0), _column(batch, "weight", 1.0)
         groups, vectors = _column(batch, "group", WHOLE_TABLE), to_matrix(batch["vector"])
-        for group in np.unique(groups):
-            for rows in even_parts(np.flatnonzero(groups == group), _BLOCK_ROWS):
-                kept = _serialize(batch["kept"].take(rows)) if "kept" in batch.schema.names else b""
-                yield as_batch(pack(Block(group, ids, weights, vectors), rows) | {"kept": kept})
-
-
-def pack(points: Block, rows: np.ndarray) -> dict:
-    """One row of `BLOCK_SCHEMA` for the given rows of `points`."""
-    arrays = {
-        name: pa.compress(getattr(points, name)[rows], _CODEC, asbytes=True)
-        for name in ("ids", "weights", "vectors")
-    }
-    shape = {"group": points.group, "size": len(rows), "dim": points.vectors.shape[1]}
-    return shape | arrays | {"notes": b""}
+        ids, weights = _column(batch, "id", 0), _column(batch, "weight", 1.0)
+        for group, rows in _block_rows(groups):
+            row = {"group": group, "size": len(rows), "dim": vectors.shape[1]}
+            for name, values in (("ids", ids), ("weights", weights), ("vectors", vectors)):
+                row[name] = pa.compress(values[rows], _CODEC, asbytes=True)
+            kept = _serialize(batch["kept"].take(rows)) if "kept" in batch.schema.names else b""
+            yield as_batch(row | {"notes": b"", "kept": kept})
 
 
 def unpack(row: dict) -> Block:
@@ -72,11 +67,6 @@ def unpack_kept(row: dict) -> pa.RecordBatch:
     return pa.ipc.open_stream(row["kept"]).read_next_batch()
 
 
-def even_parts(rows: np.ndarray, max_size: int) -> list[np.ndarray]:
-    """`rows` in the fewest equal parts of at most `max_size`."""
-    return np.array_split(rows, -(-len(rows) // max_size))
-
-
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Packed rows one at a time, so that only one is copied out of Arrow at once."""
     for batch in batches:
@@ -89,6 +79,14 @@ def as_batch(row: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row])
 
 
+def _block_rows(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each group, in the fewest equal parts that fit a block."""
+    for group in np.unique(groups):
+        members = np.flatnonzero(groups == group)
+        for rows in np.array_split(members, -(-len(members) // _BLOCK_ROWS)):
+            yield group, rows
+
+
 def _column(batch: pa.RecordBatch, name: str, default: float) -> np.ndarray:
     if name not in batch.schema.names:
         return np.full(batch.num_rows, default)

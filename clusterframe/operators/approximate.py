@@ -52,7 +52,8 @@ def approx_assign_clusters(
         require_same_dim(sample.shape[1], model.dim)
         allowed = (1 - _SAFETY) * max_miss_rate, (1 - _SAFETY) * max_extra_cost
         search = _calibrate(model.vectors, search, sample, *allowed, seed)
-    return unpack_match(spread(points).withColumn("_match", match_with(search, model.ids, features_col)))
+    match = match_with(search, model.ids, features_col)
+    return unpack_match(spread(points).withColumn("_match", match))
 
 
 class _ShortlistSearch:

@@ -31,7 +31,6 @@ from clusterframe.operators.validation import usable_weight
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import collect_model, max_broadcast_rows
 
-_BLOCKS_PER_PARTITION = 4
 _ANNOTATIONS_PER_CHECKPOINT = 4
 
 
@@ -66,12 +65,14 @@ class PointBlocks:
         weight_col: str | None = None,
         group_col: str | None = None,
         keep: Sequence[str] = (),
+        partitions: int | None = None,
     ) -> Self:
         """Check, pack and cache `points`.
 
         Random draws need `id_col`. The integers in `group_col` mark tables that are clustered
         apart but scanned together; groups stay spread over the partitions as they are. The columns
-        in `keep` are stored on the side for `assign`.
+        in `keep` are stored on the side for `assign`. Without `partitions`, a large table keeps
+        those of its scan and is not shuffled.
         """
         columns = [F.col(features_col).alias("vector")]
         if id_col:
@@ -83,8 +84,14 @@ class PointBlocks:
             columns.append(F.col(group_col).cast("long").alias("group"))
         if keep:
             columns.append(F.struct(*keep).alias("kept"))
-        packed = points.select(columns).mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary")
-        return replace(cls._cache(spread(packed)), kept=[points.schema[name] for name in keep])
+        rows = points.select(columns)
+        rows = rows.repartition(partitions) if partitions else spread(rows)
+        frame = rows.mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary").persist()
+        try:
+            return cls(frame, *_layout(frame), kept=[points.schema[name] for name in keep])
+        except Exception:
+            frame.unpersist()
+            raise
 
     def __enter__(self) -> Self:
         return self
@@ -156,17 +163,6 @@ class PointBlocks:
         schema = StructType([*self.kept, MATCH["cluster_id"], MATCH["dist2"]])
         return self._of_groups([group]).mapInArrow(nearest_centroids, schema)
 
-    def repartition(self, partitions: int) -> Self:
-        """A new cache of the same points, spread evenly over `partitions`."""
-        max_size = max(1, sum(self.sizes.values()) // (_BLOCKS_PER_PARTITION * partitions))
-
-        def recut(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                for rows in packing.even_parts(np.arange(len(block.ids)), max_size):
-                    yield packing.as_batch(packing.pack(block, rows))
-
-        return self._cache(self.scan(self.sizes, recut, BLOCK_SCHEMA).repartition(partitions))
-
     def annotate(self, notes: Callable[[Block], np.ndarray]) -> Self:
         """A new cache of the same points that remembers `notes(block)` for later scans."""
 
@@ -182,26 +178,6 @@ class PointBlocks:
         frame.persist().count()
         return replace(self, frame=frame, kept=(), annotations=annotations)
 
-    @classmethod
-    def _cache(cls, frame: DataFrame) -> Self:
-        """Fill the cache, and learn its layout on the way."""
-        layout = (
-            frame.persist()
-            .withColumn("task", F.spark_partition_id())
-            .groupBy("group", "dim")
-            .agg(F.sum("size").alias("size"), F.max("task").alias("task"))
-        )
-        try:
-            found = collect_model(layout, "groups").sort_by("group").to_pydict()
-            dims = sorted(set(found["dim"]))
-            if not dims:
-                raise TooFewPoints("there are no valid points")
-            require(len(dims) == 1, f"the vectors have different lengths: {dims}")
-        except Exception:
-            frame.unpersist()
-            raise
-        return cls(frame, dict(zip(found["group"], found["size"])), dims[0], max(found["task"]) + 1)
-
     def _of_groups(self, groups: Iterable[int]) -> DataFrame:
         wanted = set(groups)
         require(wanted <= self.sizes.keys(), f"no points in groups {wanted - self.sizes.keys()}")
@@ -218,6 +194,21 @@ def slots_by_group(requests: Sequence) -> dict[int, list[int]]:
     return slots
 
 
+def _layout(frame: DataFrame) -> tuple[dict[int, int], int, int]:
+    """Fill the cache, and learn the points per group, the dimension and the number of tasks."""
+    layout = (
+        frame.withColumn("task", F.spark_partition_id())
+        .groupBy("group", "dim")
+        .agg(F.sum("size").alias("size"), F.max("task").alias("task"))
+    )
+    found = collect_model(layout, "groups").sort_by("group").to_pydict()
+    dims = sorted(set(found["dim"]))
+    if not dims:
+        raise TooFewPoints("there are no valid points")
+    require(len(dims) == 1, f"the vectors have different lengths: {dims}")
+    return dict(zip(found["group"], found["size"])), dims[0], max(found["task"]) + 1
+
+
 def _merge_sums(partial: DataFrame) -> DataFrame:
     """One row per slot. Cells are summed apart, so even one slot is spread over the cluster."""
     return (

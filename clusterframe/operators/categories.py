@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clusterframe.functions.vectors import quoted
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import max_broadcast_rows
+from clusterframe.sources.small import collect_model, max_broadcast_rows
 
 DICTIONARY_SCHEMA = "feature string, category string, code int, n bigint"
 
@@ -45,22 +45,30 @@ def collect_categories(counts: DataFrame) -> pa.Table | None:
 
 @dataclass(frozen=True, eq=False)
 class Dictionary:
-    """A `table` of (feature, category, code, n), and its `commonest` entries in memory."""
+    """A `table` of (feature, category, code, n), and its `commonest` entries in memory.
+
+    `long_tailed` names the features that have further entries.
+    """
 
     table: DataFrame
     commonest: pa.Table
-    has_tail: bool
+    long_tailed: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
         """Wrap a stored dictionary."""
         entries = collect_categories(table)
         if entries is not None:
-            return cls(table, entries, has_tail=False)
-        # Entries whose share of all values is at least their share of the bound fit it together.
-        total = table.agg(F.sum("n")).first()[0]
-        is_common = F.col("n") >= F.expr(_ROOM) * (total / max_broadcast_rows(table.sparkSession))
-        return cls(table, table.where(is_common).toArrow(), has_tail=True)
+            return cls(table, entries)
+        sizes = table.groupBy("feature").agg(F.expr(f"sum({_ROOM}) AS room"), F.sum("n").alias("n"))
+        features = collect_model(sizes, "features").to_pylist()
+        allowance = max_broadcast_rows(table.sparkSession) / len(features)
+        long_tailed = [feature["feature"] for feature in features if feature["room"] > allowance]
+        # Entries whose share of the records is at least their share of the allowance all fit in it.
+        records = max(feature["n"] for feature in features)
+        is_common = F.col("n") / records >= F.expr(_ROOM) / allowance
+        commonest = table.where(is_common | ~F.col("feature").isin(long_tailed)).toArrow()
+        return cls(table, commonest, tuple(long_tailed))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Self:
@@ -80,7 +88,7 @@ class Dictionary:
             [feature, totals["category"], code.cast(pa.int32()), totals["n_sum"]],
             ["feature", "category", "code", "n"],
         )
-        return cls(spark.createDataFrame(entries), entries, has_tail=False)
+        return cls(spark.createDataFrame(entries), entries)
 
     def with_codes(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add each feature's `code_column`, null where the value is null or has no code."""
@@ -88,11 +96,12 @@ class Dictionary:
             entries = self.commonest.filter(pc.equal(self.commonest["feature"], name))
             lookup = records.sparkSession.createDataFrame(entries.select(["category", "code"]))
             records = _look_up(records, _text(name), F.broadcast(lookup), code_column(name))
-        if not self.has_tail:
+        tailed = [name for name in features if name in self.long_tailed]
+        if not tailed:
             return records
-        found = has_codes(features)
-        rare = self._with_rare_codes(records.where(~found), features)
-        return records.where(found).unionByName(rare)
+        is_rare = F.expr(" OR ".join(map(_lacks_code_sql, tailed)))
+        rare = self._with_rare_codes(records.where(is_rare), tailed)
+        return records.where(~is_rare).unionByName(rare)
 
     def _with_rare_codes(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
         # Every row here has a rare value, so a hash of all its texts is well spread. A feature
@@ -144,6 +153,10 @@ def _text(name: str) -> Column:
     return F.col(quoted(name)).cast("string")
 
 
+def _lacks_code_sql(name: str) -> str:
+    return f"({quoted(code_column(name))} IS NULL AND {quoted(name)} IS NOT NULL)"
+
+
 def _look_up(records: DataFrame, key: Column, lookup: DataFrame, code_col: str) -> DataFrame:
     renamed = lookup.toDF("_category", code_col)
     return records.join(renamed, key == F.col("_category"), "left").drop("_category")

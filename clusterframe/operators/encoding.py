@@ -60,7 +60,7 @@ class Encoder:
         )
         return (
             self.dictionary.with_codes(records, self.texts)
-            .withColumn("status", status)
+            .withColumn("status", compiled_apart(status))
             .withColumn("features", F.when(F.col("status") == "ok", self._vector()))
             .drop(*map(code_column, self.texts))
         )
@@ -95,7 +95,7 @@ class Encoder:
         )
         entries = self.dictionary.table
         return {
-            "dictionary": entries if self.dictionary.has_tail else entries.coalesce(1),
+            "dictionary": entries if self.dictionary.long_tailed else entries.coalesce(1),
             "scaler": local_frame(entries.sparkSession, rows, _SCALER_SCHEMA).coalesce(1),
         }
 
@@ -117,5 +117,5 @@ class Encoder:
         return records
 
     def _vector(self) -> Column:
-        terms = [quoted(code_column(name) if name in self.texts else name) for name in self.features]
-        return scaled_vector(terms, self.scaler.mean, self.scaler.scale)
+        columns = [code_column(name) if name in self.texts else name for name in self.features]
+        return scaled_vector(map(quoted, columns), self.scaler.mean, self.scaler.scale)

@@ -21,7 +21,7 @@ from clusterframe.model import (
     require_same_dim,
 )
 from clusterframe.operators.ordering import spread
-from clusterframe.operators.scoring import COSTLY_MODEL, MATCH, assign_clusters
+from clusterframe.operators.scoring import COSTLY_MODEL, MATCH, assign_clusters, match_array
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import collect_model, max_broadcast_rows
 
@@ -29,7 +29,10 @@ BOTH_RULES = StopRule(on_movement=True)
 
 
 def cost_history(
-    points: DataFrame, models: DataFrame, version_col: str = "iteration", features_col: str = "features"
+    points: DataFrame,
+    models: DataFrame,
+    version_col: str = "iteration",
+    features_col: str = "features",
 ) -> DataFrame:
     """(version, k, cost) for a table of (version, cluster_id, centroid)."""
     versions = _Versions(models, version_col)
@@ -62,7 +65,10 @@ def estimate_costs(
 
 
 def assignment_changes(
-    points: DataFrame, models: DataFrame, version_col: str = "iteration", features_col: str = "features"
+    points: DataFrame,
+    models: DataFrame,
+    version_col: str = "iteration",
+    features_col: str = "features",
 ) -> DataFrame:
     """(version, from_cluster, to_cluster, n): where points go from the version before."""
     versions = _Versions(models, version_col)
@@ -74,7 +80,7 @@ def assignment_changes(
         .groupBy("place", F.expr("clusters[place - 1]").alias("from_cluster"), "to_cluster")
         .agg(F.count("*").alias("n"))
     )
-    return versions.index.join(moves, "place").select(version_col, "from_cluster", "to_cluster", "n")
+    return versions.index.join(moves, "place").drop("place", "k")
 
 
 def check_convergence(
@@ -112,7 +118,7 @@ def check_convergence(
 
 
 class _Versions:
-    """The versions in a model table. `index` gives each its `place` in rising order, and its `k`."""
+    """The versions in a model table. `index` holds each one's `k` and `place` in rising order."""
 
     def __init__(self, models: DataFrame, version_col: str):
         self._models = models.select(version_col, "cluster_id", "centroid")
@@ -136,8 +142,8 @@ class _Versions:
 
     def distances(self, points: DataFrame, features_col: str) -> GroupedData:
         """Each point's `dist2` in every version, grouped by the version's `place`."""
-        matches = self.matches(points, features_col)
-        return matches.select(F.posexplode("matches.dist2").alias("place", "dist2")).groupBy("place")
+        each_version = F.posexplode("matches.dist2").alias("place", "dist2")
+        return self.matches(points, features_col).select(each_version).groupBy("place")
 
     def movements(self) -> DataFrame:
         """`max_shift` and `is_still` of each version but the first, matching centroids by id."""
@@ -182,7 +188,7 @@ def _match_all(models: Sequence[Centroids]):
             require_same_dim(points.shape[1], search.dim)
             position, dist2[:, place] = search(points)
             cluster[:, place] = ids[place][position]
-        pairs = pa.StructArray.from_arrays([dist2.ravel(), cluster.ravel()], ["dist2", "cluster_id"])
-        return pa.ListArray.from_arrays(np.arange(0, dist2.size + 1, len(searches), np.int32), pairs)
+        offsets = np.arange(0, dist2.size + 1, len(searches), np.int32)
+        return pa.ListArray.from_arrays(offsets, match_array(dist2.ravel(), cluster.ravel()))
 
     return nearest_in_each_version

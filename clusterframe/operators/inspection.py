@@ -18,8 +18,9 @@ _SKETCH_BITS = 14
 
 def cluster_profiles(assigned: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(cluster_id, feature, n, mean, deviation, lowest, highest) of numeric columns."""
+    values = F.posexplode(vector_of(map(quoted, cols))).alias("dim", "value")
     return (
-        assigned.select("cluster_id", F.posexplode(vector_of(map(quoted, cols))).alias("dim", "value"))
+        assigned.select("cluster_id", values)
         .groupBy("cluster_id", "dim")
         .agg(
             string_array(cols)[F.col("dim")].alias("feature"),
@@ -78,22 +79,25 @@ def distance_quantiles(
 
 
 def distinct_vectors(records: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """`n` and an estimate of the `distinct_vectors`, which bounds the centroids a group can give."""
+    """`n` and an estimate of the `distinct_vectors`, the most centroids a group can supply."""
     sketch = F.hll_sketch_agg(_fingerprint(features), _SKETCH_BITS)
     estimate = F.least(F.hll_sketch_estimate(sketch), F.count("*"))
     return records.groupBy(*by).agg(F.count("*").alias("n"), estimate.alias("distinct_vectors"))
 
 
 def cluster_drift(clusters: DataFrame, **periods: DataFrame) -> DataFrame:
-    """`<period>_n`, `<period>_share` and `<period>_cost` of every cluster, for named sets of rows."""
+    """Each cluster's `<period>_n`, `<period>_share` and `<period>_cost` in named sets of rows."""
     report = clusters.select("cluster_id")
-    for name, assigned in periods.items():
-        n, cost = f"{name}_n", f"{name}_cost"
-        figures = assigned.groupBy("cluster_id").agg(F.count("*").alias(n), F.avg("dist2").alias(cost))
+    for period, assigned in periods.items():
+        n, share, cost = (f"{period}_{figure}" for figure in ("n", "share", "cost"))
         # The window spans one row per cluster.
-        share = (F.col(n) / F.sum(n).over(Window.partitionBy())).alias(f"{name}_share")
-        figures = figures.select("cluster_id", n, share, cost)
-        report = report.join(figures, "cluster_id", "left").fillna(0, [n, f"{name}_share"])
+        all_rows = F.sum(F.count("*")).over(Window.partitionBy())
+        figures = assigned.groupBy("cluster_id").agg(
+            F.count("*").alias(n),
+            (F.count("*") / all_rows).alias(share),
+            F.avg("dist2").alias(cost),
+        )
+        report = report.join(figures, "cluster_id", "left").fillna(0, [n, share])
     return report
 
 

@@ -14,6 +14,9 @@ from clusterframe.sources.small import broadcast_if_small
 # The usual size of a Parquet row group, which one task must read alone.
 _ROW_GROUP_BYTES = 128 << 20
 
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 64 << 10
+
 
 def shuffle_rows(
     rows: DataFrame, seed: int = DEFAULT_SEED, id_col: str = "id", partitions: int | None = None
@@ -76,11 +79,13 @@ def latest_per_key(rows: DataFrame, key_col: str, version_cols: Sequence[str]) -
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table whose few row groups would leave cores idle.
 
-    Larger tables are left as they are.
+    Large tables, and tiny ones, are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = None if rows.isStreaming else input_bytes(rows, max_files=cores - 1)
-    return rows.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else rows
+    if size is None or not 2 * _MIN_TASK_BYTES <= size < cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // _MIN_TASK_BYTES))
 
 
 def _partition_count(rows: DataFrame, partitions: int | None) -> int:

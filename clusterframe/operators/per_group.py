@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clusterframe.errors import TooFewPoints
 from clusterframe.functions.arrays import from_matrix, to_matrix
 from clusterframe.functions.draws import DEFAULT_SEED, require_ids
 from clusterframe.model import NEVER, ON_COST, Centroids, StopRule
@@ -48,20 +49,26 @@ def cluster_each_group(
     id_col: str = "id",
     features_col: str = "features",
     max_task_rows: int = 100_000,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Seed by k-means++ and train by Lloyd updates within each non-null value of `group_col`.
 
     Returns (group, cluster_id, seed_id, centroid, n, total_cost). A group with fewer than `k`
     distinct vectors gets that many clusters. No task holds more than `max_task_rows` of a group.
+    Groups are counted in `sized_by` if given: a table that includes the points and is cheaper to
+    scan, such as the records they were made from.
     """
     require_ids(points, id_col)
-    settings = _Settings(Seeding("plus_plus", k, seed=seed), iterations, stop or NEVER, max_task_rows)
+    seeding = Seeding("plus_plus", k, seed=seed)
+    settings = _Settings(seeding, iterations, stop or NEVER, max_task_rows)
     rows = points.where(F.col(group_col).isNotNull()).select(
         F.col(group_col).alias("key"),
         F.col(id_col).cast("long").alias("id"),
         F.col(features_col).alias("features"),
     )
-    large = checkpointed(rows.groupBy("key").count().where(F.col("count") > max_task_rows))
+    counted = points if sized_by is None else sized_by
+    sizes = counted.groupBy(F.col(group_col).alias("key")).count()
+    large = checkpointed(sizes.where(f"key IS NOT NULL AND count > {max_task_rows}"))
     if large.isEmpty():
         models = _cluster_small_groups(rows, settings)
     else:
@@ -82,12 +89,16 @@ def _cluster_large_groups(rows: DataFrame, large: DataFrame, settings: _Settings
         members.write.partitionBy("wave").parquet(f"{folder}/members")
         members = spark.read.parquet(f"{folder}/members")
     for wave in range(waves):
-        trained = _train_wave(members.where(F.col("wave") == wave), settings)
+        try:
+            clusters = _train_wave(members.where(F.col("wave") == wave), settings)
+        except TooFewPoints:
+            clusters = []  # These groups were large only in the table they were counted in.
+        trained = local_frame(spark, clusters, f"slot long, {_MODEL_SCHEMA}")
         trained.coalesce(1).write.mode("append").parquet(f"{folder}/models")
     return spark.read.parquet(f"{folder}/models").join(slots, "slot").drop("slot", "count")
 
 
-def _train_wave(members: DataFrame, settings: _Settings) -> DataFrame:
+def _train_wave(members: DataFrame, settings: _Settings) -> list[dict]:
     # Salting splits each group into bounded pieces, so that a task meets few groups.
     piece = F.expr(f"pmod(xxhash64(id), count div {settings.max_task_rows} + 1)")
     salted = members.repartition("slot", piece).sortWithinPartitions("slot")
@@ -98,7 +109,7 @@ def _train_wave(members: DataFrame, settings: _Settings) -> DataFrame:
             for slot, own in zip(blocks.sizes, picks)
         ]
         fits = train(blocks, runs)
-    clusters = (
+    return [
         {
             "slot": run.group,
             "cluster_id": cluster,
@@ -109,8 +120,7 @@ def _train_wave(members: DataFrame, settings: _Settings) -> DataFrame:
         }
         for run, own, fit in zip(runs, picks, fits)
         for cluster, seed_id in enumerate(own.ids)
-    )
-    return local_frame(members.sparkSession, clusters, f"slot long, {_MODEL_SCHEMA}")
+    ]
 
 
 def _cluster_small_groups(rows: DataFrame, settings: _Settings) -> DataFrame:

@@ -198,11 +198,12 @@ class _Moments(NamedTuple):
     def padded_with_zeros(self, n: np.ndarray) -> Self:
         """The moments after adding zeros until the sets have `n` values."""
         share, rest = self.n / n, (n - self.n) / n
-        return type(self)(n, share * self.mean, share * (self.variance + rest * self.mean * self.mean))
+        variance = share * (self.variance + rest * self.mean * self.mean)
+        return type(self)(n, share * self.mean, variance)
 
 
 def _summarize(table: pa.Table, dim: int) -> tuple[Scaler, Classes]:
-    """Pool the rows into one cell per label and feature, the unlabelled last, and then per feature."""
+    """Pool the rows into one cell per label and feature, unlabelled last, and then per feature."""
     labels = pc.unique(table["label"]).sort()
     cell = pc.index_in(table["label"], labels).to_numpy() * dim + table["dim"].to_numpy()
     rows = _Moments(*(table[name].to_numpy() for name in _Moments._fields))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterframe.functions.arrays import to_matrix
@@ -38,10 +38,10 @@ def label_agreement(assigned: DataFrame, label_col: str = "label") -> DataFrame:
     The mutual information is divided by the mean of the two entropies; it is 1 if both are 0.
     """
     counts = cluster_label_counts(assigned.where(F.col(label_col).isNotNull()), label_col)
-    n, place = F.col("n"), F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n")))
-    total = F.sum(n)
+    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n")))
+    n, total = F.col("n"), F.sum("n")
 
-    def entropy(size_of_own_part):
+    def entropy(size_of_own_part: Column) -> Column:
         return F.log(total) - F.sum(n * F.log(size_of_own_part)) / total
 
     entropies = entropy(n / F.col("cluster_share")) + entropy(n / F.col("label_share"))

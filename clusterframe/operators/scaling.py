@@ -86,7 +86,9 @@ class GroupScaler:
     dim: int
 
     @classmethod
-    def fit(cls, points: DataFrame, group_col: str, dim: int, features_col: str = "features") -> Self:
+    def fit(
+        cls, points: DataFrame, group_col: str, dim: int, features_col: str = "features"
+    ) -> Self:
         """Learn all groups' scalers in one scan."""
         table = (
             fit_scaler(points, [group_col], features_col)

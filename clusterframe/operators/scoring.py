@@ -30,6 +30,11 @@ COSTLY_MODEL = 256
 _PAIRS_PER_BATCH = 1 << 18
 
 
+def match_array(dist2: np.ndarray, cluster_ids: np.ndarray, mask=None) -> pa.StructArray:
+    """Values of `MATCH` as a task returns them, null where `mask` is true."""
+    return pa.StructArray.from_arrays([dist2, cluster_ids], ["dist2", "cluster_id"], mask=mask)
+
+
 def match_with(search, ids: np.ndarray, features_col: str, strict: bool = True) -> Column:
     """The `MATCH` that a search finds for each vector; `ids` names the centroids it searches."""
 
@@ -42,9 +47,7 @@ def match_with(search, ids: np.ndarray, features_col: str, strict: bool = True)
         if len(points):
             require_same_dim(points.shape[1], search.dim)
             position[present], dist2[present] = search(points)
-        return pa.StructArray.from_arrays(
-            [dist2, ids[position]], ["dist2", "cluster_id"], mask=missing
-        )
+        return match_array(dist2, ids[position], missing)
 
     return nearest_centroid(features_col)
 
@@ -102,10 +105,11 @@ def assign_within_groups(
             require_same_dim(matrix.shape[1], search.dim)
             position, dist2[rows] = search(matrix[rows])
             cluster[rows] = ids[position]
-        return pa.StructArray.from_arrays([dist2, cluster], ["dist2", "cluster_id"])
+        return match_array(dist2, cluster)
 
+    match = nearest_in_own_group(group_col, features_col)
     modelled = points.where(F.col(group_col).isin(list(models)))
-    return unpack_match(modelled.withColumn("_match", nearest_in_own_group(group_col, features_col)))
+    return unpack_match(modelled.withColumn("_match", match))
 
 
 def centroid_distances(

@@ -32,7 +32,8 @@ def init_random(
     """Exactly `k` points, drawn uniformly without replacement, as (cluster_id, centroid, id)."""
     seeding = Seeding("random", k, seed=seed)
     require_ids(points, id_col)
-    keyed = points.select(uniform(id_col, _sample_seed(seeding)).alias("_key"), id_col, features_col)
+    key = uniform(id_col, _sample_seed(seeding)).alias("_key")
+    keyed = points.select(key, id_col, features_col)
     drawn = collect_model(keyed.orderBy("_key", F.col(id_col)).limit(k), "centroids")
     seeding.require_enough(drawn.num_rows, "points")
     centroids = Centroids.numbered(to_matrix(drawn[features_col]))

@@ -36,6 +36,10 @@ from clusterframe.sources.small import require_within_bound
 _SCANS_BETWEEN_NOTES = 4
 _MAX_EMPTY_ATTEMPTS = 200
 
+# A point less than half the way to another candidate is closer to its own. This is half, squared,
+# less a margin for rounding.
+_SAFE_SHARE = 0.2499
+
 
 class Candidates(NamedTuple):
     """Distinct vectors in lexicographic order, when each was added, and its nearest points."""
@@ -93,25 +97,30 @@ class _Locator(NamedTuple):
     """Finds nearest candidates from a block's notes and a search of the candidates added since.
 
     Candidates are numbered in the order of their arrival. `newer` holds the numbers of those in
-    `search`; `ranks` gives the lexicographic rank of every number, by which ties are settled.
+    `search`; `ranks` gives the lexicographic rank of every number, by which ties are settled. No
+    newer candidate can win a point that is within `safe_dist2` of its noted one.
     """
 
     notes_row: int | None
     search: NearestSearch | None
     newer: np.ndarray
     ranks: np.ndarray
+    safe_dist2: np.ndarray
 
     def nearest(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         if self.notes_row is None:
             position, dist2 = self.search(block.vectors)
             return self.newer[position], dist2
-        number, dist2 = block.notes[self.notes_row].astype(np.intp), block.notes[self.notes_row + 1]
-        if self.search is None:
-            return number, dist2
-        position, new_dist2 = self.search(block.vectors)
-        wins_tie = (new_dist2 == dist2) & (self.ranks[self.newer[position]] < self.ranks[number])
-        wins = (new_dist2 < dist2) | wins_tie
-        return np.where(wins, self.newer[position], number), np.minimum(dist2, new_dist2)
+        number = block.notes[self.notes_row].astype(np.intp)
+        dist2 = block.notes[self.notes_row + 1].copy()
+        contested = np.flatnonzero(dist2 >= self.safe_dist2[number])
+        if len(contested):
+            position, new = self.search(block.vectors[contested])
+            rival, old = self.newer[position], dist2[contested]
+            ranks_first = self.ranks[rival] < self.ranks[number[contested]]
+            wins = (new < old) | ((new == old) & ranks_first)
+            number[contested[wins]], dist2[contested[wins]] = rival[wins], new[wins]
+        return number, dist2
 
     def keys(self, seed: int, block: Block) -> tuple[np.ndarray, float]:
         _, dist2 = self.nearest(block)
@@ -173,8 +182,11 @@ class _Run:
     def locator(self) -> _Locator:
         order = _lexicographic_order(self.vectors)
         newer = order[order >= self._noted]
-        search = NearestSearch(self.vectors[newer]) if len(newer) else None
-        return _Locator(self._notes_row, search, newer, np.argsort(order))
+        search, safe_dist2 = None, np.full(self._noted, np.inf)
+        if len(newer):
+            search = NearestSearch(self.vectors[newer])
+            safe_dist2 = _SAFE_SHARE * search(self.vectors[: self._noted])[1]
+        return _Locator(self._notes_row, search, newer, np.argsort(order), safe_dist2)
 
     def weighing(self) -> Measure:
         return Measure(self.group, len(self.vectors), self.locator().count)

@@ -30,7 +30,8 @@ class AssignmentTable:
             "received_at": F.lit(None).cast("timestamp_ntz"),
             "msg_id": F.lit(None).cast("long"),
         }
-        self._folder.publish(full=self._model.assign(archive).withColumns(no_message).select(_COLUMNS))
+        scored = self._model.assign(archive).withColumns(no_message)
+        self._folder.publish(full=scored.select(_COLUMNS))
 
     def merge(self, messages: DataFrame) -> None:
         """Insert new connections and replace corrected ones; order and repeats do not matter."""

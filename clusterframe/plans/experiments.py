@@ -134,7 +134,9 @@ def compare_updates(
 ) -> DataFrame:
     """The cost after every update of Lloyd and of mini-batch training, from the same start."""
     with PointBlocks.pack(points, id_col=id_col) as blocks:
-        seeds = _starting_model(blocks, start)
+        if isinstance(start, Seeding):
+            [start] = choose_seeds(blocks, [start])
+        seeds = Centroids.of(start)
         runs = {("lloyd", 1.0): LloydRun(seeds, iterations, stop=None, trace=True)}
         for fraction in fractions:
             own_seed = derive_seed(seed, fraction)
@@ -188,7 +190,9 @@ def best_of_restarts(
 ) -> tuple[Fit, DataFrame]:
     """Train from several sets of random points. Returns the cheapest fit, and a row per run."""
     numbers = range(1, restarts + 1)
-    seedings = [Seeding("random", k, seed=derive_seed(seed, "restart", number)) for number in numbers]
+    seedings = [
+        Seeding("random", k, seed=derive_seed(seed, "restart", number)) for number in numbers
+    ]
     with PointBlocks.pack(points, id_col=id_col) as blocks:
         fits = _seed_and_train(blocks, seedings, [iterations] * restarts)
     best = min(fits, key=lambda fit: fit.cost)
@@ -251,7 +255,7 @@ def compare_scaling(dataset: Dataset, label_col: str = "label") -> DataFrame:
 
 def time_by_partitions(
     points: DataFrame,
-    start: DataFrame | Centroids | Seeding,
+    centroids: DataFrame | Centroids,
     partition_counts: Sequence[int],
     iterations: int = 10,
     fraction: float = 0.1,
@@ -262,21 +266,20 @@ def time_by_partitions(
 
     The costs are reported too, as evidence that the partitioning changes only the time.
     """
-    with PointBlocks.pack(points, id_col=id_col) as source:
-        seeds = _starting_model(source, start)
-        rows = []
-        for partitions in partition_counts:
-            began = time.perf_counter()
-            with source.repartition(partitions) as blocks:
-                row = {"partitions": partitions, "caching_seconds": time.perf_counter() - began}
-                runs = {
-                    "lloyd": LloydRun(seeds, iterations, stop=None),
-                    "minibatch": MiniBatchRun(seeds, iterations, None, fraction=fraction, seed=seed),
-                }
-                for name, run in runs.items():
-                    [fit] = train(blocks, [run])
-                    row |= {f"{name}_seconds": fit.seconds, f"{name}_cost": fit.cost}
-            rows.append(row)
+    seeds = Centroids.of(centroids)
+    rows = []
+    for partitions in partition_counts:
+        began = time.perf_counter()
+        with PointBlocks.pack(points, id_col=id_col, partitions=partitions) as blocks:
+            row = {"partitions": partitions, "caching_seconds": time.perf_counter() - began}
+            runs = {
+                "lloyd": LloydRun(seeds, iterations, stop=None),
+                "minibatch": MiniBatchRun(seeds, iterations, None, fraction=fraction, seed=seed),
+            }
+            for name, run in runs.items():
+                [fit] = train(blocks, [run])
+                row |= {f"{name}_seconds": fit.seconds, f"{name}_cost": fit.cost}
+        rows.append(row)
     return local_frame(
         points.sparkSession,
         rows,
@@ -295,10 +298,6 @@ def _seed_and_train(
     return train(blocks, runs)
 
 
-def _starting_model(blocks: PointBlocks, start: DataFrame | Centroids | Seeding) -> Centroids:
-    return choose_seeds(blocks, [start])[0] if isinstance(start, Seeding) else Centroids.of(start)
-
-
 def _models_by_group(
     models: DataFrame | Centroids | None, group_col: str | None
 ) -> dict[int, Centroids]:
@@ -333,4 +332,5 @@ def _outcome(fit: Fit) -> dict:
 
 def _report(points: DataFrame, group_col: str | None, rows: list[dict], columns: str) -> DataFrame:
     group = [points.schema[group_col]] if group_col else []
-    return local_frame(points.sparkSession, rows, StructType([*group, *StructType.fromDDL(columns)]))
+    schema = StructType([*group, *StructType.fromDDL(columns)])
+    return local_frame(points.sparkSession, rows, schema)

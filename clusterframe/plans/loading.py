@@ -25,7 +25,8 @@ def ingest_lines(lines: DataFrame, layout: StructType, output: str) -> Versioned
     folder = VersionedFolder(lines.sparkSession, output)
     lines = lines.select(LINE_COLUMNS).distinct()
     if folder.versions():
-        records, rejects = (folder.read_all(name).select("line_id") for name in ("records", "quarantine"))
+        records = folder.read_all("records").select("line_id")
+        rejects = folder.read_all("quarantine").select("line_id")
         lines = lines.join(records.union(rejects), "line_id", "left_anti")
     parsed = parse_lines(lines, layout)
     folder.publish(

@@ -35,7 +35,7 @@ class RecordModel:
         versions.publish(centroids=self.clusters.coalesce(1), **self.encoder.tables())
 
     def score(self, records: DataFrame) -> DataFrame:
-        """All records with their `status`, and where it is `ok` their features, cluster and dist2."""
+        """All records with their `status` and, if that is `ok`, features, cluster and dist2."""
         return assign_clusters(self.encoder.transform(records), self.centroids, strict=False)
 
     def assign(self, records: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from clusterframe.sources.scratch import cached
 from clusterframe.sources.versioned import VersionedFolder
 
 
-def score_records(records: DataFrame, model: RecordModel, id_col: str, output: str) -> VersionedFolder:
+def score_records(
+    records: DataFrame, model: RecordModel, id_col: str, output: str
+) -> VersionedFolder:
     """Publish each record's cluster and distance as `assignments`, the others as `quarantine`."""
     folder = VersionedFolder(records.sparkSession, output)
     folder.publish(
@@ -38,7 +40,8 @@ def score_lines(
         "dist2",
         F.when(is_parsed, F.col("status")).otherwise("malformed").alias("status"),
         F.when(is_parsed, F.col("status")).otherwise(F.col("parsing")).alias("reason"),
-        *(F.expr(f"if(status = 'ok', null, {name}) AS {name}") for name in ("file_name", "raw_line")),
+        F.expr("if(cluster_id IS NULL, file_name, null) AS file_name"),
+        F.expr("if(cluster_id IS NULL, raw_line, null) AS raw_line"),
     )
     folder = VersionedFolder(lines.sparkSession, output)
     with cached(verdicts.distinct()) as rows:

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterframe.operators.preparation import Dataset
-from clusterframe.operators.seeding import Seeding
+from clusterframe.operators.seeding import Seeding, init_parallel
 from clusterframe.plans import experiments
 from clusterframe.queries.inputs import MIXTURE_K, archive, mixture_points, scaled_mixtures
-from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.versioned import VersionedFolder
 
 _PER_MIXTURE = {"id_col": "point_id", "group_col": "mixture"}
@@ -25,7 +23,9 @@ def compare_seeding_connections(spark: SparkSession, data_dir: str) -> DataFrame
     dataset = archive(spark, data_dir)
     truth = dataset.class_means
     methods = ["random", "plus_plus", "parallel_0.5", "parallel_2", "parallel_10"]
-    results = experiments.compare_inits(dataset.points, truth.k, methods, truth=truth, id_col="conn_id")
+    results = experiments.compare_inits(
+        dataset.points, truth.k, methods, truth=truth, id_col="conn_id"
+    )
     return _record_timings(results)
 
 
@@ -48,18 +48,17 @@ def sweep_oversampling_connections(spark: SparkSession, data_dir: str) -> DataFr
 def compare_updates_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty Lloyd updates and fifty mini-batch updates at four batch sizes, from the same seeds."""
     dataset = archive(spark, data_dir)
-    return experiments.compare_updates(
-        dataset.points, _thorough_seeding(dataset), [0.001, 0.01, 0.1, 0.5], 50, id_col="conn_id"
-    )
+    k, fractions = dataset.class_means.k, [0.001, 0.01, 0.1, 0.5]
+    seeding = Seeding("parallel", k, oversampling=10 * k)
+    return experiments.compare_updates(dataset.points, seeding, fractions, 50, id_col="conn_id")
 
 
 def time_training_by_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds for ten Lloyd and ten mini-batch updates on 2, 4, ... 256 partitions."""
     dataset = archive(spark, data_dir)
-    counts = [2**power for power in range(1, 9)]
-    return experiments.time_by_partitions(
-        dataset.points, _thorough_seeding(dataset), counts, id_col="conn_id"
-    )
+    k, counts = dataset.class_means.k, [2**power for power in range(1, 9)]
+    seeds = init_parallel(dataset.points, k, 10 * k, id_col="conn_id")
+    return experiments.time_by_partitions(dataset.points, seeds, counts, id_col="conn_id")
 
 
 def cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +71,7 @@ def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train three times from random points, and save the cheapest model."""
     points = mixture_points(spark, data_dir)
     best, runs = experiments.best_of_restarts(points, MIXTURE_K, 3, id_col="point_id")
-    saved = VersionedFolder(spark, new_folder(spark, "best-model"))
-    saved.publish(centroids=best.to_frame(spark).coalesce(1))
+    VersionedFolder.fresh(spark, "best-model").publish(centroids=best.to_frame(spark).coalesce(1))
     return runs
 
 
@@ -89,13 +87,8 @@ def compare_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_scaling(archive(spark, data_dir))
 
 
-def _thorough_seeding(dataset: Dataset) -> Seeding:
-    k = dataset.class_means.k
-    return Seeding("parallel", k, oversampling=10 * k)
-
-
 def _record_timings(results: DataFrame) -> DataFrame:
     """Save the results with their seconds, and return the part that is repeatable."""
-    spark = results.sparkSession
-    VersionedFolder(spark, new_folder(spark, "seeding-results")).publish(results=results.coalesce(1))
+    saved = VersionedFolder.fresh(results.sparkSession, "seeding-results")
+    saved.publish(results=results.coalesce(1))
     return results.drop("init_seconds", "update_seconds")

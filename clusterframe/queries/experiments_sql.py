@@ -15,7 +15,8 @@ def _class_agreement(standardized: bool) -> str:
         clusters AS (SELECT cluster_id, sum(p) AS pc, max(p) AS top FROM cells GROUP BY cluster_id),
         kinds AS (SELECT label, sum(p) AS pl FROM cells GROUP BY label),
         entropy AS (
-            SELECT ((SELECT -sum(pc * ln(pc)) FROM clusters) + (SELECT -sum(pl * ln(pl)) FROM kinds)) / 2
+            SELECT ((SELECT -sum(pc * ln(pc)) FROM clusters)
+                    + (SELECT -sum(pl * ln(pl)) FROM kinds)) / 2
         )
         SELECT {standardized} AS standardized, (SELECT max(updates) FROM fitted) AS updates,
                (SELECT max(cost) FROM fitted) AS cost, (SELECT sum(top) FROM clusters) AS purity,
@@ -24,4 +25,6 @@ def _class_agreement(standardized: bool) -> str:
     )"""
 
 
-AGREEMENT_BY_SCALING = f"WITH {ARCHIVE} {_class_agreement(True)} UNION ALL {_class_agreement(False)}"
+AGREEMENT_BY_SCALING = f"""
+    WITH {ARCHIVE} {_class_agreement(True)} UNION ALL {_class_agreement(False)}
+"""

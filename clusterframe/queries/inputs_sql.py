@@ -20,7 +20,8 @@ def is_valid(column: str, dim: int) -> str:
 
 def is_complete(features: Sequence[str], texts: Sequence[str]) -> str:
     """Whether all features are filled, and the numeric ones finite."""
-    tests = (f"{name} IS NOT NULL" if name in texts else f"isfinite({name}::DOUBLE)" for name in features)
+    tests = [f"{name} IS NOT NULL" for name in texts]
+    tests += [f"isfinite({name}::DOUBLE)" for name in features if name not in texts]
     return f"coalesce({' AND '.join(tests)}, false)"
 
 
@@ -109,7 +110,8 @@ def lloyd(
                 SELECT updates + 1 AS updates, cluster_id, centroid AS old, next AS centroid,
                        cost AS old_cost
                 FROM steps
-                WHERE updates < {updates} AND (updates < 1 OR NOT (SELECT bool_and({stop}) FROM steps))
+                WHERE updates < {updates}
+                  AND (updates < 1 OR NOT (SELECT bool_and({stop}) FROM steps))
             ),
             totals AS (
                 SELECT cluster_id, count(*) AS n, sum({weight}) AS total_weight,

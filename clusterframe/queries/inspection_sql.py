@@ -72,8 +72,10 @@ CLUSTER_DRIFT = f"""
         ) GROUP BY is_feed, cluster_id
     )
     SELECT cluster_id,
-           coalesce(a.n, 0) AS archive_n, coalesce(a.share, 0) AS archive_share, a.cost AS archive_cost,
-           coalesce(f.n, 0) AS feed_n, coalesce(f.share, 0) AS feed_share, f.cost AS feed_cost
+           coalesce(a.n, 0) AS archive_n, coalesce(a.share, 0) AS archive_share,
+           a.cost AS archive_cost,
+           coalesce(f.n, 0) AS feed_n, coalesce(f.share, 0) AS feed_share,
+           f.cost AS feed_cost
     FROM classes
     LEFT JOIN (FROM figures WHERE NOT is_feed) a USING (cluster_id)
     LEFT JOIN (FROM figures WHERE is_feed) f USING (cluster_id)

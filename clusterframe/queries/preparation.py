@@ -58,7 +58,7 @@ def generate_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixture = gaussian_mixture(
         spark, n_per_cluster, inputs.MIXTURE_K, inputs.MIXTURE_DIM, variance=10, standardize=False
     )
-    VersionedFolder(spark, new_folder(spark, "mixture")).publish(centres=mixture.centres.coalesce(1))
+    VersionedFolder.fresh(spark, "mixture").publish(centres=mixture.centres.coalesce(1))
     return mixture.points_with_centres().selectExpr(
         "id AS point_id", "label AS component", "centre", "features"
     )
@@ -97,7 +97,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive's dictionary and scaler, then put each later message on that scale."""
-    saved = VersionedFolder(spark, new_folder(spark, "encoder"))
+    saved = VersionedFolder.fresh(spark, "encoder")
     saved.publish(**inputs.unlabelled_archive(spark, data_dir).encoder.tables())
     messages = Encoder.read(spark, saved.path()).transform(inputs.feed(spark, data_dir))
     return messages.select("msg_id", "conn_id", "status", "features").dropDuplicates(["msg_id"])

@@ -25,7 +25,9 @@ STANDARDIZED_CONNECTIONS = f"WITH {ARCHIVE} SELECT conn_id, label, x AS features
 
 UNSCALED_CONNECTIONS = f"WITH {ARCHIVE} SELECT conn_id, label, raw AS features FROM coded"
 
-STANDARDIZED_MIXTURES = f"WITH {SCALED_MIXTURES} SELECT kind, id, mixture, x AS features FROM scaled"
+STANDARDIZED_MIXTURES = f"""
+    WITH {SCALED_MIXTURES} SELECT kind, id, mixture, x AS features FROM scaled
+"""
 
 CATEGORY_DICTIONARY = f"WITH {ARCHIVE} SELECT * FROM dictionary"
 

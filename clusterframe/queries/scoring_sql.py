@@ -15,7 +15,8 @@ _BY_FINE = nearest("points", "fine_centroids")
 
 _SNAPSHOTS = f"""{POINTS},
     versions AS (
-        SELECT snapshot_no, count(*)::INT AS k, lag(snapshot_no) OVER (ORDER BY snapshot_no) AS before
+        SELECT snapshot_no, count(*)::INT AS k,
+               lag(snapshot_no) OVER (ORDER BY snapshot_no) AS before
         FROM centroid_snapshots GROUP BY snapshot_no
     ),
     placed AS (SELECT point_id, x, snapshot_no FROM points, versions),
@@ -103,7 +104,8 @@ CONVERGENCE_VERDICTS = f"""
 
 ASSIGNMENT_CHANGES = f"""
     WITH {_SNAPSHOTS}
-    SELECT v.snapshot_no, old.cluster_id AS from_cluster, new.cluster_id AS to_cluster, count(*) AS n
+    SELECT v.snapshot_no, old.cluster_id AS from_cluster, new.cluster_id AS to_cluster,
+           count(*) AS n
     FROM versions v JOIN scored new USING (snapshot_no)
     JOIN scored old ON old.snapshot_no = v.before AND old.point_id = new.point_id
     GROUP BY ALL

@@ -14,10 +14,12 @@ from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_TEXTS
 SCORED_LINES = f"""
     WITH {ARCHIVE}, {LINES},
     coded_lines AS (
-        SELECT line_id, {unscaled("l", CONNECTION_FEATURES, CONNECTION_TEXTS)} AS raw FROM good_lines l
+        SELECT line_id, {unscaled("l", CONNECTION_FEATURES, CONNECTION_TEXTS)} AS raw
+        FROM good_lines l
     ),
     known AS MATERIALIZED (
-        SELECT line_id, {ON_ARCHIVE_SCALE} AS x FROM coded_lines, scaler WHERE list_count(raw) = len(raw)
+        SELECT line_id, {ON_ARCHIVE_SCALE} AS x
+        FROM coded_lines, scaler WHERE list_count(raw) = len(raw)
     )
     SELECT line_id,
            CASE WHEN status <> 'ok' THEN 'malformed'

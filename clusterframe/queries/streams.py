@@ -52,7 +52,8 @@ def stream_running_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scale of each mixture's dimensions, kept current as points arrive."""
     output = new_folder(spark, "stream-scaler")
     arrivals = stream_table(spark, data_dir, "mixture_points", MIXTURE_POINT)
-    learning.stream_scaler(valid_points(arrivals, MIXTURE_DIM), output, ["mixture"]).awaitTermination()
+    points = valid_points(arrivals, MIXTURE_DIM)
+    learning.stream_scaler(points, output, ["mixture"]).awaitTermination()
     return published(spark, output)
 
 

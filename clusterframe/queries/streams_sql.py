@@ -16,7 +16,8 @@ HOURLY_COSTS = f"""
 
 NEWEST_MESSAGE_MEANS = f"""
     WITH {FEED}
-    SELECT cluster_id, count(x) AS n, if(count(x) > 0, {vector("avg(x[{i}])", 41)}, NULL) AS mean_vector
+    SELECT cluster_id, count(x) AS n,
+           if(count(x) > 0, {vector("avg(x[{i}])", 41)}, NULL) AS mean_vector
     FROM classes LEFT JOIN {nearest("newest", "classes")} USING (cluster_id) GROUP BY cluster_id
 """
 

@@ -28,12 +28,14 @@ def lloyd_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the rough model until an update improves the cost by 0.01% or less."""
     fit = training.fit_lloyd(*_points_and_start(spark, data_dir), AMPLE_UPDATES)
-    return fit.to_frame(spark).select("cluster_id", "centroid", "n", "updates", "cost", "stop_reason")
+    return fit.to_frame(spark).select(
+        "cluster_id", "centroid", "n", "updates", "cost", "stop_reason"
+    )
 
 
 def fit_lloyd_until_still(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the archive's class means until no centroid moves any more."""
-    dataset = archive(spark, data_dir)
+    dataset = inputs.archive(spark, data_dir)
     fit = training.fit_lloyd(dataset.points, dataset.class_means, AMPLE_UPDATES, ON_MOVEMENT)
     return fit.to_frame(spark).select("cluster_id", "centroid", "n", "updates", "cost")
 
@@ -126,8 +128,10 @@ def cluster_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_each_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of up to three clusters for the traffic of every host."""
-    points = inputs.unlabelled_archive(spark, data_dir).points
-    models = cluster_each_group(points, "host_id", 3, id_col="conn_id")
+    dataset = inputs.unlabelled_archive(spark, data_dir)
+    models = cluster_each_group(
+        dataset.points, "host_id", k=3, id_col="conn_id", sized_by=dataset.records
+    )
     return models.withColumnRenamed("seed_id", "seed_conn_id")
 
 

@@ -20,12 +20,15 @@ _LINE_ITEM_FEATURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax", "
 
 def damped_updates(batches: str) -> str:
     """The recursive table `steps`: mini-batch updates on rows of (batch_no, x), counting from 1."""
-    moved = vector("centroid[{i}] + coalesce((mean[{i}] - centroid[{i}]) / sqrt(n_seen + n + 1), 0)", 15)
+    shift = "coalesce((mean[{i}] - centroid[{i}]) / sqrt(n_seen + n + 1), 0)"
+    moved = vector("centroid[{i}] + " + shift, 15)
     return f"""
     steps AS (
         SELECT 0 AS updates, cluster_id, centroid, 0::BIGINT AS n_seen FROM start_centroids
         UNION ALL (
-            WITH batch AS (SELECT x FROM {batches} WHERE batch_no = (SELECT max(updates) + 1 FROM steps)),
+            WITH batch AS (
+                SELECT x FROM {batches} WHERE batch_no = (SELECT max(updates) + 1 FROM steps)
+            ),
             totals AS (
                 SELECT cluster_id, count(*) AS n, {vector("avg(x[{i}])", 15)} AS mean
                 FROM {nearest("batch", "steps")} GROUP BY cluster_id
@@ -43,7 +46,8 @@ ONE_LLOYD_UPDATE = f"""
 
 LLOYD_FIT = f"""
     WITH RECURSIVE {POINTS}, {lloyd("points", "start_centroids", 15, 1000)}
-    SELECT cluster_id, centroid, n, updates, cost, if({COST_STALLS}, 'cost', 'budget') AS stop_reason
+    SELECT cluster_id, centroid, n, updates, cost,
+           if({COST_STALLS}, 'cost', 'budget') AS stop_reason
     FROM fitted
 """
 
@@ -85,10 +89,12 @@ FULL_BATCH_FIT = f"""
     ),
     last_update AS (
         SELECT updates, cost FROM costs JOIN trailing_costs USING (updates)
-        WHERE updates = 50 OR (updates >= 5 AND (old_cost - cost) / greatest(old_cost, 1e-12) <= 0.01)
+        WHERE updates = 50
+           OR (updates >= 5 AND (old_cost - cost) / greatest(old_cost, 1e-12) <= 0.01)
         ORDER BY updates LIMIT 1
     )
-    SELECT cluster_id, centroid, n_seen, steps.updates, cost FROM steps JOIN last_update USING (updates)
+    SELECT cluster_id, centroid, n_seen, steps.updates, cost
+    FROM steps JOIN last_update USING (updates)
 """
 
 EMBEDDING_CLUSTERS = f"""

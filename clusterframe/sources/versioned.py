@@ -9,10 +9,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterframe.sources.files import create_marker, matching_paths
+from clusterframe.sources.scratch import new_folder
 
 _MARKER = "_PUBLISHED"
 
@@ -24,6 +26,11 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str) -> Self:
+        """An empty one inside the session's shared folder."""
+        return cls(spark, new_folder(spark, purpose))
+
     def versions(self) -> dict[int, str]:
         """The path of every complete version by its number, in rising order."""
         markers = matching_paths(self.spark, self.root, f"v*-*/{_MARKER}")

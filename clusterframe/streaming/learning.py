@@ -37,8 +37,10 @@ def stream_minibatch(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         versions = results(batch.sparkSession, output)
-        if not versions.has(batch_id + 1):
-            state = batch.sparkSession.read.schema(schema).parquet(f"{versions.path(batch_id)}/table")
-            versions.publish(batch_id + 1, table=minibatch_step(batch, state, 1.0).select(schema.names))
+        if versions.has(batch_id + 1):
+            return
+        state = batch.sparkSession.read.schema(schema).parquet(f"{versions.path(batch_id)}/table")
+        updated = minibatch_step(batch, state, fraction=1.0)
+        versions.publish(batch_id + 1, table=updated.select(schema.names))
 
     return start(points.writeStream.foreachBatch(update), output, interval)

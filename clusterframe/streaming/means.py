@@ -1,9 +1,9 @@
 """Each cluster's size and mean over a stream in which later messages correct earlier ones.
 
 Spark's state holds the message that currently counts for each connection. A newer one is emitted
-with the sign +1 and the one it displaces with -1, and a streaming aggregate adds them up, so a batch
-costs the same however long the stream has run. The sums are decimals: unlike doubles, they return
-to exactly where they were when a message is taken back.
+with the sign +1 and the one it displaces with -1, and a streaming aggregate adds them up, so a
+batch costs the same however long the stream has run. The sums are decimals: unlike doubles, they
+return to exactly where they were when a message is taken back.
 """
 
 from collections.abc import Iterable, Iterator
@@ -90,11 +90,14 @@ def _message_layout(dim: int) -> np.dtype:
 
 def _newest(messages: np.ndarray) -> np.ndarray:
     """The newest message of each connection, in the order of the connection ids."""
-    ordered = messages[np.lexsort([messages[name] for name in ("msg_id", "received_at", "conn_id")])]
+    order = np.lexsort((messages["msg_id"], messages["received_at"], messages["conn_id"]))
+    ordered = messages[order]
     return ordered[np.append(ordered["conn_id"][:-1] != ordered["conn_id"][1:], True)]
 
 
-def _newest_in_batch(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _newest_in_batch(
+    layout: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Pack messages by state entry. A hot connection sends one message per batch to the shuffle."""
     for batch in batches:
         messages = np.empty(batch.num_rows, layout)
@@ -102,7 +105,8 @@ def _newest_in_batch(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Ite
             messages[name] = batch[name].to_numpy()
         messages["features"] = to_matrix(batch["features"], finite=False)
         messages = _newest(messages)
-        entries, starts = np.unique(messages["conn_id"] // _CONNECTIONS_PER_ENTRY, return_index=True)
+        entry_of = messages["conn_id"] // _CONNECTIONS_PER_ENTRY
+        entries, starts = np.unique(entry_of, return_index=True)
         packed = [part.tobytes() for part in np.split(messages, starts[1:])]
         yield pa.record_batch({"entry": entries, "messages": packed})
 

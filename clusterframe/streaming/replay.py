@@ -28,14 +28,15 @@ def replay_by_day(
     spark = rows.sparkSession
     staged = VersionedFolder(spark, f"{folder}/staged")
     if not staged.versions():
-        days = rows.withColumn("day", F.unix_date(F.col(time_col).cast("date")))
+        dated = rows.withColumn("day", F.unix_date(F.col(time_col).cast("date")))
         with staged.new_version() as path:
-            days.where("day IS NOT NULL").write.partitionBy("day").parquet(path)
+            dated.where("day IS NOT NULL").write.partitionBy("day").parquet(path)
     inbox = f"{folder}/inbox"
     arrivals = stream_files(spark, f"{inbox}/*", schema)
-    if matching_paths(spark, inbox, "*") or not matching_paths(spark, staged.path(), "day=*"):
-        start_job(arrivals).awaitTermination()
-    waiting = {int(path.rpartition("=")[2]): path for path in matching_paths(spark, staged.path(), "day=*")}
-    for day, path in sorted(waiting.items()):
+    days = matching_paths(spark, staged.path(), "day=*")
+    waiting = sorted((int(path.rpartition("=")[2]), path) for path in days)
+    if matching_paths(spark, inbox, "*") or not waiting:
+        start_job(arrivals).awaitTermination()  # Finish a day that was delivered before.
+    for day, path in waiting:
         move_folder(spark, path, f"{inbox}/{day}")
         start_job(arrivals).awaitTermination()

@@ -60,7 +60,9 @@ def stream_hourly_costs(
         .selectExpr("msg_id", f"{hour} AS hour_start", "cluster_id", "dist2")
         .dropDuplicates(["msg_id"])
         .groupBy("hour_start", "cluster_id")
-        .agg(F.count("*").alias("n"), F.avg("dist2").alias("cost"), F.max("dist2").alias("max_dist2"))
+        .agg(
+            F.count("*").alias("n"), F.avg("dist2").alias("cost"), F.max("dist2").alias("max_dist2")
+        )
     )
     with state_on_disk(messages.sparkSession):
         return publish_after_each_batch(totals, output, interval)

@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
@@ -7,6 +7,7 @@ from clusterframe import Centroids
 from clusterframe.queries.inputs import archive, class_model
 from clusterframe.session import build_session
 from clusterframe.sources.small import MAX_ROWS_SETTING
+from tests.frames import session_setting
 from tests.odd_tables import write_odd_tables
 
 # Tiny jobs end before the optimizing compiler or a growing heap would pay off.
@@ -47,16 +48,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def broadcast_bound(spark):
     """Lowers the bound on collected rows, so that small tables take the paths of large ones."""
-
-    @contextmanager
-    def lowered(rows):
-        spark.conf.set(MAX_ROWS_SETTING, rows)
-        try:
-            yield
-        finally:
-            spark.conf.unset(MAX_ROWS_SETTING)
-
-    return lowered
+    return partial(session_setting, spark, MAX_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

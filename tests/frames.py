@@ -36,6 +36,20 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def session_setting(spark, name: str, value):
+    """Changes a setting inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _as_array(values: list) -> np.ndarray:
     try:
         return np.array(values)

@@ -52,7 +52,8 @@ def test_a_distance_does_not_depend_on_the_batch():
 
 def test_sums_by_cluster_keep_empty_clusters():
     values = np.array([[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]])
-    assert sum_by_cluster(values, np.array([2, 0, 2]), 4).tolist() == [[3, 4], [0, 0], [6, 8], [0, 0]]
+    sums = sum_by_cluster(values, np.array([2, 0, 2]), 4)
+    assert sums.tolist() == [[3, 4], [0, 0], [6, 8], [0, 0]]
 
 
 def test_matrix_survives_the_trip_through_a_sliced_list_column():

@@ -28,7 +28,9 @@ def test_a_sample_does_not_depend_on_the_partitioning(spark):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
-@pytest.mark.parametrize(("id_col", "fraction"), [("label", 0.5), ("absent", 0.5), ("id", 0), ("id", 2)])
+@pytest.mark.parametrize(
+    ("id_col", "fraction"), [("label", 0.5), ("absent", 0.5), ("id", 0), ("id", 2)]
+)
 def test_sampling_needs_integer_ids_and_a_proper_fraction(tiny, id_col, fraction):
     with pytest.raises(InvalidInput):
         sample_rows(tiny, id_col, fraction, 1)

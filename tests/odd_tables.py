@@ -159,10 +159,8 @@ def _models() -> dict[str, list[dict]]:
     fine = np.random.default_rng(2).normal(0, 3, (300, 15)).tolist()
 
     def snapshot(number: int, factor: float, model: list[dict] = start) -> list[dict]:
-        return [
-            {**row, "snapshot_no": np.int32(number), "centroid": np.multiply(row["centroid"], factor)}
-            for row in model
-        ]
+        moved = ({**row, "centroid": np.multiply(row["centroid"], factor)} for row in model)
+        return [{**row, "snapshot_no": np.int32(number)} for row in moved]
 
     renamed = [{**row, "cluster_id": row["cluster_id"] + 100} for row in start]
     return {

@@ -1,6 +1,6 @@
 from clusterframe import shuffle_rows
 from clusterframe.operators.ordering import latest_per_key, rank_rows, shuffle_with_positions
-from tests.frames import columns_of, plan_of
+from tests.frames import columns_of, plan_of, session_setting
 
 
 def test_one_seed_gives_one_order_however_the_rows_are_split(spark):
@@ -21,11 +21,8 @@ def test_positions_follow_the_stored_order_after_a_single_shuffle(spark):
 
 def test_ranks_continue_across_partitions(spark):
     rows = spark.range(0, 900, 1, 7).selectExpr("id % 3 AS kind", "-id AS value")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         ranked = rank_rows(rows, "value", "place", by=["kind"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert columns_of(ranked, "kind", "value")["place"].tolist() == list(range(300)) * 3
 
 

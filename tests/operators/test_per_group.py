@@ -4,9 +4,10 @@ import pytest
 from clusterframe import cluster_each_group
 from tests import brute_force
 from tests.compare import assert_same_table
-from tests.frames import blobs, columns_of, points_frame
+from tests.frames import blobs, columns_of, points_frame, session_setting
 
-SIZES = {"hot": 300, "warm": 80, "a": 16, "b": 16, "c": 21, "pair": 2, "one": 1, "copies": 60, None: 5}
+SIZES = {"hot": 300, "warm": 80, "a": 16, "b": 16, "c": 21, "pair": 2, "one": 1}
+SIZES |= {"copies": 60, None: 5}
 GROUPS = np.repeat(list(SIZES), list(SIZES.values()))
 VECTORS = np.where((GROUPS == "copies")[:, None], 0.1, blobs(len(GROUPS)))
 
@@ -32,10 +33,14 @@ def test_large_groups_get_the_same_models_without_being_gathered(points):
     assert_same_table(spread.toArrow(), cluster_each_group(points, "host", 3).toArrow())
 
 
+def test_many_large_groups_are_trained_in_waves(points, broadcast_bound):
+    usable = points.where("host != 'warm'")
+    with broadcast_bound(2):
+        waves = cluster_each_group(usable, "host", 2, 1, max_task_rows=50, sized_by=points)
+    assert_same_table(waves.toArrow(), cluster_each_group(usable, "host", 2, 1).toArrow())
+
+
 def test_groups_may_straddle_batches(spark, points):
     expected = cluster_each_group(points, "host", 3).toArrow()
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
-    try:
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 16):
         assert_same_table(cluster_each_group(points, "host", 3).toArrow(), expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

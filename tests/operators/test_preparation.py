@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from clusterframe import (
     InvalidInput,
@@ -12,6 +13,7 @@ from clusterframe import (
     prepare_dataset,
     standardize,
 )
+from clusterframe.operators.categories import fit_dictionary
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scaling import GroupScaler
 from clusterframe.sources.versioned import VersionedFolder
@@ -31,7 +33,9 @@ def records(spark):
         (4, "arp", 900, float("nan"), "ghost"),
         (5, None, None, 0.1, "normal"),
     ]
-    return spark.createDataFrame(rows, "id long, proto string, n_bytes long, urgent double, label string")
+    return spark.createDataFrame(
+        rows, "id long, proto string, n_bytes long, urgent double, label string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -91,13 +95,28 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(
         saved = VersionedFolder(spark, str(tmp_path))
         saved.publish(**large.encoder.tables())
         loaded = Encoder.read(spark, saved.path())
-    assert loaded.dictionary.has_tail
-    assert sorted(loaded.dictionary.commonest["category"].to_pylist()) == ["usual", "web"]
+    assert loaded.dictionary.long_tailed == ("service",)
+    assert sorted(loaded.dictionary.commonest["category"].to_pylist()) == ["odd", "usual", "web"]
     assert_same_table(large.points.toArrow(), small.points.toArrow())
     assert_same_table(loaded.transform(later).toArrow(), small.encoder.transform(later).toArrow())
     assert_close(large.class_means.vectors, small.class_means.vectors)
 
 
+def test_several_long_tails_with_nulls_are_coded_like_short_ones(long_tailed, broadcast_bound):
+    records = long_tailed.withColumn("user", F.expr("if(id % 2 = 0, 'root', nullif(hex(id), 'F'))"))
+    with broadcast_bound(30):
+        coded, dictionary = encode_categories(records)
+    expected_coded, expected_dictionary = encode_categories(records)
+    assert_same_table(coded.toArrow(), expected_coded.toArrow())
+    assert_same_table(dictionary.toArrow(), expected_dictionary.toArrow())
+
+
+def test_long_texts_count_against_the_broadcast_bound(spark, broadcast_bound):
+    essays = spark.range(3).selectExpr("repeat(string(id), 5000) AS essay")
+    with broadcast_bound(30):
+        assert fit_dictionary(essays, ["essay"]).commonest.num_rows == 0
+
+
 def test_unusable_records_fail_clearly(records):
     with pytest.raises(TooFewPoints):
         prepare_dataset(records.where("id > 3"), FEATURES)
@@ -107,6 +126,8 @@ def test_unusable_records_fail_clearly(records):
         prepare_dataset(records, ["n_bytes"]).class_table()
     with pytest.raises(InvalidInput, match="encode_categories"):
         assemble_features(records, FEATURES)
+    with pytest.raises(SparkRuntimeException, match="not finite"):
+        assemble_features(records, ["urgent"]).collect()
 
 
 def test_scaler_uses_the_population_deviation(tiny):
@@ -125,7 +146,8 @@ def test_group_scalers_beyond_the_bound_are_joined(spark, broadcast_bound):
     vectors, groups = blobs(60), np.arange(60) % 6
     points = points_frame(spark, vectors, site=groups)
     with broadcast_bound(2):
-        scaled = columns_of(GroupScaler.fit(points, "site", 3).standardize(points), "id")["features"]
+        scaler = GroupScaler.fit(points, "site", 3)
+    scaled = columns_of(scaler.standardize(points), "id")["features"]
     for group in range(6):
         own = vectors[groups == group]
         assert_close(scaled[groups == group], (own - own.mean(axis=0)) / own.std(axis=0))

@@ -27,7 +27,9 @@ def test_a_tied_majority_goes_to_the_first_label(spark):
 
 def test_silhouette_is_zero_for_a_loner_and_for_a_lone_cluster(spark):
     points = points_frame(spark, [[0], [1], [10]])
-    two = columns_of(cluster_silhouette(points, Centroids.numbered([[0], [10], [99]])), "cluster_id")
+    two = columns_of(
+        cluster_silhouette(points, Centroids.numbered([[0], [10], [99]])), "cluster_id"
+    )
     assert_close(two["silhouette"], [(99 / 100 + 80 / 81) / 2, 0])
     assert tuple(cluster_silhouette(points, Centroids.numbered([[0]])).first()) == (0, 3, 0)
 
@@ -43,4 +45,5 @@ def test_exemplars_count_copies_from_every_partition(spark):
 def test_drift_against_an_empty_period(spark):
     assigned = spark.createDataFrame([(0, 2.0), (0, 4.0)], "cluster_id long, dist2 double")
     report = cluster_drift(spark.range(2).toDF("cluster_id"), old=assigned, new=assigned.limit(0))
-    assert sorted(map(tuple, report.collect())) == [(0, 2, 1, 3, 0, 0, None), (1, 0, 0, None, 0, 0, None)]
+    rows = sorted(map(tuple, report.collect()))
+    assert rows == [(0, 2, 1, 3, 0, 0, None), (1, 0, 0, None, 0, 0, None)]

@@ -25,8 +25,10 @@ from tests.frames import blobs, columns_of, plan_of, points_frame
 def test_distances_are_squared_and_ties_go_to_the_lowest_id(tiny, tiny_seeds):
     distances = columns_of(centroid_distances(tiny, tiny_seeds), "id", "cluster_id")["dist2"]
     assert distances.reshape(5, 3)[[1, 4]].tolist() == [[4, 104, 19604], [26, 26, 18826]]
-    assert columns_of(assign_clusters(tiny, tiny_seeds), "id")["cluster_id"].tolist() == [0, 0, 1, 1, 0]
-    assert columns_of(nearest_distance(tiny, tiny_seeds), "id")["dist2"].tolist() == [0, 4, 0, 4, 26]
+    assigned = columns_of(assign_clusters(tiny, tiny_seeds), "id")
+    assert assigned["cluster_id"].tolist() == [0, 0, 1, 1, 0]
+    measured = columns_of(nearest_distance(tiny, tiny_seeds), "id")
+    assert measured["dist2"].tolist() == [0, 4, 0, 4, 26]
 
 
 def test_aggregates_keep_empty_clusters(spark, tiny, tiny_seeds):
@@ -37,7 +39,8 @@ def test_aggregates_keep_empty_clusters(spark, tiny, tiny_seeds):
 
 
 def test_baseline_uses_the_nearest_class_mean_not_the_own(tiny):
-    assert columns_of(label_centroids(tiny), "cluster_id")["centroid"].tolist() == [[0, 0], [6.25, 1.25]]
+    means = columns_of(label_centroids(tiny), "cluster_id")
+    assert means["centroid"].tolist() == [[0, 0], [6.25, 1.25]]
     assert_close(tuple(baseline_cost(tiny, "label").first()), (2, 5, 7.175))
 
 
@@ -67,11 +70,14 @@ def test_a_model_beyond_the_bound_is_applied_in_slices(spark, broadcast_bound):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0]), (0, [2.0])], [(0, [1.0]), (1, [1.0, 2.0])]])
 def test_empty_ambiguous_and_ragged_models_are_refused(spark, tiny, rows):
     with pytest.raises(InvalidInput):
-        assign_clusters(tiny, spark.createDataFrame(rows, "cluster_id long, centroid array<double>"))
+        assign_clusters(
+            tiny, spark.createDataFrame(rows, "cluster_id long, centroid array<double>")
+        )
 
 
 @pytest.mark.parametrize(
-    ("vector", "message"), [([1, 2, 3], "3 dimensions, the model has 2"), ([1, np.nan], "non-finite")]
+    ("vector", "message"),
+    [([1, 2, 3], "3 dimensions, the model has 2"), ([1, np.nan], "non-finite")],
 )
 def test_bad_points_fail_the_job(spark, tiny_seeds, vector, message):
     with pytest.raises(PythonException, match=message):
@@ -87,7 +93,8 @@ def test_cost_of_no_points_fails_clearly(tiny, tiny_seeds):
 def test_approximate_search_keeps_its_error_even_without_structure(spark, dim):
     rng = np.random.default_rng(dim)
     vectors, centroids = np.tile(rng.normal(size=(4000, dim)), (2, 1)), rng.normal(size=(2000, dim))
-    got = columns_of(approx_assign_clusters(points_frame(spark, vectors), Centroids.numbered(centroids)), "id")
+    points, model = points_frame(spark, vectors), Centroids.numbered(centroids)
+    got = columns_of(approx_assign_clusters(points, model), "id")
     best, least = brute_force.nearest(vectors[:4000], centroids)
     assert (got["cluster_id"][:4000] == got["cluster_id"][4000:]).all()
     assert (got["cluster_id"][:4000] == best).mean() >= 0.95

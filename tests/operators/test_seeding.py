@@ -24,11 +24,17 @@ from tests import brute_force
 from tests.compare import assert_close
 from tests.frames import blobs, columns_of, points_frame
 
-BY_MASS = [init_plus_plus, partial(seed_candidates, oversampling=3), partial(init_parallel, oversampling=3)]
+BY_MASS = [
+    init_plus_plus,
+    partial(seed_candidates, oversampling=3),
+    partial(init_parallel, oversampling=3),
+]
 
 
 def race_in_memory(vectors, k, weights, seed):
-    picks = Segments(vectors, np.array([0])).pick_plus_plus(k, np.arange(len(vectors)), weights, seed)
+    picks = Segments(vectors, np.array([0])).pick_plus_plus(
+        k, np.arange(len(vectors)), weights, seed
+    )
     return picks[0].tolist()
 
 
@@ -49,8 +55,8 @@ def test_the_race_picks_with_the_probabilities_of_k_means_plus_plus():
 @pytest.mark.parametrize("fetched", [1, 7, 10_000])
 def test_picks_do_not_depend_on_how_many_points_a_scan_fetches(spark, broadcast_bound, fetched):
     vectors, weights = blobs(400), np.random.default_rng(1).pareto(1, 400)
-    points = points_frame(spark, vectors, weight=weights)
-    with broadcast_bound(fetched), PointBlocks.pack(points, id_col="id", weight_col="weight") as blocks:
+    points = points_frame(spark, vectors, w=weights)
+    with broadcast_bound(fetched), PointBlocks.pack(points, id_col="id", weight_col="w") as blocks:
         found = pick_plus_plus(blocks, [Seeding("plus_plus", 9, seed=seed) for seed in range(20)])
     for seed, picks in enumerate(found):
         assert picks.ids.tolist() == race_in_memory(vectors, 9, weights, seed)
@@ -60,7 +66,9 @@ def test_picks_do_not_depend_on_how_many_points_a_scan_fetches(spark, broadcast_
 def test_unusable_total_mass_makes_picks_uniform_but_still_distinct(spark, weight):
     vectors, weights = np.repeat(np.arange(0.0, 60, 10), 3)[:, None], np.full(18, weight)
     weights[0] = 1.0
-    picks = columns_of(init_plus_plus(points_frame(spark, vectors, w=weights), 6, "w"), "cluster_id")
+    picks = columns_of(
+        init_plus_plus(points_frame(spark, vectors, w=weights), 6, "w"), "cluster_id"
+    )
     assert sorted(picks["centroid"].ravel()) == [0, 10, 20, 30, 40, 50]
     assert picks["id"].tolist() == race_in_memory(vectors, 6, weights, 42)
 
@@ -93,7 +101,9 @@ def test_weights_settle_ties_by_rank_across_many_sampling_rounds(spark):
 
 
 def test_sampling_goes_on_until_there_are_k_candidates(spark):
-    found = columns_of(seed_candidates(points_frame(spark, blobs(50)), 6, oversampling=0.7, rounds=1))
+    found = columns_of(
+        seed_candidates(points_frame(spark, blobs(50)), 6, oversampling=0.7, rounds=1)
+    )
     last = found["round_no"].max()
     assert (found["round_no"] < last).sum() < 6 <= len(found["round_no"])
     assert set(found["round_no"]) == set(range(last + 1))

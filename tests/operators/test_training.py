@@ -25,7 +25,9 @@ AFTER_ONE_UPDATE = [[5 / 3, 1], [10, 1], [100, 100]]
 
 
 def test_an_empty_cluster_stays_where_it_is(tiny, tiny_seeds):
-    assert_close(columns_of(lloyd_step(tiny, tiny_seeds), "cluster_id")["centroid"], AFTER_ONE_UPDATE)
+    assert_close(
+        columns_of(lloyd_step(tiny, tiny_seeds), "cluster_id")["centroid"], AFTER_ONE_UPDATE
+    )
 
 
 def test_history_starts_with_the_cost_of_the_seeds(spark, tiny, tiny_seeds):

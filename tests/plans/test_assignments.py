@@ -7,7 +7,9 @@ from clusterframe.sources import versioned
 from tests.compare import assert_matches_sql, assert_same_table
 
 
-def test_order_repeats_and_compaction_do_not_matter(spark, odd_dir, odd_archive, odd_model, tmp_path):
+def test_order_repeats_and_compaction_do_not_matter(
+    spark, odd_dir, odd_archive, odd_model, tmp_path
+):
     messages = feed(spark, odd_dir)
     table = AssignmentTable(odd_model, str(tmp_path), max_pending_merges=1)
     table.create(odd_archive.records)

@@ -1,7 +1,14 @@
 import numpy as np
 import pytest
 
-from clusterframe import Centroids, InvalidInput, RecordModel, Seeding, TooFewPoints, cluster_records
+from clusterframe import (
+    Centroids,
+    InvalidInput,
+    RecordModel,
+    Seeding,
+    TooFewPoints,
+    cluster_records,
+)
 from clusterframe.plans.clustering import fit_resumable, refit
 from clusterframe.plans.detection import classify, fit_classifier, fit_outlier_model, flag_outliers
 from clusterframe.plans.experiments import compare_inits, sweep_oversampling, time_by_partitions
@@ -14,7 +21,8 @@ def test_a_later_run_reproduces_the_assignments_from_the_saved_model(spark, odd_
     _, results = cluster_records(odd_archive, "conn_id", str(tmp_path), k=4, rounds=2)
     rescored = RecordModel.load(spark, f"{tmp_path}/model").assign(odd_archive.records)
     assert_same_table(
-        results.read("assignments").toArrow(), rescored.select("conn_id", "cluster_id", "dist2").toArrow()
+        results.read("assignments").toArrow(),
+        rescored.select("conn_id", "cluster_id", "dist2").toArrow(),
     )
     assert results.read("quarantine").count() == 4
 
@@ -35,7 +43,9 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
     resumed = fit_resumable(points, start, 4, folder).toArrow()
     finished = saved.versions()
     assert early.items() <= finished.items()
-    assert_same_table(resumed, fit_resumable(points, start, 4, str(tmp_path / "unbroken")).toArrow())
+    assert_same_table(
+        resumed, fit_resumable(points, start, 4, str(tmp_path / "unbroken")).toArrow()
+    )
     assert_same_table(fit_resumable(points, start, 4, folder).toArrow(), resumed)
     assert saved.versions() == finished
 
@@ -75,8 +85,8 @@ def test_a_sweep_without_sampling_scores_one_random_point(tiny):
 
 
 def test_partition_counts_change_only_the_time(spark):
-    points = points_frame(spark, blobs(500))
-    report = columns_of(time_by_partitions(points, Seeding("random", 4), [2, 36], iterations=2))
+    points, seeds = points_frame(spark, blobs(500)), Centroids.numbered(blobs(4))
+    report = columns_of(time_by_partitions(points, seeds, [2, 36], iterations=2))
     assert report["partitions"].tolist() == [2, 36]
     for trainer in ("lloyd", "minibatch"):
         assert_close(*report[f"{trainer}_cost"])

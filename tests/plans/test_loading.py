@@ -4,7 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from clusterframe import TooFewPoints
-from clusterframe.plans.loading import ingest_lines, prepare_records, validate_points, write_shuffled
+from clusterframe.plans.loading import (
+    ingest_lines,
+    prepare_records,
+    validate_points,
+    write_shuffled,
+)
 from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_LINE
 from clusterframe.sources.tables import read_table
 
@@ -34,11 +39,14 @@ def test_every_row_is_either_accepted_or_quarantined_whole(spark, odd_dir, tmp_p
 def test_a_table_without_valid_points_fails_but_keeps_the_reasons(spark, tiny, tmp_path):
     with pytest.raises(TooFewPoints):
         validate_points(tiny, 3, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/*/quarantine").where("reason = 'wrong_length'").count() == 5
+    rejects = spark.read.parquet(f"{tmp_path}/*/quarantine")
+    assert rejects.where("reason = 'wrong_length'").count() == 5
 
 
 def test_prepared_vectors_are_stored_in_shuffled_order(odd_archive, tmp_path):
-    prepared = prepare_records(odd_archive.records, CONNECTION_FEATURES, "conn_id", "label", str(tmp_path))
+    prepared = prepare_records(
+        odd_archive.records, CONNECTION_FEATURES, "conn_id", "label", str(tmp_path)
+    )
     keys = stored_order(prepared, "vectors", "shuffle_key")
     assert keys == sorted(keys) and len(keys) == odd_archive.encoder.scaler.n
     assert sorted(stored_order(prepared, "quarantine", "conn_id")) == [102, 103, 104, 105]

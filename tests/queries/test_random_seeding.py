@@ -23,7 +23,8 @@ def test_random_seeds_are_different_points_from_all_over_the_table(spark, data_d
 def test_plus_plus_picks_in_proportion_to_mass(spark, data_dir, points, weighted):
     job = seeding.init_plus_plus_weighted if weighted else seeding.init_plus_plus
     got = columns_of(job(spark, data_dir), "cluster_id")
-    reported, rows = got["mass" if weighted else "dist2"], np.searchsorted(points["point_id"], got["point_id"])
+    reported = got["mass" if weighted else "dist2"]
+    rows = np.searchsorted(points["point_id"], got["point_id"])
     assert (got["centroid"] == points["x"][rows]).all()
     assert len(np.unique(got["centroid"], axis=0)) == 50 and reported[0] is None
     lighter_shares, dist2 = [], np.inf
@@ -91,5 +92,7 @@ def assert_candidates(got, vectors, oversampling):
 
 def count_near_ties(vectors, centroids):
     _, least = brute_force.nearest(vectors, centroids)
-    close = sum(((vectors - centroid) ** 2).sum(axis=1) <= least * (1 + 1e-9) for centroid in centroids)
+    close = sum(
+        ((vectors - centroid) ** 2).sum(axis=1) <= least * (1 + 1e-9) for centroid in centroids
+    )
     return (close > 1).sum()

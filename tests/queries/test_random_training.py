@@ -52,7 +52,8 @@ def test_model_of_a_tenth_is_scored_on_all_points(spark, data_dir, points, start
     cluster, dist2 = brute_force.nearest(points["x"], got["centroid"])
     assert (got["n"] == np.bincount(cluster, minlength=50)).all()
     assert_close(got["total_cost"], np.bincount(cluster, dist2, 50))
-    assert (got["n_sampled"] <= got["n"]).all() and abs(got["n_sampled"].sum() - n / 10) <= 2 * n**0.5
+    assert (got["n_sampled"] <= got["n"]).all()
+    assert abs(got["n_sampled"].sum() - n / 10) <= 2 * n**0.5
     assert dist2.mean() < brute_force.cost(points["x"], start)
 
 

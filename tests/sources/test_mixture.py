@@ -22,7 +22,9 @@ def test_true_centres_cost_about_one_per_dimension_and_training_does_no_worse(sp
 
 
 def test_the_seed_alone_decides_the_points_and_nothing_is_shuffled(spark):
-    mixtures = [gaussian_mixture(spark, 3, 2, 2, standardize=False, seed=seed) for seed in (1, 1, 2)]
+    mixtures = [
+        gaussian_mixture(spark, 3, 2, 2, standardize=False, seed=seed) for seed in (1, 1, 2)
+    ]
     first, again, other = (columns_of(mixture.points, "id")["features"] for mixture in mixtures)
     assert (first == again).all() and not np.isin(first, other).any()
     assert "Exchange hashpartitioning" not in plan_of(mixtures[0].points)
