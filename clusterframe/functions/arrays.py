@@ -1,13 +1,26 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Running NumPy on Arrow batches: list columns as matrices, and functions of them."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from clusterframe.errors import require
 
 _ADVICE = "; pass the table through valid_points first"
 
 
+def costly_udf(returns: DataType | str) -> Callable:
+    """Decorate a function of Arrow arrays that Spark must evaluate only once per row.
+
+    The optimizer copies a deterministic function into every filter on its result, including the
+    null checks that it infers from joins. Declaring it nondeterministic prevents that.
+    """
+    return lambda function: F.arrow_udf(function, returns).asNondeterministic()
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, finite: bool = True) -> np.ndarray:
     """View a list column as a matrix of doubles with one row per vector.
 

@@ -13,7 +13,8 @@ from clusterframe.functions.arrays import to_matrix
 WHOLE_TABLE = 0
 
 BLOCK_SCHEMA = (
-    "group long, size long, dim long, ids binary, weights binary, vectors binary, notes binary"
+    "group long, size long, dim long, dtype string, "
+    "ids binary, weights binary, vectors binary, notes binary"
 )
 
 _BLOCK_ROWS = 2048
@@ -36,10 +37,11 @@ def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The resulting rows have the columns of `BLOCK_SCHEMA`, and `kept`.
     """
     for batch in batches:
-        groups, vectors = _column(batch, "group", WHOLE_TABLE), to_matrix(batch["vector"])
+        vectors = _narrowed(to_matrix(batch["vector"]))
+        layout = {"dim": vectors.shape[1], "dtype": vectors.dtype.name}
         ids, weights = _column(batch, "id", 0), _column(batch, "weight", 1.0)
-        for group, rows in _block_rows(groups):
-            row = {"group": group, "size": len(rows), "dim": vectors.shape[1]}
+        for group, rows in _block_rows(_column(batch, "group", WHOLE_TABLE)):
+            row = {"group": group, "size": len(rows), **layout}
             for name, values in (("ids", ids), ("weights", weights), ("vectors", vectors)):
                 row[name] = pa.compress(values[rows], _CODEC, asbytes=True)
             kept = _serialize(batch["kept"].take(rows)) if "kept" in batch.schema.names else b""
@@ -50,14 +52,16 @@ def unpack(row: dict) -> Block:
     """The points in one row of `BLOCK_SCHEMA`."""
     size = row["size"]
 
-    def restore(name: str, dtype: type, width: int = 1) -> np.ndarray:
-        return np.frombuffer(pa.decompress(row[name], 8 * size * width, _CODEC), dtype)
+    def restore(name: str, dtype: str, width: int = 1) -> np.ndarray:
+        length = size * width * np.dtype(dtype).itemsize
+        return np.frombuffer(pa.decompress(row[name], length, _CODEC), dtype)
 
+    vectors = restore("vectors", row["dtype"], row["dim"]).astype(np.float64, copy=False)
     return Block(
         row["group"],
-        restore("ids", np.int64),
-        restore("weights", np.float64),
-        restore("vectors", np.float64, row["dim"]).reshape(size, -1),
+        restore("ids", "int64"),
+        restore("weights", "float64"),
+        vectors.reshape(size, -1),
         np.frombuffer(row["notes"]).reshape(-1, size),
     )
 
@@ -79,6 +83,13 @@ def as_batch(row: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row])
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision if that loses nothing, as for most stored embeddings."""
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    return narrow if (narrow == vectors).all() else vectors
+
+
 def _block_rows(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The rows of each group, in the fewest equal parts that fit a block."""
     for group in np.unique(groups):

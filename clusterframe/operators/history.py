@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clusterframe.errors import require
-from clusterframe.functions.arrays import to_matrix
+from clusterframe.functions.arrays import costly_udf, to_matrix
 from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, sample_rows
 from clusterframe.model import (
@@ -179,7 +179,7 @@ def _match_all(models: Sequence[Centroids]):
     searches = [NearestSearch(model.vectors) for model in models]
     ids = [model.ids for model in models]
 
-    @F.arrow_udf(ArrayType(MATCH))
+    @costly_udf(ArrayType(MATCH))
     def nearest_in_each_version(vectors: pa.Array) -> pa.Array:
         points = to_matrix(vectors)
         dist2 = np.empty((len(points), len(searches)))

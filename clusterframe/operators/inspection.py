@@ -40,8 +40,8 @@ def cluster_exemplars(
 ) -> DataFrame:
     """(cluster_id, place, id, copies, dist2): each cluster's `count` closest different records.
 
-    Records that are equal in all `features` count as one, under their lowest id. They are told
-    apart by their exact distance together with a 64-bit hash of the features.
+    Records that are equal in all `features` count as one, under their lowest id. They are
+    recognized by a 64-bit hash of the features.
     """
 
     def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,8 +55,8 @@ def cluster_exemplars(
     # before the shuffle. All copies of a record that does place get through.
     return (
         narrow.mapInArrow(contenders, narrow.schema)
-        .groupBy("cluster_id", "dist2", "_hash")
-        .agg(F.min(id_col).alias(id_col), F.count("*").alias("copies"))
+        .groupBy("cluster_id", "_hash")
+        .agg(*(F.min(name).alias(name) for name in (id_col, "dist2")), F.count("*").alias("copies"))
         .select("cluster_id", place.alias("place"), id_col, "copies", "dist2")
         .where(F.col("place") <= count)
     )

@@ -48,7 +48,7 @@ def cluster_each_group(
     seed: int = DEFAULT_SEED,
     id_col: str = "id",
     features_col: str = "features",
-    max_task_rows: int = 100_000,
+    max_task_rows: int = 50_000,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Seed by k-means++ and train by Lloyd updates within each non-null value of `group_col`.

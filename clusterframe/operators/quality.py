@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterframe.functions.arrays import to_matrix
+from clusterframe.functions.arrays import costly_udf, to_matrix
 from clusterframe.functions.distances import NearestSearch, paired_dist2
 from clusterframe.functions.vectors import collect_vector
 from clusterframe.model import Centroids
@@ -69,7 +69,7 @@ def cluster_silhouette(
     means = to_matrix(found["mean"])
     search = NearestSearch(model.vectors[np.searchsorted(model.ids, ids)])
 
-    @F.arrow_udf("cluster_id long, score double")
+    @costly_udf("cluster_id long, score double")
     def silhouette(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         own, _ = search(matrix)

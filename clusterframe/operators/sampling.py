@@ -16,8 +16,10 @@ from clusterframe.sources.small import max_broadcast_rows, require_within_bound
 
 _SCHEMA = "slot long, key double, id long, weight double, vector array<double>, mass double"
 
-# Samples of this many tasks are merged by one task of the next level.
+# The tasks' samples are merged on the cluster, this many at a time, until they hold at most this
+# many points or one sample per draw is left.
 _MERGE_FAN_IN = 256
+_MAX_UNMERGED_POINTS = 10_000
 
 
 class Draw(NamedTuple):
@@ -54,11 +56,6 @@ class Sample(NamedTuple):
         """The `size` points with the lowest keys; the lower id wins a tie."""
         return self.take(np.lexsort((self.ids, self.keys))[:size])
 
-    def joined(self, other: Self) -> Self:
-        """The points and the mass of both samples."""
-        columns = (np.concatenate(pair) for pair in zip(self[:-1], other[:-1]))
-        return type(self)(*columns, self.mass + other.mass)
-
 
 def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     """Serve all draws in one scan. No task emits more points than were asked for."""
@@ -66,11 +63,13 @@ def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     by_group = slots_by_group(draws)
 
     def keep_lowest(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        samples: dict[int, Sample] = {}
+        leaders = [_Leaders(draw) for draw in draws]
         for block in task_blocks:
             for slot in by_group[block.group]:
-                samples[slot] = _extend(samples.get(slot), draws[slot], block)
-        return (_as_batch(slot, sample) for slot, sample in samples.items() if len(sample.ids))
+                leaders[slot].consider(block)
+        for slot, own in enumerate(leaders):
+            if own.count:
+                yield _as_batch(slot, own.sample())
 
     table = _merge(blocks.scan(by_group, keep_lowest, _SCHEMA), blocks.tasks, draws).toArrow()
     slots, masses = table["slot"].to_numpy(), table["mass"].to_numpy()
@@ -84,12 +83,30 @@ def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     ]
 
 
-def _extend(sample: Sample | None, draw: Draw, block: Block) -> Sample:
-    keys, mass = draw.keys(block)
-    is_full = sample is not None and len(sample.keys) == draw.size
-    contenders = np.flatnonzero(keys <= sample.keys[-1] if is_full else keys < np.inf)
-    fresh = Sample(keys, block.ids, block.weights, block.vectors, mass).take(contenders)
-    return (fresh if sample is None else sample.joined(fresh)).lowest(draw.size)
+class _Leaders:
+    """The points of one task that may still be among the lowest of a draw."""
+
+    def __init__(self, draw: Draw):
+        self.count = 0
+        self._draw = draw
+        self._pieces: list[Sample] = []
+        self._mass = 0.0
+        self._cutoff = np.finfo(np.float64).max
+
+    def consider(self, block: Block) -> None:
+        keys, mass = self._draw.keys(block)
+        contenders = np.flatnonzero(keys <= self._cutoff)
+        points = Sample(keys, block.ids, block.weights, block.vectors, mass)
+        self._pieces.append(points.take(contenders))
+        self._mass += mass
+        self.count += len(contenders)
+        if self.count >= 2 * self._draw.size:
+            lowest = self.sample()
+            self._pieces, self._cutoff, self.count = [lowest], lowest.keys[-1], self._draw.size
+
+    def sample(self) -> Sample:
+        columns = map(np.concatenate, zip(*(piece[:-1] for piece in self._pieces)))
+        return Sample(*columns, self._mass).lowest(self._draw.size)
 
 
 def _as_batch(slot: int, sample: Sample) -> pa.RecordBatch:
@@ -102,7 +119,8 @@ def _as_batch(slot: int, sample: Sample) -> pa.RecordBatch:
 
 def _merge(samples: DataFrame, tasks: int, draws: Sequence[Draw]) -> DataFrame:
     """Merge the tasks' samples as a tree, until few enough are left to collect."""
-    few_enough = max(1, max_broadcast_rows(samples.sparkSession) // sum(d.size for d in draws))
+    max_points = min(_MAX_UNMERGED_POINTS, max_broadcast_rows(samples.sparkSession))
+    few_enough = max(1, max_points // sum(draw.size for draw in draws))
     if tasks <= few_enough:
         return samples
     size = F.expr(f"array({', '.join(str(draw.size) for draw in draws)})[slot]")

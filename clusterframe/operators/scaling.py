@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import TooFewPoints, require
-from clusterframe.functions.vectors import collect_vector, coordinates, scaled_vector, vector_of
+from clusterframe.functions.vectors import (
+    collect_vector,
+    compiled_apart,
+    coordinates,
+    scaled_vector,
+    vector_of,
+)
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import broadcast_if_small, collect_model
 
@@ -103,4 +109,5 @@ class GroupScaler:
             f"({term} - _mean[{axis}]) / _scale[{axis}]"
             for axis, term in enumerate(coordinates(col, self.dim))
         )
-        return rows.join(self.table, self.group_col).withColumn(col, scaled).select(*rows.columns)
+        joined = rows.join(self.table, self.group_col)
+        return joined.withColumn(col, compiled_apart(scaled)).select(*rows.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from clusterframe.functions.arrays import to_matrix
+from clusterframe.functions.arrays import costly_udf, to_matrix
 from clusterframe.functions.distances import NearestSearch, dist2_matrix, row_slices
 from clusterframe.model import Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
@@ -38,7 +38,7 @@ def match_array(dist2: np.ndarray, cluster_ids: np.ndarray, mask=None) -> pa.Str
 def match_with(search, ids: np.ndarray, features_col: str, strict: bool = True) -> Column:
     """The `MATCH` that a search finds for each vector; `ids` names the centroids it searches."""
 
-    @F.arrow_udf(MATCH)
+    @costly_udf(MATCH)
     def nearest_centroid(vectors: pa.Array) -> pa.Array:
         missing = vectors.is_null()
         present = ~missing.to_numpy(zero_copy_only=False)
@@ -61,7 +61,7 @@ def assign_clusters(
     """Add each point's nearest `cluster_id`, the lowest on a tie, and the squared distance `dist2`.
 
     If `strict`, a null or non-finite vector fails the job. Otherwise a null vector gets nulls, for
-    tables in which some rows could not be encoded.
+    tables in which some rows could not be encoded. Filter the points before, not after.
     """
     for number, model in enumerate(model_slices(centroids)):
         match = match_with(NearestSearch(model.vectors), model.ids, features_col, strict)
@@ -96,7 +96,7 @@ def assign_within_groups(
     models = Centroids.by_key(centroids, group_col)
     searches = {group: (NearestSearch(model.vectors), model.ids) for group, model in models.items()}
 
-    @F.arrow_udf(MATCH)
+    @costly_udf(MATCH)
     def nearest_in_own_group(groups: pa.Array, vectors: pa.Array) -> pa.Array:
         group_of, matrix = groups.to_numpy(), to_matrix(vectors)
         dist2, cluster = np.empty(len(matrix)), np.empty(len(matrix), np.int64)

@@ -1,0 +1,65 @@
+"""Finding each point's nearest k-means|| candidate without measuring the old candidates again."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from clusterframe.functions.distances import NearestSearch
+from clusterframe.functions.packing import Block
+
+# A point less than half the way to another candidate is closer to its own. This is half, squared,
+# less a margin for rounding.
+_SAFE_SHARE = 0.2499
+
+
+class Notes(NamedTuple):
+    """Where blocks remember each point's nearest among the first so many `candidates`.
+
+    Its number is in `row` of a block's notes, and the squared distance in the row after.
+    """
+
+    row: int
+    candidates: int
+
+
+class Locator:
+    """Combines a block's notes with a search of the candidates that were added since.
+
+    Candidates are numbered in the order of their arrival; ties go to the lexicographically first.
+    """
+
+    def __init__(self, candidates: np.ndarray, notes: Notes | None):
+        order, noted = lexicographic_order(candidates), notes.candidates if notes else 0
+        self._notes = notes
+        self._ranks = np.argsort(order)
+        self._newer = order[order >= noted]
+        self._search = NearestSearch(candidates[self._newer]) if len(self._newer) else None
+        gaps = self._search(candidates[:noted])[1] if self._search else np.full(noted, np.inf)
+        self._safe_dist2 = _SAFE_SHARE * gaps
+
+    def nearest(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each point's nearest candidate, and the squared distance."""
+        if self._notes is None:
+            position, dist2 = self._search(block.vectors)
+            return self._newer[position], dist2
+        number = block.notes[self._notes.row].astype(np.intp)
+        dist2 = block.notes[self._notes.row + 1].copy()
+        contested = np.flatnonzero(dist2 >= self._safe_dist2[number])
+        if len(contested):
+            position, new = self._search(block.vectors[contested])
+            rival, old = self._newer[position], dist2[contested]
+            ranks_first = self._ranks[rival] < self._ranks[number[contested]]
+            wins = (new < old) | ((new == old) & ranks_first)
+            number[contested[wins]], dist2[contested[wins]] = rival[wins], new[wins]
+        return number, dist2
+
+    def count(self, block: Block) -> np.ndarray:
+        """How many of the block's points are nearest to each candidate."""
+        return np.bincount(self.nearest(block)[0], minlength=len(self._ranks))
+
+
+def lexicographic_order(vectors: np.ndarray) -> np.ndarray:
+    """The row numbers sorted by the first coordinate, then by the second, and so on."""
+    order = np.argsort(vectors[:, 0])
+    first_decides = np.diff(vectors[order, 0]).all()
+    return order if first_decides else np.lexsort(vectors.T[::-1])

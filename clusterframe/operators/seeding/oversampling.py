@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import (
     DEFAULT_SEED,
     derive_seed,
@@ -27,18 +26,18 @@ from clusterframe.functions.draws import (
 from clusterframe.functions.packing import Block
 from clusterframe.functions.race import first_pick_seed, time_left
 from clusterframe.model import Centroids
-from clusterframe.operators.blocks import Measure, PointBlocks, slots_by_group
+from clusterframe.operators.blocks import Measure, PointBlocks
 from clusterframe.operators.sampling import Draw, Sample, draw_samples
 from clusterframe.operators.scoring import nearest_distance
+from clusterframe.operators.seeding.locator import Locator, Notes, lexicographic_order
 from clusterframe.operators.seeding.settings import Seeding
 from clusterframe.sources.small import require_within_bound
 
 _SCANS_BETWEEN_NOTES = 4
 _MAX_EMPTY_ATTEMPTS = 200
 
-# A point less than half the way to another candidate is closer to its own. This is half, squared,
-# less a margin for rounding.
-_SAFE_SHARE = 0.2499
+# A scan fetches this many standard deviations more points than are expected to pass.
+_SPARE_DEVIATIONS = 6
 
 
 class Candidates(NamedTuple):
@@ -75,7 +74,7 @@ def draw_candidates(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Ca
     runs = list(map(_Run, seedings, draw_samples(blocks, firsts)))
     noted, scans = blocks, 0
     try:
-        while running := [run for run in runs if not run.finished]:
+        while running := [run for run in runs if run.rounds_left > 0]:
             if scans >= _SCANS_BETWEEN_NOTES and any(run.rounds_left > 1 for run in running):
                 stale, noted, scans = noted, _note_nearest(noted, runs), 0
                 if stale is not blocks:
@@ -87,68 +86,31 @@ def draw_candidates(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Ca
         for run in runs:
             run.seeding.require_enough(len(run.vectors), "distinct vectors")
         counts = noted.totals([run.weighing() for run in runs])
-        return [run.candidates(weights.ravel()) for run, weights in zip(runs, counts)]
+        return [run.candidates(own) for run, own in zip(runs, counts)]
     finally:
         if noted is not blocks:
             noted.release()
 
 
-class _Locator(NamedTuple):
-    """Finds nearest candidates from a block's notes and a search of the candidates added since.
-
-    Candidates are numbered in the order of their arrival. `newer` holds the numbers of those in
-    `search`; `ranks` gives the lexicographic rank of every number, by which ties are settled. No
-    newer candidate can win a point that is within `safe_dist2` of its noted one.
-    """
-
-    notes_row: int | None
-    search: NearestSearch | None
-    newer: np.ndarray
-    ranks: np.ndarray
-    safe_dist2: np.ndarray
-
-    def nearest(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        if self.notes_row is None:
-            position, dist2 = self.search(block.vectors)
-            return self.newer[position], dist2
-        number = block.notes[self.notes_row].astype(np.intp)
-        dist2 = block.notes[self.notes_row + 1].copy()
-        contested = np.flatnonzero(dist2 >= self.safe_dist2[number])
-        if len(contested):
-            position, new = self.search(block.vectors[contested])
-            rival, old = self.newer[position], dist2[contested]
-            ranks_first = self.ranks[rival] < self.ranks[number[contested]]
-            wins = (new < old) | ((new == old) & ranks_first)
-            number[contested[wins]], dist2[contested[wins]] = rival[wins], new[wins]
-        return number, dist2
-
-    def keys(self, seed: int, block: Block) -> tuple[np.ndarray, float]:
-        _, dist2 = self.nearest(block)
-        return time_left(uniform_array(block.ids, seed), dist2), dist2.sum()
-
-    def count(self, block: Block) -> np.ndarray:
-        return np.bincount(self.nearest(block)[0], minlength=len(self.ranks))
-
-
 class _Run:
-    """The candidates of one seeding so far."""
+    """The candidates of one seeding so far, in the order of their arrival."""
 
     def __init__(self, seeding: Seeding, first: Sample):
         self.seeding = seeding
         self.group = seeding.group
         self.vectors = first.vectors
-        self._round_nos = np.zeros(1, np.int32)
+        self.notes: Notes | None = None
+        self._round_nos = [0]
         self._budget = seeding.rounds or None
-        self._covered = False
+        self._all_covered = False
         self._empty_attempts = 0
-        self._sample_size = math.ceil(seeding.oversampling + 6 * seeding.oversampling**0.5) + 8
-        self._notes_row: int | None = None
-        self._noted = 0
+        spare = _SPARE_DEVIATIONS * math.sqrt(seeding.oversampling + 1)
+        self._sample_size = math.ceil(seeding.oversampling + spare)
 
     @property
     def rounds_left(self) -> float:
         """By the budget or, if more, as expected for reaching k candidates."""
-        if self._covered:
+        if self._all_covered:
             return 0
         if self._budget is None:
             return math.inf
@@ -156,12 +118,13 @@ class _Run:
         return max(self._budget - self._round_nos[-1], missing / self.seeding.oversampling)
 
     @property
-    def finished(self) -> bool:
-        return self.rounds_left <= 0
+    def locator(self) -> Locator:
+        return Locator(self.vectors, self.notes)
 
     def draw(self) -> Draw:
+        """The request for the next sampling round, with fresh draws after an empty attempt."""
         seed = _round_seed(self.seeding.seed, self._round_nos[-1] + 1, self._empty_attempts)
-        return Draw(self.group, self._sample_size, partial(self.locator().keys, seed))
+        return Draw(self.group, self._sample_size, partial(_keys, self.locator, seed))
 
     def absorb(self, sample: Sample) -> None:
         """Add the sampled points that pass the threshold, or arrange for another attempt."""
@@ -170,7 +133,7 @@ class _Run:
             self._budget = math.ceil(math.log(sample.mass)) if sample.mass > 1 else 1
         kept = sample.vectors[sample.keys * sample.mass < self.seeding.oversampling]
         if sample.mass == 0:
-            self._covered = True
+            self._all_covered = True
         elif len(kept) == self._sample_size:
             self._sample_size *= 2  # More may have passed: repeat the same draws with more room.
         elif len(kept):
@@ -179,48 +142,37 @@ class _Run:
             self._empty_attempts += 1
             require(self._empty_attempts < _MAX_EMPTY_ATTEMPTS, "oversampling is too small to draw")
 
-    def locator(self) -> _Locator:
-        order = _lexicographic_order(self.vectors)
-        newer = order[order >= self._noted]
-        search, safe_dist2 = None, np.full(self._noted, np.inf)
-        if len(newer):
-            search = NearestSearch(self.vectors[newer])
-            safe_dist2 = _SAFE_SHARE * search(self.vectors[: self._noted])[1]
-        return _Locator(self._notes_row, search, newer, np.argsort(order), safe_dist2)
-
     def weighing(self) -> Measure:
-        return Measure(self.group, len(self.vectors), self.locator().count)
-
-    def mark_noted(self, notes_row: int) -> None:
-        self._notes_row, self._noted = notes_row, len(self.vectors)
+        """The request to count the points nearest to each candidate."""
+        return Measure(self.group, len(self.vectors), self.locator.count)
 
-    def candidates(self, weights: np.ndarray) -> Candidates:
-        order = _lexicographic_order(self.vectors)
-        return Candidates(self.vectors[order], self._round_nos[order], weights[order].astype(int))
+    def candidates(self, counts: np.ndarray) -> Candidates:
+        """The result, given the outcome of `weighing`."""
+        order, round_nos = lexicographic_order(self.vectors), np.array(self._round_nos, np.int32)
+        return Candidates(self.vectors[order], round_nos[order], counts[order, 0].astype(np.int64))
 
     def _add(self, vectors: np.ndarray) -> None:
         self.vectors = np.concatenate([self.vectors, vectors])
-        self._round_nos = np.append(self._round_nos, [self._round_nos[-1] + 1] * len(vectors))
+        self._round_nos += [self._round_nos[-1] + 1] * len(vectors)
         self._empty_attempts = 0
 
 
 def _note_nearest(blocks: PointBlocks, runs: Sequence[_Run]) -> PointBlocks:
     """Note each point's nearest candidate and its distance, for every run on its group."""
     locators = {group: [] for group in blocks.sizes}
-    for group, slots in slots_by_group(runs).items():
-        for place, slot in enumerate(slots):
-            locators[group].append(runs[slot].locator())
-            runs[slot].mark_noted(2 * place)
+    for run in runs:
+        row = 2 * len(locators[run.group])
+        locators[run.group].append(run.locator)
+        run.notes = Notes(row, len(run.vectors))
     return blocks.annotate(
         lambda block: np.array([locator.nearest(block) for locator in locators[block.group]])
     )
 
 
-def _round_seed(seed: int, round_no: int, attempt: int) -> int:
-    return derive_seed(seed, "oversample", round_no, attempt)
+def _keys(locator: Locator, seed: int, block: Block) -> tuple[np.ndarray, float]:
+    _, dist2 = locator.nearest(block)
+    return time_left(uniform_array(block.ids, seed), dist2), dist2.sum()
 
 
-def _lexicographic_order(vectors: np.ndarray) -> np.ndarray:
-    order = np.argsort(vectors[:, 0])
-    first_decides = np.diff(vectors[order, 0]).all()
-    return order if first_decides else np.lexsort(vectors.T[::-1])
+def _round_seed(seed: int, round_no: int, attempt: int) -> int:
+    return derive_seed(seed, "oversample", round_no, attempt)

@@ -1,11 +1,10 @@
 """Exact k-means++ in a few scans instead of one per centroid.
 
-Picking in proportion to mass is run as an exponential race (Makarychev, Reddy and Shan, 2020).
-Every point draws one exponential budget and spends it at the rate of its current mass; the first
-to run out is the next pick. Masses only fall, so a point cannot run out sooner than its present
-rate predicts. One scan therefore fetches the points that would run out first, and the race goes on
-among those for as long as no other point could have won. The picks do not depend on how many
-points a scan fetches.
+The picks are the winners of an exponential race (Makarychev, Reddy and Shan, 2020); see
+`functions.race`. Masses only fall, so a point cannot run out of budget sooner than its present rate
+predicts. One scan therefore fetches the points that would run out first, and the race goes on among
+those for as long as no other point could have won. The picks do not depend on how many points a
+scan fetches.
 """
 
 from collections.abc import Sequence
@@ -59,6 +58,8 @@ class _Leg(NamedTuple):
 
 
 class _Race:
+    """The picks of one seeding so far. Its legs let a task work out any point's budget."""
+
     def __init__(self, seeding: Seeding, first: Sample, contenders: int):
         self._seeding = seeding
         self._contenders = contenders
@@ -76,6 +77,7 @@ class _Race:
         return Picks(np.array(self._ids), vectors, self._masses)
 
     def draw(self) -> Draw:
+        """The request for the points that would run out first at their present rates."""
         keys = partial(_finishing_times, tuple(self._legs), self._seeding.seed)
         return Draw(self._seeding.group, self._contenders, keys)
 
@@ -84,8 +86,9 @@ class _Race:
         by_mass = bool(is_usable_mass(contenders.mass))
         if by_mass != self._legs[-1].by_mass:
             self._legs[-1] = self._legs[-1]._replace(by_mass=by_mass)
-            return
+            return  # These points were fetched under the other rule.
         self._exhausted = not len(contenders.ids)
+        # No point that was left behind can run out sooner than the last one that was fetched.
         head_start = contenders.keys[-1] if len(contenders.ids) == self._contenders else np.inf
         dist2, budgets = _standings(self._legs, self._seeding.seed, contenders)
         times = contenders.keys

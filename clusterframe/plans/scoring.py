@@ -44,7 +44,7 @@ def score_lines(
         F.expr("if(cluster_id IS NULL, raw_line, null) AS raw_line"),
     )
     folder = VersionedFolder(lines.sparkSession, output)
-    with cached(verdicts.distinct()) as rows:
+    with cached(verdicts.dropDuplicates(["line_id"])) as rows:
         folder.publish(
             scores=rows.where("status = 'ok'").select("line_id", "cluster_id", "dist2"),
             quarantine=rows.where("status != 'ok'").select(*LINE_COLUMNS, "status", "reason"),

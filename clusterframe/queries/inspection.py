@@ -62,10 +62,9 @@ def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's share and cost on later traffic beside the archive, to see when to retrain."""
     archive = inputs.archive(spark, data_dir)
     model = inputs.class_model(archive)
-    messages = model.assign(inputs.feed(spark, data_dir)).select("msg_id", "cluster_id", "dist2")
-    return inspection.cluster_drift(
-        model.clusters, archive=model.assign(archive.records), feed=messages.distinct()
-    )
+    messages = model.assign(inputs.feed(spark, data_dir)).dropDuplicates(["msg_id"])
+    records = model.assign(archive.records)
+    return inspection.cluster_drift(model.clusters, archive=records, feed=messages)
 
 
 def _by_class_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,4 +63,4 @@ def flag_unusual_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     model = detection.fit_outlier_model(normal, archive.encoder, seeding, "conn_id")
     model.save(new_folder(spark, "outlier-model"))
     flagged = detection.flag_outliers(model, inputs.feed(spark, data_dir))
-    return flagged.select("msg_id", "dist2", "threshold", "unusual").distinct()
+    return flagged.select("msg_id", "dist2", "threshold", "unusual").dropDuplicates(["msg_id"])

@@ -8,8 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clusterframe.sources.versioned import VersionedFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -49,11 +53,11 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     State that grows with the number of messages would not fit on the executors' heaps.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    missing = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in missing:
+            spark.conf.unset(name)

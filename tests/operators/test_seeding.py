@@ -17,6 +17,7 @@ from clusterframe import (
     seed_candidates,
 )
 from clusterframe.operators.blocks import PointBlocks
+from clusterframe.operators.sampling import Draw, draw_samples
 from clusterframe.operators.seeding import choose_seeds
 from clusterframe.operators.seeding.plus_plus import pick_plus_plus
 from clusterframe.operators.segments import Segments
@@ -93,6 +94,22 @@ def test_candidates_are_those_of_repeated_single_draws(spark):
         assert (np.unique(kept, axis=0) == found["centroid"][found["round_no"] == round_no]).all()
 
 
+def test_no_candidate_is_lost_when_a_scan_fetches_too_few(spark, monkeypatch):
+    points = points_frame(spark, blobs(500))
+    expected = seed_candidates(points, 5, oversampling=20, rounds=2).collect()
+    monkeypatch.setattr("clusterframe.operators.seeding.oversampling._SPARE_DEVIATIONS", -3)
+    assert seed_candidates(points, 5, oversampling=20, rounds=2).collect() == expected
+
+
+def test_samples_merge_through_several_levels(spark, broadcast_bound, monkeypatch):
+    monkeypatch.setattr("clusterframe.operators.sampling._MERGE_FAN_IN", 3)
+    points = points_frame(spark, blobs(200))
+    highest_ids = Draw(0, 7, lambda block: (-1.0 * block.ids, len(block.ids)))
+    with broadcast_bound(7), PointBlocks.pack(points, id_col="id", partitions=11) as blocks:
+        [sample] = draw_samples(blocks, [highest_ids])
+    assert sample.ids.tolist() == list(range(199, 192, -1)) and sample.mass == 200
+
+
 def test_weights_settle_ties_by_rank_across_many_sampling_rounds(spark):
     vectors = np.random.default_rng(0).integers(0, 25, (3000, 2)).astype(float)
     found = columns_of(seed_candidates(points_frame(spark, vectors), 5, 4, rounds=19), "cluster_id")
