@@ -122,7 +122,7 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of connection messages with a saved model."""
-    messages = stream_files(spark, args.messages, CONNECTION_MESSAGE, args.files_per_batch)
+    messages = stream_files(spark, args.messages, CONNECTION_MESSAGE, args.batch_bytes)
     model = RecordModel.load(spark, args.model)
     _STREAMS[args.result](messages, model, args.output, args.interval).awaitTermination()
 
@@ -170,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "model", "messages", "output")
     stream.add_argument("--result", choices=_STREAMS, default="assignments")
     stream.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--batch-bytes", type=int, help="default: all that has arrived")
     run = add("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="%(choices)s")
     run.add_argument("tables", help="folder of Parquet tables")

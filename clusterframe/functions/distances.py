@@ -1,6 +1,7 @@
 """Squared Euclidean distances between one batch of points and a set of centroids."""
 
 from collections.abc import Iterator
+from typing import Protocol
 
 import numpy as np
 
@@ -26,6 +27,14 @@ def dist2_matrix(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.stack([paired_dist2(points, centroid) for centroid in centroids], axis=1)
 
 
+class Search(Protocol):
+    """Chooses a centroid for each point of `dim` dimensions; returns positions and distances."""
+
+    dim: int
+
+    def __call__(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
+
+
 class NearestSearch:
     """Exact nearest-centroid search at the speed of a matrix product.
 

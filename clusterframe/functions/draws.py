@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clusterframe.errors import require
-from clusterframe.functions.vectors import compiled_apart, quoted, vector_of
+from clusterframe.functions.vectors import quoted, vector_by_axis
 
 DEFAULT_SEED = 42
 
@@ -59,12 +59,12 @@ def sample_rows(rows: DataFrame, id_col: str, fraction: float, seed: int) -> Dat
 
 def normal_vector(id_col: str, dim: int, seed: int) -> Column:
     """`dim` independent standard normal draws per row, by the Box-Muller transform."""
-    coordinates = (
-        f"sqrt(-2 * ln({_uniform_sql(id_col, derive_seed(seed, 'radius', axis))}))"
-        f" * cos(2 * pi() * {_uniform_sql(id_col, derive_seed(seed, 'angle', axis))})"
-        for axis in range(dim)
-    )
-    return compiled_apart(vector_of(coordinates))
+
+    def normal(axis: str) -> str:
+        radius, angle = (_uniform_sql(id_col, derive_seed(seed, use), axis) for use in ("r", "phi"))
+        return f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
+
+    return vector_by_axis(dim, normal)
 
 
 def uniform_array(ids: np.ndarray, seed: int) -> np.ndarray:
@@ -73,9 +73,9 @@ def uniform_array(ids: np.ndarray, seed: int) -> np.ndarray:
     return ((_hash_longs(ids, start) >> (64 - _DRAW_BITS)) + 0.5) / 2**_DRAW_BITS
 
 
-def _uniform_sql(id_col: str, seed: int) -> str:
-    hashed = f"xxhash64({seed}L, bigint({quoted(id_col)}))"
-    return f"((shiftrightunsigned({hashed}, {64 - _DRAW_BITS}) + 0.5D) / {2**_DRAW_BITS}D)"
+def _uniform_sql(id_col: str, seed: int, *more_keys: str) -> str:
+    keys = ", ".join([f"{seed}L", *more_keys, f"bigint({quoted(id_col)})"])
+    return f"((shiftrightunsigned(xxhash64({keys}), {64 - _DRAW_BITS}) + 0.5D) / {2**_DRAW_BITS}D)"
 
 
 def _hash_longs(values: np.ndarray, seed: np.ndarray) -> np.ndarray:

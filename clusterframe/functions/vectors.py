@@ -1,15 +1,19 @@
 """Column expressions over dense vectors, stored as arrays of doubles.
 
 Wide expressions are written as one SQL string: that is a single call into the JVM, where the
-Column API needs several per coordinate. They are unrolled, because Spark generates code for plain
-expressions but interprets a lambda element by element.
+Column API needs several per coordinate. Short vectors are unrolled, because Spark generates code
+for plain expressions but interprets a lambda element by element. Long ones would swamp the planner.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_UNROLLED_DIM = 96
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -21,25 +25,35 @@ def string_array(values: Iterable[str]) -> Column:
     return F.split(F.lit("\n".join(values)), "\n")
 
 
-def coordinates(col: str, dim: int) -> list[str]:
-    """SQL for each coordinate of the vector column `col`."""
-    return [f"{quoted(col)}[{axis}]" for axis in range(dim)]
-
-
 def vector_of(terms: Iterable[str]) -> Column:
     """A vector of doubles from one SQL expression per coordinate."""
     return F.expr(f"array({', '.join(f'double({term})' for term in terms)})")
 
 
-def scaled_vector(terms: Iterable[str], means: Iterable[float], scales: Iterable[float]) -> Column:
+def vector_by_axis(dim: int, term: Callable[[str], str]) -> Column:
+    """A vector of doubles; `term` maps the SQL of a 0-based axis to the SQL of its coordinate."""
+    if dim > _MAX_UNROLLED_DIM:
+        return F.expr(f"transform(sequence(0, {dim - 1}), axis -> double({term('axis')}))")
+    return compiled_apart(vector_of(term(str(axis)) for axis in range(dim)))
+
+
+def scaled_terms(terms: Iterable[str], means: Sequence[float], scales: Sequence[float]) -> Column:
     """The vector of (term - mean) / scale."""
     scaled = vector_of(
-        f"(double({term}) - {float(mean)!r}D) / {float(scale)!r}D"
+        f"(double({term}) - {_double(mean)}) / {_double(scale)}"
         for term, mean, scale in zip(terms, means, scales, strict=True)
     )
     return compiled_apart(scaled)
 
 
+def scaled_vector(col: str, means: Sequence[float], scales: Sequence[float]) -> Column:
+    """`scaled_terms` for the coordinates of a vector column."""
+    if len(means) <= _MAX_UNROLLED_DIM:
+        return scaled_terms(_coordinates(col, len(means)), means, scales)
+    centred = F.zip_with(col, vector_of(map(_double, means)), lambda value, mean: value - mean)
+    return F.zip_with(centred, vector_of(map(_double, scales)), lambda value, scale: value / scale)
+
+
 def compiled_apart(wide: Column) -> Column:
     """The same value, from generated code of its own instead of that of the whole stage.
 
@@ -55,9 +69,17 @@ def collect_vector(value_col: str, position_col: str = "dim") -> Column:
     return F.sort_array(F.collect_list(F.struct(position_col, value_col)))[value_col]
 
 
-def per_coordinate(aggregate: str, col: str, dim: int) -> Column:
-    """Apply a SQL aggregate such as `sum` to each coordinate, giving a vector."""
-    return vector_of(f"{aggregate}({term})" for term in coordinates(col, dim))
+def vector_sum(col: str, dim: int) -> Column:
+    """The aggregate that adds up vectors coordinate by coordinate."""
+    if dim > _MAX_UNROLLED_DIM:
+        return vector_to_array(Summarizer.sum(array_to_vector(F.col(col))))
+    return vector_of(f"sum({term})" for term in _coordinates(col, dim))
+
+
+def vector_mean(sum_col: str, count_col: str) -> Column:
+    """A vector sum divided by its count; null where that is 0."""
+    count = F.col(count_col)
+    return F.when(count > 0, F.transform(sum_col, lambda total: total / count))
 
 
 def dist2(left: Column | str, right: Column | str) -> Column:
@@ -86,3 +108,11 @@ def vector_defect(col: str, dim: int) -> Column:
         .when(F.sort_array(vector)[0].isNull(), "null_element")
         .otherwise("not_finite")
     )
+
+
+def _coordinates(col: str, dim: int) -> list[str]:
+    return [f"{quoted(col)}[{axis}]" for axis in range(dim)]
+
+
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"

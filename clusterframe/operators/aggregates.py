@@ -4,11 +4,11 @@ Each takes one scan. Spark aggregates within every task first, so only k rows pe
 shuffled, however large one cluster is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import TooFewPoints, require
-from clusterframe.functions.vectors import per_coordinate
+from clusterframe.functions.vectors import vector_mean, vector_sum
 from clusterframe.model import Centroids, centroid_frame
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.operators.scoring import assign_clusters
@@ -48,7 +48,7 @@ def cluster_stats(
     totals = (
         assign_clusters(points, centroids, features_col)
         .groupBy("cluster_id")
-        .agg(*_count_and_cost(), per_coordinate("sum", features_col, dim).alias("vector_sum"))
+        .agg(*_count_and_cost(), vector_sum(features_col, dim).alias("vector_sum"))
     )
     return _for_every_centroid(centroids, totals).withColumn(
         "vector_sum", F.coalesce("vector_sum", F.array_repeat(F.lit(0.0), dim))
@@ -62,11 +62,12 @@ def label_centroids(
 
     For raw records, `prepare_dataset` yields the same table without another scan.
     """
-    mean = per_coordinate("avg", features_col, vector_dim(points, features_col))
+    total = vector_sum(features_col, vector_dim(points, features_col))
     means = (
         points.where(F.col(label_col).isNotNull())
         .groupBy(F.col(label_col).alias("label"))
-        .agg(F.count("*").alias("n"), mean.alias("centroid"))
+        .agg(F.count("*").alias("n"), total.alias("vector_sum"))
+        .select("label", "n", vector_mean("vector_sum", "n").alias("centroid"))
     )
     return rank_rows(means, "label", "cluster_id").select("cluster_id", "label", "n", "centroid")
 
@@ -97,7 +98,7 @@ def vector_dim(rows: DataFrame, col: str) -> int:
     return first[0]
 
 
-def _count_and_cost():
+def _count_and_cost() -> tuple[Column, Column]:
     return F.count("*").alias("n"), F.sum("dist2").alias("total_cost")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from clusterframe.errors import require
 from clusterframe.functions.arrays import to_matrix
-from clusterframe.functions.distances import NearestSearch, dist2_matrix
+from clusterframe.functions.distances import NearestSearch, Search, dist2_matrix
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, require_ids, uniform
 from clusterframe.model import ON_COST, Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
@@ -88,7 +88,7 @@ def _calibrate(
     miss_rate: float,
     extra_cost: float,
     seed: int,
-) -> NearestSearch | _ShortlistSearch:
+) -> Search:
     """The search with the shortest lists that keeps to the errors on `sample`."""
     cells = _cell_centres(centroids, seed)
     # A cell prefers the centroids for which it is nearly as close as their own cell.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.functions.vectors import compiled_apart, quoted, scaled_vector, vector_of
+from clusterframe.functions.vectors import compiled_apart, quoted, scaled_terms, vector_of
 from clusterframe.operators.categories import (
     DICTIONARY_SCHEMA,
     Dictionary,
@@ -118,4 +118,4 @@ class Encoder:
 
     def _vector(self) -> Column:
         columns = [code_column(name) if name in self.texts else name for name in self.features]
-        return scaled_vector(map(quoted, columns), self.scaler.mean, self.scaler.scale)
+        return scaled_terms(map(quoted, columns), self.scaler.mean, self.scaler.scale)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -138,7 +138,7 @@ class _Versions:
             return self._match_one_by_one(points, features_col)
         models = Centroids.by_key(self._models, self._version_col)
         points = spread(points) if self._centroids >= COSTLY_MODEL else points
-        return points.select(_match_all(list(models.values()))(features_col).alias("matches"))
+        return points.select(_match_all(list(models.values()), features_col).alias("matches"))
 
     def distances(self, points: DataFrame, features_col: str) -> GroupedData:
         """Each point's `dist2` in every version, grouped by the version's `place`."""
@@ -175,7 +175,7 @@ class _Versions:
         return points
 
 
-def _match_all(models: Sequence[Centroids]):
+def _match_all(models: Sequence[Centroids], features_col: str) -> Column:
     searches = [NearestSearch(model.vectors) for model in models]
     ids = [model.ids for model in models]
 
@@ -191,4 +191,4 @@ def _match_all(models: Sequence[Centroids]):
         offsets = np.arange(0, dist2.size + 1, len(searches), np.int32)
         return pa.ListArray.from_arrays(offsets, match_array(dist2.ravel(), cluster.ravel()))
 
-    return nearest_in_each_version
+    return nearest_in_each_version(features_col)

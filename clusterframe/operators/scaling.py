@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import TooFewPoints, require
-from clusterframe.functions.vectors import (
-    collect_vector,
-    compiled_apart,
-    coordinates,
-    scaled_vector,
-    vector_of,
-)
+from clusterframe.functions.vectors import collect_vector, quoted, scaled_vector, vector_by_axis
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import broadcast_if_small, collect_model
 
@@ -78,7 +72,7 @@ def standardize(rows: DataFrame, scaler: DataFrame | Scaler, col: str = "feature
     """Replace the vectors in `col` by (value - mean) / scale, without a shuffle."""
     scaler = Scaler.of(scaler)
     dim = len(scaler.mean)
-    scaled = scaled_vector(coordinates(col, dim), scaler.mean, scaler.scale)
+    scaled = scaled_vector(col, scaler.mean, scaler.scale)
     mismatch = F.raise_error(f"a vector does not have the scaler's {dim} dimensions")
     return rows.withColumn(col, F.when(F.array_size(col) == dim, scaled).otherwise(mismatch))
 
@@ -105,9 +99,7 @@ class GroupScaler:
 
     def standardize(self, rows: DataFrame, col: str = "features") -> DataFrame:
         """Scale each row by its group's scaler; rows of unknown groups are left out."""
-        scaled = vector_of(
-            f"({term} - _mean[{axis}]) / _scale[{axis}]"
-            for axis, term in enumerate(coordinates(col, self.dim))
+        scaled = vector_by_axis(
+            self.dim, lambda axis: f"({quoted(col)}[{axis}] - _mean[{axis}]) / _scale[{axis}]"
         )
-        joined = rows.join(self.table, self.group_col)
-        return joined.withColumn(col, compiled_apart(scaled)).select(*rows.columns)
+        return rows.join(self.table, self.group_col).withColumn(col, scaled).select(*rows.columns)

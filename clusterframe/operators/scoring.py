@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from clusterframe.functions.arrays import costly_udf, to_matrix
-from clusterframe.functions.distances import NearestSearch, dist2_matrix, row_slices
+from clusterframe.functions.distances import NearestSearch, Search, dist2_matrix, row_slices
 from clusterframe.model import Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
 from clusterframe.sources.scratch import checkpointed
@@ -30,12 +30,12 @@ COSTLY_MODEL = 256
 _PAIRS_PER_BATCH = 1 << 18
 
 
-def match_array(dist2: np.ndarray, cluster_ids: np.ndarray, mask=None) -> pa.StructArray:
+def match_array(dist2: np.ndarray, ids: np.ndarray, mask: pa.Array | None = None) -> pa.Array:
     """Values of `MATCH` as a task returns them, null where `mask` is true."""
-    return pa.StructArray.from_arrays([dist2, cluster_ids], ["dist2", "cluster_id"], mask=mask)
+    return pa.StructArray.from_arrays([dist2, ids], ["dist2", "cluster_id"], mask=mask)
 
 
-def match_with(search, ids: np.ndarray, features_col: str, strict: bool = True) -> Column:
+def match_with(search: Search, ids: np.ndarray, features_col: str, strict: bool = True) -> Column:
     """The `MATCH` that a search finds for each vector; `ids` names the centroids it searches."""
 
     @costly_udf(MATCH)

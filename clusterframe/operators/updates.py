@@ -1,9 +1,10 @@
 """Single updates of a model, as lazy DataFrames that scan the points once and cache nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, sample_rows
+from clusterframe.functions.vectors import vector_mean
 from clusterframe.model import Centroids
 from clusterframe.operators.aggregates import cluster_stats
 
@@ -13,7 +14,7 @@ def lloyd_step(
 ) -> DataFrame:
     """(cluster_id, n, centroid): the mean of each centroid's `n` points; without any it stays."""
     return cluster_stats(points, centroids, features_col).select(
-        "cluster_id", "n", F.coalesce(_mean_vector(), "centroid").alias("centroid")
+        "cluster_id", "n", F.coalesce(vector_mean("vector_sum", "n"), "centroid").alias("centroid")
     )
 
 
@@ -32,7 +33,8 @@ def minibatch_step(
     its batch points to `n_seen`, then moves 1 / sqrt(n_seen + 1) of the way to their mean.
     """
     batch = sample_rows(points, id_col, fraction, batch_seed(seed, iteration))
-    stats = cluster_stats(batch, state, features_col).withColumn("batch_mean", _mean_vector())
+    stats = cluster_stats(batch, state, features_col)
+    stats = stats.withColumn("batch_mean", vector_mean("vector_sum", "n"))
     if isinstance(state, DataFrame) and "n_seen" in state.columns:
         earlier = state.select("cluster_id", "n_seen")
         stats = stats.join(earlier, "cluster_id").withColumn("n", F.col("n") + F.col("n_seen"))
@@ -49,7 +51,3 @@ def minibatch_step(
 def batch_seed(seed: int, iteration: int) -> int:
     """The seed that draws the batch of one update, counting from 1."""
     return derive_seed(seed, "batch", iteration)
-
-
-def _mean_vector() -> Column:
-    return F.when(F.col("n") > 0, F.transform("vector_sum", lambda total: total / F.col("n")))

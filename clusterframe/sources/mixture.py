@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.errors import require
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, normal_vector
-from clusterframe.functions.vectors import vector_of
+from clusterframe.functions.vectors import vector_by_axis
 from clusterframe.operators import scaling
 from clusterframe.sources.small import broadcast_if_small
 
@@ -51,7 +51,7 @@ def gaussian_mixture(
         F.expr(f"int(id div {max(n_per_cluster, 1)})").alias("label"),
         normal_vector("id", dim, derive_seed(seed, "noise")).alias("noise"),
     )
-    features = vector_of(f"centre[{axis}] + noise[{axis}]" for axis in range(dim)).alias("features")
+    features = vector_by_axis(dim, lambda axis: f"centre[{axis}] + noise[{axis}]").alias("features")
     points = Mixture(noise, centres).points_with_centres().select("id", "label", features)
     if not standardize:
         return Mixture(points, centres)

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from clusterframe.errors import require
 
+# A stored table is streamed in batches of about this much input for each core.
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of `folder`."""
@@ -12,20 +15,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files at `path`, present and future, as a stream."""
+    """The Parquet files at `path`, present and future, as a stream in batches of `batch_bytes`."""
     # By default Spark skips a file that arrives with a modification time a week behind the newest.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """The table `name` of `folder` as a stream."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # Spark streams a lone file only if it is named by a glob.
-    return stream_files(spark, _table_path(folder, f"{{{name}}}"), schema)
+    return stream_files(spark, _table_path(folder, f"{{{name}}}"), schema, batch_bytes)
 
 
 def check_schema(rows: DataFrame, expected: StructType) -> DataFrame:

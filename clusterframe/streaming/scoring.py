@@ -4,6 +4,10 @@ Messages count once however late or often they come. That rules out a watermark,
 every message id; only the id and the score pass through that shuffle.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +37,7 @@ def stream_assignments(
         f"if(status = 'ok', null, {whole_message}) AS message",
         "status",
     )
-    writer = scored.dropDuplicates(["msg_id"]).writeStream.format("parquet").partitionBy("status")
+    writer = _each_message_once(scored).writeStream.format("parquet").partitionBy("status")
     with state_on_disk(messages.sparkSession):
         return start(writer.option("path", f"{output}/scored"), output, interval)
 
@@ -58,7 +62,7 @@ def stream_hourly_costs(
     totals = (
         model.assign(messages.where("started_at IS NOT NULL"))
         .selectExpr("msg_id", f"{hour} AS hour_start", "cluster_id", "dist2")
-        .dropDuplicates(["msg_id"])
+        .transform(_each_message_once)
         .groupBy("hour_start", "cluster_id")
         .agg(
             F.count("*").alias("n"), F.avg("dist2").alias("cost"), F.max("dist2").alias("max_dist2")
@@ -68,5 +72,15 @@ def stream_hourly_costs(
         return publish_after_each_batch(totals, output, interval)
 
 
+def _each_message_once(scored: DataFrame) -> DataFrame:
+    """Drop repeats, first within each task's batches, which a stream does not do by itself."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["msg_id"].to_numpy(), return_index=True)[1])
+
+    return scored.mapInArrow(first_copies, scored.schema).dropDuplicates(["msg_id"])
+
+
 def _scored(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_SCORED_SCHEMA).parquet(f"{output}/scored")

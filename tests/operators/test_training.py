@@ -11,6 +11,7 @@ from clusterframe import (
     TooFewPoints,
     fit_lloyd,
     fit_minibatch,
+    gaussian_mixture,
     lloyd_step,
     minibatch_step,
 )
@@ -30,6 +31,14 @@ def test_an_empty_cluster_stays_where_it_is(tiny, tiny_seeds):
     )
 
 
+def test_long_vectors_are_generated_scaled_and_averaged(spark):
+    points, centres = gaussian_mixture(spark, n_per_cluster=20, k=3, dim=1536)
+    vectors = columns_of(points, "id")["features"]
+    assert_close(vectors.std(axis=0), 1)
+    updated = columns_of(lloyd_step(points, centres), "cluster_id")["centroid"]
+    assert_close(updated, vectors.reshape(3, 20, -1).mean(axis=1))
+
+
 def test_history_starts_with_the_cost_of_the_seeds(spark, tiny, tiny_seeds):
     fit = fit_lloyd(tiny, tiny_seeds)
     assert_close(columns_of(fit.history(spark), "iteration")["cost"], [6.8, 62 / 15, 62 / 15])
