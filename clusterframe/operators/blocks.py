@@ -33,6 +33,9 @@ from clusterframe.sources.small import collect_model, max_broadcast_rows
 
 _ANNOTATIONS_PER_CHECKPOINT = 4
 
+# With more points per task than this, idle cores cost more than packing again.
+_REPACK_POINTS_PER_TASK = 100_000
+
 
 class Measure(NamedTuple):
     """An array of `rows` rows to compute from every block of one group, and to add up."""
@@ -46,7 +49,7 @@ class Measure(NamedTuple):
 class PointBlocks:
     """A cached table of blocks. Use it in a `with` statement to release the cache.
 
-    `sizes` is the number of points in each group, and `tasks` the number of partitions.
+    `sizes` is the number of points in each group, and `tasks` the most partitions one spans.
     """
 
     frame: DataFrame
@@ -72,7 +75,7 @@ class PointBlocks:
         Random draws need `id_col`. The integers in `group_col` mark tables that are clustered
         apart but scanned together; groups stay spread over the partitions as they are. The columns
         in `keep` are stored on the side for `assign`. Without `partitions`, a large table keeps
-        those of its scan and is not shuffled.
+        those of its scan, unless they leave most cores idle.
         """
         columns = [F.col(features_col).alias("vector")]
         if id_col:
@@ -84,14 +87,16 @@ class PointBlocks:
             columns.append(F.col(group_col).cast("long").alias("group"))
         if keep:
             columns.append(F.struct(*keep).alias("kept"))
-        rows = points.select(columns)
-        rows = rows.repartition(partitions) if partitions else spread(rows)
-        frame = rows.mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary").persist()
-        try:
-            return cls(frame, *_layout(frame), kept=[points.schema[name] for name in keep])
-        except Exception:
-            frame.unpersist()
-            raise
+        rows, kept = points.select(columns), [points.schema[name] for name in keep]
+        if partitions:
+            return cls._cache(rows.repartition(partitions), kept)
+        blocks = cls._cache(spread(rows), kept)
+        cores = blocks.spark.sparkContext.defaultParallelism
+        is_crowded = sum(blocks.sizes.values()) > blocks.tasks * _REPACK_POINTS_PER_TASK
+        if is_crowded and 2 * blocks.tasks < cores:
+            blocks.release()
+            return cls._cache(rows.repartition(cores), kept)
+        return blocks
 
     def __enter__(self) -> Self:
         return self
@@ -178,6 +183,15 @@ class PointBlocks:
         frame.persist().count()
         return replace(self, frame=frame, kept=(), annotations=annotations)
 
+    @classmethod
+    def _cache(cls, rows: DataFrame, kept: Sequence[StructField]) -> Self:
+        frame = rows.mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary").persist()
+        try:
+            return cls(frame, *_layout(frame), kept)
+        except Exception:
+            frame.unpersist()
+            raise
+
     def _of_groups(self, groups: Iterable[int]) -> DataFrame:
         wanted = set(groups)
         require(wanted <= self.sizes.keys(), f"no points in groups {wanted - self.sizes.keys()}")
@@ -199,14 +213,14 @@ def _layout(frame: DataFrame) -> tuple[dict[int, int], int, int]:
     layout = (
         frame.withColumn("task", F.spark_partition_id())
         .groupBy("group", "dim")
-        .agg(F.sum("size").alias("size"), F.max("task").alias("task"))
+        .agg(F.sum("size").alias("size"), F.size(F.collect_set("task")).alias("tasks"))
     )
     found = collect_model(layout, "groups").sort_by("group").to_pydict()
     dims = sorted(set(found["dim"]))
     if not dims:
         raise TooFewPoints("there are no valid points")
     require(len(dims) == 1, f"the vectors have different lengths: {dims}")
-    return dict(zip(found["group"], found["size"])), dims[0], max(found["task"]) + 1
+    return dict(zip(found["group"], found["size"])), dims[0], max(found["tasks"])
 
 
 def _merge_sums(partial: DataFrame) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, require_ids, uniform
 from clusterframe.functions.vectors import quoted
-from clusterframe.sources.files import input_bytes
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import broadcast_if_small
+from clusterframe.sources.tables import source_bytes
 
-# The usual size of a Parquet row group, which one task must read alone.
-_ROW_GROUP_BYTES = 128 << 20
-
-# Less input than this is not worth a task of its own.
+# Spark gives a task at least the first amount of input; costly work pays off from the second.
+_SPARK_MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 64 << 10
 
 
@@ -77,15 +75,12 @@ def latest_per_key(rows: DataFrame, key_col: str, version_cols: Sequence[str]) -
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table whose few row groups would leave cores idle.
-
-    Large tables, and tiny ones, are left as they are.
-    """
+    """Share out a table that is too small for Spark to split among all cores by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = None if rows.isStreaming else input_bytes(rows, max_files=cores - 1)
-    if size is None or not 2 * _MIN_TASK_BYTES <= size < cores * _ROW_GROUP_BYTES:
+    if rows.isStreaming or (size := source_bytes(rows)) >= cores * _SPARK_MIN_SPLIT_BYTES:
         return rows
-    return rows.repartition(min(cores, size // _MIN_TASK_BYTES))
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 else rows.coalesce(cores)
 
 
 def _partition_count(rows: DataFrame, partitions: int | None) -> int:

@@ -1,7 +1,7 @@
 """Folder operations on any file system that Spark can read. Nothing here deletes."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -11,16 +11,6 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
-def input_bytes(rows: DataFrame, max_files: int) -> int | None:
-    """The size of the files that `rows` are read from; None if there are more than `max_files`."""
-    # DataFrame.inputFiles would fetch a large table's million names from the JVM one by one.
-    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
-    if len(uris) > max_files:
-        return None
-    files = (_resolve(spark, getattr(spark._jvm, "java.net.URI")(uri)) for uri in uris)
-    return sum(file_system.getFileStatus(file).getLen() for file_system, file in files)
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be."""
     file_system, marker = _resolve(spark, path)
@@ -36,7 +26,7 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path for a path name or a URI."""
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -45,6 +45,12 @@ def check_schema(rows: DataFrame, expected: StructType) -> DataFrame:
     return rows
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of everything that `rows` are read from; huge if unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
 def _table_path(folder: str, name: str) -> str:
     """Where the table `name` lies in `folder`; it may be one file or a folder of files."""
     return f"{folder}/{name}.parquet"

@@ -157,8 +157,8 @@ def test_seeds_depend_neither_on_the_partitioning_nor_on_the_merging(spark, broa
     seedings.append(Seeding("plus_plus", 3, seed=1))
     results = []
     for partitions, bound in ((1, 10_000), (4, 10_000), (16, 60)):
-        split = points.repartition(partitions)
-        with broadcast_bound(bound), PointBlocks.pack(split, id_col="id") as blocks:
+        blocks = PointBlocks.pack(points, id_col="id", partitions=partitions)
+        with blocks, broadcast_bound(bound):
             results.append([seeds.vectors.tolist() for seeds in choose_seeds(blocks, seedings)])
     assert results[0] == results[1] == results[2]
     assert columns_of(init_random(points, 6), "cluster_id")["centroid"].tolist() == results[0][0]

@@ -119,12 +119,13 @@ def test_an_empty_batch_changes_nothing(tiny, tiny_seeds):
 @pytest.mark.parametrize("partitions", [1, 16], ids=["collected", "merged by a shuffle"])
 def test_runs_on_different_groups_share_scans_without_mixing(spark, broadcast_bound, partitions):
     vectors, groups = blobs(600, k=6), np.arange(600) % 3
-    points = points_frame(spark, vectors, site=groups).repartition(partitions)
+    points = points_frame(spark, vectors, site=groups)
     runs = [
         LloydRun(Centroids.numbered(vectors[:k]), 100, group=group)
         for group, k in [(0, 2), (0, 5), (2, 3)]
     ]
-    with broadcast_bound(20), PointBlocks.pack(points, group_col="site") as blocks:
+    blocks = PointBlocks.pack(points, group_col="site", partitions=partitions)
+    with blocks, broadcast_bound(20):
         assert (blocks.sizes, blocks.tasks) == ({0: 200, 1: 200, 2: 200}, partitions)
         fits = train(blocks, runs)
     for run, fit in zip(runs, fits):
@@ -132,6 +133,13 @@ def test_runs_on_different_groups_share_scans_without_mixing(spark, broadcast_bo
         brute_force.assert_trained(vectors[groups == run.group], fit.seeds, *outcome)
 
 
+def test_a_large_unsplit_table_is_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    points = spark.range(0, cores << 20, 1, 1).where("id < 150000").selectExpr("array(id) features")
+    with PointBlocks.pack(points) as blocks:
+        assert blocks.sizes == {0: 150_000} and 2 * blocks.tasks >= cores
+
+
 def test_losing_the_cache_before_every_scan_changes_nothing(spark, monkeypatch):
     def fit():
         with PointBlocks.pack(points_frame(spark, blobs(300)), id_col="id") as blocks:
