@@ -172,7 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     stream.add_argument("--batch-bytes", type=int, help="default: all that has arrived")
     run = add("run", _run)
-    run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="%(choices)s")
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    run.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in ready_made_jobs().items())
+    run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="one of those below")
     run.add_argument("tables", help="folder of Parquet tables")
     run.add_argument("--output", help="path to write the result to")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.errors import TooFewPoints, require
+from clusterframe.functions.arrays import from_matrix
 from clusterframe.functions.vectors import quoted, string_array, vector_of
 from clusterframe.model import Centroids
 from clusterframe.operators.categories import Dictionary, collect_categories
@@ -61,15 +62,17 @@ class Dataset:
     def class_means(self) -> Centroids:
         """One centroid per class, on the scale of `points` and numbered in label order."""
         require(len(self.classes.labels) > 0, "no complete record has a label")
-        scaler = self.encoder.scaler
-        return Centroids.numbered((self.classes.means - scaler.mean) / scaler.scale)
+        return Centroids.numbered(self.encoder.scaler.apply(self.classes.means))
 
     def class_table(self) -> DataFrame:
         """The class means as a table of (cluster_id, label, n, centroid)."""
-        table = self.class_means.to_frame(
-            self.records.sparkSession, label=self.classes.labels, n=self.classes.sizes
-        )
-        return table.select("cluster_id", "label", "n", "centroid")
+        columns = {
+            "cluster_id": np.arange(len(self.classes.labels)),
+            "label": self.classes.labels,
+            "n": self.classes.sizes,
+            "centroid": from_matrix(self.encoder.scaler.apply(self.classes.means)),
+        }
+        return self.records.sparkSession.createDataFrame(pa.table(columns))
 
     def unscaled(self) -> Self:
         """The same records and codes without standardization."""

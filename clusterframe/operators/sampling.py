@@ -16,8 +16,8 @@ from clusterframe.sources.small import max_broadcast_rows, require_within_bound
 
 _SCHEMA = "slot long, key double, id long, weight double, vector array<double>, mass double"
 
-# The tasks' samples are merged on the cluster, this many at a time, until they hold at most this
-# many points or one sample per draw is left.
+# The tasks' samples are merged on the cluster, about this many at a time, until they hold at most
+# this many points or one sample per draw is left.
 _MERGE_FAN_IN = 256
 _MAX_UNMERGED_POINTS = 10_000
 
@@ -130,7 +130,7 @@ def _merge(samples: DataFrame, tasks: int, draws: Sequence[Draw]) -> DataFrame:
     while tasks > few_enough:
         tasks = -(-tasks // _MERGE_FAN_IN)
         samples = (
-            samples.withColumn("branch", F.expr(f"branch div {_MERGE_FAN_IN}"))
+            samples.withColumn("branch", F.pmod(F.hash("branch"), F.lit(tasks)))
             .withColumn("place", F.row_number().over(branch.orderBy("key", "id")))
             .withColumn("mass", mass)
             .where(F.col("place") <= size)

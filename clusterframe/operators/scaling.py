@@ -47,6 +47,10 @@ class Scaler:
         """The scaler that changes nothing."""
         return cls(n, np.zeros(dim), np.ones(dim))
 
+    def apply(self, vectors: np.ndarray) -> np.ndarray:
+        """Standardize vectors that are already in memory, such as a model's."""
+        return (vectors - self.mean) / self.scale
+
 
 def fit_scaler(
     points: DataFrame, by: Sequence[str] = (), features_col: str = "features"

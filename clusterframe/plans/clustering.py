@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from clusterframe.functions.draws import DEFAULT_SEED
 from clusterframe.functions.packing import WHOLE_TABLE
-from clusterframe.model import Centroids, require_same_dim
+from clusterframe.model import AMPLE_UPDATES, Centroids, require_same_dim
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.preparation import Dataset
 from clusterframe.operators.seeding import Seeding, choose_seeds
@@ -17,9 +17,6 @@ from clusterframe.operators.training import Fit, LloydRun, Run, fit_lloyd, train
 from clusterframe.plans.saved_model import RecordModel
 from clusterframe.sources.versioned import VersionedFolder
 
-# A budget of updates that the stop rule ends long before, in practice.
-AMPLE_UPDATES = 1000
-
 Trainer = Callable[[Centroids], Run]
 
 LLOYD_TO_CONVERGENCE: Trainer = partial(LloydRun, iterations=AMPLE_UPDATES)

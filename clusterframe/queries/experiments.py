@@ -32,17 +32,17 @@ def compare_seeding_connections(spark: SparkSession, data_dir: str) -> DataFrame
 def sweep_oversampling_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much k-means|| must sample to match k-means++ on each mixture."""
     points = scaled_mixtures(spark, data_dir).points
-    return experiments.sweep_oversampling(
-        points, MIXTURE_K, [0.5, 1, 2, 5, 10], [0, 1, 2, 4, 8, 12, 16], **_PER_MIXTURE
-    )
+    grid = {"lk_ratios": [0.5, 1, 2, 5, 10], "rounds": [0, 1, 2, 4, 8, 12, 16]}
+    results = experiments.sweep_oversampling(points, MIXTURE_K, **grid, **_PER_MIXTURE)
+    return results.drop("baseline_cost")
 
 
 def sweep_oversampling_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the settings of k-means|| affect the final cost on the archive."""
     dataset = archive(spark, data_dir)
-    return experiments.sweep_oversampling(
-        dataset.points, dataset.class_means.k, [1, 2, 5, 10], [0, 2, 4, 8, 16], id_col="conn_id"
-    )
+    k, grid = dataset.class_means.k, {"lk_ratios": [1, 2, 5, 10], "rounds": [0, 2, 4, 8, 16]}
+    results = experiments.sweep_oversampling(dataset.points, k, **grid, id_col="conn_id")
+    return results.drop("baseline_cost")
 
 
 def compare_updates_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train three times from random points, and save the cheapest model."""
     points = mixture_points(spark, data_dir)
-    best, runs = experiments.best_of_restarts(points, MIXTURE_K, 3, id_col="point_id")
+    best, runs = experiments.best_of_restarts(points, MIXTURE_K, restarts=3, id_col="point_id")
     VersionedFolder.fresh(spark, "best-model").publish(centroids=best.to_frame(spark).coalesce(1))
     return runs
 
@@ -91,4 +91,4 @@ def _record_timings(results: DataFrame) -> DataFrame:
     """Save the results with their seconds, and return the part that is repeatable."""
     saved = VersionedFolder.fresh(results.sparkSession, "seeding-results")
     saved.publish(results=results.coalesce(1))
-    return results.drop("init_seconds", "update_seconds")
+    return results.drop("lk_ratio", "init_seconds", "update_seconds")

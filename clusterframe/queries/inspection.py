@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clusterframe.model import AMPLE_UPDATES
 from clusterframe.operators import inspection, quality
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.scoring import assign_clusters
 from clusterframe.operators.training import LloydRun, train
 from clusterframe.operators.validation import is_complete
-from clusterframe.plans.clustering import AMPLE_UPDATES
 from clusterframe.queries import inputs
 from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_NUMBERS
 from clusterframe.sources.scratch import checkpointed
@@ -29,14 +29,14 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most typical different records of each cluster."""
     assigned = _by_class_means(spark, data_dir)
-    return inspection.cluster_exemplars(assigned, CONNECTION_FEATURES, 5, "conn_id")
+    return inspection.cluster_exemplars(assigned, CONNECTION_FEATURES, count=5, id_col="conn_id")
 
 
 def farthest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred records that fit no cluster, as leads for inspection."""
     assigned = _by_class_means(spark, data_dir)
     leads = assigned.select("conn_id", "host_id", "label", "cluster_id", "dist2")
-    return inspection.farthest_points(leads, 100, "conn_id")
+    return inspection.farthest_points(leads, count=100, id_col="conn_id")
 
 
 def cluster_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

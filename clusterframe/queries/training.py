@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.arrays import to_matrix
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, sample_rows
-from clusterframe.model import ON_MOVEMENT, Centroids, StopRule
+from clusterframe.model import AMPLE_UPDATES, ON_MOVEMENT, Centroids, StopRule
 from clusterframe.operators import training, updates
 from clusterframe.operators.aggregates import cluster_costs
 from clusterframe.operators.per_group import cluster_each_group
 from clusterframe.operators.preparation import prepare_dataset
-from clusterframe.plans.clustering import AMPLE_UPDATES, cluster_records, fit_resumable
+from clusterframe.plans.clustering import cluster_records, fit_resumable
 from clusterframe.queries import inputs
 from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.tables import read_table
@@ -42,23 +42,27 @@ def fit_lloyd_until_still(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lloyd_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the rough model and after each of ten Lloyd updates."""
-    return training.fit_lloyd(*_points_and_start(spark, data_dir), 10, stop=None).history(spark)
+    points, start = _points_and_start(spark, data_dir)
+    return training.fit_lloyd(points, start, iterations=10, stop=None).history(spark)
 
 
 def fit_lloyd_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten Lloyd updates in which each point counts by its weight."""
-    fit = training.fit_lloyd(*_points_and_start(spark, data_dir), 10, weight_col="weight")
+    points, start = _points_and_start(spark, data_dir)
+    fit = training.fit_lloyd(points, start, iterations=10, weight_col="weight")
     return fit.to_frame(spark).select("cluster_id", "centroid", "total_weight", "updates", "cost")
 
 
 def minibatch_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the rough model towards one random tenth of the points."""
-    return updates.minibatch_step(*_points_and_start(spark, data_dir), 0.1, id_col="point_id")
+    points, start = _points_and_start(spark, data_dir)
+    return updates.minibatch_step(points, start, fraction=0.1, id_col="point_id")
 
 
 def fit_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten mini-batch updates, each on a fresh tenth of the points."""
-    fit = training.fit_minibatch(*_points_and_start(spark, data_dir), 10, 0.1, id_col="point_id")
+    points, start = _points_and_start(spark, data_dir)
+    fit = training.fit_minibatch(points, start, iterations=10, fraction=0.1, id_col="point_id")
     return fit.to_frame(spark).select("cluster_id", "centroid", "n_seen", "updates", "cost")
 
 
@@ -72,7 +76,8 @@ def minibatch_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_minibatch_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damped updates over all points, free of sampling noise, until they gain 1% or less."""
     points, start = _points_and_start(spark, data_dir)
-    fit = training.fit_minibatch(points, start, 50, fraction=1.0, stop=StopRule(tol=0.01))
+    loose = StopRule(tol=0.01)
+    fit = training.fit_minibatch(points, start, iterations=50, fraction=1.0, stop=loose)
     return fit.to_frame(spark).select("cluster_id", "centroid", "n_seen", "updates", "cost")
 
 
@@ -122,7 +127,7 @@ def cluster_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster line items, which have no unique key, from the means of their return flags."""
     items = read_table(spark, data_dir, "lineitem")
     dataset = prepare_dataset(items, _LINE_ITEM_FEATURES, "l_returnflag")
-    fit = training.fit_lloyd(dataset.points, dataset.class_means, 10)
+    fit = training.fit_lloyd(dataset.points, dataset.class_means, iterations=10)
     return fit.to_frame(spark).select("cluster_id", "centroid", "n", "updates", "cost")
 
 

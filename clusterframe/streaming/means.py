@@ -24,7 +24,7 @@ from clusterframe.plans.saved_model import RecordModel
 from clusterframe.streaming.sinks import publish_after_each_batch, state_on_disk
 
 # This many consecutive connection ids share a state entry, which spreads the cost of a Python call.
-_CONNECTIONS_PER_ENTRY = 256
+_CONNECTIONS_PER_ENTRY = 64
 
 # Values are summed in bands of this many binary digits, so that any double fits a decimal.
 _BAND_BITS = 32
@@ -60,6 +60,7 @@ def stream_cluster_means(
 
 
 def _exact_sums(changes: DataFrame) -> DataFrame:
+    """Signed counts and sums by cluster, dimension and order of magnitude."""
     band = f"int(least(log2(abs(value) + 1), 1023) / {_BAND_BITS})"
     units = f"try_cast(value / pow(2, {_BAND_BITS} * band) AS decimal(24, 14))"
     return (
@@ -71,6 +72,7 @@ def _exact_sums(changes: DataFrame) -> DataFrame:
 
 
 def _means(centroids: Centroids, sums: DataFrame) -> DataFrame:
+    """The published table, from the current `_exact_sums`."""
     total = F.expr(f"sum(double(units) * pow(2, {_BAND_BITS} * band))")
     means = (
         sums.groupBy("cluster_id", "dim")
@@ -114,6 +116,7 @@ def _newest_in_batch(
 def _signed_changes(
     layout: np.dtype, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Merge new messages into one state entry, and emit those that start or cease to count."""
     before = current = np.frombuffer(state.get[0] if state.exists else b"", layout)
     for batch in batches:
         current = _newest(np.frombuffer(b"".join([current.tobytes(), *batch["messages"]]), layout))

@@ -8,6 +8,7 @@ from clusterframe import (
     TooFewPoints,
     assemble_features,
     encode_categories,
+    fit_lloyd,
     fit_scaler,
     label_centroids,
     prepare_dataset,
@@ -117,13 +118,22 @@ def test_long_texts_count_against_the_broadcast_bound(spark, broadcast_bound):
         assert fit_dictionary(essays, ["essay"]).commonest.num_rows == 0
 
 
+def test_without_labels_there_are_no_classes_to_start_from(records):
+    dataset = prepare_dataset(records, ["n_bytes"])
+    assert dataset.class_table().isEmpty()
+    with pytest.raises(InvalidInput, match="no complete record has a label"):
+        fit_lloyd(dataset.points, dataset.class_means)
+
+
+def test_an_empty_table_has_an_empty_dictionary(records):
+    assert all(table.isEmpty() for table in encode_categories(records.limit(0)))
+
+
 def test_unusable_records_fail_clearly(records):
     with pytest.raises(TooFewPoints):
         prepare_dataset(records.where("id > 3"), FEATURES)
     with pytest.raises(InvalidInput, match="absent"):
         prepare_dataset(records, ["proto", "absent"])
-    with pytest.raises(InvalidInput, match="label"):
-        prepare_dataset(records, ["n_bytes"]).class_table()
     with pytest.raises(InvalidInput, match="encode_categories"):
         assemble_features(records, FEATURES)
     with pytest.raises(SparkRuntimeException, match="not finite"):

@@ -80,7 +80,8 @@ def test_a_comparison_times_both_phases(tiny):
 
 
 def test_a_sweep_without_sampling_scores_one_random_point(tiny):
-    row = sweep_oversampling(tiny, 2, [1], [0]).where("method = 'parallel'").first()
+    row, baseline = sweep_oversampling(tiny, 2, [1], [0]).orderBy("method").collect()
+    assert row.baseline_cost == baseline.final_cost
     assert_close(row.final_cost, 20.8 if row.centroids == [[5, 1]] else 46.8)
 
 
