@@ -28,9 +28,13 @@ from clusterframe.model import Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
 from clusterframe.operators.scoring import MATCH
 from clusterframe.operators.validation import usable_weight
+from clusterframe.session import session_defaults
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import collect_model, max_broadcast_rows
 
+# Rows that hold blocks would fill Arrow batches of 64 MB; small ones reach Python twice as fast.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 _ANNOTATIONS_PER_CHECKPOINT = 4
 
 # With more points per task than this, idle cores cost more than packing again.
@@ -117,8 +121,12 @@ class PointBlocks:
         groups: Iterable[int],
         task: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]],
         schema: str,
-    ) -> DataFrame:
-        """The rows that `task` makes of each partition's blocks of the given groups."""
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> pa.Table:
+        """Collect the summary rows that `task` makes of each partition's blocks of `groups`.
+
+        The caller bounds their number, if need be by having `merge` reduce them on the cluster.
+        """
 
         def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A Python worker collects garbage after every task, and walking the imported libraries
@@ -127,7 +135,9 @@ class PointBlocks:
                 gc.freeze()
             return task(map(packing.unpack, packing.each_row(batches)))
 
-        return self._of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
+        summaries = self._of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
+        with session_defaults(self.spark, _SMALL_BATCHES):
+            return (merge(summaries) if merge else summaries).toArrow()
 
     def totals(self, measures: Sequence[Measure]) -> list[np.ndarray]:
         """Each measure's sum over the blocks of its group, all in one scan.
@@ -145,10 +155,10 @@ class PointBlocks:
             if sums:
                 yield pa.record_batch({"slot": list(sums), "sums": list(sums.values())})
 
-        partial = self.scan(by_group, add_up, "slot long, sums array<double>")
-        if self.tasks * sum(measure.rows for measure in measures) > max_broadcast_rows(self.spark):
-            partial = _merge_sums(partial)
-        table, totals = partial.toArrow(), [0.0] * len(measures)
+        partial_rows = self.tasks * sum(measure.rows for measure in measures)
+        merge = _merge_sums if partial_rows > max_broadcast_rows(self.spark) else None
+        table = self.scan(by_group, add_up, "slot long, sums array<double>", merge)
+        totals = [0.0] * len(measures)
         for slot, sums in zip(table["slot"].to_numpy(), table["sums"].to_numpy()):
             totals[slot] += sums.reshape(measures[slot].rows, -1)
         return totals
@@ -178,9 +188,10 @@ class PointBlocks:
 
         frame = self.frame.drop("kept").mapInArrow(rewrite, BLOCK_SCHEMA)
         annotations = self.annotations + 1
-        if annotations % _ANNOTATIONS_PER_CHECKPOINT == 0:
-            frame = checkpointed(frame)
-        frame.persist().count()
+        with session_defaults(self.spark, _SMALL_BATCHES):
+            if annotations % _ANNOTATIONS_PER_CHECKPOINT == 0:
+                frame = checkpointed(frame)
+            frame.persist().count()
         return replace(self, frame=frame, kept=(), annotations=annotations)
 
     @classmethod

@@ -1,6 +1,7 @@
 """The points with the lowest random keys: the one scan on which all seeding methods rest."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -71,7 +72,7 @@ def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
             if own.count:
                 yield _as_batch(slot, own.sample())
 
-    table = _merge(blocks.scan(by_group, keep_lowest, _SCHEMA), blocks.tasks, draws).toArrow()
+    table = blocks.scan(by_group, keep_lowest, _SCHEMA, partial(_merge, draws, blocks.tasks))
     slots, masses = table["slot"].to_numpy(), table["mass"].to_numpy()
     columns = [table[name].to_numpy() for name in ("key", "id", "weight")]
     found = Sample(*columns, to_matrix(table["vector"]).reshape(-1, blocks.dim), 0.0)
@@ -117,7 +118,7 @@ def _as_batch(slot: int, sample: Sample) -> pa.RecordBatch:
     return pa.record_batch(columns, ["slot", "key", "id", "weight", "vector", "mass"])
 
 
-def _merge(samples: DataFrame, tasks: int, draws: Sequence[Draw]) -> DataFrame:
+def _merge(draws: Sequence[Draw], tasks: int, samples: DataFrame) -> DataFrame:
     """Merge the tasks' samples as a tree, until few enough are left to collect."""
     max_points = min(_MAX_UNMERGED_POINTS, max_broadcast_rows(samples.sparkSession))
     few_enough = max(1, max_points // sum(draw.size for draw in draws))

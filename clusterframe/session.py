@@ -1,6 +1,7 @@
-"""A Spark session for the command line and for local runs. The library itself takes any session."""
+"""Session settings. The library takes any session; the command line builds its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,16 @@ def build_session(
     """Get or create a session; without `master`, that of spark-submit applies."""
     builder = SparkSession.builder.config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply inside the block those of `settings` for which the session has made no choice."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -1,11 +1,12 @@
 """Starting streams, and publishing their results exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clusterframe.session import session_defaults
 from clusterframe.sources.versioned import VersionedFolder
 
 _ROCKSDB_SETTINGS = {
@@ -47,17 +48,9 @@ def published(spark: SparkSession, output: str) -> DataFrame:
     return results(spark, output).read("table")
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Streams started in this block keep their state in RocksDB, unless the session chose a store.
 
     State that grows with the number of messages would not fit on the executors' heaps.
     """
-    missing = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+    return session_defaults(spark, _ROCKSDB_SETTINGS)
