@@ -14,7 +14,13 @@ from pyspark.sql.types import (
 )
 
 from clusterframe.errors import require
-from clusterframe.functions.vectors import is_valid_vector, quoted, string_array, vector_defect
+from clusterframe.functions.vectors import (
+    compiled_apart,
+    is_valid_vector,
+    quoted,
+    string_array,
+    vector_defect,
+)
 
 
 def valid_points(rows: DataFrame, dim: int, features_col: str = "features") -> DataFrame:
@@ -51,7 +57,7 @@ def incomplete_records(records: DataFrame, features: Sequence[str]) -> DataFrame
     )
     bad_feature = string_array(features)[F.expr(f"CASE {branches} END")]
     return records.where(~is_complete(records, features)).withColumns(
-        {"reason": F.lit("incomplete"), "bad_feature": bad_feature}
+        {"reason": F.lit("incomplete"), "bad_feature": compiled_apart(bad_feature)}
     )
 
 

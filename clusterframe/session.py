@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Saves each Python task the delay of a TCP acknowledgement, which adds up over many scans.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Keeps the code of wide scans, which is slow to warm up, through the many small plans between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

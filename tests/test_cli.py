@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from clusterframe.cli import main, ready_made_jobs
@@ -25,5 +27,6 @@ def test_unusable_input_ends_with_a_message(spark, odd_dir, tmp_path):
         main(["score", str(tmp_path), f"{odd_dir}/net_connections.parquet", f"{tmp_path}/out"])
 
 
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in ready_made_jobs().values())
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(job.__doc__ and f"`{name}`" in guide for name, job in ready_made_jobs().items())
