@@ -60,6 +60,7 @@ class PointBlocks:
     sizes: dict[int, int]
     dim: int
     tasks: int
+    has_ids: bool
     kept: Sequence[StructField] = ()
     annotations: int = 0
 
@@ -116,6 +117,10 @@ class PointBlocks:
         """Drop the cache."""
         self.frame.unpersist()
 
+    def require_ids(self) -> None:
+        """Refuse random draws on points that were packed without ids; all would draw alike."""
+        require(self.has_ids, "random draws need points that were packed with an id_col")
+
     def scan(
         self,
         groups: Iterable[int],
@@ -198,7 +203,7 @@ class PointBlocks:
     def _cache(cls, rows: DataFrame, kept: Sequence[StructField]) -> Self:
         frame = rows.mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary").persist()
         try:
-            return cls(frame, *_layout(frame), kept)
+            return cls(frame, *_layout(frame), "id" in rows.columns, kept)
         except Exception:
             frame.unpersist()
             raise

@@ -1,8 +1,9 @@
 """Numeric codes for text features: each value's rank in UTF-8 byte order.
 
 A dictionary grows with the data, so only its commonest entries are ever broadcast. When there are
-more, the rows that hold a rarer value, and only those, are looked up by a shuffle join. Hot values
-never reach that shuffle.
+more, the rows that hold a rarer value, and only those, are looked up by a shuffle join. Only a
+value that has become hot since the dictionary was learned can skew it; adaptive execution then
+splits its partition.
 """
 
 from collections.abc import Sequence

@@ -60,6 +60,7 @@ class Sample(NamedTuple):
 
 def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     """Serve all draws in one scan. No task emits more points than were asked for."""
+    blocks.require_ids()
     require_within_bound(blocks.spark, max(draw.size for draw in draws), "points to draw")
     by_group = slots_by_group(draws)
 

@@ -99,6 +99,7 @@ class Run(ABC):
         require(iterations >= 0, "iterations cannot be negative")
         self.start = start
         self.group = group
+        self.is_random = False
         self.seconds = 0.0
         self.fit: Fit | None = None
         self._iterations = iterations
@@ -182,6 +183,7 @@ class MiniBatchRun(Run):
         require(0 < fraction <= 1, f"fraction must be in (0, 1], not {fraction}")
         require(patience >= 0, "patience cannot be negative")
         super().__init__(start, iterations, stop, group, trace, models_remembered=patience + 1)
+        self.is_random = fraction < 1
         self._fraction = fraction
         self._seed = seed
 
@@ -224,6 +226,8 @@ def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
     """Advance all runs in shared scans until each has finished."""
     for run in runs:
         require_same_dim(blocks.dim, run.start.dim)
+        if run.is_random:
+            blocks.require_ids()
     while running := [run for run in runs if not run.fit]:
         began = time.perf_counter()
         wanted = [run.measures() for run in running]
@@ -267,7 +271,7 @@ def fit_minibatch(
     """Train from the given centroids on random batches; see `MiniBatchRun`."""
     start = Centroids.of(centroids)
     run = MiniBatchRun(start, iterations, stop, WHOLE_TABLE, track_cost, fraction, patience, seed)
-    with PointBlocks.pack(points, features_col, id_col if fraction < 1 else None) as blocks:
+    with PointBlocks.pack(points, features_col, id_col if run.is_random else None) as blocks:
         return train(blocks, [run])[0]
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from clusterframe.errors import require
 from clusterframe.functions.draws import DEFAULT_SEED
 from clusterframe.functions.packing import WHOLE_TABLE
 from clusterframe.model import AMPLE_UPDATES, Centroids, require_same_dim
@@ -88,7 +89,9 @@ def fit_resumable(
     saved = VersionedFolder(points.sparkSession, folder)
     done = max(saved.versions(), default=0)
     if done < iterations:
-        model = Centroids.of(saved.read("centroids") if done else start)
+        start = Centroids.of(start)
+        model = Centroids.of(saved.read("centroids")) if done else start
+        require(list(model.ids) == list(start.ids), f"{folder} holds the run of another model")
         with PointBlocks.pack(points, features_col) as blocks:
             require_same_dim(blocks.dim, model.dim)
             for iteration in range(done + 1, iterations + 1):

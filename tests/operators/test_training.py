@@ -111,6 +111,11 @@ def test_minibatch_is_first_tested_after_the_patience(tiny):
     assert (fit.updates, fit.stop_reason) == (5, "cost")
 
 
+def test_random_batches_need_ids(tiny, tiny_seeds):
+    with PointBlocks.pack(tiny) as blocks, pytest.raises(InvalidInput, match="id_col"):
+        train(blocks, [MiniBatchRun(tiny_seeds)])
+
+
 def test_an_empty_batch_changes_nothing(tiny, tiny_seeds):
     fit = fit_minibatch(tiny, tiny_seeds, 2, fraction=1e-12)
     assert (fit.centroids.vectors == tiny_seeds.vectors).all() and not fit.n_seen.any()

@@ -47,6 +47,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
         resumed, fit_resumable(points, start, 4, str(tmp_path / "unbroken")).toArrow()
     )
     assert_same_table(fit_resumable(points, start, 4, folder).toArrow(), resumed)
+    with pytest.raises(InvalidInput, match="another model"):
+        fit_resumable(points, Centroids.numbered(vectors[:2]), 5, folder)
     assert saved.versions() == finished
 
 
