@@ -69,13 +69,28 @@ def farthest_points(assigned: DataFrame, count: int, id_col: str = "id") -> Data
     return assigned.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def distance_quantiles(
-    assigned: DataFrame, quantiles: Mapping[str, float], by: Sequence[str] = ("cluster_id",)
-) -> DataFrame:
-    """`n` and the named quantiles of `dist2`, from mergeable summaries of bounded size."""
+def distance_quantiles(assigned: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Each cluster's `n` and named quantiles of `dist2`, from summaries of bounded size."""
     values = F.percentile_approx("dist2", list(quantiles.values()), _QUANTILE_ACCURACY)
     named = (values[place].alias(name) for place, name in enumerate(quantiles))
-    return assigned.groupBy(*by).agg(F.count("*").alias("n"), *named)
+    return assigned.groupBy("cluster_id").agg(F.count("*").alias("n"), *named)
+
+
+def distance_at_place(assigned: DataFrame, place: int, n: int) -> float:
+    """The `place`-th smallest `dist2` of `n` rows, exact and so the same for any partitioning.
+
+    Approximate quantiles bracket it, which leaves a thousandth of the rows to search next.
+    """
+    dist2 = F.col("dist2")
+    while True:
+        margin = 2 / _QUANTILE_ACCURACY + 1 / n
+        shares = [max(0.0, place / n - margin), min(1.0, place / n + margin)]
+        low, high = assigned.agg(F.percentile_approx(dist2, shares, _QUANTILE_ACCURACY)).first()[0]
+        to_low, to_high = assigned.agg(F.count_if(dist2 <= low), F.count_if(dist2 < high)).first()
+        if not to_low < place <= to_high:
+            return low if place <= to_low else high
+        assigned = assigned.where((low < dist2) & (dist2 < high))
+        place, n = place - to_low, to_high - to_low
 
 
 def distinct_vectors(records: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Putting clusters to work on later records: classifying them, and flagging the unusual ones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.errors import require
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.encoding import Encoder
-from clusterframe.operators.inspection import distance_quantiles
+from clusterframe.operators.inspection import distance_at_place
 from clusterframe.operators.quality import majority_labels
 from clusterframe.operators.seeding import Seeding
 from clusterframe.plans.clustering import seed_and_train
@@ -34,10 +37,12 @@ def fit_outlier_model(
     records: DataFrame, encoder: Encoder, seeding: Seeding, id_col: str, quantile: float = 0.99
 ) -> RecordModel:
     """Cluster normal records, and keep the distance that `quantile` of them stay within."""
+    require(0 < quantile <= 1, f"quantile must be in (0, 1], not {quantile}")
     with PointBlocks.pack(encoder.vectors(records), id_col=id_col, keep=[id_col]) as blocks:
         centroids = seed_and_train(blocks, seeding).centroids
-        limit = distance_quantiles(blocks.assign(centroids), {"threshold": quantile}, by=()).first()
-    clusters = centroids.to_frame(records.sparkSession, threshold=limit.threshold)
+        n = sum(blocks.sizes.values())
+        threshold = distance_at_place(blocks.assign(centroids), math.ceil(quantile * n), n)
+    clusters = centroids.to_frame(records.sparkSession, threshold=threshold)
     return RecordModel(encoder, centroids, clusters)
 
 

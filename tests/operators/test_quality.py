@@ -1,7 +1,7 @@
 import pytest
 
 from clusterframe import Centroids
-from clusterframe.operators.inspection import cluster_drift, cluster_exemplars
+from clusterframe.operators.inspection import cluster_drift, cluster_exemplars, distance_at_place
 from clusterframe.operators.quality import cluster_silhouette, label_agreement, majority_labels
 from tests.compare import assert_close
 from tests.frames import columns_of, points_frame
@@ -42,6 +42,13 @@ def test_exemplars_count_copies_from_every_partition(spark):
     assert got["id"].tolist() == [4, 3] and got["copies"].tolist() == [100, 100]
 
 
+@pytest.mark.parametrize("place", [1, 33_334, 33_335, 99_000, 100_000])
+def test_a_distance_is_found_by_its_exact_place(spark, place):
+    assigned = spark.range(0, 100_000, 1, 7).selectExpr("sqrt(id * sign(id % 3)) AS dist2")
+    expected = sorted(columns_of(assigned)["dist2"])[place - 1]
+    assert distance_at_place(assigned, place, 100_000) == expected
+
+
 def test_drift_against_an_empty_period(spark):
     assigned = spark.createDataFrame([(0, 2.0), (0, 4.0)], "cluster_id long, dist2 double")
     report = cluster_drift(spark.range(2).toDF("cluster_id"), old=assigned, new=assigned.limit(0))
