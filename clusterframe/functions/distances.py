@@ -8,6 +8,9 @@ import numpy as np
 # Scores held at once; this many doubles stay inside a core's cache.
 _SCORES_PER_SLICE = 1 << 16
 
+# NumPy is slow along rows this short, so the scores then get one row per centroid instead.
+_FEW_CENTROIDS = 64
+
 
 def row_slices(rows: int, width: int, cells: int = _SCORES_PER_SLICE) -> Iterator[slice]:
     """Cut `rows` rows of `width` values into slices of about `cells` values."""
@@ -69,28 +72,27 @@ class NearestSearch:
                 best[rows], dist2[rows] = self._settle(points[rows], slack[rows])
         return self._positions[best], dist2
 
-    def _scores(self, points: np.ndarray) -> np.ndarray:
+    def _extended(self, points: np.ndarray) -> np.ndarray:
+        """Centred points with a last coordinate of 1; times the factors, these give the scores."""
         extended = np.empty((len(points), self.dim + 1))
         np.subtract(points, self._origin, out=extended[:, :-1])
         extended[:, -1] = 1.0
-        return extended @ self._factors
+        return extended
 
     def _screen(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best-scoring centroid of each point, and its lead over the runner-up."""
         best, lead = np.empty(len(points), np.intp), np.empty(len(points))
         for part in row_slices(len(points), len(self._centroids)):
-            scores = self._scores(points[part])
-            cells, row_starts = scores.ravel(), np.arange(0, scores.size, scores.shape[1])
-            best[part] = scores.argmin(axis=1)
-            winners = row_starts + best[part]
-            lowest = cells[winners]
-            cells[winners] = np.inf
-            lead[part] = cells[row_starts + scores.argmin(axis=1)] - lowest
+            extended = self._extended(points[part])
+            if len(self._centroids) <= _FEW_CENTROIDS:
+                best[part], lead[part] = _lowest_in_columns(self._factors.T @ extended.T)
+            else:
+                best[part], lead[part] = _lowest_in_rows(extended @ self._factors)
         return best, lead
 
     def _settle(self, points: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Decide by true distances among the centroids that score within `slack` of the best."""
-        scores = self._scores(points)
+        scores = self._extended(points) @ self._factors
         rows, columns = np.nonzero(~(scores > (scores.min(axis=1) + slack)[:, None]))
         dist2 = np.full(scores.shape, np.inf)
         dist2[rows, columns] = paired_dist2(points[rows], self._centroids[columns])
@@ -102,3 +104,21 @@ def sum_by_cluster(values: np.ndarray, cluster: np.ndarray, k: int) -> np.ndarra
     width = values.shape[1]
     cells = (cluster[:, None] * width + np.arange(width)).ravel()
     return np.bincount(cells, values.ravel(), k * width).reshape(k, width)
+
+
+def _lowest_in_rows(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's lowest score is, and how far below the next. Overwrites `scores`."""
+    cells, row_starts = scores.ravel(), np.arange(0, scores.size, scores.shape[1])
+    best = scores.argmin(axis=1)
+    lowest = cells[row_starts + best]
+    cells[row_starts + best] = np.inf
+    return best, cells[row_starts + scores.argmin(axis=1)] - lowest
+
+
+def _lowest_in_columns(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`_lowest_in_rows` for the columns of a matrix of at most 256 rows."""
+    rows, columns = scores.shape
+    lowest = scores.min(axis=0)
+    best = ((scores == lowest) * np.arange(rows, dtype=np.uint8)[:, None]).max(axis=0)
+    scores[best, np.arange(columns)] = np.inf
+    return best, scores.min(axis=0) - lowest

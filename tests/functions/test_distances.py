@@ -11,6 +11,13 @@ from clusterframe.functions.distances import NearestSearch, dist2_matrix, sum_by
 from tests import brute_force
 
 
+@pytest.fixture(scope="module", params=[0, 256], ids=["by point", "by centroid"], autouse=True)
+def score_layout(request):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("clusterframe.functions.distances._FEW_CENTROIDS", request.param)
+        yield
+
+
 def matrices(elements):
     return arrays(np.float64, st.tuples(st.integers(1, 30), st.just(3)), elements=elements)
 
