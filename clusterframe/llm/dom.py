@@ -51,6 +51,7 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -73,8 +74,8 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Broken markup is read as far as it goes."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment; the standard parser raises on unknown ones.
-    builder.feed(html.replace("<![", "<!-["))
+    # The standard parser raises on unknown marked sections and on endless character references.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     if not re.match(r"<[A-Za-z/!?]", builder.rawdata):
         builder.close()
     builder.end_run()
