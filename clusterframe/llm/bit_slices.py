@@ -53,7 +53,7 @@ class Adder:
 
 @dataclass(frozen=True)
 class SlicedBlock:
-    """Integer vectors as `lows` plus non-negative `slices`, which have the axes (dim, slice, word)."""
+    """Integer vectors as `lows` plus non-negative `slices` with the axes (dim, slice, word)."""
 
     lows: np.ndarray
     slices: np.ndarray

@@ -29,7 +29,7 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def probe_levels(cells: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, or 0. The filter of key range `r` is `cells[bounds[r]:bounds[r+1]]`."""
+    """The level of each key, or 0. `bounds` cut the `cells` into one filter per range of keys."""
     shards = shard_of(keys, len(bounds) - 1)
     starts, sizes = bounds[shards], np.diff(bounds)[shards]
     levels = np.zeros(len(keys), np.int8)

@@ -35,7 +35,8 @@ _IMPLIED_ENDS = {
 # Elements, roles, and words in classes and ids by which pages declare what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
@@ -92,7 +93,7 @@ class _TreeBuilder(HTMLParser):
         self.open_tags = Counter()
         self.run: list[str] = []
         self.run_links = self.run_link_chars = 0
-        # The blocks in which the open link and the open silent element began, and end at the latest.
+        # A link or a silent element ends at the latest with the block in which it began.
         self.link_host = self.silent_host = None
         self.silent_tag, self.silent_depth = "", 0
 
@@ -142,7 +143,8 @@ class _TreeBuilder(HTMLParser):
     def _open_block(self, tag: str, attributes: dict) -> None:
         self.end_run()
         while self.current.tag == "p" or self.current.tag in _IMPLIED_ENDS.get(tag, ()):
-            if self.silent_depth and self.silent_tag in _SILENT and self.silent_host is self.current:
+            is_embedded = self.silent_depth and self.silent_tag in _SILENT
+            if is_embedded and self.silent_host is self.current:
                 break
             self._close_block()
         in_article = self.open_tags["article"] or self.open_tags["main"]

@@ -21,7 +21,7 @@ from clusterframe.llm.support.tables import text_or_empty
 
 # An element other than prose is a menu if it has this many links, and this share of link text.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
-_PROSE = HEADINGS | {"", "p", "pre", "blockquote", "li", "dd", "td", "tr", "article", "main", "body"}
+_PROSE = HEADINGS | {"", *"article blockquote body dd li main p pre td tr".split()}
 
 
 def extract_main_text(

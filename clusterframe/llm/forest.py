@@ -55,7 +55,7 @@ def trees_needed(points: int, leaf_size: int, cosine: float, miss: float) -> int
 def grow_forest(
     points: DataFrame, trees: int, largest_root: int, leaf_size: int, task_points: int, tasks: int
 ) -> DataFrame:
-    """`(point, leaf, size)` for every leaf that each of the `(point, root, vector)` rows reaches."""
+    """`(point, leaf, size)` for every leaf that a `(point, root, vector)` row reaches."""
     roots = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: F.xxhash64("root", tree))
     nodes = points.select("point", "vector", F.explode(roots).alias("node"))
     leaves, small = [], [nodes]
@@ -74,7 +74,7 @@ def grow_forest(
 
 
 def scaled_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors, each scaled by a power of two so that its square cannot overflow, and their norms."""
+    """Vectors, scaled by powers of two so that squares cannot overflow, and their norms."""
     matrix = to_matrix(vectors)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
@@ -126,7 +126,8 @@ def _split_level(nodes: DataFrame, leaf_size: int) -> DataFrame:
 
     def choose_children(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            yield batch["node"], [_children(**row, leaf_size=leaf_size) for row in batch.to_pylist()]
+            rows = batch.to_pylist()
+            yield batch["node"], [_children(**row, leaf_size=leaf_size) for row in rows]
 
     binned = nodes.withColumn("bin", bin_of("node", "vector"))
     counts = binned.groupBy("node", "bin").count()

@@ -48,6 +48,7 @@ _COUNTING_BYTES = 6 << 20
 _SCORING_BYTES = 2 << 20
 
 _SHARD_SCHEMA = "shard int, cells binary, words binary, counts binary, tokens long, types long"
+_PROBE_SCHEMA = "shard int, block long, keys array<long>"
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -139,7 +140,7 @@ class LanguageModel:
         blocks = map_partitions(texts, _cut_blocks, "block long, id long, text string")
         blocks = blocks.repartition(tasks, "block")
         ask = partial(_ask_shards, order=self.order, shards=self.shard_count)
-        probes = map_groups(blocks, ["block"], ask, "shard int, block long, keys array<long>", tasks)
+        probes = map_groups(blocks, ["block"], ask, _PROBE_SCHEMA, tasks)
         shards = self.shards.select("shard", "cells", "words", "counts")
         replies = map_groups(
             shards.unionByName(probes, allowMissingColumns=True),
@@ -212,7 +213,8 @@ def _build_shard(batches: Batches) -> Iterator[tuple]:
         longer = _add_counts(*longer, batch.filter(~are_words))
     cells = build_filter(*map(np.concatenate, zip(words, longer)))
     keys, counts = words
-    yield shard, [cells.tobytes()], [keys.tobytes()], [counts.tobytes()], [counts.sum()], [len(keys)]
+    arrays = ([values.tobytes()] for values in (cells, keys, counts))
+    yield shard, *arrays, [counts.sum()], [len(keys)]
 
 
 def _add_counts(

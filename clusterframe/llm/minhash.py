@@ -74,7 +74,8 @@ def near_duplicates(
 
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     copies = with_hubs(linkable.select("digest", "id"), "digest").select("id", "hub")
-    firsts = linkable.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    by_set = linkable.groupBy("digest")
+    firsts = by_set.agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     buckets = stored(with_hubs(firsts.select("id", F.explode("bands").alias("bucket")), "bucket"))
 
     candidates = texts.join(buckets.select("id").distinct(), "id")

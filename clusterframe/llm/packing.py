@@ -109,7 +109,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """`(sequence_id, length, ids, offsets)`: the sequences, and where each of their pieces starts."""
+    """`(sequence_id, length, ids, offsets)`: the sequences, and where their pieces start."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), ordered)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))

@@ -18,12 +18,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.errors import require
 from clusterframe.functions.arrays import costly_udf
-from clusterframe.llm.support.batches import (
-    Batches,
-    limit_arrow_batches,
-    map_groups,
-    resized,
-)
+from clusterframe.llm.support.batches import Batches, limit_arrow_batches, map_groups, resized
 from clusterframe.llm.support.tables import column, parts, replayable, stored, text_or_empty
 from clusterframe.llm.support.words import Words, mix, run_hashes, shard_of
 from clusterframe.sources.small import broadcast_if_small
@@ -64,7 +59,9 @@ class QualityModel:
     weights: np.ndarray
     ngrams: int
 
-    def score(self, docs: DataFrame, text_col: str = "text", output_col: str = "score") -> DataFrame:
+    def score(
+        self, docs: DataFrame, text_col: str = "text", output_col: str = "score"
+    ) -> DataFrame:
         """`docs` with the probability of label 1 as `output_col`; nothing is shuffled.
 
         Only the text counts, all of it, so equal texts tie. A null or empty one is scored by the

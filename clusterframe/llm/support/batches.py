@@ -160,7 +160,8 @@ def _runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[list, pa.Reco
 
 
 def _single_batch(table: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch([values.combine_chunks() for values in table.columns], table.column_names)
+    columns = [values.combine_chunks() for values in table.columns]
+    return pa.record_batch(columns, table.column_names)
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

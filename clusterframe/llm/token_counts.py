@@ -92,7 +92,7 @@ def _encode_chunks(
                 rows.append((found.tokens, head, tail))
             yield batch["serial"], batch["start"], *zip(*rows)
 
-    chunks = map_partitions(docs.select("serial", "text"), cut, "serial long, start int, text string")
+    chunks = map_partitions(docs, cut, "serial long, start int, text string")
     return map_partitions(
         chunks.repartition(tasks_for(docs, _TASK_BYTES), "serial", "start"),
         encode,

@@ -55,8 +55,8 @@ def embedding_duplicates(
     )
     points = stored(points.withColumn("point", F.monotonically_increasing_id()))
 
-    roots = points.groupBy("root").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("dim"))
-    largest, dim = (value or 1 for value in roots.agg(F.max("n"), F.max("dim")).first())
+    roots = points.groupBy("root", F.size("vector").alias("dim")).count()
+    largest, dim = (value or 1 for value in roots.agg(F.max("count"), F.max("dim")).first())
     trees = trees_needed(largest, leaf_size, threshold, miss)
     tasks = tasks_for(points, _TASK_BYTES // trees)
     leaves = grow_forest(points, trees, largest, leaf_size, task_values // dim, tasks)

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "x",
     "  Leading and  trailing \n\n",
     "It's we'll THEY'RE 'tis 12345 3.14\r\n",
-    "no break    wide　 space\u0085 \x1c\x00 end",
-    "Straße ÉCOLE İstanbul 日本語のテキスト 🦀🦀 é",
+    "no\u00a0break\u00a0 \u2003 wide\u3000 space\u0085 \x1c\x00 end",
+    "Straße ÉCOLE İstanbul 日本語のテキスト 🦀🦀 e\u0301",
     "before<|endoftext|>after  <|endoftext|> <|endoftext",
     "a" * 3000,
     " " * 700 + "b" + "\n" * 700,
@@ -62,7 +62,7 @@ def documents(spark, rows: list[tuple]) -> DataFrame:
 
 def embeddings(spark, rows: list[tuple]) -> DataFrame:
     """A table of `(vec_id, embedding, label)` rows with columns of clashing names."""
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": "int32"})
+    schema = pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float64()), "label": "int32"})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return with_clashes(spark.createDataFrame(table))
 

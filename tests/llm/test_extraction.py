@@ -21,7 +21,8 @@ LAYOUTS = {
     '<div>All rights reserved. <a href="/terms">Terms</a></div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "interrupted": f'<main><h1>{TITLE}</h1><div><p>{FIRST}</p><div class="ad">{JUNK}</div>'
-    f"<p>{SECOND}</p><form><label>Mail</label><input></form><ul>{LINKS}</ul><p>{THIRD}</div></main>",
+    f"<p>{SECOND}</p><form><label>Mail</label><input></form><ul>{LINKS}</ul>"
+    f"<p>{THIRD}</div></main>",
     "comments inside": f'<article>{BODY}<section class="comments"><article><p>{JUNK * 5}</p>'
     "</article></section></article>",
     "wrapped in a form": f'<form id="page"><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>',

@@ -20,8 +20,8 @@ def tokens_of(text):
 
 def counting_text(seed: int) -> str:
     """Numbers that mostly count upwards, so that the last word tells much about the next."""
-    draw = random.Random(seed)
-    return " ".join(f"n{start + step}" for start in draw.sample(range(200), 10) for step in range(8))
+    starts = random.Random(seed).sample(range(200), 10)
+    return " ".join(f"n{start + step}" for start in starts for step in range(8))
 
 
 def test_the_filter_never_underestimates_and_seldom_overestimates():
@@ -71,7 +71,8 @@ def test_scores_follow_the_smoothed_quantised_counts(spark):
 
     for row in model.score(documents(spark, list(enumerate(texts))[100:])).collect():
         steps = pairwise([END, *tokens_of(texts[row.doc_id])])
-        assert row.score == pytest.approx(sum(math.log10(probability(*step)) for step in steps), 0.05)
+        expected = sum(math.log10(probability(*step)) for step in steps)
+        assert row.score == pytest.approx(expected, rel=0.05)
         assert row.score > 0.6 * row.base_score
 
 

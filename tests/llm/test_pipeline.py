@@ -16,7 +16,8 @@ PLANTED = [(200, CLEAN[0][1] + " more"), (201, f"{prose(90, 201)}\n{prose(55, 1)
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in CLEAN[:40] + JUNK[:20]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, quality int")
+    table.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

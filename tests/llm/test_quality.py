@@ -39,7 +39,8 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, docs):
 
 def test_one_update_by_hand(spark):
     ftrl = Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25)
-    model = train_quality_model(documents(spark, [(1, "")]), labels_of(spark, [1]), passes=1, ftrl=ftrl)
+    docs, labels = documents(spark, [(1, "")]), labels_of(spark, [1])
+    model = train_quality_model(docs, labels, passes=1, ftrl=ftrl)
     # Only the bias is active. Its gradient is -0.5, so z = -0.5 and n = 0.25.
     assert model.weights[0] == pytest.approx((0.5 - 0.1) / ((1 + 0.5) / 2 + 0.25))
     assert not model.weights[1:].any()
@@ -52,7 +53,8 @@ def test_odd_rows_and_odd_labels(spark):
     assert scored.columns == ["doc_id", "text", *CLASHING]
     rows = scored.collect()
     assert len(rows) == len(odd_rows()) and all(0 < row.score < 1 for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
+    scores = {(row.text or "", row.score) for row in rows}
+    assert len(scores) == len(dict(scores))
 
 
 def test_empty_tables(spark, docs):

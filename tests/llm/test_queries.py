@@ -38,7 +38,7 @@ def test_job_matches_its_sql(spark, data_dir, job):
 
 def test_round_trip_digests(spark, data_dir, texts):
     ranks = read_ranks(tokenizer_file(queries.MULTILINGUAL_RANKS))
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = []
     for doc_id, text in texts.items():
         ids = library.encode_ordinary(text)
@@ -53,7 +53,8 @@ def test_context_helps_on_held_out_documents(spark, data_dir, texts):
     tokens = sum(len(words_of(texts[doc_id])) + 1 for doc_id in texts.keys() - held_out)
     assert len(rows) == len(texts) and {row.train_tokens for row in rows} == {tokens}
     assert {row.doc_id for row in rows if row.held_out} == held_out
-    assert np.mean([(row.score - row.base_score) / row.n_tokens for row in rows if row.held_out]) > 0
+    gains = [(row.score - row.base_score) / row.n_tokens for row in rows if row.held_out]
+    assert np.mean(gains) > 0
 
 
 def test_page_texts_are_the_articles(spark, data_dir):
@@ -74,7 +75,7 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir, texts):
 
 def test_counts_and_pieces_agree_with_the_library(spark, data_dir, texts, library_ids):
     ids = dict(zip(texts, map(library_ids(queries.TOKENIZER), texts.values())))
-    counts = [(key, len(texts[key].encode()), len(own), len(own) > 1024) for key, own in ids.items()]
+    counts = [(key, len(texts[key].encode()), len(ids[key]), len(ids[key]) > 1024) for key in ids]
     assert in_order(queries.document_token_counts(spark, data_dir)) == in_order(counts)
 
     pieces = queries.packed_sequences(spark, data_dir).collect()

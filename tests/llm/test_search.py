@@ -14,7 +14,9 @@ def clamped_product(first, second) -> int:
     return max(-(2**63), min(sum(a * b for a, b in zip(first, second)), 2**63 - 1))
 
 
-@given(st.integers(1, 150), st.integers(1, 6), st.sampled_from([1, 3, 50, 2**40]), st.integers(0, 99))
+@given(
+    st.integers(1, 150), st.integers(1, 6), st.sampled_from([1, 3, 50, 2**40]), st.integers(0, 99)
+)
 @settings(deadline=None, max_examples=60)
 def test_bitmap_arithmetic_finds_the_best_rows(rows, dims, reach, seed):
     draw = np.random.default_rng(seed)
@@ -41,7 +43,8 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, k):
     quantised = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector, _ in usable]
     expected = []
     for query_id, query in dict(quantised).items():
-        scored = ((-clamped_product(query, v), other) for other, v in quantised if other != query_id)
+        others = (row for row in quantised if row[0] != query_id)
+        scored = ((-clamped_product(query, vector), other) for other, vector in others)
         for rank, (score, other) in enumerate(sorted(scored)[:k], 1):
             expected.append((query_id, rank, other, -score))
     index = build_sliced_index(table, block_bytes=2000)

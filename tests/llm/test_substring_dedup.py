@@ -57,7 +57,8 @@ def test_spans_name_their_sources(spark):
 
 def test_a_copy_across_the_end_of_a_factor_is_found():
     block = ReferenceBlock(np.array([1, 2]), pa.array(["a b c d", "c d e"]), window=3)
-    assert list(block.factors(np.array([3]), pa.array(["a b c d e"]))) == [(0, 0, 4, 1), (0, 2, 5, 2)]
+    factors = block.factors(np.array([3]), pa.array(["a b c d e"]))
+    assert list(factors) == [(0, 0, 4, 1), (0, 2, 5, 2)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -13,14 +13,15 @@ from tests.llm.corpora import documents, in_order, odd_rows
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 # Made up to be hard to cut: what a tokenizer joins, splits or treats specially.
-SPACES = [" ", " ", "  ", "\n", "\t", " ", "\u0085", " ", " ", " ", "　"]
-PIECES = [*SPACES, "the", "ing", "'", "'ll", "12", "...", "日本", "🦀", "é", "<|endoftext|>", "<|"]
+SPACES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u1680", "\u2028", "\u205f", "\u3000"]
+PIECES = [*SPACES, "the", "ing", "'", "'ll", "12", "...", "日本", "🦀", "e\u0301", "<|endoftext|>", "<|"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join)
 
 
 def test_remembering_words_does_not_change_their_ids(library_ids):
     encoder, encode = encoder_factory(tokenizer_file(TOKENIZERS[0]))(), library_ids(TOKENIZERS[0])
 
-    @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join), min_size=1))
+    @given(st.lists(TEXTS, min_size=1))
     @settings(deadline=None, max_examples=300)
     def check(texts):
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))

@@ -49,7 +49,8 @@ def test_recall_just_above_the_threshold_in_deep_trees(spark):
 
 
 def test_nodes_split_by_spark_give_the_same_leaves_as_in_a_task(spark):
-    vectors = np.vstack([with_partners(300, 0.99), np.random.default_rng(2).normal(9, 0.01, (300, 32))])
+    clump = np.random.default_rng(2).normal(9, 0.01, (300, 32))
+    vectors = np.vstack([with_partners(300, 0.99), clump])
     points = table(spark, vectors, np.arange(900) // 890)
     points = points.selectExpr("vec_id AS point", "bigint(label) AS root", "embedding AS vector")
     by_spark, by_task = (in_order(grow_forest(points, 2, 890, 40, size, 4)) for size in (250, 999))
