@@ -79,5 +79,5 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
-    rest = F.col("rest")
-    return rows.select(*(name if name == "text" else rest[name].alias(name) for name in like.columns))
+    columns = (F.col("text") if name == "text" else F.col("rest")[name] for name in like.columns)
+    return rows.select(*columns).toDF(*like.columns)
