@@ -1,6 +1,7 @@
 """Squared Euclidean distances between one batch of points and a set of centroids."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -57,8 +58,11 @@ class NearestSearch:
         self._origin = np.sort(centroids, axis=0)[self.k // 2]
         self._rounding = 32 * (self.dim + 4) * np.finfo(np.float64).eps
         self._norms = paired_dist2(self._centroids, self._origin)
-        with np.errstate(over="ignore"):
-            self._factors = np.vstack([-2 * (self._centroids - self._origin).T, self._norms]).copy()
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """Made on first use, so that a search travels to the tasks with one copy of the model."""
+        return np.vstack([-2 * (self._centroids - self._origin).T, self._norms]).copy()
 
     def __call__(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position of each point's nearest centroid (the first on a tie), and the distance."""
@@ -87,7 +91,7 @@ class NearestSearch:
             if len(self._centroids) <= _FEW_CENTROIDS:
                 best[part], lead[part] = _lowest_in_columns(self._factors.T @ extended.T)
             else:
-                best[part], lead[part] = _lowest_in_rows(extended @ self._factors)
+                best[part], lead[part] = lowest_in_rows(extended @ self._factors)
         return best, lead
 
     def _settle(self, points: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +110,7 @@ def sum_by_cluster(values: np.ndarray, cluster: np.ndarray, k: int) -> np.ndarra
     return np.bincount(cells, values.ravel(), k * width).reshape(k, width)
 
 
-def _lowest_in_rows(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lowest_in_rows(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's lowest score is, and how far below the next. Overwrites `scores`."""
     cells, row_starts = scores.ravel(), np.arange(0, scores.size, scores.shape[1])
     best = scores.argmin(axis=1)
@@ -116,7 +120,7 @@ def _lowest_in_rows(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lowest_in_columns(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`_lowest_in_rows` for the columns of a matrix of at most 256 rows."""
+    """`lowest_in_rows` for the columns of a matrix of at most 256 rows."""
     rows, columns = scores.shape
     lowest = scores.min(axis=0)
     best = ((scores == lowest) * np.arange(rows, dtype=np.uint8)[:, None]).max(axis=0)
