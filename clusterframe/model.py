@@ -6,10 +6,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clusterframe.errors import require
+from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions.arrays import from_matrix, to_matrix
-from clusterframe.sources.small import collect_model
+from clusterframe.sources.small import collect_if_small, collect_model
 
 # A budget of updates that the stop rule ends long before, in practice.
 AMPLE_UPDATES = 1000
@@ -91,6 +92,29 @@ def centroid_frame(spark: SparkSession, centroids: DataFrame | Centroids) -> Dat
     return centroids if isinstance(centroids, DataFrame) else centroids.to_frame(spark)
 
 
+def held_if_small(centroids: DataFrame | Centroids) -> DataFrame | Centroids:
+    """A model in memory if it keeps to the broadcast bound; else its table, to score in slices."""
+    if isinstance(centroids, Centroids):
+        return centroids
+    table = centroids.select("cluster_id", "centroid")
+    whole = collect_if_small(table)
+    return table if whole is None else Centroids.from_arrow(whole)
+
+
+def model_dim(centroids: DataFrame | Centroids) -> int:
+    """The dimension of a model, whichever form it came in."""
+    return centroids.dim if isinstance(centroids, Centroids) else vector_dim(centroids, "centroid")
+
+
+def vector_dim(rows: DataFrame, col: str) -> int:
+    """The length of the vectors in `col`, going by the first row."""
+    first = rows.select(F.array_size(col)).first()
+    if first is None:
+        raise TooFewPoints(f"column {col!r} holds no vectors")
+    require(bool(first[0]), f"column {col!r} holds a null or empty vector")
+    return first[0]
+
+
 def require_same_dim(points: int, centroids: int) -> None:
     """Refuse a model that has another dimension than the points."""
     require(points == centroids, f"the points have {points} dimensions, the model has {centroids}")

@@ -18,6 +18,7 @@ from clusterframe.model import (
     STILL_RELATIVE,
     Centroids,
     StopRule,
+    model_dim,
     require_same_dim,
 )
 from clusterframe.operators.ordering import spread
@@ -134,7 +135,8 @@ class _Versions:
     def matches(self, points: DataFrame, features_col: str) -> DataFrame:
         """Each point's nearest centroid in every version, as the array `matches`."""
         points = points.select(features_col)
-        if self._centroids > max_broadcast_rows(points.sparkSession):
+        width = model_dim(self._models) + 2
+        if self._centroids > max_broadcast_rows(points.sparkSession, width):
             return self._match_one_by_one(points, features_col)
         models = Centroids.by_key(self._models, self._version_col)
         points = spread(points) if self._centroids >= COSTLY_MODEL else points

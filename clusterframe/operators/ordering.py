@@ -9,12 +9,15 @@ from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, require_ids,
 from clusterframe.functions.vectors import quoted
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import broadcast_if_small
-from clusterframe.sources.tables import source_bytes
+from clusterframe.sources.tables import UNKNOWN_BYTES, source_bytes
 
 # Spark gives a task at least the first amount of input; costly work pays off from the second.
 _SPARK_MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 64 << 10
 
+# Stored input per task of a sort; as rows in memory it is ten to twenty times as much.
+_SORT_TASK_BYTES = 32 << 20
+
 
 def shuffle_rows(
     rows: DataFrame, seed: int = DEFAULT_SEED, id_col: str = "id", partitions: int | None = None
@@ -84,7 +87,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def _partition_count(rows: DataFrame, partitions: int | None) -> int:
-    return partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """By default the session's number, or more if the size of the input is known to need them."""
+    size = source_bytes(rows)
+    needed = -(-size // _SORT_TASK_BYTES) if size < UNKNOWN_BYTES else 0
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partitions or max(needed, usual)
 
 
 def _with_shuffle_key(rows: DataFrame, seed: int, id_col: str, partitions: int | None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from clusterframe.errors import TooFewPoints
 from clusterframe.functions.arrays import from_matrix, to_matrix
 from clusterframe.functions.draws import DEFAULT_SEED, require_ids
-from clusterframe.model import NEVER, ON_COST, Centroids, StopRule
+from clusterframe.model import NEVER, ON_COST, Centroids, StopRule, vector_dim
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.operators.seeding import Seeding
@@ -81,7 +81,8 @@ def cluster_each_group(
 def _cluster_large_groups(rows: DataFrame, large: DataFrame, settings: _Settings) -> DataFrame:
     """Train the groups of `large` in waves, each of as many as the broadcast bound allows."""
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "large-groups")
-    per_wave = max(1, max_broadcast_rows(spark) // settings.seeding.rows_held)
+    dim = 1 if rows.isEmpty() else vector_dim(rows, "features")
+    per_wave = max(1, max_broadcast_rows(spark, dim) // settings.seeding.rows_held)
     waves = -(-large.count() // per_wave)
     slots = broadcast_if_small(rank_rows(large, "key", "slot"))
     members = rows.join(slots, "key").withColumn("wave", F.expr(f"slot div {per_wave}"))

@@ -61,7 +61,8 @@ class Sample(NamedTuple):
 def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
     """Serve all draws in one scan. No task emits more points than were asked for."""
     blocks.require_ids()
-    require_within_bound(blocks.spark, max(draw.size for draw in draws), "points to draw")
+    largest = max(draw.size for draw in draws)
+    require_within_bound(blocks.spark, largest, "points to draw", blocks.dim)
     by_group = slots_by_group(draws)
 
     def keep_lowest(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,9 @@ def draw_samples(blocks: PointBlocks, draws: Sequence[Draw]) -> list[Sample]:
             if own.count:
                 yield _as_batch(slot, own.sample())
 
-    table = blocks.scan(by_group, keep_lowest, _SCHEMA, partial(_merge, draws, blocks.tasks))
+    max_points = min(_MAX_UNMERGED_POINTS, max_broadcast_rows(blocks.spark, blocks.dim))
+    merge = partial(_merge, draws, blocks.tasks, max_points)
+    table = blocks.scan(by_group, keep_lowest, _SCHEMA, merge)
     slots, masses = table["slot"].to_numpy(), table["mass"].to_numpy()
     columns = [table[name].to_numpy() for name in ("key", "id", "weight")]
     found = Sample(*columns, to_matrix(table["vector"]).reshape(-1, blocks.dim), 0.0)
@@ -119,9 +122,8 @@ def _as_batch(slot: int, sample: Sample) -> pa.RecordBatch:
     return pa.record_batch(columns, ["slot", "key", "id", "weight", "vector", "mass"])
 
 
-def _merge(draws: Sequence[Draw], tasks: int, samples: DataFrame) -> DataFrame:
+def _merge(draws: Sequence[Draw], tasks: int, max_points: int, samples: DataFrame) -> DataFrame:
     """Merge the tasks' samples as a tree, until few enough are left to collect."""
-    max_points = min(_MAX_UNMERGED_POINTS, max_broadcast_rows(samples.sparkSession))
     few_enough = max(1, max_points // sum(draw.size for draw in draws))
     if tasks <= few_enough:
         return samples

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.arrays import to_matrix
 from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, require_ids, uniform
-from clusterframe.model import ON_COST, Centroids
+from clusterframe.model import ON_COST, Centroids, vector_dim
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.sampling import Draw, draw_samples
 from clusterframe.operators.seeding.oversampling import Candidates, draw_candidates
 from clusterframe.operators.seeding.plus_plus import pick_plus_plus
 from clusterframe.operators.seeding.settings import Seeding
 from clusterframe.operators.segments import Segments
-from clusterframe.sources.small import collect_model, max_broadcast_rows, require_within_bound
+from clusterframe.sources.small import max_broadcast_rows, require_within_bound
 
 # The most Lloyd updates that k-means|| spends on its candidates.
 _CANDIDATE_UPDATES = 10
@@ -34,7 +34,8 @@ def init_random(
     require_ids(points, id_col)
     key = uniform(id_col, _sample_seed(seeding)).alias("_key")
     keyed = points.select(key, id_col, features_col)
-    drawn = collect_model(keyed.orderBy("_key", F.col(id_col)).limit(k), "centroids")
+    require_within_bound(points.sparkSession, k, "centroids", vector_dim(points, features_col))
+    drawn = keyed.orderBy("_key", F.col(id_col)).limit(k).toArrow()
     seeding.require_enough(drawn.num_rows, "points")
     centroids = Centroids.numbered(to_matrix(drawn[features_col]))
     return centroids.to_frame(points.sparkSession, **{id_col: drawn[id_col].to_numpy()})
@@ -104,11 +105,12 @@ def choose_seeds(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Centr
 
     Seedings of one method share their scans, as many at a time as the broadcast bound allows.
     """
-    require_within_bound(blocks.spark, sum(seeding.k for seeding in seedings), "centroids")
+    centroids = sum(seeding.k for seeding in seedings)
+    require_within_bound(blocks.spark, centroids, "centroids", blocks.dim)
     chosen: dict[Seeding, np.ndarray] = {}
     for method, choose in (("random", _random), ("plus_plus", _plus_plus), ("parallel", _parallel)):
         alike = [seeding for seeding in seedings if seeding.method == method]
-        for wave in _waves(alike, max_broadcast_rows(blocks.spark)):
+        for wave in _waves(alike, max_broadcast_rows(blocks.spark, blocks.dim)):
             chosen.update(zip(wave, choose(blocks, wave)))
     return [Centroids.numbered(chosen[seeding]) for seeding in seedings]
 
@@ -141,10 +143,10 @@ def _plus_plus(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[np.ndar
 
 
 def _parallel(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[np.ndarray]:
-    return list(map(_reduce_candidates, draw_candidates(blocks, seedings), seedings))
+    return list(map(reduce_candidates, draw_candidates(blocks, seedings), seedings))
 
 
-def _reduce_candidates(candidates: Candidates, seeding: Seeding) -> np.ndarray:
+def reduce_candidates(candidates: Candidates, seeding: Seeding) -> np.ndarray:
     """Pick k candidates by their weights, then refine them on the candidates, unweighted."""
     one_set = Segments(candidates.vectors, np.zeros(1, np.intp))
     ids, seed = np.arange(len(candidates.vectors)), derive_seed(seeding.seed, "candidates")

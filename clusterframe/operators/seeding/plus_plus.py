@@ -35,7 +35,7 @@ def pick_plus_plus(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Pic
     gets as many picks as it has.
     """
     firsts = [Draw.uniform(seeding.group, 1, first_pick_seed(seeding.seed)) for seeding in seedings]
-    bound = max_broadcast_rows(blocks.spark)
+    bound = max_broadcast_rows(blocks.spark, blocks.dim)
     races = [
         _Race(seeding, first, min(seeding.rows_held, bound))
         for seeding, first in zip(seedings, draw_samples(blocks, firsts))

@@ -12,6 +12,9 @@ from clusterframe.functions.vectors import vector_by_axis
 from clusterframe.operators import scaling
 from clusterframe.sources.small import broadcast_if_small
 
+# A task generates 128 MB of coordinates.
+_VALUES_PER_TASK = 16 << 20
+
 
 class Mixture(NamedTuple):
     """`points` has id, label and features; `centres` has cluster_id and centroid."""
@@ -46,7 +49,8 @@ def gaussian_mixture(
         F.col("id").alias("cluster_id"),
         F.transform(draws, lambda draw: draw * math.sqrt(variance)).alias("centroid"),
     )
-    noise = spark.range(k * n_per_cluster).select(
+    tasks = max(spark.sparkContext.defaultParallelism, k * n_per_cluster * dim // _VALUES_PER_TASK)
+    noise = spark.range(0, k * n_per_cluster, numPartitions=tasks).select(
         "id",
         F.expr(f"int(id div {max(n_per_cluster, 1)})").alias("label"),
         normal_vector("id", dim, derive_seed(seed, "noise")).alias("noise"),

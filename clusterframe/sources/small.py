@@ -1,44 +1,59 @@
-"""Small tables: collected or broadcast only after their size has been checked."""
+"""Small tables: collected or broadcast only after their rows and bytes have been checked."""
 
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from clusterframe.errors import ModelTooLarge
+from clusterframe.functions.vectors import quoted
 
-# The most rows of a model, a dictionary or a lookup table that are held in one process.
+# The most rows and bytes of a model, a dictionary or a lookup table that one process holds.
 MAX_ROWS_SETTING = "spark.clusterframe.maxBroadcastRows"
+MAX_BYTES_SETTING = "spark.clusterframe.maxBroadcastBytes"
 DEFAULT_MAX_ROWS = 200_000
+DEFAULT_MAX_BYTES = 128 << 20
 
+_NUMBER_BYTES = 8
+_VARIABLE_SIZE = StringType | BinaryType | ArrayType | MapType | StructType
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """The session's bound on collected and broadcast tables."""
-    return int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+
+def max_broadcast_rows(spark: SparkSession, width: int = 1) -> int:
+    """The session's bound on collected and broadcast rows that hold `width` numbers each."""
+    rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    return min(rows, max(1, _max_bytes(spark) // (_NUMBER_BYTES * width)))
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All of `rows`, or None if they exceed the bound."""
-    bound = max_broadcast_rows(rows.sparkSession)
+    """All of `rows`, or None if they exceed a bound.
+
+    Rows with texts or arrays are measured before any is fetched, so they are computed twice.
+    """
+    spark = rows.sparkSession
+    bound = max_broadcast_rows(spark, len(rows.columns))
+    if any(isinstance(field.dataType, _VARIABLE_SIZE) for field in rows.schema):
+        size = sum(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
+        sizes = rows.select(size).limit(bound + 1).toArrow().column(0).to_numpy()
+        return rows.toArrow() if len(sizes) <= bound and sizes.sum() <= _max_bytes(spark) else None
     table = rows.limit(bound + 1).toArrow()
     return table if table.num_rows <= bound else None
 
 
 def collect_model(rows: DataFrame, what: str) -> pa.Table:
     """All of `rows`, which must be as small as a model; `what` names them in the error."""
-    table = rows.limit(max_broadcast_rows(rows.sparkSession) + 1).toArrow()
-    require_within_bound(rows.sparkSession, table.num_rows, what)
+    table = collect_if_small(rows)
+    if table is None:
+        raise _too_large(rows.sparkSession, what)
     return table
 
 
-def require_within_bound(spark: SparkSession, rows: int, what: str) -> None:
-    """Fail if `rows` of `what` would be too many to hold in one process."""
-    bound = max_broadcast_rows(spark)
-    if rows > bound:
-        raise ModelTooLarge(f"more than {bound} {what}; {MAX_ROWS_SETTING} sets this bound")
+def require_within_bound(spark: SparkSession, rows: int, what: str, width: int = 1) -> None:
+    """Fail if `rows` of `what`, of `width` numbers each, would be too much for one process."""
+    if rows > max_broadcast_rows(spark, width):
+        raise _too_large(spark, what)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -53,3 +68,25 @@ def local_frame(spark: SparkSession, rows: Iterable[dict], schema: StructType |
     """A table of results that are already in memory; keys outside the schema are left out."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def _max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+
+
+def _too_large(spark: SparkSession, what: str) -> ModelTooLarge:
+    return ModelTooLarge(
+        f"more than {max_broadcast_rows(spark)} {what}, or over {_max_bytes(spark)} bytes of them; "
+        f"{MAX_ROWS_SETTING} and {MAX_BYTES_SETTING} set these bounds"
+    )
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that one value takes."""
+    if not isinstance(kind, _VARIABLE_SIZE):
+        return F.lit(_NUMBER_BYTES)
+    if isinstance(kind, ArrayType) and not isinstance(kind.elementType, _VARIABLE_SIZE):
+        size = F.array_size(value).cast("long") * _NUMBER_BYTES
+    else:
+        size = F.octet_length(value.cast("string")).cast("long")
+    return F.coalesce(size, F.lit(0))

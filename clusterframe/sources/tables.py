@@ -8,6 +8,9 @@ from clusterframe.errors import require
 # A stored table is streamed in batches of about this much input for each core.
 _BATCH_BYTES_PER_CORE = 128 << 20
 
+# Spark reports at least this size for a source that it knows nothing about.
+UNKNOWN_BYTES = 1 << 56
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of `folder`."""

@@ -1,3 +1,5 @@
+import re
+
 from clusterframe import shuffle_rows
 from clusterframe.operators.ordering import latest_per_key, rank_rows, shuffle_with_positions
 from tests.frames import columns_of, plan_of, session_setting
@@ -31,3 +33,9 @@ def test_latest_row_is_chosen_before_the_shuffle(spark):
     latest = latest_per_key(rows, "key", ["version"])
     assert "Partial" in plan_of(latest)
     assert sorted(map(tuple, latest.collect())) == [(1, 5), (2, None)]
+
+
+def test_the_number_of_sort_tasks_grows_with_the_input(spark):
+    plans = (plan_of(shuffle_rows(spark.range(rows))) for rows in (1000, 1 << 30, 1 << 40))
+    tasks = [int(re.search(r"Exchange .*, (\d+)\), REPARTITION", plan)[1]) for plan in plans]
+    assert tasks == [8, 256, 262_144]
