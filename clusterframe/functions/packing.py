@@ -14,7 +14,7 @@ WHOLE_TABLE = 0
 
 BLOCK_SCHEMA = (
     "group long, size long, dim long, dtype string, "
-    "ids binary, weights binary, vectors binary, notes binary"
+    "ids binary, weights binary, vectors binary, kept binary"
 )
 
 _BLOCK_ROWS = 2048
@@ -22,19 +22,18 @@ _CODEC = "lz4_raw"
 
 
 class Block(NamedTuple):
-    """Some points of one group. Each row of `notes` holds one remembered number per point."""
+    """Some points of one group."""
 
     group: int
     ids: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
-    notes: np.ndarray
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack the column `vector`, and any of `id`, `weight`, `group` and `kept` that are present.
 
-    The resulting rows have the columns of `BLOCK_SCHEMA`, and `kept`.
+    The resulting rows have the columns of `BLOCK_SCHEMA`.
     """
     for batch in batches:
         vectors = _narrowed(to_matrix(batch["vector"]))
@@ -45,7 +44,7 @@ def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, values in (("ids", ids), ("weights", weights), ("vectors", vectors)):
                 row[name] = pa.compress(values[rows], _CODEC, asbytes=True)
             kept = _serialize(batch["kept"].take(rows)) if "kept" in batch.schema.names else b""
-            yield as_batch(row | {"notes": b"", "kept": kept})
+            yield pa.RecordBatch.from_pylist([row | {"kept": kept}])
 
 
 def unpack(row: dict) -> Block:
@@ -62,7 +61,6 @@ def unpack(row: dict) -> Block:
         restore("ids", "int64"),
         restore("weights", "float64"),
         vectors.reshape(size, -1),
-        np.frombuffer(row["notes"]).reshape(-1, size),
     )
 
 
@@ -78,11 +76,6 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(position, 1).to_pylist()[0]
 
 
-def as_batch(row: dict) -> pa.RecordBatch:
-    """A batch of one packed row."""
-    return pa.RecordBatch.from_pylist([row])
-
-
 def _narrowed(vectors: np.ndarray) -> np.ndarray:
     """The vectors in single precision if that loses nothing, as for most stored embeddings."""
     with np.errstate(over="ignore"):

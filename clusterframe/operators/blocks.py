@@ -9,7 +9,7 @@ source. Any number of models can share one scan.
 import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions import packing
+from clusterframe.functions.arrays import from_matrix
 from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import require_ids
 from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block
@@ -29,24 +30,22 @@ from clusterframe.operators.ordering import spread
 from clusterframe.operators.scoring import MATCH
 from clusterframe.operators.validation import usable_weight
 from clusterframe.session import session_defaults
-from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import collect_model, max_broadcast_rows
 
 # Rows that hold blocks would fill Arrow batches of 64 MB; small ones reach Python twice as fast.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
-_ANNOTATIONS_PER_CHECKPOINT = 4
-
 # With more points per task than this, idle cores cost more than packing again.
 _REPACK_POINTS_PER_TASK = 100_000
 
 
 class Measure(NamedTuple):
-    """An array of `rows` rows to compute from every block of one group, and to add up."""
+    """An array of `rows` by `width` to compute from every block of one group, and to add up."""
 
     group: int
     rows: int
     compute: Callable[[Block], np.ndarray]
+    width: int = 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,7 +61,6 @@ class PointBlocks:
     tasks: int
     has_ids: bool
     kept: Sequence[StructField] = ()
-    annotations: int = 0
 
     @classmethod
     def pack(
@@ -161,7 +159,8 @@ class PointBlocks:
                 yield pa.record_batch({"slot": list(sums), "sums": list(sums.values())})
 
         partial_rows = self.tasks * sum(measure.rows for measure in measures)
-        merge = _merge_sums if partial_rows > max_broadcast_rows(self.spark) else None
+        bound = max_broadcast_rows(self.spark, max(measure.width for measure in measures))
+        merge = _merge_sums if partial_rows > bound else None
         table = self.scan(by_group, add_up, "slot long, sums array<double>", merge)
         totals = [0.0] * len(measures)
         for slot, sums in zip(table["slot"].to_numpy(), table["sums"].to_numpy()):
@@ -183,25 +182,23 @@ class PointBlocks:
         schema = StructType([*self.kept, MATCH["cluster_id"], MATCH["dist2"]])
         return self._of_groups([group]).mapInArrow(nearest_centroids, schema)
 
-    def annotate(self, notes: Callable[[Block], np.ndarray]) -> Self:
-        """A new cache of the same points that remembers `notes(block)` for later scans."""
+    def cross_tabulate(self, models: Sequence[Centroids], group: int = WHOLE_TABLE) -> DataFrame:
+        """(clusters, n): the number of points in each combination of one cluster per model."""
+        searches = [(NearestSearch(model.vectors), model.ids) for model in models]
 
-        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in packing.each_row(batches):
-                noted = notes(packing.unpack(row)).astype(np.float64)
-                yield packing.as_batch(row | {"notes": noted.tobytes()})
+        def count_combinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in map(packing.unpack, packing.each_row(batches)):
+                nearest = [ids[search(block.vectors)[0]] for search, ids in searches]
+                combinations, n = np.unique(np.column_stack(nearest), axis=0, return_counts=True)
+                yield pa.record_batch({"clusters": from_matrix(combinations), "n": n})
 
-        frame = self.frame.drop("kept").mapInArrow(rewrite, BLOCK_SCHEMA)
-        annotations = self.annotations + 1
-        with session_defaults(self.spark, _SMALL_BATCHES):
-            if annotations % _ANNOTATIONS_PER_CHECKPOINT == 0:
-                frame = checkpointed(frame)
-            frame.persist().count()
-        return replace(self, frame=frame, kept=(), annotations=annotations)
+        schema = "clusters array<long>, n long"
+        counts = self._of_groups([group]).mapInArrow(count_combinations, schema)
+        return counts.groupBy("clusters").agg(F.sum("n").alias("n"))
 
     @classmethod
     def _cache(cls, rows: DataFrame, kept: Sequence[StructField]) -> Self:
-        frame = rows.mapInArrow(packing.pack_batches, f"{BLOCK_SCHEMA}, kept binary").persist()
+        frame = rows.mapInArrow(packing.pack_batches, BLOCK_SCHEMA).persist()
         try:
             return cls(frame, *_layout(frame), "id" in rows.columns, kept)
         except Exception:

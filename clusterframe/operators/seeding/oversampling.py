@@ -2,8 +2,8 @@
 
 A point is kept if u < l * dist2 / total, that is if its key u / dist2 is below l / total. The keys
 do not depend on the total, so a single scan finds both the total and the points with the lowest
-keys. Every few sampling rounds the cache notes each point's nearest candidate, so that later scans
-measure against the newer candidates only.
+keys. Nothing is remembered per point, so the cache is only ever read; distances between the
+candidates rule out most of them for each point instead.
 """
 
 import math
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
+from clusterframe.functions.cells import pruned_search
+from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import (
     DEFAULT_SEED,
     derive_seed,
@@ -29,11 +31,9 @@ from clusterframe.model import Centroids
 from clusterframe.operators.blocks import Measure, PointBlocks
 from clusterframe.operators.sampling import Draw, Sample, draw_samples
 from clusterframe.operators.scoring import nearest_distance
-from clusterframe.operators.seeding.locator import Locator, Notes, lexicographic_order
 from clusterframe.operators.seeding.settings import Seeding
 from clusterframe.sources.small import require_within_bound
 
-_SCANS_BETWEEN_NOTES = 4
 _MAX_EMPTY_ATTEMPTS = 200
 
 # A scan fetches this many standard deviations more points than are expected to pass.
@@ -72,24 +72,14 @@ def draw_candidates(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Ca
     """Draw and weigh the candidates of all seedings in shared scans."""
     firsts = [Draw.uniform(seeding.group, 1, first_pick_seed(seeding.seed)) for seeding in seedings]
     runs = list(map(_Run, seedings, draw_samples(blocks, firsts)))
-    noted, scans = blocks, 0
-    try:
-        while running := [run for run in runs if run.rounds_left > 0]:
-            if scans >= _SCANS_BETWEEN_NOTES and any(run.rounds_left > 1 for run in running):
-                stale, noted, scans = noted, _note_nearest(noted, runs), 0
-                if stale is not blocks:
-                    stale.release()
-            for run, sample in zip(running, draw_samples(noted, [run.draw() for run in running])):
-                run.absorb(sample)
-                require_within_bound(blocks.spark, len(run.vectors), "candidates")
-            scans += 1
-        for run in runs:
-            run.seeding.require_enough(len(run.vectors), "distinct vectors")
-        counts = noted.totals([run.weighing() for run in runs])
-        return [run.candidates(own) for run, own in zip(runs, counts)]
-    finally:
-        if noted is not blocks:
-            noted.release()
+    while running := [run for run in runs if run.rounds_left > 0]:
+        for run, sample in zip(running, draw_samples(blocks, [run.draw() for run in running])):
+            run.absorb(sample)
+            require_within_bound(blocks.spark, len(run.vectors), "candidates", blocks.dim)
+    for run in runs:
+        run.seeding.require_enough(len(run.vectors), "distinct vectors")
+    counts = blocks.totals([run.weighing() for run in runs])
+    return [run.candidates(own) for run, own in zip(runs, counts)]
 
 
 class _Run:
@@ -99,7 +89,6 @@ class _Run:
         self.seeding = seeding
         self.group = seeding.group
         self.vectors = first.vectors
-        self.notes: Notes | None = None
         self._round_nos = [0]
         self._budget = seeding.rounds or None
         self._all_covered = False
@@ -117,14 +106,11 @@ class _Run:
         missing = self.seeding.k - len(self.vectors)
         return max(self._budget - self._round_nos[-1], missing / self.seeding.oversampling)
 
-    @property
-    def locator(self) -> Locator:
-        return Locator(self.vectors, self.notes)
-
     def draw(self) -> Draw:
         """The request for the next sampling round, with fresh draws after an empty attempt."""
         seed = _round_seed(self.seeding.seed, self._round_nos[-1] + 1, self._empty_attempts)
-        return Draw(self.group, self._sample_size, partial(_keys, self.locator, seed))
+        keys = partial(_keys, pruned_search(self.vectors), seed)
+        return Draw(self.group, self._sample_size, keys)
 
     def absorb(self, sample: Sample) -> None:
         """Add the sampled points that pass the threshold, or arrange for another attempt."""
@@ -143,13 +129,14 @@ class _Run:
             require(self._empty_attempts < _MAX_EMPTY_ATTEMPTS, "oversampling is too small to draw")
 
     def weighing(self) -> Measure:
-        """The request to count the points nearest to each candidate."""
-        return Measure(self.group, len(self.vectors), self.locator.count)
+        """The request to count the points nearest to each candidate, in lexicographic order."""
+        search = pruned_search(self.vectors[_lexicographic_order(self.vectors)])
+        return Measure(self.group, search.k, partial(_count_nearest, search))
 
     def candidates(self, counts: np.ndarray) -> Candidates:
         """The result, given the outcome of `weighing`."""
-        order, round_nos = lexicographic_order(self.vectors), np.array(self._round_nos, np.int32)
-        return Candidates(self.vectors[order], round_nos[order], counts[order, 0].astype(np.int64))
+        order, round_nos = _lexicographic_order(self.vectors), np.array(self._round_nos, np.int32)
+        return Candidates(self.vectors[order], round_nos[order], counts[:, 0].astype(np.int64))
 
     def _add(self, vectors: np.ndarray) -> None:
         self.vectors = np.concatenate([self.vectors, vectors])
@@ -157,20 +144,19 @@ class _Run:
         self._empty_attempts = 0
 
 
-def _note_nearest(blocks: PointBlocks, runs: Sequence[_Run]) -> PointBlocks:
-    """Note each point's nearest candidate and its distance, for every run on its group."""
-    locators = {group: [] for group in blocks.sizes}
-    for run in runs:
-        row = 2 * len(locators[run.group])
-        locators[run.group].append(run.locator)
-        run.notes = Notes(row, len(run.vectors))
-    return blocks.annotate(
-        lambda block: np.array([locator.nearest(block) for locator in locators[block.group]])
-    )
+def _lexicographic_order(vectors: np.ndarray) -> np.ndarray:
+    """The row numbers sorted by the first coordinate, then by the second, and so on."""
+    order = np.argsort(vectors[:, 0])
+    first_decides = np.diff(vectors[order, 0]).all()
+    return order if first_decides else np.lexsort(vectors.T[::-1])
+
+
+def _count_nearest(search: NearestSearch, block: Block) -> np.ndarray:
+    return np.bincount(search(block.vectors)[0], minlength=search.k)
 
 
-def _keys(locator: Locator, seed: int, block: Block) -> tuple[np.ndarray, float]:
-    _, dist2 = locator.nearest(block)
+def _keys(search: NearestSearch, seed: int, block: Block) -> tuple[np.ndarray, float]:
+    _, dist2 = search(block.vectors)
     return time_left(uniform_array(block.ids, seed), dist2), dist2.sum()
 
 

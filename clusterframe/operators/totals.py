@@ -6,6 +6,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from clusterframe.errors import require
+from clusterframe.functions.cells import pruned_search
 from clusterframe.functions.distances import NearestSearch, sum_by_cluster
 from clusterframe.functions.draws import uniform_array
 from clusterframe.functions.packing import Block
@@ -30,8 +31,9 @@ class ClusterTotals(NamedTuple):
         seed: int = 0,
     ) -> Measure:
         """Ask a scan for the totals of a group's points, or of a random `fraction` of them."""
-        search = NearestSearch(centroids)
-        return Measure(group, search.k, partial(_block_totals, search, with_sums, fraction, seed))
+        search = pruned_search(centroids)
+        compute = partial(_block_totals, search, with_sums, fraction, seed)
+        return Measure(group, search.k, compute, width=3 + search.dim * with_sums)
 
     @classmethod
     def read(cls, columns: np.ndarray) -> Self:

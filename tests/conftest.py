@@ -4,6 +4,7 @@ from functools import partial
 import pytest
 
 from clusterframe import Centroids
+from clusterframe.operators.blocks import PointBlocks
 from clusterframe.queries.inputs import archive, class_model
 from clusterframe.session import build_session
 from clusterframe.sources.small import MAX_ROWS_SETTING
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
@@ -50,6 +53,26 @@ def broadcast_bound(spark):
     return partial(session_setting, spark, MAX_ROWS_SETTING)
 
 
+class ScanLog(list):
+    """For every scan of packed points, the number of tables that were cached meanwhile."""
+
+    def clock(self) -> float:
+        return float(len(self))
+
+
+@pytest.fixture
+def scan_log(spark, monkeypatch):
+    log, scan, cached = ScanLog(), PointBlocks.scan, spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+
+    def logged_scan(*arguments):
+        log.append(len(set(cached()) - before))
+        return scan(*arguments)
+
+    monkeypatch.setattr(PointBlocks, "scan", logged_scan)
+    return log
+
+
 @pytest.fixture(scope="session")
 def tiny(spark):
     """Four corners, and a point that is equally far from the first two of `tiny_seeds`."""

@@ -1,6 +1,7 @@
 from collections import Counter
 from functools import partial
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,8 +20,11 @@ from clusterframe import (
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.sampling import Draw, draw_samples
 from clusterframe.operators.seeding import choose_seeds
+from clusterframe.operators.seeding.methods import reduce_candidates
+from clusterframe.operators.seeding.oversampling import Candidates
 from clusterframe.operators.seeding.plus_plus import pick_plus_plus
 from clusterframe.operators.segments import Segments
+from clusterframe.sources.scratch import shared_folder
 from tests import brute_force
 from tests.compare import assert_close
 from tests.frames import blobs, columns_of, points_frame
@@ -94,6 +98,27 @@ def test_candidates_are_those_of_repeated_single_draws(spark):
         assert (np.unique(kept, axis=0) == found["centroid"][found["round_no"] == round_no]).all()
 
 
+def test_twenty_sampling_rounds_only_read_the_one_cache(spark, scan_log):
+    vectors, shared = blobs(6000, dim=4, k=30), Path(shared_folder(spark))
+    points, files = points_frame(spark, vectors), set(shared.rglob("*"))
+    found = columns_of(seed_candidates(points, 5, oversampling=60, rounds=20), "cluster_id")
+    assert scan_log == [1] * 22 and set(shared.rglob("*")) == files
+    earlier = Centroids.numbered(found["centroid"][found["round_no"] < 20])
+    kept = columns_of(oversample_round(points, earlier, 60, 20).where("kept"))["features"]
+    assert (np.unique(kept, axis=0) == found["centroid"][found["round_no"] == 20]).all()
+    assert (found["weight"] == brute_force.sizes(vectors, found["centroid"])).all()
+
+
+def test_candidates_are_picked_by_weight_and_then_averaged_without():
+    # The far candidate has no weight, so it can only be the first pick, which is uniform.
+    vectors, weights = np.array([[-10.0, 0], [10, 0], [1, 19]]), np.array([1000, 1000, 0])
+    candidates = Candidates(vectors, np.zeros(3), weights)
+    seedings = (Seeding("parallel", 2, 1, seed=seed) for seed in range(600))
+    outcomes = Counter(str(sorted(reduce_candidates(candidates, own).tolist())) for own in seedings)
+    # Two thirds begin with a heavy one and must pick the other; without weights a third would.
+    assert 360 < outcomes["[[-10.0, 0.0], [5.5, 9.5]]"] < 440
+
+
 def test_no_candidate_is_lost_when_a_scan_fetches_too_few(spark, monkeypatch):
     points = points_frame(spark, blobs(500))
     expected = seed_candidates(points, 5, oversampling=20, rounds=2).collect()
