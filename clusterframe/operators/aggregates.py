@@ -7,9 +7,9 @@ shuffled, however large one cluster is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterframe.errors import TooFewPoints, require
+from clusterframe.errors import require
 from clusterframe.functions.vectors import vector_mean, vector_sum
-from clusterframe.model import Centroids, centroid_frame
+from clusterframe.model import Centroids, centroid_frame, held_if_small, model_dim, vector_dim
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.operators.scoring import assign_clusters
 
@@ -44,7 +44,7 @@ def cluster_stats(
     points: DataFrame, centroids: DataFrame | Centroids, features_col: str = "features"
 ) -> DataFrame:
     """`cluster_costs` with the `vector_sum` of each cluster's points, which any update needs."""
-    dim = centroids.dim if isinstance(centroids, Centroids) else vector_dim(centroids, "centroid")
+    dim = model_dim(centroids)
     totals = (
         assign_clusters(points, centroids, features_col)
         .groupBy("cluster_id")
@@ -60,7 +60,7 @@ def label_centroids(
 ) -> DataFrame:
     """(cluster_id, label, n, centroid): each non-null label's mean vector, in label order.
 
-    For raw records, `prepare_dataset` yields the same table without another scan.
+    There may be any number of labels: the means are ranked and kept on the cluster.
     """
     total = vector_sum(features_col, vector_dim(points, features_col))
     means = (
@@ -83,21 +83,15 @@ def baseline_cost(
     Every point counts with its nearest centre, which need not be that of its own class.
     """
     require((label_col is None) != (centres is None), "give either label_col or centres")
-    truth = Centroids.of(label_centroids(points, label_col, features_col) if label_col else centres)
+    if label_col:
+        centres = label_centroids(points, label_col, features_col)
+    truth = held_if_small(centres)
+    k = truth.k if isinstance(truth, Centroids) else truth.count()
     return clustering_cost(points, truth, features_col).select(
-        F.lit(truth.k).alias("k"), "n", F.col("cost").alias("true_cost")
+        F.lit(k).alias("k"), "n", F.col("cost").alias("true_cost")
     )
 
 
-def vector_dim(rows: DataFrame, col: str) -> int:
-    """The length of the vectors in `col`, going by the first row."""
-    first = rows.select(F.array_size(col)).first()
-    if first is None:
-        raise TooFewPoints(f"column {col!r} holds no vectors")
-    require(bool(first[0]), f"column {col!r} holds a null or empty vector")
-    return first[0]
-
-
 def _count_and_cost() -> tuple[Column, Column]:
     return F.count("*").alias("n"), F.sum("dist2").alias("total_cost")
 

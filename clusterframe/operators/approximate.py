@@ -1,112 +1,28 @@
-"""Faster assignment to thousands of centroids, at the price of a few near misses.
+"""Faster assignment to thousands of centroids, with an error that is bounded for every row."""
 
-Space is cut into cells around some of the centroids, and each cell keeps a shortlist of the
-centroids in and near it. A point is compared with the cells and then with one shortlist. The
-length of the shortlists is calibrated on a random sample of the points to meet the stated error;
-where no short list does, the search becomes exact.
-"""
+from functools import partial
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 
 from clusterframe.errors import require
-from clusterframe.functions.arrays import to_matrix
-from clusterframe.functions.distances import NearestSearch, Search, dist2_matrix
-from clusterframe.functions.draws import DEFAULT_SEED, derive_seed, require_ids, uniform
-from clusterframe.model import ON_COST, Centroids, require_same_dim
-from clusterframe.operators.ordering import spread
-from clusterframe.operators.scoring import match_with, unpack_match
-from clusterframe.operators.segments import Segments
-
-_CALIBRATION_POINTS = 2000
-_CELL_UPDATES = 10
-
-# The sample must meet the allowed errors with this share to spare for the points outside it.
-_SAFETY = 0.6
+from clusterframe.functions.cells import pruned_search
+from clusterframe.model import Centroids
+from clusterframe.operators.scoring import assign_clusters
 
 
 def approx_assign_clusters(
     points: DataFrame,
     centroids: DataFrame | Centroids,
-    max_miss_rate: float = 0.05,
-    max_extra_cost: float = 0.02,
-    seed: int = DEFAULT_SEED,
-    id_col: str = "id",
+    max_extra_cost: float = 0.0,
     features_col: str = "features",
 ) -> DataFrame:
-    """Add a `cluster_id` that is nearly always the nearest, and the true `dist2` to it.
+    """Add a `cluster_id` and the true `dist2` to it, comparing each point with few centroids.
 
-    At most `max_miss_rate` of the points should have a closer centroid, and the total cost should
-    exceed the least possible by at most `max_extra_cost`. Equal vectors get the same cluster.
+    A group of centroids is passed over only if a lower bound proves that the point's `dist2`
+    exceeds the least possible by at most the share `max_extra_cost`. Nothing is calibrated on a
+    sample, so this holds for rare points too. Bounds cannot tell how many points have a slightly
+    closer centroid; where that number matters, keep the default, which allows none.
     """
-    require(max_miss_rate >= 0 and max_extra_cost >= 0, "allowed errors cannot be negative")
-    require_ids(points, id_col)
-    model = Centroids.of(centroids)
-    key = uniform(id_col, derive_seed(seed, "calibration")).alias("_key")
-    drawn = points.select(key, features_col).orderBy("_key").limit(_CALIBRATION_POINTS).toArrow()
-    sample = to_matrix(drawn[features_col])
-    search = NearestSearch(model.vectors)
-    if len(sample):
-        require_same_dim(sample.shape[1], model.dim)
-        allowed = (1 - _SAFETY) * max_miss_rate, (1 - _SAFETY) * max_extra_cost
-        search = _calibrate(model.vectors, search, sample, *allowed, seed)
-    match = match_with(search, model.ids, features_col)
-    return unpack_match(spread(points).withColumn("_match", match))
-
-
-class _ShortlistSearch:
-    """Like `NearestSearch`, but each point meets only the shortlist of its cell."""
-
-    def __init__(self, centroids: np.ndarray, cells: np.ndarray, shortlists: np.ndarray):
-        self.dim = centroids.shape[1]
-        self._centroids = centroids
-        self._cell_search = NearestSearch(cells)
-        self._shortlists = np.sort(shortlists, axis=1).astype(np.int32)
-        self._searches: dict[int, NearestSearch] = {}
-
-    def __getstate__(self) -> dict:
-        return {**vars(self), "_searches": {}}
-
-    def __call__(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cell_of, _ = self._cell_search(points)
-        position, dist2 = np.empty(len(points), np.intp), np.empty(len(points))
-        for cell in np.unique(cell_of):
-            rows, shortlist = np.flatnonzero(cell_of == cell), self._shortlists[cell]
-            if cell not in self._searches:
-                self._searches[cell] = NearestSearch(self._centroids[shortlist])
-            place, dist2[rows] = self._searches[cell](points[rows])
-            position[rows] = shortlist[place]
-        return position, dist2
-
-
-def _calibrate(
-    centroids: np.ndarray,
-    exact: NearestSearch,
-    sample: np.ndarray,
-    miss_rate: float,
-    extra_cost: float,
-    seed: int,
-) -> Search:
-    """The search with the shortest lists that keeps to the errors on `sample`."""
-    cells = _cell_centres(centroids, seed)
-    # A cell prefers the centroids for which it is nearly as close as their own cell.
-    distances = np.sqrt(dist2_matrix(centroids, cells))
-    preference = np.argsort((distances - distances.min(axis=1, keepdims=True)).T, kind="stable")
-    nearest, least = exact(sample)
-    needed = np.argsort(preference)[NearestSearch(cells)(sample)[0], nearest] + 1
-    length = int(np.quantile(needed, 1 - miss_rate, method="higher"))
-    while 2 * length < len(centroids):
-        search = _ShortlistSearch(centroids, cells, preference[:, :length])
-        if search(sample)[1].sum() <= (1 + extra_cost) * least.sum():
-            return search
-        length *= 2
-    return exact
-
-
-def _cell_centres(centroids: np.ndarray, seed: int) -> np.ndarray:
-    one_set, k = Segments(centroids, np.zeros(1, np.intp)), len(centroids)
-    picks = one_set.pick_plus_plus(2 * math.isqrt(k), np.arange(k), np.ones(k), seed)
-    cells, _, _ = one_set.refine(picks, _CELL_UPDATES, ON_COST)
-    return cells[picks >= 0]
+    require(max_extra_cost >= 0, "the allowed error cannot be negative")
+    search = partial(pruned_search, slack=max_extra_cost)
+    return assign_clusters(points, centroids, features_col, searcher=search)

@@ -4,14 +4,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from clusterframe.functions.arrays import costly_udf, to_matrix
 from clusterframe.functions.distances import NearestSearch, paired_dist2
 from clusterframe.functions.vectors import collect_vector
-from clusterframe.model import Centroids
+from clusterframe.model import Centroids, centroid_frame, held_if_small
 from clusterframe.operators.ordering import spread
-from clusterframe.operators.scoring import assign_clusters
-from clusterframe.sources.small import collect_model
+from clusterframe.operators.scoring import MATCH, assign_clusters, table_slices
+from clusterframe.sources.scratch import checkpointed
+
+# Standings begin like matches, so the least of several is that with the point's own cluster.
+_STANDING = StructType(
+    [
+        *MATCH,
+        StructField("has_company", BooleanType()),
+        *(StructField(name, DoubleType()) for name in ("within", "between", "closest")),
+    ]
+)
 
 
 def cluster_label_counts(assigned: DataFrame, label_col: str = "label") -> DataFrame:
@@ -59,37 +69,58 @@ def cluster_silhouette(
     A point's mean squared distance to the members of a cluster equals its squared distance to
     their mean plus their variance. Two scans therefore give the exact score, with no pairs.
     """
-    model = Centroids.of(centroids)
-    points = points.select(features_col)
-    found = collect_model(_cluster_moments(points, model, features_col), "clusters")
-    if not found.num_rows:
+    model, points = held_if_small(centroids), points.select(features_col)
+    table = centroid_frame(points.sparkSession, model)
+    clusters = checkpointed(_cluster_moments(points, model, features_col).join(table, "cluster_id"))
+    if clusters.isEmpty():
         return points.sparkSession.createDataFrame([], "cluster_id long, n long, silhouette double")
-    found = found.sort_by("cluster_id")
-    ids, sizes, variances = (found[name].to_numpy() for name in ("cluster_id", "n", "variance"))
-    means = to_matrix(found["mean"])
-    search = NearestSearch(model.vectors[np.searchsorted(model.ids, ids)])
-
-    @costly_udf("cluster_id long, score double")
+    for number, some in enumerate(table_slices(clusters)):
+        standing = _standing_among(some.sort_by("cluster_id"), features_col)
+        if number:
+            points = checkpointed(points).withColumn("new", standing)
+            points = points.select(features_col, _merged_standing("point", "new").alias("point"))
+        else:
+            points = spread(points).withColumn("point", standing)
+
+    larger = F.greatest("within", "between")
+    is_defined = F.col("has_company") & (larger > 0) & (larger < float("inf"))
+    score = F.when(is_defined, (F.col("between") - F.col("within")) / larger).otherwise(0.0)
+    by_cluster = points.select("point.*").groupBy("cluster_id")
+    return by_cluster.agg(F.count("*").alias("n"), F.avg(score).alias("silhouette"))
+
+
+def _standing_among(clusters: pa.Table, features_col: str) -> Column:
+    """A point's own among `clusters`, and its mean distance to that, the next and the closest."""
+    ids, sizes, variances = (clusters[name].to_numpy() for name in ("cluster_id", "n", "variance"))
+    means, search = to_matrix(clusters["mean"]), NearestSearch(to_matrix(clusters["centroid"]))
+    names = _STANDING.names
+
+    @costly_udf(_STANDING)
     def silhouette(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
-        own, _ = search(matrix)
+        own, dist2 = search(matrix)
         others = sizes[own] - 1
-        within = (paired_dist2(matrix, means[own]) + variances[own]) * (1 + 1 / others.clip(1))
+        to_own = paired_dist2(matrix, means[own]) + variances[own]
         between = np.full(len(own), np.inf)
         for place, (mean, variance) in enumerate(zip(means, variances)):
             np.minimum(between, paired_dist2(matrix, mean) + variance, between, where=own != place)
-        larger = np.maximum(within, between)
-        defined = (others > 0) & (0 < larger) & (larger < np.inf)
-        score = np.divide(between - within, larger, out=np.zeros(len(own)), where=defined)
-        return pa.StructArray.from_arrays([ids[own], score], ["cluster_id", "score"])
-
-    scores = spread(points).select(silhouette(features_col).alias("point")).select("point.*")
-    return scores.groupBy("cluster_id").agg(
-        F.count("*").alias("n"), F.avg("score").alias("silhouette")
-    )
+        within, closest = to_own * (1 + 1 / others.clip(1)), np.minimum(to_own, between)
+        columns = [dist2, ids[own], others > 0, within, between, closest]
+        return pa.StructArray.from_arrays(columns, names)
+
+    return silhouette(features_col)
 
 
-def _cluster_moments(points: DataFrame, model: Centroids, features_col: str) -> DataFrame:
+def _merged_standing(first: str, second: str) -> Column:
+    """The standing among two sets of clusters together."""
+    own, other = F.least(first, second), F.greatest(first, second)
+    merged = own.withField("between", F.least(own["between"], other["closest"]))
+    return merged.withField("closest", F.least(own["closest"], other["closest"]))
+
+
+def _cluster_moments(
+    points: DataFrame, model: DataFrame | Centroids, features_col: str
+) -> DataFrame:
     """The size, mean vector and total variance of each cluster's members."""
     return (
         assign_clusters(points, model, features_col)

@@ -4,7 +4,7 @@ A model travels to the tasks inside the scoring function, which Spark broadcasts
 the broadcast bound is applied in slices instead, each row carrying its best match so far.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from clusterframe.functions.arrays import costly_udf, to_matrix
+from clusterframe.functions.cells import pruned_search
 from clusterframe.functions.distances import NearestSearch, Search, dist2_matrix, row_slices
-from clusterframe.model import Centroids, require_same_dim
+from clusterframe.model import Centroids, model_dim, require_same_dim
 from clusterframe.operators.ordering import spread
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import collect_if_small, max_broadcast_rows
@@ -57,6 +58,7 @@ def assign_clusters(
     centroids: DataFrame | Centroids,
     features_col: str = "features",
     strict: bool = True,
+    searcher: Callable[[np.ndarray], Search] = pruned_search,
 ) -> DataFrame:
     """Add each point's nearest `cluster_id`, the lowest on a tie, and the squared distance `dist2`.
 
@@ -64,9 +66,11 @@ def assign_clusters(
     tables in which some rows could not be encoded. Filter the points before, not after.
     """
     for number, model in enumerate(model_slices(centroids)):
-        match = match_with(NearestSearch(model.vectors), model.ids, features_col, strict)
+        match = match_with(searcher(model.vectors), model.ids, features_col, strict)
         if number:
-            points = checkpointed(points).withColumn("_match", F.least("_match", match))
+            # A checkpoint lets executors hold one slice at a time; a stream cannot have one.
+            points = points if points.isStreaming else checkpointed(points)
+            points = points.withColumn("_match", F.least("_match", match))
         else:
             points = spread(points) if model.k >= COSTLY_MODEL else points
             points = points.withColumn("_match", match)
@@ -121,21 +125,27 @@ def centroid_distances(
     """One row of (id, cluster_id, dist2) for every point and every centroid."""
     narrow = spread(points.select(id_col, features_col))
     tables = (_distance_table(narrow, model) for model in model_slices(centroids))
-    return reduce(lambda done, more: checkpointed(done).unionByName(more), tables)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def model_slices(centroids: DataFrame | Centroids) -> Iterator[Centroids]:
     """The model in pieces that each keep to the broadcast bound; nearly always there is one."""
     if isinstance(centroids, Centroids):
-        yield centroids
-        return
-    centroids = centroids.select("cluster_id", "centroid")
-    whole = collect_if_small(centroids)
+        return iter([centroids])
+    return map(Centroids.from_arrow, table_slices(centroids.select("cluster_id", "centroid")))
+
+
+def table_slices(clusters: DataFrame) -> Iterator[pa.Table]:
+    """A table with one row per `centroid`, in pieces that each keep to the broadcast bound."""
+    whole = collect_if_small(clusters)
     if whole is not None:
-        yield Centroids.from_arrow(whole)
+        yield whole
         return
-    for rows in batched(centroids.toLocalIterator(), max_broadcast_rows(centroids.sparkSession)):
-        yield Centroids.from_arrow(pa.Table.from_pylist([row.asDict() for row in rows]))
+    dim = model_dim(clusters)
+    width = sum(dim if kind.startswith("array") else 1 for _, kind in clusters.dtypes)
+    bound = max_broadcast_rows(clusters.sparkSession, width)
+    for rows in batched(clusters.toLocalIterator(), bound):
+        yield pa.Table.from_pylist([row.asDict() for row in rows])
 
 
 def _distance_table(points: DataFrame, model: Centroids) -> DataFrame:

@@ -1,38 +1,44 @@
-"""A model for raw records: centroids together with the dictionary and scaler they depend on."""
+"""Models that can be saved, and loaded by a later run to score with.
+
+A model beyond the broadcast bound is loaded as a table, and is then applied in slices.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterframe.model import Centroids, require_same_dim
+from clusterframe.model import Centroids, held_if_small, model_dim, require_same_dim
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scoring import assign_clusters
+from clusterframe.operators.validation import invalid_points, valid_points
 from clusterframe.sources.versioned import VersionedFolder
 
 
 @dataclass(frozen=True, eq=False)
 class RecordModel:
-    """`clusters` is the table form of `centroids`, with whatever else is known per cluster."""
+    """A model for raw records: centroids together with the dictionary and scaler they depend on.
+
+    `clusters` is the table form of `centroids`, with whatever else is known per cluster.
+    """
 
     encoder: Encoder
-    centroids: Centroids
+    centroids: Centroids | DataFrame
     clusters: DataFrame
 
     def __post_init__(self):
-        require_same_dim(len(self.encoder.features), self.centroids.dim)
+        require_same_dim(len(self.encoder.features), model_dim(self.centroids))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
         """The given version in `folder`, by default the latest complete one."""
         path = VersionedFolder(spark, folder).path(version)
         clusters = spark.read.parquet(f"{path}/centroids")
-        return cls(Encoder.read(spark, path), Centroids.of(clusters), clusters)
+        return cls(Encoder.read(spark, path), held_if_small(clusters), clusters)
 
     def save(self, folder: str) -> None:
         """Publish the model as the next version in `folder`; earlier versions stay."""
-        versions = VersionedFolder(self.clusters.sparkSession, folder)
-        versions.publish(centroids=self.clusters.coalesce(1), **self.encoder.tables())
+        _publish(self, folder, **self.encoder.tables())
 
     def score(self, records: DataFrame) -> DataFrame:
         """All records with their `status` and, if that is `ok`, features, cluster and dist2."""
@@ -41,3 +47,47 @@ class RecordModel:
     def assign(self, records: DataFrame) -> DataFrame:
         """Only the records that can be scored, with their features, cluster and dist2."""
         return assign_clusters(self.encoder.vectors(records), self.centroids, strict=False)
+
+    def rejects(self, records: DataFrame) -> DataFrame:
+        """The other records, whole, with the `reason`."""
+        return self.encoder.rejects(records)
+
+
+@dataclass(frozen=True, eq=False)
+class VectorModel:
+    """A model for tables that already hold vectors, in their column `features_col`."""
+
+    centroids: Centroids | DataFrame
+    clusters: DataFrame
+    features_col: str = "features"
+
+    @classmethod
+    def load(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        version: int | None = None,
+        features_col: str = "features",
+    ) -> Self:
+        """The given version in `folder`, by default the latest complete one."""
+        clusters = VersionedFolder(spark, folder).read("centroids", version)
+        return cls(held_if_small(clusters), clusters, features_col)
+
+    def save(self, folder: str) -> None:
+        """Publish the model as the next version in `folder`; earlier versions stay."""
+        _publish(self, folder)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows with a valid vector, with their cluster and dist2."""
+        points = valid_points(rows, model_dim(self.centroids), self.features_col)
+        return assign_clusters(points, self.centroids, self.features_col)
+
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        """The other rows, whole, with the `reason`."""
+        return invalid_points(rows, model_dim(self.centroids), self.features_col)
+
+
+def _publish(model: RecordModel | VectorModel, folder: str, **more: DataFrame) -> None:
+    is_small = isinstance(model.centroids, Centroids)
+    clusters = model.clusters.coalesce(1) if is_small else model.clusters
+    VersionedFolder(clusters.sparkSession, folder).publish(centroids=clusters, **more)

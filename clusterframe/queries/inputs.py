@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterframe.model import Centroids, require_same_dim
+from clusterframe.model import Centroids, held_if_small, model_dim, require_same_dim
 from clusterframe.operators.preparation import Dataset, prepare_dataset
 from clusterframe.operators.scaling import GroupScaler
 from clusterframe.operators.validation import valid_points
@@ -41,10 +41,10 @@ def scaled_mixtures(spark: SparkSession, data_dir: str) -> ScaledMixtures:
     return ScaledMixtures(scaler.standardize(points), centres)
 
 
-def start_model(spark: SparkSession, data_dir: str) -> Centroids:
+def start_model(spark: SparkSession, data_dir: str) -> Centroids | DataFrame:
     """The rough model of the mixture points; refused if empty or of another dimension."""
-    model = Centroids.of(read_table(spark, data_dir, "start_centroids"))
-    require_same_dim(MIXTURE_DIM, model.dim)
+    model = held_if_small(read_table(spark, data_dir, "start_centroids"))
+    require_same_dim(MIXTURE_DIM, model_dim(model))
     return model
 
 
@@ -75,7 +75,9 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_model(dataset: Dataset) -> RecordModel:
     """The model whose centroids are the class means."""
-    return RecordModel(dataset.encoder, dataset.class_means, dataset.class_table())
+    table = dataset.class_table()
+    means = held_if_small(table) if dataset.classes is None else dataset.class_means
+    return RecordModel(dataset.encoder, means, table)
 
 
 def save_class_model(spark: SparkSession, data_dir: str) -> str:

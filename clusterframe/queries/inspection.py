@@ -69,4 +69,4 @@ def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = inputs.archive(spark, data_dir)
-    return assign_clusters(archive.points, archive.class_means)
+    return assign_clusters(archive.points, inputs.class_model(archive).centroids)

@@ -29,9 +29,9 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign points to thousands of centroids, accepting near misses for up to 5% of them."""
+    """Assign points to thousands of centroids, passing over those that are provably too far."""
     points, model = mixture_points(spark, data_dir), read_table(spark, data_dir, "fine_centroids")
-    scored = approximate.approx_assign_clusters(points, model, id_col="point_id")
+    scored = approximate.approx_assign_clusters(points, model)
     return scored.select("point_id", "cluster_id", "dist2")
 
 
@@ -54,13 +54,13 @@ def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized mean vector of each class of connections."""
-    return inputs.archive(spark, data_dir).class_table()
+    return aggregates.label_centroids(inputs.unlabelled_archive(spark, data_dir).points)
 
 
 def baseline_cost_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the class means, the yardstick for any clustering of the archive."""
     archive = inputs.archive(spark, data_dir)
-    return aggregates.baseline_cost(archive.points, centres=archive.class_means)
+    return aggregates.baseline_cost(archive.points, centres=inputs.class_model(archive).centroids)
 
 
 def baseline_cost_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:

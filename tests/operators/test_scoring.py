@@ -7,19 +7,28 @@ from pyspark.ml.functions import array_to_vector
 from clusterframe import (
     Centroids,
     InvalidInput,
+    ModelTooLarge,
+    RecordModel,
     assign_clusters,
     baseline_cost,
     centroid_distances,
     cluster_sizes,
     cluster_stats,
     clustering_cost,
+    fit_lloyd,
     label_centroids,
     nearest_distance,
 )
+from clusterframe.operators import blocks
 from clusterframe.operators.approximate import approx_assign_clusters
+from clusterframe.operators.quality import cluster_silhouette
+from clusterframe.operators.scoring import model_slices
+from clusterframe.queries.inputs import mixture_points
+from clusterframe.sources.small import MAX_BYTES_SETTING
+from clusterframe.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_close, assert_same_table
-from tests.frames import blobs, columns_of, plan_of, points_frame
+from tests.frames import blobs, columns_of, plan_of, points_frame, session_setting
 
 
 def test_distances_are_squared_and_ties_go_to_the_lowest_id(tiny, tiny_seeds):
@@ -61,12 +70,39 @@ def test_a_model_beyond_the_bound_is_applied_in_slices(spark, broadcast_bound):
     rng = np.random.default_rng(0)
     points = points_frame(spark, rng.integers(0, 4, (60, 2)))
     model = Centroids.numbered(rng.integers(0, 4, (11, 2))).to_frame(spark).orderBy("centroid")
-    for operator in (assign_clusters, centroid_distances):
+    operators = assign_clusters, approx_assign_clusters, centroid_distances, cluster_silhouette
+    for operator in operators:
         with broadcast_bound(4):
             sliced = operator(points, model).toArrow()
         assert_same_table(sliced, operator(points, model).toArrow())
 
 
+def test_a_saved_model_beyond_the_bound_still_scores(
+    spark, odd_archive, odd_model, broadcast_bound, tmp_path
+):
+    many = Centroids.numbered(blobs(100, dim=41))
+    RecordModel(odd_model.encoder, many, many.to_frame(spark)).save(str(tmp_path))
+    with broadcast_bound(60):
+        sliced = RecordModel.load(spark, str(tmp_path)).assign(odd_archive.records)
+    assert_same_table(sliced.toArrow(), assign_clusters(odd_archive.points, many).toArrow())
+
+
+def test_long_vectors_reach_the_bound_by_their_bytes(spark, monkeypatch):
+    vectors, merges, merge = blobs(200, dim=1536), [], blocks._merge_sums
+    monkeypatch.setattr(blocks, "_merge_sums", lambda sums: merges.append(1) or merge(sums))
+    points, model = points_frame(spark, vectors), Centroids.numbered(vectors[:10])
+    table, whole_fit = model.to_frame(spark), fit_lloyd(points, model, 1)
+    assert not merges
+    with session_setting(spark, MAX_BYTES_SETTING, 50_000):
+        assert [part.k for part in model_slices(table)] == [4, 4, 2]
+        sliced = assign_clusters(points, table).toArrow()
+        assert_close(fit_lloyd(points, model, 1).centroids.vectors, whole_fit.centroids.vectors)
+        with pytest.raises(ModelTooLarge):
+            fit_lloyd(points, table)
+    assert merges
+    assert_same_table(sliced, assign_clusters(points, model).toArrow())
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0]), (0, [2.0])], [(0, [1.0]), (1, [1.0, 2.0])]])
 def test_empty_ambiguous_and_ragged_models_are_refused(spark, tiny, rows):
     with pytest.raises(InvalidInput):
@@ -99,3 +135,15 @@ def test_approximate_search_keeps_its_error_even_without_structure(spark, dim):
     assert (got["cluster_id"][:4000] == got["cluster_id"][4000:]).all()
     assert (got["cluster_id"][:4000] == best).mean() >= 0.95
     assert got["dist2"].mean() <= 1.02 * least.mean()
+
+
+@pytest.mark.parametrize("allowed", [0, 0.02])
+def test_rare_distant_points_keep_to_the_error_too(spark, data_dir, allowed):
+    model = Centroids.of(read_table(spark, data_dir, "fine_centroids"))
+    rng = np.random.default_rng(0)
+    vectors = model.vectors[rng.integers(0, 20, 60_000)] + rng.normal(0, 1e-3, (60_000, 15))
+    vectors[:30] = columns_of(mixture_points(spark, data_dir))["features"][:450:15]
+    got = columns_of(approx_assign_clusters(points_frame(spark, vectors), model, allowed), "id")
+    rare = brute_force.nearest(vectors[:30], model.vectors)[1]
+    least = np.concatenate([rare, brute_force.nearest(vectors[30:], model.vectors[:20])[1]])
+    assert (got["dist2"] <= (1 + allowed + 1e-12) * least).all()
