@@ -2,7 +2,8 @@
 
 One scan groups every value by label, feature and, for texts, category. That profile is enough to
 derive the dictionary, the scaler (codes included) and the mean vector of each class, which would
-otherwise take a scan each.
+otherwise take a scan each. With more classes than one process may hold, the scaler is pooled on the
+cluster, and class means are computed only on request.
 """
 
 from collections.abc import Sequence
@@ -20,12 +21,13 @@ from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions.arrays import from_matrix
 from clusterframe.functions.vectors import quoted, string_array, vector_of
 from clusterframe.model import Centroids
+from clusterframe.operators.aggregates import label_centroids
 from clusterframe.operators.categories import Dictionary, collect_categories
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scaling import Scaler
 from clusterframe.operators.validation import incomplete_records, is_complete, text_features
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import collect_model
+from clusterframe.sources.small import broadcast_if_small, collect_if_small, collect_model
 
 # Moments of one feature over some of one label's records. Several rows may share label and dim.
 _MOMENTS = ["label", "dim", "n", "mean", "variance"]
@@ -42,11 +44,12 @@ class Classes:
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """A table of records together with the encoder and the classes learned from it."""
+    """A table of records with the encoder learned from it, and its `classes` if they are few."""
 
     records: DataFrame
     encoder: Encoder
-    classes: Classes
+    label_col: str | None
+    classes: Classes | None
 
     @cached_property
     def points(self) -> DataFrame:
@@ -61,11 +64,15 @@ class Dataset:
     @property
     def class_means(self) -> Centroids:
         """One centroid per class, on the scale of `points` and numbered in label order."""
+        if self.classes is None:
+            return Centroids.of(self.class_table())
         require(len(self.classes.labels) > 0, "no complete record has a label")
         return Centroids.numbered(self.encoder.scaler.apply(self.classes.means))
 
     def class_table(self) -> DataFrame:
         """The class means as a table of (cluster_id, label, n, centroid)."""
+        if self.classes is None:
+            return self._many_classes
         columns = {
             "cluster_id": np.arange(len(self.classes.labels)),
             "label": self.classes.labels,
@@ -78,6 +85,10 @@ class Dataset:
         """The same records and codes without standardization."""
         return replace(self, encoder=self.encoder.unscaled())
 
+    @cached_property
+    def _many_classes(self) -> DataFrame:
+        return label_centroids(self.points, self.label_col)
+
 
 def prepare_dataset(
     records: DataFrame,
@@ -93,13 +104,18 @@ def prepare_dataset(
     profile = checkpointed(_profile(records, features, texts, label_col))
     collected = collect_categories(profile)
     if collected is None:
-        dictionary, moments = _code_large_profile(profile)
+        dictionary, by_label = _code_large_profile(profile)
+        moments = collect_if_small(by_label)
     else:
         dictionary, moments = _code_small_profile(records.sparkSession, collected)
+    has_few_classes = moments is not None
+    if not has_few_classes:
+        moments = collect_model(_pool_labels(by_label), "features")
     if not moments.num_rows:
         raise TooFewPoints("no record has all its features")
     scaler, classes = _summarize(moments, len(features))
-    dataset = Dataset(records, Encoder(tuple(features), tuple(texts), dictionary, scaler), classes)
+    encoder = Encoder(tuple(features), tuple(texts), dictionary, scaler)
+    dataset = Dataset(records, encoder, label_col, classes if has_few_classes else None)
     return dataset if standardize else dataset.unscaled()
 
 
@@ -151,8 +167,8 @@ def _code_small_profile(spark: SparkSession, profile: pa.Table) -> tuple[Diction
     return dictionary, pa.concat_tables(tables, promote_options="default")
 
 
-def _code_large_profile(profile: DataFrame) -> tuple[Dictionary, pa.Table]:
-    """The same with the categories left on the cluster; only moments of the codes come back."""
+def _code_large_profile(profile: DataFrame) -> tuple[Dictionary, DataFrame]:
+    """The same on the cluster, with one row of moments per label and feature."""
     counts = profile.where("category IS NOT NULL")
     dictionary = Dictionary.from_counts(counts)
     weighted = F.col("n").cast("decimal(16, 0)") * F.col("code")
@@ -175,7 +191,22 @@ def _code_large_profile(profile: DataFrame) -> tuple[Dictionary, pa.Table]:
         " - pow(double(total) / n - shift, 2) AS variance",
     )
     moments = profile.where("category IS NULL").select(*_MOMENTS).unionByName(codes)
-    return dictionary, collect_model(moments, "pairs of label and feature")
+    return dictionary, checkpointed(moments)
+
+
+def _pool_labels(moments: DataFrame) -> DataFrame:
+    """One row of moments per feature, as if no record had a label."""
+    mean = "if(min(mean) = max(mean), min(mean), sum(n * mean) / sum(n))"
+    centres = moments.groupBy("dim").agg(F.expr(mean).alias("centre"))
+    pooled = (
+        moments.join(broadcast_if_small(centres), "dim")
+        .groupBy("dim", "centre")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n * (variance + pow(mean - centre, 2))) / sum(n)").alias("variance"),
+        )
+    )
+    return pooled.selectExpr("string(null) AS label", "dim", "n", "centre AS mean", "variance")
 
 
 class _Moments(NamedTuple):

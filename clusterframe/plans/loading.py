@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clusterframe.errors import TooFewPoints
@@ -11,6 +12,7 @@ from clusterframe.operators.ordering import shuffle_rows, shuffle_with_positions
 from clusterframe.operators.preparation import prepare_dataset
 from clusterframe.operators.validation import invalid_points, valid_points
 from clusterframe.sources.lines import parse_lines
+from clusterframe.sources.scratch import cached
 from clusterframe.sources.versioned import VersionedFolder
 
 LINE_COLUMNS = ["line_id", "file_name", "raw_line"]
@@ -28,11 +30,12 @@ def ingest_lines(lines: DataFrame, layout: StructType, output: str) -> Versioned
         records = folder.read_all("records").select("line_id")
         rejects = folder.read_all("quarantine").select("line_id")
         lines = lines.join(records.union(rejects), "line_id", "left_anti")
-    parsed = parse_lines(lines, layout)
-    folder.publish(
-        records=parsed.where("status = 'ok'").select("line_id", "file_name", *layout.names),
-        quarantine=parsed.where("status != 'ok'").selectExpr(*LINE_COLUMNS, "status AS reason"),
-    )
+    rejected_text = F.expr("if(status = 'ok', null, raw_line)")
+    with cached(parse_lines(lines, layout).withColumn("raw_line", rejected_text)) as parsed:
+        folder.publish(
+            records=parsed.where("status = 'ok'").select("line_id", "file_name", *layout.names),
+            quarantine=parsed.where("status != 'ok'").selectExpr(*LINE_COLUMNS, "status AS reason"),
+        )
     return folder
 
 
@@ -60,7 +63,7 @@ def prepare_records(
     seed: int = DEFAULT_SEED,
 ) -> VersionedFolder:
     """Publish shuffled, labelled `vectors`, with their `dictionary`, `scaler` and `quarantine`."""
-    dataset = prepare_dataset(records, features, label_col, standardize)
+    dataset = prepare_dataset(records, features, standardize=standardize)
     columns = [name for name in (id_col, label_col, "features") if name]
     vectors = shuffle_rows(dataset.points.select(columns), seed, id_col)
     folder = VersionedFolder(records.sparkSession, output)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.functions.vectors import vector_of
-from clusterframe.operators import scaling
+from clusterframe.operators import encoding, scaling
 from clusterframe.operators.categories import encode_categories, fit_dictionary
-from clusterframe.operators.encoding import Encoder
-from clusterframe.operators.validation import is_complete
+from clusterframe.operators.validation import is_complete, text_features
 from clusterframe.plans import loading
 from clusterframe.queries import inputs
 from clusterframe.sources.mixture import gaussian_mixture
@@ -86,8 +85,11 @@ def encode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unscaled vector per complete record, its texts replaced by their codes."""
-    dataset = inputs.unlabelled_archive(spark, data_dir).unscaled()
-    return dataset.points.select("conn_id", "label", "features")
+    records = inputs.connections(spark, data_dir)
+    complete = records.where(is_complete(records, CONNECTION_FEATURES))
+    coded, _ = encode_categories(complete, text_features(records, CONNECTION_FEATURES))
+    vectors = encoding.assemble_features(coded, CONNECTION_FEATURES)
+    return vectors.select("conn_id", "label", "features")
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def standardize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive's dictionary and scaler, then put each later message on that scale."""
     saved = VersionedFolder.fresh(spark, "encoder")
     saved.publish(**inputs.unlabelled_archive(spark, data_dir).encoder.tables())
-    messages = Encoder.read(spark, saved.path()).transform(inputs.feed(spark, data_dir))
+    messages = encoding.Encoder.read(spark, saved.path()).transform(inputs.feed(spark, data_dir))
     return messages.select("msg_id", "conn_id", "status", "features").dropDuplicates(["msg_id"])
 
 

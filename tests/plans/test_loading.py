@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clusterframe import TooFewPoints
 from clusterframe.plans.loading import (
@@ -10,6 +11,7 @@ from clusterframe.plans.loading import (
     validate_points,
     write_shuffled,
 )
+from clusterframe.sources import lines as line_source
 from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_LINE
 from clusterframe.sources.tables import read_table
 
@@ -29,6 +31,15 @@ def test_ingesting_again_adds_only_new_lines(spark, odd_dir, tmp_path):
     assert rejects.drop("reason").subtract(lines).isEmpty()
 
 
+def test_each_line_is_parsed_once_for_both_outputs(spark, odd_dir, tmp_path, monkeypatch):
+    judged, status = spark.sparkContext.accumulator(0), line_source._status
+    counting = F.udf(lambda verdict: judged.add(1) or verdict)
+    monkeypatch.setattr(line_source, "_status", lambda layout: counting(status(layout)))
+    lines = read_table(spark, odd_dir, "connection_lines")
+    ingest_lines(lines, CONNECTION_LINE, str(tmp_path))
+    assert judged.value == lines.distinct().count()
+
+
 def test_every_row_is_either_accepted_or_quarantined_whole(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "mixture_points")
     checked = validate_points(rows, 15, str(tmp_path))
