@@ -1,9 +1,9 @@
 """Numeric codes for text features: each value's rank in UTF-8 byte order.
 
 A dictionary grows with the data, so only its commonest entries are ever broadcast. When there are
-more, the rows that hold a rarer value, and only those, are looked up by a shuffle join. Only a
-value that has become hot since the dictionary was learned can skew it; adaptive execution then
-splits its partition.
+more, one shuffle join on the rarer values follows in the same scan. Only a value that has become
+hot since the dictionary was learned can skew it. In a table, adaptive execution splits its
+partition; in a stream, which has no adaptive execution, the value is salted.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from clusterframe.functions.vectors import quoted
 from clusterframe.operators.ordering import rank_rows
@@ -25,6 +26,9 @@ DICTIONARY_SCHEMA = "feature string, category string, code int, n bigint"
 # What an entry counts towards the broadcast bound: one row, and more for a long text.
 _ROOM = "1 + coalesce(octet_length(category), 0) div 256"
 
+# A stream spreads the rows of one value over this many tasks, and copies the dictionary as often.
+_STREAM_SALTS = 16
+
 
 def code_column(feature: str) -> str:
     """The name under which `Dictionary.with_codes` adds a feature's code."""
@@ -97,28 +101,31 @@ class Dictionary:
             entries = self.commonest.filter(pc.equal(self.commonest["feature"], name))
             lookup = records.sparkSession.createDataFrame(entries.select(["category", "code"]))
             records = _look_up(records, _text(name), F.broadcast(lookup), code_column(name))
-        tailed = [name for name in features if name in self.long_tailed]
-        if not tailed:
-            return records
-        is_rare = F.expr(" OR ".join(map(_lacks_code_sql, tailed)))
-        rare = self._with_rare_codes(records.where(is_rare), tailed)
-        return records.where(~is_rare).unionByName(rare)
-
-    def _with_rare_codes(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
-        # Every row here has a rare value, so a hash of all its texts is well spread. A feature
-        # whose code is already known joins on that hash instead of on its possibly hot value.
-        salt = F.xxhash64(*map(_text, features)).cast("string")
         for name in features:
-            code = F.col(quoted(code_column(name)))
-            lookup = self.table.where(F.col("feature") == name).select("category", "code")
-            key = F.coalesce(F.when(code.isNull(), _text(name)), salt)
-            records = (
-                _look_up(records, key, lookup, "_rare_code")
-                .withColumn(code_column(name), F.coalesce(code, "_rare_code"))
-                .drop("_rare_code")
-            )
+            if name in self.long_tailed:
+                records = self._with_rare_codes(records, name)
         return records
 
+    def _with_rare_codes(self, records: DataFrame, name: str) -> DataFrame:
+        salts, salt = 1, F.lit(0)
+        if records.isStreaming:
+            plain = (field for field in records.schema if isinstance(field.dataType, AtomicType))
+            row_hash = F.hash(*(quoted(field.name) for field in plain))
+            salts, salt = _STREAM_SALTS, F.pmod(row_hash, F.lit(_STREAM_SALTS))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+        entries = self.table.where(F.col("feature") == name).select("category", "code", every_salt)
+        lookup = entries.select(F.struct("category", "salt"), "code")
+        # Rows that need no lookup match nothing, and stay with the others of their partition.
+        settled = F.struct(F.lit("").alias("category"), (-1 - F.spark_partition_id()).alias("salt"))
+        wanting = F.struct(_text(name).alias("category"), salt.alias("salt"))
+        code = F.col(quoted(code_column(name)))
+        key = F.when(code.isNull() & _text(name).isNotNull(), wanting).otherwise(settled)
+        return (
+            _look_up(records.withColumn("_key", key), F.col("_key"), lookup, "_rare_code")
+            .withColumn(code_column(name), F.coalesce(code, "_rare_code"))
+            .drop("_key", "_rare_code")
+        )
+
 
 def fit_dictionary(records: DataFrame, features: Sequence[str]) -> Dictionary:
     """Count and rank the non-null values of the given text features in one scan."""
@@ -154,10 +161,6 @@ def _text(name: str) -> Column:
     return F.col(quoted(name)).cast("string")
 
 
-def _lacks_code_sql(name: str) -> str:
-    return f"({quoted(code_column(name))} IS NULL AND {quoted(name)} IS NOT NULL)"
-
-
 def _look_up(records: DataFrame, key: Column, lookup: DataFrame, code_col: str) -> DataFrame:
     renamed = lookup.toDF("_category", code_col)
     return records.join(renamed, key == F.col("_category"), "left").drop("_category")

@@ -25,7 +25,7 @@ def stream_hourly_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and cost of each cluster hour by hour, late messages included."""
     output = new_folder(spark, "stream-hourly")
     scoring.stream_hourly_costs(*_feed_and_model(spark, data_dir), output).awaitTermination()
-    return published(spark, output)
+    return scoring.hourly_costs(spark, output)
 
 
 def stream_cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,15 @@ def publish_after_each_batch(
     return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, interval)
 
 
+def publish_revisions(totals: DataFrame, output: str, interval: str | None) -> StreamingQuery:
+    """Publish as `revisions` only those rows of a growing aggregate that each batch has changed."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        results(batch.sparkSession, output).publish(batch_id, revisions=batch)
+
+    return start(totals.writeStream.outputMode("update").foreachBatch(publish), output, interval)
+
+
 def results(spark: SparkSession, output: str) -> VersionedFolder:
     """A stream's published versions, numbered by batch."""
     return VersionedFolder(spark, f"{output}/published")

@@ -19,7 +19,7 @@ from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scaling import GroupScaler
 from clusterframe.sources.versioned import VersionedFolder
 from tests.compare import assert_close, assert_same_table
-from tests.frames import blobs, columns_of, points_frame
+from tests.frames import blobs, columns_of, plan_of, points_frame
 
 FEATURES = ["proto", "n_bytes", "urgent"]
 
@@ -98,6 +98,7 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(
         loaded = Encoder.read(spark, saved.path())
     assert loaded.dictionary.long_tailed == ("service",)
     assert sorted(loaded.dictionary.commonest["category"].to_pylist()) == ["odd", "usual", "web"]
+    assert plan_of(large.points).count("Range (0, 600") == 1
     assert_same_table(large.points.toArrow(), small.points.toArrow())
     assert_same_table(loaded.transform(later).toArrow(), small.encoder.transform(later).toArrow())
     assert_close(large.class_means.vectors, small.class_means.vectors)
