@@ -40,8 +40,7 @@ def cluster_exemplars(
 ) -> DataFrame:
     """(cluster_id, place, id, copies, dist2): each cluster's `count` closest different records.
 
-    Records that are equal in all `features` count as one, under their lowest id. They are
-    recognized by a 64-bit hash of the features.
+    Records that are equal in all `features` count as one, under their lowest id.
     """
 
     def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,13 +48,14 @@ def cluster_exemplars(
             ranks = _dense_ranks(batch["cluster_id"].to_numpy(), batch["dist2"].to_numpy())
             yield batch.filter(ranks < count)
 
-    narrow = assigned.select("cluster_id", "dist2", _fingerprint(features).alias("_hash"), id_col)
+    record = F.expr(f"struct({', '.join(map(quoted, features))}) AS _record")
+    narrow = assigned.select("cluster_id", "dist2", record, id_col)
     place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("dist2", id_col))
     # A record behind `count` different distances of its own batch cannot place, so it is dropped
     # before the shuffle. All copies of a record that does place get through.
     return (
         narrow.mapInArrow(contenders, narrow.schema)
-        .groupBy("cluster_id", "_hash")
+        .groupBy("cluster_id", "_record")
         .agg(*(F.min(name).alias(name) for name in (id_col, "dist2")), F.count("*").alias("copies"))
         .select("cluster_id", place.alias("place"), id_col, "copies", "dist2")
         .where(F.col("place") <= count)

@@ -1,8 +1,8 @@
 """A stored table of cluster assignments that follows new and corrected connections.
 
 A merge writes only the scored messages, as a version of changes, so its cost does not depend on
-the size of the table. Reading applies the changes to the last full version; only the connections
-that they touch are compared. Once changes pile up they are folded into a new full version.
+the size of the table. Reading scans the last full version and the changes once, and keeps each
+connection's newest row. Once changes pile up they are folded into a new full version.
 """
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ class AssignmentTable:
         scored = self._model.assign(messages).select(_COLUMNS)
         self._folder.publish(
             changes=latest_per_key(scored, "conn_id", MESSAGE_ORDER),
-            quarantine=self._model.encoder.rejects(messages),
+            quarantine=self._model.rejects(messages),
         )
         if len(self._live_paths()[1]) > self._max_pending_merges:
             self.compact()
@@ -55,10 +55,7 @@ class AssignmentTable:
         if not change_paths:
             return full
         changes = reader.schema(full.schema).parquet(*change_paths)
-        touched = changes.select("conn_id")
-        contested = full.join(touched, "conn_id", "left_semi").unionByName(changes)
-        newest = latest_per_key(contested, "conn_id", MESSAGE_ORDER)
-        return full.join(touched, "conn_id", "left_anti").unionByName(newest)
+        return latest_per_key(full.unionByName(changes), "conn_id", MESSAGE_ORDER)
 
     def quarantine(self) -> DataFrame:
         """The messages that could not be scored, each once, with the `reason`."""

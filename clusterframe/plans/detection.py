@@ -13,6 +13,7 @@ from clusterframe.operators.quality import majority_labels
 from clusterframe.operators.seeding import Seeding
 from clusterframe.plans.clustering import seed_and_train
 from clusterframe.plans.saved_model import RecordModel
+from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import broadcast_if_small
 
 
@@ -22,7 +23,7 @@ def fit_classifier(
     """Cluster without the labels, then name each cluster after its commonest one."""
     with PointBlocks.pack(encoder.vectors(records), id_col=id_col, keep=[label_col]) as blocks:
         centroids = seed_and_train(blocks, seeding).centroids
-        names = broadcast_if_small(majority_labels(blocks.assign(centroids), label_col))
+        names = checkpointed(majority_labels(blocks.assign(centroids), label_col))
     clusters = centroids.to_frame(records.sparkSession).join(names, "cluster_id", "left")
     return RecordModel(encoder, centroids, clusters.withColumnRenamed(label_col, "predicted_label"))
 
@@ -41,7 +42,8 @@ def fit_outlier_model(
     with PointBlocks.pack(encoder.vectors(records), id_col=id_col, keep=[id_col]) as blocks:
         centroids = seed_and_train(blocks, seeding).centroids
         n = sum(blocks.sizes.values())
-        threshold = distance_at_place(blocks.assign(centroids), math.ceil(quantile * n), n)
+        distances = checkpointed(blocks.assign(centroids).select("dist2"))
+    threshold = distance_at_place(distances, math.ceil(quantile * n), n)
     clusters = centroids.to_frame(records.sparkSession, threshold=threshold)
     return RecordModel(encoder, centroids, clusters)
 

@@ -5,6 +5,7 @@ from clusterframe.queries.inputs import feed
 from clusterframe.queries.serving_sql import CURRENT_ASSIGNMENTS
 from clusterframe.sources import versioned
 from tests.compare import assert_matches_sql, assert_same_table
+from tests.frames import plan_of
 
 
 def test_order_repeats_and_compaction_do_not_matter(
@@ -31,3 +32,5 @@ def test_an_interrupted_merge_leaves_no_trace(spark, odd_dir, odd_archive, odd_m
     assert_same_table(table.read().toArrow(), before)
     table.merge(feed(spark, odd_dir))
     assert_matches_sql(table.read().drop("received_at"), CURRENT_ASSIGNMENTS, odd_dir)
+    plan = plan_of(table.read())
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 1, 0)
