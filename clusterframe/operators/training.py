@@ -5,7 +5,6 @@ stop rule cost nothing extra. Any number of runs advance together in the same sc
 """
 
 import logging
-import time
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Sequence
@@ -42,7 +41,7 @@ class Fit:
 
     `totals` describes all points under the final `centroids`; `steps` begins with the starting
     model. `stop_reason` is `cost`, `movement` or `budget`. `n_seen` counts the batch points that
-    each centroid absorbed in mini-batch training. `seconds` is this run's share of the scans.
+    each centroid absorbed in mini-batch training.
     """
 
     seeds: np.ndarray
@@ -51,7 +50,6 @@ class Fit:
     steps: Sequence[Step]
     stop_reason: str
     n_seen: np.ndarray
-    seconds: float
 
     @property
     def updates(self) -> int:
@@ -100,7 +98,6 @@ class Run(ABC):
         self.start = start
         self.group = group
         self.is_random = False
-        self.seconds = 0.0
         self.fit: Fit | None = None
         self._iterations = iterations
         self._stop = stop or NEVER
@@ -141,7 +138,6 @@ class Run(ABC):
                 self._steps,
                 reason or "budget",
                 self._n_seen,
-                self.seconds,
             )
             log.info("%s: %d updates, cost %g", self.fit.stop_reason, self._updates, totals.cost)
 
@@ -229,12 +225,9 @@ def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
         if run.is_random:
             blocks.require_ids()
     while running := [run for run in runs if not run.fit]:
-        began = time.perf_counter()
         wanted = [run.measures() for run in running]
         totals = iter(blocks.totals([measure for named in wanted for measure in named.values()]))
-        share = (time.perf_counter() - began) / len(running)
         for run, named in zip(running, wanted):
-            run.seconds += share
             run.advance({name: ClusterTotals.read(next(totals)) for name in named})
     return [run.fit for run in runs]
 

@@ -1,7 +1,8 @@
 """Which seeding method to use, and how much k-means|| needs to sample."""
 
-import time
 from collections.abc import Sequence
+from itertools import product
+from time import perf_counter
 
 from pyspark.sql import DataFrame
 
@@ -46,25 +47,23 @@ def compare_inits(
     """Seed by each method and train by Lloyd updates; report costs and seconds of both phases.
 
     A method is `random`, `plus_plus` or `parallel_<lk_ratio>`. `truth` holds known centres, with
-    `group_col` if there is one, and gives `true_cost`. Each method is seeded apart so that it can
-    be timed; the seconds of a shared scan are split evenly among its runs.
+    `group_col` if there is one, and gives `true_cost`. The runs read one cache, but one after
+    the other and in scans of their own, so the seconds of each are what it takes by itself.
     """
     parsed = {name: Method.parse(name, rounds) for name in methods}
     known = {} if truth is None else models_by_group(truth, group_col)
-    rows, runs = [], []
+    rows = []
     with PointBlocks.pack(points, id_col=id_col, group_col=group_col) as blocks:
         true_costs = model_costs(blocks, known)
-        for name, method in parsed.items():
-            began = time.perf_counter()
-            seeds = choose_seeds(blocks, [method.seeding(k, seed, group) for group in blocks.sizes])
-            seconds = (time.perf_counter() - began) / len(seeds)
-            row = {"method": name, "lk_ratio": method.lk_ratio, "init_seconds": seconds}
-            for group, start in zip(blocks.sizes, seeds):
-                runs.append(LloydRun(start, iterations, group=group))
-                rows.append(row | {"group": group, "true_cost": true_costs.get(group)})
-        fits = train(blocks, runs)
-    results = (row | outcome(fit) for row, fit in zip(rows, fits))
-    return report(points, results, _COMPARISON_COLUMNS, group_col)
+        for group, (name, method) in product(blocks.sizes, parsed.items()):
+            began = perf_counter()
+            [start] = choose_seeds(blocks, [method.seeding(k, seed, group)])
+            seeded = perf_counter()
+            [fit] = train(blocks, [LloydRun(start, iterations, group=group)])
+            seconds = {"init_seconds": seeded - began, "update_seconds": perf_counter() - seeded}
+            setting = {"group": group, "method": name, "lk_ratio": method.lk_ratio}
+            rows.append(setting | seconds | outcome(fit) | {"true_cost": true_costs.get(group)})
+    return report(points, rows, _COMPARISON_COLUMNS, group_col)
 
 
 def sweep_oversampling(

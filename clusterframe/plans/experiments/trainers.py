@@ -83,7 +83,8 @@ def time_by_partitions(
         with PointBlocks.pack(points, id_col=id_col, partitions=partitions) as blocks:
             row = {"partitions": partitions, "caching_seconds": time.perf_counter() - began}
             for name, run in runs.items():
+                began = time.perf_counter()
                 [fit] = train(blocks, [run])
-                row |= {f"{name}_seconds": fit.seconds, f"{name}_cost": fit.cost}
+                row |= {f"{name}_seconds": time.perf_counter() - began, f"{name}_cost": fit.cost}
         rows.append(row)
     return report(points, rows, _TIMING_COLUMNS)

@@ -71,7 +71,6 @@ def outcome(fit: Fit) -> dict:
         "updates": fit.updates,
         "seed_cost": fit.steps[0].cost,
         "final_cost": fit.cost,
-        "update_seconds": fit.seconds,
     }
 
 
