@@ -32,9 +32,9 @@ from clusterframe.operators.seeding import (
 from clusterframe.operators.training import Fit, fit_lloyd, fit_minibatch
 from clusterframe.operators.updates import lloyd_step, minibatch_step
 from clusterframe.operators.validation import invalid_points, valid_points
-from clusterframe.plans.clustering import cluster_records
+from clusterframe.plans.clustering import cluster_records, cluster_vectors
 from clusterframe.plans.experiments import compare_inits, compare_updates, sweep_oversampling
-from clusterframe.plans.saved_model import RecordModel
+from clusterframe.plans.saved_model import RecordModel, VectorModel
 from clusterframe.sources.mixture import gaussian_mixture
 
 __all__ = [
@@ -46,6 +46,7 @@ __all__ = [
     "Seeding",
     "StopRule",
     "TooFewPoints",
+    "VectorModel",
     "assemble_features",
     "assign_clusters",
     "baseline_cost",
@@ -55,6 +56,7 @@ __all__ = [
     "cluster_records",
     "cluster_sizes",
     "cluster_stats",
+    "cluster_vectors",
     "clustering_cost",
     "compare_inits",
     "compare_updates",

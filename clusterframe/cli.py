@@ -12,11 +12,13 @@ from clusterframe.errors import InvalidInput
 from clusterframe.functions.draws import DEFAULT_SEED
 from clusterframe.model import StopRule
 from clusterframe.operators.preparation import prepare_dataset
+from clusterframe.operators.seeding.settings import METHODS
 from clusterframe.operators.training import LloydRun, MiniBatchRun
 from clusterframe.plans.assignments import AssignmentTable
-from clusterframe.plans.clustering import AMPLE_UPDATES, cluster_records
+from clusterframe.plans.clustering import AMPLE_UPDATES, cluster_records, cluster_vectors
 from clusterframe.plans.loading import ingest_lines, prepare_records
-from clusterframe.plans.saved_model import RecordModel
+from clusterframe.plans.rebuilding import rebuild_model
+from clusterframe.plans.saved_model import RecordModel, VectorModel
 from clusterframe.plans.scoring import score_lines, score_records
 from clusterframe.queries import (
     experiments,
@@ -86,7 +88,7 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cluster records; write the model, the assignments and the rejected records."""
+    """Cluster records or vectors; write the model, the assignments and the rejected rows."""
     stop = StopRule(args.tolerance)
     if args.batch_fraction is None:
         trainer = partial(LloydRun, iterations=args.updates, stop=stop)
@@ -94,15 +96,24 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         batches = {"fraction": args.batch_fraction, "seed": args.seed}
         trainer = partial(MiniBatchRun, iterations=args.updates, stop=stop, **batches)
     records = spark.read.parquet(args.records)
-    dataset = prepare_dataset(records, args.features, args.label_col, args.standardize)
-    seeding = args.k, args.oversampling, args.rounds
-    model, _ = cluster_records(dataset, args.id_col, args.output, *seeding, trainer, args.seed)
+    start = spark.read.parquet(args.start) if args.start else args.seeding
+    sampling = args.k, args.oversampling, args.rounds
+    run = args.id_col, args.output, *sampling, trainer, args.seed, start
+    if args.vector_col:
+        model, _ = cluster_vectors(records, *run, args.vector_col, args.dim)
+    else:
+        label_col = None if args.k or args.start else args.label_col
+        dataset = prepare_dataset(records, args.features, label_col, args.standardize)
+        model, _ = cluster_records(dataset, *run)
     model.clusters.select("cluster_id", "n", "total_cost").show(model.centroids.k)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score records with a saved model."""
-    model = RecordModel.load(spark, args.model)
+    """Score records or vectors with a saved model."""
+    if args.vector_col:
+        model = VectorModel.load(spark, args.model, features_col=args.vector_col)
+    else:
+        model = RecordModel.load(spark, args.model)
     score_records(spark.read.parquet(args.records), model, args.id_col, args.output)
 
 
@@ -120,6 +131,12 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
         table.merge(spark.read.parquet(args.messages))
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn a saved model anew from an archive and later messages, new categories included."""
+    tables = spark.read.parquet(args.archive), spark.read.parquet(args.messages)
+    rebuild_model(RecordModel.load(spark, args.model), *tables, args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of connection messages with a saved model."""
     messages = stream_files(spark, args.messages, CONNECTION_MESSAGE, args.batch_bytes)
@@ -157,6 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     prepare = add("prepare", _prepare, "records", "output")
     train = add("train", _train, "records", "output")
     train.add_argument("--k", type=int, help="default: the number of labels")
+    starts = train.add_mutually_exclusive_group()
+    starts.add_argument("--seeding", choices=METHODS, default="parallel")
+    starts.add_argument("--start", help="path of (cluster_id, centroid) to train from")
+    train.add_argument("--dim", type=int, help="of valid vectors; default: the commonest")
     train.add_argument("--oversampling", type=float, help="default: ten times k")
     train.add_argument("--rounds", type=int, default=0, help="of sampling; 0 lets the data decide")
     train.add_argument("--batch-fraction", type=float, help="train on mini-batches of this share")
@@ -167,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     upsert = add("upsert", _upsert, "model", "table")
     upsert.add_argument("--archive", help="path of the records to start the table from")
     upsert.add_argument("--messages", help="path of the messages to merge")
+    add("rebuild", _rebuild, "model", "archive", "messages", "output")
     stream = add("stream", _stream, "model", "messages", "output")
     stream.add_argument("--result", choices=_STREAMS, default="assignments")
     stream.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
@@ -186,4 +208,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--label-col", default="label", help="'' if there are no labels")
     for command in (prepare, train, score):
         command.add_argument("--id-col", default="conn_id")
+    for command in (train, score):
+        command.add_argument("--vector-col", help="an array column to take as it is")
     return parser

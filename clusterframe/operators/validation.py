@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from clusterframe.errors import require
+from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions.vectors import (
     compiled_apart,
     is_valid_vector,
@@ -34,6 +34,15 @@ def invalid_points(rows: DataFrame, dim: int, features_col: str = "features") ->
     return rows.where(~is_valid_vector(features_col, dim).eqNullSafe(True)).withColumns(verdict)
 
 
+def commonest_dim(rows: DataFrame, features_col: str = "features") -> int:
+    """The length that most of the non-empty vectors have, the shortest on a tie."""
+    lengths = rows.select(F.array_size(features_col).alias("dim")).where("dim > 0")
+    commonest = lengths.groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
+    if commonest is None:
+        raise TooFewPoints(f"column {features_col!r} holds no vectors")
+    return commonest.dim
+
+
 def text_features(records: DataFrame, features: Sequence[str]) -> list[str]:
     """The features that the schema declares as text or bytes. All others must be numbers."""
     types = {field.name: field.dataType for field in records.schema}

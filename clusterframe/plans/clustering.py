@@ -1,9 +1,10 @@
 """Jobs that train a model and save it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from clusterframe.errors import require
@@ -15,7 +16,8 @@ from clusterframe.operators.preparation import Dataset
 from clusterframe.operators.seeding import Seeding, choose_seeds
 from clusterframe.operators.totals import ClusterTotals
 from clusterframe.operators.training import Fit, LloydRun, Run, fit_lloyd, train
-from clusterframe.plans.saved_model import RecordModel
+from clusterframe.operators.validation import commonest_dim, valid_points
+from clusterframe.plans.saved_model import RecordModel, VectorModel
 from clusterframe.sources.versioned import VersionedFolder
 
 Trainer = Callable[[Centroids], Run]
@@ -26,15 +28,15 @@ LLOYD_TO_CONVERGENCE: Trainer = partial(LloydRun, iterations=AMPLE_UPDATES)
 class Clustering(NamedTuple):
     """The saved model, and the folder with the tables `assignments` and `quarantine`."""
 
-    model: RecordModel
+    model: RecordModel | VectorModel
     results: VersionedFolder
 
 
 def seed_and_train(
-    blocks: PointBlocks, seeding: Seeding, trainer: Trainer = LLOYD_TO_CONVERGENCE
+    blocks: PointBlocks, start: Seeding | Centroids, trainer: Trainer = LLOYD_TO_CONVERGENCE
 ) -> Fit:
-    """Choose starting centroids and train from them."""
-    [seeds] = choose_seeds(blocks, [seeding])
+    """Train from the given centroids, or from those that a `Seeding` chooses."""
+    [seeds] = choose_seeds(blocks, [start]) if isinstance(start, Seeding) else [start]
     return train(blocks, [trainer(seeds)])[0]
 
 
@@ -47,23 +49,61 @@ def cluster_records(
     rounds: int = 0,
     trainer: Trainer = LLOYD_TO_CONVERGENCE,
     seed: int = DEFAULT_SEED,
+    seeding: str | DataFrame | Centroids = "parallel",
+    keep: Sequence[str] = (),
 ) -> Clustering:
-    """Seed by k-means||, train, and publish `output`/model and `output`/results.
+    """Seed, train, and publish `output`/model and `output`/results.
 
-    `k` defaults to the number of classes, and `oversampling` to ten times `k`.
+    `seeding` is `random`, `plus_plus`, `parallel` (k-means||), or centroids on the dataset's scale.
+    `k` defaults to the number of classes, and `oversampling` to ten times `k`. The assignments
+    also have the columns in `keep`.
     """
     spark = dataset.records.sparkSession
-    k = dataset.class_means.k if k is None else k
-    seeding = Seeding("parallel", k, 10 * k if oversampling is None else oversampling, rounds, seed)
+    if k is None and isinstance(seeding, str):
+        k = dataset.class_means.k
+    start = _start_of(seeding, k, oversampling, rounds, seed)
     results = VersionedFolder(spark, f"{output}/results")
-    with PointBlocks.pack(dataset.points, id_col=id_col, keep=[id_col]) as blocks:
-        fit = seed_and_train(blocks, seeding, trainer)
+    with PointBlocks.pack(dataset.points, id_col=id_col, keep=[id_col, *keep]) as blocks:
+        fit = seed_and_train(blocks, start, trainer)
         model = RecordModel(dataset.encoder, fit.centroids, fit.to_frame(spark))
         model.save(f"{output}/model")
         results.publish(assignments=blocks.assign(fit.centroids), quarantine=dataset.rejects)
     return Clustering(model, results)
 
 
+def cluster_vectors(
+    rows: DataFrame,
+    id_col: str,
+    output: str,
+    k: int | None = None,
+    oversampling: float | None = None,
+    rounds: int = 0,
+    trainer: Trainer = LLOYD_TO_CONVERGENCE,
+    seed: int = DEFAULT_SEED,
+    seeding: str | DataFrame | Centroids = "parallel",
+    features_col: str = "features",
+    dim: int | None = None,
+) -> Clustering:
+    """`cluster_records` for a table of vectors, which are taken unscaled.
+
+    Rows without exactly `dim` finite values are quarantined; `dim` defaults to the commonest
+    length. The points are assigned with the model as it was read back from `output`/model.
+    """
+    spark, start = rows.sparkSession, _start_of(seeding, k, oversampling, rounds, seed)
+    dim = dim or commonest_dim(rows, features_col)
+    if isinstance(start, Centroids):
+        require_same_dim(dim, start.dim)
+    points = valid_points(rows, dim, features_col)
+    results = VersionedFolder(spark, f"{output}/results")
+    with PointBlocks.pack(points, features_col, id_col, keep=[id_col]) as blocks:
+        fit = seed_and_train(blocks, start, trainer)
+        VectorModel(fit.centroids, fit.to_frame(spark)).save(f"{output}/model")
+        model = VectorModel.load(spark, f"{output}/model", features_col=features_col)
+        assignments = blocks.assign(Centroids.of(model.centroids))
+        results.publish(assignments=assignments, quarantine=model.rejects(rows))
+    return Clustering(model, results)
+
+
 def refit(model: RecordModel, points: DataFrame, folder: str) -> Fit:
     """Adapt a model to newer points on its own scale, and save it as the next version in `folder`.
 
@@ -83,15 +123,19 @@ def fit_resumable(
 ) -> DataFrame:
     """Apply Lloyd updates until `folder` holds the model of update number `iterations`.
 
-    The model is saved after every update, and a run goes on from the last complete one. Returns
-    all saved models as (iteration, cluster_id, centroid, n), where `n` points were averaged.
+    The model is saved after every update, and a run goes on from the last complete one. Version 0
+    is the start, so a folder that began elsewhere is refused, also if its run is finished. Returns
+    all updated models as (iteration, cluster_id, centroid, n), where `n` points were averaged.
     """
-    saved = VersionedFolder(points.sparkSession, folder)
-    done = max(saved.versions(), default=0)
+    saved, start = VersionedFolder(points.sparkSession, folder), Centroids.of(start)
+    if not saved.versions():
+        saved.publish(0, start=start.to_frame(points.sparkSession).coalesce(1))
+    first = Centroids.of(saved.read("start", 0))
+    is_same = np.array_equal(first.ids, start.ids) and np.array_equal(first.vectors, start.vectors)
+    require(is_same, f"{folder} holds the run of another model")
+    done = max(saved.versions())
     if done < iterations:
-        start = Centroids.of(start)
         model = Centroids.of(saved.read("centroids")) if done else start
-        require(list(model.ids) == list(start.ids), f"{folder} holds the run of another model")
         with PointBlocks.pack(points, features_col) as blocks:
             require_same_dim(blocks.dim, model.dim)
             for iteration in range(done + 1, iterations + 1):
@@ -101,3 +145,18 @@ def fit_resumable(
                 table = model.to_frame(blocks.spark, n=totals.counts, iteration=iteration)
                 saved.publish(iteration, centroids=table.coalesce(1))
     return saved.read_all("centroids").select("iteration", "cluster_id", "centroid", "n")
+
+
+def _start_of(
+    seeding: str | DataFrame | Centroids,
+    k: int | None,
+    oversampling: float | None,
+    rounds: int,
+    seed: int,
+) -> Seeding | Centroids:
+    if isinstance(seeding, str):
+        require(k is not None, "give k, or centroids to start from")
+        return Seeding(seeding, k, 10 * k if oversampling is None else oversampling, rounds, seed)
+    supplied = Centroids.of(seeding)
+    require(k in (None, supplied.k), f"k is {k}, but {supplied.k} centroids were supplied")
+    return supplied

@@ -1,18 +1,20 @@
 """Comparing ways to seed and to train.
 
-An experiment caches its points once, and all its runs share their scans, so a grid of a hundred
-settings reads the data about as often as its slowest single run. Vectors are taken from the column
-`features`. With `group_col`, each of that column's integers marks a data set of its own.
+An experiment caches its points once. Runs that are not timed share their scans, so a grid of a
+hundred settings reads the data about as often as its slowest single run. Vectors are taken from the
+column `features`. With `group_col`, each of that column's integers marks a data set of its own.
 """
 
 from clusterframe.plans.experiments.seedings import compare_inits, sweep_oversampling
 from clusterframe.plans.experiments.selection import best_of_restarts, cost_by_k
+from clusterframe.plans.experiments.stability import cluster_stability
 from clusterframe.plans.experiments.trainers import compare_updates, time_by_partitions
 from clusterframe.plans.experiments.truth import centre_recovery, compare_scaling
 
 __all__ = [
     "best_of_restarts",
     "centre_recovery",
+    "cluster_stability",
     "compare_inits",
     "compare_scaling",
     "compare_updates",

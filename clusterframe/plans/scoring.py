@@ -1,24 +1,34 @@
 """Scoring records and exported text lines with a saved model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clusterframe.plans.loading import LINE_COLUMNS
-from clusterframe.plans.saved_model import RecordModel
+from clusterframe.plans.saved_model import RecordModel, VectorModel
 from clusterframe.sources.lines import parse_lines
 from clusterframe.sources.scratch import cached
 from clusterframe.sources.versioned import VersionedFolder
 
 
 def score_records(
-    records: DataFrame, model: RecordModel, id_col: str, output: str
+    records: DataFrame,
+    model: RecordModel | VectorModel,
+    id_col: str,
+    output: str,
+    keep: Sequence[str] = (),
 ) -> VersionedFolder:
-    """Publish each record's cluster and distance as `assignments`, the others as `quarantine`."""
+    """Publish each record's cluster and distance as `assignments`, the others as `quarantine`.
+
+    The assignments also have the columns in `keep`. A table that lacks a feature of the model, or
+    has it with another kind of type, is refused.
+    """
     folder = VersionedFolder(records.sparkSession, output)
     folder.publish(
-        assignments=model.assign(records).select(id_col, "cluster_id", "dist2"),
-        quarantine=model.encoder.rejects(records),
+        assignments=model.assign(records).select(id_col, *keep, "cluster_id", "dist2"),
+        quarantine=model.rejects(records),
     )
     return folder
 

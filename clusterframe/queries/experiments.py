@@ -75,6 +75,12 @@ def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs
 
 
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clusters of the archive come back in three independent runs."""
+    dataset = archive(spark, data_dir)
+    return experiments.cluster_stability(dataset.points, dataset.class_means.k, id_col="conn_id")
+
+
 def centre_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each mixture blindly, then tell which of its known centres were found."""
     points, centres = scaled_mixtures(spark, data_dir)

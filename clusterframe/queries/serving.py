@@ -7,12 +7,14 @@ from clusterframe.operators.ordering import latest_per_key
 from clusterframe.operators.seeding import Seeding
 from clusterframe.plans import detection
 from clusterframe.plans.assignments import AssignmentTable
-from clusterframe.plans.clustering import refit
+from clusterframe.plans.clustering import cluster_records, refit
+from clusterframe.plans.rebuilding import rebuild_model
 from clusterframe.plans.saved_model import RecordModel
-from clusterframe.plans.scoring import score_lines
+from clusterframe.plans.scoring import score_lines, score_records
 from clusterframe.queries import inputs
 from clusterframe.sources.schemas import CONNECTION_LINE, MESSAGE_ORDER
 from clusterframe.sources.scratch import new_folder
+from clusterframe.sources.small import broadcast_if_small
 from clusterframe.sources.tables import read_table
 
 
@@ -26,6 +28,29 @@ def score_connection_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.unionByName(rejected, allowMissingColumns=True)
 
 
+def score_connection_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of the archive, then score every later message with that alone."""
+    folder = new_folder(spark, "scored-records")
+    cluster_records(inputs.archive(spark, data_dir), "conn_id", folder)
+    model = RecordModel.load(spark, f"{folder}/model")
+    feed = inputs.feed(spark, data_dir)
+    written = score_records(feed, model, "msg_id", f"{folder}/scores", keep=["conn_id"])
+    scored = written.read("assignments").selectExpr("*", "'ok' AS status")
+    rejected = written.read("quarantine").selectExpr("msg_id", "conn_id", "reason AS status")
+    verdicts = scored.unionByName(rejected, allowMissingColumns=True).dropDuplicates(["msg_id"])
+    centroids = broadcast_if_small(model.clusters.select("cluster_id", "centroid"))
+    return verdicts.join(centroids, "cluster_id", "left").select(
+        "msg_id", "conn_id", "status", "cluster_id", "centroid", "dist2"
+    )
+
+
+def rebuild_connection_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn codes, scales and clusters anew from archive and feed; reassign every connection."""
+    old = RecordModel.load(spark, inputs.save_class_model(spark, data_dir))
+    tables = inputs.connections(spark, data_dir), inputs.feed(spark, data_dir)
+    return rebuild_model(old, *tables, new_folder(spark, "rebuilt")).results.read("assignments")
+
+
 def upsert_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's assignments, merge the feed into them, and return the stored table."""
     archive = inputs.archive(spark, data_dir)
@@ -47,7 +72,7 @@ def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_feed_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name 100 clusters of the archive after their commonest class, and classify the feed."""
-    archive = inputs.archive(spark, data_dir)
+    archive = inputs.unlabelled_archive(spark, data_dir)
     seeding = Seeding("parallel", k=100, oversampling=200, rounds=5)
     model = detection.fit_classifier(archive.records, archive.encoder, seeding, "conn_id")
     model.save(new_folder(spark, "classifier"))
@@ -57,7 +82,7 @@ def classify_feed_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_unusual_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the messages that lie farther from 50 clusters of normal traffic than 99% of it does."""
-    archive = inputs.archive(spark, data_dir)
+    archive = inputs.unlabelled_archive(spark, data_dir)
     normal = archive.records.where("label = 'normal'")
     seeding = Seeding("parallel", k=50, oversampling=100, rounds=5)
     model = detection.fit_outlier_model(normal, archive.encoder, seeding, "conn_id")

@@ -1,6 +1,6 @@
 """Training models, from single updates to whole jobs."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from clusterframe.operators import training, updates
 from clusterframe.operators.aggregates import cluster_costs
 from clusterframe.operators.per_group import cluster_each_group
 from clusterframe.operators.preparation import prepare_dataset
-from clusterframe.plans.clustering import cluster_records, fit_resumable
+from clusterframe.operators.seeding.settings import METHODS
+from clusterframe.plans.clustering import cluster_records, cluster_vectors, fit_resumable
 from clusterframe.queries import inputs
 from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.tables import read_table
@@ -113,6 +114,22 @@ def cluster_connections_minibatch(spark: SparkSession, data_dir: str) -> DataFra
     return model.clusters.select("cluster_id", "seed", "centroid", "n_seen", "n", "cost")
 
 
+def cluster_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a table of vectors to a saved model and assignments, once with each kind of seeding."""
+    rows = read_table(spark, data_dir, "mixture_points")
+    drawn = {"k": inputs.MIXTURE_K, "oversampling": 100, "rounds": 5}
+    settings = {method: {"seeding": method, **drawn} for method in METHODS}
+    settings["supplied"] = {"seeding": read_table(spark, data_dir, "start_centroids")}
+
+    def clusters_by(name: str) -> DataFrame:
+        output, dim = new_folder(spark, f"vectors-{name}"), inputs.MIXTURE_DIM
+        model, _ = cluster_vectors(rows, "point_id", output, dim=dim, **settings[name])
+        figures = "cluster_id", "seed", "centroid", "n", "total_cost", "updates"
+        return model.clusters.select(F.lit(name).alias("seeding"), *figures)
+
+    return reduce(DataFrame.union, map(clusters_by, settings))
+
+
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the embeddings after three updates, and how tight each is."""
     points = inputs.embeddings(spark, data_dir)
@@ -140,5 +157,7 @@ def cluster_each_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.withColumnRenamed("seed_id", "seed_conn_id")
 
 
-def _points_and_start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Centroids]:
+def _points_and_start(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, Centroids | DataFrame]:
     return inputs.mixture_points(spark, data_dir), inputs.start_model(spark, data_dir)

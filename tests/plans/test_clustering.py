@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clusterframe import (
     Centroids,
@@ -8,13 +9,17 @@ from clusterframe import (
     Seeding,
     TooFewPoints,
     cluster_records,
+    cluster_vectors,
 )
+from clusterframe.plans import detection
 from clusterframe.plans.clustering import fit_resumable, refit
 from clusterframe.plans.detection import classify, fit_classifier, fit_outlier_model, flag_outliers
 from clusterframe.plans.experiments import compare_inits, sweep_oversampling, time_by_partitions
+from clusterframe.plans.rebuilding import rebuild_model
+from clusterframe.queries.inputs import feed
 from clusterframe.sources.versioned import VersionedFolder
 from tests.compare import assert_close, assert_same_table
-from tests.frames import blobs, columns_of, points_frame
+from tests.frames import blobs, columns_of, plan_of, points_frame
 
 
 def test_a_later_run_reproduces_the_assignments_from_the_saved_model(spark, odd_archive, tmp_path):
@@ -33,6 +38,32 @@ def test_more_clusters_than_distinct_records_fail_and_write_nothing(odd_archive,
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("settings", "message"),
+    [
+        ({"k": 2, "seeding": "farthest"}, "unknown seeding"),
+        ({"seeding": "random"}, "give k"),
+        ({"seeding": Centroids.numbered([[1, 2, 3]])}, "2 dimensions, the model has 3"),
+        ({"k": 6, "seeding": "plus_plus"}, "6 centroids from 5"),
+    ],
+)
+def test_unusable_starts_for_a_vector_table_write_nothing(tiny, tmp_path, settings, message):
+    with pytest.raises(InvalidInput, match=message):
+        cluster_vectors(tiny, "id", str(tmp_path), **settings)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_rebuilt_model_scores_new_categories(spark, odd_dir, odd_archive, odd_model, tmp_path):
+    messages = feed(spark, odd_dir)
+    rebuild_model(odd_model, odd_archive.records, messages, str(tmp_path))
+    rejects = RecordModel.load(spark, f"{tmp_path}/model").rejects(messages)
+    assert {row.msg_id for row in rejects.collect()} == {55, 56}
+    assert VersionedFolder(spark, f"{tmp_path}/current").read("quarantine").count() == 6
+    strangers = messages.withColumn("service", F.lit("unheard of"))
+    with pytest.raises(TooFewPoints, match="none of the current records"):
+        rebuild_model(odd_model, odd_archive.records.limit(0), strangers, f"{tmp_path}/other")
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
     vectors = blobs(200, k=9)
     points, start = points_frame(spark, vectors), Centroids.numbered(vectors[:3])
@@ -47,8 +78,9 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
         resumed, fit_resumable(points, start, 4, str(tmp_path / "unbroken")).toArrow()
     )
     assert_same_table(fit_resumable(points, start, 4, folder).toArrow(), resumed)
-    with pytest.raises(InvalidInput, match="another model"):
-        fit_resumable(points, Centroids.numbered(vectors[:2]), 5, folder)
+    for other, iterations in ((vectors[:2], 5), (vectors[3:6], 5), (vectors[3:6], 4)):
+        with pytest.raises(InvalidInput, match="another model"):
+            fit_resumable(points, Centroids.numbered(other), iterations, folder)
     assert saved.versions() == finished
 
 
@@ -70,6 +102,15 @@ def test_names_and_thresholds_are_saved_with_the_model(spark, odd_archive, tmp_p
     assert flagged["threshold"][0] == np.quantile(flagged["dist2"], 0.9, method="inverted_cdf")
 
 
+def test_the_threshold_is_searched_among_stored_distances(odd_archive, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        detection, "distance_at_place", lambda rows, *_: plans.append(plan_of(rows)) or 0.0
+    )
+    fit_outlier_model(odd_archive.records, odd_archive.encoder, Seeding("random", 2), "conn_id")
+    assert "ExistingRDD[dist2" in plans[0] and "Arrow" not in plans[0]
+
+
 @pytest.mark.parametrize("method", ["farthest", "parallel", "parallel_x", "random_2"])
 def test_an_unknown_method_is_rejected(tiny, method):
     with pytest.raises(InvalidInput, match="unknown method"):

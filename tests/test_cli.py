@@ -17,6 +17,22 @@ def test_train_then_score_lines(spark, odd_dir, tmp_path):
     assert reasons == {"empty", "field_count", "bad_number", "unseen_category"}
 
 
+def test_generated_vectors_can_be_trained_and_scored(spark, odd_dir, tmp_path):
+    main(["generate", f"{tmp_path}/mixture", "--k", "3", "--no-standardize"])
+    mixture = VersionedFolder(spark, f"{tmp_path}/mixture").path()
+    columns = ["--vector-col", "features", "--id-col"]
+    for start in (["--k", "3", "--seeding", "plus_plus"], ["--start", f"{mixture}/centres"]):
+        main(["train", f"{mixture}/points", str(tmp_path), *columns, "id", *start])
+    assigned = VersionedFolder(spark, f"{tmp_path}/results").read("assignments").orderBy("id")
+    assert [row.cluster_id for row in assigned.collect()] == sorted([0, 1, 2] * 50)
+
+    odd = f"{odd_dir}/mixture_points.parquet"
+    main(["score", f"{tmp_path}/model", odd, f"{tmp_path}/scores", *columns, "point_id"])
+    written = VersionedFolder(spark, f"{tmp_path}/scores")
+    scored, rejected = written.read("assignments"), written.read("quarantine")
+    assert 0 < rejected.count() == spark.read.parquet(odd).count() - scored.count()
+
+
 def test_a_ready_made_job_writes_its_result(spark, odd_dir, tmp_path):
     main(["run", "cluster_stats", odd_dir, "--output", f"{tmp_path}/stats"])
     assert spark.read.parquet(f"{tmp_path}/stats").count() == 6
