@@ -48,6 +48,12 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     sidebar signup social subscribe toolbar topbar widget""".split()
 )
 
+# Headings, in English, German, French and Spanish, with which a part for reader comments begins.
+_COMMENTS_HEADING = re.compile(
+    r"\d* ?(reader )?(comments|replies|responses|kommentare|commentaires|comentarios)[ (\d):]*",
+    re.IGNORECASE,
+)
+
 # Classes such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -138,6 +144,8 @@ class _TreeBuilder(HTMLParser):
             node.link_chars = min(self.run_link_chars, len(text))
             node.tags = node.links = max(self.run_links, node.link_chars > 0)
             self.nodes.append(node)
+            if self.current.tag in HEADINGS and self.nodes[-3] is self.current.parent:
+                self.current.parent.suspect |= bool(_COMMENTS_HEADING.fullmatch(text))
         self.run, self.run_links, self.run_link_chars = [], 0, 0
 
     def _open_block(self, tag: str, attributes: dict) -> None:

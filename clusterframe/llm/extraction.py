@@ -9,7 +9,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +22,10 @@ from clusterframe.llm.support.tables import text_or_empty
 # An element other than prose is a menu if it has this many links, and this share of link text.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
 _PROSE = HEADINGS | {"", *"article blockquote body dd li main p pre td tr".split()}
+_SENTENCE_CHARS = 60
+
+# The text at the title is preferred to a denser one elsewhere if it has this share of its sum.
+_RIVAL_SHARE = 0.15
 
 
 def extract_main_text(
@@ -54,8 +58,8 @@ def main_text(html: str) -> str:
     for node in nodes[1:]:
         sums[node.parent] += density[node]
 
-    titled = _holders(nodes, "h1") or _holders(nodes, "h2")
-    core = max(_candidates(nodes, sums), key=sums.__getitem__)
+    titled = _holders(_tagged(nodes, "h1") or _tagged(nodes, "h2"))
+    core = max(_candidates(nodes, sums, density), key=sums.__getitem__)
     path = list(_path_to_body(core))
     threshold = min(density[node] for node in path)
     core = next((node for node in path if node.tag == "article"), core)
@@ -72,13 +76,13 @@ def main_text(html: str) -> str:
 
 
 def _count_subtrees(nodes: list[Node]) -> None:
-    """Sum the counts upwards, and settle which suspects and lists of links are furniture."""
+    """Sum the counts upwards. A suspect is furniture unless it seems to enclose the article."""
     page_chars = sum(node.chars for node in nodes)
-    with_main, with_title = _holders(nodes, "main"), _holders(nodes, "h1")
-    with_article = _holders(nodes, "article") & with_title
+    titled = _holders(_tagged(nodes, "h1"))
+    marked = _holders(_tagged(nodes, "main")) | (_holders(_tagged(nodes, "article")) & titled)
     for node in reversed(nodes[1:]):
-        if node.suspect and node not in with_main and node not in with_article:
-            node.furniture |= node not in with_title or 2 * node.chars < page_chars
+        if node.suspect and node not in marked:
+            node.furniture |= node not in titled or 2 * node.chars < page_chars
         parent = node.parent
         parent.chars += node.chars
         parent.link_chars += node.chars if node.furniture else node.link_chars
@@ -87,34 +91,49 @@ def _count_subtrees(nodes: list[Node]) -> None:
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """The nodes outside furniture and outside menus."""
-    holds_furniture = set()
-    for node in reversed(nodes):
-        if node.furniture or node in holds_furniture:
-            holds_furniture.add(node.parent)
-    holds_prose = _holders(nodes, "p") | _holders(nodes, "h1") | holds_furniture
+    """The nodes outside furniture, and outside elements that hold many links but no prose."""
+    with_prose = _holders(
+        node
+        for node in _tagged(nodes, "")
+        if node.link_chars < _MENU_SHARE * node.chars
+        and (node.parent.tag == "p" or node.chars >= _SENTENCE_CHARS)
+    )
     kept = {nodes[0]: None}
     for node in nodes[1:]:
         is_menu = (
             node.links >= _MENU_LINKS
             and node.link_chars >= _MENU_SHARE * node.chars
             and node.tag not in _PROSE
-            and node not in holds_prose
+            and node not in with_prose
         )
         if node.parent in kept and not node.furniture and not is_menu:
             kept[node] = None
     return list(kept)
 
 
-def _candidates(nodes: list[Node], sums: dict[Node, float]) -> list[Node]:
-    """The elements that may be the core: those of the titled article, if the page marks one."""
-    titled = _holders(nodes, "h1")
-    marked = {node for node in titled if node.tag == "article"}
-    marked = marked or {node for node in nodes if node.tag == "main" and sums[node]} or {nodes[0]}
+def _candidates(
+    nodes: list[Node], sums: dict[Node, float], density: dict[Node, float]
+) -> list[Node]:
+    """The elements that may be the core.
+
+    They lie in the titled article or the main part, if the page marks one; else in the smallest
+    element around the title whose text can rival the densest of the page.
+    """
+    titles = _tagged(nodes, "h1")
+    scope = _tagged(_holders(titles), "article") or list(filter(sums.get, _tagged(nodes, "main")))
+    if titles and not scope:
+        best = defaultdict(float, sums)
+        best[titles[0]] = 0
+        best[titles[0].parent] -= density[titles[0]]
+        for node in reversed(nodes[1:]):
+            best[node.parent] = max(best[node.parent], best[node])
+        least = _RIVAL_SHARE * best[nodes[0]]
+        scope = [node for node in _path_to_body(titles[0].parent) if best[node] >= least][:1]
+    inside = set(scope or nodes[:1])
     for node in nodes:
-        if node.parent in marked:
-            marked.add(node)
-    return [node for node in nodes if node.tag and node in marked]
+        if node.parent in inside:
+            inside.add(node)
+    return [node for node in nodes if node.tag and node in inside]
 
 
 def _composite_density(node: Node, body: Node) -> float:
@@ -128,14 +147,17 @@ def _composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(purity, math.log(linkiness + math.e))
 
 
-def _holders(nodes: list[Node], tag: str) -> set[Node]:
-    """The elements `tag` and all that enclose one."""
+def _tagged(nodes: Iterable[Node], tag: str) -> list[Node]:
+    return [node for node in nodes if node.tag == tag]
+
+
+def _holders(nodes: Iterable[Node]) -> set[Node]:
+    """The `nodes` and all that enclose one."""
     holders = set()
     for node in nodes:
-        if node.tag == tag:
-            while node and node not in holders:
-                holders.add(node)
-                node = node.parent
+        while node and node not in holders:
+            holders.add(node)
+            node = node.parent
     return holders
 
 
