@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.session import session_defaults
 from clusterframe.sources.scratch import new_folder
-from clusterframe.sources.tables import source_bytes
+from clusterframe.sources.tables import UNKNOWN_BYTES, source_bytes
 
 # A stored table no longer needs the shuffles that made it, so their disk space is given back.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -59,7 +59,7 @@ def replayable(rows: DataFrame) -> DataFrame:
     A plain scan of files is returned as it is; anything else is stored first.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    orderly = plan.deterministic()
+    orderly = plan.deterministic() and source_bytes(rows) < UNKNOWN_BYTES
     while orderly and plan.nodeName() in _ORDERLY_NODES:
         if plan.children().isEmpty():
             return rows

@@ -11,7 +11,7 @@ from clusterframe.llm.support.batches import resized
 from clusterframe.llm.support.components import connected_components
 from clusterframe.llm.support.compression import compress, decompress
 from clusterframe.llm.support.skew import with_hubs, with_tiles
-from clusterframe.llm.support.tables import replayable
+from clusterframe.llm.support.tables import replayable, tasks_for
 from clusterframe.llm.support.words import Words, run_hashes
 from clusterframe.sources.scratch import shared_folder
 from clusterframe.sources.tables import read_table
@@ -67,6 +67,10 @@ def test_tiles_pair_the_leading_blocks_with_all(spark):
     assert in_order(tiles) == expected
 
 
+def test_an_emptied_input_of_unknown_size_gets_one_task(spark):
+    assert tasks_for(replayable(spark.createDataFrame([(1,)]).limit(0)), 1 << 20) == 1
+
+
 def test_only_inputs_without_a_fixed_order_are_stored(spark, data_dir):
     scan = read_table(spark, data_dir, "documents").where("doc_id > 3")
     assert replayable(scan) is scan
