@@ -18,6 +18,7 @@ def folder(spark, tmp_path_factory):
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in CLEAN[:40] + JUNK[:20]]
     table = spark.createDataFrame(labels, "doc_id long, quality int")
     table.write.parquet(f"{folder}/labels.parquet")
+    documents(spark, CLEAN + JUNK).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
 
