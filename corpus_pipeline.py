@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns of `docs`, and each
-result is written as Parquet to the shared folder before the next stage reads it. Null and empty
-texts, null and repeated ids and other columns pass as each stage's operator documents; no documents
-give no pieces.
+Each stage takes `(spark, docs, sf_dir)`, and its result is written as Parquet to the shared folder
+before the next stage reads it. All but the last return the columns of `docs`, whatever their names.
+Every stage reads whole texts, however long, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +21,30 @@ from clusterframe.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's quality labels rejects; without labels, nothing."""
-    model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    scored = model.score(_wrapped(docs))
+    """Drop what a classifier of the folder's labelled documents rejects; without labels, nothing.
+
+    Only the text decides, so repeated rows share their fate and null ids do not matter. A null text
+    is judged as an empty one, and a score that ties with the threshold passes.
+    """
+    examples = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scored = train_quality_model(*examples).score(_wrapped(docs))
     return _unwrapped(scored.where(F.col("score") >= LEAST_QUALITY), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their 5-word shingles, keep the one with the least id."""
+    """Of documents that share 80% of their 5-word shingles, keep the one with the least id.
+
+    Of rows that repeat both id and text, one stays. A row with a null id, or with a null or empty
+    text, is a duplicate of no other document.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 50 words or more that an earlier document has, and mend `n_chars`.
 
-    A document that loses all of its words goes; one that had none stays.
+    A document that loses all of its words goes; a null or empty one stays. Rows with one id cut
+    nothing from each other, and rows with a null id are left alone.
     """
     cut = remove_duplicate_spans(_wrapped(docs), window=50)
     left = cut.where("n_removed = 0 OR n_removed < n_words")
@@ -48,7 +56,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its ids, their checksum and its place."""
+    """Tokenize and pack: one row per piece, with its ids, their checksum and its place.
+
+    Every row is packed, whatever its id, and a null or empty text is the end id alone. Equally long
+    pieces are placed in the order of their ids. Other columns are dropped.
+    """
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
