@@ -12,12 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 Step = Callable[[Batches], Iterable[tuple]]
 
+# With more groups than this, a task takes several, one after the other.
+MAX_TASKS = 200_000
+
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BYTES = 4 << 20
 
@@ -38,6 +42,11 @@ def map_partitions(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     return rows.mapInArrow(lambda batches: map(build, step(batches)), schema)
 
 
+def by_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle to a stated number of tasks, which adaptive execution will not merge."""
+    return rows.repartition(min(tasks, MAX_TASKS), *keys)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -47,13 +56,20 @@ def map_groups(
     order: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Stream each group of equal integer `keys` through `step`, in the given `order`."""
+    return _map_sorted(by_keys(rows, keys, tasks), keys, step, schema, order)
 
-    def each_group(batches: Batches) -> Iterator[tuple]:
-        for _, runs in groupby(_runs(batches, keys), itemgetter(0)):
-            yield from step(run for _, run in runs)
 
-    dealt = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
-    return map_partitions(dealt, each_group, schema)
+def map_shards(
+    rows: DataFrame,
+    key: str,
+    step: Step,
+    schema: str,
+    shards: int,
+    order: Sequence[str | Column] = (),
+) -> DataFrame:
+    """`map_groups` for groups numbered below `shards`. Unlike hashes, numbers fill tasks evenly."""
+    dealt = rows.repartitionById(min(shards, MAX_TASKS), F.col(key).cast("int"))
+    return _map_sorted(dealt, [key], step, schema, order)
 
 
 def map_cogroups(
@@ -151,6 +167,16 @@ def _value_bytes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
 
+def _map_sorted(
+    rows: DataFrame, keys: Sequence[str], step: Step, schema: str, order: Sequence[str | Column]
+) -> DataFrame:
+    def each_group(batches: Batches) -> Iterator[tuple]:
+        for _, runs in groupby(_runs(batches, keys), itemgetter(0)):
+            yield from step(run for _, run in runs)
+
+    return map_partitions(rows.sortWithinPartitions(*keys, *order), each_group, schema)
+
+
 def _runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
     """Cut sorted batches wherever their keys change."""
     for batch in batches:
