@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.errors import require
 from clusterframe.functions.arrays import costly_udf
-from clusterframe.llm.support.batches import Batches, limit_arrow_batches, map_groups, resized
+from clusterframe.llm.support.batches import Batches, limit_arrow_batches, map_shards, resized
 from clusterframe.llm.support.tables import column, parts, replayable, stored, text_or_empty
 from clusterframe.llm.support.words import Words, mix, run_hashes, shard_of
 from clusterframe.sources.small import broadcast_if_small
@@ -107,22 +107,22 @@ def train_quality_model(
     examples = stored(_draw_examples(replayable(texts), marks.toDF("id", "label"), max_examples))
     shards = parts(examples.count(), shard_examples)
 
-    state = np.zeros((2, 1 << bits))
+    state = np.zeros((2, 1 << bits), np.float32)
     for number in range(passes):
         shared = docs.sparkSession.sparkContext.broadcast(state)
         draw = F.xxhash64(F.lit(number), "id")
-        learnt = map_groups(
+        learnt = map_shards(
             examples.withColumn("shard", F.pmod(draw, F.lit(shards))),
-            ["shard"],
+            "shard",
             partial(_learn, start=shared, ngrams=ngrams, ftrl=ftrl),
-            "shard long, state binary",
+            "part int, shard long, state binary",
             shards,
             order=[draw],
         )
-        states = [np.frombuffer(row.state, np.float32) for row in sorted(learnt.collect())]
+        means = map_shards(learnt, "part", _average, "part int, state binary", 2, order=["shard"])
+        for row in means.collect():
+            state[row.part] = np.frombuffer(row.state, np.float32)
         shared.destroy()
-        if states:
-            state = np.mean(states, axis=0, dtype=float).reshape(2, -1)
     return QualityModel(ftrl.weights(*state), ngrams)
 
 
@@ -137,10 +137,10 @@ def _draw_examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> Dat
 
 def _learn(batches: Batches, start, ngrams: int, ftrl: Ftrl) -> Iterator[tuple]:
     """One update per example of a shard."""
-    state = start.value.copy()
+    state = start.value.astype(np.float64)
     z, n = state
     for batch in resized(batches, "text", _BATCH_BYTES):
-        shard, features = batch["shard"][:1], _features(batch["text"], len(z), ngrams)
+        shard, features = batch["shard"][0].as_py(), _features(batch["text"], len(z), ngrams)
         for label, (begin, end) in zip(batch["label"].to_numpy(), pairwise(features.offsets)):
             active, values = features.indices[begin:end], features.values[begin:end]
             squares = n[active]
@@ -148,7 +148,17 @@ def _learn(batches: Batches, start, ngrams: int, ftrl: Ftrl) -> Iterator[tuple]:
             gradient = (_sigmoid((weights * values).sum()) - label) * values
             n[active] = grown = squares + gradient**2
             z[active] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / ftrl.alpha * weights
-    yield shard, [state.astype(np.float32).tobytes()]
+    yield [0, 1], [shard] * 2, [sums.astype(np.float32).tobytes() for sums in state]
+
+
+def _average(batches: Batches) -> Iterator[tuple]:
+    """The mean of the shards' `z`, or of their `n`, so that only one model is ever collected."""
+    total, count = 0.0, 0
+    for batch in batches:
+        for state in batch["state"]:
+            total += np.frombuffer(state.as_buffer(), np.float32).astype(np.float64)
+        count += len(batch)
+    yield batch["part"][:1], [(total / count).astype(np.float32).tobytes()]
 
 
 def _features(texts: pa.Array, buckets: int, ngrams: int) -> _Features:
