@@ -78,7 +78,7 @@ def main_text(html: str) -> str:
 def _count_subtrees(nodes: list[Node]) -> None:
     """Sum the counts upwards. A suspect is furniture unless it seems to enclose the article."""
     page_chars = sum(node.chars for node in nodes)
-    titled = _holders(_tagged(nodes, "h1"))
+    titled = _holders(_tagged(nodes, "h1") or _tagged(nodes, "h2")[:1])
     marked = _holders(_tagged(nodes, "main")) | (_holders(_tagged(nodes, "article")) & titled)
     for node in reversed(nodes[1:]):
         if node.suspect and node not in marked:

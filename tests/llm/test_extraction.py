@@ -23,6 +23,7 @@ LAYOUTS = {
     "comments under a heading": f"<div>{BODY}<div><h3>2 Comments</h3><p>{JUNK}</p></div></div>",
     "site name as heading": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div>{JUNK[:150]}</div>"
     f"<div>{BODY.replace('h1', 'h2')}</div>",
+    "misleading name": f'<div class="page sidebar-left">{BODY.replace("h1", "h2")}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "interrupted": f'<main><h1>{TITLE}</h1><div><p>{FIRST}</p><div class="ad">{JUNK}</div>'
     f"<p>{SECOND}</p><form><label>Mail</label><input></form><ul>{LINKS}</ul>"
