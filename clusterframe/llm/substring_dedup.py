@@ -2,8 +2,8 @@
 
 Documents are dealt to reference blocks, and each document is factored against the earlier
 documents of every block that can give it a long factor. To find those blocks without trying them
-all, a directory first notes an earlier holder of each window's fingerprint. The stretches of a
-document then travel to the blocks of their holders, where they are parsed word by word.
+all, `window_directory` first names an earlier holder of each window's fingerprint. The stretches of
+a document then travel to the blocks of their holders, where they are parsed word by word.
 
 Words are maximal runs of anything but ASCII white space, and are compared by 64-bit hashes.
 """
@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +21,7 @@ from pyspark.sql import functions as F
 from clusterframe.errors import require
 from clusterframe.functions.arrays import costly_udf
 from clusterframe.llm.factoring import ReferenceBlock
-from clusterframe.llm.support.batches import (
-    Batches,
-    as_lists,
-    flat,
-    map_groups,
-    map_partitions,
-    numbered,
-    resized,
-    run_starts,
-)
+from clusterframe.llm.support.batches import Batches, map_partitions, map_shards, resized
 from clusterframe.llm.support.tables import (
     column,
     replayable,
@@ -40,30 +30,16 @@ from clusterframe.llm.support.tables import (
     text_or_empty,
     texts_of,
 )
-from clusterframe.llm.support.words import Words, run_hashes, shard_runs
+from clusterframe.llm.support.words import Words
+from clusterframe.llm.window_directory import find_routes
 from clusterframe.sources.small import broadcast_if_small
 
-# Stored input per shard of the directory and per reference block, and text per batch.
-_SHARD_BYTES = 4 << 20
+# Stored input per reference block.
 _BLOCK_BYTES = 8 << 20
-_BATCH_BYTES = 4 << 20
-
-# The windows that a document shares with one source travel together within stretches this long.
-_STRETCH_WORDS = 256
 
 # A source is copied to one more block for every so many words that are parsed against it.
 _WORDS_PER_COPY = 1 << 18
 
-_ROUTE = "id long, source long, first int, last int"
-
-
-class _Windows(NamedTuple):
-    """The fingerprint, the document and the first word of windows."""
-
-    keys: np.ndarray
-    ids: np.ndarray
-    starts: np.ndarray
-
 
 def duplicate_spans(
     docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
@@ -118,7 +94,7 @@ def _factor_corpus(texts: DataFrame, window: int) -> DataFrame:
     require(window >= 1, "window must be at least 1")
     texts = texts.where(F.isnotnull("id"))
     blocks = tasks_for(texts, _BLOCK_BYTES)
-    duties = _duties(stored(_routes(texts, window)), blocks, window)
+    duties = _duties(stored(find_routes(texts, window)), blocks, window)
     pieces = map_partitions(
         texts.join(duties, "id").withColumn("digest", F.xxhash64("text")),
         _cut_pieces,
@@ -126,63 +102,7 @@ def _factor_corpus(texts: DataFrame, window: int) -> DataFrame:
     )
     step = partial(_factor_block, window=window)
     schema = "id long, digest long, start int, end int, source long"
-    return map_groups(pieces, ["block"], step, schema, blocks, order=[F.isnotnull("start"), "id"])
-
-
-def _routes(texts: DataFrame, window: int) -> DataFrame:
-    """Which windows of a document, from `first` to `last`, are worth parsing against a `source`."""
-    shards = tasks_for(texts, _SHARD_BYTES)
-    listed = map_partitions(
-        texts,
-        partial(_list_windows, window=window, shards=shards),
-        "shard int, batch long, keys array<long>, ids array<long>, starts array<int>, "
-        f"routes array<struct<{_ROUTE}>>",
-    )
-    routes = map_groups(listed, ["shard"], _route_shard, _ROUTE, shards, order=["batch"])
-    stretches = routes.groupBy("id", "source", F.floor(F.col("first") / _STRETCH_WORDS))
-    merged = stretches.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return merged.select("id", "source", "first", "last")
-
-
-def _list_windows(batches: Batches, window: int, shards: int) -> Iterator[tuple]:
-    """Repeats inside a batch are routed at once, so a hot window is shuffled once per batch."""
-    for number, batch in numbered(resized(batches, "text", _BATCH_BYTES)):
-        words = Words.of(batch["text"])
-        firsts, rows = words.windows(window)
-        keys = run_hashes(words.hashes(), window)[firsts]
-        starts = (firsts - words.offsets[rows]).astype(np.int32)
-        earliest, routes = _route(_Windows(keys, batch["id"].to_numpy()[rows], starts))
-        homes, offsets = shard_runs(earliest.keys, shards)
-        columns = earliest.keys.view(np.int64), earliest.ids, earliest.starts
-        routes = pa.StructArray.from_arrays(routes, ["id", "source", "first", "last"])
-        shares = np.linspace(0, len(routes), len(offsets)).astype(np.int64)
-        lists = [as_lists(values, offsets) for values in columns]
-        yield homes, np.full(len(homes), number), *lists, as_lists(routes, shares)
-
-
-def _route_shard(batches: Batches) -> Iterator[tuple]:
-    earliest = _Windows(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))
-    for batch in resized(batches, "keys", 12 << 20):
-        yield tuple(batch["routes"].flatten().flatten())
-        arrived = (flat(batch[name]) for name in _Windows._fields)
-        earliest, routes = _route(_Windows(*map(np.concatenate, zip(earliest, arrived))))
-        yield routes
-
-
-def _route(windows: _Windows) -> tuple[_Windows, tuple]:
-    """The windows that no smaller id shares, sorted by key, and the routes of the others."""
-    order = np.argsort(windows.keys)
-    keys, ids, starts = (values[order] for values in windows)
-    runs = run_starts(keys)
-    sources = np.repeat(np.minimum.reduceat(ids, runs), np.diff(runs, append=len(keys)))
-    first = ids == sources
-    earliest = _Windows(keys[first], ids[first], starts[first])
-
-    later = np.flatnonzero(~first)
-    later = later[np.lexsort([starts[later], sources[later], ids[later]])]
-    ids, sources, starts = ids[later], sources[later], starts[later]
-    runs = run_starts(ids, sources, starts // _STRETCH_WORDS)
-    return earliest, (ids[runs], sources[runs], starts[runs], np.maximum.reduceat(starts, runs))
+    return map_shards(pieces, "block", step, schema, blocks, order=[F.isnotnull("start"), "id"])
 
 
 def _duties(routes: DataFrame, blocks: int, window: int) -> DataFrame:

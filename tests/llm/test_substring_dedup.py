@@ -34,6 +34,13 @@ def test_chance_repeats_that_overlap_in_every_way(spark, window, vocabulary):
     assert_equals_brute_force(documents(spark, rows), rows, window)
 
 
+def test_many_shards_are_reached_in_several_shuffles(spark, monkeypatch):
+    monkeypatch.setattr("clusterframe.llm.window_directory._WINDOW_SHARD_BYTES", 1000)
+    monkeypatch.setattr("clusterframe.llm.window_directory._FAN_OUT", 3)
+    rows = [(seed - 100, prose(100, seed, vocabulary=9)) for seed in range(200)]
+    assert_equals_brute_force(documents(spark, rows).repartition(4), rows, 5)
+
+
 def test_odd_rows_a_long_copy_and_a_passage_in_most_documents(spark):
     hot = prose(300, seed=-1)
     rows = [*odd_rows(), *enumerate(ODD_TEXTS, 3000), (2500, "new " + prose(150_000, seed=2000))]
