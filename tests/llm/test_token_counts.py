@@ -14,7 +14,8 @@ TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 # Made up to be hard to cut: what a tokenizer joins, splits or treats specially.
 SPACES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u1680", "\u2028", "\u205f", "\u3000"]
-PIECES = [*SPACES, "the", "ing", "'", "'ll", "12", "...", "日本", "🦀", "e\u0301", "<|endoftext|>", "<|"]
+PIECES = [*SPACES, "the", "ing", "'", "'ll", "12", "...", "日本", "🦀", "e\u0301"]
+PIECES += ["<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join)
 
 
