@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,6 +28,17 @@ def pruned_search(centroids: np.ndarray, slack: float = 0.0) -> NearestSearch:
     return CellSearch(centroids, slack) if is_large else NearestSearch(centroids)
 
 
+class _Cells(NamedTuple):
+    """One row per cell. `gaps` lie between the pivots, and `extents` scale the rounding errors."""
+
+    members: list[np.ndarray]
+    factors: list[np.ndarray]
+    pivot_factors: np.ndarray
+    radii: np.ndarray
+    gaps: np.ndarray
+    extents: np.ndarray
+
+
 class CellSearch(NearestSearch):
     """Groups the centroids in cells around pivots, and searches a point's own cell first.
 
@@ -39,56 +51,59 @@ class CellSearch(NearestSearch):
     def __init__(self, centroids: np.ndarray, slack: float = 0.0):
         super().__init__(centroids)
         self._slack = slack
-        with np.errstate(over="ignore", invalid="ignore"):
-            self._pivots, cell, dist2 = _cut_into_cells(self._centroids)
-        self._members = [np.flatnonzero(cell == own) for own in range(len(self._pivots))]
-        self._radii = np.sqrt([dist2[members].max() for members in self._members])
-        self._gaps = np.sqrt(dist2_matrix(self._pivots, self._pivots))
-        self._pivot_norms = paired_dist2(self._pivots, self._origin)
-        self._extents = self._pivot_norms + [self._norms[own].max() for own in self._members]
 
     @cached_property
-    def _cell_factors(self) -> list[np.ndarray]:
-        return [self._factors.T[members] for members in self._members]
+    def _cells(self) -> _Cells:
+        """Made on first use, so in the tasks and not before each scan."""
+        pivots, cell, dist2 = _cut_into_cells(self._centroids)
+        members = [np.flatnonzero(cell == own) for own in range(len(pivots))]
+        norms = paired_dist2(pivots, self._origin)
+        return _Cells(
+            members,
+            factors=[self._factors.T[own] for own in members],
+            pivot_factors=np.column_stack([-2 * (pivots - self._origin), norms]),
+            radii=np.sqrt([[dist2[own].max()] for own in members]),
+            gaps=np.sqrt(dist2_matrix(pivots, pivots)),
+            extents=norms[:, None] + [[self._norms[own].max()] for own in members],
+        )
 
     def _screen(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, lead = np.empty(len(points), np.intp), np.empty(len(points))
-        for part in row_slices(len(points), len(self._pivots), _BOUNDS_PER_SLICE):
+        for part in row_slices(len(points), len(self._cells.members), _BOUNDS_PER_SLICE):
             best[part], lead[part] = self._screen_cells(self._extended(points[part]))
         return best, lead
 
     def _screen_cells(self, extended: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        centred, cells = extended[:, :-1], np.arange(len(self._pivots))[:, None]
+        cells, centred = self._cells, extended[:, :-1]
+        numbers = np.arange(len(cells.members))[:, None]
         norms = np.einsum("ij,ij->i", centred, centred)
-        errors = self._rounding * (self._extents[:, None] + norms)
-        to_pivots = -2 * (self._pivots - self._origin) @ centred.T
-        to_pivots += self._pivot_norms[:, None] + norms
+        errors = self._rounding * (cells.extents + norms)
+        to_pivots = cells.pivot_factors @ extended.T + norms
         home = to_pivots.argmin(axis=0)
         at_home = home, np.arange(len(home))
 
         lowest = np.full(to_pivots.shape, np.inf)
-        for cell, rows in self._visits(cells == home):
-            lowest[cell, rows] = (self._cell_factors[cell] @ extended[rows].T).min(axis=0)
+        for cell, rows in self._visits(numbers == home):
+            lowest[cell, rows] = (cells.factors[cell] @ extended[rows].T).min(axis=0)
         reach = np.sqrt((lowest[at_home] + norms + errors[at_home]) / (1 + self._slack))
-        least = to_pivots - errors
-        beyond_ball = least > (self._radii[:, None] + reach) ** 2
-        to_home = to_pivots[at_home] + errors[at_home]
-        beyond_plane = least > to_home + 2 * self._gaps[:, home] * reach
-        for cell, rows in self._visits(~(beyond_ball | beyond_plane | (cells == home))):
-            lowest[cell, rows] = (self._cell_factors[cell] @ extended[rows].T).min(axis=0)
+        least, to_home = to_pivots - errors, to_pivots[at_home] + errors[at_home]
+        beyond_ball = least > (cells.radii + reach) ** 2
+        beyond_plane = least > to_home + 2 * cells.gaps[:, home] * reach
+        for cell, rows in self._visits(~(beyond_ball | beyond_plane | (numbers == home))):
+            lowest[cell, rows] = (cells.factors[cell] @ extended[rows].T).min(axis=0)
 
         winner, lead = lowest_in_rows(lowest.T.copy())
         best = np.empty(len(home), np.intp)
-        for cell, rows in self._visits(cells == winner):
-            place, inner_lead = lowest_in_rows(extended[rows] @ self._cell_factors[cell].T)
-            best[rows], lead[rows] = self._members[cell][place], np.minimum(lead[rows], inner_lead)
+        for cell, rows in self._visits(numbers == winner):
+            place, inner_lead = lowest_in_rows(extended[rows] @ cells.factors[cell].T)
+            best[rows], lead[rows] = cells.members[cell][place], np.minimum(lead[rows], inner_lead)
         return best, lead
 
     def _visits(self, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the points that its row of `wanted` marks, a bounded number at a time."""
         for cell, marks in enumerate(wanted):
             rows = np.flatnonzero(marks)
-            for part in row_slices(len(rows), len(self._members[cell])):
+            for part in row_slices(len(rows), len(self._cells.members[cell])):
                 yield cell, rows[part]
 
 

@@ -17,6 +17,9 @@ from clusterframe.functions.race import (
 )
 from clusterframe.model import StopRule
 
+# For so few centroids, differences take less time than waking the threads of a matrix product.
+_FEW_CENTROIDS = 64
+
 
 class Segments:
     """Rows of `vectors`, cut into consecutive sets at the positions in `starts`."""
@@ -69,7 +72,7 @@ class Segments:
 
     def _totals(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sets, k, _ = centroids.shape
-        if sets == 1:
+        if sets == 1 and k > _FEW_CENTROIDS:
             cluster, dist2 = NearestSearch(centroids[centroids[:, :, 0] < np.inf])(self._vectors)
         else:
             own = (centroids[self._segment, place] for place in range(k))
