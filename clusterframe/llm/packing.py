@@ -19,8 +19,8 @@ from clusterframe.llm.support.batches import (
     Batches,
     as_binary,
     flat,
-    map_groups,
     map_partitions,
+    map_shards,
     offsets_of,
     owners_of,
     resized,
@@ -96,9 +96,9 @@ def pack_documents(
     waves = parts(short.count(), 2 * open_bins)
     lanes = parts(waves, _WAVES_PER_LANE)
     wave = F.pmod(F.xxhash64("serial"), F.lit(waves))
-    placed = map_groups(
+    placed = map_shards(
         short.withColumn("lane", wave % lanes),
-        ["lane"],
+        "lane",
         partial(_pack_lane, capacity=capacity, open_bins=open_bins),
         f"{_PIECE}, sequence_id long, offset long",
         lanes,
