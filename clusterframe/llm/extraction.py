@@ -19,9 +19,12 @@ from clusterframe.llm.dom import HEADINGS, Node, parse_page
 from clusterframe.llm.support.batches import limit_arrow_batches
 from clusterframe.llm.support.tables import text_or_empty
 
-# An element other than prose is a menu if it has this many links, and this share of link text.
+# Runs of text and the elements that hold one, and the elements that mark the content of a page.
+_PROSE = HEADINGS | {"", "blockquote", "p", "pre"}
+_LANDMARKS = {"article", "main"}
+
+# Any other element is a menu if it has so many links, such a share of link text, and no sentence.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
-_PROSE = HEADINGS | {"", *"article blockquote body dd li main p pre td tr".split()}
 _SENTENCE_CHARS = 60
 
 # The text at the title is preferred to a denser one elsewhere if it has this share of its sum.
@@ -64,7 +67,7 @@ def main_text(html: str) -> str:
     threshold = min(density[node] for node in path)
     core = next((node for node in path if node.tag == "article"), core)
     path = path[path.index(core) :]
-    top = next((node for node in path if node in titled or node.tag in ("article", "main")), body)
+    top = next((node for node in path if node in titled or node.tag in _LANDMARKS), body)
 
     around, selected = set(path[1 : path.index(top) + 1]), {core}
     for node in nodes:
@@ -103,7 +106,7 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         is_menu = (
             node.links >= _MENU_LINKS
             and node.link_chars >= _MENU_SHARE * node.chars
-            and node.tag not in _PROSE
+            and node.tag not in _PROSE | _LANDMARKS
             and node not in with_prose
         )
         if node.parent in kept and not node.furniture and not is_menu:

@@ -25,6 +25,8 @@ LAYOUTS = {
     f"<div>{BODY.replace('h1', 'h2')}</div>",
     "misleading name": f'<div class="page sidebar-left">{BODY.replace("h1", "h2")}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
+    "table without headings": f"<table><tr><td>{LINKS.replace('li>', 'b>')}"
+    f"<td>{BODY.replace('h1', 'p')}<tr><td>Imprint</table>",
     "interrupted": f'<main><h1>{TITLE}</h1><div><p>{FIRST}</p><div class="ad">{JUNK}</div>'
     f"<p>{SECOND}</p><form><label>Mail</label><input></form><ul>{LINKS}</ul>"
     f"<p>{THIRD}</div></main>",
