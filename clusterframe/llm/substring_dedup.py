@@ -24,6 +24,7 @@ from clusterframe.llm.factoring import ReferenceBlock
 from clusterframe.llm.support.batches import Batches, map_partitions, map_shards, resized
 from clusterframe.llm.support.tables import (
     column,
+    parts,
     replayable,
     stored,
     tasks_for,
@@ -34,8 +35,9 @@ from clusterframe.llm.support.words import Words
 from clusterframe.llm.window_directory import find_routes
 from clusterframe.sources.small import broadcast_if_small
 
-# Stored input per reference block.
+# Stored input per reference block. Repeats may take next to no storage, so their words count too.
 _BLOCK_BYTES = 8 << 20
+_BLOCK_WORDS = 1 << 20
 
 # A source is copied to one more block for every so many words that are parsed against it.
 _WORDS_PER_COPY = 1 << 18
@@ -93,8 +95,13 @@ def _factor_corpus(texts: DataFrame, window: int) -> DataFrame:
     """`(id, digest, start, end, source)`; the digest tells apart the texts of a repeated id."""
     require(window >= 1, "window must be at least 1")
     texts = texts.where(F.isnotnull("id"))
-    blocks = tasks_for(texts, _BLOCK_BYTES)
-    duties = _duties(stored(find_routes(texts, window)), blocks, window)
+    # The words of a route reach to the end of its last window.
+    routes = stored(find_routes(texts, window)).select(
+        "id", "source", F.col("first").alias("start"), (F.col("last") + window).alias("end")
+    )
+    repeated_words = routes.agg(F.expr("sum(end - start)")).first()[0] or 0
+    blocks = max(tasks_for(texts, _BLOCK_BYTES), parts(repeated_words, _BLOCK_WORDS))
+    duties = _duties(routes, blocks)
     pieces = map_partitions(
         texts.join(duties, "id").withColumn("digest", F.xxhash64("text")),
         _cut_pieces,
@@ -105,16 +112,14 @@ def _factor_corpus(texts: DataFrame, window: int) -> DataFrame:
     return map_shards(pieces, "block", step, schema, blocks, order=[F.isnotnull("start"), "id"])
 
 
-def _duties(routes: DataFrame, blocks: int, window: int) -> DataFrame:
+def _duties(routes: DataFrame, blocks: int) -> DataFrame:
     """Per document, the words to send to each block; no words mean all of them, as a reference."""
-    words = F.sum(F.col("last") - F.col("first") + window)
+    words = F.expr("sum(end - start)")
     loads = routes.groupBy("source").agg(F.ceil(words / _WORDS_PER_COPY).alias("copies"))
     routes = routes.join(broadcast_if_small(loads.where("copies > 1")), "source", "left")
     copy = F.pmod(F.xxhash64("id"), F.coalesce("copies", F.lit(1)))
     routes = routes.withColumn("block", F.pmod(F.xxhash64("source", copy), F.lit(blocks)))
-    passages = routes.select(
-        "id", "block", F.col("first").alias("start"), (F.col("last") + window).alias("end")
-    )
+    passages = routes.select("id", "block", "start", "end")
     references = routes.select(F.col("source").alias("id"), "block").distinct()
     duties = passages.unionByName(references, allowMissingColumns=True)
     listed = F.sort_array(F.collect_list(F.struct("block", "start", "end")))
