@@ -35,6 +35,9 @@ from clusterframe.sources.small import collect_model, max_broadcast_rows
 # Rows that hold blocks would fill Arrow batches of 64 MB; small ones reach Python twice as fast.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
+# A scan without a shuffle has nothing to plan again, and adaptive execution only delays it.
+_NO_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
+
 # With more points per task than this, idle cores cost more than packing again.
 _REPACK_POINTS_PER_TASK = 100_000
 
@@ -139,8 +142,10 @@ class PointBlocks:
             return task(map(packing.unpack, packing.each_row(batches)))
 
         summaries = self._of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
-        with session_defaults(self.spark, _SMALL_BATCHES):
-            return (merge(summaries) if merge else summaries).toArrow()
+        result = merge(summaries) if merge else summaries
+        settings = _SMALL_BATCHES | _NO_REPLANNING if result is summaries else _SMALL_BATCHES
+        with session_defaults(self.spark, settings):
+            return result.toArrow()
 
     def totals(self, measures: Sequence[Measure]) -> list[np.ndarray]:
         """Each measure's sum over the blocks of its group, all in one scan.
