@@ -30,12 +30,13 @@ from clusterframe.llm.support.batches import (
     Batches,
     as_binary,
     as_lists,
+    by_keys,
     bytes_of,
     flat,
     limit_arrow_batches,
     map_cogroups,
-    map_groups,
     map_partitions,
+    map_shards,
     numbered,
     offsets_of,
     resized,
@@ -96,17 +97,18 @@ def bpe_encode(
     tasks = tasks_for(texts, _TASK_BYTES)
     buckets = min(tasks, _MAX_BUCKETS)
 
-    # Both uses of `blocks` read this one shuffle, in which the positions wait for their ids.
-    blocks = map_partitions(
+    exploded = map_partitions(
         texts,
         partial(_explode, pattern=pattern, buckets=buckets, block_bytes=block_bytes),
         "block long, docs array<long>, positions binary, buckets array<int>, words array<binary>",
-    ).repartition(tasks, "block")
+    )
+    # Both uses of `blocks` read this one shuffle, in which the positions wait for their ids.
+    blocks = by_keys(exploded, ["block"], tasks)
     words = map_partitions(blocks, _words_by_bucket, "bucket int, block long, words binary")
     encode = partial(_encode_distinct, ranks=docs.sparkSession.sparkContext.broadcast(dict(ranks)))
-    ids = map_groups(words, ["bucket"], encode, "bucket int, block long, ids binary", buckets)
+    ids = map_shards(words, "bucket", encode, "bucket int, block long, ids binary", buckets)
     encoded = map_cogroups(
-        blocks, ids.repartition(tasks, "block"), ["block"], _reassemble, "id long, ids array<int>"
+        blocks, by_keys(ids, ["block"], tasks), ["block"], _reassemble, "id long, ids array<int>"
     )
     return encoded.toDF(id_col, "ids")
 
