@@ -26,10 +26,12 @@ from clusterframe.llm.count_filter import build_filter, expected_counts, probe_l
 from clusterframe.llm.support.batches import (
     Batches,
     as_lists,
+    by_keys,
     flat,
     map_cogroups,
     map_groups,
     map_partitions,
+    map_shards,
     numbered,
     offsets_of,
     resized,
@@ -138,19 +140,20 @@ class LanguageModel:
         """Send the distinct keys of each block of texts to their shards, and the levels back."""
         tasks = tasks_for(texts, _SHARD_BYTES)
         blocks = map_partitions(texts, _cut_blocks, "block long, id long, text string")
-        blocks = blocks.repartition(tasks, "block")
+        blocks = by_keys(blocks, ["block"], tasks)
         ask = partial(_ask_shards, order=self.order, shards=self.shard_count)
         probes = map_groups(blocks, ["block"], ask, _PROBE_SCHEMA, tasks)
         shards = self.shards.select("shard", "cells", "words", "counts")
-        replies = map_groups(
+        replies = map_shards(
             shards.unionByName(probes, allowMissingColumns=True),
-            ["shard"],
+            "shard",
             _answer_probes,
             "shard int, block long, levels array<tinyint>, exact array<long>",
             self.shard_count,
             order=[F.asc_nulls_first("block")],
-        ).repartition(tasks, "block")
+        )
         step = partial(_score_replies, totals=totals)
+        replies = by_keys(replies, ["block"], tasks)
         return map_cogroups(blocks, replies, ["block"], step, _SCORE_SCHEMA)
 
 
@@ -173,7 +176,7 @@ def train_language_model(
     )
     every_shard = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     counted = counted.unionByName(every_shard, allowMissingColumns=True)
-    built = map_groups(counted, ["shard"], _build_shard, _SHARD_SCHEMA, shards)
+    built = map_shards(counted, "shard", _build_shard, _SHARD_SCHEMA, shards)
     facts = {"order": F.lit(order), "filter_bytes": F.octet_length("cells")}
     return LanguageModel.of(stored(built.withColumns(facts)))
 
