@@ -7,7 +7,7 @@ split recursively inside a task, by the same rule.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from statistics import NormalDist
 from typing import NamedTuple
@@ -22,6 +22,7 @@ from clusterframe.llm.support.batches import Batches, map_groups, map_partitions
 from clusterframe.llm.support.skew import salted_join
 from clusterframe.llm.support.tables import stored
 from clusterframe.llm.support.words import chain
+from clusterframe.sources.small import max_broadcast_rows
 
 # The width of a bin, and so of the spill, in standard deviations of a projection.
 _SPILL = 0.2
@@ -30,6 +31,12 @@ _SPILL = 0.2
 # so such a clump stays whole, as one large leaf.
 _USEFUL_SHARE = 0.8
 
+# A row of cuts holds a node and two children of five numbers each.
+_CUT_NUMBERS = 11
+
+# Maps the unit vectors of a leaf to one boolean each.
+Screen = Callable[[np.ndarray], np.ndarray]
+
 
 class _Cut(NamedTuple):
     cut: int
@@ -53,9 +60,18 @@ def trees_needed(points: int, leaf_size: int, cosine: float, miss: float) -> int
 
 
 def grow_forest(
-    points: DataFrame, trees: int, largest_root: int, leaf_size: int, task_points: int, tasks: int
+    points: DataFrame,
+    trees: int,
+    largest_root: int,
+    leaf_size: int,
+    task_points: int,
+    tasks: int,
+    screen: Screen | None = None,
 ) -> DataFrame:
-    """`(point, leaf, size)` for every leaf that a `(point, root, vector)` row reaches."""
+    """`(point, leaf, size)` for every leaf that a `(point, root, vector)` row reaches.
+
+    A task that has all vectors of a leaf at hand keeps only those that `screen` marks.
+    """
     roots = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: F.xxhash64("root", tree))
     nodes = points.select("point", "vector", F.explode(roots).alias("node"))
     leaves, small = [], [nodes]
@@ -67,7 +83,7 @@ def grow_forest(
             inner, fits = level.where("NOT is_leaf"), F.col("size") <= task_points
             small.append(inner.where(fits).select(*nodes.columns))
             nodes = inner.where(~fits).select(*nodes.columns)
-    step = partial(_split_subtree, leaf_size=leaf_size)
+    step = partial(_split_subtree, leaf_size=leaf_size, screen=screen)
     subtrees = reduce(DataFrame.union, small)
     grown = map_groups(subtrees, ["node"], step, "point long, leaf long, size long", tasks)
     return reduce(DataFrame.union, leaves, grown)
@@ -100,7 +116,7 @@ def _best_cut(node: int, bins: np.ndarray, counts: np.ndarray, leaf_size: int) -
     return _Cut(lowest + best, children[0], int(left[best]), children[1], int(right[best]))
 
 
-def _split_subtree(batches: Batches, leaf_size: int) -> Iterator[tuple]:
+def _split_subtree(batches: Batches, leaf_size: int, screen: Screen | None) -> Iterator[tuple]:
     batch = pa.concat_batches(list(batches))
     matrix, norms = scaled_matrix(batch["vector"])
     pending = [(batch["node"][0].as_py(), np.arange(len(batch)))]
@@ -110,8 +126,10 @@ def _split_subtree(batches: Batches, leaf_size: int) -> Iterator[tuple]:
         if split := _best_cut(node, bins, np.ones(len(rows)), leaf_size):
             pending.append((split.left, rows[bins <= split.cut]))
             pending.append((split.right, rows[bins >= split.cut]))
-        else:
-            yield batch["point"].take(rows), np.full(len(rows), node), np.full(len(rows), len(rows))
+            continue
+        if screen and len(rows) <= leaf_size:
+            rows = rows[screen(matrix[rows] / norms[rows, None])]
+        yield batch["point"].take(rows), np.full(len(rows), node), np.full(len(rows), len(rows))
 
 
 def _split_level(nodes: DataFrame, leaf_size: int) -> DataFrame:
@@ -134,9 +152,12 @@ def _split_level(nodes: DataFrame, leaf_size: int) -> DataFrame:
     histograms = counts.groupBy("node").agg(F.collect_list(F.array("bin", "count")).alias("counts"))
     child = "struct<node long, size long, is_leaf boolean, low long, high long>"
     cuts = map_partitions(histograms, choose_children, f"node long, children array<{child}>")
+    if (cuts := stored(cuts)).count() <= max_broadcast_rows(nodes.sparkSession, _CUT_NUMBERS):
+        joined = binned.join(F.broadcast(cuts), "node")
+    else:
+        joined = salted_join(binned, cuts, "node", "point")
     own = F.filter("children", lambda child: F.col("bin").between(child.low, child.high))
-    moved = salted_join(binned, cuts, "node", "point").select("point", "vector", F.inline(own))
-    return moved.drop("low", "high")
+    return joined.select("point", "vector", F.inline(own)).drop("low", "high")
 
 
 def _children(node: int, counts: list[list[int]], leaf_size: int) -> list[tuple]:

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: compare within the leaves of a forest, verify, and join the links.
 
-Exact copies are collapsed first. Pairs never become rows: a task counts the links of its vectors,
-each pair in the first leaf that the two share, and returns one edge per linked vector.
+Exact copies are collapsed first. The tasks that grow the trees compare within each leaf, and pass
+on only the vectors that have a partner there. Pairs never become rows: verifying tasks count the
+links of their vectors, each in the first leaf that the two share, and return one edge per vector.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from clusterframe.llm.support.skew import salted_join, with_tiles
 from clusterframe.llm.support.tables import column, replayable, stored, tasks_for
 
 _TASK_BYTES = 32 << 20
+_ROUNDING = 1e-9
 
 
 def embedding_duplicates(
@@ -59,7 +61,8 @@ def embedding_duplicates(
     largest, dim = (value or 1 for value in roots.agg(F.max("count"), F.max("dim")).first())
     trees = trees_needed(largest, leaf_size, threshold, miss)
     tasks = tasks_for(points, _TASK_BYTES // trees)
-    leaves = grow_forest(points, trees, largest, leaf_size, task_values // dim, tasks)
+    screen = partial(_may_have_partner, threshold=threshold)
+    leaves = grow_forest(points, trees, largest, leaf_size, task_values // dim, tasks, screen)
     found = stored(_compare_leaves(points, leaves, threshold, leaf_size, tasks))
 
     partners = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -96,6 +99,10 @@ def _identified(
     return rows.withColumns({"digest": F.when(usable, digest), "root": root})
 
 
+def _may_have_partner(units: np.ndarray, threshold: float) -> np.ndarray:
+    return (units @ units.T >= threshold - _ROUNDING).sum(axis=1) > 1
+
+
 def _compare_leaves(
     points: DataFrame, leaves: DataFrame, threshold: float, leaf_size: int, tasks: int
 ) -> DataFrame:

@@ -48,13 +48,15 @@ def test_recall_just_above_the_threshold_in_deep_trees(spark):
     assert 0.995 <= found.agg(F.avg("n_links")).first()[0] <= 1
 
 
-def test_nodes_split_by_spark_give_the_same_leaves_as_in_a_task(spark):
+def test_nodes_split_by_spark_give_the_same_leaves_as_in_a_task(spark, broadcast_bound):
     clump = np.random.default_rng(2).normal(9, 0.01, (300, 32))
     vectors = np.vstack([with_partners(300, 0.99), clump])
     points = table(spark, vectors, np.arange(900) // 890)
     points = points.selectExpr("vec_id AS point", "bigint(label) AS root", "embedding AS vector")
-    by_spark, by_task = (in_order(grow_forest(points, 2, 890, 40, size, 4)) for size in (250, 999))
-    assert by_spark == by_task
+    by_task = in_order(grow_forest(points, 2, 890, 40, 999, 4))
+    # The first level has four nodes to cut and the last two, so both kinds of join take part.
+    with broadcast_bound(3):
+        assert in_order(grow_forest(points, 2, 890, 40, 250, 4)) == by_task
     assert len(by_task) > 2 * 900 and len({leaf for _, leaf, _ in by_task}) > 30
 
 
