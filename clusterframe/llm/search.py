@@ -18,6 +18,7 @@ from clusterframe.errors import require
 from clusterframe.llm.bit_slices import SlicedBlock
 from clusterframe.llm.support.batches import (
     Batches,
+    by_keys,
     flat,
     map_cogroups,
     map_partitions,
@@ -32,7 +33,8 @@ _LARGEST_COMPONENT = 2.0**62
 # Queries are summed together while their bitmaps take about this many words, and stay in cache.
 _WORKING_WORDS = 16_384
 
-_MAX_TASKS = 100_000
+# A small block yields as many results as a full one, so a stripe's blocks are bounded too.
+_STRIPE_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -63,14 +65,15 @@ class SlicedIndex:
         asked = _quantised(queries, id_col, vector_col, self.scale).distinct()
         asked = stored(asked.withColumn("query", F.monotonically_increasing_id()))
         lanes = parts(asked.count(), lane_queries)
-        stripes = parts(self.blocks.agg(F.sum("size")).first()[0] or 0, stripe_rows)
+        rows, block_count = self.blocks.agg(F.sum("size"), F.count("*")).first()
+        stripes = max(parts(rows or 0, stripe_rows), parts(block_count, _STRIPE_BLOCKS))
 
-        tile, tasks = ["stripe", "lane"], min(stripes * lanes, _MAX_TASKS)
+        tile, tasks = ["stripe", "lane"], stripes * lanes
         blocks = self.blocks.select("*", _one_of("block", stripes, "stripe"), _each(lanes, "lane"))
         asked = asked.select("*", _each(stripes, "stripe"), _one_of("query", lanes, "lane"))
         found = map_cogroups(
-            blocks.repartition(tasks, *tile),
-            asked.repartition(tasks, *tile),
+            by_keys(blocks, tile, tasks),
+            by_keys(asked, tile, tasks),
             tile,
             partial(_search_tile, k=k, exclude_own_id=exclude_own_id),
             "query long, query_id long, id long, score long",
