@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clusterframe.functions.arrays import to_matrix
 from clusterframe.functions.vectors import collect_vector
-from clusterframe.model import Centroids
+from clusterframe.model import Centroids, centroid_frame, model_dim
 from clusterframe.plans.saved_model import RecordModel
 from clusterframe.streaming.sinks import publish_after_each_batch, state_on_disk
 
@@ -34,7 +34,7 @@ def stream_cluster_means(
     messages: DataFrame, model: RecordModel, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish (cluster_id, n, mean_vector) over the newest message of each connection."""
-    layout = _message_layout(model.centroids.dim)
+    layout = _message_layout(model_dim(model.centroids))
     changes = (
         model.assign(messages)
         .selectExpr(
@@ -71,7 +71,7 @@ def _exact_sums(changes: DataFrame) -> DataFrame:
     )
 
 
-def _means(centroids: Centroids, sums: DataFrame) -> DataFrame:
+def _means(centroids: Centroids | DataFrame, sums: DataFrame) -> DataFrame:
     """The published table, from the current `_exact_sums`."""
     total = F.expr(f"sum(double(units) * pow(2, {_BAND_BITS} * band))")
     means = (
@@ -81,7 +81,7 @@ def _means(centroids: Centroids, sums: DataFrame) -> DataFrame:
         .groupBy("cluster_id", "n")
         .agg(collect_vector("mean").alias("mean_vector"))
     )
-    clusters = centroids.to_frame(sums.sparkSession).select("cluster_id")
+    clusters = centroid_frame(sums.sparkSession, centroids).select("cluster_id")
     return clusters.join(means, "cluster_id", "left").fillna(0, "n")
 
 
