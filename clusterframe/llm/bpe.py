@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,7 +203,7 @@ def _words_by_bucket(blocks: Batches) -> Iterator[tuple]:
         yield batch["buckets"].flatten(), owners, batch["words"].flatten()
 
 
-def _encode_distinct(requests: Batches, ranks) -> Iterator[tuple]:
+def _encode_distinct(requests: Batches, ranks: Broadcast) -> Iterator[tuple]:
     """Encode each distinct word of one bucket, and join its ids to every block that holds it."""
     nothing = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
     words, ids = nothing

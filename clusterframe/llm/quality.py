@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +136,7 @@ def _draw_examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> Dat
     return joined.groupBy("id", "label").agg(F.max("text").alias("text"))
 
 
-def _learn(batches: Batches, start, ngrams: int, ftrl: Ftrl) -> Iterator[tuple]:
+def _learn(batches: Batches, start: Broadcast, ngrams: int, ftrl: Ftrl) -> Iterator[tuple]:
     """One update per example of a shard."""
     state = start.value.astype(np.float64)
     z, n = state
