@@ -11,13 +11,14 @@ it needs nothing but counts, and each of them comes from probing the filter. Wor
 exact counts, for a baseline that shows what context and quantisation change.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ from clusterframe.llm.support.batches import (
     resized,
     run_starts,
 )
+from clusterframe.llm.support.compression import compress, decompress
 from clusterframe.llm.support.tables import column, parts, replayable, stored, tasks_for, texts_of
 from clusterframe.llm.support.words import GOLDEN, Words, chain, shard_runs
 from clusterframe.sources.tables import source_bytes
@@ -50,7 +52,7 @@ _COUNTING_BYTES = 6 << 20
 _SCORING_BYTES = 2 << 20
 
 _SHARD_SCHEMA = "shard int, cells binary, words binary, counts binary, tokens long, types long"
-_PROBE_SCHEMA = "shard int, block long, keys array<long>"
+_PROBE_SCHEMA = "shard int, block long, gaps binary"
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -148,7 +150,7 @@ class LanguageModel:
             shards.unionByName(probes, allowMissingColumns=True),
             "shard",
             _answer_probes,
-            "shard int, block long, levels array<tinyint>, exact array<long>",
+            "shard int, block long, reply binary",
             self.shard_count,
             order=[F.asc_nulls_first("block")],
         )
@@ -192,7 +194,7 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, offsets
 
 
-def _preceding(values: np.ndarray, offsets: np.ndarray, at_start) -> np.ndarray:
+def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: np.integer) -> np.ndarray:
     """The value of the token before each token, or `at_start` for the first of a text."""
     shifted = np.roll(values, 1)
     shifted[offsets[:-1]] = at_start
@@ -235,7 +237,7 @@ def _open_shard(cells: bytes, words: bytes, counts: bytes) -> _Counts:
     return _Counts(cells, np.array([0, len(cells)]), words, np.frombuffer(counts, np.int64))
 
 
-def _score_batch(batch: pa.RecordBatch, look_up, totals: _Totals) -> tuple:
+def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: _Totals) -> tuple:
     """Score texts; `look_up` gives the levels and exact counts of their sorted distinct keys."""
     keys, offsets = _ngram_keys(batch["text"], totals.order)
     distinct, places = np.unique(keys, return_inverse=True)
@@ -257,7 +259,7 @@ def _score_batch(batch: pa.RecordBatch, look_up, totals: _Totals) -> tuple:
     return batch["id"], np.diff(offsets), *sums
 
 
-def _score_locally(batches: Batches, shared, totals: _Totals) -> Iterator[tuple]:
+def _score_locally(batches: Batches, shared: Broadcast, totals: _Totals) -> Iterator[tuple]:
     for batch in resized(batches, "text", _SCORING_BYTES):
         yield _score_batch(batch, _Counts(*shared.value).look_up, totals)
 
@@ -268,11 +270,13 @@ def _cut_blocks(batches: Batches) -> Iterator[tuple]:
 
 
 def _ask_shards(block: Batches, order: int, shards: int) -> Iterator[tuple]:
+    """The sorted distinct keys of a block, as the gaps between them, which take fewer bytes."""
     batch = pa.concat_batches(list(block))
     keys = np.sort(_ngram_keys(batch["text"], order)[0], axis=None)
     keys = keys[run_starts(keys)]
     homes, offsets = shard_runs(keys, shards)
-    yield homes, pa.repeat(batch["block"][0], len(homes)), as_lists(keys.view(np.int64), offsets)
+    gaps = [compress(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, offsets[1:-1])]
+    yield homes, pa.repeat(batch["block"][0], len(homes)), gaps
 
 
 def _answer_probes(batches: Batches) -> Iterator[tuple]:
@@ -282,13 +286,15 @@ def _answer_probes(batches: Batches) -> Iterator[tuple]:
         if shard is None:
             shard = _open_shard(*(batch[name][0].as_py() for name in ("cells", "words", "counts")))
             batch = batch.slice(1)
-        levels, exact = shard.look_up(flat(batch["keys"]).view(np.uint64))
-        offsets = offsets_of(batch["keys"].value_lengths().to_numpy())
-        yield batch["shard"], batch["block"], as_lists(levels, offsets), as_lists(exact, offsets)
+        if keys := [np.cumsum(*decompress(gaps)) for gaps in batch["gaps"].to_pylist()]:
+            found = np.stack(shard.look_up(np.concatenate(keys)))
+            replies = np.split(found, offsets_of(list(map(len, keys)))[1:-1], axis=1)
+            yield batch["shard"], batch["block"], [compress(*reply) for reply in replies]
 
 
 def _score_replies(
     block: pa.RecordBatch, replies: pa.RecordBatch, totals: _Totals
 ) -> Iterator[tuple]:
-    replies = replies.sort_by("shard")
-    yield _score_batch(block, lambda _: (flat(replies["levels"]), flat(replies["exact"])), totals)
+    parcels = map(decompress, replies.sort_by("shard")["reply"].to_pylist())
+    found = np.hstack([np.array(parcel, np.int64) for parcel in parcels])
+    yield _score_batch(block, lambda _: found, totals)
