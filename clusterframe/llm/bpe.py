@@ -21,12 +21,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
+from clusterframe.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from clusterframe.llm.support.batches import (
     Batches,
     as_binary,
@@ -46,9 +46,6 @@ from clusterframe.llm.support.batches import (
 from clusterframe.llm.support.compression import compress, decompress
 from clusterframe.llm.support.tables import column, replayable, tasks_for, texts_of
 
-# The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Every task holds the vocabulary, so its size is bounded.
 MAX_TOKENS = 1 << 20
 MAX_VOCABULARY_BYTES = 32 << 20
@@ -61,9 +58,6 @@ _MAX_BUCKETS = 8192
 # A bucket with more distinct words than fit in here encodes some of them a second time.
 _MEMO_BYTES = 64 << 20
 
-# Listing all matches at once is faster, but takes some ten times the memory of the text.
-_LISTED_CHARS = 1 << 20
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a `.tiktoken` file: on each line the bytes in base 64, and their rank."""
@@ -93,14 +87,14 @@ def bpe_encode(
     """
     _require_bounded(len(ranks), sum(map(len, ranks)))
     require(all(bytes([byte]) in ranks for byte in range(256)), "every byte must have a rank")
-    require(not regex.compile(pattern).groups, "the pattern must not have capturing groups")
+    splitter = Splitter(pattern)
     texts = texts_of(replayable(docs.select(column(id_col), column(text_col))), id_col, text_col)
     tasks = tasks_for(texts, _TASK_BYTES)
     buckets = min(tasks, _MAX_BUCKETS)
 
     exploded = map_partitions(
         texts,
-        partial(_explode, pattern=pattern, buckets=buckets, block_bytes=block_bytes),
+        partial(_explode, splitter=splitter, buckets=buckets, block_bytes=block_bytes),
         "block long, docs array<long>, positions binary, buckets array<int>, words array<binary>",
     )
     # Both uses of `blocks` read this one shuffle, in which the positions wait for their ids.
@@ -170,20 +164,15 @@ def _require_bounded(tokens: int, size: int | None) -> None:
     )
 
 
-def _explode(batches: Batches, pattern: str, buckets: int, block_bytes: int) -> Iterator[tuple]:
+def _explode(
+    batches: Batches, splitter: Splitter, buckets: int, block_bytes: int
+) -> Iterator[tuple]:
     """One row per block: the word at every position, and the distinct words by bucket."""
-    splitter = regex.compile(pattern)
-
-    def pre_tokens(text: str) -> Iterator[str] | list[str]:
-        if len(text) <= _LISTED_CHARS:
-            return splitter.findall(text)
-        return (match[0] for match in splitter.finditer(text))
-
     for block, batch in numbered(resized(batches, "text", block_bytes)):
         slots = defaultdict(count().__next__)
         positions = [
-            np.fromiter(map(slots.__getitem__, pre_tokens(text.as_py())), np.int32)
-            for text in batch["text"]
+            np.fromiter(map(slots.__getitem__, pre_tokens), np.int32)
+            for pre_tokens in splitter.split(batch["text"])
         ]
         homes = np.fromiter((zlib.crc32(word.encode()) % buckets for word in slots), np.int64)
         words = pa.record_batch({"bucket": homes, "word": pa.array(slots.keys(), pa.string())})

@@ -1,11 +1,16 @@
+import sys
+from itertools import batched
+
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clusterframe import InvalidInput
 from clusterframe.llm import bpe_decode, bpe_encode, read_ranks, token_table, tokenizer_file
-from clusterframe.llm.bpe import SPLIT_PATTERN, merge_word
+from clusterframe.llm.bpe import merge_word
+from clusterframe.llm.pre_tokens import SPLIT_PATTERN
 from tests.frames import plan_of
 from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashes
 
@@ -39,6 +44,16 @@ def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark, ranks
     assert in_order(bpe_decode(encoded, token_table(spark, ranks))) == in_order(expected)
 
 
+def test_every_assigned_character_is_split_like_in_the_library(spark, ranks):
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", every)
+    # The apostrophe starts a contraction after a letter or digit, but joins any other sign.
+    texts = ["'s ".join(some) for some in batched(assigned, 500)]
+    encoded = bpe_encode(documents(spark, list(enumerate(texts))), ranks)
+    encode = library(ranks, SPLIT_PATTERN).encode_ordinary
+    assert dict(encoded.collect()) == dict(enumerate(map(encode, texts)))
+
+
 def test_the_texts_are_split_only_once(spark, ranks):
     encoded = bpe_encode(documents(spark, odd_rows()).repartition(3), ranks)
     encoded.collect()
