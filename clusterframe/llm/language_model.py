@@ -23,24 +23,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.llm.count_filter import build_filter, expected_counts, probe_levels
+from clusterframe.llm.count_filter import expected_counts
+from clusterframe.llm.count_shards import (
+    COUNT_SCHEMA,
+    PROBE_SCHEMA,
+    Counts,
+    answer_probes,
+    build_shards,
+    deal_counts,
+    deal_probes,
+    read_replies,
+)
 from clusterframe.llm.support.batches import (
     Batches,
-    as_lists,
     by_keys,
-    flat,
     map_cogroups,
     map_groups,
     map_partitions,
-    map_shards,
     numbered,
-    offsets_of,
     resized,
-    run_starts,
 )
-from clusterframe.llm.support.compression import compress, decompress
-from clusterframe.llm.support.tables import column, parts, replayable, stored, tasks_for, texts_of
-from clusterframe.llm.support.words import GOLDEN, Words, chain, shard_runs
+from clusterframe.llm.support.tables import (
+    column,
+    parts,
+    relay_steps,
+    replayable,
+    stored,
+    tasks_for,
+    texts_of,
+)
+from clusterframe.llm.support.words import GOLDEN, Words, chain
 from clusterframe.sources.tables import source_bytes
 
 _END = GOLDEN
@@ -51,8 +63,9 @@ _SHARD_BYTES = 8 << 20
 _COUNTING_BYTES = 6 << 20
 _SCORING_BYTES = 2 << 20
 
-_SHARD_SCHEMA = "shard int, cells binary, words binary, counts binary, tokens long, types long"
-_PROBE_SCHEMA = "shard int, block long, gaps binary"
+# A batch is dealt to at most this many shards; more are reached through relays.
+_FAN_OUT = 4096
+
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -62,24 +75,6 @@ class _Totals(NamedTuple):
     types: int
 
 
-class _Counts(NamedTuple):
-    """Consecutive shards in memory: their filters, and their sorted words with exact counts."""
-
-    cells: np.ndarray
-    bounds: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
-
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The level of each key, and its exact count if it is a word."""
-        exact = np.zeros(len(keys), np.int64)
-        if len(self.words):
-            places = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-            found = self.words[places] == keys
-            exact[found] = self.counts[places[found]]
-        return probe_levels(self.cells, self.bounds, keys), exact
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. Write `shards` as a table to keep it, and pass that table to `of`."""
@@ -103,12 +98,14 @@ class LanguageModel:
         id_col: str = "doc_id",
         text_col: str = "text",
         max_broadcast_bytes: int = 160 << 20,
+        fan_out: int = _FAN_OUT,
     ) -> DataFrame:
         """`(id_col, n_tokens, n_known, base_score, score)`, with scores as log10 probabilities.
 
         `n_known` counts the tokens seen in training, and `base_score` is that of the exact add-one
         unigram model. A model within `max_broadcast_bytes` is broadcast. A larger one stays in its
-        shards and the probes travel to them, with the same result.
+        shards and the probes travel to them, through relays if there are more than `fan_out`. The
+        result is the same either way.
 
         Every input row gives one row, also if its id is null or repeated. A null or empty text is
         the end token alone, and long ones are scored whole. Other columns are ignored, and an empty
@@ -118,69 +115,48 @@ class LanguageModel:
         totals = _Totals(self.order, self.tokens, self.types)
         count_type = np.min_scalar_type(self.tokens)
         if self.filter_bytes + self.types * (8 + count_type.itemsize) <= max_broadcast_bytes:
-            shared = docs.sparkSession.sparkContext.broadcast(tuple(self._gather(count_type)))
+            counts = Counts.gather(self.shards, count_type)
+            shared = docs.sparkSession.sparkContext.broadcast(tuple(counts))
             step = partial(_score_locally, shared=shared, totals=totals)
             scores = map_partitions(texts_of(docs, id_col, text_col), step, _SCORE_SCHEMA)
         else:
-            scores = self._score_at_shards(texts_of(replayable(docs), id_col, text_col), totals)
+            texts = texts_of(replayable(docs), id_col, text_col)
+            scores = self._score_at_shards(texts, totals, relay_steps(self.shard_count, fan_out))
         return scores.withColumnRenamed("id", id_col)
 
-    def _gather(self, count_type: np.dtype) -> _Counts:
-        """All shards as one, fetched a partition at a time."""
-        sizes = np.array(sorted(self.shards.select("shard", "filter_bytes", "types").collect()))
-        bounds, word_bounds = offsets_of(sizes[:, 1] // 8), offsets_of(sizes[:, 2])
-        cells = np.empty(bounds[-1], np.uint64)
-        words, counts = np.empty(self.types, np.uint64), np.empty(self.types, count_type)
-        for row in self.shards.toLocalIterator():
-            shard = _open_shard(row.cells, row.words, row.counts)
-            cells[slice(*bounds[row.shard : row.shard + 2])] = shard.cells
-            own = slice(*word_bounds[row.shard : row.shard + 2])
-            words[own], counts[own] = shard.words, shard.counts
-        return _Counts(cells, bounds, words, counts)
-
-    def _score_at_shards(self, texts: DataFrame, totals: _Totals) -> DataFrame:
+    def _score_at_shards(self, texts: DataFrame, totals: _Totals, steps: list[int]) -> DataFrame:
         """Send the distinct keys of each block of texts to their shards, and the levels back."""
         tasks = tasks_for(texts, _SHARD_BYTES)
         blocks = map_partitions(texts, _cut_blocks, "block long, id long, text string")
         blocks = by_keys(blocks, ["block"], tasks)
-        ask = partial(_ask_shards, order=self.order, shards=self.shard_count)
-        probes = map_groups(blocks, ["block"], ask, _PROBE_SCHEMA, tasks)
-        shards = self.shards.select("shard", "cells", "words", "counts")
-        replies = map_shards(
-            shards.unionByName(probes, allowMissingColumns=True),
-            "shard",
-            _answer_probes,
-            "shard int, block long, reply binary",
-            self.shard_count,
-            order=[F.asc_nulls_first("block")],
-        )
+        ask = partial(_ask_shards, order=self.order, ranges=steps[0])
+        probes = map_groups(blocks, ["block"], ask, PROBE_SCHEMA, tasks)
+        replies = answer_probes(self.shards, probes, steps, tasks)
         step = partial(_score_replies, totals=totals)
-        replies = by_keys(replies, ["block"], tasks)
         return map_cogroups(blocks, replies, ["block"], step, _SCORE_SCHEMA)
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 2, text_col: str = "text", shards: int | None = None
+    docs: DataFrame,
+    order: int = 2,
+    text_col: str = "text",
+    shards: int | None = None,
+    fan_out: int = _FAN_OUT,
 ) -> LanguageModel:
     """Count all n-grams of up to `order` tokens in `docs`; the filter grows with their number.
 
     Every row counts, repeated ones too; a null or empty text adds one end token. Without rows the
     model knows no token and gives every text the score 0. `shards` follows the input by default.
+    More of them than `fan_out` take a further shuffle, which does not change the model.
     """
     require(order >= 1, "order must be at least 1")
     docs = replayable(docs.select(column(text_col).alias("text")))
     texts = texts_of(docs.withColumn("id", F.xxhash64("text")), "id", "text").select("text")
     shards = shards or parts(source_bytes(texts) * max(order - 1, 1), _SHARD_BYTES)
-    counted = map_partitions(
-        texts,
-        partial(_count_batches, order=order, shards=shards),
-        "shard int, are_words boolean, keys array<long>, counts array<int>",
-    )
-    every_shard = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    counted = counted.unionByName(every_shard, allowMissingColumns=True)
-    built = map_shards(counted, "shard", _build_shard, _SHARD_SCHEMA, shards)
-    facts = {"order": F.lit(order), "filter_bytes": F.octet_length("cells")}
-    return LanguageModel.of(stored(built.withColumns(facts)))
+    steps = relay_steps(shards, fan_out)
+    count = partial(_count_batches, order=order, ranges=steps[0])
+    built = build_shards(map_partitions(texts, count, COUNT_SCHEMA), steps)
+    return LanguageModel.of(stored(built.withColumn("order", F.lit(order))))
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,40 +177,10 @@ def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: np.integer) ->
     return shifted
 
 
-def _count_batches(batches: Batches, order: int, shards: int) -> Iterator[tuple]:
+def _count_batches(batches: Batches, order: int, ranges: int) -> Iterator[tuple]:
     for batch in resized(batches, "text", _COUNTING_BYTES):
         for row, keys in enumerate(_ngram_keys(batch["text"], order)[0]):
-            keys, counts = np.unique(keys, return_counts=True)
-            homes, offsets = shard_runs(keys, shards)
-            lists = as_lists(keys.view(np.int64), offsets), as_lists(counts, offsets)
-            yield homes, np.full(len(homes), row == 0), *lists
-
-
-def _build_shard(batches: Batches) -> Iterator[tuple]:
-    words = longer = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in resized(batches, "keys", 8 << 20):
-        shard, are_words = batch["shard"][:1], batch["are_words"].fill_null(False).to_numpy(False)
-        words = _add_counts(*words, batch.filter(are_words))
-        longer = _add_counts(*longer, batch.filter(~are_words))
-    cells = build_filter(*map(np.concatenate, zip(words, longer)))
-    keys, counts = words
-    arrays = ([values.tobytes()] for values in (cells, keys, counts))
-    yield shard, *arrays, [counts.sum()], [len(keys)]
-
-
-def _add_counts(
-    keys: np.ndarray, counts: np.ndarray, more: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([keys, flat(more["keys"]).view(np.uint64)])
-    order = np.argsort(keys)
-    keys, counts = keys[order], np.concatenate([counts, flat(more["counts"])])[order]
-    starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts, starts)
-
-
-def _open_shard(cells: bytes, words: bytes, counts: bytes) -> _Counts:
-    cells, words = np.frombuffer(cells, np.uint64), np.frombuffer(words, np.uint64)
-    return _Counts(cells, np.array([0, len(cells)]), words, np.frombuffer(counts, np.int64))
+            yield deal_counts(*np.unique(keys, return_counts=True), row == 0, ranges)
 
 
 def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: _Totals) -> tuple:
@@ -261,7 +207,7 @@ def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: _Totals) -> t
 
 def _score_locally(batches: Batches, shared: Broadcast, totals: _Totals) -> Iterator[tuple]:
     for batch in resized(batches, "text", _SCORING_BYTES):
-        yield _score_batch(batch, _Counts(*shared.value).look_up, totals)
+        yield _score_batch(batch, Counts(*shared.value).look_up, totals)
 
 
 def _cut_blocks(batches: Batches) -> Iterator[tuple]:
@@ -269,32 +215,12 @@ def _cut_blocks(batches: Batches) -> Iterator[tuple]:
         yield np.full(len(batch), block), batch["id"], batch["text"]
 
 
-def _ask_shards(block: Batches, order: int, shards: int) -> Iterator[tuple]:
-    """The sorted distinct keys of a block, as the gaps between them, which take fewer bytes."""
+def _ask_shards(block: Batches, order: int, ranges: int) -> Iterator[tuple]:
     batch = pa.concat_batches(list(block))
-    keys = np.sort(_ngram_keys(batch["text"], order)[0], axis=None)
-    keys = keys[run_starts(keys)]
-    homes, offsets = shard_runs(keys, shards)
-    gaps = [compress(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, offsets[1:-1])]
-    yield homes, pa.repeat(batch["block"][0], len(homes)), gaps
-
-
-def _answer_probes(batches: Batches) -> Iterator[tuple]:
-    """The shard is the first row of the group; the probes stream past it."""
-    shard = None
-    for batch in batches:
-        if shard is None:
-            shard = _open_shard(*(batch[name][0].as_py() for name in ("cells", "words", "counts")))
-            batch = batch.slice(1)
-        if keys := [np.cumsum(*decompress(gaps)) for gaps in batch["gaps"].to_pylist()]:
-            found = np.stack(shard.look_up(np.concatenate(keys)))
-            replies = np.split(found, offsets_of(list(map(len, keys)))[1:-1], axis=1)
-            yield batch["shard"], batch["block"], [compress(*reply) for reply in replies]
+    yield deal_probes(_ngram_keys(batch["text"], order)[0], batch["block"][0].as_py(), ranges)
 
 
 def _score_replies(
     block: pa.RecordBatch, replies: pa.RecordBatch, totals: _Totals
 ) -> Iterator[tuple]:
-    parcels = map(decompress, replies.sort_by("shard")["reply"].to_pylist())
-    found = np.hstack([np.array(parcel, np.int64) for parcel in parcels])
-    yield _score_batch(block, lambda _: found, totals)
+    yield _score_batch(block, lambda _: read_replies(replies), totals)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.errors import require
 from clusterframe.session import session_defaults
 from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.tables import UNKNOWN_BYTES, source_bytes
@@ -76,6 +77,15 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     return max(parts(size, bytes_per_task), min(cores, parts(size, _LEAST_TASK_BYTES)))
 
 
+def relay_steps(shards: int, fan_out: int) -> list[int]:
+    """Rising numbers of ranges that end in `shards`, each at most `fan_out` times the last."""
+    require(fan_out >= 2, "fan_out must be at least 2")
+    steps = [min(shards, fan_out)]
+    while steps[-1] < shards:
+        steps.append(min(shards, steps[-1] * fan_out))
+    return steps
+
+
 def parts(total: int, part_size: int) -> int:
     """How many parts of `part_size` hold `total`; at least one."""
     return max(1, math.ceil(total / part_size))

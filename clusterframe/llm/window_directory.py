@@ -26,7 +26,7 @@ from clusterframe.llm.support.batches import (
     run_starts,
 )
 from clusterframe.llm.support.compression import compress, decompress
-from clusterframe.llm.support.tables import tasks_for
+from clusterframe.llm.support.tables import relay_steps, tasks_for
 from clusterframe.llm.support.words import Words, chain, run_hashes, shard_of
 
 # Stored input per shard of the windows and of the repeats.
@@ -52,10 +52,7 @@ def find_routes(texts: DataFrame, window: int) -> DataFrame:
 
     Every window that a smaller id has lies in a route to such an id.
     """
-    needed = tasks_for(texts, _WINDOW_SHARD_BYTES)
-    levels = [min(needed, _FAN_OUT)]
-    while levels[-1] < needed:
-        levels.append(min(needed, levels[-1] * _FAN_OUT))
+    levels = relay_steps(tasks_for(texts, _WINDOW_SHARD_BYTES), _FAN_OUT)
     parcels = map_partitions(texts, partial(_list, window=window, shards=levels[0]), _PARCEL)
     for coarse, fine in pairwise(levels):
         step = partial(_pass_on, shards=fine)

@@ -8,6 +8,7 @@ import pytest
 
 from clusterframe.llm import LanguageModel, train_language_model
 from clusterframe.llm.count_filter import build_filter, probe_levels
+from clusterframe.llm.count_shards import COUNT_SCHEMA, build_shards
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
@@ -54,6 +55,22 @@ def test_odd_rows_get_exact_base_scores_with_or_without_a_broadcast(spark, order
     assert in_order(model.score(documents(spark, rows), max_broadcast_bytes=0)) == found
 
 
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_relays_change_neither_the_model_nor_the_scores(spark, fan_out):
+    docs = documents(spark, odd_rows(20_000)).repartition(4)
+    direct = train_language_model(docs, shards=7)
+    relayed = train_language_model(docs, shards=7, fan_out=fan_out)
+    assert in_order(relayed.shards) == in_order(direct.shards)
+    scores = relayed.score(docs, max_broadcast_bytes=0, fan_out=fan_out)
+    assert in_order(scores) == in_order(direct.score(docs))
+
+
+def test_relayed_counts_may_exceed_32_bits(spark):
+    counted = spark.createDataFrame([(0, True, [5], [2**31 - 1])] * 3, COUNT_SCHEMA)
+    shards = build_shards(counted, steps=[2, 4]).select("shard", "tokens", "types")
+    assert in_order(shards) == [(0, 3 * (2**31 - 1), 1), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
+
+
 def test_scores_follow_the_smoothed_quantised_counts(spark):
     texts = [counting_text(seed) for seed in range(120)]
     model = train_language_model(documents(spark, list(enumerate(texts[:100]))))
