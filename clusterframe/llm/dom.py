@@ -68,6 +68,7 @@ class Node:
     tag: str
     parent: "Node | None"
     text: str = ""
+    classes: str = ""
     furniture: bool = False
     """The markup says for certain that this is not the article."""
     suspect: bool = False
@@ -159,6 +160,7 @@ class _TreeBuilder(HTMLParser):
         node = self.current = Node(tag, self.current, furniture=tag in _FURNITURE_TAGS)
         node.suspect = tag == "form" or (tag == "header" and not in_article)
         if attributes:
+            node.classes = attributes.get("class") or ""
             node.furniture |= attributes.get("role") in _FURNITURE_ROLES or _is_hidden(attributes)
             words = _name_words(attributes) if tag not in HEADINGS else set()
             is_page_header = "header" in words and words.isdisjoint(["article", "entry", "post"])

@@ -5,6 +5,7 @@
 2. The node whose children have the largest sum of densities is the core of the article.
 3. The least density on the path from the body to the core is the threshold. Subtrees beside that
    path belong to the article if they reach it, up to the element that also holds the title.
+   A further section of the same make is judged by its parts, as tables and adverts thin it.
 """
 
 import math
@@ -23,10 +24,16 @@ from clusterframe.llm.support.tables import text_or_empty
 _PROSE = HEADINGS | {"", "blockquote", "p", "pre"}
 _LANDMARKS = {"article", "main"}
 
+# These have few characters per tag by nature, so among paragraphs they need not be dense.
+_LISTINGS = {"dl", "ol", "table", "ul"}
+
 # Any other element is a menu if it has so many links, such a share of link text, and no sentence.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
 _SENTENCE_CHARS = 60
 
+# Unlike a list item or a table cell, such a box is a teaser if all its text is one or two links.
+_BOXES = {"center", "div", "section"}
+
 # The text at the title is preferred to a denser one elsewhere if it has this share of its sum.
 _RIVAL_SHARE = 0.15
 
@@ -55,7 +62,8 @@ def main_text(html: str) -> str:
     nodes = parse_page(html)
     body = nodes[0]
     _count_subtrees(nodes)
-    nodes = _without_furniture(nodes)
+    menus = _menus(nodes)
+    nodes = _without_furniture(nodes, menus)
     density = {node: _composite_density(node, body) for node in nodes}
     sums = defaultdict(float)
     for node in nodes[1:]:
@@ -70,10 +78,11 @@ def main_text(html: str) -> str:
     top = next((node for node in path if node in titled or node.tag in _LANDMARKS), body)
 
     around, selected = set(path[1 : path.index(top) + 1]), {core}
+    dense = {node for node in nodes if density[node] >= threshold}
+    fitting = dense | _running_text(nodes) | _further_sections(nodes, path, dense, menus)
     for node in nodes:
         beside_path = node.parent in around and node not in around
-        is_prose = node.tag in HEADINGS or (node.tag in _PROSE and node.parent is not body)
-        if node.parent in selected or (beside_path and (is_prose or density[node] >= threshold)):
+        if node.parent in selected or (beside_path and node in fitting):
             selected.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in selected)
 
@@ -93,27 +102,52 @@ def _count_subtrees(nodes: list[Node]) -> None:
         parent.links += node.links
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """The nodes outside furniture, and outside elements that hold many links but no prose."""
+def _menus(nodes: list[Node]) -> set[Node]:
+    """The elements that hold many links but no prose, and the boxes that hold nothing but links."""
+    titled = _holders(_tagged(nodes, "h1") or _tagged(nodes, "h2")[:1])
     with_prose = _holders(
         node
         for node in _tagged(nodes, "")
         if node.link_chars < _MENU_SHARE * node.chars
         and (node.parent.tag == "p" or node.chars >= _SENTENCE_CHARS)
     )
+
+    def is_menu(node: Node) -> bool:
+        if node.links < _MENU_LINKS:
+            return node.tag in _BOXES and node.link_chars == node.chars and node not in titled
+        return node.tag not in _PROSE | _LANDMARKS and node.link_chars >= _MENU_SHARE * node.chars
+
+    return {node for node in nodes[1:] if node.links and node not in with_prose and is_menu(node)}
+
+
+def _without_furniture(nodes: list[Node], menus: set[Node]) -> list[Node]:
     kept = {nodes[0]: None}
     for node in nodes[1:]:
-        is_menu = (
-            node.links >= _MENU_LINKS
-            and node.link_chars >= _MENU_SHARE * node.chars
-            and node.tag not in _PROSE | _LANDMARKS
-            and node not in with_prose
-        )
-        if node.parent in kept and not node.furniture and not is_menu:
+        if node.parent in kept and not node.furniture and node not in menus:
             kept[node] = None
     return list(kept)
 
 
+def _running_text(nodes: list[Node]) -> set[Node]:
+    """Headings and, below the body, all prose and the listings that stand among paragraphs."""
+    with_paragraphs = {paragraph.parent for paragraph in _tagged(nodes, "p")}
+    inner = [node for node in nodes if node.parent is not nodes[0]]
+    headings = {node for node in nodes if node.tag in HEADINGS}
+    listings = {node for node in inner if node.tag in _LISTINGS and node.parent in with_paragraphs}
+    return headings | listings | {node for node in inner if node.tag in _PROSE}
+
+
+def _further_sections(
+    nodes: list[Node], path: list[Node], dense: set[Node], menus: set[Node]
+) -> set[Node]:
+    """Siblings of the path with its tag and classes, a dense paragraph or listing, and no menu."""
+    makes = {(node.parent, node.tag, node.classes) for node in path[:-2]}
+    sections = {paragraph.parent for paragraph in _tagged(dense, "p")}
+    sections |= {node.parent for node in nodes if node.tag in _LISTINGS}
+    sidebars = _holders(menu for menu in menus if menu.links >= _MENU_LINKS)
+    return {node for node in sections - sidebars if (node.parent, node.tag, node.classes) in makes}
+
+
 def _candidates(
     nodes: list[Node], sums: dict[Node, float], density: dict[Node, float]
 ) -> list[Node]:

@@ -30,6 +30,10 @@ LAYOUTS = {
     "interrupted": f'<main><h1>{TITLE}</h1><div><p>{FIRST}</p><div class="ad">{JUNK}</div>'
     f"<p>{SECOND}</p><form><label>Mail</label><input></form><ul>{LINKS}</ul>"
     f"<p>{THIRD}</div></main>",
+    "unnamed teaser": f'<div><h1>{TITLE}</h1><p>{FIRST}</p><div><a href="/">{JUNK[:70]}</a></div>'
+    f"<p>{SECOND}</p><p>{THIRD}</p></div>",
+    "linked title and item": f'<div><div><h1><a href="/">{TITLE}</a></h1></div><p>{FIRST}</p>'
+    f'<ul><li>{SECOND}<li><a href="/">{THIRD}</a></ul></div>',
     "comments inside": f'<article>{BODY}<section class="comments"><article><p>{JUNK * 5}</p>'
     "</article></section></article>",
     "wrapped in a form": f'<form id="page"><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>',
@@ -53,6 +57,20 @@ def test_the_threshold_admits_dense_neighbours_only():
     assert main_text(page) == "\n".join([FIRST, FIRST, SECOND])
 
 
+def test_a_section_that_a_table_thins_out_stays_but_a_sidebar_does_not():
+    core = f"<div>{f'<p>{FIRST}</p>' * 9}</div>"
+    thin = f'<div><p>{SECOND}</p><p class="ad">{JUNK}</p><table>{"<tr><td>1" * 9}</table></div>'
+    sidebar = f"<div><p>{JUNK[:200]}</p><ul>{LINKS}</ul></div>"
+    page = f"<div><h1>{TITLE}</h1>{core}{thin}{sidebar}</div>"
+    assert main_text(page) == "\n".join([TITLE, *[FIRST] * 9, SECOND, *"1" * 9])
+
+
+def test_a_table_among_paragraphs_stays_beside_a_denser_quotation():
+    quotation = f"<blockquote>{f'<p>{FIRST}</p>' * 3}</blockquote>"
+    page = f"<div><h1>{TITLE}</h1><p>{THIRD}</p>{quotation}<table><td>1<td>2</table></div>"
+    assert main_text(page) == "\n".join([TITLE, THIRD, *[FIRST] * 3, "1", "2"])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#xE9; un<b>broken</b> <a href=x>link</a> &amp;amp;"
     assert main_text(page) == "a&b <i> éé unbroken link &amp;"
