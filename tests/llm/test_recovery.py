@@ -21,6 +21,10 @@ def score_at_shards(docs):
     return train_language_model(docs, shards=3).score(docs, max_broadcast_bytes=0)
 
 
+def score_through_relays(docs):
+    return train_language_model(docs, shards=3).score(docs, max_broadcast_bytes=0, fan_out=2)
+
+
 def pack(docs):
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2, capacity=64, open_bins=8)
 
@@ -34,7 +38,9 @@ def lose_one_output_of_every_shuffle(spark):
     env.mapOutputTracker().incrementEpoch()
 
 
-@pytest.mark.parametrize("operator", [encode, score_at_shards, pack, remove_duplicate_spans])
+@pytest.mark.parametrize(
+    "operator", [encode, score_at_shards, score_through_relays, pack, remove_duplicate_spans]
+)
 def test_a_lost_executor_changes_nothing(spark, operator):
     docs = documents(spark, [(number, prose(number % 90, number % 50)) for number in range(200)])
     result = operator(docs.repartition(4))
