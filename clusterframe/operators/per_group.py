@@ -72,20 +72,31 @@ def cluster_each_group(
     if large.isEmpty():
         models = _cluster_small_groups(rows, settings)
     else:
-        small_rows = rows.join(broadcast_if_small(large), "key", "left_anti")
-        models = _cluster_small_groups(small_rows, settings)
-        models = models.unionByName(_cluster_large_groups(rows, large, settings))
+        models = _cluster_uneven_groups(rows, large, settings)
     return models.withColumnRenamed("key", group_col)
 
 
-def _cluster_large_groups(rows: DataFrame, large: DataFrame, settings: _Settings) -> DataFrame:
-    """Train the groups of `large` in waves, each of as many as the broadcast bound allows."""
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "large-groups")
-    dim = 1 if rows.isEmpty() else vector_dim(rows, "features")
-    per_wave = max(1, max_broadcast_rows(spark, dim) // settings.seeding.rows_held)
-    waves = -(-large.count() // per_wave)
+def _cluster_uneven_groups(rows: DataFrame, large: DataFrame, settings: _Settings) -> DataFrame:
+    """One pass over `rows` files the `large` groups apart, so that each way reads only its own."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "group-members")
     slots = broadcast_if_small(rank_rows(large, "key", "slot"))
-    members = rows.join(slots, "key").withColumn("wave", F.expr(f"slot div {per_wave}"))
+    marked = rows.join(slots, "key", "left").withColumn("is_large", F.isnotnull("slot").cast("int"))
+    marked.write.partitionBy("is_large").parquet(path)
+    filed = spark.read.schema(marked.schema).parquet(path)
+    models = _cluster_small_groups(filed.where("is_large = 0").select(rows.columns), settings)
+    if (members := filed.where("is_large = 1")).isEmpty():
+        return models
+    trained = _cluster_large_groups(members, large.count(), settings)
+    return models.unionByName(trained.join(slots, "slot").drop("slot", "count"))
+
+
+def _cluster_large_groups(members: DataFrame, groups: int, settings: _Settings) -> DataFrame:
+    """Train the numbered groups in waves, each of as many as the broadcast bound allows."""
+    spark, folder = members.sparkSession, new_folder(members.sparkSession, "large-groups")
+    bound = max_broadcast_rows(spark, vector_dim(members, "features"))
+    per_wave = max(1, bound // settings.seeding.rows_held)
+    waves = -(-groups // per_wave)
+    members = members.withColumn("wave", F.expr(f"slot div {per_wave}"))
     if waves > 1:
         members.write.partitionBy("wave").parquet(f"{folder}/members")
         members = spark.read.parquet(f"{folder}/members")
@@ -96,7 +107,7 @@ def _cluster_large_groups(rows: DataFrame, large: DataFrame, settings: _Settings
             clusters = []  # These groups were large only in the table they were counted in.
         trained = local_frame(spark, clusters, f"slot long, {_MODEL_SCHEMA}")
         trained.coalesce(1).write.mode("append").parquet(f"{folder}/models")
-    return spark.read.parquet(f"{folder}/models").join(slots, "slot").drop("slot", "count")
+    return spark.read.parquet(f"{folder}/models")
 
 
 def _train_wave(members: DataFrame, settings: _Settings) -> list[dict]:

@@ -40,6 +40,25 @@ def test_many_large_groups_are_trained_in_waves(points, broadcast_bound):
     assert_same_table(waves.toArrow(), cluster_each_group(usable, "host", 2, 1).toArrow())
 
 
+def test_the_points_are_computed_once_although_groups_take_both_ways(spark, points):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    costly = points.mapInArrow(count_rows, points.schema)
+    cluster_each_group(costly, "host", 2, 1, max_task_rows=50, sized_by=points).collect()
+    assert computed.value == len(GROUPS)
+
+
+def test_all_large_groups_may_lack_usable_points(points):
+    usable = points.where("host = 'a'")
+    models = cluster_each_group(usable, "host", 2, 1, max_task_rows=50, sized_by=points)
+    assert_same_table(models.toArrow(), cluster_each_group(usable, "host", 2, 1).toArrow())
+
+
 def test_groups_may_straddle_batches(spark, points):
     expected = cluster_each_group(points, "host", 3).toArrow()
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 16):
