@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clusterframe.errors import require
 from clusterframe.functions.arrays import costly_udf
 from clusterframe.llm.factoring import ReferenceBlock
-from clusterframe.llm.support.batches import Batches, map_partitions, map_shards, resized
+from clusterframe.llm.support.batches import Batches, by_keys, map_partitions, map_shards, resized
 from clusterframe.llm.support.tables import (
     column,
     parts,
@@ -42,6 +42,10 @@ _BLOCK_WORDS = 1 << 20
 # A source is copied to one more block for every so many words that are parsed against it.
 _WORDS_PER_COPY = 1 << 18
 
+# One task sends at most this many copies of a source, in batches of about so many bytes.
+_PORTION_COPIES = 64
+_PIECE_BYTES = 1 << 20
+
 
 def duplicate_spans(
     docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
@@ -99,11 +103,20 @@ def _factor_corpus(texts: DataFrame, window: int) -> DataFrame:
     routes = stored(find_routes(texts, window)).select(
         "id", "source", F.col("first").alias("start"), (F.col("last") + window).alias("end")
     )
-    repeated_words = routes.agg(F.expr("sum(end - start)")).first()[0] or 0
-    blocks = max(tasks_for(texts, _BLOCK_BYTES), parts(repeated_words, _BLOCK_WORDS))
-    duties = _duties(routes, blocks)
+    loads = routes.groupBy("source").agg(F.expr("sum(end - start)").alias("words"))
+    loads = loads.withColumn("copies", F.ceil(F.col("words") / _WORDS_PER_COPY))
+    further = F.ceil(F.col("copies") / _PORTION_COPIES) - 1
+    repeated_words, further_portions = loads.agg(F.sum("words"), F.sum(further)).first()
+    blocks = max(tasks_for(texts, _BLOCK_BYTES), parts(repeated_words or 0, _BLOCK_WORDS))
+
+    duties = _duties(routes, loads, blocks)
+    senders = texts.join(duties.where("portion = 0"), "id")
+    if further_portions:
+        hot = broadcast_if_small(loads.where(further > 0).selectExpr("source AS id"))
+        portions = texts.join(hot, "id").join(duties.where("portion > 0"), "id")
+        senders = senders.union(by_keys(portions, ["id", "portion"], further_portions))
     pieces = map_partitions(
-        texts.join(duties, "id").withColumn("digest", F.xxhash64("text")),
+        senders.withColumn("digest", F.xxhash64("text")),
         _cut_pieces,
         "block long, id long, digest long, start int, text binary",
     )
@@ -112,32 +125,45 @@ def _factor_corpus(texts: DataFrame, window: int) -> DataFrame:
     return map_shards(pieces, "block", step, schema, blocks, order=[F.isnotnull("start"), "id"])
 
 
-def _duties(routes: DataFrame, blocks: int) -> DataFrame:
-    """Per document, the words to send to each block; no words mean all of them, as a reference."""
-    words = F.expr("sum(end - start)")
-    loads = routes.groupBy("source").agg(F.ceil(words / _WORDS_PER_COPY).alias("copies"))
-    routes = routes.join(broadcast_if_small(loads.where("copies > 1")), "source", "left")
-    copy = F.pmod(F.xxhash64("id"), F.coalesce("copies", F.lit(1)))
-    routes = routes.withColumn("block", F.pmod(F.xxhash64("source", copy), F.lit(blocks)))
-    passages = routes.select("id", "block", "start", "end")
-    references = routes.select(F.col("source").alias("id"), "block").distinct()
+def _duties(routes: DataFrame, loads: DataFrame, blocks: int) -> DataFrame:
+    """Per document, the words to send to each block; no words mean all of them, as a reference.
+
+    The copies of a hot source grow with the corpus, so they are listed in portions, one per row.
+    """
+    copied = loads.where("copies > 1").select("source", "copies")
+    routes = routes.join(broadcast_if_small(copied), "source", "left")
+    copy = F.pmod(F.xxhash64("id"), F.least(F.coalesce("copies", F.lit(1)), F.lit(blocks)))
+    block = (F.pmod(F.xxhash64("source"), F.lit(blocks)) + copy) % blocks
+    routes = routes.withColumns({"block": block, "portion": F.floor(copy / _PORTION_COPIES)})
+    passages = routes.selectExpr("id", "0L AS portion", "block", "start", "end")
+    references = routes.selectExpr("source AS id", "portion", "block").distinct()
     duties = passages.unionByName(references, allowMissingColumns=True)
     listed = F.sort_array(F.collect_list(F.struct("block", "start", "end")))
-    return duties.groupBy("id").agg(listed.alias("duties"))
+    return duties.groupBy("id", "portion").agg(listed.alias("duties"))
 
 
 def _cut_pieces(batches: Batches) -> Iterator[tuple]:
-    for batch in resized(batches, "text", 256 << 10):
-        words, pieces = Words.of(batch["text"]), []
-        for row, doc in enumerate(batch.drop_columns("text").to_pylist()):
-            first, stop = words.offsets[row : row + 2]
-            for block, start, end in _merged(doc["duties"]):
-                low, high = (first, stop) if start is None else (first + start, first + end)
-                if low < stop:
-                    text = words.data[words.starts[low] : words.ends[min(high, stop) - 1]]
-                    pieces.append((block, doc["id"], doc["digest"], start, text.tobytes()))
-        if pieces:
+    """The pieces in batches of bounded size, however many of them one document gives."""
+    pieces, size = [], 0
+    for piece in chain.from_iterable(map(_pieces_of, resized(batches, "text", 256 << 10))):
+        pieces.append(piece)
+        size += len(piece[-1])
+        if size >= _PIECE_BYTES:
             yield tuple(zip(*pieces))
+            pieces, size = [], 0
+    if pieces:
+        yield tuple(zip(*pieces))
+
+
+def _pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    words = Words.of(batch["text"])
+    for row, doc in enumerate(batch.drop_columns("text").to_pylist()):
+        first, stop = words.offsets[row : row + 2]
+        for block, start, end in _merged(doc["duties"]):
+            low, high = (first, stop) if start is None else (first + start, first + end)
+            if low < stop:
+                text = words.data[words.starts[low] : words.ends[min(high, stop) - 1]]
+                yield block, doc["id"], doc["digest"], start, text.tobytes()
 
 
 def _merged(duties: list[dict]) -> list[list]:

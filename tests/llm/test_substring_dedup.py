@@ -4,6 +4,7 @@ import pytest
 
 from clusterframe.llm import duplicate_spans, remove_duplicate_spans
 from clusterframe.llm.factoring import ReferenceBlock
+from clusterframe.llm.substring_dedup import _cut_pieces, _duties
 from tests.llm.brute_force import runs_of, words_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, in_order, odd_rows, prose
 
@@ -49,6 +50,30 @@ def test_odd_rows_a_long_copy_and_a_passage_in_most_documents(spark):
     assert_equals_brute_force(documents(spark, rows).repartition(6), rows, 13)
 
 
+def test_the_copies_of_a_hot_source_are_sent_in_portions(spark, monkeypatch):
+    for name, value in {"_BLOCK_WORDS": 500, "_WORDS_PER_COPY": 200, "_PORTION_COPIES": 5}.items():
+        monkeypatch.setattr(f"clusterframe.llm.substring_dedup.{name}", value)
+    hot = prose(40, seed=-1)
+    rows = [(number // 2, f"{prose(6, number + 2)} {hot}") for number in range(150)]
+    assert_equals_brute_force(documents(spark, rows), rows, 13)
+
+
+def test_no_list_of_duties_grows_with_the_repeats_of_a_source(spark):
+    routes = spark.range(1, 20_000).selectExpr("id", "0L AS source", "0 AS start", "50 AS end")
+    loads = spark.range(1).selectExpr("id AS source", "5000L AS copies")
+    portions = _duties(routes, loads, blocks=1000).where("id = 0").collect()
+    assert max(len(row.duties) for row in portions) == 64
+    assert sorted(duty.block for row in portions for duty in row.duties) == list(range(1000))
+
+
+def test_many_copies_of_a_long_source_leave_in_small_batches():
+    duties = [{"block": block, "start": None, "end": None} for block in range(64)]
+    source = {"id": 1, "digest": 0, "text": prose(50_000, seed=1), "duties": duties}
+    batches = [texts for *_, texts in _cut_pieces([pa.RecordBatch.from_pylist([source])])]
+    assert sum(map(len, batches)) == 64
+    assert max(sum(map(len, texts)) for texts in batches) < 2 << 20
+
+
 def test_other_text_and_columns_are_left_as_they_are(spark):
     rows = [(1, "a b c"), (2, " x\ty\n\na  b\nc\tz "), (3, "x\na b c\n"), (4, "a b c"), (5, None)]
     cut = remove_duplicate_spans(documents(spark, rows).selectExpr("*", "0 AS N_WORDS"), window=3)
