@@ -1,10 +1,13 @@
-"""A page as a tree of block elements and runs of text, with its furniture marked."""
+"""A page as a tree of block elements and runs of text, with the furniture that it declares."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+SENTENCE_ENDS = (".", "!", "?")
+
 # HTML elements that start a new block of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -21,6 +24,9 @@ _SILENT = frozenset(
     title video""".split()
 )
 
+# The types of `input` that ask nothing of the reader, or that also stand in lists of an article.
+_PASSIVE_INPUTS = frozenset(["checkbox", "hidden", "radio"])
+
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -73,10 +79,18 @@ class Node:
     """The markup says for certain that this is not the article."""
     suspect: bool = False
     """Its names suggest so, but pages also wrap everything in such elements."""
+    prompts: bool = False
+    """The element has a form control of its own, or the run has a link after its last sentence."""
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    children: list["Node"] = field(default_factory=list, repr=False)
+
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
 
 
 def parse_page(html: str) -> list[Node]:
@@ -87,9 +101,37 @@ def parse_page(html: str) -> list[Node]:
     if not re.match(r"<[A-Za-z/!?]", builder.rawdata):
         builder.close()
     builder.end_run()
+    for node in builder.nodes[1:]:
+        node.parent.children.append(node)
+    for node in reversed(builder.nodes[1:]):
+        parent = node.parent
+        parent.chars += node.chars
+        parent.link_chars += node.link_chars
+        parent.tags += node.tags + bool(node.tag)
+        parent.links += node.links
     return builder.nodes
 
 
+def tagged(nodes: Iterable[Node], tag: str) -> list[Node]:
+    """Those of the `nodes` that have this tag."""
+    return [node for node in nodes if node.tag == tag]
+
+
+def holders(nodes: Iterable[Node]) -> set[Node]:
+    """The `nodes` and all that enclose one."""
+    found = set()
+    for node in nodes:
+        while node and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
+def title_holders(nodes: list[Node]) -> set[Node]:
+    """All that hold a main heading or, on a page without one, the first heading of level two."""
+    return holders(tagged(nodes, "h1") or tagged(nodes, "h2")[:1])
+
+
 class _TreeBuilder(HTMLParser):
     """Inline elements make no nodes: they only decide whether text is a link, or is shown."""
 
@@ -100,6 +142,7 @@ class _TreeBuilder(HTMLParser):
         self.open_tags = Counter()
         self.run: list[str] = []
         self.run_links = self.run_link_chars = 0
+        self.last_plain = ""
         # A link or a silent element ends at the latest with the block in which it began.
         self.link_host = self.silent_host = None
         self.silent_tag, self.silent_depth = "", 0
@@ -109,6 +152,8 @@ class _TreeBuilder(HTMLParser):
         return end
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if not self.silent_depth and self._is_control(tag, attrs):
+            self.current.prompts = True
         if tag in _BLOCKS or "-" in tag:
             self._open_block(tag, dict(attrs))
         elif self.silent_depth:
@@ -137,6 +182,8 @@ class _TreeBuilder(HTMLParser):
             self.run.append(data)
             if self.link_host:
                 self.run_link_chars += len(data.strip())
+            elif not data.isspace():
+                self.last_plain = data
 
     def end_run(self) -> None:
         """Make a node of the text since the last block boundary."""
@@ -144,10 +191,12 @@ class _TreeBuilder(HTMLParser):
             node = Node("", self.current, text, chars=len(text))
             node.link_chars = min(self.run_link_chars, len(text))
             node.tags = node.links = max(self.run_links, node.link_chars > 0)
+            if node.link_chars and not text.endswith(SENTENCE_ENDS):
+                node.prompts = self.last_plain.rstrip().endswith(SENTENCE_ENDS)
             self.nodes.append(node)
             if self.current.tag in HEADINGS and self.nodes[-3] is self.current.parent:
                 self.current.parent.suspect |= bool(_COMMENTS_HEADING.fullmatch(text))
-        self.run, self.run_links, self.run_link_chars = [], 0, 0
+        self.run, self.run_links, self.run_link_chars, self.last_plain = [], 0, 0, ""
 
     def _open_block(self, tag: str, attributes: dict) -> None:
         self.end_run()
@@ -179,6 +228,12 @@ class _TreeBuilder(HTMLParser):
             self.silent_depth = 0
         return closed.tag
 
+    def _is_control(self, tag: str, attrs: list) -> bool:
+        """Buttons inside an article are left aside, as they enlarge, play or share its parts."""
+        if tag == "input":
+            return (dict(attrs).get("type") or "").lower() not in _PASSIVE_INPUTS
+        return tag in ("select", "textarea") or (tag == "button" and not self.open_tags["article"])
+
     @staticmethod
     def _is_silent_inline(tag: str, attributes: dict) -> bool:
         if tag in _VOID or tag in ("html", "body"):

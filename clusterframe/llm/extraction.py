@@ -1,7 +1,7 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
-1. Every node gets a density: its characters per tag, lowered by its share of links. Text that the
-   page itself declares as navigation, advert, comment and the like counts as link text.
+1. Every node gets a density: its characters per tag, lowered by its share of links. The text of
+   `furniture`, such as navigation, adverts and comments, counts as link text.
 2. The node whose children have the largest sum of densities is the core of the article.
 3. The least density on the path from the body to the core is the threshold. Subtrees beside that
    path belong to the article if they reach it, up to the element that also holds the title.
@@ -10,30 +10,27 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterframe.llm.dom import HEADINGS, Node, parse_page
+from clusterframe.llm.dom import HEADINGS, Node, holders, parse_page, tagged
+from clusterframe.llm.furniture import (
+    LANDMARKS,
+    MENU_LINKS,
+    PROSE,
+    find_menus,
+    mark_furniture,
+    without_furniture,
+)
 from clusterframe.llm.support.batches import limit_arrow_batches
 from clusterframe.llm.support.tables import text_or_empty
 
-# Runs of text and the elements that hold one, and the elements that mark the content of a page.
-_PROSE = HEADINGS | {"", "blockquote", "p", "pre"}
-_LANDMARKS = {"article", "main"}
-
 # These have few characters per tag by nature, so among paragraphs they need not be dense.
 _LISTINGS = {"dl", "ol", "table", "ul"}
 
-# Any other element is a menu if it has so many links, such a share of link text, and no sentence.
-_MENU_LINKS, _MENU_SHARE = 3, 0.7
-_SENTENCE_CHARS = 60
-
-# Unlike a list item or a table cell, such a box is a teaser if all its text is one or two links.
-_BOXES = {"center", "div", "section"}
-
 # The text at the title is preferred to a denser one elsewhere if it has this share of its sum.
 _RIVAL_SHARE = 0.15
 
@@ -61,21 +58,21 @@ def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse_page(html)
     body = nodes[0]
-    _count_subtrees(nodes)
-    menus = _menus(nodes)
-    nodes = _without_furniture(nodes, menus)
+    mark_furniture(nodes)
+    menus = find_menus(nodes)
+    nodes = without_furniture(nodes, menus)
     density = {node: _composite_density(node, body) for node in nodes}
     sums = defaultdict(float)
     for node in nodes[1:]:
         sums[node.parent] += density[node]
 
-    titled = _holders(_tagged(nodes, "h1") or _tagged(nodes, "h2"))
+    titled = holders(tagged(nodes, "h1") or tagged(nodes, "h2"))
     core = max(_candidates(nodes, sums, density), key=sums.__getitem__)
     path = list(_path_to_body(core))
     threshold = min(density[node] for node in path)
     core = next((node for node in path if node.tag == "article"), core)
     path = path[path.index(core) :]
-    top = next((node for node in path if node in titled or node.tag in _LANDMARKS), body)
+    top = next((node for node in path if node in titled or node.tag in LANDMARKS), body)
 
     around, selected = set(path[1 : path.index(top) + 1]), {core}
     dense = {node for node in nodes if density[node] >= threshold}
@@ -87,54 +84,13 @@ def main_text(html: str) -> str:
     return "\n".join(node.text for node in nodes if node.text and node in selected)
 
 
-def _count_subtrees(nodes: list[Node]) -> None:
-    """Sum the counts upwards. A suspect is furniture unless it seems to enclose the article."""
-    page_chars = sum(node.chars for node in nodes)
-    titled = _holders(_tagged(nodes, "h1") or _tagged(nodes, "h2")[:1])
-    marked = _holders(_tagged(nodes, "main")) | (_holders(_tagged(nodes, "article")) & titled)
-    for node in reversed(nodes[1:]):
-        if node.suspect and node not in marked:
-            node.furniture |= node not in titled or 2 * node.chars < page_chars
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.chars if node.furniture else node.link_chars
-        parent.tags += node.tags + bool(node.tag)
-        parent.links += node.links
-
-
-def _menus(nodes: list[Node]) -> set[Node]:
-    """The elements that hold many links but no prose, and the boxes that hold nothing but links."""
-    titled = _holders(_tagged(nodes, "h1") or _tagged(nodes, "h2")[:1])
-    with_prose = _holders(
-        node
-        for node in _tagged(nodes, "")
-        if node.link_chars < _MENU_SHARE * node.chars
-        and (node.parent.tag == "p" or node.chars >= _SENTENCE_CHARS)
-    )
-
-    def is_menu(node: Node) -> bool:
-        if node.links < _MENU_LINKS:
-            return node.tag in _BOXES and node.link_chars == node.chars and node not in titled
-        return node.tag not in _PROSE | _LANDMARKS and node.link_chars >= _MENU_SHARE * node.chars
-
-    return {node for node in nodes[1:] if node.links and node not in with_prose and is_menu(node)}
-
-
-def _without_furniture(nodes: list[Node], menus: set[Node]) -> list[Node]:
-    kept = {nodes[0]: None}
-    for node in nodes[1:]:
-        if node.parent in kept and not node.furniture and node not in menus:
-            kept[node] = None
-    return list(kept)
-
-
 def _running_text(nodes: list[Node]) -> set[Node]:
     """Headings and, below the body, all prose and the listings that stand among paragraphs."""
-    with_paragraphs = {paragraph.parent for paragraph in _tagged(nodes, "p")}
+    with_paragraphs = {paragraph.parent for paragraph in tagged(nodes, "p")}
     inner = [node for node in nodes if node.parent is not nodes[0]]
     headings = {node for node in nodes if node.tag in HEADINGS}
     listings = {node for node in inner if node.tag in _LISTINGS and node.parent in with_paragraphs}
-    return headings | listings | {node for node in inner if node.tag in _PROSE}
+    return headings | listings | {node for node in inner if node.tag in PROSE}
 
 
 def _further_sections(
@@ -142,9 +98,9 @@ def _further_sections(
 ) -> set[Node]:
     """Siblings of the path with its tag and classes, a dense paragraph or listing, and no menu."""
     makes = {(node.parent, node.tag, node.classes) for node in path[:-2]}
-    sections = {paragraph.parent for paragraph in _tagged(dense, "p")}
+    sections = {paragraph.parent for paragraph in tagged(dense, "p")}
     sections |= {node.parent for node in nodes if node.tag in _LISTINGS}
-    sidebars = _holders(menu for menu in menus if menu.links >= _MENU_LINKS)
+    sidebars = holders(menu for menu in menus if menu.links >= MENU_LINKS)
     return {node for node in sections - sidebars if (node.parent, node.tag, node.classes) in makes}
 
 
@@ -156,8 +112,8 @@ def _candidates(
     They lie in the titled article or the main part, if the page marks one; else in the smallest
     element around the title whose text can rival the densest of the page.
     """
-    titles = _tagged(nodes, "h1")
-    scope = _tagged(_holders(titles), "article") or list(filter(sums.get, _tagged(nodes, "main")))
+    titles = tagged(nodes, "h1")
+    scope = tagged(holders(titles), "article") or list(filter(sums.get, tagged(nodes, "main")))
     if titles and not scope:
         best = defaultdict(float, sums)
         best[titles[0]] = 0
@@ -178,26 +134,12 @@ def _composite_density(node: Node, body: Node) -> float:
     if not node.chars:
         return 0.0
     tags, links, link_chars = node.tags or 1, node.links or 1, node.link_chars or 1
-    plain_chars = node.chars - node.link_chars or 1
+    plain_chars = node.plain_chars or 1
     linkiness = node.chars / plain_chars * link_chars + body.link_chars / body.chars * node.chars
     purity = node.chars / link_chars * tags / links
     return node.chars / tags * math.log(purity, math.log(linkiness + math.e))
 
 
-def _tagged(nodes: Iterable[Node], tag: str) -> list[Node]:
-    return [node for node in nodes if node.tag == tag]
-
-
-def _holders(nodes: Iterable[Node]) -> set[Node]:
-    """The `nodes` and all that enclose one."""
-    holders = set()
-    for node in nodes:
-        while node and node not in holders:
-            holders.add(node)
-            node = node.parent
-    return holders
-
-
 def _path_to_body(node: Node | None) -> Iterator[Node]:
     while node:
         yield node

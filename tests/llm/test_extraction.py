@@ -50,6 +50,55 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- x -->{LAYOUTS[layout]}") == ARTICLE
 
 
+FURNITURE = {
+    "sign-up box": f"<div><p>{JUNK[:90]}</p><form><input><button>Go</button></form></div>",
+    "consent box": f"<div><div>{JUNK[:200]}</div><div><button>Accept</button></div></div>",
+    "labelled advert": f"<div><small>Advertisement</small><p>{JUNK[:90]}</p></div>",
+    "advert with a prompt": f'<div>{JUNK[:90]}. <a href="/">Order now</a></div>',
+    "copyright line": f"<div><p>&copy; 2025 {JUNK[:200]}</p></div>",
+}
+POSTS = {
+    "dated": f"<div><div>Someone, 3 May</div><p>{JUNK}</p></div>",
+    "with a reply link": f'<li><b>Someone</b><p>{JUNK}</p><a href="#r">Reply</a>',
+    "teasers": f'<div><h4><a href="/">{JUNK[:40]}</a></h4><p>{JUNK[:300]}</p></div>',
+}
+LOOKALIKES = {
+    "code with a button": ("<div><pre>x = 1</pre><button>Copy</button></div>", ["x = 1"]),
+    "checklist": ("<div><input type=checkbox> Buy milk</div>", ["Buy milk"]),
+    "on adverts": ("<p>Advertisement: a history</p>", ["Advertisement: a history"]),
+    "closing link": ('<div>It rained. See <a href="/">why</a></div>', ["It rained. See why"]),
+    "timeline": (f"<div><div>3 May</div><p>{SECOND}</p></div>" * 2, ["3 May", SECOND] * 2),
+}
+
+
+@pytest.mark.parametrize("kind", FURNITURE)
+def test_furniture_without_a_name_is_told_by_its_make(kind):
+    assert main_text(f"<div>{BODY}{FURNITURE[kind]}</div>{FURNITURE[kind]}") == ARTICLE
+
+
+@pytest.mark.parametrize("kind", LOOKALIKES)
+def test_parts_of_an_article_that_resemble_furniture_stay(kind):
+    markup, blocks = LOOKALIKES[kind]
+    assert main_text(f"<div>{BODY}{markup}</div>") == "\n".join([ARTICLE, *blocks])
+
+
+@pytest.mark.parametrize("kind", POSTS)
+def test_a_long_thread_does_not_outweigh_a_short_untitled_article(kind):
+    thread = f"<div><h3>Further voices</h3><div>{POSTS[kind] * 20}</div></div>"
+    assert main_text(f"<div><p>{FIRST}</p></div>{thread}") == FIRST
+
+
+def test_a_thread_that_follows_no_article_is_the_content():
+    page = f"{FURNITURE['consent box']}<div>{POSTS['dated'] * 3}</div>"
+    assert main_text(page).split("\n").count(JUNK) == 3
+
+
+def test_the_name_of_the_site_is_no_title():
+    page = f"<div><h1>Some Site</h1>A motto</div><ul>{LINKS}</ul><div><p>{FIRST}</p></div>"
+    assert main_text(page) == FIRST
+    assert main_text(f"<div><h1>Rain</h1></div><ul>{LINKS}</ul><p>{FIRST}</p>") == f"Rain\n{FIRST}"
+
+
 def test_the_threshold_admits_dense_neighbours_only():
     first, second = f"<div><p>{FIRST}</p><p>{FIRST}</p></div>", f"<div><p>{SECOND}</p></div>"
     sparse = '<div><div>Top</div><div><a href="/">Home</a></div></div>'
@@ -78,13 +127,15 @@ def test_references_white_space_and_inline_markup():
 
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + BODY) == ARTICLE
+    assert main_text(f"<div>{BODY}</div><div>{POSTS['dated'] * 10_000}</div>") == ARTICLE
     assert main_text(f"<p>{FIRST}" * 20_000) == "\n".join([FIRST] * 20_000)
 
 
 MARKUP = "< > </ <![ <!-- --> & &#x <p> </p> <div </div> <a href=x> <li> <h1> <svg> <nav> <main> x"
+ODD_MARKUP = [" ", "<a href=x>", "<div>", "<input>", "©", LINKS, "&#" + "9" * 5000]
 
 
-@given(st.lists(st.sampled_from([*MARKUP.split(), " ", "<a href=x>", "&#" + "9" * 5000])))
+@given(st.lists(st.sampled_from([*MARKUP.split(), *ODD_MARKUP])))
 @settings(deadline=None, max_examples=500)
 def test_broken_markup_gives_tidy_blocks(pieces):
     text = main_text("".join(pieces))
