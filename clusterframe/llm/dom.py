@@ -62,6 +62,8 @@ _COMMENTS_HEADING = re.compile(
 
 # Classes such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+# In "css-1ad3f", unlike "ad300x250", letters come together by chance.
+_GENERATED = re.compile(r"(?<![A-Za-z\d])[A-Za-z\d]*\d(?!x\d)[a-z][A-Za-z\d]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -247,4 +249,5 @@ def _is_hidden(attributes: dict) -> bool:
 
 def _name_words(attributes: dict) -> set[str]:
     names = " ".join(filter(None, (attributes.get("class"), attributes.get("id"))))
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
+    telling = _GENERATED.sub("", _DESCRIPTIVE.sub("", names))
+    return {word.lower() for word in _NAME_WORD.findall(telling)}

@@ -70,13 +70,14 @@ def main_text(html: str) -> str:
     core = max(_candidates(nodes, sums, density), key=sums.__getitem__)
     path = list(_path_to_body(core))
     threshold = min(density[node] for node in path)
-    core = next((node for node in path if node.tag == "article"), core)
+    running = _running_text(nodes)
+    core = _whole(path, nodes, running - titled)
     path = path[path.index(core) :]
     top = next((node for node in path if node in titled or node.tag in LANDMARKS), body)
 
     around, selected = set(path[1 : path.index(top) + 1]), {core}
     dense = {node for node in nodes if density[node] >= threshold}
-    fitting = dense | _running_text(nodes) | _further_sections(nodes, path, dense, menus)
+    fitting = dense | running | _further_sections(nodes, path, dense, menus)
     for node in nodes:
         beside_path = node.parent in around and node not in around
         if node.parent in selected or (beside_path and node in fitting):
@@ -84,6 +85,16 @@ def main_text(html: str) -> str:
     return "\n".join(node.text for node in nodes if node.text and node in selected)
 
 
+def _whole(path: list[Node], nodes: list[Node], running: set[Node]) -> Node:
+    """The article, or else the listing in `running` text, of which the core is only a part.
+
+    A table that holds paragraphs is no such listing, as it may lay out the page.
+    """
+    rows_only = running - holders(tagged(nodes, "p"))
+    listings = [node for node in path if node.tag in _LISTINGS and node in rows_only]
+    return (tagged(path, "article") or listings[-1:] or path)[0]
+
+
 def _running_text(nodes: list[Node]) -> set[Node]:
     """Headings and, below the body, all prose and the listings that stand among paragraphs."""
     with_paragraphs = {paragraph.parent for paragraph in tagged(nodes, "p")}

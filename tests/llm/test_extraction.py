@@ -24,6 +24,8 @@ LAYOUTS = {
     "site name as heading": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div>{JUNK[:150]}</div>"
     f"<div>{BODY.replace('h1', 'h2')}</div>",
     "misleading name": f'<div class="page sidebar-left">{BODY.replace("h1", "h2")}</div>',
+    "generated names": f'<div class="css-1ad3f">{BODY}<div class="ad300x250">{JUNK}</div></div>'
+    f'<div class="sidebar2">{JUNK * 3}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "table without headings": f"<table><tr><td>{LINKS.replace('li>', 'b>')}"
     f"<td>{BODY.replace('h1', 'p')}<tr><td>Imprint</table>",
@@ -120,6 +122,11 @@ def test_a_table_among_paragraphs_stays_beside_a_denser_quotation():
     assert main_text(page) == "\n".join([TITLE, THIRD, *[FIRST] * 3, "1", "2"])
 
 
+def test_a_table_stays_whole_if_one_row_is_the_densest_part():
+    page = f"<div><h1>{TITLE}</h1><p>{THIRD}</p><table><tr><td>1<td>{FIRST}<tr><td>2</table></div>"
+    assert main_text(page) == "\n".join([TITLE, THIRD, "1", FIRST, "2"])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#xE9; un<b>broken</b> <a href=x>link</a> &amp;amp;"
     assert main_text(page) == "a&b <i> éé unbroken link &amp;"
