@@ -17,6 +17,9 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _LINE_BREAKS = frozenset(["br", "hr"])
 
+# The elements, and the roles of the same names, that mark the content of a page.
+LANDMARKS = frozenset(["article", "main"])
+
 # HTML elements without content, and those whose content is no prose.
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _SILENT = frozenset(
@@ -54,12 +57,6 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     sidebar signup social subscribe toolbar topbar widget""".split()
 )
 
-# Headings, in English, German, French and Spanish, with which a part for reader comments begins.
-_COMMENTS_HEADING = re.compile(
-    r"\d* ?(reader )?(comments|replies|responses|kommentare|commentaires|comentarios)[ (\d):]*",
-    re.IGNORECASE,
-)
-
 # Classes such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 # In "css-1ad3f", unlike "ad300x250", letters come together by chance.
@@ -104,6 +101,7 @@ def parse_page(html: str) -> list[Node]:
         builder.close()
     builder.end_run()
     for node in builder.nodes[1:]:
+        node.tag = builder.landmarks.get(node, node.tag)
         node.parent.children.append(node)
     for node in reversed(builder.nodes[1:]):
         parent = node.parent
@@ -129,11 +127,6 @@ def holders(nodes: Iterable[Node]) -> set[Node]:
     return found
 
 
-def title_holders(nodes: list[Node]) -> set[Node]:
-    """All that hold a main heading or, on a page without one, the first heading of level two."""
-    return holders(tagged(nodes, "h1") or tagged(nodes, "h2")[:1])
-
-
 class _TreeBuilder(HTMLParser):
     """Inline elements make no nodes: they only decide whether text is a link, or is shown."""
 
@@ -142,6 +135,7 @@ class _TreeBuilder(HTMLParser):
         self.current = Node("body", None)
         self.nodes = [self.current]
         self.open_tags = Counter()
+        self.landmarks: dict[Node, str] = {}
         self.run: list[str] = []
         self.run_links = self.run_link_chars = 0
         self.last_plain = ""
@@ -196,8 +190,6 @@ class _TreeBuilder(HTMLParser):
             if node.link_chars and not text.endswith(SENTENCE_ENDS):
                 node.prompts = self.last_plain.rstrip().endswith(SENTENCE_ENDS)
             self.nodes.append(node)
-            if self.current.tag in HEADINGS and self.nodes[-3] is self.current.parent:
-                self.current.parent.suspect |= bool(_COMMENTS_HEADING.fullmatch(text))
         self.run, self.run_links, self.run_link_chars, self.last_plain = [], 0, 0, ""
 
     def _open_block(self, tag: str, attributes: dict) -> None:
@@ -212,7 +204,9 @@ class _TreeBuilder(HTMLParser):
         node.suspect = tag == "form" or (tag == "header" and not in_article)
         if attributes:
             node.classes = attributes.get("class") or ""
-            node.furniture |= attributes.get("role") in _FURNITURE_ROLES or _is_hidden(attributes)
+            if (role := attributes.get("role")) in LANDMARKS:
+                self.landmarks[node] = role
+            node.furniture |= role in _FURNITURE_ROLES or _is_hidden(attributes)
             words = _name_words(attributes) if tag not in HEADINGS else set()
             is_page_header = "header" in words and words.isdisjoint(["article", "entry", "post"])
             node.suspect |= not words.isdisjoint(_FURNITURE_WORDS)
@@ -249,5 +243,8 @@ def _is_hidden(attributes: dict) -> bool:
 
 def _name_words(attributes: dict) -> set[str]:
     names = " ".join(filter(None, (attributes.get("class"), attributes.get("id"))))
+    # A label of several words may be a title.
+    if (label := attributes.get("aria-label") or "").isalpha():
+        names += f" {label}"
     telling = _GENERATED.sub("", _DESCRIPTIVE.sub("", names))
     return {word.lower() for word in _NAME_WORD.findall(telling)}

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterframe.llm.dom import HEADINGS, Node, holders, parse_page, tagged
+from clusterframe.llm.dom import HEADINGS, LANDMARKS, Node, holders, parse_page, tagged
 from clusterframe.llm.furniture import (
-    LANDMARKS,
     MENU_LINKS,
     PROSE,
     find_menus,
@@ -78,6 +77,8 @@ def main_text(html: str) -> str:
     around, selected = set(path[1 : path.index(top) + 1]), {core}
     dense = {node for node in nodes if density[node] >= threshold}
     fitting = dense | running | _further_sections(nodes, path, dense, menus)
+    if top.chars < body.chars:
+        fitting |= holders(tagged(nodes, "h1"))
     for node in nodes:
         beside_path = node.parent in around and node not in around
         if node.parent in selected or (beside_path and node in fitting):

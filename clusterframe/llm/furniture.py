@@ -9,11 +9,10 @@ from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from itertools import pairwise
 
-from clusterframe.llm.dom import HEADINGS, SENTENCE_ENDS, Node, holders, tagged, title_holders
+from clusterframe.llm.dom import HEADINGS, LANDMARKS, SENTENCE_ENDS, Node, holders, tagged
 
-# Runs of text and the elements that hold one, and the elements that mark the content of a page.
+# Runs of text and the elements that hold one.
 PROSE = HEADINGS | {"", "blockquote", "p", "pre"}
-LANDMARKS = {"article", "main"}
 
 # Any other element is a menu if it has so many links, such a share of link text, and no sentence.
 MENU_LINKS = 3
@@ -33,6 +32,12 @@ _LABEL = re.compile(
     r"|©|Copyright (©|\(c\)|\d{4})"
 )
 
+# Headings, in English, German, French and Spanish, with which a part for reader comments begins.
+_COMMENTS_HEADING = re.compile(
+    r"\d* ?(reader )?(comments|replies|responses|kommentare|commentaires|comentarios)[ (\d):]*",
+    re.IGNORECASE,
+)
+
 # The elements that make up a reader's post and its byline, which holds a link or a date.
 _POSTS = _BOXES | {"article", "li"}
 _BYLINES = {"", "div", "footer", "header", "p"}
@@ -42,11 +47,14 @@ _DATE = re.compile(r"\d\W+\w")
 def mark_furniture(nodes: list[Node]) -> None:
     """Settle which nodes are furniture, and count their text as link text in all that hold them.
 
-    A suspect is furniture unless it seems to enclose the article.
+    A suspect is furniture unless it seems to enclose the article or to be its header.
     """
-    body, titled = nodes[0], title_holders(nodes)
+    body, titled = nodes[0], _title_holders(nodes)
     marked = holders(tagged(nodes, "main")) | (holders(tagged(nodes, "article")) & titled)
-    for node in nodes:
+    marked |= {node for node in holders(tagged(nodes, "h1")[-1:]) if _heads_text(node, body)}
+    for node in _announced_comments(nodes):
+        node.suspect = True
+    for node in nodes[1:]:
         if node.suspect and node not in marked:
             node.furniture |= node not in titled or 2 * node.chars < body.chars
     for node in {*_notices(nodes)} - titled - marked | {*_mastheads(nodes)} - marked:
@@ -62,7 +70,7 @@ def mark_furniture(nodes: list[Node]) -> None:
 
 def find_menus(nodes: list[Node]) -> set[Node]:
     """The elements that hold many links but no prose, and the boxes that hold nothing but links."""
-    titled = title_holders(nodes)
+    titled = _title_holders(nodes)
     with_prose = holders(
         node
         for node in tagged(nodes, "")
@@ -87,6 +95,39 @@ def without_furniture(nodes: list[Node], menus: Container[Node] = ()) -> list[No
     return list(kept)
 
 
+def _title_holders(nodes: list[Node]) -> set[Node]:
+    return holders(tagged(nodes, "h1") or tagged(nodes, "h2")[:1])
+
+
+def _parts(node: Node) -> list[Node]:
+    """The children that show any text."""
+    return [child for child in node.children if child.chars]
+
+
+def _heads_text(header: Node, body: Node) -> bool:
+    """Whether a suspect without a menu leads straight to a paragraph, in a part of the page."""
+    if not header.suspect or header.links >= MENU_LINKS or header.parent.chars == body.chars:
+        return False
+    following = dict(pairwise(_parts(header.parent))).get(header, header)
+    while following.tag in _BOXES and not (following.suspect or following.furniture):
+        following = _parts(following)[0]
+    return following.tag == "p"
+
+
+def _announced_comments(nodes: list[Node]) -> Iterator[Node]:
+    """An element that a heading for comments opens, or else that heading and the boxes after it."""
+    runs = (run for run in tagged(nodes, "") if run.parent.tag in HEADINGS)
+    headings = {run.parent for run in runs if _COMMENTS_HEADING.fullmatch(run.text)}
+    for parent in {heading.parent for heading in headings}:
+        parts, in_thread = _parts(parent), False
+        if parts[0] in headings:
+            yield parent
+        for part, following in pairwise(parts):
+            in_thread = (in_thread or part in headings) and following.tag in _POSTS | {"ol"}
+            if in_thread:
+                yield from (part, following)
+
+
 def _notices(nodes: list[Node]) -> Iterator[Node]:
     """Small boxes with a control, an advert's label, a copyright line or a closing prompt.
 
@@ -111,7 +152,7 @@ def _notices(nodes: list[Node]) -> Iterator[Node]:
 def _mastheads(nodes: list[Node]) -> Iterator[Node]:
     """A short name in a box of its own before the first menu, among the page's outermost boxes."""
     outermost = nodes[0]
-    while len(parts := [child for child in outermost.children if child.chars]) == 1:
+    while len(parts := _parts(outermost)) == 1:
         outermost = parts[0]
     if outermost.tag in LANDMARKS or any(part.tag in PROSE for part in parts):
         return
@@ -119,7 +160,7 @@ def _mastheads(nodes: list[Node]) -> Iterator[Node]:
         if following.links >= MENU_LINKS and not following.plain_chars:
             name = box
             while name.tag:
-                name = next(child for child in name.children if child.chars)
+                name = _parts(name)[0]
             if box.chars <= _MASTHEAD_CHARS and len(name.text.split()) <= _NAME_WORDS:
                 yield box
             return
@@ -137,7 +178,9 @@ def _threads(nodes: list[Node]) -> Iterator[Node]:
     for node in nodes[1:]:
         if node.parent in inside:
             inside.add(node)
-        elif _is_post(node, with_byline):
+        # Inside a text, posts are known only as nested articles, which is how HTML marks comments.
+        is_post = node.tag == "article" if node.parent in inside else _is_post(node, with_byline)
+        if is_post and len(node.children) > 1:
             first, second = node.children[:2]
             threads[node.parent, node.tag, node.classes, first.tag, second.tag].append(node)
 
@@ -153,7 +196,7 @@ def _threads(nodes: list[Node]) -> Iterator[Node]:
 
 def _is_post(node: Node, with_byline: set[Node]) -> bool:
     """Whether the node begins or ends with a byline, or is a summary under a linked heading."""
-    if node.tag not in _POSTS or len(node.children) < 2:
+    if node.tag not in _POSTS or not node.children:
         return False
     first, last = node.children[0], node.children[-1]
     if first.tag in HEADINGS:

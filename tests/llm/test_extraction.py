@@ -41,6 +41,12 @@ LAYOUTS = {
     "wrapped in a form": f'<form id="page"><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>',
     "own header": f"<article><header><h1>{TITLE}</h1></header><section><p>{FIRST}</section>"
     f"<section><p>{SECOND}<p>{THIRD}</section></article><article><p>{JUNK * 4}</p></article>",
+    "header in a box": f'<nav>{LINKS}</nav><div><div class="story-header"><h1>{TITLE}</h1></div>'
+    f"<div><p>{FIRST}<p>{SECOND}<p>{THIRD}</div></div>",
+    "main by role": f"<div role=main>{BODY.replace('h1', 'p')}</div><div>{f'<p>{JUNK}' * 9}</div>",
+    "labelled": f'<article>{BODY}<div aria-label="Advertisement">{JUNK}</div></article>',
+    "nested articles": f"<article>{BODY}{f'<article><b>Someone</b><p>{JUNK}</article>' * 2}",
+    "comments after a heading": f"<div>{BODY}<h3>Comments</h3>{f'<div>{JUNK}</div>' * 2}</div>",
     "hidden": f'<div>{BODY}<p hidden>{JUNK}</p><span style="display: none">{JUNK}</span></div>',
     "breaks": f'<div><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br>{THIRD}<a href="/cut',
 }
@@ -69,6 +75,7 @@ LOOKALIKES = {
     "checklist": ("<div><input type=checkbox> Buy milk</div>", ["Buy milk"]),
     "on adverts": ("<p>Advertisement: a history</p>", ["Advertisement: a history"]),
     "closing link": ('<div>It rained. See <a href="/">why</a></div>', ["It rained. See why"]),
+    "on comments": (f"<h2>Comments</h2><p>{SECOND}</p>", ["Comments", SECOND]),
     "timeline": (f"<div><div>3 May</div><p>{SECOND}</p></div>" * 2, ["3 May", SECOND] * 2),
 }
 
@@ -101,6 +108,11 @@ def test_the_name_of_the_site_is_no_title():
     assert main_text(f"<div><h1>Rain</h1></div><ul>{LINKS}</ul><p>{FIRST}</p>") == f"Rain\n{FIRST}"
 
 
+def test_a_short_title_stays_although_its_header_is_not_dense():
+    page = f"<nav>{LINKS}</nav><div><header><h1>Io</h1></header><div><p>{FIRST}</p></div></div>"
+    assert main_text(page) == f"Io\n{FIRST}"
+
+
 def test_the_threshold_admits_dense_neighbours_only():
     first, second = f"<div><p>{FIRST}</p><p>{FIRST}</p></div>", f"<div><p>{SECOND}</p></div>"
     sparse = '<div><div>Top</div><div><a href="/">Home</a></div></div>'
@@ -139,10 +151,11 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 
 
 MARKUP = "< > </ <![ <!-- --> & &#x <p> </p> <div </div> <a href=x> <li> <h1> <svg> <nav> <main> x"
-ODD_MARKUP = [" ", "<a href=x>", "<div>", "<input>", "©", LINKS, "&#" + "9" * 5000]
+FURNITURE_MARKUP = "<div> <header> <article> <input> <h3> </h3> Comments ©"
+PIECES = [*MARKUP.split(), *FURNITURE_MARKUP.split(), " ", "<a href=x>", LINKS, "&#" + "9" * 5000]
 
 
-@given(st.lists(st.sampled_from([*MARKUP.split(), *ODD_MARKUP])))
+@given(st.lists(st.sampled_from(PIECES)))
 @settings(deadline=None, max_examples=500)
 def test_broken_markup_gives_tidy_blocks(pieces):
     text = main_text("".join(pieces))
