@@ -67,9 +67,9 @@ def normal_vector(id_col: str, dim: int, seed: int) -> Column:
     return vector_by_axis(dim, normal)
 
 
-def uniform_array(ids: np.ndarray, seed: int) -> np.ndarray:
-    """`uniform` for a batch of ids inside a task."""
-    start = _hash_longs(np.array([seed], np.int64), np.array([_SPARK_HASH_SEED], np.uint64))
+def uniform_array(ids: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
+    """`uniform` for a batch of ids inside a task; a column of seeds gives one row of draws each."""
+    start = _hash_longs(np.array(seed, np.int64, ndmin=1), np.array([_SPARK_HASH_SEED], np.uint64))
     return ((_hash_longs(ids, start) >> (64 - _DRAW_BITS)) + 0.5) / 2**_DRAW_BITS
 
 

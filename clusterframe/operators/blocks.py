@@ -29,7 +29,7 @@ from clusterframe.model import Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
 from clusterframe.operators.scoring import MATCH
 from clusterframe.operators.validation import usable_weight
-from clusterframe.session import session_defaults
+from clusterframe.session import session_defaults, session_settings
 from clusterframe.sources.small import collect_model, max_broadcast_rows
 
 # Rows that hold blocks would fill Arrow batches of 64 MB; small ones reach Python twice as fast.
@@ -122,6 +122,14 @@ class PointBlocks:
         """Refuse random draws on points that were packed without ids; all would draw alike."""
         require(self.has_ids, "random draws need points that were packed with an id_col")
 
+    def of_groups(self, groups: Iterable[int]) -> DataFrame:
+        """The cached blocks of the given groups."""
+        wanted = set(groups)
+        require(wanted <= self.sizes.keys(), f"no points in groups {wanted - self.sizes.keys()}")
+        if len(wanted) == len(self.sizes):
+            return self.frame
+        return self.frame.where(f"`group` IN ({', '.join(map(str, wanted))})")
+
     def scan(
         self,
         groups: Iterable[int],
@@ -141,10 +149,10 @@ class PointBlocks:
                 gc.freeze()
             return task(map(packing.unpack, packing.each_row(batches)))
 
-        summaries = self._of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
+        summaries = self.of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
         result = merge(summaries) if merge else summaries
-        settings = _SMALL_BATCHES | _NO_REPLANNING if result is summaries else _SMALL_BATCHES
-        with session_defaults(self.spark, settings):
+        planning = _NO_REPLANNING if result is summaries else {}
+        with session_settings(self.spark, _SMALL_BATCHES), session_defaults(self.spark, planning):
             return result.toArrow()
 
     def totals(self, measures: Sequence[Measure]) -> list[np.ndarray]:
@@ -185,7 +193,7 @@ class PointBlocks:
                 yield assigned.append_column("dist2", dist2)
 
         schema = StructType([*self.kept, MATCH["cluster_id"], MATCH["dist2"]])
-        return self._of_groups([group]).mapInArrow(nearest_centroids, schema)
+        return self.of_groups([group]).mapInArrow(nearest_centroids, schema)
 
     def cross_tabulate(self, models: Sequence[Centroids], group: int = WHOLE_TABLE) -> DataFrame:
         """(clusters, n): the number of points in each combination of one cluster per model."""
@@ -198,7 +206,7 @@ class PointBlocks:
                 yield pa.record_batch({"clusters": from_matrix(combinations), "n": n})
 
         schema = "clusters array<long>, n long"
-        counts = self._of_groups([group]).mapInArrow(count_combinations, schema)
+        counts = self.of_groups([group]).mapInArrow(count_combinations, schema)
         return counts.groupBy("clusters").agg(F.sum("n").alias("n"))
 
     @classmethod
@@ -210,13 +218,6 @@ class PointBlocks:
             frame.unpersist()
             raise
 
-    def _of_groups(self, groups: Iterable[int]) -> DataFrame:
-        wanted = set(groups)
-        require(wanted <= self.sizes.keys(), f"no points in groups {wanted - self.sizes.keys()}")
-        if len(wanted) == len(self.sizes):
-            return self.frame
-        return self.frame.where(f"`group` IN ({', '.join(map(str, wanted))})")
-
 
 def slots_by_group(requests: Sequence) -> dict[int, list[int]]:
     """The positions of the requests, by their `group`."""

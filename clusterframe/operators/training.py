@@ -1,13 +1,14 @@
-"""Lloyd and mini-batch training, with one scan of the cached points per update.
+"""Lloyd and mini-batch training, with at most one scan of the cached points per update.
 
 The scan that scores a model also yields the sums for its next update, so the cost history and the
-stop rule cost nothing extra. Any number of runs advance together in the same scans.
+stop rule cost nothing extra. Any number of runs advance together in the same scans. Mini-batch
+updates that need no cost read only their batches, several of which one scan draws ahead.
 """
 
 import logging
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from clusterframe.errors import require
 from clusterframe.functions.draws import DEFAULT_SEED
 from clusterframe.functions.packing import WHOLE_TABLE
 from clusterframe.model import NEVER, ON_COST, Centroids, StopRule, require_same_dim
+from clusterframe.operators.batches import Batch, DrawnBatches
 from clusterframe.operators.blocks import Measure, PointBlocks
 from clusterframe.operators.totals import ClusterTotals
 from clusterframe.operators.updates import batch_seed
@@ -115,6 +117,10 @@ class Run(ABC):
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
         """Either finish, by setting `fit`, or make the next update."""
 
+    def coming_batches(self) -> Iterator[Batch | None]:
+        """For the next scan and those after it, the batch that will do; None if no batch will."""
+        yield None
+
     @property
     def _newest(self) -> np.ndarray:
         return self._recent[-1]
@@ -185,19 +191,23 @@ class MiniBatchRun(Run):
 
     def measures(self) -> dict[str, Measure]:
         measure, wanted = partial(ClusterTotals.measure, self.group), {}
-        is_last = self._updates == self._iterations
-        if not is_last:
+        if self._updates < self._iterations:
             seed = batch_seed(self._seed, self._updates + 1)
             wanted["batch"] = measure(self._newest, fraction=self._fraction, seed=seed)
-        if self._is_tested:
+        if self._is_tested(self._updates):
             wanted["trailing"] = measure(self._trailing, with_sums=False)
-        if self._is_tested or self._trace or is_last:
+        if self._needs_cost(self._updates):
             wanted["all"] = measure(self._newest, with_sums=False)
         return wanted
 
+    def coming_batches(self) -> Iterator[Batch | None]:
+        for done in range(self._updates, self._iterations + 1):
+            batch = Batch(self.group, self._fraction, batch_seed(self._seed, done + 1))
+            yield None if self._needs_cost(done) else batch
+
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
         reason = None
-        if self._is_tested:
+        if self._is_tested(self._updates):
             costs = measured["trailing"].cost, measured["all"].cost
             reason = self._stop.reason(self._updates, self._trailing, self._newest, *costs)
         if "all" in measured:
@@ -208,10 +218,12 @@ class MiniBatchRun(Run):
             damping = np.sqrt(self._n_seen + 1)[:, None]
             self._move_to(old + (batch.means(old) - old) / damping, batch.counts.sum())
 
-    @property
-    def _is_tested(self) -> bool:
-        is_due = self._stop.on_movement or self._stop.tests_cost(self._updates)
-        return is_due and self._updates > self._recent.maxlen
+    def _is_tested(self, updates: int) -> bool:
+        is_due = self._stop.on_movement or self._stop.tests_cost(updates)
+        return is_due and updates > self._recent.maxlen
+
+    def _needs_cost(self, updates: int) -> bool:
+        return self._trace or updates == self._iterations or self._is_tested(updates)
 
     @property
     def _trailing(self) -> np.ndarray:
@@ -224,11 +236,17 @@ def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
         require_same_dim(blocks.dim, run.start.dim)
         if run.is_random:
             blocks.require_ids()
-    while running := [run for run in runs if not run.fit]:
-        wanted = [run.measures() for run in running]
-        totals = iter(blocks.totals([measure for named in wanted for measure in named.values()]))
-        for run, named in zip(running, wanted):
-            run.advance({name: ClusterTotals.read(next(totals)) for name in named})
+    with DrawnBatches(blocks) as drawn:
+        while running := [run for run in runs if not run.fit]:
+            wanted = [run.measures() for run in running]
+            measures = [measure for named in wanted for measure in named.values()]
+            batches = [next(run.coming_batches()) for run in running]
+            if all(batches) and not drawn.holds(batches):
+                drawn.draw(filter(all, zip(*(run.coming_batches() for run in running))))
+            at_hand = drawn.holds(batches)
+            totals = iter(drawn.totals(batches, measures) if at_hand else blocks.totals(measures))
+            for run, named in zip(running, wanted):
+                run.advance({name: ClusterTotals.read(next(totals)) for name in named})
     return [run.fit for run in runs]
 
 
@@ -261,7 +279,11 @@ def fit_minibatch(
     id_col: str = "id",
     features_col: str = "features",
 ) -> Fit:
-    """Train from the given centroids on random batches; see `MiniBatchRun`."""
+    """Train from the given centroids on random batches; see `MiniBatchRun`.
+
+    A cost is always that of all points, so small batches save the most with `stop=None` or a rule
+    that checks seldom, and without `track_cost`.
+    """
     start = Centroids.of(centroids)
     run = MiniBatchRun(start, iterations, stop, WHOLE_TABLE, track_cost, fraction, patience, seed)
     with PointBlocks.pack(points, features_col, id_col if run.is_random else None) as blocks:

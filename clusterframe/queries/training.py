@@ -67,6 +67,14 @@ def fit_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.to_frame(spark).select("cluster_id", "centroid", "n_seen", "updates", "cost")
 
 
+def fit_small_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to forty updates on a hundredth of the points each, with a cost test after every tenth."""
+    points, start = _points_and_start(spark, data_dir)
+    seldom = StopRule(check_every=10)
+    fit = training.fit_minibatch(points, start, 40, fraction=0.01, stop=seldom, id_col="point_id")
+    return fit.to_frame(spark).select("cluster_id", "centroid", "n_seen", "updates", "cost")
+
+
 def minibatch_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost on all points of the rough model and after each of ten mini-batch updates."""
     points, start = _points_and_start(spark, data_dir)

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from clusterframe.functions.draws import DEFAULT_SEED, uniform_array
+from clusterframe.operators.updates import batch_seed
 from tests.compare import assert_close
 
 
@@ -36,6 +38,19 @@ def lloyd(points, centroids, budget=1000):
     return centroids, budget
 
 
+def minibatch(ids, points, centroids, fraction, updates):
+    """The centroids, and the points that each has absorbed, after every update."""
+    centroids, seen = np.array(centroids, float), np.zeros(len(centroids), int)
+    for update in range(1, updates + 1):
+        batch = points[uniform_array(ids, batch_seed(DEFAULT_SEED, update)) < fraction]
+        cluster, _ = nearest(batch, centroids)
+        for own, count in zip(*np.unique(cluster, return_counts=True)):
+            seen[own] += count
+            pull = batch[cluster == own].mean(axis=0) - centroids[own]
+            centroids[own] += pull / (seen[own] + 1) ** 0.5
+        yield centroids.copy(), seen.copy()
+
+
 def assert_trained(points, seeds, centroids, updates=None, final_cost=None, budget=1000):
     """Lloyd updates lead from `seeds` to `centroids`."""
     expected, expected_updates = lloyd(points, seeds, budget)

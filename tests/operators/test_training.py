@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -106,6 +107,62 @@ def test_minibatch_training_equals_its_single_steps(spark):
         assert_close(step.cost, brute_force.cost(vectors, step.vectors))
 
 
+@pytest.fixture
+def blocks_with_reads(spark):
+    """Packed points, and a function that tells how many times over they have been read."""
+    count = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            count.add(sum(batch["size"].to_pylist()))
+            yield batch
+
+    with PointBlocks.pack(points_frame(spark, blobs(3000)), id_col="id", partitions=4) as blocks:
+        watched = blocks.frame.mapInArrow(counted, blocks.frame.schema)
+        yield replace(blocks, frame=watched), lambda: count.value / 3000
+
+
+@pytest.mark.parametrize(
+    ("fraction", "iterations", "stop", "whole_reads"),
+    [
+        (0.1, 10, None, 2),
+        (0.001, 10, None, 2),
+        (0.25, 8, None, 3),
+        (0.5, 4, None, 5),
+        (0.01, 12, StopRule(tol=1e-12, check_every=6), 3),
+        (0.1, 7, StopRule(tol=1e-12), 4),
+    ],
+)
+def test_batches_drawn_ahead_save_scans_and_change_nothing(
+    blocks_with_reads, fraction, iterations, stop, whole_reads
+):
+    (blocks, reads), vectors = blocks_with_reads, blobs(3000)
+    run = MiniBatchRun(Centroids.numbered(vectors[:4]), iterations, stop, fraction=fraction)
+    [fit] = train(blocks, [run])
+    assert (fit.updates, reads()) == (iterations, whole_reads)
+    steps = brute_force.minibatch(np.arange(3000), vectors, vectors[:4], fraction, iterations)
+    centroids, n_seen = list(steps)[-1]
+    assert_close(fit.centroids.vectors, centroids)
+    assert (fit.n_seen == n_seen).all()
+
+
+def test_runs_on_several_groups_draw_together_into_fewer_tasks(spark):
+    vectors, groups = blobs(3000), np.arange(3000) % 3
+    start, cached = Centroids.numbered(vectors[:4]), spark.sparkContext._jsc.getPersistentRDDs
+    settings = [(0, 0.1, 5), (0, 0.1, 3), (0, 0.05, 4), (2, 0.2, 5)]
+    runs = [MiniBatchRun(start, n, None, group, fraction=share) for group, share, n in settings]
+    points = points_frame(spark, vectors, site=groups)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    with PointBlocks.pack(points, id_col="id", group_col="site", partitions=tasks) as blocks:
+        before = set(cached())
+        fits = train(blocks, runs)
+        assert set(cached()) <= before
+    for (group, fraction, updates), fit in zip(settings, fits):
+        ids = np.flatnonzero(groups == group)
+        steps = brute_force.minibatch(ids, vectors[ids], start.vectors, fraction, updates)
+        assert_close(fit.centroids.vectors, list(steps)[-1][0])
+
+
 def test_minibatch_is_first_tested_after_the_patience(tiny):
     fit = fit_minibatch(tiny, Centroids.numbered(AFTER_ONE_UPDATE), fraction=1.0)
     assert (fit.updates, fit.stop_reason) == (5, "cost")
@@ -116,8 +173,9 @@ def test_random_batches_need_ids(tiny, tiny_seeds):
         train(blocks, [MiniBatchRun(tiny_seeds)])
 
 
-def test_an_empty_batch_changes_nothing(tiny, tiny_seeds):
-    fit = fit_minibatch(tiny, tiny_seeds, 2, fraction=1e-12)
+@pytest.mark.parametrize("updates", [2, 4], ids=["drawn one by one", "drawn ahead"])
+def test_an_empty_batch_changes_nothing(tiny, tiny_seeds, updates):
+    fit = fit_minibatch(tiny, tiny_seeds, updates, fraction=1e-12)
     assert (fit.centroids.vectors == tiny_seeds.vectors).all() and not fit.n_seen.any()
 
 
@@ -145,10 +203,11 @@ def test_a_large_unsplit_table_is_spread_over_the_cores(spark):
         assert blocks.sizes == {0: 150_000} and 2 * blocks.tasks >= cores
 
 
-def test_losing_the_cache_before_every_scan_changes_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("updates", [2, 3], ids=["drawn one by one", "drawn ahead"])
+def test_losing_the_cache_before_every_scan_changes_nothing(spark, monkeypatch, updates):
     def fit():
         with PointBlocks.pack(points_frame(spark, blobs(300)), id_col="id") as blocks:
-            trainer = partial(MiniBatchRun, iterations=2)
+            trainer = partial(MiniBatchRun, iterations=updates)
             return seed_and_train(blocks, Seeding("parallel", 4, 5, rounds=7), trainer)
 
     def scan_after_loss(blocks, *arguments, scan=PointBlocks.scan):

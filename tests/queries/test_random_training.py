@@ -2,8 +2,6 @@
 
 import numpy as np
 
-from clusterframe.functions.draws import uniform_array
-from clusterframe.operators.updates import batch_seed
 from clusterframe.queries import serving, training
 from tests import brute_force
 from tests.compare import assert_close
@@ -36,15 +34,23 @@ def test_minibatch_training_lowers_the_cost(spark, data_dir, points, start):
 
 def test_minibatch_history_follows_the_batches(spark, data_dir, points, start):
     costs = columns_of(training.minibatch_cost_history(spark, data_dir), "iteration")["cost"]
-    model, seen, expected = start.copy(), np.zeros(50), [brute_force.cost(points["x"], start)]
-    for update in range(1, 11):
-        batch = points["x"][uniform_array(points["point_id"], batch_seed(42, update)) < 0.1]
-        cluster, _ = brute_force.nearest(batch, model)
-        for own, count in zip(*np.unique(cluster, return_counts=True)):
-            seen[own] += count
-            model[own] += (batch[cluster == own].mean(axis=0) - model[own]) / (seen[own] + 1) ** 0.5
-        expected.append(brute_force.cost(points["x"], model))
-    assert_close(costs, expected)
+    steps = brute_force.minibatch(points["point_id"], points["x"], start, 0.1, 10)
+    models = [start, *(centroids for centroids, _ in steps)]
+    assert_close(costs, [brute_force.cost(points["x"], model) for model in models])
+
+
+def test_small_batches_are_followed_until_a_cost_test_fires(spark, data_dir, points, start):
+    got = columns_of(training.fit_small_batches(spark, data_dir), "cluster_id")
+    models, seen = zip(*brute_force.minibatch(points["point_id"], points["x"], start, 0.01, 40))
+
+    def stalls(updates):
+        old = brute_force.cost(points["x"], np.mean(models[updates - 4 : updates], axis=0))
+        return 1 - brute_force.cost(points["x"], models[updates - 1]) / old <= 1e-4
+
+    updates = next(filter(stalls, (10, 20, 30)), 40)
+    assert (got["updates"] == updates).all() and (got["n_seen"] == seen[updates - 1]).all()
+    assert_close(got["centroid"], models[updates - 1])
+    assert_close(got["cost"], brute_force.cost(points["x"], got["centroid"]))
 
 
 def test_model_of_a_tenth_is_scored_on_all_points(spark, data_dir, points, start):
