@@ -1,25 +1,34 @@
 """Numeric codes for text features: each value's rank in UTF-8 byte order.
 
-A dictionary grows with the data, so only its commonest entries are ever broadcast. When there are
-more, one shuffle join on the rarer values follows in the same scan. Only a value that has become
-hot since the dictionary was learned can skew it. In a table, adaptive execution splits its
-partition; in a stream, which has no adaptive execution, the value is salted.
+A dictionary grows with the data, so a value is looked up in up to three places, all in one scan:
+
+1. The commonest entries, or all of a small dictionary, are in a broadcast join.
+2. A feature with more entries is broadcast as sorted bytes with offsets, if those fit the bound on
+   bytes. Only the values that the join has missed are searched there, and no record is shuffled.
+3. Beyond that bound, a shuffle join finds the rarer values. Only one that has become hot since the
+   dictionary was learned can skew it. In a table, adaptive execution splits its partition; in a
+   stream, which has no adaptive execution, the value is salted.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from clusterframe.errors import require
+from clusterframe.functions import sorted_texts
+from clusterframe.functions.arrays import costly_udf
 from clusterframe.functions.vectors import quoted
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.sources.scratch import checkpointed
-from clusterframe.sources.small import collect_model, max_broadcast_rows
+from clusterframe.sources.small import collect_model, max_broadcast_bytes, max_broadcast_rows
 
 DICTIONARY_SCHEMA = "feature string, category string, code int, n bigint"
 
@@ -52,12 +61,14 @@ def collect_categories(counts: DataFrame) -> pa.Table | None:
 class Dictionary:
     """A `table` of (feature, category, code, n), and its `commonest` entries in memory.
 
-    `long_tailed` names the features that have further entries.
+    `long_tailed` names the features that have further entries. For those that fit the bound on
+    bytes, `compact` has all categories in the order of their codes.
     """
 
     table: DataFrame
     commonest: pa.Table
     long_tailed: tuple[str, ...] = ()
+    compact: Mapping[str, Broadcast] = field(default_factory=dict)
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
@@ -65,15 +76,19 @@ class Dictionary:
         entries = collect_categories(table)
         if entries is not None:
             return cls(table, entries)
-        sizes = table.groupBy("feature").agg(F.expr(f"sum({_ROOM}) AS room"), F.sum("n").alias("n"))
+        sizes = table.groupBy("feature").agg(
+            F.expr(f"sum({_ROOM}) AS room"),
+            F.sum(F.octet_length("category") + sorted_texts.OFFSET_BYTES).alias("bytes"),
+            F.sum("n").alias("n"),
+        )
         features = collect_model(sizes, "features").to_pylist()
         allowance = max_broadcast_rows(table.sparkSession) / len(features)
-        long_tailed = [feature["feature"] for feature in features if feature["room"] > allowance]
+        long_tailed = {row["feature"]: row["bytes"] for row in features if row["room"] > allowance}
         # Entries whose share of the records is at least their share of the allowance all fit in it.
         records = max(feature["n"] for feature in features)
         is_common = F.col("n") / records >= F.expr(_ROOM) / allowance
-        commonest = table.where(is_common | ~F.col("feature").isin(long_tailed)).toArrow()
-        return cls(table, commonest, tuple(long_tailed))
+        commonest = table.where(is_common | ~F.col("feature").isin(list(long_tailed))).toArrow()
+        return cls(table, commonest, tuple(long_tailed), _compact_features(table, long_tailed))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Self:
@@ -95,6 +110,14 @@ class Dictionary:
         )
         return cls(spark.createDataFrame(entries), entries)
 
+    def encode(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace each feature by its code, null where the value is null or has none."""
+        columns = [
+            f"{quoted(code_column(name) if name in features else name)} AS {quoted(name)}"
+            for name in records.columns
+        ]
+        return self.with_codes(records, features).selectExpr(*columns)
+
     def with_codes(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add each feature's `code_column`, null where the value is null or has no code."""
         for name in features:
@@ -102,15 +125,27 @@ class Dictionary:
             lookup = records.sparkSession.createDataFrame(entries.select(["category", "code"]))
             records = _look_up(records, _text(name), F.broadcast(lookup), code_column(name))
         for name in features:
-            if name in self.long_tailed:
-                records = self._with_rare_codes(records, name)
+            if name in self.compact:
+                records = self._search_rare_codes(records, name)
+            elif name in self.long_tailed:
+                records = self._join_rare_codes(records, name)
         return records
 
-    def _with_rare_codes(self, records: DataFrame, name: str) -> DataFrame:
+    def _search_rare_codes(self, records: DataFrame, name: str) -> DataFrame:
+        entries, code = self.compact[name], F.col(quoted(code_column(name)))
+
+        @costly_udf("int")
+        def rare_code(values: pa.Array) -> pa.Array:
+            return sorted_texts.positions_in(entries.value, values)
+
+        missed = F.when(code.isNull(), _text(name).cast("binary"))
+        return records.withColumn(code_column(name), F.coalesce(code, rare_code(missed)))
+
+    def _join_rare_codes(self, records: DataFrame, name: str) -> DataFrame:
         salts, salt = 1, F.lit(0)
         if records.isStreaming:
-            plain = (field for field in records.schema if isinstance(field.dataType, AtomicType))
-            row_hash = F.hash(*(quoted(field.name) for field in plain))
+            plain = (own for own in records.schema if isinstance(own.dataType, AtomicType))
+            row_hash = F.hash(*(quoted(own.name) for own in plain))
             salts, salt = _STREAM_SALTS, F.pmod(row_hash, F.lit(_STREAM_SALTS))
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
         entries = self.table.where(F.col("feature") == name).select("category", "code", every_salt)
@@ -150,11 +185,23 @@ def encode_categories(
     if cols is None:
         cols = [name for name, kind in records.dtypes if kind.startswith(("string", "binary"))]
     dictionary = fit_dictionary(records, cols)
-    columns = [
-        f"{quoted(code_column(name) if name in cols else name)} AS {quoted(name)}"
-        for name in records.columns
-    ]
-    return dictionary.with_codes(records, cols).selectExpr(*columns), dictionary.table
+    return dictionary.encode(records, cols), dictionary.table
+
+
+def _compact_features(table: DataFrame, sizes: Mapping[str, int]) -> dict[str, Broadcast]:
+    """Broadcast the categories of the smallest features, as far as their `sizes` in bytes allow."""
+    spark, compact = table.sparkSession, {}
+    room = min(max_broadcast_bytes(spark), sorted_texts.MAX_BYTES)
+    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
+        if (room := room - sizes[name]) < 0:
+            break
+        own = table.where(F.col("feature") == name).select("code", F.col("category").cast("binary"))
+        codes, entries = own.toArrow().sort_by("code").columns
+        entries = entries.combine_chunks()
+        are_ranks = sorted_texts.is_rising(entries) and np.array_equal(codes, np.arange(len(codes)))
+        require(are_ranks, f"the codes of {name!r} are not the ranks of its categories")
+        compact[name] = spark.sparkContext.broadcast(entries)
+    return compact
 
 
 def _text(name: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.vectors import vector_of
 from clusterframe.operators import encoding, scaling
-from clusterframe.operators.categories import encode_categories, fit_dictionary
+from clusterframe.operators.categories import Dictionary, encode_categories, fit_dictionary
 from clusterframe.operators.validation import is_complete, text_features
 from clusterframe.plans import loading
 from clusterframe.queries import inputs
@@ -83,6 +83,20 @@ def encode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_categories(customers.select("c_custkey", "c_name", "c_mktsegment"))[0]
 
 
+def encode_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the archive's endpoints, and code those of later messages by the saved dictionary.
+
+    An endpoint is a service on a host, so their number grows with the archive. A new one, or one
+    without a host or a service, has no code.
+    """
+    endpoint = F.concat("host_id", F.lit(":"), "service").alias("endpoint")
+    learned = fit_dictionary(inputs.connections(spark, data_dir).select(endpoint), ["endpoint"])
+    saved = VersionedFolder.fresh(spark, "endpoints")
+    saved.publish(dictionary=learned.table)
+    messages = inputs.feed(spark, data_dir).select("msg_id", "conn_id", endpoint)
+    return Dictionary.of(saved.read("dictionary")).encode(messages, ["endpoint"]).distinct()
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unscaled vector per complete record, its texts replaced by their codes."""
     records = inputs.connections(spark, data_dir)

@@ -39,6 +39,16 @@ ENCODED_CUSTOMERS = """
     FROM customer
 """
 
+ENCODED_ENDPOINTS = """
+    WITH codes AS (
+        SELECT name, (row_number() OVER (ORDER BY name) - 1)::INT AS endpoint
+        FROM (SELECT DISTINCT host_id || ':' || service AS name FROM net_connections)
+        WHERE name IS NOT NULL
+    )
+    SELECT DISTINCT msg_id, conn_id, endpoint
+    FROM connection_feed LEFT JOIN codes ON name = host_id || ':' || service
+"""
+
 STANDARDIZED_EMBEDDINGS = f"""
     WITH {EMBEDDINGS}, scaler AS (SELECT {moments("x", 64)} FROM points)
     SELECT vec_id, {standardized("x", 64)} AS features FROM points, scaler

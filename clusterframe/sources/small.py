@@ -21,10 +21,15 @@ _NUMBER_BYTES = 8
 _VARIABLE_SIZE = StringType | BinaryType | ArrayType | MapType | StructType
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The session's bound on the bytes of anything that is collected or broadcast."""
+    return int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+
+
 def max_broadcast_rows(spark: SparkSession, width: int = 1) -> int:
     """The session's bound on collected and broadcast rows that hold `width` numbers each."""
     rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    return min(rows, max(1, _max_bytes(spark) // (_NUMBER_BYTES * width)))
+    return min(rows, max(1, max_broadcast_bytes(spark) // (_NUMBER_BYTES * width)))
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
@@ -37,7 +42,8 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     if any(isinstance(field.dataType, _VARIABLE_SIZE) for field in rows.schema):
         size = sum(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
         sizes = rows.select(size).limit(bound + 1).toArrow().column(0).to_numpy()
-        return rows.toArrow() if len(sizes) <= bound and sizes.sum() <= _max_bytes(spark) else None
+        fits = len(sizes) <= bound and sizes.sum() <= max_broadcast_bytes(spark)
+        return rows.toArrow() if fits else None
     table = rows.limit(bound + 1).toArrow()
     return table if table.num_rows <= bound else None
 
@@ -70,14 +76,10 @@ def local_frame(spark: SparkSession, rows: Iterable[dict], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def _max_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-
-
 def _too_large(spark: SparkSession, what: str) -> ModelTooLarge:
     return ModelTooLarge(
-        f"more than {max_broadcast_rows(spark)} {what}, or over {_max_bytes(spark)} bytes of them; "
-        f"{MAX_ROWS_SETTING} and {MAX_BYTES_SETTING} set these bounds"
+        f"more than {max_broadcast_rows(spark)} {what}, or over {max_broadcast_bytes(spark)} bytes "
+        f"of them; {MAX_ROWS_SETTING} and {MAX_BYTES_SETTING} set these bounds"
     )
 
 

@@ -7,7 +7,7 @@ from clusterframe import Centroids
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.queries.inputs import archive, class_model
 from clusterframe.session import build_session
-from clusterframe.sources.small import MAX_ROWS_SETTING
+from clusterframe.sources.small import MAX_BYTES_SETTING, MAX_ROWS_SETTING
 from tests.frames import session_setting
 from tests.odd_tables import write_odd_tables
 
@@ -53,6 +53,12 @@ def broadcast_bound(spark):
     return partial(session_setting, spark, MAX_ROWS_SETTING)
 
 
+@pytest.fixture
+def byte_bound(spark):
+    """Lowers the bound on collected bytes likewise."""
+    return partial(session_setting, spark, MAX_BYTES_SETTING)
+
+
 class ScanLog(list):
     """For every scan of packed points, the number of tables that were cached meanwhile."""
 

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -14,7 +16,7 @@ from clusterframe import (
     prepare_dataset,
     standardize,
 )
-from clusterframe.operators.categories import fit_dictionary
+from clusterframe.operators.categories import Dictionary, fit_dictionary
 from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scaling import GroupScaler
 from clusterframe.sources.versioned import VersionedFolder
@@ -85,18 +87,20 @@ def test_one_scan_gives_what_the_separate_operators_give(long_tailed):
     np.testing.assert_allclose(got.var(axis=0), 1, atol=1e-6)
 
 
-def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(
-    spark, long_tailed, broadcast_bound, tmp_path
+@pytest.mark.parametrize(("max_bytes", "compact"), [(10_000, {"service"}), (3000, set())])
+def test_a_dictionary_too_large_for_a_broadcast_join_gives_the_same_vectors(
+    spark, long_tailed, broadcast_bound, byte_bound, tmp_path, max_bytes, compact
 ):
     features = ["service", "flag", "id"]
     later = long_tailed.replace("rare1", "unseen", "service")
     small = prepare_dataset(long_tailed, features, "label")
-    with broadcast_bound(20):
+    with broadcast_bound(20), byte_bound(max_bytes):
         large = prepare_dataset(long_tailed, features, "label")
         saved = VersionedFolder(spark, str(tmp_path))
         saved.publish(**large.encoder.tables())
         loaded = Encoder.read(spark, saved.path())
     assert loaded.dictionary.long_tailed == ("service",)
+    assert loaded.dictionary.compact.keys() == compact
     assert sorted(loaded.dictionary.commonest["category"].to_pylist()) == ["odd", "usual", "web"]
     assert plan_of(large.points).count("Range (0, 600") == 1
     assert_same_table(large.points.toArrow(), small.points.toArrow())
@@ -104,15 +108,47 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(
     assert_close(large.class_means.vectors, small.class_means.vectors)
 
 
-def test_several_long_tails_with_nulls_are_coded_like_short_ones(long_tailed, broadcast_bound):
+@pytest.mark.parametrize(("max_bytes", "searches"), [(10_000, 2), (4500, 1), (1000, 0)])
+def test_several_long_tails_with_nulls_are_coded_like_short_ones(
+    long_tailed, broadcast_bound, byte_bound, max_bytes, searches
+):
     records = long_tailed.withColumn("user", F.expr("if(id % 2 = 0, 'root', nullif(hex(id), 'F'))"))
-    with broadcast_bound(30):
+    with broadcast_bound(30), byte_bound(max_bytes):
         coded, dictionary = encode_categories(records)
+    assert plan_of(coded).count("rare_code(") == searches
     expected_coded, expected_dictionary = encode_categories(records)
     assert_same_table(coded.toArrow(), expected_coded.toArrow())
     assert_same_table(dictionary.toArrow(), expected_dictionary.toArrow())
 
 
+def test_a_million_services_are_coded_without_an_exchange_of_the_records(spark):
+    rank = "if(id % 3 = 0, 7, (id - id div 3) * 7919 % 1000000)"
+    records = spark.range(1_500_000).selectExpr(f"{rank} AS rank")
+    records = records.selectExpr("rank", "concat('service-', lpad(rank, 6, '0')) AS service")
+    coded, _ = encode_categories(records)
+    plan = plan_of(coded)
+    assert plan.count("Range (0, 1500000") == 1 and not re.search(r"\bExchange", plan)
+    outcome = coded.agg(F.count_if(F.col("service") == F.col("rank")), F.max("service")).first()
+    assert tuple(outcome) == (1_500_000, 999_999)
+
+
+def test_the_compact_dictionary_compares_whole_bytes(spark, broadcast_bound):
+    known = [b"", b"a", b"a\x00", b"a\x00b", b"x" * 3000, b"x" * 3001, b"\xfe", b"\xff"]
+    unknown = [None, b"\x00", b"A", b"x" * 2999, b"\xfd", b"\xff\xff"]
+    rows = spark.createDataFrame(list(enumerate(known + unknown)), "id long, kind binary")
+    with broadcast_bound(4):
+        dictionary = fit_dictionary(rows.where(F.col("id") < len(known)), ["kind"])
+    assert dictionary.compact.keys() == {"kind"} and dictionary.commonest.num_rows == 0
+    codes = columns_of(dictionary.encode(rows, ["kind"]), "id")["kind"].tolist()
+    assert codes == [*range(len(known)), *[None] * len(unknown)]
+
+
+def test_a_long_tail_whose_codes_are_not_its_ranks_is_refused(long_tailed, broadcast_bound):
+    table = fit_dictionary(long_tailed, ["service"]).table
+    with broadcast_bound(20), pytest.raises(InvalidInput, match="not the ranks"):
+        Dictionary.of(table.where("code != 5"))
+
+
 def test_long_texts_count_against_the_broadcast_bound(spark, broadcast_bound):
     essays = spark.range(3).selectExpr("repeat(string(id), 5000) AS essay")
     with broadcast_bound(30):

@@ -19,6 +19,7 @@ from clusterframe.queries import (
     training_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.frames import plan_of
 
 SQL_OF_JOB = {
     preparation.ingest_connection_lines: preparation_sql.PARSED_LINES,
@@ -29,6 +30,7 @@ SQL_OF_JOB = {
     preparation.fit_scaler: preparation_sql.FEATURE_SCALER,
     preparation.standardize_feed: preparation_sql.STANDARDIZED_FEED,
     preparation.encode_customers: preparation_sql.ENCODED_CUSTOMERS,
+    preparation.encode_endpoints: preparation_sql.ENCODED_ENDPOINTS,
     preparation.standardize_embeddings: preparation_sql.STANDARDIZED_EMBEDDINGS,
     preparation.validate_vectors: preparation_sql.REJECTED_VECTORS,
     scoring.centroid_distances: scoring_sql.ALL_DISTANCES,
@@ -76,3 +78,15 @@ SQL_OF_JOB = {
 def test_job_matches_its_sql(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, folder), SQL_OF_JOB[job], folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [preparation.encode_endpoints, preparation.standardize_feed],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_with_a_compact_dictionary(spark, data_dir, broadcast_bound, job):
+    with broadcast_bound(45):
+        result = job(spark, data_dir)
+    assert "rare_code(" in plan_of(result)
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)

@@ -51,6 +51,13 @@ def test_encoding_pushes_its_filter_down_and_shuffles_nothing(plan):
     assert text.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in text
 
 
+def test_a_long_tail_of_services_shuffles_nothing_either(plan, broadcast_bound):
+    with broadcast_bound(9):
+        text = plan(preparation.assemble_features)
+    assert "PushedFilters: [IsNotNull(duration)" in text and "started_at" not in text
+    assert "rare_code(" in text and "hashpartitioning" not in text
+
+
 def test_a_batch_is_sampled_before_it_is_scored(plan):
     text = plan(training.minibatch_step)
     assert text.index("ArrowEvalPython") < text.index("xxhash64")
