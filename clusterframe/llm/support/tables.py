@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
+from clusterframe.llm.support.scopes import new_table_path
 from clusterframe.session import session_defaults
-from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.tables import UNKNOWN_BYTES, source_bytes
 
 # A stored table no longer needs the shuffles that made it, so their disk space is given back.
@@ -46,9 +46,12 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back, without their lineage."""
+    """Write `rows` to the shared folder and read them back, without their lineage.
+
+    The table belongs to the innermost `table_scope`; outside any, it stays.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, "corpus")
+    path = new_table_path(spark)
     with session_defaults(spark, _RELEASE_SHUFFLES):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
