@@ -1,8 +1,7 @@
 """Exact top-k search by integer inner product, on a bit-sliced index.
 
-The index is a stored table of blocks. Blocks are dealt to stripes and queries to lanes, by hash,
-and every lane meets every stripe in a task of bounded size. Only `k` rows per query and block
-leave such a task, and neither side is ever broadcast.
+The index is a stored table of blocks, each of vectors of about one length. Lanes of queries meet
+stripes of blocks in tasks of bounded size, and only `k` rows per query leave such a task.
 """
 
 from collections.abc import Iterator
@@ -11,30 +10,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
 from clusterframe.llm.bit_slices import SlicedBlock
-from clusterframe.llm.support.batches import (
-    Batches,
-    by_keys,
-    flat,
-    map_cogroups,
-    map_partitions,
-    numbered,
-    resized,
+from clusterframe.llm.support.batches import Batches, map_partitions, numbered, resized
+from clusterframe.llm.support.integers import (
+    GREATEST_LONG,
+    largest,
+    of_like_length,
+    padded,
+    quantised,
 )
-from clusterframe.llm.support.tables import column, parts, stored
-
-# Differences of quantised components must fit in 64 bits.
-_LARGEST_COMPONENT = 2.0**62
+from clusterframe.llm.support.scopes import tidy
+from clusterframe.llm.support.searches import SIDE_BYTES, Best, first_ranks, search_tiles, squads
+from clusterframe.llm.support.tables import parts, stored
 
 # Queries are summed together while their bitmaps take about this many words, and stay in cache.
 _WORKING_WORDS = 16_384
 
-# A small block yields as many results as a full one, so a stripe's blocks are bounded too.
-_STRIPE_BLOCKS = 64
+# So many queries, with at most so many components in all, pass through the blocks together.
+_SQUAD_QUERIES, _SQUAD_VALUES = 512, 1 << 18
+
+_BLOCK_SCHEMA = "block long, bytes long, ids array<long>, lows array<long>, slices binary"
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,7 @@ class SlicedIndex:
     blocks: DataFrame
     scale: float
 
+    @tidy
     def search(
         self,
         queries: DataFrame,
@@ -51,38 +51,29 @@ class SlicedIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
         exclude_own_id: bool = True,
-        lane_queries: int = 512,
-        stripe_rows: int = 131_072,
+        side_bytes: int = SIDE_BYTES,
     ) -> DataFrame:
         """`(query_id, rank, id_col, score)`: the `k` highest inner products of each query.
 
-        Ties go to the smaller id, and a query with fewer candidates gets them all. Queries are
-        quantised and left out as in `build_sliced_index`. A repeated query is answered once, and
-        different vectors with one id each get their own ranks. Scores beyond the range of a long
-        are clamped to it. Other columns are ignored; without queries or rows the result is empty.
+        Scores beyond the range of a long are clamped to it before they are ranked. Ties go to the
+        smaller id, and a query with fewer candidates gets them all. A task holds about `side_bytes`
+        of the index, and as much of queries and their results.
+
+        Queries are quantised and left out as in `build_sliced_index`. A repeated query is answered
+        once, and different vectors with one id each get their own ranks. Other columns are ignored;
+        without queries or rows the result is empty.
         """
         require(k >= 1, "k must be at least 1")
-        asked = _quantised(queries, id_col, vector_col, self.scale).distinct()
-        asked = stored(asked.withColumn("query", F.monotonically_increasing_id()))
-        lanes = parts(asked.count(), lane_queries)
-        rows, block_count = self.blocks.agg(F.sum("size"), F.count("*")).first()
-        stripes = max(parts(rows or 0, stripe_rows), parts(block_count, _STRIPE_BLOCKS))
-
-        tile, tasks = ["stripe", "lane"], stripes * lanes
-        blocks = self.blocks.select("*", _one_of("block", stripes, "stripe"), _each(lanes, "lane"))
-        asked = asked.select("*", _each(stripes, "stripe"), _one_of("query", lanes, "lane"))
-        found = map_cogroups(
-            by_keys(blocks, tile, tasks),
-            by_keys(asked, tile, tasks),
-            tile,
-            partial(_search_tile, k=k, exclude_own_id=exclude_own_id),
-            "query long, query_id long, id long, score long",
-        )
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-        best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+        asked = quantised(queries, id_col, vector_col, self.scale).where("id IS NOT NULL")
+        asked = stored(asked.distinct().withColumn("query", F.monotonically_increasing_id()))
+        step = partial(_search_tile, k=k, exclude_own_id=exclude_own_id)
+        schema = "query long, query_id long, id long, score long"
+        found = search_tiles(self.blocks, asked, step, schema, k, side_bytes)
+        best = first_ranks(found, ["query"], k)
         return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
+@tidy
 def build_sliced_index(
     vectors: DataFrame,
     scale: float = 64,
@@ -92,58 +83,46 @@ def build_sliced_index(
 ) -> SlicedIndex:
     """Quantise and index every row, in blocks of about `block_bytes` before slicing.
 
-    A row takes no part if its id or vector is null, or a component is null, not finite or at least
-    2 ** 62 once scaled. Shorter vectors count as padded with zeros. Repeated rows are all indexed.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Once
+    scaled, components saturate just below 2 ** 62. Shorter vectors count as padded with zeros, but
+    take only their own room. Repeated rows are all indexed.
     """
-    blocks = map_partitions(
-        _quantised(vectors, id_col, vector_col, scale),
-        partial(_slice_blocks, block_bytes=block_bytes),
-        "block long, size long, ids array<long>, lows array<long>, slices binary",
-    )
+    rows = quantised(vectors, id_col, vector_col, scale).where("id IS NOT NULL")
+    blocks = map_partitions(rows, partial(_slice_blocks, block_bytes=block_bytes), _BLOCK_SCHEMA)
     return SlicedIndex(stored(blocks), scale)
 
 
-def _quantised(rows: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
-    scaled = F.transform(column(vector_col), lambda value: value.cast("double") * scale)
-    rows = rows.select(column(id_col).cast("long").alias("id"), scaled.alias("vector"))
-    usable = F.forall("vector", lambda value: F.abs(value) < _LARGEST_COMPONENT)
-    whole = F.transform("vector", lambda value: F.floor(value))
-    return rows.where(F.isnotnull("id") & usable).withColumn("vector", whole)
-
-
-def _one_of(key: str, choices: int, name: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(choices)).cast("int").alias(name)
-
-
-def _each(choices: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(choices - 1))).alias(name)
-
-
-def _padded(vectors: pa.Array, least_width: int = 1) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = flat(vectors)
-    return matrix
-
-
 def _slice_blocks(batches: Batches, block_bytes: int) -> Iterator[tuple]:
-    for number, batch in numbered(resized(batches, "vector", block_bytes)):
-        batch = batch.sort_by("id")
-        block, ids = SlicedBlock.of(_padded(batch["vector"])), batch["id"].to_numpy()
-        yield [number], [len(ids)], [ids], [block.lows], [block.slices.tobytes()]
+    full = resized(batches, "vector", block_bytes)
+    for number, rows in numbered(group for batch in full for group in of_like_length(batch)):
+        rows = rows.sort_by("id")
+        block, ids = SlicedBlock.of(padded(rows["vector"])), rows["id"].to_numpy()
+        size = ids.nbytes + block.lows.nbytes + block.slices.nbytes
+        yield [number], [size], [ids], [block.lows], [block.slices.tobytes()]
 
 
 def _search_tile(
     blocks: pa.RecordBatch, queries: pa.RecordBatch, k: int, exclude_own_id: bool
 ) -> Iterator[tuple]:
+    for squad in squads(queries, _SQUAD_QUERIES, _SQUAD_VALUES):
+        weights, own_ids, best = padded(squad["vector"]), squad["id"].to_numpy(), Best()
+        for ids, block in _read_blocks(blocks, weights.shape[1]):
+            step, found = parts(_WORKING_WORDS, block.slices[0].size), []
+            for start in range(0, len(squad), step):
+                some = weights[start : start + step, : len(block.lows)]
+                allowed = (own_ids[start : start + step, None] != ids) | (not exclude_own_id)
+                chosen, rows, scores = block.top_rows(some, allowed, k)
+                if largest(scores) >= GREATEST_LONG:
+                    # Clamping may make a row beyond the boundary tie with one inside it.
+                    chosen, rows, scores = block.top_rows(some, allowed, len(ids))
+                found.append((start + chosen, ids[rows], scores))
+            best = best.merged(Best(*map(np.concatenate, zip(*found))), k)
+        yield squad["query"].take(best.askers), own_ids[best.askers], best.ids, best.scores
+
+
+def _read_blocks(blocks: pa.RecordBatch, dims: int) -> Iterator[tuple[np.ndarray, SlicedBlock]]:
+    """The ids and the first `dims` columns of each block, which are all that the queries weigh."""
     for ids, lows, slices in zip(blocks["ids"], blocks["lows"], blocks["slices"]):
         ids, lows = ids.values.to_numpy(), lows.values.to_numpy()
-        shape = len(lows), -1, parts(len(ids), 64)
-        block = SlicedBlock(lows, np.frombuffer(slices.as_py(), "<u8").reshape(shape))
-        step = parts(_WORKING_WORDS, block.slices[0].size)
-        for start in range(0, len(queries), step):
-            some = queries.slice(start, step)
-            weights = _padded(some["vector"], len(lows))[:, : len(lows)]
-            allowed = (some["id"].to_numpy()[:, None] != ids) | (not exclude_own_id)
-            chosen, rows, scores = block.top_rows(weights, allowed, k)
-            yield some["query"].take(chosen), some["id"].take(chosen), ids[rows], scores
+        words = np.frombuffer(slices.as_py(), "<u8").reshape(len(lows), -1, parts(len(ids), 64))
+        yield ids, SlicedBlock(lows[:dims], words[:dims])

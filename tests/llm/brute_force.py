@@ -1,8 +1,12 @@
 """The definitions that the operators must meet, in plain Python."""
 
+import math
 import re
 import string
 from collections import defaultdict
+from fractions import Fraction
+
+import xxhash
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -15,6 +19,24 @@ def runs_of(words: list[str], length: int) -> list[tuple]:
     return list(zip(*(words[shift:] for shift in range(length))))
 
 
+def quantise(vector: list[float], scale: int) -> list[int]:
+    return [max(1 - 2**62, min(math.floor(scale * Fraction(x)), 2**62 - 1)) for x in vector]
+
+
+def clamped_product(first, second) -> int:
+    return max(-(2**63), min(sum(a * b for a, b in zip(first, second)), 2**63 - 1))
+
+
+def fingerprint_of(text: str | None) -> int:
+    """The SimHash as an unsigned number. Spark seeds its hash with 42."""
+    votes = [0] * 64
+    for word in set(words_of((text or "").lower())):
+        hashed = xxhash.xxh64_intdigest(word.encode(), 42)
+        for bit in range(64):
+            votes[bit] += min(len(word), 12) * (1 if hashed >> bit & 1 else -1)
+    return sum(1 << bit for bit in range(64) if votes[bit] > 0)
+
+
 def least_reachable(links) -> dict:
     """The least node in the component of every linked node."""
     neighbours, least = defaultdict(set), {}

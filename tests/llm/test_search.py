@@ -1,19 +1,19 @@
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clusterframe.llm import build_sliced_index
 from clusterframe.llm.bit_slices import SlicedBlock
+from clusterframe.llm.search import _search_tile, _slice_blocks
+from tests.llm.brute_force import clamped_product, quantise
 from tests.llm.corpora import embeddings, in_order
 
 
-def clamped_product(first, second) -> int:
-    return max(-(2**63), min(sum(a * b for a, b in zip(first, second)), 2**63 - 1))
-
-
 @given(
     st.integers(1, 150), st.integers(1, 6), st.sampled_from([1, 3, 50, 2**40]), st.integers(0, 99)
 )
@@ -36,11 +36,12 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, k):
     vectors = np.random.default_rng(0).integers(-2, 3, (200, 4)) / 50
     rows = [(number, vector, None) for number, vector in enumerate(vectors.tolist())]
     usable = rows + [rows[3], (300, [], 0), (301, [0.5], 0), (302, [0.1] * 900, 0), (303, [1e9], 0)]
+    usable += [(320 + place, [1e30, place * 1e25], 0) for place in range(6)] + [(330, [-1e308], 0)]
     unusable = [(None, [1.0], 0), (310, None, 0), (311, [1.0, None], 0), (312, [math.nan], 0)]
-    unusable += [(313, [-math.inf], 0), (314, [1e30], 0)]
+    unusable += [(313, [-math.inf], 0)]
     table = embeddings(spark, usable + unusable)
 
-    quantised = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector, _ in usable]
+    quantised = [(vec_id, quantise(vector, 64)) for vec_id, vector, _ in usable]
     expected = []
     for query_id, query in dict(quantised).items():
         others = (row for row in quantised if row[0] != query_id)
@@ -48,7 +49,37 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, k):
         for rank, (score, other) in enumerate(sorted(scored)[:k], 1):
             expected.append((query_id, rank, other, -score))
     index = build_sliced_index(table, block_bytes=2000)
-    assert in_order(index.search(table, k, lane_queries=80, stripe_rows=90)) == in_order(expected)
+    assert in_order(index.search(table, k, side_bytes=4000 * k)) == in_order(expected)
+
+
+def search_in_one_task(vectors, query_ids, k, block_bytes):
+    rows = pa.record_batch({"id": np.arange(len(vectors)), "vector": vectors})
+    columns = zip(*_slice_blocks([rows], block_bytes))
+    names = ["block", "bytes", "ids", "lows", "slices"]
+    blocks = pa.record_batch([[value for [value] in own] for own in columns], names)
+    queries = rows.take(query_ids).append_column("query", pa.array(query_ids))
+    found = zip(*_search_tile(blocks, queries, k, exclude_own_id=True))
+    return len(blocks), list(zip(*(np.concatenate(own).tolist() for own in found)))
+
+
+@pytest.mark.parametrize("block_bytes", [8 << 20, 1 << 18])
+def test_a_long_vector_pads_no_others_and_a_tile_gives_k_rows_per_query(monkeypatch, block_bytes):
+    monkeypatch.setattr("clusterframe.llm.search.numbered", enumerate)
+    draw = np.random.default_rng(0)
+    vectors = [*draw.integers(-30, 30, (10_000, 64))]
+    vectors[5000] = np.append(vectors[5000], draw.random(99_936) < 0.01)
+    tracemalloc.start()
+    blocks, found = search_in_one_task(vectors, np.arange(0, 10_000, 1000), 3, block_bytes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20 and blocks > 1
+
+    heads, expected = np.array([vector[:64] for vector in vectors]), []
+    for query in range(0, 10_000, 1000):
+        scores = heads @ heads[query]
+        best = [row for row in np.argsort(-scores, stable=True) if row != query][:3]
+        expected += [(query, query, row, scores[row]) for row in best]
+    assert sorted(found) == sorted(expected)
 
 
 def test_empty_tables(spark):
