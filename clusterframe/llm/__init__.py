@@ -1,10 +1,16 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Nothing else in the library imports this subpackage, and only it needs the `llm` extra.
+
+Results are lazy, so two things outlast a call. The tables that a result reads stay in the shared
+folder, until a `table_scope` around the call lets go of them. And a session that has not chosen
+`spark.sql.execution.arrow.maxBytesPerBatch` is given 4 MB, to bound the Python workers' memory.
 """
 
 from clusterframe.llm.bpe import bpe_decode, bpe_encode, read_ranks, token_table
 from clusterframe.llm.extraction import extract_main_text
+from clusterframe.llm.fingerprints import close_fingerprints, likeness, simhash, with_neighbours
+from clusterframe.llm.hard_negatives import SegmentIndex, build_segment_index
 from clusterframe.llm.language_model import LanguageModel, train_language_model
 from clusterframe.llm.minhash import drop_near_duplicates, near_duplicates
 from clusterframe.llm.packing import assemble_sequences, pack_documents
@@ -12,29 +18,40 @@ from clusterframe.llm.quality import Ftrl, QualityModel, train_quality_model
 from clusterframe.llm.search import SlicedIndex, build_sliced_index
 from clusterframe.llm.substring_dedup import duplicate_spans, remove_duplicate_spans
 from clusterframe.llm.support.encoders import tokenizer_file
+from clusterframe.llm.support.scopes import table_scope
 from clusterframe.llm.token_counts import count_tokens
+from clusterframe.llm.vector_codes import Codebooks, train_codebooks
 from clusterframe.llm.vector_dedup import embedding_duplicates
 
 __all__ = [
+    "Codebooks",
     "Ftrl",
     "LanguageModel",
     "QualityModel",
+    "SegmentIndex",
     "SlicedIndex",
     "assemble_sequences",
     "bpe_decode",
     "bpe_encode",
+    "build_segment_index",
     "build_sliced_index",
+    "close_fingerprints",
     "count_tokens",
     "drop_near_duplicates",
     "duplicate_spans",
     "embedding_duplicates",
     "extract_main_text",
+    "likeness",
     "near_duplicates",
     "pack_documents",
     "read_ranks",
     "remove_duplicate_spans",
+    "simhash",
+    "table_scope",
     "token_table",
     "tokenizer_file",
+    "train_codebooks",
     "train_language_model",
     "train_quality_model",
+    "with_neighbours",
 ]

@@ -1,5 +1,6 @@
 """Small made-up corpora, with the odd rows that every operator must survive."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -26,6 +27,14 @@ ODD_TEXTS = [
     "same " * 400,
 ]
 
+# `(vec_id, embedding, label)` rows whose vectors no operator can use.
+UNUSABLE_VECTORS = [
+    (9000, None, 0),
+    (9001, [1.0, None], 0),
+    (9002, [math.nan, 1.0], 0),
+    (9003, [1.0, -math.inf], 0),
+]
+
 
 def prose(words: int, seed: int, vocabulary: int = 5000) -> str:
     """Random words."""
