@@ -98,3 +98,76 @@ links AS (
 SELECT id AS doc_id, coalesce(n, 0) AS n_shingles, component_id, id = component_id AS kept
 FROM components LEFT JOIN sizes USING (id)
 """
+
+
+def _nearest_entries(books: str) -> str:
+    """Every part with the `entry` of `books` that is nearest to it, and its `error`."""
+    distance = "round(pow(list_distance(part, components), 2))::BIGINT"
+    return f"""(
+        SELECT vec_id, label, position, part, min({distance}) AS error,
+               arg_min(entry, ({distance}, entry)) AS entry
+        FROM parts JOIN {books} USING (position) GROUP BY vec_id, label, position, part
+    )"""
+
+
+def _improved_books(number: int) -> str:
+    """The codebooks after one more round."""
+    return f"""
+books_{number} AS MATERIALIZED (
+    SELECT position, entry, coalesce(means, components) AS components
+    FROM books_{number - 1} LEFT JOIN (
+        SELECT position, entry, list(mean ORDER BY place) AS means
+        FROM (
+            SELECT position, entry, place, floor(sum(part[place]) / count(*)) AS mean
+            FROM {_nearest_entries(f"books_{number - 1}")}, range(1, len(part) + 1) places(place)
+            GROUP BY position, entry, place
+        ) GROUP BY position, entry
+    ) USING (position, entry)
+)"""
+
+
+PRODUCT_CODES = f"""
+WITH parts AS MATERIALIZED (
+    SELECT vec_id, label, position, len(embedding) // 4 AS width,
+           [floor(1024 * x::DOUBLE) FOR x IN embedding[position * width + 1:][:width]] AS part
+    FROM embeddings, range(4) positions(position) WHERE {_FINITE}
+),
+books_0 AS (
+    SELECT position, row_number() OVER (PARTITION BY position ORDER BY vec_id) - 1 AS entry,
+           part AS components
+    FROM parts QUALIFY entry < 256
+),{",".join(map(_improved_books, range(1, 5)))},
+coded AS (
+    SELECT vec_id, label, string_agg(printf('%02x', entry), '' ORDER BY position) AS code,
+           sum(error)::BIGINT AS error
+    FROM {_nearest_entries("books_4")} GROUP BY vec_id, label
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(array_to_string(flatten(list(components ORDER BY position, entry))::BIGINT[],
+                                      ',')) FROM books_4) AS codebooks_sha256
+FROM coded
+"""
+
+HARD_NEGATIVES = f"""
+WITH quantised AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE label IS NOT NULL AND {_FINITE}
+),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_alike,
+           list_dot_product(a.vector, c.vector)::BIGINT AS score
+    FROM quantised a JOIN quantised c ON c.vec_id != a.vec_id
+    WHERE a.vec_id % 50 = 0
+),
+positives AS (
+    SELECT * FROM scored WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id, (row_number() OVER by_score)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+WINDOW by_score AS (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)
+QUALIFY rank <= 3
+"""

@@ -11,12 +11,13 @@ from clusterframe.llm.support.batches import resized
 from clusterframe.llm.support.components import connected_components
 from clusterframe.llm.support.compression import compress, decompress
 from clusterframe.llm.support.skew import with_hubs, with_tiles
+from clusterframe.llm.support.successors import with_successors
 from clusterframe.llm.support.tables import replayable, tasks_for
 from clusterframe.llm.support.words import Words, run_hashes
 from clusterframe.sources.scratch import shared_folder
 from clusterframe.sources.tables import read_table
 from tests.llm.brute_force import least_reachable, runs_of, words_of
-from tests.llm.corpora import in_order
+from tests.llm.corpora import documents, in_order
 
 PARTS = st.sampled_from(["a", "A", "Z", "[", "É", "\x00", " ", "\t", "\r", "\x0e", "long" * 15])
 
@@ -67,6 +68,17 @@ def test_tiles_pair_the_leading_blocks_with_all(spark):
     assert in_order(tiles) == expected
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 200])
+def test_each_text_meets_the_next_across_ranges_of_uneven_ids(spark, ranges):
+    ids = [None, None, -(2**62), *sorted([*range(40), 0, 17, 17]), *(9**n for n in range(2, 19))]
+    rows = [(doc_id, f"text {place:02}") for place, doc_id in enumerate(ids)]
+    found = with_successors(documents(spark, rows[::-1]), ranges=ranges).collect()
+    expected = [(*row, following) for row, (_, following) in zip(rows, rows[1:] + rows[:1])]
+    assert in_order((row.id, row.text, row.next_text) for row in found) == in_order(expected)
+    texts = {row.place: row.text for row in found}
+    assert all(texts[row.next_place] == row.next_text for row in found)
+
+
 def test_an_emptied_input_of_unknown_size_gets_one_task(spark):
     assert tasks_for(replayable(spark.createDataFrame([(1,)]).limit(0)), 1 << 20) == 1
 
