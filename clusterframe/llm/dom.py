@@ -1,4 +1,4 @@
-"""A page as a tree of block elements and runs of text, with the furniture that it declares."""
+"""A page as a tree of block elements and runs of text, and how far its markup trusts each."""
 
 import re
 from collections import Counter
@@ -8,6 +8,10 @@ from html.parser import HTMLParser
 
 SENTENCE_ENDS = (".", "!", "?")
 
+# The share of its density that an element keeps if a word in its names hints at furniture, if a
+# name says so, and if its tag or role does.
+HINTED, NAMED, DECLARED = 0.3, 0.01, 0.0001
+
 # HTML elements that start a new block of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -17,6 +21,9 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _LINE_BREAKS = frozenset(["br", "hr"])
 
+# Those of them that hold running text, in which a custom element is a phrase like any other.
+_TEXT_HOLDERS = HEADINGS | frozenset("caption dd dt figcaption li p pre summary td th".split())
+
 # The elements, and the roles of the same names, that mark the content of a page.
 LANDMARKS = frozenset(["article", "main"])
 
@@ -56,6 +63,7 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     notice pager pagination popup recommended related replies reply respond share sharing side
     sidebar signup social subscribe toolbar topbar widget""".split()
 )
+_PAGE_FURNITURE_WORDS = _FURNITURE_WORDS | {"header"}
 
 # Classes such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -74,10 +82,10 @@ class Node:
     parent: "Node | None"
     text: str = ""
     classes: str = ""
-    furniture: bool = False
-    """The markup says for certain that this is not the article."""
-    suspect: bool = False
-    """Its names suggest so, but pages also wrap everything in such elements."""
+    tag_trust: float = 1.0
+    """What its tag and role leave of its density; nothing if it is not shown."""
+    name_trust: float = 1.0
+    """What its names leave, unless it turns out to be one of the elements around the title."""
     prompts: bool = False
     """The element has a form control of its own, or the run has a link after its last sentence."""
     chars: int = 0
@@ -150,7 +158,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if not self.silent_depth and self._is_control(tag, attrs):
             self.current.prompts = True
-        if tag in _BLOCKS or "-" in tag:
+        if tag in _BLOCKS or self._stands_alone(tag, attrs):
             self._open_block(tag, dict(attrs))
         elif self.silent_depth:
             self.silent_depth += tag == self.silent_tag
@@ -200,17 +208,17 @@ class _TreeBuilder(HTMLParser):
                 break
             self._close_block()
         in_article = self.open_tags["article"] or self.open_tags["main"]
-        node = self.current = Node(tag, self.current, furniture=tag in _FURNITURE_TAGS)
-        node.suspect = tag == "form" or (tag == "header" and not in_article)
-        if attributes:
-            node.classes = attributes.get("class") or ""
-            if (role := attributes.get("role")) in LANDMARKS:
-                self.landmarks[node] = role
-            node.furniture |= role in _FURNITURE_ROLES or _is_hidden(attributes)
-            words = _name_words(attributes) if tag not in HEADINGS else set()
-            is_page_header = "header" in words and words.isdisjoint(["article", "entry", "post"])
-            node.suspect |= not words.isdisjoint(_FURNITURE_WORDS)
-            node.suspect |= is_page_header and not in_article
+        node = self.current = Node(tag, self.current, classes=attributes.get("class") or "")
+        if (role := attributes.get("role")) in LANDMARKS:
+            self.landmarks[node] = role
+        if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+            node.tag_trust = DECLARED
+        if attributes and _is_hidden(attributes):
+            node.tag_trust = 0.0
+        if tag == "form" or (tag == "header" and not in_article):
+            node.name_trust = NAMED
+        elif attributes and tag not in HEADINGS:
+            node.name_trust = _name_trust(tag, attributes, in_article)
         self.nodes.append(node)
         self.open_tags[tag] += 1
 
@@ -230,21 +238,51 @@ class _TreeBuilder(HTMLParser):
             return (dict(attrs).get("type") or "").lower() not in _PASSIVE_INPUTS
         return tag in ("select", "textarea") or (tag == "button" and not self.open_tags["article"])
 
+    def _stands_alone(self, tag: str, attrs: list) -> bool:
+        """Whether a custom element, or an inline advert, is a box outside any running text."""
+        if "-" not in tag and not (attrs and _is_inline_advert(tag, dict(attrs))):
+            return False
+        in_text = self.current.tag in _TEXT_HOLDERS or self.last_plain or self.run_link_chars
+        return not in_text and not self.silent_depth
+
     @staticmethod
     def _is_silent_inline(tag: str, attributes: dict) -> bool:
         if tag in _VOID or tag in ("html", "body"):
             return False
-        return _is_hidden(attributes) or not _name_words(attributes).isdisjoint(_ADVERT_WORDS)
+        return _is_hidden(attributes) or _is_inline_advert(tag, attributes)
 
 
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
 
 
-def _name_words(attributes: dict) -> set[str]:
-    names = " ".join(filter(None, (attributes.get("class"), attributes.get("id"))))
+def _is_inline_advert(tag: str, attributes: dict) -> bool:
+    if tag not in ("a", "ins", "span"):
+        return False
+    names = _names(attributes.get("class")) + _names(attributes.get("id"))
+    return any(map(_ADVERT_WORDS.issuperset, names))
+
+
+def _name_trust(tag: str, attributes: dict, in_article: bool) -> float:
+    """A class says what an element is by its last word, as in "site-footer"; other words only hint.
+
+    An id is often made from a heading, so it says something only as a whole, and on a section it
+    does not even hint. The words for adverts mean the same anywhere in a class.
+    """
+    classes, ids = _names(attributes.get("class")), _names(attributes.get("id"))
     # A label of several words may be a title.
     if (label := attributes.get("aria-label") or "").isalpha():
-        names += f" {label}"
-    telling = _GENERATED.sub("", _DESCRIPTIVE.sub("", names))
-    return {word.lower() for word in _NAME_WORD.findall(telling)}
+        classes += _names(label)
+    words = {word for name in (classes if tag == "section" else classes + ids) for word in name}
+    heads_page = not in_article and words.isdisjoint(["article", "entry", "post"])
+    telling = _PAGE_FURNITURE_WORDS if heads_page else _FURNITURE_WORDS
+    by_class = any(name[-1] in telling or _ADVERT_WORDS.intersection(name) for name in classes)
+    if by_class or any(map(telling.issuperset, ids)):
+        return NAMED
+    return 1.0 if words.isdisjoint(telling) else HINTED
+
+
+def _names(value: str | None) -> list[list[str]]:
+    """The words, in lower case, of each name in an attribute that has any."""
+    names = _GENERATED.sub("", _DESCRIPTIVE.sub("", value)).split() if value else []
+    return [list(map(str.lower, words)) for words in map(_NAME_WORD.findall, names) if words]

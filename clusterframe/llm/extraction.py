@@ -1,28 +1,43 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
-1. Every node gets a density: its characters per tag, lowered by its share of links. The text of
-   `furniture`, such as navigation, adverts and comments, counts as link text.
-2. The node whose children have the largest sum of densities is the core of the article.
+1. Every node gets a density: its characters per tag, lowered by its share of links and by the
+   evidence that it is `furniture`. To its ancestors, what is in doubt counts as links.
+2. The node whose children have the largest sum of densities is the core of the article. Whatever
+   spoke against it, or against the elements around it, is thereby refuted.
 3. The least density on the path from the body to the core is the threshold. Subtrees beside that
-   path belong to the article if they reach it, up to the element that also holds the title.
+   path belong to the article if they reach it; beyond the element with the title they are in doubt.
    A further section of the same make is judged by its parts, as tables and adverts thin it.
+4. A part in doubt stays only if even its lowered sum rivals that of the core. Amid the article's
+   own text, a mere hint does not count.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterframe.llm.dom import HEADINGS, LANDMARKS, Node, holders, parse_page, tagged
+from clusterframe.llm.dom import (
+    HEADINGS,
+    HINTED,
+    LANDMARKS,
+    NAMED,
+    Node,
+    holders,
+    parse_page,
+    tagged,
+)
 from clusterframe.llm.furniture import (
     MENU_LINKS,
     PROSE,
-    find_menus,
-    mark_furniture,
-    without_furniture,
+    Trust,
+    beside,
+    credible,
+    link_counts,
+    weigh_evidence,
 )
 from clusterframe.llm.support.batches import limit_arrow_batches
 from clusterframe.llm.support.tables import text_or_empty
@@ -30,8 +45,28 @@ from clusterframe.llm.support.tables import text_or_empty
 # These have few characters per tag by nature, so among paragraphs they need not be dense.
 _LISTINGS = {"dl", "ol", "table", "ul"}
 
-# The text at the title is preferred to a denser one elsewhere if it has this share of its sum.
-_RIVAL_SHARE = 0.15
+# A part in doubt rivals the core with this share of its sum.
+_RIVAL_SHARE = 0.25
+
+
+class Densities(NamedTuple):
+    """For each node: all the trust on the way to it, its density, and its children's sum."""
+
+    weight: dict[Node, float]
+    density: dict[Node, float]
+    sums: dict[Node, float]
+
+    @classmethod
+    def of(cls, nodes: list[Node], trust: Trust) -> Self:
+        """Measure a page."""
+        linked, links = link_counts(nodes, trust)
+        share = linked[nodes[0]] / max(nodes[0].chars, 1)
+        weight, density, sums = {None: 1.0}, {}, defaultdict(float)
+        for node in nodes:
+            weight[node] = weight[node.parent] * trust[node]
+            density[node] = _composite_density(node, linked[node], links[node], share, weight[node])
+            sums[node.parent] += density[node]
+        return cls(weight, density, sums)
 
 
 def extract_main_text(
@@ -56,34 +91,51 @@ def extract_main_text(
 def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse_page(html)
-    body = nodes[0]
-    mark_furniture(nodes)
-    menus = find_menus(nodes)
-    nodes = without_furniture(nodes, menus)
-    density = {node: _composite_density(node, body) for node in nodes}
-    sums = defaultdict(float)
-    for node in nodes[1:]:
-        sums[node.parent] += density[node]
-
-    titled = holders(tagged(nodes, "h1") or tagged(nodes, "h2"))
-    core = max(_candidates(nodes, sums, density), key=sums.__getitem__)
-    path = list(_path_to_body(core))
-    threshold = min(density[node] for node in path)
-    running = _running_text(nodes)
-    core = _whole(path, nodes, running - titled)
-    path = path[path.index(core) :]
-    top = next((node for node in path if node in titled or node.tag in LANDMARKS), body)
+    trust, menus = weigh_evidence(nodes)
+    core = find_core(nodes, Densities.of(nodes, trust))
+    selected = _select(nodes, trust, menus, core) if core else ()
+    return "\n".join(node.text for node in nodes if node.text and node in selected)
+
 
-    around, selected = set(path[1 : path.index(top) + 1]), {core}
+def find_core(nodes: list[Node], measured: Densities) -> Node | None:
+    """The node with the largest sum, the first on a tie.
+
+    A page of nothing but furniture has none. That is a page whose text, with every doubt counted
+    twice, is less dense than a single letter.
+    """
+    weight, density, sums = measured
+    has_text = sum(weight[run] * density[run] for run in tagged(nodes, "")) >= 1
+    return max(nodes, key=sums.__getitem__) if has_text else None
+
+
+def _select(nodes: list[Node], trust: Trust, menus: set[Node], core: Node) -> set[Node]:
+    """The nodes of the article that has this `core`."""
+    body, path = nodes[0], list(_path_to_body(core))
+    trust = trust | dict.fromkeys(path, 1.0)
+    trusted = credible(nodes, trust)
+    titled = holders(tagged(trusted, "h1") or tagged(trusted, "h2"))
+    running = _running_text(trusted)
+    whole, *outer = path[path.index(_whole(path, trusted, running - titled)) :]
+    top = next((node for node in (whole, *outer) if node in titled or node.tag in LANDMARKS), body)
+    for node in beside(nodes, [top]):
+        trust[node] = min(trust[node], NAMED)
+
+    _, density, sums = Densities.of(nodes, trust)
+    threshold = min(density[node] for node in path)
     dense = {node for node in nodes if density[node] >= threshold}
-    fitting = dense | running | _further_sections(nodes, path, dense, menus)
+    rivals = holders(node for node in nodes if sums[node] >= _RIVAL_SHARE * sums[core])
+    akin = running | _further_sections(trusted, [whole, *outer], dense.intersection(trusted), menus)
     if top.chars < body.chars:
-        fitting |= holders(tagged(nodes, "h1"))
+        akin |= holders(tagged(trusted, "h1"))
+
+    around, selected = set(outer), {whole}
     for node in nodes:
         beside_path = node.parent in around and node not in around
-        if node.parent in selected or (beside_path and node in fitting):
-            selected.add(node)
-    return "\n".join(node.text for node in nodes if node.text and node in selected)
+        amid_text = node.parent in selected or (beside_path and node in akin)
+        if amid_text or (beside_path and node in dense):
+            if node in rivals or trust[node] >= (HINTED if amid_text else 1):
+                selected.add(node)
+    return selected
 
 
 def _whole(path: list[Node], nodes: list[Node], running: set[Node]) -> Node:
@@ -116,40 +168,20 @@ def _further_sections(
     return {node for node in sections - sidebars if (node.parent, node.tag, node.classes) in makes}
 
 
-def _candidates(
-    nodes: list[Node], sums: dict[Node, float], density: dict[Node, float]
-) -> list[Node]:
-    """The elements that may be the core.
+def _composite_density(
+    node: Node, link_chars: float, links: float, page_share: float, weight: float
+) -> float:
+    """The formula of the paper times `weight`; `page_share` is the body's share of link text.
 
-    They lie in the titled article or the main part, if the page marks one; else in the smallest
-    element around the title whose text can rival the densest of the page.
+    Character counts are raised by one, and tags and links count as one at least.
     """
-    titles = tagged(nodes, "h1")
-    scope = tagged(holders(titles), "article") or list(filter(sums.get, tagged(nodes, "main")))
-    if titles and not scope:
-        best = defaultdict(float, sums)
-        best[titles[0]] = 0
-        best[titles[0].parent] -= density[titles[0]]
-        for node in reversed(nodes[1:]):
-            best[node.parent] = max(best[node.parent], best[node])
-        least = _RIVAL_SHARE * best[nodes[0]]
-        scope = [node for node in _path_to_body(titles[0].parent) if best[node] >= least][:1]
-    inside = set(scope or nodes[:1])
-    for node in nodes:
-        if node.parent in inside:
-            inside.add(node)
-    return [node for node in nodes if node.tag and node in inside]
-
-
-def _composite_density(node: Node, body: Node) -> float:
-    """The formula of the paper, in which a count of zero stands as one."""
     if not node.chars:
         return 0.0
-    tags, links, link_chars = node.tags or 1, node.links or 1, node.link_chars or 1
-    plain_chars = node.plain_chars or 1
-    linkiness = node.chars / plain_chars * link_chars + body.link_chars / body.chars * node.chars
-    purity = node.chars / link_chars * tags / links
-    return node.chars / tags * math.log(purity, math.log(linkiness + math.e))
+    chars, link_chars, plain_chars = node.chars + 1, link_chars + 1, node.chars - link_chars + 1
+    tags, links = max(node.tags, 1), max(links, 1)
+    linkiness = chars / plain_chars * link_chars + page_share * chars
+    purity = chars / link_chars * tags / links
+    return weight * chars / tags * math.log(purity, math.log(linkiness + math.e))
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:

@@ -1,15 +1,28 @@
-"""What surrounds an article: menus, forms, notices, adverts, footers and reader comments.
+"""Evidence of what surrounds an article: menus, forms, notices, adverts, footers and comments.
 
 Most pages declare these by tags, roles or names, which `dom` records. Where names are generated or
-missing, they are told by their make instead.
+missing, their make and their place tell. All of it becomes one number for each node, its trust, by
+which its density and those below it are multiplied. Nothing is removed here.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-from clusterframe.llm.dom import HEADINGS, LANDMARKS, SENTENCE_ENDS, Node, holders, tagged
+from clusterframe.llm.dom import (
+    DECLARED,
+    HEADINGS,
+    HINTED,
+    LANDMARKS,
+    NAMED,
+    SENTENCE_ENDS,
+    Node,
+    holders,
+    tagged,
+)
+
+Trust = dict[Node, float]
 
 # Runs of text and the elements that hold one.
 PROSE = HEADINGS | {"", "blockquote", "p", "pre"}
@@ -19,9 +32,11 @@ MENU_LINKS = 3
 _MENU_SHARE = 0.7
 _SENTENCE_CHARS = 60
 
-# Elements without a meaning of their own. One with more text than this is no mere notice.
+# Elements without a meaning of their own.
 _BOXES = {"center", "div", "section"}
-_NOTICE_CHARS = 400
+
+# The text at the title is taken for the article if it is this share of all that is not in doubt.
+_TITLED_SHARE = 0.125
 
 # A site's name has at most this many words, and with its motto so many characters.
 _NAME_WORDS, _MASTHEAD_CHARS = 3, 120
@@ -29,7 +44,7 @@ _NAME_WORDS, _MASTHEAD_CHARS = 3, 120
 # How adverts, in English, German, French and Spanish, and how copyright lines begin.
 _LABEL = re.compile(
     r"(Advertisement|Sponsored|Anzeige|Werbung|Publicité|Publicidad)($| ?[:|·–-] | [A-Z])"
-    r"|©|Copyright (©|\(c\)|\d{4})"
+    r"|©|Copyright (©|\(c\)|(?P<bare_year>\d{4}))"
 )
 
 # Headings, in English, German, French and Spanish, with which a part for reader comments begins.
@@ -44,33 +59,83 @@ _BYLINES = {"", "div", "footer", "header", "p"}
 _DATE = re.compile(r"\d\W+\w")
 
 
-def mark_furniture(nodes: list[Node]) -> None:
-    """Settle which nodes are furniture, and count their text as link text in all that hold them.
+def weigh_evidence(nodes: list[Node]) -> tuple[Trust, set[Node]]:
+    """The trust in each node, apart from that in the elements around it; and the menus."""
+    trust, titled, marked = _weigh_names(nodes)
 
-    A suspect is furniture unless it seems to enclose the article or to be its header.
-    """
-    body, titled = nodes[0], _title_holders(nodes)
-    marked = holders(tagged(nodes, "main")) | (holders(tagged(nodes, "article")) & titled)
-    marked |= {node for node in holders(tagged(nodes, "h1")[-1:]) if _heads_text(node, body)}
-    for node in _announced_comments(nodes):
-        node.suspect = True
+    def lower(doubted: Iterable[Node], level: float) -> None:
+        for node in doubted:
+            trust[node] = min(trust[node], level)
+
+    passages = Counter(run for run in tagged(nodes, "") if run.plain_chars >= _SENTENCE_CHARS)
+    for node in reversed(nodes[1:]):
+        passages[node.parent] += passages[node]
+    for box, level in _notices(nodes):
+        if box not in titled and box not in marked:
+            # One sign says little about a box of several passages.
+            lower([box], level if passages[box] <= 1 else HINTED)
+    lower({*_mastheads(nodes)} - marked, NAMED)
+    lower({*_threads(credible(nodes, trust), passages)} - titled - marked, DECLARED)
+    menus = _menus(nodes, link_counts(nodes, trust)[0], titled)
+    lower(menus, DECLARED)
+    for node in beside(nodes, _homes(credible(nodes, trust))):
+        trust[node] *= NAMED
+    return trust, menus
+
+
+def beside(nodes: list[Node], homes: list[Node]) -> list[Node]:
+    """The outermost nodes that neither lie in one of the `homes` nor hold one; none without any."""
+    enclosing, homes, around = holders(homes), set(homes), {None}
+    for node in nodes:
+        if node in enclosing and node.parent in around and node not in homes:
+            around.add(node)
+    return [node for node in nodes[1:] if node.parent in around and node not in enclosing]
+
+
+def credible(nodes: list[Node], trust: Trust) -> list[Node]:
+    """The nodes against which, and against whose ancestors, there is no more than a hint."""
+    found = {nodes[0]: None}
     for node in nodes[1:]:
-        if node.suspect and node not in marked:
-            node.furniture |= node not in titled or 2 * node.chars < body.chars
-    for node in {*_notices(nodes)} - titled - marked | {*_mastheads(nodes)} - marked:
-        node.furniture = True
-    for node in {*_threads(without_furniture(nodes))} - titled - marked:
-        node.furniture = True
+        if node.parent in found and trust[node] >= HINTED:
+            found[node] = None
+    return list(found)
 
-    gained = Counter()
-    for node in reversed(nodes):
-        gained[node.parent] += node.plain_chars if node.furniture else gained[node]
-        node.link_chars += gained[node]
+
+def link_counts(nodes: list[Node], trust: Trust) -> tuple[dict[Node, float], dict[Node, float]]:
+    """Each node's link characters and links, to which it adds what it distrusts of its children."""
+    chars = {node: node.link_chars if node.text else 0 for node in nodes}
+    links = {node: node.links if node.text else 0 for node in nodes}
+    for node in reversed(nodes[1:]):
+        tags = node.tags + bool(node.tag)
+        chars[node.parent] += node.chars - trust[node] * (node.chars - chars[node])
+        links[node.parent] += tags - trust[node] * (tags - links[node])
+    return chars, links
 
 
-def find_menus(nodes: list[Node]) -> set[Node]:
+def _weigh_names(nodes: list[Node]) -> tuple[Trust, set[Node], set[Node]]:
+    """The trust that the markup leaves, the elements around the title, and those around landmarks.
+
+    A name is void on an element that holds a landmark, or the title and half of the page's text.
+    """
+    body, announced = nodes[0], set(_announced_comments(nodes))
+    heads = {node for node in holders(tagged(nodes, "h1")[-1:]) if _heads_text(node, body)}
+    subtitles = [node for node in tagged(nodes, "h2") if announced.isdisjoint([node, node.parent])]
+    # Where every first-level heading is itself in doubt, it names the site and not the article.
+    for titles in (tagged(nodes, "h1"), subtitles[:1]):
+        titled = holders(titles)
+        marked = heads | holders(tagged(nodes, "main"))
+        marked |= holders(tagged(nodes, "article")) & titled
+        void = marked | {node for node in titled if 2 * node.chars >= body.chars} | {body}
+        trust = {node: node.tag_trust for node in nodes}
+        for node in trust.keys() - void:
+            trust[node] *= NAMED if node in announced else node.name_trust
+        if not titled.isdisjoint(tagged(credible(nodes, trust), "h1")):
+            break
+    return trust, titled, marked
+
+
+def _menus(nodes: list[Node], linked: dict[Node, float], titled: set[Node]) -> set[Node]:
     """The elements that hold many links but no prose, and the boxes that hold nothing but links."""
-    titled = _title_holders(nodes)
     with_prose = holders(
         node
         for node in tagged(nodes, "")
@@ -81,22 +146,24 @@ def find_menus(nodes: list[Node]) -> set[Node]:
     def is_menu(node: Node) -> bool:
         if node.links < MENU_LINKS:
             return node.tag in _BOXES and not node.plain_chars and node not in titled
-        return node.tag not in PROSE | LANDMARKS and node.link_chars >= _MENU_SHARE * node.chars
+        return node.tag not in PROSE | LANDMARKS and linked[node] >= _MENU_SHARE * node.chars
 
     return {node for node in nodes[1:] if node.links and node not in with_prose and is_menu(node)}
 
 
-def without_furniture(nodes: list[Node], menus: Container[Node] = ()) -> list[Node]:
-    """The nodes that lie neither in furniture nor in one of the `menus`."""
-    kept = {nodes[0]: None}
-    for node in nodes[1:]:
-        if node.parent in kept and not node.furniture and node not in menus:
-            kept[node] = None
-    return list(kept)
-
-
-def _title_holders(nodes: list[Node]) -> set[Node]:
-    return holders(tagged(nodes, "h1") or tagged(nodes, "h2")[:1])
+def _homes(trusted: list[Node]) -> list[Node]:
+    """Where the page suggests its article is: in a landmark, or else in the text at its title."""
+    titles, runs = tagged(trusted, "h1"), tagged(trusted, "")
+    landmarks = tagged(holders(titles), "article") or tagged(holders(runs), "main")
+    if landmarks or not titles:
+        return landmarks
+    text = Counter({run: run.plain_chars for run in runs if run.parent.tag not in HEADINGS})
+    for node in reversed(trusted[1:]):
+        text[node.parent] += text[node]
+    home = titles[0].parent
+    while text[home] < _TITLED_SHARE * text[trusted[0]]:
+        home = home.parent
+    return [home]
 
 
 def _parts(node: Node) -> list[Node]:
@@ -105,11 +172,12 @@ def _parts(node: Node) -> list[Node]:
 
 
 def _heads_text(header: Node, body: Node) -> bool:
-    """Whether a suspect without a menu leads straight to a paragraph, in a part of the page."""
-    if not header.suspect or header.links >= MENU_LINKS or header.parent.chars == body.chars:
+    """Whether a named box without a menu leads straight to a paragraph, in a part of the page."""
+    in_part = header.name_trust < 1 and header.parent.chars < body.chars
+    if not in_part or header.links >= MENU_LINKS:
         return False
     following = dict(pairwise(_parts(header.parent))).get(header, header)
-    while following.tag in _BOXES and not (following.suspect or following.furniture):
+    while following.tag in _BOXES and following.tag_trust == following.name_trust == 1:
         following = _parts(following)[0]
     return following.tag == "p"
 
@@ -128,25 +196,32 @@ def _announced_comments(nodes: list[Node]) -> Iterator[Node]:
                 yield from (part, following)
 
 
-def _notices(nodes: list[Node]) -> Iterator[Node]:
-    """Small boxes with a control, an advert's label, a copyright line or a closing prompt.
+def _notices(nodes: list[Node]) -> Iterator[tuple[Node, float]]:
+    """Boxes with a control, an advert's label, a copyright line or a closing prompt; their trust.
 
-    A box with most of its parent's text may be a short article, and one with code a listing.
+    A box with most of its parent's text may be a short article, and one with code or a table a
+    listing. Prose may begin with "Copyright" and a year too, so that is only a hint.
     """
-    with_code, signed = holders(tagged(nodes, "pre")), set()
+    listings, signs = holders(tagged(nodes, "pre") + tagged(nodes, "table")), {}
+
+    def sign(node: Node, level: float) -> None:
+        signs[node] = min(level, signs.get(node, 1))
+
     for node in reversed(nodes[1:]):
         parent = node.parent
         if node.text:
-            fills_box = parent.tag in _BOXES and node.chars == parent.chars
-            if _LABEL.match(node.text) or (node.prompts and fills_box):
-                signed.add(parent)
-        elif (node.prompts or node in signed) and node not in with_code:
+            if label := _LABEL.match(node.text):
+                sign(parent, HINTED if label["bare_year"] else NAMED)
+            if node.prompts and parent.tag in _BOXES and node.chars == parent.chars:
+                sign(parent, NAMED)
+        elif (node.prompts or node in signs) and node not in listings:
+            level = NAMED if node.prompts else signs[node]
             is_wrapped = node.plain_chars == parent.plain_chars and parent.tag in _BOXES
             if is_wrapped or not node.plain_chars:
-                if node.tag == "form" or not node.furniture:
-                    signed.add(parent)
-            elif node.tag in _BOXES and node.plain_chars < min(_NOTICE_CHARS, parent.chars / 2):
-                yield node
+                if node.tag == "form" or node.tag_trust * node.name_trust >= HINTED:
+                    sign(parent, level)
+            elif node.tag in _BOXES and 2 * node.plain_chars < parent.chars:
+                yield node, level
 
 
 def _mastheads(nodes: list[Node]) -> Iterator[Node]:
@@ -166,7 +241,7 @@ def _mastheads(nodes: list[Node]) -> Iterator[Node]:
             return
 
 
-def _threads(nodes: list[Node]) -> Iterator[Node]:
+def _threads(nodes: list[Node], passages: Counter[Node]) -> Iterator[Node]:
     """Posts or teasers of one make that follow a text from outside it, with their headings."""
     prose = [run for run in tagged(nodes, "") if run.plain_chars >= _SENTENCE_CHARS]
     prose = [run for run in prose if run.parent.tag not in HEADINGS]
@@ -179,7 +254,8 @@ def _threads(nodes: list[Node]) -> Iterator[Node]:
         if node.parent in inside:
             inside.add(node)
         # Inside a text, posts are known only as nested articles, which is how HTML marks comments.
-        is_post = node.tag == "article" if node.parent in inside else _is_post(node, with_byline)
+        nested = node.parent in inside
+        is_post = node.tag == "article" if nested else _is_post(node, with_byline, passages[node])
         if is_post and len(node.children) > 1:
             first, second = node.children[:2]
             threads[node.parent, node.tag, node.classes, first.tag, second.tag].append(node)
@@ -194,13 +270,13 @@ def _threads(nodes: list[Node]) -> Iterator[Node]:
             yield node
 
 
-def _is_post(node: Node, with_byline: set[Node]) -> bool:
+def _is_post(node: Node, with_byline: set[Node], passages: int) -> bool:
     """Whether the node begins or ends with a byline, or is a summary under a linked heading."""
     if node.tag not in _POSTS or not node.children:
         return False
     first, last = node.children[0], node.children[-1]
     if first.tag in HEADINGS:
-        return not first.plain_chars and node.plain_chars < _NOTICE_CHARS
+        return not first.plain_chars and passages <= 1
     ends = with_byline.intersection([first, last])
     return any(end.tag in _BYLINES and end.chars < _SENTENCE_CHARS for end in ends)
 

@@ -139,6 +139,59 @@ def test_a_table_stays_whole_if_one_row_is_the_densest_part():
     assert main_text(page) == "\n".join([TITLE, THIRD, "1", FIRST, "2"])
 
 
+PARAGRAPHS = [prose(45, seed) for seed in range(100, 112)]
+SITE = "<header><h1>Site</h1></header>"
+MISLEADING_NAMES = {
+    "wrapper": SITE + '<div class="content-sidebar-wrap"><article><h2>T</h2>{}</article></div>',
+    "state": SITE + '<article class="post comments-open"><h2>T</h2>{}</article>',
+    "content": '<article><h1>T</h1><div class="entry-content share-enabled">{}</div></article>',
+    "plainly wrong": '<article><h1>T</h1><div class="sidebar">{}</div></article>',
+    "layout": SITE + '<div class="right-sidebar"><div><h2>T</h2>{}</div></div><div>Imprint</div>',
+    "inline wrapper": '<span class="sponsored"><h2>T</h2>{}</span>',
+}
+
+
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav>"], ids=["bare", "with a menu"])
+@pytest.mark.parametrize("paragraphs", [2, 12])
+@pytest.mark.parametrize("kind", MISLEADING_NAMES)
+def test_no_name_outweighs_the_densest_text(kind, paragraphs, menu):
+    texts = PARAGRAPHS[:paragraphs]
+    page = MISLEADING_NAMES[kind].format("".join(f"<p>{text}</p>" for text in texts))
+    assert main_text(menu + page) == "\n".join(["T", *texts])
+
+
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "opening", ['section id="side-effects"', 'section id="the-far-side"', 'div class="share-price"']
+)
+def test_a_section_stays_whose_name_resembles_furniture(frame, opening):
+    section = f"<{opening}><h2>{THIRD}</h2><p>{SECOND}</p></{opening.split()[0]}>"
+    page = f"<nav>{LINKS}</nav><{frame}>{BODY}{section}<p>{FIRST}</p></{frame}>"
+    assert main_text(page) == "\n".join([ARTICLE, THIRD, SECOND, FIRST])
+
+
+@pytest.mark.parametrize("words", [10, 40, 55, 400])
+def test_the_size_of_a_box_decides_nothing(words):
+    text = prose(words, 7)
+    page = f"<article>{BODY * 9}<div><p>{{}} {text}</p></div></article>"
+    assert main_text(page.format("Copyright 1976 law")).endswith(f"\nCopyright 1976 law {text}")
+    assert main_text(page.format("Advertisement:")) == "\n".join([ARTICLE] * 9)
+
+
+@pytest.mark.parametrize("article", ["", "<article><h1></h1><p></p></article>"])
+def test_a_page_of_nothing_but_furniture_has_no_text(article):
+    advert, footer = f'<div class="ad">{JUNK[:150]}</div>', f"<footer>{JUNK}</footer>"
+    assert main_text(f"<nav>{LINKS}</nav>{advert}{article}{footer}") == ""
+
+
+def test_a_custom_element_is_inline_in_running_text_and_a_block_elsewhere():
+    for tag in ("p", "div"):
+        page = f"<{tag}>It was <relative-time>today</relative-time> that it rained.</{tag}>"
+        assert main_text(page) == "It was today that it rained."
+    assert main_text("<p><x-name>Io</x-name> is a moon") == "Io is a moon"
+    assert main_text(f"<x-part>{FIRST}</x-part><x-part>{SECOND}</x-part>") == f"{FIRST}\n{SECOND}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#xE9; un<b>broken</b> <a href=x>link</a> &amp;amp;"
     assert main_text(page) == "a&b <i> éé unbroken link &amp;"
