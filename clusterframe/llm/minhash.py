@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets are linked to the first of them, which stands for them all.
 2. Sketches are cut into bands. In a bucket of equal bands, every member gets one candidate edge to
    the hub, its least id: `n - 1` edges rather than all pairs. They are confirmed on the full sets.
-3. A member that fails against the hub may still match another member. So where a bucket is left in
-   several components, those outside the largest are compared with all members, in bounded tiles.
+3. A member that fails against the hub may still match another member. So the members of buckets
+   that are left in several components pass `prefix_filter`, which loses no link. Its candidates get
+   star edges once more, around better hubs, and the few that are left are compared in tiles.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.errors import require
 from clusterframe.functions.arrays import from_matrix
+from clusterframe.llm.prefix_filter import contested, rare_postings, star_edges, tile_members
 from clusterframe.llm.sketches import (
     Sketcher,
     band_keys,
@@ -35,16 +37,18 @@ from clusterframe.llm.support.batches import (
     resized,
 )
 from clusterframe.llm.support.components import connected_components, label_components
-from clusterframe.llm.support.skew import salted_join, with_hubs, with_tiles
-from clusterframe.llm.support.tables import column, replayable, stored, tasks_for, texts_of
+from clusterframe.llm.support.scopes import tidy
+from clusterframe.llm.support.skew import salted_join, with_group, with_hubs
+from clusterframe.llm.support.tables import column, parts, replayable, stored, tasks_for, texts_of
 
 _BATCH_BYTES = 1 << 20
 _TASK_BYTES = 8 << 20
 
-# In a tile, a document weighs as much as this many shingles besides its own.
-_DOCUMENT_WEIGHT = 1024
+# A lot of documents is made up of about this many pieces of buckets, which evens out its size.
+_LOT_PIECES = 4
 
 
+@tidy
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -83,19 +87,19 @@ def near_duplicates(
     sets = map_partitions(candidates, list_sets, "id long, digest binary, shingles array<long>")
     sets = stored(sets.dropDuplicates(["id", "digest"]).drop("digest"))
     labels = connected_components(_confirm_stars(buckets, sets, least).union(copies))
-    more = stored(_settle_buckets(buckets, labels, sketches, sets, least, block_shingles))
-    if not more.isEmpty():
-        labels = connected_components(more.union(labels))
+    labels = _settle(_unsettled(buckets, labels, sketches), labels, sets, least, block_shingles)
 
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), "id")
-    return sketches.join(labels, "id", "left").select(
+    verdicts = sketches.join(labels, "id", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
     )
+    return stored(verdicts)
 
 
+@tidy
 def drop_near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -146,53 +150,51 @@ def _are_similar(shared, total, least: Fraction):
     return shared * least.denominator >= (total - shared) * least.numerator
 
 
-def _confirm_stars(buckets: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    edges = buckets.where("id != hub").select("id", "hub").distinct()
+def _confirm_stars(stars: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    edges = stars.where("id != hub").select("id", "hub").distinct()
     pairs = salted_join(edges, sets.toDF("hub", "hub_shingles"), "hub", "id").join(sets, "id")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("hub_shingles")
     return pairs.where(_are_similar(shared, total, least)).select("id", F.col("hub").alias("other"))
 
 
-def _settle_buckets(
-    buckets: DataFrame,
-    labels: DataFrame,
-    sketches: DataFrame,
-    sets: DataFrame,
-    least: Fraction,
-    block_shingles: int,
-) -> DataFrame:
-    """Edges between components that the stars left apart although they have similar members."""
+def _unsettled(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """`(id, home, n_shingles)` for members of split buckets; `home` is the largest of these."""
+    members = buckets.where("size > 2").join(labels, "id", "left")
+    members = members.select("bucket", "size", "id", F.coalesce("component", "id").alias("part"))
+    split = with_group(members, "bucket", "id", "mixed", mixed=F.min("part") != F.max("part"))
+    homes = split.groupBy("id").agg(F.max(F.struct("size", "bucket")).alias("home"))
     sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-    members = buckets.where("size > 2").join(sizes, "id").join(labels, "id", "left")
-    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    members = members.select("bucket", "id", F.coalesce("component", "id").alias("part"), weight)
+    return stored(homes.join(sizes, "id"))
 
-    parts = members.groupBy("bucket", "part").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("id")).alias("roll")
-    )
-    plans = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "part")).part.alias("main"),
-        F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
-        F.bit_xor("roll").alias("roll"),
-    )
-    # Several bands often have the same members, whom one bucket settles for all.
-    first = F.min(F.struct("bucket", "main", "main_blocks", "stray_blocks")).alias("first")
-    plans = plans.where("stray_blocks > 0").groupBy("roll").agg(first).select("first.*")
-
-    strays, draw = F.col("stray_blocks"), F.xxhash64("id")
-    block = F.when(F.col("part") == F.col("main"), strays + F.pmod(draw, "main_blocks"))
-    placed = salted_join(members.drop("weight"), plans, "bucket", "id")
-    placed = placed.withColumn("block", block.otherwise(F.pmod(draw, strays)))
-    tiles = with_tiles(placed.join(sets, "id"), strays + F.col("main_blocks"), leading=strays)
-    return map_groups(
-        tiles.select("bucket", "low", "high", "block", "part", "shingles"),
-        ["bucket", "low", "high"],
-        partial(_compare_tile, least=least),
-        "id long, other long",
-        tasks_for(sets, _TASK_BYTES),
-    )
+
+@tidy
+def _settle(
+    docs: DataFrame, labels: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int
+) -> DataFrame:
+    """The `labels` once all links among the `_unsettled` `docs` are found."""
+    if not (shingles := docs.agg(F.sum("n_shingles")).first()[0]):
+        return labels
+    lots = max(parts(shingles, block_shingles), tasks_for(sets, _TASK_BYTES))
+    pieces = F.ceil(F.col("home.size") * F.col("n_shingles") * _LOT_PIECES / (shingles / lots))
+    lot = F.pmod(F.xxhash64("home.bucket", F.pmod(F.xxhash64("id"), pieces)), F.lit(lots))
+    dealt = stored(docs.select("id", lot.alias("lot")).join(sets, "id"))
+    postings, sets = rare_postings(dealt, least, lots), dealt.drop("lot")
+
+    if (postings := stored(contested(postings, labels))).isEmpty():
+        return labels
+    labels = _joined(labels, _confirm_stars(star_edges(postings), sets, least))
+
+    if (postings := stored(contested(postings.where("id != hub.id"), labels))).isEmpty():
+        return labels
+    tiles = tile_members(postings, block_shingles).join(sets, "id").drop("id")
+    compare = partial(_compare_tile, least=least)
+    return _joined(labels, map_groups(tiles, ["low", "high"], compare, "id long, other long", lots))
+
+
+def _joined(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    edges = stored(edges)
+    return labels if edges.isEmpty() else connected_components(edges.union(labels))
 
 
 def _compare_tile(batches: Batches, least: Fraction) -> Iterator[tuple]:

@@ -19,19 +19,28 @@ def salted_join(
     return salted.join(wanted, [key, "salt"], how).drop("salt")
 
 
-def with_hubs(members: DataFrame, key: str) -> DataFrame:
-    """The `(key, id)` rows that share their key, with the group's least id `hub` and its `size`."""
-    salted = members.withColumn("salt", _salt("id"))
+def with_group(
+    rows: DataFrame, key: str, spread_by: str, having: str = "true", **aggregates: Column
+) -> DataFrame:
+    """The `rows` of the groups that satisfy `having`, each with the `aggregates` of its group.
+
+    This is a window over `key` in which the rows of one group are spread by `spread_by`.
+    """
+    salted = rows.withColumn("salt", _salt(spread_by))
     groups = salted.groupBy(key).agg(
-        F.min("id").alias("hub"),
-        F.count("*").alias("size"),
+        *(value.alias(name) for name, value in aggregates.items()),
         F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
     )
     used = F.filter(
         F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1
     )
-    shared = groups.where("size > 1").select(key, "hub", "size", F.explode(used).alias("salt"))
-    return salted.join(shared, [key, "salt"]).drop("salt")
+    chosen = groups.where(having).select(key, *aggregates, F.explode(used).alias("salt"))
+    return salted.join(chosen, [key, "salt"]).drop("salt")
+
+
+def with_hubs(members: DataFrame, key: str) -> DataFrame:
+    """The `(key, id)` rows that share their key, with the group's least id `hub` and its `size`."""
+    return with_group(members, key, "id", "size > 1", hub=F.min("id"), size=F.count("*"))
 
 
 def with_tiles(rows: DataFrame, blocks: Column, leading: Column) -> DataFrame:

@@ -1,11 +1,14 @@
 import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clusterframe.llm import drop_near_duplicates, near_duplicates
+from clusterframe.llm import drop_near_duplicates, minhash, near_duplicates
+from clusterframe.llm.prefix_filter import contested, rare_postings, tile_members
 from clusterframe.llm.sketches import Sketcher, intersection_sizes
 from tests.llm.brute_force import least_reachable, runs_of, words_of
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, in_order, odd_rows, prose
@@ -45,6 +48,66 @@ def test_a_large_family_of_edits_of_edits_equals_brute_force(spark, percent, len
     assert in_order(found) == in_order(brute_force(rows, percent, length))
 
 
+def templated(count: int, own_words) -> list[str]:
+    """Pages that share 300 words."""
+    return [f"{prose(300, -1)} {prose(own_words(seed), seed + 2)}" for seed in range(count)]
+
+
+@pytest.fixture
+def full_comparisons(monkeypatch):
+    """The number of rows that each round of stars, and then the tiles, send to be compared."""
+    counts, confirm, deal = [], minhash._confirm_stars, minhash.tile_members
+
+    def counted_stars(stars, *others):
+        counts.append(stars.where("id != hub").select("id", "hub").distinct().count())
+        return confirm(stars, *others)
+
+    def counted_tiles(*arguments):
+        members = deal(*arguments)
+        counts.append(members.count())
+        return members
+
+    monkeypatch.setattr(minhash, "_confirm_stars", counted_stars)
+    monkeypatch.setattr(minhash, "tile_members", counted_tiles)
+    return counts
+
+
+@pytest.mark.parametrize(
+    ("own_words", "most_further"),
+    [(lambda seed: 50, 40), (lambda seed: 5 + seed % 90, 500)],
+    ids=["all below the threshold", "on both sides of it"],
+)
+def test_pages_of_one_template_are_not_compared_in_pairs(
+    spark, full_comparisons, own_words, most_further
+):
+    draw, texts = random.Random(0), templated(500, own_words)
+    rows = list(enumerate(texts + [edited(text, 2, draw) for text in texts[7::25]]))
+    found = near_duplicates(documents(spark, rows), 0.85, 3, block_shingles=20_000)
+    expected = in_order(brute_force(rows, 85, 3))
+    assert in_order(found) == expected and sum(not kept for *_, kept in expected) >= 20
+    assert sum(full_comparisons[1:]) <= most_further
+
+
+def test_tiles_alone_bring_every_similar_pair_together(spark):
+    draw, least = random.Random(0), Fraction(3, 5)
+    sets = [set(draw.sample(range(12), draw.randrange(1, 9))) for _ in range(120)]
+    rows = [(number % 5, number, sorted(own)) for number, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "lot long, id long, shingles array<long>")
+    labels = spark.range(40).selectExpr("id", "0L AS component")
+    tiles = defaultdict(dict)
+    for row in tile_members(contested(rare_postings(table, least, 4), labels), 3000).collect():
+        tiles[row.low, row.high][row.id] = row.block
+    met = {
+        (first, second)
+        for tile, blocks in tiles.items()
+        for first, second in combinations(sorted(blocks), 2)
+        if {blocks[first], blocks[second]} == set(tile)
+    }
+    pairs = [(first, second) for first, second in combinations(range(120), 2) if second >= 40]
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
+    assert len(similar) > 100 and similar <= met and len(met) < len(pairs) / 2
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     rows = [*odd_rows(), *enumerate(ODD_TEXTS, 3000), (2500, prose(190_000, seed=2000))]
     rows += [(1, "Two words"), (2, "two\nWORDS"), (3, "two"), (4, "É"), (5, "é")]
