@@ -2,27 +2,41 @@
 
 A node projects its unit vectors on a random direction of its own and counts them in bins. One bin
 is the cut: the vectors below it go left, those above it right, and those inside it spill to both
-children. Nodes that are too large for a task are split by Spark, a level at a time; the others are
-split recursively inside a task, by the same rule.
+children.
+
+The nodes that are too large for a task form the crown. Its cuts are fitted on a sample and
+broadcast. One scan then routes every vector through the crowns of all trees, and one shuffle brings
+it, in half precision, to the tasks that split the subtrees below. No vectors are stored on the way.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.functions.arrays import to_matrix
-from clusterframe.llm.support.batches import Batches, map_groups, map_partitions
-from clusterframe.llm.support.skew import salted_join
-from clusterframe.llm.support.tables import stored
+from clusterframe.functions.draws import DEFAULT_SEED, uniform
+from clusterframe.llm.support.batches import (
+    Batches,
+    as_binary,
+    bytes_of,
+    flat,
+    map_groups,
+    map_partitions,
+)
+from clusterframe.llm.support.tables import parts, stored
 from clusterframe.llm.support.words import chain
-from clusterframe.sources.small import max_broadcast_rows
+from clusterframe.sources.small import max_broadcast_bytes
+
+# How far the cosine of two unit vectors in half precision can be from the true one.
+COSINE_ROUNDING = 2e-3
 
 # The width of a bin, and so of the spill, in standard deviations of a projection.
 _SPILL = 0.2
@@ -31,19 +45,23 @@ _SPILL = 0.2
 # so such a clump stays whole, as one large leaf.
 _USEFUL_SHARE = 0.8
 
-# A row of cuts holds a node and two children of five numbers each.
-_CUT_NUMBERS = 11
+# The sample of a node has so many vectors for each task's worth that the node holds. In all it has
+# no more than one task's worth, or than the second number. A cut needs at least the third.
+_SAMPLE_PER_TASK = 256
+_AMPLE_SAMPLE = 1024
+_LEAST_SAMPLE = 32
 
-# Maps the unit vectors of a leaf to one boolean each.
-Screen = Callable[[np.ndarray], np.ndarray]
+_DIRECTIONS = 1 << 16
+_ROUTED_VALUES = 1 << 20
 
+# A node of the crown is cut, or a clump, or open: too thinly sampled so far. Below it are subtrees.
+_SUBTREE, _CUT, _CLUMP, _OPEN = range(4)
+_CROWN_SCHEMA = "top long, node long, kind int, size long, cut int"
+_CROWN_NODE_BYTES = 24
+_ROUTED_SCHEMA = "point long, top long, node long, kind int, size long, unit binary"
 
-class _Cut(NamedTuple):
-    cut: int
-    left: int
-    left_size: int
-    right: int
-    right_size: int
+# Maps the unit vectors of a leaf to one boolean each.
+Screen = Callable[[np.ndarray], np.ndarray]
 
 
 def trees_needed(points: int, leaf_size: int, cosine: float, miss: float) -> int:
@@ -70,23 +88,24 @@ def grow_forest(
 ) -> DataFrame:
     """`(point, leaf, size)` for every leaf that a `(point, root, vector)` row reaches.
 
-    A task that has all vectors of a leaf at hand keeps only those that `screen` marks.
+    A task that has all vectors of a leaf at hand keeps only those that `screen` marks. The size of
+    a leaf beyond `task_points` is estimated from the sample.
     """
-    roots = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: F.xxhash64("root", tree))
-    nodes = points.select("point", "vector", F.explode(roots).alias("node"))
-    leaves, small = [], [nodes]
+    tops = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: F.xxhash64("root", tree))
+    points, task_points, crown = points.withColumn("tops", tops), max(task_points, leaf_size), None
     if largest_root > task_points:
-        small = []
-        while not nodes.isEmpty():
-            level = stored(_split_level(nodes, leaf_size))
-            leaves.append(level.where("is_leaf").select("point", "node", "size"))
-            inner, fits = level.where("NOT is_leaf"), F.col("size") <= task_points
-            small.append(inner.where(fits).select(*nodes.columns))
-            nodes = inner.where(~fits).select(*nodes.columns)
+        roots = points.groupBy("root").count().where(F.col("count") > task_points)
+        crown = _fit_crown(points, roots.withColumn("top", F.explode(tops)), task_points, tasks)
+
+    # A clump needs no splitting, so it passes through many tasks, and without its vectors.
+    is_clump = F.col("kind") == _CLUMP
+    portion = F.when(is_clump, F.pmod(F.xxhash64("point"), F.ceil(F.col("size") / task_points)))
+    routed = _routed(points, crown).withColumns(
+        {"portion": portion.otherwise(0), "unit": F.when(~is_clump, F.col("unit"))}
+    )
     step = partial(_split_subtree, leaf_size=leaf_size, screen=screen)
-    subtrees = reduce(DataFrame.union, small)
-    grown = map_groups(subtrees, ["node"], step, "point long, leaf long, size long", tasks)
-    return reduce(DataFrame.union, leaves, grown)
+    schema = "point long, leaf long, size long"
+    return map_groups(routed.drop("top"), ["node", "portion"], step, schema, tasks)
 
 
 def scaled_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,76 +115,159 @@ def scaled_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
 
 
-def _bins(node: int, matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    direction = np.random.default_rng(node % 2**64).standard_normal(matrix.shape[1])
-    return np.floor(np.einsum("ij,j->i", matrix, direction) / norms / _SPILL).astype(np.int64)
+def _fit_crown(points: DataFrame, roots: DataFrame, task_points: int, tasks: int) -> DataFrame:
+    """Sample each open node and fit the cuts below it, until none is open.
+
+    One pass resolves a root into about a thousand subtrees at the usual `task_points`.
+    """
+    crown = stored(
+        roots.selectExpr("top", "top AS node", f"{_OPEN} AS kind", "count AS size", "0 AS cut")
+    )
+    draw, usual_rate = uniform("point", DEFAULT_SEED), min(_SAMPLE_PER_TASK / task_points, 1.0)
+    rate = F.least(F.lit(usual_rate), F.try_divide(F.lit(max(task_points, _AMPLE_SAMPLE)), "size"))
+    is_open, fit = F.col("kind") == _OPEN, partial(_fit_cuts, task_points=task_points)
+    while not crown.where(is_open).isEmpty():
+        sample = _routed(points.where(draw < usual_rate), crown).where(is_open & (draw < rate))
+        fitted = map_groups(sample.withColumn("rate", rate), ["node"], fit, _CROWN_SCHEMA, tasks)
+        crown = stored(crown.where(~is_open).union(fitted))
+    return crown
+
+
+def _routed(points: DataFrame, crown: DataFrame | None) -> DataFrame:
+    """Every point at each node where it leaves the cuts of a tree.
+
+    A crown beyond the broadcast bound is applied in slices of whole trees, one scan for each.
+    """
+    spark, crowns = points.sparkSession, [None]
+    if crown is not None:
+        slices = parts(crown.count() * _CROWN_NODE_BYTES, max_broadcast_bytes(spark) // 2)
+        sliced = (crown.where(F.pmod("top", F.lit(slices)) == own) for own in range(slices))
+        tables = (own.drop("top").toArrow().sort_by("node") for own in sliced)
+        crowns = [spark.sparkContext.broadcast(table.combine_chunks()) for table in tables]
+
+    def through(number: int, shared: Broadcast | None) -> DataFrame:
+        tops = F.filter("tops", lambda top: F.pmod(top, F.lit(len(crowns))) == number)
+        rows = points.select("point", "vector", tops.alias("tops"))
+        return map_partitions(rows, partial(_route, shared=shared), _ROUTED_SCHEMA)
+
+    return reduce(DataFrame.union, (through(*own) for own in enumerate(crowns)))
+
+
+class _Projector:
+    """The direction of a node is the stretch of one Gaussian sequence at which its name points."""
+
+    def __init__(self, dim: int):
+        noise = np.random.default_rng(DEFAULT_SEED).standard_normal(_DIRECTIONS + dim, np.float32)
+        self._directions = sliding_window_view(noise, dim)
+
+    def bins(self, nodes: np.ndarray | int, units: np.ndarray) -> np.ndarray:
+        """The bin of each vector at one node, or at a node of its own."""
+        projections = np.vecdot(units, self._directions[nodes % _DIRECTIONS])
+        return np.floor(projections / _SPILL).astype(np.int64)
+
 
+def _child(nodes: np.ndarray | int, side: int) -> np.ndarray:
+    return chain(np.array(nodes, np.int64, ndmin=1).view(np.uint64), np.uint64(side)).view(np.int64)
 
-def _best_cut(node: int, bins: np.ndarray, counts: np.ndarray, leaf_size: int) -> _Cut | None:
-    """The cut that leaves the fewest pairs together, or None if the node is a leaf."""
-    size, lowest = int(counts.sum()), int(bins.min())
-    histogram = np.bincount(bins - lowest, counts)
+
+def _best_cut(bins: np.ndarray) -> int | None:
+    """The cut that leaves the fewest pairs together, or None if none is of use."""
+    histogram = np.bincount(bins - bins.min())
     left = np.cumsum(histogram)
-    right = size - left + histogram
-    pairs = left**2 + right**2
-    best = int(pairs.argmin())
-    if size <= leaf_size or pairs[best] > _USEFUL_SHARE * size**2:
-        return None
-    sides = chain(np.full(2, node).view(np.uint64), np.array([1, 2], np.uint64))
-    children = sides.view(np.int64).tolist()
-    return _Cut(lowest + best, children[0], int(left[best]), children[1], int(right[best]))
+    pairs = left**2 + (len(bins) - left + histogram) ** 2
+    useful = pairs.min() <= _USEFUL_SHARE * len(bins) ** 2
+    return int(bins.min() + pairs.argmin()) if useful else None
 
 
-def _split_subtree(batches: Batches, leaf_size: int, screen: Screen | None) -> Iterator[tuple]:
-    batch = pa.concat_batches(list(batches))
+def _halves(node: int, rows: np.ndarray, bins: np.ndarray, cut: int) -> list[tuple]:
+    sides = {1: bins <= cut, 2: bins >= cut}
+    return [(_child(node, side).item(), rows[own]) for side, own in sides.items()]
+
+
+def _units_of(batch: pa.RecordBatch) -> np.ndarray:
+    return bytes_of(batch["unit"])[0].view(np.float16).reshape(len(batch), -1).astype(np.float32)
+
+
+def _route(batches: Batches, shared: Broadcast | None) -> Iterator[tuple]:
+    crown = shared.value if shared and len(shared.value) else None
+    for batch in batches:
+        dims = batch["vector"].value_lengths().to_numpy()
+        trees = batch["tops"].value_lengths().to_numpy().max(initial=1)
+        for dim in np.unique(dims).tolist():
+            rows, projector = batch.filter(dims == dim), _Projector(dim)
+            step = parts(_ROUTED_VALUES, dim * int(trees))
+            for start in range(0, len(rows), step):
+                yield from _descend(rows.slice(start, step), crown, projector)
+
+
+def _descend(
+    batch: pa.RecordBatch, crown: pa.Table | None, projector: _Projector
+) -> Iterator[tuple]:
+    """Move equally long vectors down all their trees at once, a level at a time."""
     matrix, norms = scaled_matrix(batch["vector"])
-    pending = [(batch["node"][0].as_py(), np.arange(len(batch)))]
+    units = (matrix / norms[:, None]).astype(np.float16)
+    packed = as_binary(units, np.arange(len(units) + 1) * units[0].nbytes)
+    units = units.astype(np.float32)
+    rows, tops = batch["tops"].value_parent_indices().to_numpy(), flat(batch["tops"])
+    nodes = tops
+    while len(rows):
+        kinds, sizes, cuts = _look_up(crown, nodes)
+        done = kinds != _CUT
+        arrivals = (values[done] for values in (tops, nodes, kinds, sizes))
+        yield batch["point"].take(rows[done]), *arrivals, packed.take(rows[done])
+
+        inner = np.flatnonzero(~done)
+        bins = projector.bins(nodes[inner], units[rows[inner]])
+        left, right = inner[bins <= cuts[inner]], inner[bins >= cuts[inner]]
+        rows, tops = (np.append(values[left], values[right]) for values in (rows, tops))
+        nodes = np.append(_child(nodes[left], 1), _child(nodes[right], 2))
+
+
+def _look_up(crown: pa.Table | None, nodes: np.ndarray) -> list[np.ndarray]:
+    """The kind, size and cut of each node; zeros for a subtree, which the crown does not list."""
+    if crown is None:
+        return [np.zeros(len(nodes), np.int32)] * 3
+    names, *facts = (values.to_numpy() for values in crown.columns)
+    places = np.minimum(np.searchsorted(names, nodes), len(names) - 1)
+    return [np.where(names[places] == nodes, values[places], _SUBTREE) for values in facts]
+
+
+def _fit_cuts(batches: Batches, task_points: int) -> Iterator[tuple]:
+    sample = pa.concat_batches(list(batches))
+    top, node, rate = (sample[name][0].as_py() for name in ("top", "node", "rate"))
+    units = _units_of(sample)
+    projector, pending, crown = _Projector(units.shape[1]), [(node, np.arange(len(units)))], []
     while pending:
         node, rows = pending.pop()
-        bins = _bins(node, matrix[rows], norms[rows])
-        if split := _best_cut(node, bins, np.ones(len(rows)), leaf_size):
-            pending.append((split.left, rows[bins <= split.cut]))
-            pending.append((split.right, rows[bins >= split.cut]))
+        if (size := round(len(rows) / rate)) <= task_points:
             continue
-        if screen and len(rows) <= leaf_size:
-            rows = rows[screen(matrix[rows] / norms[rows, None])]
-        yield batch["point"].take(rows), np.full(len(rows), node), np.full(len(rows), len(rows))
+        bins = projector.bins(node, units[rows])
+        if len(rows) < min(_LEAST_SAMPLE, size):
+            crown.append((top, node, _OPEN, size, 0))
+        elif (cut := _best_cut(bins)) is None:
+            crown.append((top, node, _CLUMP, size, 0))
+        else:
+            crown.append((top, node, _CUT, size, cut))
+            pending += _halves(node, rows, bins, cut)
+    if crown:
+        yield tuple(zip(*crown))
 
 
-def _split_level(nodes: DataFrame, leaf_size: int) -> DataFrame:
-    """Move every row to the children of its node, or mark the node as a leaf."""
-
-    @F.arrow_udf("long")
-    def bin_of(node: pa.Array, vector: pa.Array) -> pa.Array:
-        owners, bins = node.to_numpy(), np.empty(len(node), np.int64)
-        for owner in np.unique(owners).tolist():
-            bins[owners == owner] = _bins(owner, *scaled_matrix(vector.filter(owners == owner)))
-        return pa.array(bins)
-
-    def choose_children(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            yield batch["node"], [_children(**row, leaf_size=leaf_size) for row in rows]
-
-    binned = nodes.withColumn("bin", bin_of("node", "vector"))
-    counts = binned.groupBy("node", "bin").count()
-    histograms = counts.groupBy("node").agg(F.collect_list(F.array("bin", "count")).alias("counts"))
-    child = "struct<node long, size long, is_leaf boolean, low long, high long>"
-    cuts = map_partitions(histograms, choose_children, f"node long, children array<{child}>")
-    if (cuts := stored(cuts)).count() <= max_broadcast_rows(nodes.sparkSession, _CUT_NUMBERS):
-        joined = binned.join(F.broadcast(cuts), "node")
-    else:
-        joined = salted_join(binned, cuts, "node", "point")
-    own = F.filter("children", lambda child: F.col("bin").between(child.low, child.high))
-    return joined.select("point", "vector", F.inline(own)).drop("low", "high")
-
-
-def _children(node: int, counts: list[list[int]], leaf_size: int) -> list[tuple]:
-    """Where the bins of one node go: `(node, size, is_leaf, lowest bin, highest bin)`."""
-    bins, sizes = np.array(counts).T
-    if split := _best_cut(node, bins, sizes, leaf_size):
-        return [
-            (split.left, split.left_size, False, bins.min(), split.cut),
-            (split.right, split.right_size, False, split.cut, bins.max()),
-        ]
-    return [(node, sizes.sum(), True, bins.min(), bins.max())]
+def _split_subtree(batches: Batches, leaf_size: int, screen: Screen | None) -> Iterator[tuple]:
+    batch = pa.concat_batches(list(batches))
+    if batch["kind"][0].as_py() == _CLUMP:
+        yield batch["point"], batch["node"], batch["size"]
+        return
+    units = _units_of(batch)
+    projector = _Projector(units.shape[1]) if len(units) > leaf_size else None
+    pending = [(batch["node"][0].as_py(), np.arange(len(units)))]
+    while pending:
+        node, rows = pending.pop()
+        if len(rows) > leaf_size:
+            bins = projector.bins(node, units[rows])
+            if (cut := _best_cut(bins)) is not None:
+                pending += _halves(node, rows, bins, cut)
+                continue
+        elif screen:
+            rows = rows[screen(units[rows])]
+        yield batch["point"].take(rows), np.full(len(rows), node), np.full(len(rows), len(rows))

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.llm.forest import grow_forest, scaled_matrix, trees_needed
+from clusterframe.llm.forest import COSINE_ROUNDING, grow_forest, scaled_matrix, trees_needed
 from clusterframe.llm.support.batches import Batches, flat, map_groups, run_starts
 from clusterframe.llm.support.components import connected_components, label_components
+from clusterframe.llm.support.scopes import tidy
 from clusterframe.llm.support.skew import salted_join, with_tiles
 from clusterframe.llm.support.tables import column, replayable, stored, tasks_for
 
 _TASK_BYTES = 32 << 20
-_ROUNDING = 1e-9
 
 
+@tidy
 def embedding_duplicates(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -40,6 +41,8 @@ def embedding_duplicates(
     and the rows with that id are `kept`. Every link is verified in double precision, and a cosine
     equal to the threshold links. The forest gets as many trees as it takes to overlook a pair at
     the threshold with probability `miss`. A task splits nodes of up to `task_values` components.
+    The cuts of a larger node are fitted on a sample of at most that many, or of 1,024 vectors; all
+    rows are then routed by them.
 
     Only vectors of equal length and, given `label_col`, of equal label are compared. A row links
     with nothing, and is kept, if its id, label or vector is null, or the vector is empty, zero or
@@ -58,7 +61,8 @@ def embedding_duplicates(
     points = stored(points.withColumn("point", F.monotonically_increasing_id()))
 
     roots = points.groupBy("root", F.size("vector").alias("dim")).count()
-    largest, dim = (value or 1 for value in roots.agg(F.max("count"), F.max("dim")).first())
+    extremes = roots.where(F.col("count") > leaf_size).agg(F.max("count"), F.max("dim")).first()
+    largest, dim = (value or 1 for value in extremes)
     trees = trees_needed(largest, leaf_size, threshold, miss)
     tasks = tasks_for(points, _TASK_BYTES // trees)
     screen = partial(_may_have_partner, threshold=threshold)
@@ -100,7 +104,7 @@ def _identified(
 
 
 def _may_have_partner(units: np.ndarray, threshold: float) -> np.ndarray:
-    return (units @ units.T >= threshold - _ROUNDING).sum(axis=1) > 1
+    return (units @ units.T >= threshold - COSINE_ROUNDING).sum(axis=1) > 1
 
 
 def _compare_leaves(

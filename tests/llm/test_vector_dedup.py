@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from clusterframe.llm import embedding_duplicates
+from clusterframe.llm import embedding_duplicates, forest
 from clusterframe.llm.forest import grow_forest, trees_needed
 from tests.llm.brute_force import least_reachable
 from tests.llm.corpora import embeddings, in_order
@@ -48,18 +48,39 @@ def test_recall_just_above_the_threshold_in_deep_trees(spark):
     assert 0.995 <= found.agg(F.avg("n_links")).first()[0] <= 1
 
 
-def test_nodes_split_by_spark_give_the_same_leaves_as_in_a_task(spark, broadcast_bound):
+def test_a_crown_fitted_on_all_points_gives_the_same_leaves_as_a_task(spark, byte_bound):
     clump = np.random.default_rng(2).normal(9, 0.01, (300, 32))
     vectors = np.vstack([with_partners(300, 0.99), clump])
     points = table(spark, vectors, np.arange(900) // 890)
     points = points.selectExpr("vec_id AS point", "bigint(label) AS root", "embedding AS vector")
     by_task = in_order(grow_forest(points, 2, 890, 40, 999, 4))
-    # The first level has four nodes to cut and the last two, so both kinds of join take part.
-    with broadcast_bound(3):
+    # The two roots fit this bound, but the whole crown is applied in slices.
+    with byte_bound(150):
         assert in_order(grow_forest(points, 2, 890, 40, 250, 4)) == by_task
     assert len(by_task) > 2 * 900 and len({leaf for _, leaf, _ in by_task}) > 30
 
 
+def test_a_crown_fitted_on_samples_keeps_the_recall_and_stores_no_vectors(spark, monkeypatch):
+    crowns, store = [], forest.stored
+    monkeypatch.setattr(forest, "stored", lambda rows: crowns.append(rows.columns) or store(rows))
+    monkeypatch.setattr(forest, "_SAMPLE_PER_TASK", 64)
+    clump = np.random.default_rng(2).normal(9, 0.01, (700, 32))
+    vectors = np.vstack([with_partners(6000, 0.9301), clump])
+    rows = table(spark, vectors, np.zeros(len(vectors), int))
+    found = embedding_duplicates(rows, leaf_size=64, task_values=200 * 32)
+    links = np.array([n_links for _, n_links, *_ in sorted(found.collect())])
+    assert 0.995 <= links[:12_000].mean() and links[:12_000].max() == 1
+    assert (links[12_000:] == 699).all()
+    # The roots, and the crown after each of at least two samples.
+    assert len(crowns) >= 3 and {*crowns[-1]} == {"top", "node", "kind", "size", "cut"}
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.0000000001], 0)]
+    found = embedding_duplicates(embeddings(spark, rows), threshold=0.8)
+    assert in_order(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_larger_groups_get_more_trees():
     assert [trees_needed(size, 1024, 0.93, 1e-4) for size in (1000, 10**4, 10**9)] == [1, 6, 30]
 
