@@ -4,44 +4,54 @@ A count `c` is quantised to the level `1 + floor(log2 c)`, and the events `(key,
 `(key, level)` are inserted. Probing them in turn until one is missing gives the level back: never
 too low, and too high by `d` with a probability that falls exponentially in `d`. All bits of an
 event lie in one 64-bit cell, so a probe reads memory once.
+
+By far the most harmful error is to take an unseen key for one that was seen, as there are so many
+of them. Every key therefore starts with some guard events, which say nothing about its count. Their
+number is in the filter's first cell.
 """
 
+import math
+
 import numpy as np
 
 from clusterframe.llm.support.words import chain, shard_of
 
-# About one probe in a hundred is a false positive.
+# With so many bits for each event, and so many set, at most this share of the probes errs.
 _BITS_PER_EVENT = 12
 _BITS_SET = 5
+_PROBE_ERROR = 0.012
 
 _MAX_LEVEL = 63
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The cells of a filter that holds the positive `counts` of distinct `keys`."""
-    levels = np.frexp(counts)[1]
-    cells = np.zeros(int(levels.sum()) * _BITS_PER_EVENT // 64 + 1, np.uint64)
-    for level in range(1, levels.max(initial=0) + 1):
-        events = chain(keys, np.uint64(level))
-        np.bitwise_or.at(cells, shard_of(events, len(cells)), _bits(events))
-        keys, levels = keys[levels > level], levels[levels > level]
+def build_filter(
+    keys: np.ndarray, counts: np.ndarray, error_rate: float = _PROBE_ERROR
+) -> np.ndarray:
+    """A filter of the positive `counts` of distinct `keys`; others seem present at `error_rate`."""
+    guards = max(math.ceil(math.log(error_rate, _PROBE_ERROR)) - 1, 0)
+    runs = np.frexp(counts)[1] + guards
+    cells = np.zeros(int(runs.sum()) * _BITS_PER_EVENT // 64 + 2, np.uint64)
+    cells[0] = guards
+    for step in range(1, runs.max(initial=0) + 1):
+        events = chain(keys, np.uint64(step))
+        np.bitwise_or.at(cells, 1 + shard_of(events, len(cells) - 1), _bits(events))
+        keys, runs = keys[runs > step], runs[runs > step]
     return cells
 
 
 def probe_levels(cells: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key, or 0. `bounds` cut the `cells` into one filter per range of keys."""
-    shards = shard_of(keys, len(bounds) - 1)
-    starts, sizes = bounds[shards], np.diff(bounds)[shards]
-    levels = np.zeros(len(keys), np.int8)
-    rising = np.arange(len(keys))
-    for level in range(1, _MAX_LEVEL + 1):
-        events = chain(keys[rising], np.uint64(level))
+    shards, guards = shard_of(keys, len(bounds) - 1), cells[bounds[:-1]].astype(np.int64)
+    starts, sizes = bounds[shards] + 1, np.diff(bounds)[shards] - 1
+    runs, rising = np.zeros(len(keys), np.int16), np.arange(len(keys))
+    for step in range(1, guards.max() + _MAX_LEVEL + 1):
+        events = chain(keys[rising], np.uint64(step))
         bits = _bits(events)
         rising = rising[cells[starts[rising] + shard_of(events, sizes[rising])] & bits == bits]
         if not len(rising):
             break
-        levels[rising] = level
-    return levels
+        runs[rising] = step
+    return np.clip(runs - guards[shards], 0, _MAX_LEVEL).astype(np.int8)
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:

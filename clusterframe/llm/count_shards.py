@@ -92,15 +92,23 @@ def deal_counts(keys: np.ndarray, counts: np.ndarray, are_words: bool, ranges: i
     return homes, np.full(len(homes), are_words), *lists
 
 
-def build_shards(counted: DataFrame, steps: Sequence[int]) -> DataFrame:
-    """One row for every shard, even an empty one, from counts dealt to `steps[0]` ranges."""
+def build_shards(
+    counted: DataFrame, steps: Sequence[int], error_rate: Callable[[int], float]
+) -> DataFrame:
+    """One row for every shard, even an empty one, from counts dealt to `steps[0]` ranges.
+
+    The filters' `error_rate` is a function of the number of distinct words. Words are dealt by
+    hash, so each shard tells that number from its own share, and no pass is spent on counting.
+    """
     ranges, *finer = steps
     if finer:
         relay = partial(_relay_counts, ranges=finer[0])
-        return build_shards(map_shards(counted, "shard", relay, _SUM_SCHEMA, ranges), finer)
+        relayed = map_shards(counted, "shard", relay, _SUM_SCHEMA, ranges)
+        return build_shards(relayed, finer, error_rate)
     every_shard = counted.sparkSession.range(ranges).select(F.col("id").cast("int").alias("shard"))
     counted = counted.unionByName(every_shard, allowMissingColumns=True)
-    built = map_shards(counted, "shard", _build_shard, _SHARD_SCHEMA, ranges)
+    build = partial(_build_shard, shards=ranges, error_rate=error_rate)
+    built = map_shards(counted, "shard", build, _SHARD_SCHEMA, ranges)
     return built.withColumn("filter_bytes", F.octet_length("cells"))
 
 
@@ -143,14 +151,17 @@ def _relay_counts(batches: Batches, ranges: int) -> Iterator[tuple]:
             yield deal_counts(*_add_counts(*_NO_COUNTS, batch, are_words), are_words, ranges)
 
 
-def _build_shard(batches: Batches) -> Iterator[tuple]:
+def _build_shard(
+    batches: Batches, shards: int, error_rate: Callable[[int], float]
+) -> Iterator[tuple]:
     words = longer = _NO_COUNTS
     for batch in resized(batches, "keys", _MERGING_BYTES):
         shard = batch["shard"][:1]
         words = _add_counts(*words, batch, are_words=True)
         longer = _add_counts(*longer, batch, are_words=False)
-    cells = build_filter(*map(np.concatenate, zip(words, longer)))
     keys, counts = words
+    vocabulary = (len(keys) + 1) * shards
+    cells = build_filter(*map(np.concatenate, zip(words, longer)), error_rate(vocabulary))
     arrays = ([values.tobytes()] for values in (cells, keys, counts))
     yield shard, *arrays, [counts.sum()], [len(keys)]
 

@@ -9,11 +9,14 @@ context of the first word. Every n-gram of the training texts is counted, by its
 This is Witten-Bell interpolation with Heaps' law in place of the number of distinct successors, so
 it needs nothing but counts, and each of them comes from probing the filter. Words also keep their
 exact counts, for a baseline that shows what context and quantisation change.
+
+A false positive gives an unseen n-gram up to 1 / (1 + m) of its context's probability, and each of
+the V words is a chance for one. The filter's error rate therefore falls as the vocabulary grows.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -43,6 +46,7 @@ from clusterframe.llm.support.batches import (
     numbered,
     resized,
 )
+from clusterframe.llm.support.scopes import tidy
 from clusterframe.llm.support.tables import (
     column,
     parts,
@@ -66,13 +70,17 @@ _SCORING_BYTES = 2 << 20
 # A batch is dealt to at most this many shards; more are reached through relays.
 _FAN_OUT = 4096
 
+# Probes outweigh their texts, so texts go to the shards in turns, each freeing the disk again.
+_TURNS = 2
+
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
-class _Totals(NamedTuple):
+class Totals(NamedTuple):
+    """What a task needs to know besides the counts: the order, and N + V + 1."""
+
     order: int
-    tokens: int
-    types: int
+    outcomes: int
 
 
 @dataclass(frozen=True)
@@ -92,6 +100,12 @@ class LanguageModel:
         sums = F.sum("tokens"), F.sum("types"), F.sum("filter_bytes")
         return cls(shards, *shards.agg(F.count("*"), F.max("order"), *sums).first())
 
+    @property
+    def totals(self) -> Totals:
+        """The figures that travel to the tasks."""
+        return Totals(self.order, self.tokens + self.types + 1)
+
+    @tidy
     def score(
         self,
         docs: DataFrame,
@@ -112,50 +126,68 @@ class LanguageModel:
         table gives an empty one.
         """
         docs = docs.select(column(id_col), column(text_col))
-        totals = _Totals(self.order, self.tokens, self.types)
         count_type = np.min_scalar_type(self.tokens)
         if self.filter_bytes + self.types * (8 + count_type.itemsize) <= max_broadcast_bytes:
             counts = Counts.gather(self.shards, count_type)
             shared = docs.sparkSession.sparkContext.broadcast(tuple(counts))
-            step = partial(_score_locally, shared=shared, totals=totals)
+            step = partial(_score_locally, shared=shared, totals=self.totals)
             scores = map_partitions(texts_of(docs, id_col, text_col), step, _SCORE_SCHEMA)
         else:
             texts = texts_of(replayable(docs), id_col, text_col)
-            scores = self._score_at_shards(texts, totals, relay_steps(self.shard_count, fan_out))
+            steps = relay_steps(self.shard_count, fan_out)
+            turn = F.pmod(F.xxhash64("id"), F.lit(_TURNS))
+            *earlier, last = (
+                self._score_at_shards(texts.where(turn == number), steps)
+                for number in range(_TURNS)
+            )
+            scores = reduce(DataFrame.union, map(stored, earlier), last)
         return scores.withColumnRenamed("id", id_col)
 
-    def _score_at_shards(self, texts: DataFrame, totals: _Totals, steps: list[int]) -> DataFrame:
+    def _score_at_shards(self, texts: DataFrame, steps: list[int]) -> DataFrame:
         """Send the distinct keys of each block of texts to their shards, and the levels back."""
-        tasks = tasks_for(texts, _SHARD_BYTES)
+        tasks = tasks_for(texts, _TURNS * _SHARD_BYTES)
         blocks = map_partitions(texts, _cut_blocks, "block long, id long, text string")
         blocks = by_keys(blocks, ["block"], tasks)
         ask = partial(_ask_shards, order=self.order, ranges=steps[0])
         probes = map_groups(blocks, ["block"], ask, PROBE_SCHEMA, tasks)
         replies = answer_probes(self.shards, probes, steps, tasks)
-        step = partial(_score_replies, totals=totals)
+        step = partial(_score_replies, totals=self.totals)
         return map_cogroups(blocks, replies, ["block"], step, _SCORE_SCHEMA)
 
 
+@tidy
 def train_language_model(
     docs: DataFrame,
     order: int = 2,
     text_col: str = "text",
     shards: int | None = None,
     fan_out: int = _FAN_OUT,
+    false_mass: float = 0.5,
+    error_rate: float | None = None,
 ) -> LanguageModel:
     """Count all n-grams of up to `order` tokens in `docs`; the filter grows with their number.
 
+    The filter takes an unseen n-gram for a seen one at no more than `error_rate`. By default that
+    rate follows from the vocabulary, so that such errors add on average at most `false_mass` to the
+    probabilities after any context.
+
     Every row counts, repeated ones too; a null or empty text adds one end token. Without rows the
     model knows no token and gives every text the score 0. `shards` follows the input by default.
     More of them than `fan_out` take a further shuffle, which does not change the model.
     """
     require(order >= 1, "order must be at least 1")
+    require(false_mass > 0, "false_mass must be positive")
+    require(error_rate is None or 0 < error_rate < 1, "error_rate must lie between 0 and 1")
+
+    def allowed_rate(vocabulary: int) -> float:
+        return error_rate or false_mass * (1 + _BACKOFF_SCALE) / vocabulary
+
     docs = replayable(docs.select(column(text_col).alias("text")))
     texts = texts_of(docs.withColumn("id", F.xxhash64("text")), "id", "text").select("text")
     shards = shards or parts(source_bytes(texts) * max(order - 1, 1), _SHARD_BYTES)
     steps = relay_steps(shards, fan_out)
     count = partial(_count_batches, order=order, ranges=steps[0])
-    built = build_shards(map_partitions(texts, count, COUNT_SCHEMA), steps)
+    built = build_shards(map_partitions(texts, count, COUNT_SCHEMA), steps, allowed_rate)
     return LanguageModel.of(stored(built.withColumn("order", F.lit(order))))
 
 
@@ -183,15 +215,19 @@ def _count_batches(batches: Batches, order: int, ranges: int) -> Iterator[tuple]
             yield deal_counts(*np.unique(keys, return_counts=True), row == 0, ranges)
 
 
-def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: _Totals) -> tuple:
-    """Score texts; `look_up` gives the levels and exact counts of their sorted distinct keys."""
-    keys, offsets = _ngram_keys(batch["text"], totals.order)
+def token_probabilities(
+    texts: pa.Array, look_up: Callable, totals: Totals
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's probability in its context, its exact count, and the offsets of the texts.
+
+    `look_up` gives the levels and the exact counts of sorted distinct keys.
+    """
+    keys, offsets = _ngram_keys(texts, totals.order)
     distinct, places = np.unique(keys, return_inverse=True)
     levels, exact = look_up(distinct)
     levels, exact = levels[places], exact[places[0]]
 
-    outcomes = totals.tokens + totals.types + 1
-    probability = (expected_counts(levels[0]) + 1) / outcomes
+    probability = (expected_counts(levels[0]) + 1) / totals.outcomes
     for row in range(1, totals.order):
         contexts = _preceding(levels[row - 1], offsets, levels[0, -1])
         # An n-gram is no more frequent than its parts, which removes many false positives.
@@ -199,13 +235,17 @@ def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: _Totals) -> t
         seen = expected_counts(contexts)
         backoff = _BACKOFF_SCALE * np.maximum(seen, 1) ** _BACKOFF_POWER
         probability = (expected_counts(levels[row]) + backoff * probability) / (seen + backoff)
+    return np.minimum(probability, 1), exact, offsets
+
 
-    base, smoothed = np.log10((exact + 1) / outcomes), np.log10(np.minimum(probability, 1))
+def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: Totals) -> tuple:
+    probability, exact, offsets = token_probabilities(batch["text"], look_up, totals)
+    base, smoothed = np.log10((exact + 1) / totals.outcomes), np.log10(probability)
     sums = (np.add.reduceat(terms, offsets[:-1]) for terms in (np.sign(exact), base, smoothed))
     return batch["id"], np.diff(offsets), *sums
 
 
-def _score_locally(batches: Batches, shared: Broadcast, totals: _Totals) -> Iterator[tuple]:
+def _score_locally(batches: Batches, shared: Broadcast, totals: Totals) -> Iterator[tuple]:
     for batch in resized(batches, "text", _SCORING_BYTES):
         yield _score_batch(batch, Counts(*shared.value).look_up, totals)
 
@@ -221,6 +261,6 @@ def _ask_shards(block: Batches, order: int, ranges: int) -> Iterator[tuple]:
 
 
 def _score_replies(
-    block: pa.RecordBatch, replies: pa.RecordBatch, totals: _Totals
+    block: pa.RecordBatch, replies: pa.RecordBatch, totals: Totals
 ) -> Iterator[tuple]:
     yield _score_batch(block, lambda _: read_replies(replies), totals)

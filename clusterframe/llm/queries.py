@@ -50,7 +50,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every document with a bigram model of six sevenths of them."""
+    """Score every document with a bigram model of six sevenths of them.
+
+    A score falls with the length of the text; the `perplexity` is what compares documents.
+    """
     docs = read_table(spark, sf_dir, "documents")
     held_out = _in_fold(2, of=7)
     model = train_language_model(docs.where(~held_out))
@@ -62,6 +65,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        F.expr("pow(10, -score / n_tokens) AS perplexity"),
     )
 
 

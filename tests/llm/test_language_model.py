@@ -4,11 +4,13 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clusterframe.llm import LanguageModel, train_language_model
 from clusterframe.llm.count_filter import build_filter, probe_levels
-from clusterframe.llm.count_shards import COUNT_SCHEMA, build_shards
+from clusterframe.llm.count_shards import COUNT_SCHEMA, Counts, build_shards
+from clusterframe.llm.language_model import token_probabilities
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
@@ -36,6 +38,31 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     assert (probe_levels(cells, bounds, absent) > 0).mean() < 0.02
 
 
+@pytest.mark.parametrize("error_rate", [0.5, 0.012, 2e-4, 2e-6])
+def test_unseen_keys_seem_present_at_no_more_than_the_error_rate(error_rate):
+    draw = np.random.default_rng(0)
+    keys, absent = (draw.integers(0, 2**64, count, np.uint64) for count in (50_000, 3_000_000))
+    cells = build_filter(keys, np.full(len(keys), 3), error_rate)
+    bounds = np.array([0, len(cells)])
+    assert probe_levels(cells, bounds, keys).min() == 2
+    assert (probe_levels(cells, bounds, absent) > 0).mean() <= error_rate
+
+
+@pytest.mark.parametrize(("error_rate", "least", "most"), [(None, 0.8, 1.6), (0.012, 2, 40)])
+def test_the_probabilities_after_a_rare_context_sum_to_about_one(spark, error_rate, least, most):
+    contexts = {"once": 1, "twice": 2, "tenfold": 10}
+    texts = [prose(60_000, 0, vocabulary=20_000)]
+    texts += [f"{word} {prose(1, seed)}" for word in contexts for seed in range(contexts[word])]
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_language_model(docs, shards=3, error_rate=error_rate)
+    vocabulary = sorted({word for text in texts for word in text.split()})
+    counts = Counts.gather(model.shards, np.int64)
+    for context in contexts:
+        pairs = pa.array([f"{context} {word}" for word in vocabulary])
+        after_context = token_probabilities(pairs, counts.look_up, model.totals)[0][1::3]
+        assert least < after_context.sum() < most
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_odd_rows_get_exact_base_scores_with_or_without_a_broadcast(spark, order):
     training = odd_rows()
@@ -67,7 +94,7 @@ def test_relays_change_neither_the_model_nor_the_scores(spark, fan_out):
 
 def test_relayed_counts_may_exceed_32_bits(spark):
     counted = spark.createDataFrame([(0, True, [5], [2**31 - 1])] * 3, COUNT_SCHEMA)
-    shards = build_shards(counted, steps=[2, 4]).select("shard", "tokens", "types")
+    shards = build_shards(counted, [2, 4], lambda _: 0.01).select("shard", "tokens", "types")
     assert in_order(shards) == [(0, 3 * (2**31 - 1), 1), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
 
 
