@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.llm.support.batches import Batches, map_partitions, resized
+from clusterframe.llm.support.batches import Batches, by_keys, map_partitions, resized
 from clusterframe.llm.support.encoders import Boundaries, Encoder, encoder_factory
-from clusterframe.llm.support.tables import column, replayable, stored, tasks_for, texts_of
+from clusterframe.llm.support.scopes import tidy
+from clusterframe.llm.support.tables import column, parts, replayable, stored, tasks_for, texts_of
 
 _BATCH_BYTES = 4 << 20
-_TASK_BYTES = 4 << 20
 _WIDENING = 8
 
+# Of text, however little it takes in storage.
+_TASK_BYTES = 4 << 20
+
 
+@tidy
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str,
@@ -93,8 +97,9 @@ def _encode_chunks(
             yield batch["serial"], batch["start"], *zip(*rows)
 
     chunks = map_partitions(docs, cut, "serial long, start int, text string")
+    tasks = parts(docs.agg(F.sum("n_bytes")).first()[0], _TASK_BYTES)
     return map_partitions(
-        chunks.repartition(tasks_for(docs, _TASK_BYTES), "serial", "start"),
+        by_keys(chunks, ["serial", "start"], max(tasks, tasks_for(docs, _TASK_BYTES))),
         encode,
         "serial long, start int, tokens long, head map<int, long>, tail map<int, long>",
     )
