@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clusterframe.errors import require
 from clusterframe.functions.arrays import costly_udf
 from clusterframe.llm.support.batches import Batches, limit_arrow_batches, map_shards, resized
+from clusterframe.llm.support.scopes import tidy
 from clusterframe.llm.support.tables import column, parts, replayable, stored, text_or_empty
 from clusterframe.llm.support.words import Words, mix, run_hashes, shard_of
 from clusterframe.sources.small import broadcast_if_small
@@ -82,6 +83,7 @@ class QualityModel:
         return docs.withColumn(output_col, probability(text_or_empty(text_col)))
 
 
+@tidy
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,

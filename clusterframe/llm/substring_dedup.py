@@ -22,6 +22,7 @@ from clusterframe.errors import require
 from clusterframe.functions.arrays import costly_udf
 from clusterframe.llm.factoring import ReferenceBlock
 from clusterframe.llm.support.batches import Batches, by_keys, map_partitions, map_shards, resized
+from clusterframe.llm.support.scopes import tidy
 from clusterframe.llm.support.tables import (
     column,
     parts,
@@ -47,6 +48,7 @@ _PORTION_COPIES = 64
 _PIECE_BYTES = 1 << 20
 
 
+@tidy
 def duplicate_spans(
     docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -60,6 +62,7 @@ def duplicate_spans(
     return spans.drop("digest").distinct().toDF(id_col, "start", "end", "source_id")
 
 
+@tidy
 def remove_duplicate_spans(
     docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -1,8 +1,12 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clusterframe.llm import tokenizer_file
+from clusterframe.llm import QualityModel, tokenizer_file
+from clusterframe.sources.scratch import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +21,21 @@ def library_ids():
         return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
     return open_library
+
+
+@pytest.fixture
+def scores_by_text(monkeypatch):
+    """Has every classifier give a text the score that it spells out."""
+
+    def score(model, docs):
+        return docs.withColumn("score", F.col("text").cast("double"))
+
+    monkeypatch.setattr(QualityModel, "score", score)
+
+
+@pytest.fixture
+def new_tables(spark):
+    """A function that lists the folders made in the shared one since the test began."""
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    return lambda: set(shared.iterdir()) - before

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,3 +80,7 @@ def embeddings(spark, rows: list[tuple]) -> DataFrame:
 def in_order(rows) -> list[tuple]:
     """A table, or any rows, as tuples in a fixed order."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def folders_read(rows: DataFrame) -> set[Path]:
+    return {Path(name.removeprefix("file://")).parent for name in rows.inputFiles()}

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clusterframe.llm.support.tables import stored
 from clusterframe.sources.tables import read_table
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, folders_read, in_order, odd_rows, prose
 
 # Made up for the test: shouted junk, a near copy and a document that quotes another.
 CLEAN = [(number, prose(120, number)) for number in range(60)]
@@ -46,10 +48,47 @@ def test_each_stage_catches_its_cases_and_survives_odd_rows(spark, folder):
     assert sum(piece.piece == 0 for piece in pieces) == len(cut)
 
 
+def apply_stage(spark, name, rows, folder):
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert name == "best_fit_packing" or result.dtypes == docs.dtypes
+    return result
+
+
+def test_a_score_equal_to_the_threshold_passes(spark, folder, scores_by_text):
+    rows = [(1, "0.3"), (1, "0.3"), (None, "0.3"), (2, "0.29999999999999993")]
+    good = apply_stage(spark, "quality_classifier", rows, folder)
+    assert in_order(good.select("doc_id", "text")) == in_order(rows[:3])
+
+
+def test_of_odd_rows_only_a_repeated_one_is_a_duplicate(spark, folder):
+    unique = apply_stage(spark, "minhash_near_dedup", odd_rows(), folder)
+    assert in_order(unique.select("doc_id", "text")) == in_order(set(odd_rows()))
+
+
+def test_odd_rows_lose_no_passage_but_their_later_copies_do(spark, folder):
+    quoted = prose(60, seed=2001)
+    later = [(3000, quoted), (3001, f"{quoted} and more"), (3002, None), (3003, "")]
+    cut = apply_stage(spark, "substring_dedup", odd_rows() + later, folder)
+    left = [*odd_rows(), (3001, "and more"), *later[2:]]
+    expected = [(doc_id, text, None if text is None else len(text)) for doc_id, text in left]
+    assert in_order(cut.select("doc_id", "text", "n_chars")) == in_order(expected)
+
+
+def test_every_odd_row_is_packed_whole(spark, folder, library_ids):
+    pieces = apply_stage(spark, "best_fit_packing", odd_rows(30_000), folder)
+    encode, expected = library_ids(corpus_pipeline.TOKENIZER), Counter()
+    for doc_id, text in odd_rows(30_000):
+        expected[doc_id] += len(encode(text)) + 1
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     assert run_stages(spark, [], folder) == [[]] * 4
 
 
-def test_most_of_the_given_documents_reach_a_sequence(spark, data_dir):
-    packed = corpus_pipeline.run(spark, data_dir).where("piece = 0").count()
+def test_most_documents_reach_a_sequence_and_only_the_result_stays(spark, data_dir, new_tables):
+    pieces = corpus_pipeline.run(spark, data_dir)
+    assert new_tables() == folders_read(pieces) and len(new_tables()) == 1
+    packed = pieces.where("piece = 0").count()
     assert 0.6 < packed / read_table(spark, data_dir, "documents").count() < 0.9

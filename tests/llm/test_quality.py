@@ -1,7 +1,16 @@
+import math
+import re
+import struct
+from collections import Counter, defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from clusterframe.llm import Ftrl, train_quality_model
+from clusterframe.llm.support.words import Words, mix, run_hashes, shard_of
+from tests.llm.brute_force import runs_of, words_of
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose
 
 
@@ -37,6 +46,60 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, docs):
     np.testing.assert_array_equal(first.weights, second.weights)
 
 
+def plain_features(text: str, buckets: int) -> dict[int, float]:
+    """The bias, words, their shapes and pairs of either. Only the hashes are the library's."""
+    words, counts = words_of(text), Counter([0])
+    kinds = [re.sub("[A-Z]", "A", re.sub("[a-z]", "a", word)).encode() for word in words]
+    repeats = [word == before for word, before in zip(words, [None, *words])]
+    shapes = [kind[0] << 9 | kind[-1] << 1 | again for kind, again in zip(kinds, repeats)]
+    for tokens in (Words.of(pa.array(words, pa.string())).hashes(), mix(np.uint64(shapes))):
+        for ngram in runs_of(tokens, 1) + runs_of(tokens, 2):
+            counts[1 + shard_of(run_hashes(np.array(ngram), len(ngram)), buckets - 1).item()] += 1
+    return {bucket: math.sqrt(own / counts.total()) for bucket, own in counts.items()} | {0: 1.0}
+
+
+def plain_weight(z: float, n: float, ftrl: Ftrl) -> float:
+    shrunk = math.copysign(max(abs(z) - ftrl.l1, 0), z)
+    return -shrunk / ((ftrl.beta + math.sqrt(n)) / ftrl.alpha + ftrl.l2)
+
+
+def plain_score(features: dict[int, float], z, n, ftrl: Ftrl) -> float:
+    margin = sum(plain_weight(z[at], n[at], ftrl) * value for at, value in features.items())
+    return 1 / (1 + math.exp(-margin))
+
+
+def plain_pass(examples, z, n, ftrl: Ftrl):
+    z, n = z.copy(), n.copy()
+    for features, label in examples:
+        error = plain_score(features, z, n, ftrl) - label
+        for at, value in features.items():
+            gradient = error * value
+            step = (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / ftrl.alpha
+            z[at] += gradient - step * plain_weight(z[at], n[at], ftrl)
+            n[at] += gradient**2
+    return z, n
+
+
+def test_three_passes_over_three_shards_equal_plain_ftrl(spark, docs):
+    ftrl, (z, n) = Ftrl(l1=0.02), np.zeros((2, 1 << 12))
+    features = [plain_features(made_up_text(number), len(z)) for number in range(100)]
+    for number in range(3):
+        # Spark's xxhash64 of the pass and the id deals the examples and orders them.
+        seed, shards = xxh64_intdigest(struct.pack("<i", number), 42), defaultdict(list)
+        draws = np.uint64([xxh64_intdigest(struct.pack("<q", own), seed) for own in range(75)])
+        for draw, doc_id in sorted(zip(draws.view(np.int64).tolist(), range(75))):
+            shards[draw % 3].append((features[doc_id], doc_id % 4 > 0))
+        z, n = np.mean([plain_pass(own, z, n, ftrl) for own in shards.values()], axis=0)
+
+    labels = labels_of(spark, range(75))
+    model = train_quality_model(docs, labels, shard_examples=25, passes=3, bits=12, ftrl=ftrl)
+    weights = [plain_weight(*sums, ftrl) for sums in zip(z, n)]
+    np.testing.assert_allclose(model.weights, weights, atol=1e-5)
+    assert 100 < np.count_nonzero(weights) < np.count_nonzero(n)
+    for row in model.score(docs.where("doc_id < 100")).collect():
+        assert row.score == pytest.approx(plain_score(features[row.doc_id], z, n, ftrl), abs=1e-5)
+
+
 def test_one_update_by_hand(spark):
     ftrl = Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25)
     docs, labels = documents(spark, [(1, "")]), labels_of(spark, [1])

@@ -58,6 +58,7 @@ def test_context_helps_on_held_out_documents(spark, data_dir, texts):
     assert {row.doc_id for row in rows if row.held_out} == held_out
     gains = [(row.score - row.base_score) / row.n_tokens for row in rows if row.held_out]
     assert np.mean(gains) > 0
+    assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in rows)
 
 
 def test_page_texts_are_the_articles(spark, data_dir):
@@ -76,6 +77,14 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir, texts):
     assert judged.agg(F.avg(F.expr("int(predicted = quality)"))).first()[0] >= 0.9
 
 
+def test_a_score_equal_to_the_threshold_predicts_good_quality(spark, tmp_path, scores_by_text):
+    docs = documents(spark, [(1, "0.3"), (2, "0.29999999999999993")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = queries.quality_scores(spark, str(tmp_path))
+    assert in_order(scores.select("doc_id", "predicted")) == [(1, 1), (2, 0)]
+
+
 def test_counts_and_pieces_agree_with_the_library(spark, data_dir, texts, library_ids):
     ids = dict(zip(texts, map(library_ids(queries.TOKENIZER), texts.values())))
     counts = [(key, len(texts[key].encode()), len(ids[key]), len(ids[key]) > 1024) for key in ids]

@@ -1,16 +1,27 @@
 """Results must hold when some shuffle output is computed anew and the rest is kept."""
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clusterframe.llm import (
     bpe_encode,
+    build_segment_index,
+    build_sliced_index,
+    count_tokens,
+    embedding_duplicates,
+    near_duplicates,
     pack_documents,
     read_ranks,
     remove_duplicate_spans,
+    simhash,
     tokenizer_file,
+    train_codebooks,
     train_language_model,
+    train_quality_model,
+    with_neighbours,
 )
-from tests.llm.corpora import documents, in_order, prose
+from tests.llm.corpora import documents, embeddings, in_order, prose
 
 
 def encode(docs):
@@ -47,3 +58,59 @@ def test_a_lost_executor_changes_nothing(spark, operator):
     before = in_order(result)
     lose_one_output_of_every_shuffle(spark)
     assert in_order(result) == before
+
+
+def search(_, vectors):
+    return build_sliced_index(vectors, block_bytes=4000).search(vectors, 3, side_bytes=20_000)
+
+
+def mine(_, vectors):
+    return build_segment_index(vectors, block_bytes=4000).hard_negatives(vectors, side_bytes=90_000)
+
+
+def compress(_, vectors):
+    return train_codebooks(vectors, entries=8, rounds=1).encode(vectors)
+
+
+def link_vectors(_, vectors):
+    return embedding_duplicates(vectors, 0.99, leaf_size=32, task_values=800)
+
+
+def link_texts(docs, _):
+    return near_duplicates(docs)
+
+
+def classify(docs, _):
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    return train_quality_model(docs, labels, shard_examples=80, passes=1).score(docs)
+
+
+def count(docs, _):
+    return count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), chunk_chars=300)
+
+
+def fingerprint(docs, _):
+    return with_neighbours(simhash(docs))
+
+
+@pytest.mark.parametrize(
+    "operator", [search, mine, compress, link_vectors, link_texts, classify, count, fingerprint]
+)
+def test_a_loss_before_every_stored_table_changes_nothing(spark, monkeypatch, operator):
+    draws = np.random.default_rng(0).normal(size=(2, 100, 8))
+    pairs = np.vstack([draws[0], draws[0] + draws[1] / 100]).tolist()
+    vectors = embeddings(spark, [(number, own, number % 2) for number, own in enumerate(pairs)])
+    docs = documents(spark, [(number, prose(number % 90, number % 50)) for number in range(200)])
+    tables = docs.repartition(4), vectors.repartition(4)
+    undisturbed = in_order(operator(*tables))
+
+    def after_loss(rows):
+        rows.toArrow()
+        lose_one_output_of_every_shuffle(spark)
+        return spark.createDataFrame(rows.toArrow(), rows.schema)
+
+    def write_after_loss(writer, path, write=DataFrameWriter.parquet):
+        write(after_loss(writer._df).write, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_loss)
+    assert in_order(after_loss(operator(*tables))) == undisturbed
