@@ -12,6 +12,7 @@ from clusterframe.llm import (
     drop_near_duplicates,
     pack_documents,
     remove_duplicate_spans,
+    table_scope,
     tokenizer_file,
     train_quality_model,
 )
@@ -77,10 +78,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`."""
+    """Apply all stages to the folder's `documents`. Only the table of the result is left behind."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with table_scope() as scope:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
+            scope.keep_only(docs)
     return docs
 
 
