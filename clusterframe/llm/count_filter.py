@@ -6,8 +6,8 @@ too low, and too high by `d` with a probability that falls exponentially in `d`.
 event lie in one 64-bit cell, so a probe reads memory once.
 
 By far the most harmful error is to take an unseen key for one that was seen, as there are so many
-of them. Every key therefore starts with some guard events, which say nothing about its count. Their
-number is in the filter's first cell.
+of them. To make it rarer, every key may start with guard events, which say nothing about its count.
+Their number is in the filter's first cell.
 """
 
 import math
@@ -19,16 +19,16 @@ from clusterframe.llm.support.words import chain, shard_of
 # With so many bits for each event, and so many set, at most this share of the probes errs.
 _BITS_PER_EVENT = 12
 _BITS_SET = 5
-_PROBE_ERROR = 0.012
+PROBE_ERROR = 0.012
 
 _MAX_LEVEL = 63
 
 
 def build_filter(
-    keys: np.ndarray, counts: np.ndarray, error_rate: float = _PROBE_ERROR
+    keys: np.ndarray, counts: np.ndarray, error_rate: float = PROBE_ERROR
 ) -> np.ndarray:
     """A filter of the positive `counts` of distinct `keys`; others seem present at `error_rate`."""
-    guards = max(math.ceil(math.log(error_rate, _PROBE_ERROR)) - 1, 0)
+    guards = _guards(error_rate)
     runs = np.frexp(counts)[1] + guards
     cells = np.zeros(int(runs.sum()) * _BITS_PER_EVENT // 64 + 2, np.uint64)
     cells[0] = guards
@@ -61,6 +61,15 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return middles[levels]
 
 
+def false_chances(levels: np.ndarray, error_rate: float) -> np.ndarray:
+    """How likely an unseen key is, at most, to reach each of these positive levels."""
+    return (PROBE_ERROR ** (_guards(error_rate) + np.arange(_MAX_LEVEL + 1)))[levels]
+
+
+def _guards(error_rate: float) -> int:
+    return max(math.ceil(math.log(error_rate, PROBE_ERROR)) - 1, 0)
+
+
 def _bits(events: np.ndarray) -> np.ndarray:
     """The bits that each event sets. They come from its lower half; the upper picks the cell."""
     bits = np.zeros(len(events), np.uint64)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterframe.llm.count_filter import build_filter, probe_levels
+from clusterframe.llm.count_filter import PROBE_ERROR, build_filter, probe_levels
 from clusterframe.llm.support.batches import (
     Batches,
     as_lists,
@@ -93,13 +93,9 @@ def deal_counts(keys: np.ndarray, counts: np.ndarray, are_words: bool, ranges: i
 
 
 def build_shards(
-    counted: DataFrame, steps: Sequence[int], error_rate: Callable[[int], float]
+    counted: DataFrame, steps: Sequence[int], error_rate: float = PROBE_ERROR
 ) -> DataFrame:
-    """One row for every shard, even an empty one, from counts dealt to `steps[0]` ranges.
-
-    The filters' `error_rate` is a function of the number of distinct words. Words are dealt by
-    hash, so each shard tells that number from its own share, and no pass is spent on counting.
-    """
+    """One row for every shard, even an empty one, from counts dealt to `steps[0]` ranges."""
     ranges, *finer = steps
     if finer:
         relay = partial(_relay_counts, ranges=finer[0])
@@ -107,7 +103,7 @@ def build_shards(
         return build_shards(relayed, finer, error_rate)
     every_shard = counted.sparkSession.range(ranges).select(F.col("id").cast("int").alias("shard"))
     counted = counted.unionByName(every_shard, allowMissingColumns=True)
-    build = partial(_build_shard, shards=ranges, error_rate=error_rate)
+    build = partial(_build_shard, error_rate=error_rate)
     built = map_shards(counted, "shard", build, _SHARD_SCHEMA, ranges)
     return built.withColumn("filter_bytes", F.octet_length("cells"))
 
@@ -151,17 +147,14 @@ def _relay_counts(batches: Batches, ranges: int) -> Iterator[tuple]:
             yield deal_counts(*_add_counts(*_NO_COUNTS, batch, are_words), are_words, ranges)
 
 
-def _build_shard(
-    batches: Batches, shards: int, error_rate: Callable[[int], float]
-) -> Iterator[tuple]:
+def _build_shard(batches: Batches, error_rate: float) -> Iterator[tuple]:
     words = longer = _NO_COUNTS
     for batch in resized(batches, "keys", _MERGING_BYTES):
         shard = batch["shard"][:1]
         words = _add_counts(*words, batch, are_words=True)
         longer = _add_counts(*longer, batch, are_words=False)
     keys, counts = words
-    vocabulary = (len(keys) + 1) * shards
-    cells = build_filter(*map(np.concatenate, zip(words, longer)), error_rate(vocabulary))
+    cells = build_filter(*map(np.concatenate, zip(words, longer)), error_rate)
     arrays = ([values.tobytes()] for values in (cells, keys, counts))
     yield shard, *arrays, [counts.sum()], [len(keys)]
 

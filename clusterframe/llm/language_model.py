@@ -10,8 +10,9 @@ This is Witten-Bell interpolation with Heaps' law in place of the number of dist
 it needs nothing but counts, and each of them comes from probing the filter. Words also keep their
 exact counts, for a baseline that shows what context and quantisation change.
 
-A false positive gives an unseen n-gram up to 1 / (1 + m) of its context's probability, and each of
-the V words is a chance for one. The filter's error rate therefore falls as the vocabulary grows.
+After any context, each of the V words is a chance for a false positive, and taken at face value
+these would outweigh all true counts. So they get a budget of probability, which is shared among the
+vocabulary. A count is believed only as far as its word's share covers the chance that it is false.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.llm.count_filter import expected_counts
+from clusterframe.llm.count_filter import PROBE_ERROR, expected_counts, false_chances
 from clusterframe.llm.count_shards import (
     COUNT_SCHEMA,
     PROBE_SCHEMA,
@@ -76,11 +77,14 @@ _TURNS = 2
 _SCORE_SCHEMA = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
-class Totals(NamedTuple):
-    """What a task needs to know besides the counts: the order, and N + V + 1."""
+class Smoothing(NamedTuple):
+    """What a task needs to know besides the counts. There are N + V + 1 `outcomes`."""
 
     order: int
     outcomes: int
+    vocabulary: int
+    error_rate: float
+    false_mass: float
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,7 @@ class LanguageModel:
     shards: DataFrame
     shard_count: int
     order: int
+    error_rate: float
     tokens: int
     types: int
     filter_bytes: int
@@ -98,12 +103,15 @@ class LanguageModel:
     def of(cls, shards: DataFrame) -> Self:
         """The model that a table of shards holds."""
         sums = F.sum("tokens"), F.sum("types"), F.sum("filter_bytes")
-        return cls(shards, *shards.agg(F.count("*"), F.max("order"), *sums).first())
+        settings = F.max("order"), F.max("error_rate")
+        return cls(shards, *shards.agg(F.count("*"), *settings, *sums).first())
 
-    @property
-    def totals(self) -> Totals:
+    def smoothing(self, false_mass: float) -> Smoothing:
         """The figures that travel to the tasks."""
-        return Totals(self.order, self.tokens + self.types + 1)
+        require(false_mass > 0, "false_mass must be positive")
+        vocabulary = self.types + 1
+        outcomes = self.tokens + vocabulary
+        return Smoothing(self.order, outcomes, vocabulary, self.error_rate, false_mass)
 
     @tidy
     def score(
@@ -113,37 +121,41 @@ class LanguageModel:
         text_col: str = "text",
         max_broadcast_bytes: int = 160 << 20,
         fan_out: int = _FAN_OUT,
+        false_mass: float = 0.5,
     ) -> DataFrame:
         """`(id_col, n_tokens, n_known, base_score, score)`, with scores as log10 probabilities.
 
         `n_known` counts the tokens seen in training, and `base_score` is that of the exact add-one
         unigram model. A model within `max_broadcast_bytes` is broadcast. A larger one stays in its
         shards and the probes travel to them, through relays if there are more than `fan_out`. The
-        result is the same either way.
+        result is the same either way. False positives add, on average, at most `false_mass` to the
+        sum of the probabilities after a context, for each order above the first.
 
         Every input row gives one row, also if its id is null or repeated. A null or empty text is
         the end token alone, and long ones are scored whole. Other columns are ignored, and an empty
         table gives an empty one.
         """
         docs = docs.select(column(id_col), column(text_col))
-        count_type = np.min_scalar_type(self.tokens)
+        smoothing, count_type = self.smoothing(false_mass), np.min_scalar_type(self.tokens)
         if self.filter_bytes + self.types * (8 + count_type.itemsize) <= max_broadcast_bytes:
             counts = Counts.gather(self.shards, count_type)
             shared = docs.sparkSession.sparkContext.broadcast(tuple(counts))
-            step = partial(_score_locally, shared=shared, totals=self.totals)
+            step = partial(_score_locally, shared=shared, smoothing=smoothing)
             scores = map_partitions(texts_of(docs, id_col, text_col), step, _SCORE_SCHEMA)
         else:
             texts = texts_of(replayable(docs), id_col, text_col)
             steps = relay_steps(self.shard_count, fan_out)
             turn = F.pmod(F.xxhash64("id"), F.lit(_TURNS))
             *earlier, last = (
-                self._score_at_shards(texts.where(turn == number), steps)
+                self._score_at_shards(texts.where(turn == number), smoothing, steps)
                 for number in range(_TURNS)
             )
             scores = reduce(DataFrame.union, map(stored, earlier), last)
         return scores.withColumnRenamed("id", id_col)
 
-    def _score_at_shards(self, texts: DataFrame, steps: list[int]) -> DataFrame:
+    def _score_at_shards(
+        self, texts: DataFrame, smoothing: Smoothing, steps: list[int]
+    ) -> DataFrame:
         """Send the distinct keys of each block of texts to their shards, and the levels back."""
         tasks = tasks_for(texts, _TURNS * _SHARD_BYTES)
         blocks = map_partitions(texts, _cut_blocks, "block long, id long, text string")
@@ -151,7 +163,7 @@ class LanguageModel:
         ask = partial(_ask_shards, order=self.order, ranges=steps[0])
         probes = map_groups(blocks, ["block"], ask, PROBE_SCHEMA, tasks)
         replies = answer_probes(self.shards, probes, steps, tasks)
-        step = partial(_score_replies, totals=self.totals)
+        step = partial(_score_replies, smoothing=smoothing)
         return map_cogroups(blocks, replies, ["block"], step, _SCORE_SCHEMA)
 
 
@@ -162,33 +174,28 @@ def train_language_model(
     text_col: str = "text",
     shards: int | None = None,
     fan_out: int = _FAN_OUT,
-    false_mass: float = 0.5,
-    error_rate: float | None = None,
+    error_rate: float = PROBE_ERROR,
 ) -> LanguageModel:
     """Count all n-grams of up to `order` tokens in `docs`; the filter grows with their number.
 
-    The filter takes an unseen n-gram for a seen one at no more than `error_rate`. By default that
-    rate follows from the vocabulary, so that such errors add on average at most `false_mass` to the
-    probabilities after any context.
+    The filter takes an unseen n-gram for a seen one at no more than `error_rate`. Each factor of 80
+    below the default costs 12 more bits per n-gram. At one over the size of the vocabulary, even a
+    single occurrence of a rare word after a rare context is believed in full.
 
     Every row counts, repeated ones too; a null or empty text adds one end token. Without rows the
     model knows no token and gives every text the score 0. `shards` follows the input by default.
     More of them than `fan_out` take a further shuffle, which does not change the model.
     """
     require(order >= 1, "order must be at least 1")
-    require(false_mass > 0, "false_mass must be positive")
-    require(error_rate is None or 0 < error_rate < 1, "error_rate must lie between 0 and 1")
-
-    def allowed_rate(vocabulary: int) -> float:
-        return error_rate or false_mass * (1 + _BACKOFF_SCALE) / vocabulary
-
+    require(0 < error_rate < 1, "error_rate must lie between 0 and 1")
     docs = replayable(docs.select(column(text_col).alias("text")))
     texts = texts_of(docs.withColumn("id", F.xxhash64("text")), "id", "text").select("text")
     shards = shards or parts(source_bytes(texts) * max(order - 1, 1), _SHARD_BYTES)
     steps = relay_steps(shards, fan_out)
     count = partial(_count_batches, order=order, ranges=steps[0])
-    built = build_shards(map_partitions(texts, count, COUNT_SCHEMA), steps, allowed_rate)
-    return LanguageModel.of(stored(built.withColumn("order", F.lit(order))))
+    built = build_shards(map_partitions(texts, count, COUNT_SCHEMA), steps, error_rate)
+    settings = {"order": F.lit(order), "error_rate": F.lit(error_rate)}
+    return LanguageModel.of(stored(built.withColumns(settings)))
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,38 +223,42 @@ def _count_batches(batches: Batches, order: int, ranges: int) -> Iterator[tuple]
 
 
 def token_probabilities(
-    texts: pa.Array, look_up: Callable, totals: Totals
+    texts: pa.Array, look_up: Callable, smoothing: Smoothing
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's probability in its context, its exact count, and the offsets of the texts.
 
     `look_up` gives the levels and the exact counts of sorted distinct keys.
     """
-    keys, offsets = _ngram_keys(texts, totals.order)
+    keys, offsets = _ngram_keys(texts, smoothing.order)
     distinct, places = np.unique(keys, return_inverse=True)
     levels, exact = look_up(distinct)
     levels, exact = levels[places], exact[places[0]]
 
-    probability = (expected_counts(levels[0]) + 1) / totals.outcomes
-    for row in range(1, totals.order):
+    probability = (expected_counts(levels[0]) + 1) / smoothing.outcomes
+    for row in range(1, smoothing.order):
         contexts = _preceding(levels[row - 1], offsets, levels[0, -1])
         # An n-gram is no more frequent than its parts, which removes many false positives.
         levels[row] = np.minimum(levels[row], np.minimum(contexts, levels[row - 1]))
         seen = expected_counts(contexts)
         backoff = _BACKOFF_SCALE * np.maximum(seen, 1) ** _BACKOFF_POWER
-        probability = (expected_counts(levels[row]) + backoff * probability) / (seen + backoff)
+        # Half the budget is shared evenly and half by probability. Each level spends half the rest.
+        share = smoothing.false_mass * (probability + 1 / smoothing.vocabulary) / 2
+        credible = np.ldexp(share, -levels[row]) / false_chances(levels[row], smoothing.error_rate)
+        counted = np.minimum(expected_counts(levels[row]) / (seen + backoff), credible)
+        probability = counted + backoff / (seen + backoff) * probability
     return np.minimum(probability, 1), exact, offsets
 
 
-def _score_batch(batch: pa.RecordBatch, look_up: Callable, totals: Totals) -> tuple:
-    probability, exact, offsets = token_probabilities(batch["text"], look_up, totals)
-    base, smoothed = np.log10((exact + 1) / totals.outcomes), np.log10(probability)
+def _score_batch(batch: pa.RecordBatch, look_up: Callable, smoothing: Smoothing) -> tuple:
+    probability, exact, offsets = token_probabilities(batch["text"], look_up, smoothing)
+    base, smoothed = np.log10((exact + 1) / smoothing.outcomes), np.log10(probability)
     sums = (np.add.reduceat(terms, offsets[:-1]) for terms in (np.sign(exact), base, smoothed))
     return batch["id"], np.diff(offsets), *sums
 
 
-def _score_locally(batches: Batches, shared: Broadcast, totals: Totals) -> Iterator[tuple]:
+def _score_locally(batches: Batches, shared: Broadcast, smoothing: Smoothing) -> Iterator[tuple]:
     for batch in resized(batches, "text", _SCORING_BYTES):
-        yield _score_batch(batch, Counts(*shared.value).look_up, totals)
+        yield _score_batch(batch, Counts(*shared.value).look_up, smoothing)
 
 
 def _cut_blocks(batches: Batches) -> Iterator[tuple]:
@@ -261,6 +272,6 @@ def _ask_shards(block: Batches, order: int, ranges: int) -> Iterator[tuple]:
 
 
 def _score_replies(
-    block: pa.RecordBatch, replies: pa.RecordBatch, totals: Totals
+    block: pa.RecordBatch, replies: pa.RecordBatch, smoothing: Smoothing
 ) -> Iterator[tuple]:
-    yield _score_batch(block, lambda _: read_replies(replies), totals)
+    yield _score_batch(block, lambda _: read_replies(replies), smoothing)

@@ -48,8 +48,8 @@ def test_unseen_keys_seem_present_at_no_more_than_the_error_rate(error_rate):
     assert (probe_levels(cells, bounds, absent) > 0).mean() <= error_rate
 
 
-@pytest.mark.parametrize(("error_rate", "least", "most"), [(None, 0.8, 1.6), (0.012, 2, 40)])
-def test_the_probabilities_after_a_rare_context_sum_to_about_one(spark, error_rate, least, most):
+@pytest.mark.parametrize("error_rate", [0.012, 1 / 20_000])
+def test_the_probabilities_after_a_rare_context_sum_to_about_one(spark, error_rate):
     contexts = {"once": 1, "twice": 2, "tenfold": 10}
     texts = [prose(60_000, 0, vocabulary=20_000)]
     texts += [f"{word} {prose(1, seed)}" for word in contexts for seed in range(contexts[word])]
@@ -57,10 +57,16 @@ def test_the_probabilities_after_a_rare_context_sum_to_about_one(spark, error_ra
     model = train_language_model(docs, shards=3, error_rate=error_rate)
     vocabulary = sorted({word for text in texts for word in text.split()})
     counts = Counts.gather(model.shards, np.int64)
-    for context in contexts:
+
+    def after(context, false_mass):
         pairs = pa.array([f"{context} {word}" for word in vocabulary])
-        after_context = token_probabilities(pairs, counts.look_up, model.totals)[0][1::3]
-        assert least < after_context.sum() < most
+        return token_probabilities(pairs, counts.look_up, model.smoothing(false_mass))[0][1::3]
+
+    for context in contexts:
+        assert 0.8 < after(context, 0.5).sum() < 1.6
+        # Without a budget, only a rate that suits the vocabulary keeps the sum down.
+        assert (after(context, math.inf).sum() < 1.6) == (error_rate < 0.012)
+    assert (after("once", 0.5).max() >= 1 / 9) == (error_rate < 0.012)
 
 
 @pytest.mark.parametrize("order", [1, 3])
@@ -94,7 +100,7 @@ def test_relays_change_neither_the_model_nor_the_scores(spark, fan_out):
 
 def test_relayed_counts_may_exceed_32_bits(spark):
     counted = spark.createDataFrame([(0, True, [5], [2**31 - 1])] * 3, COUNT_SCHEMA)
-    shards = build_shards(counted, [2, 4], lambda _: 0.01).select("shard", "tokens", "types")
+    shards = build_shards(counted, steps=[2, 4]).select("shard", "tokens", "types")
     assert in_order(shards) == [(0, 3 * (2**31 - 1), 1), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
 
 
