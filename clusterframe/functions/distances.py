@@ -103,6 +103,23 @@ class NearestSearch:
         return dist2.argmin(axis=1), dist2.min(axis=1)
 
 
+class GapSearch:
+    """Finds the nearest centroid over the finite coordinates of each point, the first on a tie."""
+
+    def __init__(self, centroids: np.ndarray):
+        self.dim = centroids.shape[1]
+        self._centroids = centroids
+
+    def __call__(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = np.isfinite(points)
+        position, least = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
+        for number, centroid in enumerate(self._centroids):
+            dist2 = np.square(points - centroid).sum(axis=1, where=known)
+            position[dist2 < least] = number
+            least = np.minimum(least, dist2)
+        return position, least
+
+
 def sum_by_cluster(values: np.ndarray, cluster: np.ndarray, k: int) -> np.ndarray:
     """Add up the rows of `values` that share a cluster position; the result has `k` rows."""
     width = values.shape[1]

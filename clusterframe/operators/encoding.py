@@ -47,6 +47,11 @@ class Encoder:
         coded = self.dictionary.with_codes(complete, self.texts).where(has_codes(self.texts))
         return coded.withColumn("features", self._vector()).drop(*map(code_column, self.texts))
 
+    def vectors_with_gaps(self, records: DataFrame) -> DataFrame:
+        """All records with `features`, which are null or not finite where a value is unusable."""
+        coded = self.dictionary.with_codes(self._checked(records), self.texts)
+        return coded.withColumn("features", self._vector()).drop(*map(code_column, self.texts))
+
     def transform(self, records: DataFrame) -> DataFrame:
         """All records, with a `status` and with `features` where that is `ok`.
 

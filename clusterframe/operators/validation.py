@@ -58,6 +58,12 @@ def is_complete(records: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(_conjunction([_is_usable_sql(records, name) for name in features]))
 
 
+def count_gaps(records: DataFrame, features: Sequence[str]) -> Column:
+    """The number of features that are null or, if numeric, not finite."""
+    verdicts = ", ".join(_is_usable_sql(records, name) for name in features)
+    return F.expr(f"size(filter(array({verdicts}), usable -> NOT usable))")
+
+
 def incomplete_records(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """The records that are not complete, whole, with the `reason` and the first `bad_feature`."""
     branches = " ".join(

@@ -5,6 +5,7 @@ hundred settings reads the data about as often as its slowest single run. Vector
 column `features`. With `group_col`, each of that column's integers marks a data set of its own.
 """
 
+from clusterframe.plans.experiments.folds import cross_validate
 from clusterframe.plans.experiments.seedings import compare_inits, sweep_oversampling
 from clusterframe.plans.experiments.selection import best_of_restarts, cost_by_k
 from clusterframe.plans.experiments.stability import cluster_stability
@@ -19,6 +20,7 @@ __all__ = [
     "compare_scaling",
     "compare_updates",
     "cost_by_k",
+    "cross_validate",
     "sweep_oversampling",
     "time_by_partitions",
 ]

@@ -36,9 +36,9 @@ class RecordModel:
         clusters = spark.read.parquet(f"{path}/centroids")
         return cls(Encoder.read(spark, path), held_if_small(clusters), clusters)
 
-    def save(self, folder: str) -> None:
-        """Publish the model as the next version in `folder`; earlier versions stay."""
-        _publish(self, folder, **self.encoder.tables())
+    def save(self, folder: str, **more: DataFrame) -> None:
+        """Publish the model, and any `more` tables, as the next version in `folder`."""
+        _publish(self, folder, **self.encoder.tables(), **more)
 
     def score(self, records: DataFrame) -> DataFrame:
         """All records with their `status` and, if that is `ok`, features, cluster and dist2."""

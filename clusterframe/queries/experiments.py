@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clusterframe.operators.seeding import Seeding, init_parallel
 from clusterframe.plans import experiments
-from clusterframe.queries.inputs import MIXTURE_K, archive, mixture_points, scaled_mixtures
+from clusterframe.queries.inputs import (
+    MIXTURE_K,
+    archive,
+    connections,
+    mixture_points,
+    scaled_mixtures,
+)
+from clusterframe.sources.schemas import CONNECTION_FEATURES
 from clusterframe.sources.versioned import VersionedFolder
 
 _PER_MIXTURE = {"id_col": "point_id", "group_col": "mixture"}
@@ -81,6 +88,12 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.cluster_stability(dataset.points, dataset.class_means.k, id_col="conn_id")
 
 
+def cross_validate_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well codes, scales and clusters hold on unseen records, in five folds of the archive."""
+    records = connections(spark, data_dir)
+    return experiments.cross_validate(records, CONNECTION_FEATURES, "label", "conn_id")
+
+
 def centre_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each mixture blindly, then tell which of its known centres were found."""
     points, centres = scaled_mixtures(spark, data_dir)

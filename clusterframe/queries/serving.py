@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterframe.functions.vectors import dist2
+from clusterframe.functions.vectors import dist2, vector_of
 from clusterframe.operators.ordering import latest_per_key
 from clusterframe.operators.seeding import Seeding
 from clusterframe.plans import detection
 from clusterframe.plans.assignments import AssignmentTable
 from clusterframe.plans.clustering import cluster_records, refit
 from clusterframe.plans.rebuilding import rebuild_model
+from clusterframe.plans.repair import repair_records
 from clusterframe.plans.saved_model import RecordModel
 from clusterframe.plans.scoring import score_lines, score_records
 from clusterframe.queries import inputs
-from clusterframe.sources.schemas import CONNECTION_LINE, MESSAGE_ORDER
+from clusterframe.sources.schemas import (
+    CONNECTION_LINE,
+    CONNECTION_NUMBERS,
+    CONNECTION_TEXTS,
+    MESSAGE_ORDER,
+)
 from clusterframe.sources.scratch import new_folder
 from clusterframe.sources.small import broadcast_if_small
 from clusterframe.sources.tables import read_table
@@ -51,6 +57,15 @@ def rebuild_connection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_model(old, *tables, new_folder(spark, "rebuilt")).results.read("assignments")
 
 
+def repair_incomplete_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole archive with its gaps filled from the nearest class mean's records."""
+    archive, output = inputs.archive(spark, data_dir), new_folder(spark, "repaired")
+    written = repair_records(inputs.class_model(archive), archive.records, output)
+    numbers = vector_of(CONNECTION_NUMBERS).alias("numbers")
+    verdict = "conn_id", "gaps", "cluster_id", "dist2"
+    return written.read("records").select(*verdict, *CONNECTION_TEXTS, numbers)
+
+
 def upsert_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's assignments, merge the feed into them, and return the stored table."""
     archive = inputs.archive(spark, data_dir)

@@ -9,7 +9,7 @@ from clusterframe.queries.inputs_sql import (
     nearest,
     unscaled,
 )
-from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_TEXTS
+from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_NUMBERS, CONNECTION_TEXTS
 
 SCORED_LINES = f"""
     WITH {ARCHIVE}, {LINES},
@@ -43,3 +43,39 @@ REFITTED_CLASS_MEANS = f"""
            pow(list_distance(fitted.centroid, classes.centroid), 2) AS shift2, updates
     FROM fitted JOIN classes USING (cluster_id)
 """
+
+_MEAN_NUMBERS = ", ".join(f"avg({name})" for name in CONNECTION_NUMBERS)
+_FILLED_TEXTS = ", ".join(
+    f"""coalesce(r.{name}, (
+        SELECT {name} FROM members WHERE cluster_id = r.cluster_id
+        GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1
+    )) AS {name}"""
+    for name in CONNECTION_TEXTS
+)
+
+REPAIRED_CONNECTIONS = f"""
+    WITH {ARCHIVE},
+    members AS MATERIALIZED {nearest("vectors", "classes")},
+    typical AS (SELECT cluster_id, [{_MEAN_NUMBERS}] AS fills FROM members GROUP BY cluster_id),
+    records AS MATERIALIZED (
+        SELECT conn_id, {", ".join(CONNECTION_TEXTS)}, {ON_ARCHIVE_SCALE} AS x,
+               [{", ".join(CONNECTION_NUMBERS)}]::DOUBLE[] AS given
+        FROM (
+            SELECT c.*, {unscaled("c", CONNECTION_FEATURES, CONNECTION_TEXTS)} AS raw
+            FROM net_connections c
+        ), scaler
+    ),
+    placed AS MATERIALIZED (
+        SELECT records.*, cluster_id, fills, coalesce(list_sum(
+            [pow(pair[1] - pair[2], 2) FOR pair IN list_zip(x, centroid) IF isfinite(pair[1])]
+        ), 0) AS dist2
+        FROM records, classes JOIN typical USING (cluster_id)
+        QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY dist2, cluster_id) = 1
+    )
+    SELECT conn_id,
+           (len(x) - list_count([{", ".join(f"r.{name}" for name in CONNECTION_TEXTS)}])
+            - len([v FOR v IN given IF isfinite(v)]))::INT AS gaps,
+           cluster_id, dist2, {_FILLED_TEXTS},
+           [if(isfinite(pair[1]), pair[1], pair[2]) FOR pair IN list_zip(given, fills)] AS numbers
+    FROM placed r
+"""

@@ -14,8 +14,10 @@ from clusterframe.operators.per_group import cluster_each_group
 from clusterframe.operators.preparation import prepare_dataset
 from clusterframe.operators.seeding.settings import METHODS
 from clusterframe.plans.clustering import cluster_records, cluster_vectors, fit_resumable
+from clusterframe.plans.segmentation import segment_owners
 from clusterframe.queries import inputs
 from clusterframe.sources.scratch import new_folder
+from clusterframe.sources.small import broadcast_if_small
 from clusterframe.sources.tables import read_table
 
 _LINE_ITEM_FEATURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_linestatus")
@@ -165,6 +167,20 @@ def cluster_each_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.withColumnRenamed("seed_id", "seed_conn_id")
 
 
+def segment_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten segments of hosts whose traffic is a similar mix of the archive's classes."""
+    archive, output = inputs.archive(spark, data_dir), new_folder(spark, "segments")
+    model, results = segment_owners(inputs.class_model(archive), archive.records, "host_id", output)
+    centroids = broadcast_if_small(model.segments.select("segment_id", "centroid"))
+    seeds = model.segments.selectExpr("seed_owner AS host_id", "segment_id AS seed_of")
+    return (
+        results.read("owners")
+        .join(centroids, "segment_id")
+        .join(broadcast_if_small(seeds), "host_id", "left")
+        .select("host_id", "n", "profile", "seed_of", "segment_id", "centroid", "dist2")
+    )
+
+
 def _points_and_start(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, Centroids | DataFrame]:

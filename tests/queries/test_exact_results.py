@@ -63,6 +63,7 @@ SQL_OF_JOB = {
     inspection.cluster_silhouette: inspection_sql.SILHOUETTES,
     inspection.cluster_drift: inspection_sql.CLUSTER_DRIFT,
     serving.score_connection_lines: serving_sql.SCORED_LINES,
+    serving.repair_incomplete_connections: serving_sql.REPAIRED_CONNECTIONS,
     serving.upsert_assignments: serving_sql.CURRENT_ASSIGNMENTS,
     serving.warm_start_refit: serving_sql.REFITTED_CLASS_MEANS,
     streams.stream_assign_connections: streams_sql.MESSAGE_ASSIGNMENTS,

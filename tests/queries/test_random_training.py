@@ -96,6 +96,23 @@ def test_each_host_is_trained_from_its_own_records(spark, data_dir, archive):
         assert (got["n"][model] == brute_force.sizes(own, got["centroid"][model])).all()
 
 
+def test_hosts_are_segmented_by_their_mix_of_classes(spark, data_dir, archive, class_means):
+    got = columns_of(training.segment_hosts(spark, data_dir), "host_id")
+    known = np.not_equal(archive["host_id"], None)
+    hosts, owner = np.unique(archive["host_id"][known], return_inverse=True)
+    counts = np.zeros((len(hosts), len(class_means)))
+    np.add.at(counts, (owner, brute_force.nearest(archive["x"][known], class_means)[0]), 1)
+    assert (got["host_id"] == hosts).all() and (got["n"] == counts.sum(axis=1)).all()
+    assert_close(got["profile"], counts / got["n"][:, None])
+
+    seeds = [got["profile"][got["seed_of"] == segment].squeeze(0) for segment in range(10)]
+    centroids, _ = brute_force.lloyd(got["profile"], seeds)
+    segment, dist2 = brute_force.nearest(got["profile"], centroids)
+    assert len(np.unique(seeds, axis=0)) == 10 and (got["segment_id"] == segment).all()
+    assert_close(got["centroid"], centroids[segment])
+    assert_close(got["dist2"], dist2)
+
+
 def test_cluster_names_classify_later_messages(spark, data_dir, archive, messages):
     got = columns_of(serving.classify_feed_by_cluster(spark, data_dir), "msg_id")
     assert (got["msg_id"] == messages["msg_id"]).all()
