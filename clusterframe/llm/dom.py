@@ -57,11 +57,14 @@ _FURNITURE_ROLES = frozenset(
 _ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
 )
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies
-    copyright disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup recommended related replies reply respond share sharing side
-    sidebar signup social subscribe toolbar topbar widget""".split()
+# Some of the words are terms of page layout; the others are also ordinary subjects of an article.
+_LAYOUT_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments disqus footer masthead modal nav
+    navbar newsletter pagination popup sidebar signup subscribe toolbar topbar widget""".split()
+)
+_FURNITURE_WORDS = _LAYOUT_WORDS | frozenset(
+    """alert aside consent cookie cookies copyright foot gdpr login menu navigation notice pager
+    recommended related replies reply respond share sharing side social""".split()
 )
 _PAGE_FURNITURE_WORDS = _FURNITURE_WORDS | {"header"}
 
@@ -266,18 +269,21 @@ def _is_inline_advert(tag: str, attributes: dict) -> bool:
 def _name_trust(tag: str, attributes: dict, in_article: bool) -> float:
     """A class says what an element is by its last word, as in "site-footer"; other words only hint.
 
-    An id is often made from a heading, so it says something only as a whole, and on a section it
-    does not even hint. The words for adverts mean the same anywhere in a class.
+    A term of layout also says it at the start of the id or the first class, as in "ad-slot".
+    Otherwise an id speaks only as a whole. That of a section is often made from its heading, and
+    so does not even hint.
     """
     classes, ids = _names(attributes.get("class")), _names(attributes.get("id"))
     # A label of several words may be a title.
     if (label := attributes.get("aria-label") or "").isalpha():
         classes += _names(label)
-    words = {word for name in (classes if tag == "section" else classes + ids) for word in name}
+    own_ids = [] if tag == "section" else ids
+    words = {word for name in classes + own_ids for word in name}
     heads_page = not in_article and words.isdisjoint(["article", "entry", "post"])
     telling = _PAGE_FURNITURE_WORDS if heads_page else _FURNITURE_WORDS
-    by_class = any(name[-1] in telling or _ADVERT_WORDS.intersection(name) for name in classes)
-    if by_class or any(map(telling.issuperset, ids)):
+    by_end = any(name[-1] in telling for name in classes)
+    by_start = any(name[0] in _LAYOUT_WORDS for name in classes[:1] + own_ids)
+    if by_end or by_start or any(map(telling.issuperset, ids)):
         return NAMED
     return 1.0 if words.isdisjoint(telling) else HINTED
 

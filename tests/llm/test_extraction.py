@@ -38,6 +38,8 @@ LAYOUTS = {
     f'<ul><li>{SECOND}<li><a href="/">{THIRD}</a></ul></div>',
     "comments inside": f'<article>{BODY}<section class="comments"><article><p>{JUNK * 5}</p>'
     "</article></section></article>",
+    "compound names": f'<article>{BODY}<div id="ad-slot">{JUNK}</div>'
+    f'<div class="comment-list"><h3>{THIRD}</h3><p>{JUNK}</p></div></article>',
     "wrapped in a form": f'<form id="page"><div><ul>{LINKS}</ul></div><div>{BODY}</div></form>',
     "own header": f"<article><header><h1>{TITLE}</h1></header><section><p>{FIRST}</section>"
     f"<section><p>{SECOND}<p>{THIRD}</section></article><article><p>{JUNK * 4}</p></article>",
