@@ -15,10 +15,12 @@ from clusterframe.llm.language_model import LanguageModel, train_language_model
 from clusterframe.llm.minhash import drop_near_duplicates, near_duplicates
 from clusterframe.llm.packing import assemble_sequences, pack_documents
 from clusterframe.llm.quality import Ftrl, QualityModel, train_quality_model
+from clusterframe.llm.revisions import compare_revisions
 from clusterframe.llm.search import SlicedIndex, build_sliced_index
 from clusterframe.llm.substring_dedup import duplicate_spans, remove_duplicate_spans
 from clusterframe.llm.support.encoders import tokenizer_file
 from clusterframe.llm.support.scopes import table_scope
+from clusterframe.llm.support.successors import with_successors
 from clusterframe.llm.token_counts import count_tokens
 from clusterframe.llm.vector_codes import Codebooks, train_codebooks
 from clusterframe.llm.vector_dedup import embedding_duplicates
@@ -36,6 +38,7 @@ __all__ = [
     "build_segment_index",
     "build_sliced_index",
     "close_fingerprints",
+    "compare_revisions",
     "count_tokens",
     "drop_near_duplicates",
     "duplicate_spans",
@@ -54,4 +57,5 @@ __all__ = [
     "train_language_model",
     "train_quality_model",
     "with_neighbours",
+    "with_successors",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.llm.bpe import bpe_decode, bpe_encode, read_ranks, token_table
 from clusterframe.llm.extraction import extract_main_text
-from clusterframe.llm.fingerprints import likeness, simhash, with_neighbours
+from clusterframe.llm.fingerprints import simhash, with_neighbours
 from clusterframe.llm.hard_negatives import build_segment_index
 from clusterframe.llm.language_model import train_language_model
 from clusterframe.llm.minhash import near_duplicates
@@ -17,9 +17,7 @@ from clusterframe.llm.search import build_sliced_index
 from clusterframe.llm.substring_dedup import remove_duplicate_spans
 from clusterframe.llm.support.encoders import tokenizer_file
 from clusterframe.llm.support.integers import GREATEST_LONG
-from clusterframe.llm.support.scopes import tidy
 from clusterframe.llm.support.skew import salted_join
-from clusterframe.llm.support.successors import with_successors
 from clusterframe.llm.support.tables import stored
 from clusterframe.llm.token_counts import count_tokens
 from clusterframe.llm.vector_codes import train_codebooks
@@ -143,12 +141,12 @@ def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def training_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three hard negatives for each of five positives of the embeddings with ids divisible by 50.
+    """The `mined_triples` of all embeddings."""
+    return mined_triples(read_table(spark, sf_dir, "embeddings"))
 
-    Every seventh id counts under the next label, as the labels of real data are noisy too.
-    """
-    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    vectors = read_table(spark, sf_dir, "embeddings").withColumn("label", label)
+
+def mined_triples(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of five positives of the rows with ids divisible by 50."""
     return build_segment_index(vectors, scale=256).hard_negatives(
         vectors.where("vec_id % 50 = 0"),
         positives=5,
@@ -158,45 +156,9 @@ def training_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-@tidy
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's fingerprint, how well it stands an edit, and the documents within 3 bits.
-
-    The edit replaces the last quarter of a text by the start of the next document.
-    """
-    rows = stored(_fingerprints_with_edits(read_table(spark, sf_dir, "documents")))
-    following = rows.selectExpr("place AS next_place", "fingerprint AS next")
-    return (
-        with_neighbours(rows, radius=3, id_col="id")
-        .join(following, "next_place")
-        .select(
-            F.col("id").alias("doc_id"),
-            "n_chars",
-            "edited_sha256",
-            F.format_string("%016x", "fingerprint").alias("fingerprint"),
-            F.format_string("%016x", "edited").alias("edited_fingerprint"),
-            likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
-            likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
-            "n_near",
-            "first_near_id",
-        )
-    )
-
-
-def _fingerprints_with_edits(docs: DataFrame) -> DataFrame:
-    texts = with_successors(docs).withColumn("n_chars", F.length("text").cast("long"))
-    edited = F.expr("left(text, n_chars - n_chars div 4) || left(next_text, n_chars div 4)")
-    versions = texts.select("place", F.posexplode(F.array("text", edited)).alias("edits", "text"))
-    prints = (
-        simhash(versions, ["place", "edits"])
-        .groupBy("place")
-        .agg(
-            F.min_by("fingerprint", "edits").alias("fingerprint"),
-            F.max_by("fingerprint", "edits").alias("edited"),
-        )
-    )
-    digest = F.sha2(edited, 256).alias("edited_sha256")
-    return texts.select("place", "next_place", "id", "n_chars", digest).join(prints, "place")
+    """Every document's fingerprint, and the documents within 3 bits of it."""
+    return with_neighbours(simhash(read_table(spark, sf_dir, "documents")), radius=3)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -150,8 +150,7 @@ FROM coded
 
 HARD_NEGATIVES = f"""
 WITH quantised AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings WHERE label IS NOT NULL AND {_FINITE}
 ),
 scored AS MATERIALIZED (

@@ -5,6 +5,7 @@ import re
 import string
 from collections import defaultdict
 from fractions import Fraction
+from hashlib import sha256
 
 import xxhash
 
@@ -50,3 +51,25 @@ def least_reachable(links) -> dict:
                 least[node] = root
                 pending += neighbours[node]
     return least
+
+
+def compared_revisions(rows, edit):
+    """The comparison of every `(doc_id, text)` with `edit(text, next_text)` and with the next."""
+    rows = [(doc_id, text or "") for doc_id, text in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    prints = [fingerprint_of(text) for _, text in rows]
+    for place, ((doc_id, text), own) in enumerate(zip(rows, prints)):
+        following = (place + 1) % len(rows)
+        edited = edit(text, rows[following][1])
+        others = fingerprint_of(edited), prints[following]
+        near = [row[0] for row, other in zip(rows, prints) if (own ^ other).bit_count() <= 3]
+        yield (
+            doc_id,
+            len(text),
+            sha256(edited.encode()).hexdigest(),
+            f"{own:016x}",
+            f"{others[0]:016x}",
+            *(1 - (own ^ other).bit_count() / 64 for other in others),
+            len(near) - 1,
+            min({*near} - {None}, default=None),
+        )

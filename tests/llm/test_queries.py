@@ -14,9 +14,8 @@ from clusterframe.llm import queries, queries_sql, read_ranks, tokenizer_file
 from clusterframe.llm.bpe import SPLIT_PATTERN
 from clusterframe.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.frames import plan_of
 from tests.llm.brute_force import fingerprint_of, words_of
-from tests.llm.corpora import UNUSABLE_VECTORS, documents, embeddings, in_order, odd_rows
+from tests.llm.corpora import UNUSABLE_VECTORS, documents, embeddings, in_order
 
 SQL_OF_JOB = {
     queries.nearest_embeddings: queries_sql.TOP_INNER_PRODUCTS,
@@ -106,42 +105,11 @@ def test_null_labels_and_unusable_vectors_match_the_sql(spark, tmp_path, job):
     assert_matches_sql(job(spark, str(tmp_path)), SQL_OF_JOB[job], str(tmp_path))
 
 
-def expected_fingerprints(rows):
-    rows = [(doc_id, text or "") for doc_id, text in rows]
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
-    prints = [fingerprint_of(text) for _, text in rows]
-    for place, ((doc_id, text), own) in enumerate(zip(rows, prints)):
-        following, cut = (place + 1) % len(rows), len(text) // 4
-        edited = text[: len(text) - cut] + rows[following][1][:cut]
-        others = fingerprint_of(edited), prints[following]
-        near = [row[0] for row, other in zip(rows, prints) if (own ^ other).bit_count() <= 3]
-        yield (
-            doc_id,
-            len(text),
-            sha256(edited.encode()).hexdigest(),
-            f"{own:016x}",
-            f"{others[0]:016x}",
-            *(1 - (own ^ other).bit_count() / 64 for other in others),
-            len(near) - 1,
-            min({*near} - {None}, default=None),
-        )
-
-
-def test_fingerprints_stand_an_edit_and_tell_documents_apart(spark, data_dir, texts):
+def test_fingerprints_and_their_neighbours_equal_brute_force(spark, data_dir, texts):
+    prints, expected = {doc_id: fingerprint_of(text) for doc_id, text in texts.items()}, []
+    for doc_id, own in prints.items():
+        near = [other for other, bits in prints.items() if (own ^ bits).bit_count() <= 3]
+        expected.append((doc_id, own, len(near) - 1, min(near)))
     rows = queries.document_fingerprints(spark, data_dir).collect()
-    assert in_order(rows) == in_order(expected_fingerprints(texts.items()))
-    assert np.mean([row.near_edited > row.near_next for row in rows]) > 0.97
-
-
-@pytest.mark.parametrize("rows", [odd_rows(20_000), [(1, "all alone here")], []], ids=len)
-def test_fingerprints_of_odd_tables(spark, tmp_path, rows):
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    found = queries.document_fingerprints(spark, str(tmp_path))
-    assert in_order(found) == in_order(expected_fingerprints(rows))
-
-
-def test_texts_are_shuffled_once_for_their_digests_and_fingerprints(spark, data_dir):
-    rows = queries._fingerprints_with_edits(read_table(spark, data_dir, "documents"))
-    rows.collect()
-    final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1 and "SinglePartition" not in final_plan
+    found = ((doc_id, bits % 2**64, *near) for doc_id, bits, *near in rows)
+    assert in_order(found) == in_order(expected)
