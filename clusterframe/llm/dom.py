@@ -27,6 +27,10 @@ _TEXT_HOLDERS = HEADINGS | frozenset("caption dd dt figcaption li p pre summary
 # The elements, and the roles of the same names, that mark the content of a page.
 LANDMARKS = frozenset(["article", "main"])
 
+# A header inside one of the first heads only that part; a footer of the second names its source.
+_PARTS = LANDMARKS | {"section"}
+_QUOTATIONS = frozenset(["blockquote", "figure"])
+
 # HTML elements without content, and those whose content is no prose.
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _SILENT = frozenset(
@@ -89,6 +93,8 @@ class Node:
     """What its tag and role leave of its density; nothing if it is not shown."""
     name_trust: float = 1.0
     """What its names leave, unless it turns out to be one of the elements around the title."""
+    subject: list[str] | None = None
+    """The words of its id, if they alone speak against it and could be the subject of a text."""
     prompts: bool = False
     """The element has a form control of its own, or the run has a link after its last sentence."""
     chars: int = 0
@@ -120,6 +126,8 @@ def parse_page(html: str) -> list[Node]:
         parent.link_chars += node.link_chars
         parent.tags += node.tags + bool(node.tag)
         parent.links += node.links
+        if node.subject and _is_named_after_heading(node):
+            node.name_trust = HINTED
     return builder.nodes
 
 
@@ -153,6 +161,8 @@ class _TreeBuilder(HTMLParser):
         # A link or a silent element ends at the latest with the block in which it began.
         self.link_host = self.silent_host = None
         self.silent_tag, self.silent_depth = "", 0
+        # The outermost open element, below the body, with a paragraph that follows some heading.
+        self.text_host, self.has_heading = None, False
 
     def updatepos(self, start: int, end: int) -> int:
         """Line numbers are not needed, and counting them is slow."""
@@ -210,18 +220,23 @@ class _TreeBuilder(HTMLParser):
             if is_embedded and self.silent_host is self.current:
                 break
             self._close_block()
-        in_article = self.open_tags["article"] or self.open_tags["main"]
+        self.has_heading |= tag in HEADINGS
+        if tag == "p" and self.has_heading and self.current.parent:
+            self.text_host = self.text_host or self.current
         node = self.current = Node(tag, self.current, classes=attributes.get("class") or "")
         if (role := attributes.get("role")) in LANDMARKS:
             self.landmarks[node] = role
-        if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        names_source = tag == "footer" and node.parent.tag in _QUOTATIONS
+        if (tag in _FURNITURE_TAGS and not names_source) or role in _FURNITURE_ROLES:
             node.tag_trust = DECLARED
         if attributes and _is_hidden(attributes):
             node.tag_trust = 0.0
-        if tag == "form" or (tag == "header" and not in_article):
+        if tag == "form" or (tag == "header" and not self._in_article()):
             node.name_trust = NAMED
         elif attributes and tag not in HEADINGS:
-            node.name_trust = _name_trust(tag, attributes, in_article)
+            node.name_trust = _name_trust(tag, attributes, self._in_article())
+            if node.name_trust < HINTED and self._in_article():
+                node.subject = _subject(tag, attributes)
         self.nodes.append(node)
         self.open_tags[tag] += 1
 
@@ -233,8 +248,14 @@ class _TreeBuilder(HTMLParser):
             self.link_host = None
         if closed is self.silent_host:
             self.silent_depth = 0
+        if closed is self.text_host:
+            self.text_host = None
         return closed.tag
 
+    def _in_article(self) -> bool:
+        """Whether a header here would head a part of the text, and not the page."""
+        return bool(self.text_host) or any(map(self.open_tags.get, _PARTS))
+
     def _is_control(self, tag: str, attrs: list) -> bool:
         """Buttons inside an article are left aside, as they enlarge, play or share its parts."""
         if tag == "input":
@@ -288,6 +309,21 @@ def _name_trust(tag: str, attributes: dict, in_article: bool) -> float:
     return 1.0 if words.isdisjoint(telling) else HINTED
 
 
+def _subject(tag: str, attributes: dict) -> list[str] | None:
+    words = [word for name in _names(attributes.get("id")) for word in name]
+    is_ordinary = words and _LAYOUT_WORDS.isdisjoint(words)
+    return words if is_ordinary and _name_trust(tag, attributes | {"id": ""}, True) == 1 else None
+
+
+def _is_named_after_heading(node: Node) -> bool:
+    """Whether the `subject` only repeats the heading of a text that has few links."""
+    parts = [child for child in node.children if child.chars]
+    if len(parts) < 2 or parts[0].tag not in HEADINGS or parts[1].tag != "p":
+        return False
+    heading = " ".join(run.text for run in parts[0].children).lower()
+    return _NAME_WORD.findall(heading) == node.subject and node.link_chars < node.plain_chars / 2
+
+
 def _names(value: str | None) -> list[list[str]]:
     """The words, in lower case, of each name in an attribute that has any."""
     names = _GENERATED.sub("", _DESCRIPTIVE.sub("", value)).split() if value else []

@@ -6,7 +6,8 @@
    spoke against it, or against the elements around it, is thereby refuted.
 3. The least density on the path from the body to the core is the threshold. Subtrees beside that
    path belong to the article if they reach it; beyond the element with the title they are in doubt.
-   A further section of the same make is judged by its parts, as tables and adverts thin it.
+   A further section of the same make is judged by its parts, as tables and adverts thin it, and
+   under the title a box of nothing but running text may be as short as it likes.
 4. A part in doubt stays only if even its lowered sum rivals that of the core. Amid the article's
    own text, a mere hint does not count.
 """
@@ -127,6 +128,8 @@ def _select(nodes: list[Node], trust: Trust, menus: set[Node], core: Node) -> se
     akin = running | _further_sections(trusted, [whole, *outer], dense.intersection(trusted), menus)
     if top.chars < body.chars:
         akin |= holders(tagged(trusted, "h1"))
+    if top is not whole and (top.chars < body.chars or top.tag in LANDMARKS):
+        akin |= _prose_boxes(trusted, menus)
 
     around, selected = set(outer), {whole}
     for node in nodes:
@@ -135,7 +138,21 @@ def _select(nodes: list[Node], trust: Trust, menus: set[Node], core: Node) -> se
         if amid_text or (beside_path and node in dense):
             if node in rivals or trust[node] >= (HINTED if amid_text else 1):
                 selected.add(node)
-    return selected
+    return selected | _leading_title(nodes, selected).intersection(trusted)
+
+
+def _leading_title(nodes: list[Node], selected: set[Node]) -> set[Node]:
+    """The runs of a first-level heading that leads straight into an article without a title.
+
+    One that opens the page, outside its main part, is taken for the name of the site.
+    """
+    runs = tagged(nodes, "")
+    first = next((place for place, run in enumerate(runs) if run in selected), 0)
+    if not first or runs[first].parent.tag in HEADINGS or runs[first - 1].parent.tag != "h1":
+        return set()
+    title = runs[first - 1].parent
+    names_site = title is runs[0].parent and not tagged(holders([title]), "main")
+    return set() if names_site else set(title.children)
 
 
 def _whole(path: list[Node], nodes: list[Node], running: set[Node]) -> Node:
@@ -157,6 +174,13 @@ def _running_text(nodes: list[Node]) -> set[Node]:
     return headings | listings | {node for node in inner if node.tag in PROSE}
 
 
+def _prose_boxes(nodes: list[Node], menus: set[Node]) -> set[Node]:
+    """The elements without a menu whose text is all in headings, paragraphs and captions."""
+    runs = tagged(nodes, "")
+    loose = [run for run in runs if run.parent.tag not in PROSE and run.parent.tag != "figcaption"]
+    return holders(runs) - holders([*loose, *menus])
+
+
 def _further_sections(
     nodes: list[Node], path: list[Node], dense: set[Node], menus: set[Node]
 ) -> set[Node]:

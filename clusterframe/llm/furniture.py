@@ -135,7 +135,7 @@ def _weigh_names(nodes: list[Node]) -> tuple[Trust, set[Node], set[Node]]:
 
 
 def _menus(nodes: list[Node], linked: dict[Node, float], titled: set[Node]) -> set[Node]:
-    """The elements that hold many links but no prose, and the boxes that hold nothing but links."""
+    """The elements with many links but no prose, and the boxes of links with at most a heading."""
     with_prose = holders(
         node
         for node in tagged(nodes, "")
@@ -143,7 +143,14 @@ def _menus(nodes: list[Node], linked: dict[Node, float], titled: set[Node]) -> s
         and (node.parent.tag == "p" or node.chars >= _SENTENCE_CHARS)
     )
 
+    def heads_links(box: Node) -> bool:
+        first, *rest = _parts(box)
+        are_links = (linked[part] >= _MENU_SHARE * part.chars for part in rest)
+        return first.tag in HEADINGS and bool(rest) and all(are_links)
+
     def is_menu(node: Node) -> bool:
+        if node.tag in _BOXES and node not in titled and heads_links(node):
+            return True
         if node.links < MENU_LINKS:
             return node.tag in _BOXES and not node.plain_chars and node not in titled
         return node.tag not in PROSE | LANDMARKS and linked[node] >= _MENU_SHARE * node.chars
@@ -155,8 +162,11 @@ def _homes(trusted: list[Node]) -> list[Node]:
     """Where the page suggests its article is: in a landmark, or else in the text at its title."""
     titles, runs = tagged(trusted, "h1"), tagged(trusted, "")
     landmarks = tagged(holders(titles), "article") or tagged(holders(runs), "main")
-    if landmarks or not titles:
+    if landmarks:
         return landmarks
+    if not titles:
+        # An article without a title counts if it has all the text that is not in doubt.
+        return tagged(holders(runs[:1]) & holders(runs[-1:]), "article")
     text = Counter({run: run.plain_chars for run in runs if run.parent.tag not in HEADINGS})
     for node in reversed(trusted[1:]):
         text[node.parent] += text[node]

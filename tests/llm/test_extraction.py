@@ -66,6 +66,7 @@ FURNITURE = {
     "labelled advert": f"<div><small>Advertisement</small><p>{JUNK[:90]}</p></div>",
     "advert with a prompt": f'<div>{JUNK[:90]}. <a href="/">Order now</a></div>',
     "copyright line": f"<div><p>&copy; 2025 {JUNK[:200]}</p></div>",
+    "heading over a link": f'<div><h3>Read next</h3><p><a href="/">{JUNK[:70]}</a></p></div>',
 }
 POSTS = {
     "dated": f"<div><div>Someone, 3 May</div><p>{JUNK}</p></div>",
@@ -172,6 +173,72 @@ def test_a_section_stays_whose_name_resembles_furniture(frame, opening):
     assert main_text(page) == "\n".join([ARTICLE, THIRD, SECOND, FIRST])
 
 
+MENU, TEXT = f"<nav>{LINKS}</nav>", "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+SHORT_PARTS = {
+    "section": '<section class="closing"><h2>One</h2><p>Two</p></section>',
+    "section with a header": "<section><header><h2>One</h2></header><p>Two</p></section>",
+    "wrapped blocks": '<div class="title"><h2>One</h2></div><div><p>Two</p></div>',
+    "figure": "<figure><img><figcaption>One</figcaption></figure><p>Two</p>",
+    "quotation with its source": "<blockquote><p>One</p><footer>Two</footer></blockquote>",
+}
+HEADERS_OF_PARTS = {
+    "row": '<table><tr class="header"><th>One<tr><td>Two</table>',
+    "box": '<div class="section-header"><h2>One</h2></div><p>Two</p>',
+}
+
+
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+@pytest.mark.parametrize("kind", SHORT_PARTS)
+def test_a_short_part_beside_the_densest_stays(frame, kind):
+    page = f"{MENU}<{frame}><h1>{TITLE}</h1><div>{TEXT}</div>{SHORT_PARTS[kind]}</{frame}>"
+    assert main_text(page + SHORT_PARTS[kind]) == "\n".join([TITLE, *PARAGRAPHS, "One", "Two"])
+
+
+@pytest.mark.parametrize("kind", HEADERS_OF_PARTS)
+def test_a_header_amid_the_text_is_not_that_of_the_page(kind):
+    notice, site = f'<div class="notice"><h2>Note</h2><p>{JUNK}</div>', '<div class="header">Site'
+    page = f"{notice}{site}</div><div>{BODY}{HEADERS_OF_PARTS[kind]}</div>"
+    assert main_text(page) == f"{ARTICLE}\nOne\nTwo"
+
+
+@pytest.mark.parametrize(
+    ("opening", "is_title"),
+    [
+        ("<main><h1>T</h1>", True),
+        (f"{MENU}<h1>T</h1>", True),
+        (f"{SITE}<div><div><h1>T</h1></div>", True),
+        ("<h1>T</h1>", False),
+        (f"<h1>T</h1>{MENU}", False),
+        (f"{MENU}<header><h1>T</h1></header>", False),
+    ],
+    ids=["main part", "after the menu", "boxed", "first of all", "before the menu", "in a banner"],
+)
+def test_a_title_may_stand_just_before_the_article(opening, is_title):
+    page = f"{opening}<article>{TEXT}</article>"
+    assert main_text(page) == "\n".join(["T"] * is_title + PARAGRAPHS)
+
+
+@pytest.mark.parametrize(
+    ("names", "heading", "stays"),
+    [
+        ('id="cookies"', "Cookies", True),
+        ('id="social-navigation"', "2. Social navigation", True),
+        ('id="cookies"', "Your privacy", False),
+        ('id="cookies" class="notice"', "Cookies", False),
+        ('id="newsletter"', "Newsletter", False),
+        ('id="replies"', "Replies", False),
+    ],
+)
+def test_an_id_that_repeats_its_heading_only_hints(names, heading, stays):
+    section = f"<section {names}><h2>{heading}</h2><p>{SECOND}</p></section>"
+    expected = [TITLE, *PARAGRAPHS] + [heading, SECOND] * stays
+    assert main_text(f"<article><h1>{TITLE}</h1>{TEXT}{section}</article>") == "\n".join(expected)
+
+
+def test_a_notice_does_not_rival_a_tiny_untitled_article():
+    assert main_text(f'<div class="cookie">{JUNK[:200]}</div><article><p>Hello.') == "Hello."
+
+
 @pytest.mark.parametrize("words", [10, 40, 55, 400])
 def test_the_size_of_a_box_decides_nothing(words):
     text = prose(words, 7)
