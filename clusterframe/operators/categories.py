@@ -1,6 +1,6 @@
 """Numeric codes for text features: each value's rank in UTF-8 byte order.
 
-A dictionary grows with the data, so a value is looked up in up to three places, all in one scan:
+A dictionary grows with the data, so a value is looked up in up to three places:
 
 1. The commonest entries, or all of a small dictionary, are in a broadcast join.
 2. A feature with more entries is broadcast as sorted bytes with offsets, if those fit the bound on
@@ -8,10 +8,15 @@ A dictionary grows with the data, so a value is looked up in up to three places,
 3. Beyond that bound, a shuffle join finds the rarer values. Only one that has become hot since the
    dictionary was learned can skew it. In a table, adaptive execution splits its partition; in a
    stream, which has no adaptive execution, the value is salted.
+
+All three share one scan, unless few records of a stored table need the third. That table is read
+twice, so that only those few are shuffled and all others pass the join by.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Self
 
 import numpy as np
@@ -29,6 +34,7 @@ from clusterframe.functions.vectors import quoted
 from clusterframe.operators.ordering import rank_rows
 from clusterframe.sources.scratch import checkpointed
 from clusterframe.sources.small import collect_model, max_broadcast_bytes, max_broadcast_rows
+from clusterframe.sources.tables import is_table_scan
 
 DICTIONARY_SCHEMA = "feature string, category string, code int, n bigint"
 
@@ -38,6 +44,9 @@ _ROOM = "1 + coalesce(octet_length(category), 0) div 256"
 # A stream spreads the rows of one value over this many tasks, and copies the dictionary as often.
 _STREAM_SALTS = 16
 
+# Up to this share of records with rare values, a second scan replaces the shuffle of the others.
+_BYPASS_SHARE = 0.5
+
 
 def code_column(feature: str) -> str:
     """The name under which `Dictionary.with_codes` adds a feature's code."""
@@ -61,13 +70,13 @@ def collect_categories(counts: DataFrame) -> pa.Table | None:
 class Dictionary:
     """A `table` of (feature, category, code, n), and its `commonest` entries in memory.
 
-    `long_tailed` names the features that have further entries. For those that fit the bound on
-    bytes, `compact` has all categories in the order of their codes.
+    `rare_shares` has the features with further entries, and the share of records that hold one.
+    For those that fit the bound on bytes, `compact` has all categories in the order of their codes.
     """
 
     table: DataFrame
     commonest: pa.Table
-    long_tailed: tuple[str, ...] = ()
+    rare_shares: Mapping[str, float] = field(default_factory=dict)
     compact: Mapping[str, Broadcast] = field(default_factory=dict)
 
     @classmethod
@@ -88,7 +97,12 @@ class Dictionary:
         records = max(feature["n"] for feature in features)
         is_common = F.col("n") / records >= F.expr(_ROOM) / allowance
         commonest = table.where(is_common | ~F.col("feature").isin(list(long_tailed))).toArrow()
-        return cls(table, commonest, tuple(long_tailed), _compact_features(table, long_tailed))
+        shares = {
+            row["feature"]: (row["n"] - _records_with(commonest, row["feature"])) / records
+            for row in features
+            if row["feature"] in long_tailed
+        }
+        return cls(table, commonest, shares, _compact_features(table, long_tailed))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Self:
@@ -110,6 +124,11 @@ class Dictionary:
         )
         return cls(spark.createDataFrame(entries), entries)
 
+    @property
+    def long_tailed(self) -> tuple[str, ...]:
+        """The features that have more entries than the `commonest`."""
+        return tuple(self.rare_shares)
+
     def encode(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
         """Replace each feature by its code, null where the value is null or has none."""
         columns = [
@@ -120,16 +139,21 @@ class Dictionary:
 
     def with_codes(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add each feature's `code_column`, null where the value is null or has no code."""
+        joined = [own for own in features if own in self.rare_shares and own not in self.compact]
+        rare_share = sum(self.rare_shares[name] for name in joined)
+        bypass = 0 < rare_share <= _BYPASS_SHARE and is_table_scan(records)
         for name in features:
-            entries = self.commonest.filter(pc.equal(self.commonest["feature"], name))
+            entries = _entries_of(self.commonest, name)
             lookup = records.sparkSession.createDataFrame(entries.select(["category", "code"]))
             records = _look_up(records, _text(name), F.broadcast(lookup), code_column(name))
-        for name in features:
-            if name in self.compact:
-                records = self._search_rare_codes(records, name)
-            elif name in self.long_tailed:
-                records = self._join_rare_codes(records, name)
-        return records
+        if bypass:
+            is_rare = reduce(or_, map(_lacks_code, joined))
+            rare = reduce(self._join_rare_codes, joined, records.where(is_rare))
+            records = records.where(~is_rare).union(rare)
+        else:
+            records = reduce(self._join_rare_codes, joined, records)
+        searched = [name for name in features if name in self.compact]
+        return reduce(self._search_rare_codes, searched, records)
 
     def _search_rare_codes(self, records: DataFrame, name: str) -> DataFrame:
         entries, code = self.compact[name], F.col(quoted(code_column(name)))
@@ -154,7 +178,7 @@ class Dictionary:
         settled = F.struct(F.lit("").alias("category"), (-1 - F.spark_partition_id()).alias("salt"))
         wanting = F.struct(_text(name).alias("category"), salt.alias("salt"))
         code = F.col(quoted(code_column(name)))
-        key = F.when(code.isNull() & _text(name).isNotNull(), wanting).otherwise(settled)
+        key = F.when(_lacks_code(name), wanting).otherwise(settled)
         return (
             _look_up(records.withColumn("_key", key), F.col("_key"), lookup, "_rare_code")
             .withColumn(code_column(name), F.coalesce(code, "_rare_code"))
@@ -204,6 +228,18 @@ def _compact_features(table: DataFrame, sizes: Mapping[str, int]) -> dict[str, B
     return compact
 
 
+def _entries_of(entries: pa.Table, name: str) -> pa.Table:
+    return entries.filter(pc.equal(entries["feature"], name))
+
+
+def _records_with(entries: pa.Table, name: str) -> int:
+    return pc.sum(_entries_of(entries, name)["n"], min_count=0).as_py()
+
+
+def _lacks_code(name: str) -> Column:
+    return F.col(quoted(code_column(name))).isNull() & _text(name).isNotNull()
+
+
 def _text(name: str) -> Column:
     return F.col(quoted(name)).cast("string")
 

@@ -11,6 +11,9 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 # Spark reports at least this size for a source that it knows nothing about.
 UNKNOWN_BYTES = 1 << 56
 
+# The nodes of a plan that treat each row by itself.
+_ROW_BY_ROW = {"Filter", "Project", "SubqueryAlias", "View"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of `folder`."""
@@ -54,6 +57,16 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
 
 
+def is_table_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only filter and project a stored table, so a second scan gives the same."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if rows.isStreaming or not plan.deterministic():
+        return False
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _table_path(folder: str, name: str) -> str:
     """Where the table `name` lies in `folder`; it may be one file or a folder of files."""
     return f"{folder}/{name}.parquet"

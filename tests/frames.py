@@ -55,3 +55,16 @@ def _as_array(values: list) -> np.ndarray:
         return np.array(values)
     except ValueError:
         return np.fromiter(values, object)
+
+
+def shuffled_rows(rows: DataFrame, col: str) -> list[int]:
+    """For `rows` that have been collected: the rows moved by each shuffle that carried `col`."""
+    counts, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange" and col in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return counts

@@ -21,7 +21,7 @@ from clusterframe.operators.encoding import Encoder
 from clusterframe.operators.scaling import GroupScaler
 from clusterframe.sources.versioned import VersionedFolder
 from tests.compare import assert_close, assert_same_table
-from tests.frames import blobs, columns_of, plan_of, points_frame
+from tests.frames import blobs, columns_of, plan_of, points_frame, session_setting, shuffled_rows
 
 FEATURES = ["proto", "n_bytes", "urgent"]
 
@@ -121,6 +121,33 @@ def test_several_long_tails_with_nulls_are_coded_like_short_ones(
     assert_same_table(dictionary.toArrow(), expected_dictionary.toArrow())
 
 
+def test_beyond_the_byte_bound_only_records_with_rare_values_are_shuffled(
+    spark, tmp_path, broadcast_bound, byte_bound
+):
+    spark.range(1000).selectExpr(
+        "id",
+        "if(id % 10 = 0, concat('rare', id), if(id % 10 = 1, NULL, 'web')) AS service",
+        "if(id % 25 = 0, hex(id), if(id % 25 = 10, NULL, 'root')) AS user",
+    ).write.parquet(f"{tmp_path}/records")
+    records = spark.read.parquet(f"{tmp_path}/records")
+    features, learned = ["service", "user"], records.where("id != 50")
+    with broadcast_bound(30), byte_bound(100):
+        coded = fit_dictionary(learned, features).encode(records, features)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = coded.toArrow()
+    assert_same_table(found, fit_dictionary(learned, features).encode(records, features).toArrow())
+    assert shuffled_rows(coded, "id") == [120, 120]
+
+
+def test_a_table_of_mostly_rare_values_is_read_once(
+    spark, long_tailed, tmp_path, broadcast_bound, byte_bound
+):
+    long_tailed.write.parquet(f"{tmp_path}/records")
+    with broadcast_bound(20), byte_bound(1000):
+        coded, _ = encode_categories(spark.read.parquet(f"{tmp_path}/records"))
+    assert plan_of(coded).count("FileScan") == 1
+
+
 def test_a_million_services_are_coded_without_an_exchange_of_the_records(spark):
     rank = "if(id % 3 = 0, 7, (id - id div 3) * 7919 % 1000000)"
     records = spark.range(1_500_000).selectExpr(f"{rank} AS rank")
