@@ -2,6 +2,7 @@
 
 import pytest
 
+from clusterframe.operators import categories
 from clusterframe.queries import (
     experiments,
     experiments_sql,
@@ -18,6 +19,7 @@ from clusterframe.queries import (
     training,
     training_sql,
 )
+from clusterframe.sources.tables import is_table_scan
 from tests.compare import assert_matches_sql
 from tests.frames import plan_of
 
@@ -91,3 +93,27 @@ def test_job_matches_its_sql_with_a_compact_dictionary(spark, data_dir, broadcas
         result = job(spark, data_dir)
     assert "rare_code(" in plan_of(result)
     assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [preparation.prepare_connections, preparation.standardize_feed],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_if_only_rare_records_are_joined(
+    spark, data_dir, broadcast_bound, monkeypatch, job
+):
+    verdicts = []
+
+    def watched(rows):
+        verdicts.append(is_table_scan(rows))
+        return verdicts[-1]
+
+    # Under so low a bound most services are rare, which would favour a single scan.
+    monkeypatch.setattr(categories, "_BYPASS_SHARE", 1)
+    monkeypatch.setattr(categories.sorted_texts, "MAX_BYTES", 0)
+    monkeypatch.setattr(categories, "is_table_scan", watched)
+    with broadcast_bound(45):
+        result = job(spark, data_dir)
+    assert verdicts and all(verdicts)
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
