@@ -2,7 +2,8 @@
 
 The scan that scores a model also yields the sums for its next update, so the cost history and the
 stop rule cost nothing extra. Any number of runs advance together in the same scans. Mini-batch
-updates that need no cost read only their batches, several of which one scan draws ahead.
+updates read only their batches, several of which one scan draws ahead, and leave their costs to a
+later scan that measures several at once.
 """
 
 import logging
@@ -28,6 +29,9 @@ from clusterframe.sources.small import local_frame
 
 log = logging.getLogger(__name__)
 
+# At most so many models of a run wait for their costs; more than one only with so few coordinates.
+_WAITING_MODELS, _WAITING_VALUES = 16, 1 << 19
+
 
 class Step(NamedTuple):
     """One update: the rows it used, the cost after it if measured, and the model if traced."""
@@ -37,6 +41,15 @@ class Step(NamedTuple):
     vectors: np.ndarray | None
 
 
+class Stage(NamedTuple):
+    """A run as it was after so many `updates`, with the `trailing` mean if a test is due there."""
+
+    updates: int
+    vectors: np.ndarray
+    n_seen: np.ndarray
+    trailing: np.ndarray | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class Fit:
     """A trained model.
@@ -110,8 +123,8 @@ class Run(ABC):
         self._move_to(start.vectors, batch_rows=0)
 
     @abstractmethod
-    def measures(self) -> dict[str, Measure]:
-        """What the next scan should measure, by name."""
+    def measures(self, whole: bool) -> dict[str, Measure]:
+        """What the next scan should measure, by name; unless `whole`, it reads only the batch."""
 
     @abstractmethod
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
@@ -133,25 +146,26 @@ class Run(ABC):
         self._recent.append(vectors)
         self._steps.append(Step(int(batch_rows), None, vectors if self._trace else None))
 
-    def _conclude(self, totals: ClusterTotals, reason: str | None) -> None:
-        """Record the newest model's cost; finish if there is a reason or the budget is spent."""
-        self._steps[-1] = self._steps[-1]._replace(cost=totals.cost)
-        if reason or self._updates == self._iterations:
+    def _conclude(self, stage: Stage, totals: ClusterTotals, reason: str | None) -> None:
+        """Record the cost of `stage`; finish there if there is a reason or the budget is spent."""
+        updates = stage.updates
+        self._steps[updates] = self._steps[updates]._replace(cost=totals.cost)
+        if reason or updates == self._iterations:
             self.fit = Fit(
                 self.start.vectors,
-                self.start.moved_to(self._newest),
+                self.start.moved_to(stage.vectors),
                 totals,
-                self._steps,
+                self._steps[: updates + 1],
                 reason or "budget",
-                self._n_seen,
+                stage.n_seen,
             )
-            log.info("%s: %d updates, cost %g", self.fit.stop_reason, self._updates, totals.cost)
+            log.info("%s: %d updates, cost %g", self.fit.stop_reason, updates, totals.cost)
 
 
 class LloydRun(Run):
     """Moves each centroid to the mean of its nearest points; one without points stays."""
 
-    def measures(self) -> dict[str, Measure]:
+    def measures(self, whole: bool) -> dict[str, Measure]:
         return {"all": ClusterTotals.measure(self.group, self._newest)}
 
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
@@ -159,7 +173,7 @@ class LloydRun(Run):
         if self._updates:
             old, old_cost = self._recent[-2], self._steps[-2].cost
             reason = self._stop.reason(self._updates, old, self._newest, old_cost, totals.cost)
-        self._conclude(totals, reason)
+        self._conclude(Stage(self._updates, self._newest, self._n_seen), totals, reason)
         if not self.fit:
             self._move_to(totals.means(self._newest), totals.counts.sum())
 
@@ -168,7 +182,11 @@ class MiniBatchRun(Run):
     """Moves each centroid 1 / sqrt(n_seen + 1) of the way to the mean of a fresh random batch.
 
     After more than `patience + 1` updates, the stop rule compares the newest model, on all points,
-    with the mean of the last `patience + 1` models. Until then only the batches are scored.
+    with the mean of the last `patience + 1` models.
+
+    Costs decide where the run ends, but never where it goes. So it moves on while they wait, has
+    them measured together, and goes back to the first model at which the rule fires. Tests wait in
+    groups of 1, 2, 4 and so on, so that fewer are made in vain than were needed.
     """
 
     def __init__(
@@ -188,35 +206,58 @@ class MiniBatchRun(Run):
         self.is_random = fraction < 1
         self._fraction = fraction
         self._seed = seed
+        self._waiting: list[Stage] = []
+        self._scored = 0
+        self._await_cost()
 
-    def measures(self) -> dict[str, Measure]:
+    def measures(self, whole: bool) -> dict[str, Measure]:
         measure, wanted = partial(ClusterTotals.measure, self.group), {}
         if self._updates < self._iterations:
             seed = batch_seed(self._seed, self._updates + 1)
             wanted["batch"] = measure(self._newest, fraction=self._fraction, seed=seed)
-        if self._is_tested(self._updates):
-            wanted["trailing"] = measure(self._trailing, with_sums=False)
-        if self._needs_cost(self._updates):
-            wanted["all"] = measure(self._newest, with_sums=False)
+        for stage in self._waiting if whole else ():
+            wanted[f"model {stage.updates}"] = measure(stage.vectors, with_sums=False)
+            if stage.trailing is not None:
+                wanted[f"trailing {stage.updates}"] = measure(stage.trailing, with_sums=False)
         return wanted
 
     def coming_batches(self) -> Iterator[Batch | None]:
-        for done in range(self._updates, self._iterations + 1):
-            batch = Batch(self.group, self._fraction, batch_seed(self._seed, done + 1))
-            yield None if self._needs_cost(done) else batch
+        waiting, scored = len(self._waiting), self._scored
+        for update in range(self._updates + 1, self._iterations + 1):
+            if waiting < self._most_waiting(scored):
+                yield Batch(self.group, self._fraction, batch_seed(self._seed, update))
+            else:
+                yield None
+                waiting, scored = 0, scored + waiting
+            waiting += self._needs_cost(update)
+        yield None
 
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
-        reason = None
-        if self._is_tested(self._updates):
-            costs = measured["trailing"].cost, measured["all"].cost
-            reason = self._stop.reason(self._updates, self._trailing, self._newest, *costs)
-        if "all" in measured:
-            self._conclude(measured["all"], reason)
+        while self._waiting and f"model {self._waiting[0].updates}" in measured and not self.fit:
+            self._judge(self._waiting.pop(0), measured)
         if not self.fit:
             batch, old = measured["batch"], self._newest
             self._n_seen = self._n_seen + batch.counts
             damping = np.sqrt(self._n_seen + 1)[:, None]
             self._move_to(old + (batch.means(old) - old) / damping, batch.counts.sum())
+            self._await_cost()
+
+    def _await_cost(self) -> None:
+        if self._needs_cost(self._updates):
+            trailing = np.mean(self._recent, axis=0) if self._is_tested(self._updates) else None
+            self._waiting.append(Stage(self._updates, self._newest, self._n_seen, trailing))
+
+    def _judge(self, stage: Stage, measured: dict[str, ClusterTotals]) -> None:
+        totals, reason = measured[f"model {stage.updates}"], None
+        if stage.trailing is not None:
+            costs = measured[f"trailing {stage.updates}"].cost, totals.cost
+            reason = self._stop.reason(stage.updates, stage.trailing, stage.vectors, *costs)
+        self._scored += 1
+        self._conclude(stage, totals, reason)
+
+    def _most_waiting(self, scored: int) -> int:
+        most = max(1, min(_WAITING_MODELS, _WAITING_VALUES // self.start.vectors.size))
+        return most if self._stop == NEVER else min(most, scored + 1)
 
     def _is_tested(self, updates: int) -> bool:
         is_due = self._stop.on_movement or self._stop.tests_cost(updates)
@@ -225,10 +266,6 @@ class MiniBatchRun(Run):
     def _needs_cost(self, updates: int) -> bool:
         return self._trace or updates == self._iterations or self._is_tested(updates)
 
-    @property
-    def _trailing(self) -> np.ndarray:
-        return np.mean(self._recent, axis=0)
-
 
 def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
     """Advance all runs in shared scans until each has finished."""
@@ -238,12 +275,12 @@ def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
             blocks.require_ids()
     with DrawnBatches(blocks) as drawn:
         while running := [run for run in runs if not run.fit]:
-            wanted = [run.measures() for run in running]
-            measures = [measure for named in wanted for measure in named.values()]
             batches = [next(run.coming_batches()) for run in running]
             if all(batches) and not drawn.holds(batches):
                 drawn.draw(filter(all, zip(*(run.coming_batches() for run in running))))
             at_hand = drawn.holds(batches)
+            wanted = [run.measures(whole=not at_hand) for run in running]
+            measures = [measure for named in wanted for measure in named.values()]
             totals = iter(drawn.totals(batches, measures) if at_hand else blocks.totals(measures))
             for run, named in zip(running, wanted):
                 run.advance({name: ClusterTotals.read(next(totals)) for name in named})
@@ -281,8 +318,8 @@ def fit_minibatch(
 ) -> Fit:
     """Train from the given centroids on random batches; see `MiniBatchRun`.
 
-    A cost is always that of all points, so small batches save the most with `stop=None` or a rule
-    that checks seldom, and without `track_cost`.
+    A cost is always that of all points. Several share a scan but not their arithmetic, so small
+    batches save the most with `stop=None` or a rule that checks seldom, and without `track_cost`.
     """
     start = Centroids.of(centroids)
     run = MiniBatchRun(start, iterations, stop, WHOLE_TABLE, track_cost, fraction, patience, seed)

@@ -130,7 +130,8 @@ def blocks_with_reads(spark):
         (0.25, 8, None, 3),
         (0.5, 4, None, 5),
         (0.01, 12, StopRule(tol=1e-12, check_every=6), 3),
-        (0.1, 7, StopRule(tol=1e-12), 4),
+        (0.1, 7, StopRule(tol=1e-12), 3),
+        (0.05, 19, StopRule(tol=1e-12), 5),
     ],
 )
 def test_batches_drawn_ahead_save_scans_and_change_nothing(
@@ -146,6 +147,38 @@ def test_batches_drawn_ahead_save_scans_and_change_nothing(
     assert (fit.n_seen == n_seen).all()
 
 
+def test_a_traced_run_has_all_its_costs_measured_in_one_scan(blocks_with_reads):
+    (blocks, reads), vectors = blocks_with_reads, blobs(3000)
+    [fit] = train(blocks, [MiniBatchRun(Centroids.numbered(vectors[:4]), 10, None, trace=True)])
+    assert (fit.updates, reads()) == (10, 2)
+    for step in fit.steps:
+        assert_close(step.cost, brute_force.cost(vectors, step.vectors))
+
+
+@pytest.mark.parametrize("last", [5, 6, 9, 11])
+def test_a_run_goes_back_to_the_first_model_at_which_the_rule_fires(blocks_with_reads, last):
+    (blocks, _), vectors = blocks_with_reads, blobs(3000)
+    steps = brute_force.minibatch(np.arange(3000), vectors, vectors[:4], 0.02, last)
+    models, seen = zip(*((model.copy(), n_seen.copy()) for model, n_seen in steps))
+    cost = partial(brute_force.cost, vectors)
+    *earlier, gain = (
+        1 - cost(models[update - 1]) / cost(np.mean(models[update - 4 : update], axis=0))
+        for update in range(5, last + 1)
+    )
+    stop = StopRule(tol=gain + 1e-9)
+    assert all(own > stop.tol > 0 for own in earlier)
+    [fit] = train(blocks, [MiniBatchRun(Centroids.numbered(vectors[:4]), 40, stop, fraction=0.02)])
+    assert (fit.updates, fit.stop_reason) == (last, "cost") and (fit.n_seen == seen[-1]).all()
+    assert_close(fit.centroids.vectors, models[-1])
+    assert_close([step.cost for step in fit.steps[5:]], list(map(cost, models[4:])))
+    assert_close(fit.cost, cost(models[-1]))
+
+
+def test_large_models_do_not_wait_for_their_costs():
+    run = MiniBatchRun(Centroids.numbered(np.zeros((1024, 512))), 3, None, trace=True)
+    assert list(run.coming_batches()) == [None] * 4
+
+
 def test_runs_on_several_groups_draw_together_into_fewer_tasks(spark):
     vectors, groups = blobs(3000), np.arange(3000) % 3
     start, cached = Centroids.numbered(vectors[:4]), spark.sparkContext._jsc.getPersistentRDDs
