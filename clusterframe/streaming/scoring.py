@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clusterframe.functions.vectors import quoted
 from clusterframe.plans.saved_model import RecordModel
-from clusterframe.streaming.sinks import publish_revisions, results, start, state_on_disk
+from clusterframe.streaming.sinks import publish_revisions, revised_rows, start, state_on_disk
 
 _SCORED_SCHEMA = (
     "msg_id long, conn_id long, cluster_id long, dist2 double, message string, status string"
@@ -54,9 +54,16 @@ def streamed_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_hourly_costs(
-    messages: DataFrame, model: RecordModel, output: str, interval: str | None = None
+    messages: DataFrame,
+    model: RecordModel,
+    output: str,
+    interval: str | None = None,
+    snapshot_every: int = 32,
 ) -> StreamingQuery:
-    """Keep the table that `hourly_costs` reads. A batch writes only the hours that it revises."""
+    """Keep the table that `hourly_costs` reads. A batch writes only the hours that it revises.
+
+    One batch in `snapshot_every` writes all hours too, so a reader opens at most so many tables.
+    """
     # date_trunc would go through the session's time zone and move hours around clock changes.
     hour = "timestampadd(HOUR, hour(started_at), CAST(date(started_at) AS timestamp_ntz))"
     totals = (
@@ -69,12 +76,16 @@ def stream_hourly_costs(
         )
     )
     with state_on_disk(messages.sparkSession):
-        return publish_revisions(totals, output, interval)
+        return publish_revisions(totals, output, interval, _as_last_revised, snapshot_every)
 
 
 def hourly_costs(spark: SparkSession, output: str) -> DataFrame:
     """(hour_start, cluster_id, n, cost, max_dist2) as last revised, that is, with the most rows."""
-    by_hour = results(spark, output).read_all("revisions").groupBy("hour_start", "cluster_id")
+    return _as_last_revised(revised_rows(spark, output))
+
+
+def _as_last_revised(revisions: DataFrame) -> DataFrame:
+    by_hour = revisions.groupBy("hour_start", "cluster_id")
     latest = by_hour.agg(F.max(F.struct("n", "cost", "max_dist2")).alias("figures"))
     return latest.select("hour_start", "cluster_id", "figures.*")
 

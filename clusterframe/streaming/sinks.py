@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clusterframe.errors import require
 from clusterframe.session import session_defaults
 from clusterframe.sources.versioned import VersionedFolder
 
@@ -38,11 +39,27 @@ def publish_after_each_batch(
     return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, interval)
 
 
-def publish_revisions(totals: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    """Publish as `revisions` only those rows of a growing aggregate that each batch has changed."""
+def publish_revisions(
+    totals: DataFrame,
+    output: str,
+    interval: str | None,
+    latest: Callable[[DataFrame], DataFrame],
+    snapshot_every: int,
+) -> StreamingQuery:
+    """Publish as `revisions` only those rows of a growing aggregate that each batch has changed.
+
+    Every `snapshot_every` batches, the version also holds a `snapshot`: the `latest` of all rows so
+    far, which must not change if some are repeated. See `revised_rows`.
+    """
+    require(snapshot_every >= 1, "snapshot_every must be at least 1")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        results(batch.sparkSession, output).publish(batch_id, revisions=batch)
+        folder = results(batch.sparkSession, output)
+        with folder.new_version(batch_id) as version:
+            batch.write.parquet(f"{version}/revisions")
+            if (batch_id + 1) % snapshot_every == 0:
+                rows = folder.spark.read.parquet(*_from_snapshot_on(folder), f"{version}/revisions")
+                latest(rows).write.parquet(f"{version}/snapshot")
 
     return start(totals.writeStream.outputMode("update").foreachBatch(publish), output, interval)
 
@@ -57,9 +74,22 @@ def published(spark: SparkSession, output: str) -> DataFrame:
     return results(spark, output).read("table")
 
 
+def revised_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The last snapshot of `publish_revisions` and the revisions since, however old the stream."""
+    if not (paths := _from_snapshot_on(results(spark, output))):
+        raise FileNotFoundError(f"no revisions have been published in {output}")
+    return spark.read.parquet(*paths)
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Streams started in this block keep their state in RocksDB, unless the session chose a store.
 
     State that grows with the number of messages would not fit on the executors' heaps.
     """
     return session_defaults(spark, _ROCKSDB_SETTINGS)
+
+
+def _from_snapshot_on(folder: VersionedFolder) -> list[str]:
+    snapshots = folder.table_paths("snapshot")
+    paths, first = folder.table_paths("revisions") | snapshots, max(snapshots, default=0)
+    return [path for number, path in paths.items() if number >= first]
