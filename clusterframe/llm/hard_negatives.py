@@ -43,6 +43,9 @@ _BLOCK_SCHEMA = """
 """
 _FOUND_SCHEMA = "query long, slot int, id long, score long"
 
+# The ids, labels and vectors of a block.
+_Block = tuple[np.ndarray, np.ndarray, Summarised]
+
 
 @dataclass(frozen=True)
 class SegmentIndex:
@@ -150,7 +153,7 @@ def _summarise_blocks(
         yield tuple([value] for value in (number, size, ids, labels, *stored_forms))
 
 
-def _read_blocks(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, Summarised]]:
+def _read_blocks(blocks: pa.RecordBatch) -> Iterator[_Block]:
     columns = (blocks[name] for name in ("ids", "labels", "dtype", "vectors", "levels"))
     for ids, labels, dtype, vectors, levels in zip(*columns):
         vectors = np.frombuffer(vectors.as_py(), dtype.as_py()).reshape(len(ids), -1)
@@ -158,6 +161,14 @@ def _read_blocks(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarra
         yield ids.values.to_numpy(), labels.values.to_numpy(), Summarised(vectors, levels)
 
 
+def _with_labels(stripe: Sequence[_Block], wanted: np.ndarray) -> Iterator[_Block]:
+    """The blocks that have any of the `wanted` labels, without their other rows."""
+    wanted = np.unique(wanted)
+    for ids, labels, block in stripe:
+        if len(rows := np.flatnonzero(np.isin(labels, wanted))):
+            yield ids[rows], labels[rows], block.take(rows)
+
+
 def _search_tile(
     blocks: pa.RecordBatch,
     anchors: pa.RecordBatch,
@@ -165,13 +176,17 @@ def _search_tile(
     k: int,
     shares: Sequence[Fraction] | None,
 ) -> Iterator[tuple]:
-    """The first `k` positives of each anchor or, given `shares`, negatives of each positive."""
-    for squad in squads(anchors, _SQUAD_ANCHORS, _SQUAD_VALUES):
+    """The first `k` positives of each anchor or, given `shares`, negatives of each positive.
+
+    Anchors go in the order of their labels, so few rows of a block can be positives of one squad.
+    """
+    stripe = list(_read_blocks(blocks))
+    for squad in squads(anchors.sort_by("label"), _SQUAD_ANCHORS, _SQUAD_VALUES):
         own = Summarised.of(padded(squad["vector"], lengths[0]), lengths)
         own_ids, own_labels = (squad[name].to_numpy()[:, None] for name in ("id", "label"))
         floors, ceilings = _windows(squad, shares)
         best, slots = Best(), floors.shape[1]
-        for ids, labels, block in _read_blocks(blocks):
+        for ids, labels, block in stripe if shares else _with_labels(stripe, own_labels):
             allowed = own_labels != labels if shares else (own_labels == labels) & (own_ids != ids)
             reach = floors.min(axis=1), ceilings.max(axis=1)
             rows, columns, scores = scores_within(own, block, allowed, *reach)

@@ -5,7 +5,7 @@ within plus or minus `deviation_x deviation_y`. Summed over the segments this en
 the more tightly the shorter the segments are (Hwang, Han and Ahn, 2012).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,7 +21,7 @@ from clusterframe.llm.support.integers import (
 # Summaries are kept in single precision. This share of both norms' product covers their rounding.
 _ROUNDING = 1e-6
 
-# While more than this share of all pairs is left, one matrix product bounds them faster.
+# While more than this share of all pairs is left, they are a mask, and matrix products bound them.
 _DENSE_SHARE = 1 / 16
 
 # Pairs are multiplied in runs of about this many components.
@@ -47,6 +47,10 @@ class Summarised(NamedTuple):
             levels.append(np.stack(moments, axis=1).astype(np.float32))
         return cls(vectors, levels)
 
+    def take(self, rows: np.ndarray) -> Self:
+        """Only these rows."""
+        return type(self)(self.vectors[rows], [level[rows] for level in self.levels])
+
 
 def scores_within(
     left: Summarised,
@@ -60,10 +64,18 @@ def scores_within(
     Each level bounds the pairs that the coarser ones have left, and only the pairs that pass them
     all are scored. Scores are exact, and clamped to the range of a long.
     """
-    rows, columns = np.nonzero(allowed & (floors <= ceilings)[:, None])
     lowest = np.where(floors == LEAST_LONG, -np.inf, floors)
     highest = np.where(ceilings == GREATEST_LONG, np.inf, ceilings)
-    for level in range(len(left.levels)):
+    possible, levels = allowed & (floors <= ceilings)[:, None], list(range(len(left.levels)))
+    while levels and np.count_nonzero(possible) > _DENSE_SHARE * possible.size:
+        (means, spreads), others = _bound_terms(left, right, levels.pop(0))
+        others = np.hstack(others).T
+        possible &= np.hstack([means, spreads]) @ others >= lowest[:, None]
+        if np.isfinite(highest).any():
+            possible &= np.hstack([means, -spreads]) @ others <= highest[:, None]
+
+    rows, columns = np.divmod(np.flatnonzero(possible), len(right.vectors))
+    for level in levels:
         centres, radii = score_bounds(left, right, level, rows, columns)
         possible = (centres + radii >= lowest[rows]) & (centres - radii <= highest[rows])
         rows, columns = rows[possible], columns[possible]
@@ -80,20 +92,20 @@ def score_bounds(
     left: Summarised, right: Summarised, level: int, rows: np.ndarray, columns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The score of each pair lies within a radius, the second array, of a centre, the first."""
+    factors = zip(*_bound_terms(left, right, level))
+    return tuple(_pair_products(first, second, rows, columns) for first, second in factors)
+
+
+def _bound_terms(
+    left: Summarised, right: Summarised, level: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each side, the matrices whose rows multiply to the centres and to the radii."""
     length = left.vectors.shape[1] // left.levels[level].shape[2]
     segments = min(side.levels[level].shape[2] for side in (left, right))
-
-    def terms(side: Summarised) -> tuple[np.ndarray, np.ndarray]:
+    for side in (left, right):
         moments = side.levels[level][:, :, :segments] * np.sqrt(np.float64(length))
-        slack = np.sqrt(_ROUNDING * (moments * moments).sum(axis=(1, 2)))
-        return moments[:, 0], np.column_stack([moments[:, 1], slack])
-
-    def products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        if len(rows) > _DENSE_SHARE * len(first) * len(second):
-            return (first @ second.T).take(rows * len(second) + columns)
-        return _pair_products(first, second, rows, columns)
-
-    return tuple(map(products, terms(left), terms(right)))
+        slack = np.sqrt(_ROUNDING * np.einsum("ijk,ijk->i", moments, moments))
+        yield moments[:, 0], np.column_stack([moments[:, 1], slack])
 
 
 def _pair_products(

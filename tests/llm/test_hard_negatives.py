@@ -57,6 +57,32 @@ def test_most_pairs_of_smooth_vectors_are_never_scored(monkeypatch):
     assert multiplied[-1] < 1.5 * inside.sum() < scores.size / 20
 
 
+@given(
+    st.sampled_from([1, 200, 2**20]),
+    st.booleans(),
+    st.sampled_from([0.0, 0.03, 0.2, 1.0]),
+    st.integers(0, 99),
+)
+@settings(deadline=None, max_examples=100)
+def test_no_score_in_range_is_lost_however_many_pairs_are_allowed(reach, flat, share, seed):
+    draw = np.random.default_rng(seed)
+    vectors = draw.integers(-reach, reach + 1, (60, 64))
+    both = Summarised.of(np.repeat(vectors[:, :2], 32, axis=1) if flat else vectors, LENGTHS)
+    scores, allowed = both.vectors @ both.vectors.T, draw.random((60, 60)) < share
+    floors, ceilings = np.sort(scores, axis=1)[:, [40, 50]].T
+    rows, columns, found = scores_within(both, both, allowed, floors, ceilings)
+    inside = allowed & (scores >= floors[:, None]) & (scores <= ceilings[:, None])
+    assert np.array_equal([rows, columns], np.nonzero(inside)) and (found == scores[inside]).all()
+
+
+def test_squads_find_their_positives_among_one_hot_label_and_many_rare_ones(spark):
+    vectors = (np.random.default_rng(0).integers(-9, 10, (420, 4)) / 100).tolist()
+    rows = [(place, own, place % 150 if place % 3 else 0) for place, own in enumerate(vectors)]
+    table = embeddings(spark, rows)
+    found = build_segment_index(table, 256, (4, 2), block_bytes=1000).hard_negatives(table)
+    assert in_order(found) == in_order(brute_force(rows, rows))
+
+
 @pytest.mark.parametrize(("positives", "negatives"), [(5, 3), (2, 500)])
 def test_triples_equal_brute_force_with_ties_and_odd_rows(spark, positives, negatives):
     vectors = (np.random.default_rng(0).integers(-3, 4, (300, 6)) / 200).tolist()
