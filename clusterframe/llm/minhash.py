@@ -6,6 +6,7 @@
 3. A member that fails against the hub may still match another member. So the members of buckets
    that are left in several components pass `prefix_filter`, which loses no link. Its candidates get
    star edges once more, around better hubs, and the few that are left are compared in tiles.
+   Members that all fit one block from the start need no filter.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 from clusterframe.errors import require
 from clusterframe.functions.arrays import from_matrix
-from clusterframe.llm.prefix_filter import contested, rare_postings, star_edges, tile_members
+from clusterframe.llm.prefix_filter import (
+    contested,
+    fit_one_block,
+    rare_postings,
+    sole_tile,
+    star_edges,
+    tile_members,
+)
 from clusterframe.llm.sketches import (
     Sketcher,
     band_keys,
@@ -173,8 +181,12 @@ def _settle(
     docs: DataFrame, labels: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int
 ) -> DataFrame:
     """The `labels` once all links among the `_unsettled` `docs` are found."""
-    if not (shingles := docs.agg(F.sum("n_shingles")).first()[0]):
+    count, shingles = docs.agg(F.count("*"), F.sum("n_shingles")).first()
+    if not count:
         return labels
+    if fit_one_block(count, shingles, block_shingles):
+        return _joined(labels, _tile_links(sole_tile(docs, labels), sets, least, tasks=1))
+
     lots = max(parts(shingles, block_shingles), tasks_for(sets, _TASK_BYTES))
     pieces = F.ceil(F.col("home.size") * F.col("n_shingles") * _LOT_PIECES / (shingles / lots))
     lot = F.pmod(F.xxhash64("home.bucket", F.pmod(F.xxhash64("id"), pieces)), F.lit(lots))
@@ -187,9 +199,12 @@ def _settle(
 
     if (postings := stored(contested(postings.where("id != hub.id"), labels))).isEmpty():
         return labels
-    tiles = tile_members(postings, block_shingles).join(sets, "id").drop("id")
-    compare = partial(_compare_tile, least=least)
-    return _joined(labels, map_groups(tiles, ["low", "high"], compare, "id long, other long", lots))
+    return _joined(labels, _tile_links(tile_members(postings, block_shingles), sets, least, lots))
+
+
+def _tile_links(members: DataFrame, sets: DataFrame, least: Fraction, tasks: int) -> DataFrame:
+    tiles, compare = members.join(sets, "id").drop("id"), partial(_compare_tile, least=least)
+    return map_groups(tiles, ["low", "high"], compare, "id long, other long", tasks)
 
 
 def _joined(labels: DataFrame, edges: DataFrame) -> DataFrame:

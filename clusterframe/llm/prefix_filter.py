@@ -96,6 +96,17 @@ def tile_members(postings: DataFrame, block_shingles: int) -> DataFrame:
     return wanted.select(*tile, "block", "id", "part").distinct()
 
 
+def fit_one_block(documents: int, shingles: int, block_shingles: int) -> bool:
+    """Whether so many documents, with so many shingles in all, weigh no more than one block."""
+    return shingles + documents * _DOCUMENT_WEIGHT <= block_shingles
+
+
+def sole_tile(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `tile_members` for `docs` that `fit_one_block`."""
+    tile = (f"0L AS {name}" for name in ("low", "high", "block"))
+    return docs.join(labels, "id", "left").selectExpr(*tile, "id", "coalesce(component, id) part")
+
+
 def _best() -> Column:
     """A posting that is as easy to answer as any in its group."""
     return F.struct(F.min("size").alias("size"), F.max("reach").alias("reach"))

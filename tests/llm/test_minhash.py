@@ -37,7 +37,11 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("percent", "length", "block"), [(85, 3, 20_000), (80, 5, 1 << 19)])
+@pytest.mark.parametrize(
+    ("percent", "length", "block"),
+    [(85, 3, 20_000), (80, 5, 200_000), (80, 5, 1 << 19)],
+    ids=["many blocks", "few blocks", "one block"],
+)
 def test_a_large_family_of_edits_of_edits_equals_brute_force(spark, percent, length, block):
     draw, texts = random.Random(0), [prose(150, seed) for seed in range(3)]
     while len(texts) < 400:
