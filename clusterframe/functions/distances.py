@@ -19,6 +19,11 @@ def row_slices(rows: int, width: int, cells: int = _SCORES_PER_SLICE) -> Iterato
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def rounding(dim: int) -> float:
+    """An ample bound on the error of a score in double precision, relative to its terms' sizes."""
+    return 32 * (dim + 4) * np.finfo(np.float64).eps
+
+
 def paired_dist2(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Distance from each point to the same row of `others`, or to one vector."""
     with np.errstate(over="ignore"):
@@ -56,9 +61,14 @@ class NearestSearch:
         self._positions = np.array(list(first_copies.values()))
         self._centroids = centroids[self._positions]
         self._origin = np.sort(centroids, axis=0)[self.k // 2]
-        self._rounding = 32 * (self.dim + 4) * np.finfo(np.float64).eps
+        self._rounding = rounding(self.dim)
         self._norms = paired_dist2(self._centroids, self._origin)
 
+    @property
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The position of the first copy of each centroid, and those centroids."""
+        return self._positions, self._centroids
+
     @cached_property
     def _factors(self) -> np.ndarray:
         """Made on first use, so that a search travels to the tasks with one copy of the model."""

@@ -1,33 +1,62 @@
 """Packing batches of points into compressed rows of a table, and unpacking them as matrices."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 from clusterframe.errors import require
 from clusterframe.functions.arrays import to_matrix
+from clusterframe.functions.clouds import SHELLS, Cloud
+from clusterframe.functions.tallies import Loads, shell_totals
 
 # The group of all points when no group column is given.
 WHOLE_TABLE = 0
 
 BLOCK_SCHEMA = (
-    "group long, size long, dim long, dtype string, "
-    "ids binary, weights binary, vectors binary, kept binary"
+    "group long, size long, dim long, dtype string, n_vectors long, n_patches long, ids binary, "
+    "weights binary, places binary, vectors binary, pivots binary, starts binary, radii binary, "
+    "shells binary, kept binary"
 )
 
-_BLOCK_ROWS = 2048
+# The most points and coordinates in a block. The larger it is, the tighter are its patches.
+_BLOCK_ROWS = 1 << 16
+_BLOCK_VALUES = 1 << 21
 _CODEC = "lz4_raw"
 
 
-class Block(NamedTuple):
-    """Some points of one group."""
+@dataclass(frozen=True, eq=False)
+class Block:
+    """Some points of one group. Equal points share a vector, at their `places` in the `cloud`."""
 
     group: int
     ids: np.ndarray
     weights: np.ndarray
-    vectors: np.ndarray
+    places: np.ndarray
+    cloud: Cloud
+    shells: np.ndarray
+
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        """One row per point."""
+        return self.vectors_of(slice(None))
+
+    @cached_property
+    def loads(self) -> Loads:
+        """What all the points put on the cloud."""
+        return self.loads_of(slice(None))._replace(shells=self.shells)
+
+    def loads_of(self, points: np.ndarray | slice) -> Loads:
+        """What some of the points put on the cloud."""
+        places, size = self.places[points], len(self.cloud.vectors)
+        sums = (np.bincount(places, terms, size) for terms in (None, self.weights[points]))
+        return Loads(*(own.astype(np.float64, copy=False) for own in sums))
+
+    def vectors_of(self, points: np.ndarray | slice) -> np.ndarray:
+        """The vectors of some of the points."""
+        return self.cloud.vectors[self.places[points]]
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,32 +64,59 @@ def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The resulting rows have the columns of `BLOCK_SCHEMA`.
     """
-    for batch in batches:
-        vectors = _narrowed(to_matrix(batch["vector"]))
-        layout = {"dim": vectors.shape[1], "dtype": vectors.dtype.name}
+    for batch in _joined(batches):
+        points = to_matrix(batch["vector"])
         ids, weights = _column(batch, "id", 0), _column(batch, "weight", 1.0)
-        for group, rows in _block_rows(_column(batch, "group", WHOLE_TABLE)):
-            row = {"group": group, "size": len(rows), **layout}
-            for name, values in (("ids", ids), ("weights", weights), ("vectors", vectors)):
-                row[name] = pa.compress(values[rows], _CODEC, asbytes=True)
+        most = max(1, min(_BLOCK_ROWS, _BLOCK_VALUES // points.shape[1]))
+        for group, rows in _block_rows(_column(batch, "group", WHOLE_TABLE), most):
+            cloud, places = Cloud.of(points if len(rows) == len(points) else points[rows])
+            vectors = _narrowed(cloud.vectors)
+            row = {
+                "group": group,
+                "size": len(rows),
+                "dim": vectors.shape[1],
+                "dtype": vectors.dtype.name,
+                "n_vectors": len(vectors),
+                "n_patches": len(cloud.pivots),
+            }
+            arrays = {
+                "ids": ids[rows],
+                "weights": weights[rows],
+                "places": places.astype(np.uint16),
+                "vectors": vectors,
+                "pivots": cloud.pivots,
+                "starts": cloud.starts,
+                "radii": cloud.radii,
+                "shells": shell_totals(cloud, np.bincount(places, weights[rows])),
+            }
+            for name, values in arrays.items():
+                row[name] = pa.compress(values.ravel(), _CODEC, asbytes=True)
             kept = _serialize(batch["kept"].take(rows)) if "kept" in batch.schema.names else b""
             yield pa.RecordBatch.from_pylist([row | {"kept": kept}])
 
 
 def unpack(row: dict) -> Block:
     """The points in one row of `BLOCK_SCHEMA`."""
-    size = row["size"]
+    size, dim, patches = row["size"], row["dim"], row["n_patches"]
 
-    def restore(name: str, dtype: str, width: int = 1) -> np.ndarray:
-        length = size * width * np.dtype(dtype).itemsize
+    def restore(name: str, dtype: str, values: int) -> np.ndarray:
+        length = values * np.dtype(dtype).itemsize
         return np.frombuffer(pa.decompress(row[name], length, _CODEC), dtype)
 
-    vectors = restore("vectors", row["dtype"], row["dim"]).astype(np.float64, copy=False)
+    vectors = restore("vectors", row["dtype"], row["n_vectors"] * dim)
+    cloud = Cloud(
+        vectors.astype(np.float64, copy=False).reshape(-1, dim),
+        restore("pivots", "float64", patches * dim).reshape(-1, dim),
+        restore("starts", "int64", patches + 1),
+        restore("radii", "float64", patches * SHELLS).reshape(-1, SHELLS),
+    )
     return Block(
         row["group"],
-        restore("ids", "int64"),
-        restore("weights", "float64"),
-        vectors.reshape(size, -1),
+        restore("ids", "int64", size),
+        restore("weights", "float64", size),
+        restore("places", "uint16", size).astype(np.intp),
+        cloud,
+        restore("shells", "float64", patches * SHELLS * (1 + dim)).reshape(-1, 1 + dim),
     )
 
 
@@ -76,6 +132,20 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(position, 1).to_pylist()[0]
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches as one, for as long as their coordinates fit a block."""
+    pending, values = [], 0
+    for batch in filter(len, batches):
+        own = len(batch["vector"].flatten())
+        if pending and values + own > _BLOCK_VALUES:
+            yield pa.concat_batches(pending)
+            pending, values = [], 0
+        pending.append(batch)
+        values += max(own, batch.nbytes // 16)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _narrowed(vectors: np.ndarray) -> np.ndarray:
     """The vectors in single precision if that loses nothing, as for most stored embeddings."""
     with np.errstate(over="ignore"):
@@ -83,11 +153,11 @@ def _narrowed(vectors: np.ndarray) -> np.ndarray:
     return narrow if (narrow == vectors).all() else vectors
 
 
-def _block_rows(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows of each group, in the fewest equal parts that fit a block."""
+def _block_rows(groups: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each group, in the fewest equal parts of at `most` so many rows."""
     for group in np.unique(groups):
         members = np.flatnonzero(groups == group)
-        for rows in np.array_split(members, -(-len(members) // _BLOCK_ROWS)):
+        for rows in np.array_split(members, -(-len(members) // most)):
             yield group, rows
 
 

@@ -100,9 +100,12 @@ class _Leaders:
 
     def consider(self, block: Block) -> None:
         keys, mass = self._draw.keys(block)
-        contenders = np.flatnonzero(keys <= self._cutoff)
-        points = Sample(keys, block.ids, block.weights, block.vectors, mass)
-        self._pieces.append(points.take(contenders))
+        contenders, size = np.flatnonzero(keys <= self._cutoff), self._draw.size
+        if len(contenders) > size:
+            self._cutoff = np.partition(keys[contenders], size - 1)[size - 1]
+            contenders = contenders[keys[contenders] <= self._cutoff]
+        columns = (column[contenders] for column in (keys, block.ids, block.weights))
+        self._pieces.append(Sample(*columns, block.vectors_of(contenders), mass))
         self._mass += mass
         self.count += len(contenders)
         if self.count >= 2 * self._draw.size:

@@ -2,8 +2,8 @@
 
 A point is kept if u < l * dist2 / total, that is if its key u / dist2 is below l / total. The keys
 do not depend on the total, so a single scan finds both the total and the points with the lowest
-keys. Nothing is remembered per point, so the cache is only ever read; distances between the
-candidates rule out most of them for each point instead.
+keys. Nothing is remembered per point, so the cache is only ever read; each distinct vector meets
+only the candidates near its patch instead.
 """
 
 import math
@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
-from clusterframe.functions.cells import pruned_search
-from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import (
     DEFAULT_SEED,
     derive_seed,
@@ -27,6 +25,7 @@ from clusterframe.functions.draws import (
 )
 from clusterframe.functions.packing import Block
 from clusterframe.functions.race import first_pick_seed, time_left
+from clusterframe.functions.rings import RingSearch
 from clusterframe.model import Centroids
 from clusterframe.operators.blocks import Measure, PointBlocks
 from clusterframe.operators.sampling import Draw, Sample, draw_samples
@@ -109,7 +108,7 @@ class _Run:
     def draw(self) -> Draw:
         """The request for the next sampling round, with fresh draws after an empty attempt."""
         seed = _round_seed(self.seeding.seed, self._round_nos[-1] + 1, self._empty_attempts)
-        keys = partial(_keys, pruned_search(self.vectors), seed)
+        keys = partial(_keys, RingSearch(self.vectors), seed)
         return Draw(self.group, self._sample_size, keys)
 
     def absorb(self, sample: Sample) -> None:
@@ -130,7 +129,7 @@ class _Run:
 
     def weighing(self) -> Measure:
         """The request to count the points nearest to each candidate, in lexicographic order."""
-        search = pruned_search(self.vectors[_lexicographic_order(self.vectors)])
+        search = RingSearch(self.vectors[_lexicographic_order(self.vectors)])
         return Measure(self.group, search.k, partial(_count_nearest, search))
 
     def candidates(self, counts: np.ndarray) -> Candidates:
@@ -151,12 +150,12 @@ def _lexicographic_order(vectors: np.ndarray) -> np.ndarray:
     return order if first_decides else np.lexsort(vectors.T[::-1])
 
 
-def _count_nearest(search: NearestSearch, block: Block) -> np.ndarray:
-    return np.bincount(search(block.vectors)[0], minlength=search.k)
+def _count_nearest(search: RingSearch, block: Block) -> np.ndarray:
+    return np.bincount(search(block.cloud)[0][block.places], minlength=search.k)
 
 
-def _keys(search: NearestSearch, seed: int, block: Block) -> tuple[np.ndarray, float]:
-    _, dist2 = search(block.vectors)
+def _keys(search: RingSearch, seed: int, block: Block) -> tuple[np.ndarray, float]:
+    dist2 = search(block.cloud)[1][block.places]
     return time_left(uniform_array(block.ids, seed), dist2), dist2.sum()
 
 

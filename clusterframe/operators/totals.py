@@ -6,10 +6,10 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from clusterframe.errors import require
-from clusterframe.functions.cells import pruned_search
-from clusterframe.functions.distances import NearestSearch, sum_by_cluster
 from clusterframe.functions.draws import uniform_array
 from clusterframe.functions.packing import Block
+from clusterframe.functions.rings import RingSearch
+from clusterframe.functions.tallies import tally
 from clusterframe.operators.blocks import Measure
 
 
@@ -31,7 +31,7 @@ class ClusterTotals(NamedTuple):
         seed: int = 0,
     ) -> Measure:
         """Ask a scan for the totals of a group's points, or of a random `fraction` of them."""
-        search = pruned_search(centroids)
+        search = RingSearch(centroids)
         compute = partial(_block_totals, search, with_sums, fraction, seed)
         return Measure(group, search.k, compute, width=3 + search.dim * with_sums)
 
@@ -53,15 +53,9 @@ class ClusterTotals(NamedTuple):
 
 
 def _block_totals(
-    search: NearestSearch, with_sums: bool, fraction: float, seed: int, block: Block
+    search: RingSearch, with_sums: bool, fraction: float, seed: int, block: Block
 ) -> np.ndarray:
-    vectors, weights = block.vectors, block.weights
-    if fraction < 1:
-        batch = uniform_array(block.ids, seed) < fraction
-        vectors, weights = vectors[batch], weights[batch]
-    cluster, dist2 = search(vectors)
-    columns = [np.bincount(cluster, terms, search.k) for terms in (None, weights, weights * dist2)]
-    if with_sums:
-        weighted = vectors if (weights == 1).all() else vectors * weights[:, None]
-        columns.append(sum_by_cluster(weighted, cluster, search.k))
-    return np.column_stack(columns)
+    if fraction == 1:
+        return tally(search, block.cloud, block.loads, with_sums)
+    batch = np.flatnonzero(uniform_array(block.ids, seed) < fraction)
+    return tally(search, block.cloud, block.loads_of(batch), with_sums)

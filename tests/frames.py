@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clusterframe.functions import packing
+from clusterframe.functions.arrays import from_matrix
+
 
 def points_frame(spark, vectors, **columns) -> DataFrame:
     """(id, features, ...) with ids counting from 0."""
@@ -22,6 +25,13 @@ def blobs(n: int, dim: int = 3, k: int = 5, seed: int = 0) -> np.ndarray:
     return rng.normal(0, 10, (k, dim))[rng.integers(0, k, n)] + rng.normal(size=(n, dim))
 
 
+def blocks_of(vectors: np.ndarray, **columns) -> list[packing.Block]:
+    """The blocks that a task makes of points that arrive 10,000 at a time; ids count from 0."""
+    table = pa.table({"vector": from_matrix(vectors), "id": np.arange(len(vectors)), **columns})
+    rows = packing.each_row(packing.pack_batches(iter(table.to_batches(10_000))))
+    return list(map(packing.unpack, rows))
+
+
 def columns_of(rows: DataFrame, *order: str) -> dict[str, np.ndarray]:
     """Each column as an array, in the given order; vectors become matrices where they can."""
     table = rows.toArrow()
