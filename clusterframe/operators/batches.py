@@ -118,13 +118,13 @@ def _draw_blocks(
 
 
 def _drawn_points(wanted: Sequence[Batch], rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    by_group = {group: np.array(slots) for group, slots in slots_by_group(wanted).items()}
-    _, fractions, seeds = map(np.array, zip(*wanted))
+    by_group = slots_by_group(wanted)
     for block in map(packing.unpack, packing.each_row(rows)):
-        slots = by_group[block.group]
-        draws = uniform_array(block.ids, seeds[slots, None])
-        batches, points = np.nonzero(draws < fractions[slots, None])
-        yield block.vectors[points], block.ids[points], block.weights[points], slots[batches]
+        for slot in by_group[block.group]:
+            _, fraction, seed = wanted[slot]
+            points = np.flatnonzero(uniform_array(block.ids, seed) < fraction)
+            slots = np.full(len(points), slot)
+            yield block.vectors_of(points), block.ids[points], block.weights[points], slots
 
 
 def _gathered(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
