@@ -33,3 +33,14 @@ def test_a_batch_scores_each_of_its_vectors_once(rivals_met):
     assert len(rivals_met) == len(np.unique(batch, axis=0))
     assert (totals.counts == brute_force.sizes(batch, points[:7])).all()
     assert_close(totals.cost, brute_force.cost(batch, points[:7]))
+
+
+@pytest.mark.parametrize("scales", [1, [1e6, 1, 1e-2]], ids=["even", "uneven"])
+def test_points_deep_inside_a_cluster_are_not_scored(rivals_met, scales):
+    centres = np.outer(np.arange(-2.0, 3), [20, 20, 20])
+    points = np.tile(centres, (4000, 1)) + np.random.default_rng(0).normal(size=(20_000, 3))
+    points, centres = points * scales, centres * scales
+    totals = totals_of(*blocks_of(points), centres)
+    assert len(rivals_met) < 200 and totals.counts.tolist() == [4000] * 5
+    assert_close(totals.cost, brute_force.cost(points, centres))
+    assert_close(totals.sums, points.reshape(4000, 5, 3).sum(axis=0))
