@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clusterframe.functions.distances import paired_dist2
+from clusterframe.functions.distances import paired_dist2, row_slices
 from clusterframe.functions.packing import Block
 from clusterframe.functions.race import (
     first_pick_seed,
@@ -27,6 +27,9 @@ from clusterframe.operators.sampling import Draw, Sample, draw_samples
 from clusterframe.operators.seeding.settings import Picks, Seeding
 from clusterframe.sources.small import max_broadcast_rows
 
+# So many coordinates stay inside a core's cache while they run through all the legs.
+_VALUES_PER_SLICE = 1 << 15
+
 
 def pick_plus_plus(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Picks]:
     """Run k-means++ for all seedings in shared scans.
@@ -90,7 +93,8 @@ class _Race:
         self._exhausted = not len(contenders.ids)
         # No point that was left behind can run out sooner than the last one that was fetched.
         head_start = contenders.keys[-1] if len(contenders.ids) == self._contenders else np.inf
-        dist2, budgets = _standings(self._legs, self._seeding.seed, contenders)
+        budgets = race_budgets(contenders.ids, self._seeding.seed)
+        dist2 = _spend(self._legs, budgets, contenders.weights, contenders.vectors)
         times = contenders.keys
         while not self.finished:
             winner = times.argmin()
@@ -109,20 +113,22 @@ class _Race:
             times = time_left(budgets, rates)
 
 
-def _standings(
-    legs: Sequence[_Leg], seed: int, points: Block | Sample
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's distance to the picks so far, and what is left of its budget."""
-    dist2, budgets = np.inf, race_budgets(points.ids, seed)
+def _spend(
+    legs: Sequence[_Leg], budgets: np.ndarray, weights: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """Take what the legs have used off the `budgets`; returns each distance to the picks so far."""
+    dist2 = np.inf
     for leg in legs:
-        dist2 = np.minimum(dist2, paired_dist2(points.vectors, leg.centroid))
+        dist2 = np.minimum(dist2, paired_dist2(vectors, leg.centroid))
         if leg.duration:
-            budgets -= leg.rates(points.weights, dist2) * leg.duration
-    return dist2, budgets
+            budgets -= leg.rates(weights, dist2) * leg.duration
+    return dist2
 
 
 def _finishing_times(legs: Sequence[_Leg], seed: int, block: Block) -> tuple[np.ndarray, float]:
-    dist2, budgets = _standings(legs, seed, block)
+    dist2, budgets = np.empty(len(block.ids)), race_budgets(block.ids, seed)
+    for part in row_slices(len(dist2), len(legs[0].centroid), _VALUES_PER_SLICE):
+        dist2[part] = _spend(legs, budgets[part], block.weights[part], block.vectors_of(part))
     times = time_left(budgets, legs[-1].rates(block.weights, dist2))
     with np.errstate(over="ignore"):
         return times, point_masses(block.weights, dist2).sum()
