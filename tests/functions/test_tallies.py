@@ -44,3 +44,10 @@ def test_points_deep_inside_a_cluster_are_not_scored(rivals_met, scales):
     assert len(rivals_met) < 200 and totals.counts.tolist() == [4000] * 5
     assert_close(totals.cost, brute_force.cost(points, centres))
     assert_close(totals.sums, points.reshape(4000, 5, 3).sum(axis=0))
+
+
+def test_points_near_a_boundary_meet_only_the_centroids_around_them(rivals_met):
+    points = blobs(20_000, dim=15, k=10)
+    totals = totals_of(*blocks_of(points), points[:40])
+    assert np.mean(rivals_met) < 10
+    assert (totals.counts == brute_force.sizes(points, points[:40])).all()
