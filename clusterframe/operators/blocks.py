@@ -24,6 +24,7 @@ from clusterframe.functions.arrays import from_matrix
 from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import require_ids
 from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block
+from clusterframe.functions.rings import RingSearch
 from clusterframe.functions.vectors import collect_vector
 from clusterframe.model import Centroids, require_same_dim
 from clusterframe.operators.ordering import spread
@@ -184,11 +185,12 @@ class PointBlocks:
         """The kept columns with each point's `cluster_id` and `dist2`, read from the cache."""
         require(bool(self.kept), "name the columns to assign in `keep` when packing")
         require_same_dim(self.dim, model.dim)
-        search, ids = NearestSearch(model.vectors), model.ids
+        search, ids = RingSearch(model.vectors), model.ids
 
         def nearest_centroids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in packing.each_row(batches):
-                position, dist2 = search(packing.unpack(row).vectors)
+                block = packing.unpack(row)
+                position, dist2 = (found[block.places] for found in search(block.cloud))
                 assigned = packing.unpack_kept(row).append_column("cluster_id", ids[position])
                 yield assigned.append_column("dist2", dist2)
 
