@@ -51,3 +51,12 @@ def test_points_near_a_boundary_meet_only_the_centroids_around_them(rivals_met):
     totals = totals_of(*blocks_of(points), points[:40])
     assert np.mean(rivals_met) < 10
     assert (totals.counts == brute_force.sizes(points, points[:40])).all()
+
+
+def test_equal_points_of_different_groups_are_counted_apart(rivals_met):
+    points, groups = np.tile(blobs(1001), (15, 1)), np.arange(15_015) % 5 // 4
+    for block in blocks_of(points, group=groups):
+        own, totals = points[groups == block.group], totals_of(block, points[:7])
+        assert (totals.counts == brute_force.sizes(own, points[:7])).all()
+        assert_close(totals.cost, brute_force.cost(own, points[:7]))
+    assert 0 < len(rivals_met) <= 2 * 1001
