@@ -21,7 +21,6 @@ from pyspark.sql.types import StructField, StructType
 from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions import packing
 from clusterframe.functions.arrays import from_matrix
-from clusterframe.functions.distances import NearestSearch
 from clusterframe.functions.draws import require_ids
 from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block
 from clusterframe.functions.rings import RingSearch
@@ -199,12 +198,12 @@ class PointBlocks:
 
     def cross_tabulate(self, models: Sequence[Centroids], group: int = WHOLE_TABLE) -> DataFrame:
         """(clusters, n): the number of points in each combination of one cluster per model."""
-        searches = [(NearestSearch(model.vectors), model.ids) for model in models]
+        searches = [(RingSearch(model.vectors), model.ids) for model in models]
 
         def count_combinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in map(packing.unpack, packing.each_row(batches)):
-                nearest = [ids[search(block.vectors)[0]] for search, ids in searches]
-                combinations, n = np.unique(np.column_stack(nearest), axis=0, return_counts=True)
+                nearest = [ids[search(block.cloud)[0]] for search, ids in searches]
+                combinations, n = _count_rows(nearest, np.bincount(block.places))
                 yield pa.record_batch({"clusters": from_matrix(combinations), "n": n})
 
         schema = "clusters array<long>, n long"
@@ -229,6 +228,14 @@ def slots_by_group(requests: Sequence) -> dict[int, list[int]]:
     return slots
 
 
+def _count_rows(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of some columns, and the sum of the `counts` of each."""
+    order = np.lexsort(columns)
+    rows = np.column_stack(columns)[order]
+    starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
+    return rows[starts], np.add.reduceat(counts[order], starts)
+
+
 def _layout(frame: DataFrame) -> tuple[dict[int, int], int, int]:
     """Fill the cache, and learn the points per group, the dimension and the number of tasks."""
     layout = (

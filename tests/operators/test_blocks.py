@@ -22,3 +22,12 @@ def test_points_that_share_a_vector_are_all_assigned(grid_blocks):
     assert np.array_equal(got["cluster_id"], cluster) and np.array_equal(got["dist2"], dist2)
     [stored] = grid_blocks.frame.select("n_vectors").collect()
     assert stored.n_vectors == len(np.unique(ON_A_GRID, axis=0))
+
+
+def test_combinations_of_clusters_count_every_copy(grid_blocks):
+    models = [Centroids(np.arange(5) * 10 - 20, ON_A_GRID[start:][:5]) for start in (0, 5, 10)]
+    nearest = [model.ids[brute_force.nearest(ON_A_GRID, model.vectors)[0]] for model in models]
+    combinations, n = np.unique(np.column_stack(nearest), axis=0, return_counts=True)
+    got = sorted(map(tuple, grid_blocks.cross_tabulate(models).collect()))
+    assert got == list(zip(combinations.tolist(), n.tolist()))
+    assert grid_blocks.frame.count() == 1
