@@ -71,3 +71,10 @@ def test_equal_points_of_different_batches_are_scored_once(scores_made):
     [block] = blocks_of(np.tile(vectors, (15, 1)))
     RingSearch(vectors[:10])(block.cloud)
     assert len(block.ids) == 30_000 and sum(scores_made) == 2000 * 10
+
+
+def test_a_point_meets_few_of_many_candidates(scores_made):
+    points, candidates = np.split(blobs(44_000, dim=15, k=40), [40_000])
+    [block] = blocks_of(points)
+    RingSearch(candidates)(block.cloud)
+    assert 0 < sum(scores_made) < 0.1 * len(points) * len(candidates)
