@@ -1,5 +1,6 @@
 """What one scan tells about a model: each cluster's weight, cost and vector sum."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -9,7 +10,7 @@ from clusterframe.errors import require
 from clusterframe.functions.draws import uniform_array
 from clusterframe.functions.packing import Block
 from clusterframe.functions.rings import RingSearch
-from clusterframe.functions.tallies import tally
+from clusterframe.functions.tallies import tally, tally_series
 from clusterframe.operators.blocks import Measure
 
 
@@ -35,6 +36,12 @@ class ClusterTotals(NamedTuple):
         compute = partial(_block_totals, search, with_sums, fraction, seed)
         return Measure(group, search.k, compute, width=3 + search.dim * with_sums)
 
+    @classmethod
+    def measure_series(cls, group: int, models: Sequence[np.ndarray]) -> Measure:
+        """Ask for the totals, without sums, under several versions of a model; see `split`."""
+        compute = partial(_series_totals, np.stack(models), list(map(RingSearch, models)))
+        return Measure(group, sum(map(len, models)), compute, width=3)
+
     @classmethod
     def read(cls, columns: np.ndarray) -> Self:
         """Unpack the result of `measure`."""
@@ -46,6 +53,10 @@ class ClusterTotals(NamedTuple):
         require(self.weights.any(), "no point has a positive weight")
         return float(self.costs.sum() / self.weights.sum())
 
+    def split(self, models: int) -> list[Self]:
+        """The totals under each of the `models` of a series."""
+        return list(map(type(self), *(np.split(column, models) for column in self)))
+
     def means(self, fallback: np.ndarray) -> np.ndarray:
         """Each cluster's mean vector; that of `fallback` for a cluster without weight."""
         weights = self.weights[:, None]
@@ -59,3 +70,7 @@ def _block_totals(
         return tally(search, block.cloud, block.loads, with_sums)
     batch = np.flatnonzero(uniform_array(block.ids, seed) < fraction)
     return tally(search, block.cloud, block.loads_of(batch), with_sums)
+
+
+def _series_totals(models: np.ndarray, searches: Sequence[RingSearch], block: Block) -> np.ndarray:
+    return tally_series(models, searches, block.cloud, block.loads)

@@ -134,6 +134,11 @@ class Run(ABC):
         """For the next scan and those after it, the batch that will do; None if no batch will."""
         yield None
 
+    @property
+    def can_stop_early(self) -> bool:
+        """Whether a cost may end the run, and so should be known as soon as a scan can tell it."""
+        return self._stop != NEVER
+
     @property
     def _newest(self) -> np.ndarray:
         return self._recent[-1]
@@ -215,10 +220,8 @@ class MiniBatchRun(Run):
         if self._updates < self._iterations:
             seed = batch_seed(self._seed, self._updates + 1)
             wanted["batch"] = measure(self._newest, fraction=self._fraction, seed=seed)
-        for stage in self._waiting if whole else ():
-            wanted[f"model {stage.updates}"] = measure(stage.vectors, with_sums=False)
-            if stage.trailing is not None:
-                wanted[f"trailing {stage.updates}"] = measure(stage.trailing, with_sums=False)
+        if whole and self._waiting:
+            wanted["costs"] = ClusterTotals.measure_series(self.group, self._waiting_models)
         return wanted
 
     def coming_batches(self) -> Iterator[Batch | None]:
@@ -233,8 +236,10 @@ class MiniBatchRun(Run):
         yield None
 
     def advance(self, measured: dict[str, ClusterTotals]) -> None:
-        while self._waiting and f"model {self._waiting[0].updates}" in measured and not self.fit:
-            self._judge(self._waiting.pop(0), measured)
+        if "costs" in measured:
+            series = iter(measured["costs"].split(len(self._waiting_models)))
+            while self._waiting and not self.fit:
+                self._judge(self._waiting.pop(0), series)
         if not self.fit:
             batch, old = measured["batch"], self._newest
             self._n_seen = self._n_seen + batch.counts
@@ -242,15 +247,20 @@ class MiniBatchRun(Run):
             self._move_to(old + (batch.means(old) - old) / damping, batch.counts.sum())
             self._await_cost()
 
+    @property
+    def _waiting_models(self) -> list[np.ndarray]:
+        models = (model for stage in self._waiting for model in (stage.vectors, stage.trailing))
+        return [model for model in models if model is not None]
+
     def _await_cost(self) -> None:
         if self._needs_cost(self._updates):
             trailing = np.mean(self._recent, axis=0) if self._is_tested(self._updates) else None
             self._waiting.append(Stage(self._updates, self._newest, self._n_seen, trailing))
 
-    def _judge(self, stage: Stage, measured: dict[str, ClusterTotals]) -> None:
-        totals, reason = measured[f"model {stage.updates}"], None
+    def _judge(self, stage: Stage, series: Iterator[ClusterTotals]) -> None:
+        totals, reason = next(series), None
         if stage.trailing is not None:
-            costs = measured[f"trailing {stage.updates}"].cost, totals.cost
+            costs = next(series).cost, totals.cost
             reason = self._stop.reason(stage.updates, stage.trailing, stage.vectors, *costs)
         self._scored += 1
         self._conclude(stage, totals, reason)
@@ -279,7 +289,12 @@ def train(blocks: PointBlocks, runs: Sequence[Run]) -> list[Fit]:
             if all(batches) and not drawn.holds(batches):
                 drawn.draw(filter(all, zip(*(run.coming_batches() for run in running))))
             at_hand = drawn.holds(batches)
-            wanted = [run.measures(whole=not at_hand) for run in running]
+            # Costs are cheaper together, so they do not ride on every scan that another run needs.
+            is_due = (
+                all(batches) or not batch or run.can_stop_early
+                for run, batch in zip(running, batches)
+            )
+            wanted = [run.measures(whole=due and not at_hand) for run, due in zip(running, is_due)]
             measures = [measure for named in wanted for measure in named.values()]
             totals = iter(drawn.totals(batches, measures) if at_hand else blocks.totals(measures))
             for run, named in zip(running, wanted):
@@ -318,7 +333,7 @@ def fit_minibatch(
 ) -> Fit:
     """Train from the given centroids on random batches; see `MiniBatchRun`.
 
-    A cost is always that of all points. Several share a scan but not their arithmetic, so small
+    A cost is always that of all points. Several share a scan and some of their arithmetic; small
     batches save the most with `stop=None` or a rule that checks seldom, and without `track_cost`.
     """
     start = Centroids.of(centroids)

@@ -54,6 +54,21 @@ def test_totals_equal_those_of_the_single_points(case, fraction, is_weighted):
     assert (errors <= 1e-12 * sum_by_cluster(np.abs(terms), cluster, k)).all()
 
 
+@given(points_and_centroids(), st.sampled_from([0, 1e-15, 1e-3, 0.3]))
+@settings(deadline=None, max_examples=50)
+def test_a_series_of_models_has_the_totals_of_each(case, step):
+    (points, centroids), weights = case, np.arange(3000) % 4 * 0.75
+    k = len(centroids)
+    models = [centroids + number * step * (points[:k] - centroids) for number in range(4)]
+    [block] = blocks_of(points, weight=weights)
+    series = ClusterTotals.read(ClusterTotals.measure_series(0, models).compute(block))
+    for model, got in zip(models, series.split(4), strict=True):
+        cluster, dist2 = NearestSearch(model)(points)
+        np.testing.assert_array_equal(got.counts, np.bincount(cluster, minlength=k))
+        np.testing.assert_array_equal(got.weights, np.bincount(cluster, weights, k))
+        np.testing.assert_allclose(got.costs, np.bincount(cluster, weights * dist2, k), rtol=1e-10)
+
+
 @pytest.fixture
 def scores_made(monkeypatch):
     sizes, lowest_scores = [], rings._lowest_scores

@@ -60,3 +60,14 @@ def test_equal_points_of_different_groups_are_counted_apart(rivals_met):
         assert (totals.counts == brute_force.sizes(own, points[:7])).all()
         assert_close(totals.cost, brute_force.cost(own, points[:7]))
     assert 0 < len(rivals_met) <= 2 * 1001
+
+
+def test_close_versions_of_a_model_score_most_points_once(rivals_met):
+    points = blobs(20_000, dim=15, k=3)
+    moves = np.random.default_rng(0).normal(0, 1e-3, (16, 20, 15))
+    models = points[:20] + moves.cumsum(axis=0)
+    series = ClusterTotals.read(ClusterTotals.measure_series(0, models).compute(*blocks_of(points)))
+    assert 0 < len(rivals_met) < len(points)
+    for model, totals in zip(models, series.split(16), strict=True):
+        assert (totals.counts == brute_force.sizes(points, model)).all()
+        assert_close(totals.cost, brute_force.cost(points, model))

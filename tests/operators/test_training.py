@@ -17,6 +17,7 @@ from clusterframe import (
     minibatch_step,
 )
 from clusterframe.operators.blocks import PointBlocks
+from clusterframe.operators.totals import ClusterTotals
 from clusterframe.operators.training import LloydRun, MiniBatchRun, train
 from clusterframe.plans.clustering import seed_and_train
 from tests import brute_force
@@ -147,6 +148,21 @@ def test_batches_drawn_ahead_save_scans_and_change_nothing(
     assert (fit.n_seen == n_seen).all()
 
 
+def test_traced_costs_are_measured_together_beside_a_lloyd_run(blocks_with_reads, monkeypatch):
+    (blocks, _), vectors = blocks_with_reads, blobs(3000)
+    start, lengths, measure = Centroids.numbered(vectors[:4]), [], ClusterTotals.measure_series
+
+    def counted(group, models):
+        lengths.append(len(models))
+        return measure(group, models)
+
+    monkeypatch.setattr(ClusterTotals, "measure_series", counted)
+    _, fit = train(blocks, [LloydRun(start, 5, None), MiniBatchRun(start, 5, None, trace=True)])
+    assert lengths == [6]
+    for step in fit.steps:
+        assert_close(step.cost, brute_force.cost(vectors, step.vectors))
+
+
 def test_a_traced_run_has_all_its_costs_measured_in_one_scan(blocks_with_reads):
     (blocks, reads), vectors = blocks_with_reads, blobs(3000)
     [fit] = train(blocks, [MiniBatchRun(Centroids.numbered(vectors[:4]), 10, None, trace=True)])
