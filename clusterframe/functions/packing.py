@@ -1,6 +1,6 @@
 """Packing batches of points into compressed rows of a table, and unpacking them as matrices."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +26,9 @@ _BLOCK_ROWS = 1 << 16
 _BLOCK_VALUES = 1 << 21
 _CODEC = "lz4_raw"
 
+# Makes other points, such as the same ones on another scale, of a batch for `pack_batches`.
+Variant = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 @dataclass(frozen=True, eq=False)
 class Block:
@@ -95,6 +98,15 @@ def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([row | {"kept": kept}])
 
 
+def pack_variants(
+    variants: Sequence[Variant], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`pack_batches` for what each of the `variants` makes of the batches."""
+    for batch in _joined(batches):
+        for variant in variants:
+            yield from pack_batches(iter([variant(batch)]))
+
+
 def unpack(row: dict) -> Block:
     """The points in one row of `BLOCK_SCHEMA`."""
     size, dim, patches = row["size"], row["dim"], row["n_patches"]
@@ -138,12 +150,16 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         own = len(batch["vector"].flatten())
         if pending and values + own > _BLOCK_VALUES:
-            yield pa.concat_batches(pending)
+            yield _concatenated(pending)
             pending, values = [], 0
         pending.append(batch)
         values += max(own, batch.nbytes // 16)
     if pending:
-        yield pa.concat_batches(pending)
+        yield _concatenated(pending)
+
+
+def _concatenated(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.concat_batches(batches) if len(batches) > 1 else batches[0]
 
 
 def _narrowed(vectors: np.ndarray) -> np.ndarray:

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from clusterframe.functions import packing
 from clusterframe.functions.arrays import from_matrix
 from clusterframe.functions.draws import uniform_array
-from clusterframe.operators.blocks import Measure, PointBlocks, slots_by_group
-from clusterframe.session import session_settings
+from clusterframe.operators.blocks import Measure, PointBlocks, persist_blocks, slots_by_group
 
 # The batches of one scan hold no more points than their groups, and are at most this many.
 _MAX_BATCHES = 128
@@ -31,9 +30,6 @@ _LEAST_UPDATES = 3
 # A task gathers about this many coordinates before it packs them, and later scores as many.
 _TASK_VALUES = 1 << 20
 
-# With one block per cached batch, the filter on the group skips other updates' blocks unread.
-_CACHE_BY_BLOCK = {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
-
 
 class Batch(NamedTuple):
     """The points of `group` whose draw under `seed` is below `fraction`."""
@@ -80,8 +76,7 @@ class DrawnBatches:
             frame = frame.repartition(tasks, F.xxhash64("ids"))
         else:
             tasks = blocks.tasks
-        with session_settings(blocks.spark, _CACHE_BY_BLOCK):
-            frame.persist()
+        persist_blocks(frame)
         self._drawn = replace(blocks, frame=frame, sizes=dict(enumerate(sizes)), tasks=tasks)
         self._slots = {batch: slot for slot, batch in enumerate(chosen)}
 

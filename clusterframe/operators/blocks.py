@@ -10,11 +10,12 @@ import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -22,7 +23,7 @@ from clusterframe.errors import TooFewPoints, require
 from clusterframe.functions import packing
 from clusterframe.functions.arrays import from_matrix
 from clusterframe.functions.draws import require_ids
-from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block
+from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block, Variant
 from clusterframe.functions.rings import RingSearch
 from clusterframe.functions.vectors import collect_vector
 from clusterframe.model import Centroids, require_same_dim
@@ -38,6 +39,9 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 # A scan without a shuffle has nothing to plan again, and adaptive execution only delays it.
 _NO_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
 
+# With one block per cached batch, a filter on the group skips the other blocks unread.
+_CACHE_BY_BLOCK = {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
+
 # With more points per task than this, idle cores cost more than packing again.
 _REPACK_POINTS_PER_TASK = 100_000
 
@@ -75,6 +79,8 @@ class PointBlocks:
         group_col: str | None = None,
         keep: Sequence[str] = (),
         partitions: int | None = None,
+        variants: Sequence[Variant] = (),
+        extra: Sequence[Column] = (),
     ) -> Self:
         """Check, pack and cache `points`.
 
@@ -82,6 +88,9 @@ class PointBlocks:
         apart but scanned together; groups stay spread over the partitions as they are. The columns
         in `keep` are stored on the side for `assign`. Without `partitions`, a large table keeps
         those of its scan, unless they leave most cores idle.
+
+        With `variants`, the points are read once, and what each variant makes of them is packed in
+        their place. The `extra` columns reach the variants as a struct, and are not stored.
         """
         columns = [F.col(features_col).alias("vector")]
         if id_col:
@@ -93,15 +102,18 @@ class PointBlocks:
             columns.append(F.col(group_col).cast("long").alias("group"))
         if keep:
             columns.append(F.struct(*keep).alias("kept"))
+        if extra:
+            columns.append(F.struct(*extra).alias("extra"))
         rows, kept = points.select(columns), [points.schema[name] for name in keep]
+        cache = partial(cls._cache, kept=kept, variants=variants)
         if partitions:
-            return cls._cache(rows.repartition(partitions), kept)
-        blocks = cls._cache(spread(rows), kept)
+            return cache(rows.repartition(partitions))
+        blocks = cache(spread(rows))
         cores = blocks.spark.sparkContext.defaultParallelism
         is_crowded = sum(blocks.sizes.values()) > blocks.tasks * _REPACK_POINTS_PER_TASK
         if is_crowded and 2 * blocks.tasks < cores:
             blocks.release()
-            return cls._cache(rows.repartition(cores), kept)
+            return cache(rows.repartition(cores))
         return blocks
 
     def __enter__(self) -> Self:
@@ -211,8 +223,11 @@ class PointBlocks:
         return counts.groupBy("clusters").agg(F.sum("n").alias("n"))
 
     @classmethod
-    def _cache(cls, rows: DataFrame, kept: Sequence[StructField]) -> Self:
-        frame = rows.mapInArrow(packing.pack_batches, BLOCK_SCHEMA).persist()
+    def _cache(
+        cls, rows: DataFrame, kept: Sequence[StructField], variants: Sequence[Variant]
+    ) -> Self:
+        pack = partial(packing.pack_variants, variants) if variants else packing.pack_batches
+        frame = persist_blocks(rows.mapInArrow(pack, BLOCK_SCHEMA))
         try:
             return cls(frame, *_layout(frame), "id" in rows.columns, kept)
         except Exception:
@@ -220,6 +235,12 @@ class PointBlocks:
             raise
 
 
+def persist_blocks(frame: DataFrame) -> DataFrame:
+    """Mark a table of blocks for caching, so that a scan reads only those of its groups."""
+    with session_settings(frame.sparkSession, _CACHE_BY_BLOCK):
+        return frame.persist()
+
+
 def slots_by_group(requests: Sequence) -> dict[int, list[int]]:
     """The positions of the requests, by their `group`."""
     slots = defaultdict(list)

@@ -129,6 +129,19 @@ class Dictionary:
         """The features that have more entries than the `commonest`."""
         return tuple(self.rare_shares)
 
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether some feature has too many categories to be broadcast in any form."""
+        return any(name not in self.compact for name in self.rare_shares)
+
+    def broadcast(self, name: str) -> Broadcast:
+        """All categories of a feature, in the order of their codes; unless it `needs_shuffle`."""
+        if name in self.rare_shares:
+            return self.compact[name]
+        entries = _entries_of(self.commonest, name).sort_by("code")["category"]
+        context = self.table.sparkSession.sparkContext
+        return context.broadcast(entries.cast(pa.binary()).combine_chunks())
+
     def encode(self, records: DataFrame, features: Sequence[str]) -> DataFrame:
         """Replace each feature by its code, null where the value is null or has none."""
         columns = [

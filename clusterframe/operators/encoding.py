@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
+from clusterframe.functions import sorted_texts
+from clusterframe.functions.distances import row_slices
 from clusterframe.functions.vectors import compiled_apart, quoted, scaled_terms, vector_of
 from clusterframe.operators.categories import (
     DICTIONARY_SCHEMA,
@@ -32,6 +37,25 @@ def assemble_features(records: DataFrame, cols: Sequence[str]) -> DataFrame:
     return records.withColumn("features", compiled_apart(vector))
 
 
+class BatchEncoder(NamedTuple):
+    """An `Encoder` for use inside tasks, so that several can share one scan of the records."""
+
+    categories: dict[int, Broadcast]
+    scaler: Scaler
+
+    def vectors(self, numbers: np.ndarray, texts: Sequence[pa.Array]) -> tuple[np.ndarray, ...]:
+        """From the columns of `Encoder.uncoded`: the rows that have codes, and their vectors."""
+        values, is_coded = numbers.copy(), np.ones(len(numbers), bool)
+        for (dim, entries), own in zip(self.categories.items(), texts, strict=True):
+            codes = sorted_texts.positions_in(entries.value, own).fill_null(-1).to_numpy()
+            values[:, dim] = codes
+            is_coded &= codes >= 0
+        rows = np.flatnonzero(is_coded)
+        for part in row_slices(len(rows), values.shape[1]):
+            values[: len(rows)][part] = self.scaler.apply(values[rows[part]])
+        return rows, values[: len(rows)]
+
+
 @dataclass(frozen=True, eq=False)
 class Encoder:
     """What it takes to put any later record, also of a stream, on a model's scale."""
@@ -81,6 +105,22 @@ class Encoder:
             .drop(*map(code_column, self.texts))
         )
 
+    def uncoded(self) -> tuple[Column, list[Column]]:
+        """A complete record's unscaled vector with zeros for its texts, and the texts as bytes."""
+        numbers = vector_of("0" if name in self.texts else quoted(name) for name in self.features)
+        texts = (
+            F.expr(f"binary(string({quoted(name)})) AS text_{dim}")
+            for dim, name in enumerate(self.features)
+            if name in self.texts
+        )
+        return compiled_apart(numbers), list(texts)
+
+    def for_batches(self) -> BatchEncoder:
+        """The same encoding of the `uncoded` columns; unless the dictionary `needs_shuffle`."""
+        names = {dim: name for dim, name in enumerate(self.features) if name in self.texts}
+        categories = {dim: self.dictionary.broadcast(name) for dim, name in names.items()}
+        return BatchEncoder(categories, self.scaler)
+
     def unscaled(self) -> Self:
         """The encoder that gives the same codes and leaves all numbers as they are."""
         return replace(self, scaler=Scaler.identity(self.scaler.n, len(self.features)))

@@ -102,6 +102,26 @@ def prepare_dataset(
     """
     texts = text_features(records, features)
     profile = checkpointed(_profile(records, features, texts, label_col))
+    dataset = _learn(records, features, label_col, profile)
+    return dataset if standardize else dataset.unscaled()
+
+
+def prepare_folds(
+    records: DataFrame, features: Sequence[str], label_col: str, fold_col: str, folds: int
+) -> list[Dataset]:
+    """For each fold, the `prepare_dataset` of all other folds' records; one scan serves all."""
+    texts, fold = text_features(records, features), F.col(fold_col)
+    profile = checkpointed(_profile(records, features, texts, label_col, by=[fold_col]))
+    return [
+        _learn(records.where(fold != own), features, label_col, profile.where(fold != own))
+        for own in range(folds)
+    ]
+
+
+def _learn(
+    records: DataFrame, features: Sequence[str], label_col: str | None, profile: DataFrame
+) -> Dataset:
+    texts = text_features(records, features)
     collected = collect_categories(profile)
     if collected is None:
         dictionary, by_label = _code_large_profile(profile)
@@ -115,14 +135,17 @@ def prepare_dataset(
         raise TooFewPoints("no record has all its features")
     scaler, classes = _summarize(moments, len(features))
     encoder = Encoder(tuple(features), tuple(texts), dictionary, scaler)
-    dataset = Dataset(records, encoder, label_col, classes if has_few_classes else None)
-    return dataset if standardize else dataset.unscaled()
+    return Dataset(records, encoder, label_col, classes if has_few_classes else None)
 
 
 def _profile(
-    records: DataFrame, features: Sequence[str], texts: Sequence[str], label_col: str | None
+    records: DataFrame,
+    features: Sequence[str],
+    texts: Sequence[str],
+    label_col: str | None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per label, the count of each text's categories and the moments of each number.
+    """Per label and `by`, the count of each text's categories and the moments of each number.
 
     Zeros, often the bulk of the values, are left out except in the first feature, whose count
     then tells how many are missing from the others.
@@ -136,12 +159,13 @@ def _profile(
     return (
         records.where(is_complete(records, features))
         .select(
+            *by,
             F.expr(quoted(label_col) if label_col else "string(null)").alias("label"),
             *(F.expr(f"string({quoted(name)}) AS text_{dim}") for dim, name in text_dims.items()),
             F.posexplode(values).alias("dim", "value"),
         )
         .where("value != 0 OR dim = 0")
-        .groupBy("label", "dim", category.alias("category"))
+        .groupBy(*by, "label", "dim", category.alias("category"))
         .agg(
             F.count("*").alias("n"),
             F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),

@@ -1,18 +1,22 @@
 """Cross-validation of preparation and clustering, with equal records kept in one fold."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.errors import require
+from clusterframe.functions.arrays import from_matrix, to_matrix
 from clusterframe.functions.draws import DEFAULT_SEED
 from clusterframe.functions.vectors import quoted
 from clusterframe.model import AMPLE_UPDATES
 from clusterframe.operators.blocks import PointBlocks
+from clusterframe.operators.encoding import BatchEncoder, Encoder
 from clusterframe.operators.ordering import rank_rows
-from clusterframe.operators.preparation import prepare_dataset
+from clusterframe.operators.preparation import prepare_folds
 from clusterframe.operators.training import model_costs
 from clusterframe.operators.validation import is_complete
 from clusterframe.plans.experiments.trials import (
@@ -41,16 +45,15 @@ def with_folds(records: DataFrame, features: Sequence[str], id_col: str, folds:
     the order of their least ids.
     """
     values = list(map(quoted, features))
-    key = {
-        "_pattern": F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in "ab")),
-        "_salt": F.pmod(F.hash(id_col), F.lit(_SALTS)),
-    }
+    # Spark sorts by a leading number without touching the rows, which it cannot do for a struct.
+    pattern = {f"_pattern_{half}": F.xxhash64(F.lit(half), *values) for half in "ab"}
+    key = pattern | {"_salt": F.pmod(F.hash(id_col), F.lit(_SALTS))}
     keyed = records.where(is_complete(records, features)).withColumns(key)
-    patterns = keyed.groupBy("_pattern").agg(
+    patterns = keyed.groupBy(*pattern).agg(
         F.min(id_col).alias("least_id"), F.collect_set("_salt").alias("salts")
     )
     dealt = rank_rows(patterns, "least_id", "number").selectExpr(
-        "_pattern", "explode(salts) AS _salt", f"int(number % {folds}) AS fold"
+        *pattern, "explode(salts) AS _salt", f"int(number % {folds}) AS fold"
     )
     return keyed.join(dealt, list(key)).drop(*key)
 
@@ -75,16 +78,13 @@ def cross_validate(
     saved = VersionedFolder.fresh(records.sparkSession, "folds")
     needed = records.select(*map(quoted, [id_col, label_col, *features]))
     saved.publish(records=with_folds(needed, features, id_col, folds))
-    dealt, tables, trials = saved.read("records"), [], []
-    for fold in range(folds):
-        dataset = prepare_dataset(dealt.where(F.col("fold") != fold), features, label_col)
-        trials.append(Trial(method.seeding(dataset.class_means.k, seed, fold), AMPLE_UPDATES))
-        # The points that train a fold's model are the group `fold`, and its own are `folds` later.
-        group = F.when(F.col("fold") == fold, fold + folds).otherwise(fold).alias("group")
-        tables.append(dataset.encoder.vectors(dealt).select(id_col, "features", group))
-
-    points = reduce(DataFrame.union, tables)
-    with PointBlocks.pack(points, id_col=id_col, group_col="group") as blocks:
+    dealt = saved.read("records")
+    datasets = prepare_folds(dealt, features, label_col, "fold", folds)
+    trials = [
+        Trial(method.seeding(dataset.class_means.k, seed, fold), AMPLE_UPDATES)
+        for fold, dataset in enumerate(datasets)
+    ]
+    with _pack_folds(dealt, id_col, [dataset.encoder for dataset in datasets]) as blocks:
         fits = run_trials(blocks, trials)
         costs = model_costs(blocks, {group: fit.centroids for group, fit in enumerate(fits, folds)})
     total = sum(blocks.sizes[fold] for fold in range(folds)) // (folds - 1)
@@ -95,3 +95,35 @@ def cross_validate(
         scores = {"train_cost": fit.cost, "test_cost": costs.get(fold + folds)}
         rows.append(counts | sizes | scores | outcome(fit))
     return report(records, rows, _COLUMNS)
+
+
+def _pack_folds(dealt: DataFrame, id_col: str, encoders: Sequence[Encoder]) -> PointBlocks:
+    """The records under each fold's encoder; in one scan, if the codes can be broadcast.
+
+    The points that train a fold's model are the group `fold`, and its own are `folds` later.
+    """
+    folds, tables = len(encoders), []
+    if not any(encoder.dictionary.needs_shuffle for encoder in encoders):
+        numbers, texts = encoders[0].uncoded()
+        variants = [
+            partial(_fold_points, encoder.for_batches(), fold, folds)
+            for fold, encoder in enumerate(encoders)
+        ]
+        records = dealt.withColumn("_numbers", numbers)
+        return PointBlocks.pack(
+            records, "_numbers", id_col, group_col="fold", variants=variants, extra=texts
+        )
+    for fold, encoder in enumerate(encoders):
+        group = F.when(F.col("fold") == fold, fold + folds).otherwise(fold).alias("group")
+        tables.append(encoder.vectors(dealt).select(id_col, "features", group))
+    return PointBlocks.pack(reduce(DataFrame.union, tables), id_col=id_col, group_col="group")
+
+
+def _fold_points(
+    encoder: BatchEncoder, fold: int, folds: int, records: pa.RecordBatch
+) -> pa.RecordBatch:
+    texts = records["extra"].flatten() if encoder.categories else []
+    rows, vectors = encoder.vectors(to_matrix(records["vector"]), texts)
+    group = np.where(records["group"].to_numpy()[rows] == fold, fold + folds, fold)
+    columns = {"vector": from_matrix(vectors), "id": records["id"].take(rows), "group": group}
+    return pa.record_batch(columns)

@@ -3,12 +3,13 @@ import pytest
 
 from clusterframe import InvalidInput, TooFewPoints
 from clusterframe.plans.experiments.folds import cross_validate, with_folds
+from clusterframe.plans.experiments.trials import Method, run_trials
 from clusterframe.queries.experiments import cross_validate_clustering
 from clusterframe.queries.inputs_sql import is_complete
 from clusterframe.sources.schemas import CONNECTION_FEATURES, CONNECTION_TEXTS
 from tests import brute_force
 from tests.compare import assert_close, open_tables
-from tests.frames import columns_of
+from tests.frames import columns_of, plan_of
 
 SCHEMA = "id long, kind string, rate double, label string"
 
@@ -53,3 +54,25 @@ def test_unusable_training_records_fail_clearly(spark, labels, error, message):
     rows = [(number, "a", float(number // 2), label) for number, label in enumerate(labels)]
     with pytest.raises(error, match=message):
         cross_validate(spark.createDataFrame(rows, SCHEMA), ["kind", "rate"], "label", "id", 2)
+
+
+def test_one_scan_encodes_all_folds_as_their_own_scans_would(spark, monkeypatch):
+    kinds = ["a", "B", "", "\u00e9"] * 15 + ["only once", "Z"]
+    rows = [(number, kind, number**1.5, "xy"[number % 2]) for number, kind in enumerate(kinds)]
+    records, scans = spark.createDataFrame(rows, SCHEMA), []
+
+    def watched(blocks, trials):
+        scans.append(plan_of(blocks.frame).split("== Initial Plan ==")[0].count("FileScan"))
+        return run_trials(blocks, trials)
+
+    def validate():
+        folds = cross_validate(records, ["rate", "kind"], "label", "id", 3, Method("random"))
+        return columns_of(folds, "fold")
+
+    monkeypatch.setattr("clusterframe.plans.experiments.folds.run_trials", watched)
+    shared = validate()
+    monkeypatch.setattr("clusterframe.operators.categories.Dictionary.needs_shuffle", True)
+    apart = validate()
+    assert scans == [1, 3] and shared["unseen_n"].sum() == 2
+    for name, values in shared.items():
+        assert_close(values, apart[name])
