@@ -11,6 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from clusterframe.functions.coded import CodedMatrix
 from clusterframe.functions.distances import NearestSearch, paired_dist2, row_slices, sum_by_cluster
 
 # Up to this size of a coordinate, no sum of products overflows in single precision.
@@ -40,10 +41,12 @@ class Cloud:
     """Vectors in patches; those from `starts[i]` to `starts[i + 1]` lie around `pivots[i]`.
 
     A patch is cut into shells, each within its entry of `radii[i]` from the pivot. A cloud has no
-    patches if it is small, or if its values do not fit single precision.
+    patches if it is small, or if its values do not fit single precision. `squares` are the vectors'
+    squared lengths.
     """
 
-    vectors: np.ndarray
+    vectors: np.ndarray | CodedMatrix
+    squares: np.ndarray
     pivots: np.ndarray
     starts: np.ndarray
     radii: np.ndarray
@@ -53,8 +56,11 @@ class Cloud:
         """The cloud of `points`, and for each point the place of its vector."""
         rows, places = _distinct_rows(points)
         vectors = points.take(rows, axis=0)
+        with np.errstate(over="ignore"):
+            squares = np.vecdot(vectors, vectors)
         if len(rows) < _PATCH_VECTORS or not fits_narrow(vectors):
-            return cls(vectors, vectors[:0], np.zeros(1, np.int64), np.empty((0, SHELLS))), places
+            no_patches = vectors[:0], np.zeros(1, np.int64), np.empty((0, SHELLS))
+            return cls(vectors, squares, *no_patches), places
         pivots = _pivots(vectors, len(rows) // _PATCH_VECTORS)
         patch, dist2 = _rough_nearest(vectors, pivots)
         order = dist2.argsort()
@@ -65,12 +71,13 @@ class Cloud:
         starts = np.append(0, sizes[sizes > 0].cumsum())
         outermost = order[starts[:-1, None] + _shell_bounds(starts)[:, 1:] - 1]
         radii = np.sqrt(dist2[outermost] + NARROW_FLOOR)
-        return cls(vectors.take(order, axis=0), pivots[sizes > 0], starts, radii), moved[places]
+        patches = pivots[sizes > 0], starts, radii
+        return cls(vectors.take(order, axis=0), squares[order], *patches), moved[places]
 
     def take(self, places: np.ndarray) -> Self:
         """The cloud of the vectors at some ascending `places`."""
         starts, radii = np.searchsorted(places, self.starts), self.radii[:, [-1] * SHELLS]
-        return type(self)(self.vectors[places], self.pivots, starts, radii)
+        return type(self)(self.vectors[places], self.squares[places], self.pivots, starts, radii)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """One value per patch, repeated for each of its vectors."""
@@ -81,11 +88,6 @@ class Cloud:
         """A place amid the vectors, whatever their outliers."""
         return np.median(self.pivots, axis=0)
 
-    @cached_property
-    def squares(self) -> np.ndarray:
-        """The squared length of each vector."""
-        return np.vecdot(self.vectors, self.vectors)
-
     @cached_property
     def shell_sizes(self) -> np.ndarray:
         """The number of vectors in each shell, patch after patch."""

@@ -10,6 +10,7 @@ import pyarrow as pa
 from clusterframe.errors import require
 from clusterframe.functions.arrays import to_matrix
 from clusterframe.functions.clouds import SHELLS, Cloud
+from clusterframe.functions.coded import CodedMatrix
 from clusterframe.functions.tallies import Loads, shell_totals
 
 # The group of all points when no group column is given.
@@ -18,7 +19,7 @@ WHOLE_TABLE = 0
 BLOCK_SCHEMA = (
     "group long, size long, dim long, dtype string, n_vectors long, n_patches long, ids binary, "
     "weights binary, places binary, vectors binary, pivots binary, starts binary, radii binary, "
-    "shells binary, kept binary"
+    "shells binary, squares binary, coded_values binary, kept binary"
 )
 
 # The most points and coordinates in a block. The larger it is, the tighter are its patches.
@@ -73,7 +74,8 @@ def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most = max(1, min(_BLOCK_ROWS, _BLOCK_VALUES // points.shape[1]))
         for group, rows in _block_rows(_column(batch, "group", WHOLE_TABLE), most):
             cloud, places = Cloud.of(points if len(rows) == len(points) else points[rows])
-            vectors = _narrowed(cloud.vectors)
+            coded = CodedMatrix.of(cloud.vectors)
+            vectors = coded.codes if coded else _narrowed(cloud.vectors)
             row = {
                 "group": group,
                 "size": len(rows),
@@ -91,9 +93,11 @@ def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "starts": cloud.starts,
                 "radii": cloud.radii,
                 "shells": shell_totals(cloud, np.bincount(places, weights[rows])),
+                "squares": cloud.squares,
             }
             for name, values in arrays.items():
                 row[name] = pa.compress(values.ravel(), _CODEC, asbytes=True)
+            row["coded_values"] = coded.values.tobytes() if coded else b""
             kept = _serialize(batch["kept"].take(rows)) if "kept" in batch.schema.names else b""
             yield pa.RecordBatch.from_pylist([row | {"kept": kept}])
 
@@ -115,9 +119,11 @@ def unpack(row: dict) -> Block:
         length = values * np.dtype(dtype).itemsize
         return np.frombuffer(pa.decompress(row[name], length, _CODEC), dtype)
 
-    vectors = restore("vectors", row["dtype"], row["n_vectors"] * dim)
+    vectors = restore("vectors", row["dtype"], row["n_vectors"] * dim).reshape(-1, dim)
+    values = np.frombuffer(row["coded_values"], np.float64).copy()
     cloud = Cloud(
-        vectors.astype(np.float64, copy=False).reshape(-1, dim),
+        CodedMatrix(values, vectors) if len(values) else vectors.astype(np.float64, copy=False),
+        restore("squares", "float64", row["n_vectors"]),
         restore("pivots", "float64", patches * dim).reshape(-1, dim),
         restore("starts", "int64", patches + 1),
         restore("radii", "float64", patches * SHELLS).reshape(-1, SHELLS),

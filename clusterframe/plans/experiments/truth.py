@@ -1,17 +1,20 @@
 """How close clustering comes to a known truth: to generating centres, or to labelled classes."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from clusterframe.functions.arrays import from_matrix, to_matrix
 from clusterframe.functions.distances import NearestSearch, paired_dist2
 from clusterframe.functions.draws import DEFAULT_SEED
 from clusterframe.model import AMPLE_UPDATES, Centroids
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.preparation import Dataset
 from clusterframe.operators.quality import label_agreement
+from clusterframe.operators.scaling import Scaler
 from clusterframe.operators.training import LloydRun, train
 from clusterframe.plans.experiments.trials import Method, Trial, models_by_group, report, run_trials
 
@@ -48,15 +51,12 @@ def centre_recovery(
 def compare_scaling(dataset: Dataset, label_col: str = "label") -> DataFrame:
     """Train from the class means with and without standardization; report agreement with labels."""
     variants = dict(enumerate([dataset.unscaled(), dataset]))
-    raw, scaled = (
-        variant.points.select("features", label_col, F.lit(group).alias("_variant"))
-        for group, variant in variants.items()
-    )
+    scalings = [partial(_scaled, own.encoder.scaler, group) for group, own in variants.items()]
     runs = [
         LloydRun(variant.class_means, AMPLE_UPDATES, group=group)
         for group, variant in variants.items()
     ]
-    with PointBlocks.pack(raw.union(scaled), group_col="_variant", keep=[label_col]) as blocks:
+    with PointBlocks.pack(variants[0].points, keep=[label_col], variants=scalings) as blocks:
         rows = [
             label_agreement(blocks.assign(fit.centroids, group), label_col).first().asDict()
             | {"standardized": variants[group] is dataset, "updates": fit.updates, "cost": fit.cost}
@@ -66,6 +66,11 @@ def compare_scaling(dataset: Dataset, label_col: str = "label") -> DataFrame:
     return report(dataset.records, rows, columns)
 
 
+def _scaled(scaler: Scaler, group: int, raw: pa.RecordBatch) -> pa.RecordBatch:
+    vectors, groups = scaler.apply(to_matrix(raw["vector"])), np.full(raw.num_rows, group)
+    return pa.record_batch({"vector": from_matrix(vectors), "group": groups, "kept": raw["kept"]})
+
+
 def _match_centres(centres: Centroids, fitted: Centroids) -> Iterator[dict]:
     closest, distances = NearestSearch(fitted.vectors)(centres.vectors)
     for centre_id, centre, place, dist2 in zip(centres.ids, centres.vectors, closest, distances):
