@@ -33,7 +33,10 @@ Variant = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Some points of one group. Equal points share a vector, at their `places` in the `cloud`."""
+    """Some points of one group. Equal points share a vector, at their `places` in the `cloud`.
+
+    Any `notes` are what an earlier scan has left with the block.
+    """
 
     group: int
     ids: np.ndarray
@@ -41,6 +44,7 @@ class Block:
     places: np.ndarray
     cloud: Cloud
     shells: np.ndarray
+    notes: pa.RecordBatch | None
 
     @cached_property
     def vectors(self) -> np.ndarray:
@@ -135,6 +139,7 @@ def unpack(row: dict) -> Block:
         restore("places", "uint16", size).astype(np.intp),
         cloud,
         restore("shells", "float64", patches * SHELLS * (1 + dim)).reshape(-1, 1 + dim),
+        pa.ipc.open_stream(row["notes"]).read_next_batch() if row.get("notes") else None,
     )
 
 
@@ -143,6 +148,17 @@ def unpack_kept(row: dict) -> pa.RecordBatch:
     return pa.ipc.open_stream(row["kept"]).read_next_batch()
 
 
+def with_notes(
+    note: Callable[[Block], dict[str, np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Packed rows with a last column `notes`, in which those of `note` replace any earlier ones."""
+    for batch in filter(len, batches):
+        made = (note(unpack(row)) for row in each_row(iter([batch])))
+        notes = [_serialize(pa.record_batch(own).to_struct_array()) if own else b"" for own in made]
+        others = [name for name in batch.schema.names if name != "notes"]
+        yield batch.select(others).append_column("notes", pa.array(notes, batch["ids"].type))
+
+
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Packed rows one at a time, so that only one is copied out of Arrow at once."""
     for batch in batches:

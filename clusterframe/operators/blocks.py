@@ -2,8 +2,8 @@
 
 Converting rows to Arrow costs several times more than scoring them. It is done once: each cached
 row then holds a compressed block of points that a task turns into a matrix in one step. Every scan
-plans afresh from that cache, so lineage does not grow, and a lost partition is rebuilt from the
-source. Any number of models can share one scan.
+plans afresh from that cache, so lineage grows only when notes are added, and a lost partition is
+rebuilt from the source. Any number of models can share one scan.
 """
 
 import gc
@@ -55,7 +55,7 @@ class Measure(NamedTuple):
     width: int = 1
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class PointBlocks:
     """A cached table of blocks. Use it in a `with` statement to release the cache.
 
@@ -68,6 +68,7 @@ class PointBlocks:
     tasks: int
     has_ids: bool
     kept: Sequence[StructField] = ()
+    has_notes: bool = False
 
     @classmethod
     def pack(
@@ -130,6 +131,26 @@ class PointBlocks:
         """Drop the cache."""
         self.frame.unpersist()
 
+    def annotate(self, note: Callable[[Block], dict[str, np.ndarray]]) -> None:
+        """Store with each block the columns that `note` makes of it, as its `notes` in later scans.
+
+        A new cache takes the place of the old one, which is dropped once the new one is full.
+        """
+        noted = partial(packing.with_notes, note)
+        frame = self.frame.mapInArrow(noted, f"{BLOCK_SCHEMA}, notes binary")
+        try:
+            with session_settings(self.spark, _SMALL_BATCHES | _NO_REPLANNING):
+                persist_blocks(frame).count()
+        except Exception:
+            frame.unpersist()
+            raise
+        self.release()
+        self.frame, self.has_notes = frame, True
+
+    def forget_notes(self) -> None:
+        """Leave the notes unread from now on."""
+        self.has_notes = False
+
     def require_ids(self) -> None:
         """Refuse random draws on points that were packed without ids; all would draw alike."""
         require(self.has_ids, "random draws need points that were packed with an id_col")
@@ -161,7 +182,8 @@ class PointBlocks:
                 gc.freeze()
             return task(map(packing.unpack, packing.each_row(batches)))
 
-        summaries = self.of_groups(groups).drop("kept").mapInArrow(over_blocks, schema)
+        unread = ["kept"] if self.has_notes else ["kept", "notes"]
+        summaries = self.of_groups(groups).drop(*unread).mapInArrow(over_blocks, schema)
         result = merge(summaries) if merge else summaries
         planning = _NO_REPLANNING if result is summaries else {}
         with session_settings(self.spark, _SMALL_BATCHES), session_defaults(self.spark, planning):

@@ -2,12 +2,12 @@
 
 A point is kept if u < l * dist2 / total, that is if its key u / dist2 is below l / total. The keys
 do not depend on the total, so a single scan finds both the total and the points with the lowest
-keys. Nothing is remembered per point, so the cache is only ever read; each distinct vector meets
-only the candidates near its patch instead.
+keys. Each distinct vector meets only the candidates near its patch. In a long run on a large table,
+its nearest one is noted in the cache every few rounds, and it then meets only the later ones.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from clusterframe.functions.draws import (
     uniform,
     uniform_array,
 )
+from clusterframe.functions.newcomers import Nearest, NewcomerSearch
 from clusterframe.functions.packing import Block
 from clusterframe.functions.race import first_pick_seed, time_left
 from clusterframe.functions.rings import RingSearch
@@ -38,6 +39,13 @@ _MAX_EMPTY_ATTEMPTS = 200
 # A scan fetches this many standard deviations more points than are expected to pass.
 _SPARE_DEVIATIONS = 6
 
+# Taking notes copies the cache. That pays after so many rounds, if at least so many more follow,
+# and if each core has so many points.
+_ROUNDS_PER_NOTE, _ROUNDS_AFTER_NOTE, _NOTED_POINTS_PER_CORE = 4, 2, 100_000
+
+# One run gets notes for so many dimensions, which keeps them well below the size of the vectors.
+_DIMS_PER_NOTE = 6
+
 
 class Candidates(NamedTuple):
     """Distinct vectors in lexicographic order, when each was added, and its nearest points."""
@@ -72,12 +80,14 @@ def draw_candidates(blocks: PointBlocks, seedings: Sequence[Seeding]) -> list[Ca
     firsts = [Draw.uniform(seeding.group, 1, first_pick_seed(seeding.seed)) for seeding in seedings]
     runs = list(map(_Run, seedings, draw_samples(blocks, firsts)))
     while running := [run for run in runs if run.rounds_left > 0]:
+        _take_notes(blocks, runs)
         for run, sample in zip(running, draw_samples(blocks, [run.draw() for run in running])):
             run.absorb(sample)
             require_within_bound(blocks.spark, len(run.vectors), "candidates", blocks.dim)
     for run in runs:
         run.seeding.require_enough(len(run.vectors), "distinct vectors")
     counts = blocks.totals([run.weighing() for run in runs])
+    blocks.forget_notes()
     return [run.candidates(own) for run, own in zip(runs, counts)]
 
 
@@ -92,6 +102,8 @@ class _Run:
         self._budget = seeding.rounds or None
         self._all_covered = False
         self._empty_attempts = 0
+        self._note: str | None = None
+        self._noted = 1
         spare = _SPARE_DEVIATIONS * math.sqrt(seeding.oversampling + 1)
         self._sample_size = math.ceil(seeding.oversampling + spare)
 
@@ -105,10 +117,26 @@ class _Run:
         missing = self.seeding.k - len(self.vectors)
         return max(self._budget - self._round_nos[-1], missing / self.seeding.oversampling)
 
+    @property
+    def wants_note(self) -> bool:
+        """Whether noting each vector's nearest candidate now would save more than it costs."""
+        is_stale = self._round_nos[-1] - self._round_nos[self._noted - 1] >= _ROUNDS_PER_NOTE
+        return is_stale and self.rounds_left >= _ROUNDS_AFTER_NOTE
+
+    def noted_as(self, note: str | None) -> None:
+        """Learn under which name, if any, the blocks now hold the result of `nearest`."""
+        self._note, self._noted = note, len(self.vectors)
+
+    def nearest(self) -> Callable[[Block], Nearest]:
+        """Finds the nearest candidate of a block's vectors; the lexicographic first on a tie."""
+        ranks = _lexicographic_order(self.vectors).argsort()
+        search = NewcomerSearch(self.vectors, ranks, self._noted if self._note else 0)
+        return partial(_nearest, search, self._note)
+
     def draw(self) -> Draw:
         """The request for the next sampling round, with fresh draws after an empty attempt."""
         seed = _round_seed(self.seeding.seed, self._round_nos[-1] + 1, self._empty_attempts)
-        keys = partial(_keys, RingSearch(self.vectors), seed)
+        keys = partial(_keys, self.nearest(), seed)
         return Draw(self.group, self._sample_size, keys)
 
     def absorb(self, sample: Sample) -> None:
@@ -143,6 +171,34 @@ class _Run:
         self._empty_attempts = 0
 
 
+def _take_notes(blocks: PointBlocks, runs: Sequence[_Run]) -> None:
+    """Note the nearest candidates of the runs with the most work ahead, if that is due."""
+    cores = blocks.spark.sparkContext.defaultParallelism
+    by_work = sorted(runs, key=lambda run: -len(run.vectors) * (run.rounds_left + 1))
+    chosen = by_work[: max(1, blocks.dim // _DIMS_PER_NOTE)]
+    points = sum(blocks.sizes[run.group] for run in chosen if run.wants_note)
+    if points < max(cores * _NOTED_POINTS_PER_CORE, sum(blocks.sizes.values()) / 2):
+        return
+    names = {run: f"run {number}" for number, run in enumerate(chosen)}
+    blocks.annotate(partial(_notes, [(names[run], run.group, run.nearest()) for run in chosen]))
+    for run in runs:
+        run.noted_as(names.get(run))
+
+
+def _notes(wanted: Sequence[tuple], block: Block) -> dict[str, np.ndarray]:
+    notes = {}
+    for note, group, nearest in wanted:
+        if group == block.group:
+            positions, dist2 = nearest(block)
+            notes |= {f"{note} positions": positions.astype(np.int32), f"{note} dist2": dist2}
+    return notes
+
+
+def _nearest(search: NewcomerSearch, note: str | None, block: Block) -> Nearest:
+    columns = (block.notes[f"{note} {field}"].to_numpy() for field in Nearest._fields)
+    return search(block.cloud, Nearest(*columns) if note else None)
+
+
 def _lexicographic_order(vectors: np.ndarray) -> np.ndarray:
     """The row numbers sorted by the first coordinate, then by the second, and so on."""
     order = np.argsort(vectors[:, 0])
@@ -154,8 +210,8 @@ def _count_nearest(search: RingSearch, block: Block) -> np.ndarray:
     return np.bincount(search(block.cloud)[0][block.places], minlength=search.k)
 
 
-def _keys(search: RingSearch, seed: int, block: Block) -> tuple[np.ndarray, float]:
-    dist2 = search(block.cloud)[1][block.places]
+def _keys(nearest: Callable[[Block], Nearest], seed: int, block: Block) -> tuple[np.ndarray, float]:
+    dist2 = nearest(block).dist2[block.places]
     return time_left(uniform_array(block.ids, seed), dist2), dist2.sum()
 
 

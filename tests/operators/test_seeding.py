@@ -19,7 +19,7 @@ from clusterframe import (
 )
 from clusterframe.operators.blocks import PointBlocks
 from clusterframe.operators.sampling import Draw, draw_samples
-from clusterframe.operators.seeding import choose_seeds
+from clusterframe.operators.seeding import choose_seeds, oversampling
 from clusterframe.operators.seeding.methods import reduce_candidates
 from clusterframe.operators.seeding.oversampling import Candidates
 from clusterframe.operators.seeding.plus_plus import pick_plus_plus
@@ -109,6 +109,48 @@ def test_twenty_sampling_rounds_only_read_the_one_cache(spark, scan_log):
     assert (found["weight"] == brute_force.sizes(vectors, found["centroid"])).all()
 
 
+@pytest.fixture
+def notes_on_small_tables(monkeypatch):
+    """Once called, small tables get notes too. Returns how many candidates each search meets."""
+
+    def turn_on():
+        met, search = [], oversampling.NewcomerSearch
+
+        def counted(centroids, ranks, known):
+            met.append(len(centroids) - known)
+            return search(centroids, ranks, known)
+
+        monkeypatch.setattr(oversampling, "_NOTED_POINTS_PER_CORE", 1)
+        monkeypatch.setattr(oversampling, "NewcomerSearch", counted)
+        return met
+
+    return turn_on
+
+
+def test_notes_spare_old_candidates_and_outlast_a_lost_cache(
+    spark, monkeypatch, notes_on_small_tables
+):
+    points = points_frame(spark, blobs(4000, dim=12, k=30), site=np.arange(4000) % 2)
+    seedings = [Seeding("parallel", 5, 30, rounds=10, group=group) for group in (0, 1)]
+    context = spark.sparkContext._jsc
+    others = set(context.getPersistentRDDs())
+
+    def candidates():
+        with PointBlocks.pack(points, id_col="id", group_col="site", partitions=2) as blocks:
+            return oversampling.draw_candidates(blocks, seedings)
+
+    def annotate_and_lose(blocks, note, annotate=PointBlocks.annotate):
+        annotate(blocks, note)
+        [rdd_id] = set(context.getPersistentRDDs()) - others
+        context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+
+    expected, met = candidates(), notes_on_small_tables()
+    monkeypatch.setattr(PointBlocks, "annotate", annotate_and_lose)
+    np.testing.assert_equal(candidates(), expected)
+    assert max(met) < 0.6 * len(expected[0].vectors)
+    assert set(context.getPersistentRDDs()) <= others
+
+
 def test_candidates_are_picked_by_weight_and_then_averaged_without():
     # The far candidate has no weight, so it can only be the first pick, which is uniform.
     vectors, weights = np.array([[-10.0, 0], [10, 0], [1, 19]]), np.array([1000, 1000, 0])
