@@ -139,13 +139,13 @@ def unpack(row: dict) -> Block:
         restore("places", "uint16", size).astype(np.intp),
         cloud,
         restore("shells", "float64", patches * SHELLS * (1 + dim)).reshape(-1, 1 + dim),
-        pa.ipc.open_stream(row["notes"]).read_next_batch() if row.get("notes") else None,
+        _deserialize(row["notes"]) if row.get("notes") else None,
     )
 
 
 def unpack_kept(row: dict) -> pa.RecordBatch:
     """The other columns that were packed along with a row's points."""
-    return pa.ipc.open_stream(row["kept"]).read_next_batch()
+    return _deserialize(row["kept"])
 
 
 def with_notes(
@@ -160,10 +160,13 @@ def with_notes(
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Packed rows one at a time, so that only one is copied out of Arrow at once."""
+    """Packed rows one at a time, with their bytes left in Arrow's buffers."""
     for batch in batches:
-        for position in range(batch.num_rows):
-            yield batch.slice(position, 1).to_pylist()[0]
+        for cells in zip(*batch.columns):
+            yield {
+                name: cell.as_buffer() if pa.types.is_binary(cell.type) else cell.as_py()
+                for name, cell in zip(batch.schema.names, cells)
+            }
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,3 +215,8 @@ def _serialize(columns: pa.StructArray) -> bytes:
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
+
+
+def _deserialize(stream: pa.Buffer) -> pa.RecordBatch:
+    # A copy is aligned as Arrow needs it, which a value amid a column is not.
+    return pa.ipc.open_stream(bytes(stream)).read_next_batch()

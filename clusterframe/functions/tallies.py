@@ -193,7 +193,8 @@ def _score(
     Scores are computed in single precision; calls within its rounding go to the plain search.
     """
     (positions, centroids), error = search.plain.distinct, 6 * narrow_rounding(search.dim)
-    factors = (-2 * centroids).astype(np.float32)
+    # A product with few centroids is faster if they are stored as columns.
+    factors = (-2 * centroids.T).astype(np.float32, "C")
     norms = np.vecdot(centroids, centroids).astype(np.float32)[:, None]
     margins = (2 * error * cloud.squares[rows] + NARROW_FLOOR).astype(np.float32)
     weights, numbers = weights[rows], positions.astype(np.uint8)[:, None]
@@ -202,7 +203,7 @@ def _score(
     for part in row_slices(len(rows), max(search.dim, search.k // 2), _VALUES_PER_SLICE):
         vectors, own = cloud.vectors.take(rows[part], axis=0), zones[part]
         [rivals] = can_win[own[0] : own[-1] + 1].any(axis=0).nonzero()
-        scores = factors[rivals] @ vectors.astype(np.float32).T
+        scores = factors.take(rivals, axis=1).T @ vectors.astype(np.float32).T
         scores += norms[rivals]
         marks = (scores <= scores.min(axis=0) * (1 + error) + margins[part]).view(np.uint8)
         is_sure[part] = marks.sum(axis=0, dtype=np.uint8) == 1

@@ -27,7 +27,7 @@ from clusterframe.functions.packing import BLOCK_SCHEMA, WHOLE_TABLE, Block, Var
 from clusterframe.functions.rings import RingSearch
 from clusterframe.functions.vectors import collect_vector
 from clusterframe.model import Centroids, require_same_dim
-from clusterframe.operators.ordering import spread
+from clusterframe.operators.ordering import gather, spread
 from clusterframe.operators.scoring import MATCH
 from clusterframe.operators.validation import usable_weight
 from clusterframe.session import session_defaults, session_settings
@@ -87,8 +87,8 @@ class PointBlocks:
 
         Random draws need `id_col`. The integers in `group_col` mark tables that are clustered
         apart but scanned together; groups stay spread over the partitions as they are. The columns
-        in `keep` are stored on the side for `assign`. Without `partitions`, a large table keeps
-        those of its scan, unless they leave most cores idle.
+        in `keep` are stored on the side for `assign`. Without `partitions`, small splits of a
+        stored table are joined, and a large table is shuffled only if most cores would be idle.
 
         With `variants`, the points are read once, and what each variant makes of them is packed in
         their place. The `extra` columns reach the variants as a struct, and are not stored.
@@ -109,7 +109,7 @@ class PointBlocks:
         cache = partial(cls._cache, kept=kept, variants=variants)
         if partitions:
             return cache(rows.repartition(partitions))
-        blocks = cache(spread(rows))
+        blocks = cache(gather(spread(rows), len(variants) or 1))
         cores = blocks.spark.sparkContext.defaultParallelism
         is_crowded = sum(blocks.sizes.values()) > blocks.tasks * _REPACK_POINTS_PER_TASK
         if is_crowded and 2 * blocks.tasks < cores:

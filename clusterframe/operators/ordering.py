@@ -18,6 +18,9 @@ _MIN_TASK_BYTES = 64 << 10
 # Stored input per task of a sort; as rows in memory it is ten to twenty times as much.
 _SORT_TASK_BYTES = 32 << 20
 
+# Stored input per partition of a cache; scanning so much outweighs the start of a Python task.
+_CACHED_TASK_BYTES = 64 << 20
+
 
 def shuffle_rows(
     rows: DataFrame, seed: int = DEFAULT_SEED, id_col: str = "id", partitions: int | None = None
@@ -86,6 +89,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 else rows.coalesce(cores)
 
 
+def gather(rows: DataFrame, copies: int = 1) -> DataFrame:
+    """Join a stored table's splits into whole waves of tasks, for a cache of so many `copies`."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
+    if size >= UNKNOWN_BYTES or not rows.inputFiles():
+        return rows
+    return rows.coalesce(cores * max(1, -(-size * copies // (cores * _CACHED_TASK_BYTES))))
+
+
 def _partition_count(rows: DataFrame, partitions: int | None) -> int:
     """By default the session's number, or more if the size of the input is known to need them."""
     size = source_bytes(rows)

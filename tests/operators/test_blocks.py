@@ -1,10 +1,12 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from clusterframe import Centroids
 from clusterframe.operators.blocks import PointBlocks
 from tests import brute_force
-from tests.frames import columns_of, points_frame
+from tests.frames import columns_of, points_frame, session_setting
 
 ON_A_GRID = np.random.default_rng(0).integers(0, 12, (12_000, 3)).astype(float)
 
@@ -31,3 +33,13 @@ def test_combinations_of_clusters_count_every_copy(grid_blocks):
     got = sorted(map(tuple, grid_blocks.cross_tabulate(models).collect()))
     assert got == list(zip(combinations.tolist(), n.tolist()))
     assert grid_blocks.frame.count() == 1
+
+
+def test_many_small_splits_are_scanned_in_one_wave_of_tasks(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "points")
+    points_frame(spark, ON_A_GRID[:1000]).repartition(3 * cores).write.parquet(path)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        with patch("clusterframe.operators.ordering._SPARK_MIN_SPLIT_BYTES", 1):
+            blocks = PointBlocks.pack(spark.read.parquet(path))
+        with blocks:
+            assert (blocks.sizes, blocks.tasks) == ({0: 1000}, cores)
