@@ -26,7 +26,6 @@ from clusterframe.functions.draws import (
 from clusterframe.functions.newcomers import Nearest, NewcomerSearch
 from clusterframe.functions.packing import Block
 from clusterframe.functions.race import first_pick_seed, time_left
-from clusterframe.functions.rings import RingSearch
 from clusterframe.model import Centroids
 from clusterframe.operators.blocks import Measure, PointBlocks
 from clusterframe.operators.sampling import Draw, Sample, draw_samples
@@ -156,14 +155,14 @@ class _Run:
             require(self._empty_attempts < _MAX_EMPTY_ATTEMPTS, "oversampling is too small to draw")
 
     def weighing(self) -> Measure:
-        """The request to count the points nearest to each candidate, in lexicographic order."""
-        search = RingSearch(self.vectors[_lexicographic_order(self.vectors)])
-        return Measure(self.group, search.k, partial(_count_nearest, search))
+        """The request to count the points nearest to each candidate, in the order of arrival."""
+        count = len(self.vectors)
+        return Measure(self.group, count, partial(_count_nearest, self.nearest(), count))
 
     def candidates(self, counts: np.ndarray) -> Candidates:
         """The result, given the outcome of `weighing`."""
         order, round_nos = _lexicographic_order(self.vectors), np.array(self._round_nos, np.int32)
-        return Candidates(self.vectors[order], round_nos[order], counts[:, 0].astype(np.int64))
+        return Candidates(self.vectors[order], round_nos[order], counts[order, 0].astype(np.int64))
 
     def _add(self, vectors: np.ndarray) -> None:
         self.vectors = np.concatenate([self.vectors, vectors])
@@ -206,8 +205,8 @@ def _lexicographic_order(vectors: np.ndarray) -> np.ndarray:
     return order if first_decides else np.lexsort(vectors.T[::-1])
 
 
-def _count_nearest(search: RingSearch, block: Block) -> np.ndarray:
-    return np.bincount(search(block.cloud)[0][block.places], minlength=search.k)
+def _count_nearest(nearest: Callable[[Block], Nearest], count: int, block: Block) -> np.ndarray:
+    return np.bincount(nearest(block).positions[block.places], minlength=count)
 
 
 def _keys(nearest: Callable[[Block], Nearest], seed: int, block: Block) -> tuple[np.ndarray, float]:

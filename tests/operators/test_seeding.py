@@ -184,6 +184,15 @@ def test_weights_settle_ties_by_rank_across_many_sampling_rounds(spark):
     assert (found["weight"] == brute_force.sizes(vectors, found["centroid"])).all()
 
 
+def test_weights_from_notes_settle_ties_by_rank(spark, notes_on_small_tables):
+    vectors = np.random.default_rng(0).integers(0, 40, (6000, 2)).astype(float)
+    met, seeding = notes_on_small_tables(), Seeding("parallel", 5, 20, rounds=10)
+    with PointBlocks.pack(points_frame(spark, vectors), id_col="id", partitions=2) as blocks:
+        [found] = oversampling.draw_candidates(blocks, [seeding])
+    assert met[-1] == (found.round_nos > 8).sum()
+    assert (found.weights == brute_force.sizes(vectors, found.vectors)).all()
+
+
 def test_sampling_goes_on_until_there_are_k_candidates(spark):
     found = columns_of(
         seed_candidates(points_frame(spark, blobs(50)), 6, oversampling=0.7, rounds=1)
